@@ -1,9 +1,11 @@
-"""Euclidean geometry on `array<double>` columns, unrolled per coordinate so that Spark compiles it."""
+"""Euclidean geometry on `array<double>` columns.
+
+Sums are unrolled per coordinate, because Spark compiles those and only interprets array functions. The
+expressions are long, so they are written as SQL text and take their operands as SQL, usually a column name.
+"""
 
 import json
 from collections.abc import Iterable
-from functools import reduce
-from operator import add
 from typing import Any
 
 from pyspark.sql import Column
@@ -15,48 +17,47 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def coordinates(vector: Column, dimensions: int) -> list[Column]:
-    """The elements of a vector, one column each."""
-    return [vector[axis] for axis in range(dimensions)]
-
-
-def sum_of_squares(terms: Iterable[Column]) -> Column:
-    """The squared length of a vector given by its elements."""
-    return reduce(add, (term * term for term in terms))
+def vectors_sql(vectors: list[list[float]]) -> str:
+    """An array of vectors as a SQL literal."""
+    return f"from_json('{json.dumps(vectors)}', 'array<array<double>>')"
 
 
-def squared_distance(a: Column, b: Column, dimensions: int) -> Column:
+def squared_distance(a: str, b: str, dimensions: int) -> Column:
     """The squared distance between two vectors."""
-    return sum_of_squares(a[axis] - b[axis] for axis in range(dimensions))
+    return F.expr(_squared_distance(a, b, dimensions))
 
 
-def bounding_box(vector: Column, dimensions: int) -> list[Column]:
+def bounding_box(vector: str, dimensions: int) -> list[Column]:
     """Aggregates `low` and `high`: opposite corners of the box around a group's vectors."""
-    axes = coordinates(vector, dimensions)
-    return [F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high")]
+    return [
+        F.expr(f"array({', '.join(f'{extreme}({vector}[{i}])' for i in range(dimensions))}) AS {corner}")
+        for extreme, corner in (("min", "low"), ("max", "high"))
+    ]
 
 
-def squared_distance_to_box(vector: Column, low: Column, high: Column, dimensions: int) -> Column:
-    """A lower bound on the squared distance from `vector` to anything between two corners."""
-    return sum_of_squares(
-        F.greatest(low[axis] - x, x - high[axis], F.lit(0.0))
-        for axis, x in enumerate(coordinates(vector, dimensions))
-    )
+def squared_distance_to_box(vector: str, dimensions: int) -> Column:
+    """A lower bound on the squared distance from `vector` to anything between `low` and `high`."""
+    gaps = (f"greatest(low[{i}] - {vector}[{i}], {vector}[{i}] - high[{i}], 0D)" for i in range(dimensions))
+    return F.expr(_sum_of_squares(gaps))
 
 
-def nearest_centre(vector: Column, centres: Column, dimensions: int) -> Column:
+def nearest_centre(vector: str, centres: str, dimensions: int) -> Column:
     """`struct<squared_distance, index>` of the closest of an array of vectors; ties take the first."""
-
-    def measure(centre: Column, index: Column) -> Column:
-        distance = squared_distance(vector, centre, dimensions)
-        return F.struct(distance.alias("squared_distance"), index.alias("index"))
-
-    return F.array_min(F.transform(centres, measure))
+    measured = f"struct({_squared_distance(vector, 'centre', dimensions)} AS squared_distance, index)"
+    return F.expr(f"array_min(transform({centres}, (centre, index) -> {measured}))")
 
 
-def uniform_draw(vector: Column, *salts: Column) -> Column:
+def uniform_draw(vector: str, *salts: Column) -> Column:
     """A number in [0, 1) fixed by the vector and the salts, for samples that survive retries.
 
     The vector is hashed in single precision, so that rounding noise between runs draws the same sample.
     """
-    return F.pmod(F.xxhash64(vector.cast("array<float>"), *salts), F.lit(2**52)) / float(2**52)
+    return F.pmod(F.xxhash64(F.col(vector).cast("array<float>"), *salts), F.lit(2**52)) / float(2**52)
+
+
+def _squared_distance(a: str, b: str, dimensions: int) -> str:
+    return _sum_of_squares(f"({a}[{i}] - {b}[{i}])" for i in range(dimensions))
+
+
+def _sum_of_squares(terms: Iterable[str]) -> str:
+    return " + ".join(f"{term} * {term}" for term in terms)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from placewise.functions.parsing import parse_date
 from placewise.operators.bands import quantile_bands
-from placewise.operators.revisions import accepted_revisions, apply_revisions, rejected_revisions, unrevised
+from placewise.operators.revisions import accepted_revisions, apply_revisions, rejected_revisions, unrevised, winners_and_rest
 from placewise.plans.checkpoints import checkpoint, measure
 from placewise.plans.joins import lookup
 from placewise.plans.parallel import run_together
 from placewise.sources.merges import append_new
 from placewise.sources.panel import type_panel
-from placewise.sources.tables import Table
+from placewise.sources.tables import Table, load, store
 
 
 def revised_panel(spark: SparkSession, out: str) -> Table:
@@ -23,7 +23,7 @@ def create_target(panel: DataFrame, out: str) -> None:
     """Start `revised_panel` from a typed panel, unless it exists and may hold revisions already."""
     target = revised_panel(panel.sparkSession, out)
     if not target.exists():
-        target.replace(unrevised(panel))
+        target.replace(target.gathered(unrevised(panel)))
 
 
 def merge_deliveries(deliveries: DataFrame, out: str) -> None:
@@ -43,14 +43,15 @@ def merge_deliveries(deliveries: DataFrame, out: str) -> None:
         create_target(revisions.drop("revision_id", "received_at").limit(0), out)
         target = revised_panel(spark, out)
         if months := target.partitions_of(revisions):
-            target.replace_partitions(apply_revisions(target.read(months), revisions), months)
+            winners, untouched = winners_and_rest(target.read(months), revisions)
+            target.replace_partitions(target.gathered(winners).unionByName(untouched), months)
 
     run_together(spark, quarantine, merge)
 
 
 def store_bands(panel: DataFrame, out: str) -> DataFrame:
     """Write the quantile bands of total cases as table `bands`, no date marked as `refreshed` yet."""
-    return Table(panel.sparkSession, f"{out}/bands").replace(_bands(panel, refreshed=False))
+    return store(_bands(panel, refreshed=False), out, "bands")
 
 
 def refresh_bands(panel: DataFrame, revisions: DataFrame, out: str) -> DataFrame:
@@ -58,11 +59,10 @@ def refresh_bands(panel: DataFrame, revisions: DataFrame, out: str) -> DataFrame
 
     `panel` is the revised or `unrevised` panel that the bands stand for, with or without these revisions.
     """
-    table = Table(panel.sparkSession, f"{out}/bands")
     touched = measure(accepted_revisions(revisions).select("date").distinct())
     revised = apply_revisions(lookup(panel, touched, ["date"], "left_semi"), revisions)
-    kept = lookup(table.read(), touched, ["date"], "left_anti")
-    return table.replace(kept.unionByName(_bands(revised, refreshed=True)))
+    kept = lookup(load(panel.sparkSession, out, "bands"), touched, ["date"], "left_anti")
+    return store(kept.unionByName(_bands(revised, refreshed=True)), out, "bands")
 
 
 def _bands(panel: DataFrame, refreshed: bool) -> DataFrame:

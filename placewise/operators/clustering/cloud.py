@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.functions.vectors import coordinates, squared_distance, uniform_draw
+from placewise.functions.vectors import squared_distance, uniform_draw
 from placewise.plans.arrays import small_table, to_matrix
 from placewise.plans.checkpoints import checkpoint
 from placewise.plans.parallel import task_count
@@ -46,15 +46,15 @@ class Cloud:
         """Prepare `points`, split into cohorts by an integer column if one is given."""
         grouped = points.groupBy(F.lit(cohort).alias("cohort"), "vector")
         sites = checkpoint(grouped.agg(F.count("*").cast("double").alias("weight")))
-        axes, weight = coordinates(F.col("vector"), dimensions), F.col("weight")
+        axes = [f"vector[{axis}]" for axis in range(dimensions)]
         summaries = (
             sites.withColumn("partition", F.spark_partition_id())
             .groupBy("cohort")
             .agg(
                 F.max("partition").alias("last_partition"),
-                F.sum(weight).alias("n"),
-                F.array(*(F.sum(weight * x) for x in axes)).alias("sums"),
-                F.sum(weight * sum(x * x for x in axes)).alias("squares"),
+                F.sum("weight").alias("n"),
+                F.expr(f"array({', '.join(f'sum(weight * {x})' for x in axes)}) AS sums"),
+                F.expr(f"sum(weight * ({' + '.join(f'{x} * {x}' for x in axes)})) AS squares"),
             )
             .orderBy("cohort")
             .take(MAX_COHORTS + 1)
@@ -103,13 +103,13 @@ class Cloud:
             "cohort int, count bigint, mean array<double>, variance double",
         )
         vector, weight, chance = F.col("vector"), F.col("weight"), F.col("chance")
-        remoteness = F.try_divide(squared_distance(vector, F.col("mean"), self.dimensions), F.col("variance"))
+        remoteness = F.try_divide(squared_distance("vector", "mean", self.dimensions), F.col("variance"))
         expected = SAMPLE_SIZE * weight / F.col("count") * (1 + F.coalesce(remoteness, F.lit(1.0))) / 2
         samples = (
             self.sites.join(F.broadcast(summaries), "cohort")
             .select("cohort", vector, weight, F.least(expected, F.lit(1.0)).alias("chance"))
             .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-            .where(uniform_draw(vector, F.col("number"), F.lit(seed)) < chance)
+            .where(uniform_draw("vector", F.col("number"), F.lit(seed)) < chance)
             .select("cohort", "number", vector, (weight / chance).alias("weight"))
             .repartition(task_count(spark, count * len(self.cohorts), SAMPLES_PER_TASK), "cohort", "number")
         )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.columns import UNASSIGNED
@@ -50,19 +50,23 @@ def check_density_settings(eps: float, min_samples: int) -> None:
 
 
 def fit_dbscan(
-    points: DataFrame, dimensions: int, eps: float = EPS, min_samples: int = MIN_SAMPLES, cohort: Column | int = 0
+    points: DataFrame,
+    dimensions: int,
+    eps: float = EPS,
+    min_samples: int = MIN_SAMPLES,
+    cohort: Column | None = None,
 ) -> DensityClusters:
-    """Cluster each cohort of points. Clusters are numbered from 0 by their smallest core `location`."""
+    """Cluster the points, or each integer `cohort` of them, numbering from 0 by smallest core `location`."""
     check_density_settings(eps, min_samples)
-    cohort = F.lit(cohort)
+    within, cohort = ([], F.lit(0)) if cohort is None else (["cohort"], cohort)
     setting = {"cohort": cohort, "eps": F.lit(float(eps)), "min_samples": F.lit(min_samples)}
-    patched, patches = _cluster_patches(points.withColumns(setting), dimensions)
-    patches = checkpoint(patches)
-    founders = patches.where("is_core").select("cohort", "founder").distinct()
-    numbers = with_position(founders, "cluster", ["founder"], within=["cohort"])
-    numbered = lookup(patches, numbers, ["cohort", "founder"]).select("patch", "is_core", "cluster")
-    labels = lookup(patched, numbered, ["patch"], "left").fillna({"is_core": False, "cluster": UNASSIGNED})
-    return DensityClusters(measure(labels.selectExpr("cohort", "vector", "int(cluster)", "is_core")), cohort)
+    sites = checkpoint(_cluster_sites(points.withColumns(setting), dimensions))
+    founders = sites.where("site = founder").select(*within, "founder")
+    numbers = with_position(founders, "number", ["founder"], within).select("founder", "number")
+    labels = lookup(sites, numbers, ["founder"], "left").selectExpr(
+        "cohort", "vector", f"coalesce(int(number), {UNASSIGNED}) AS cluster", "is_core"
+    )
+    return DensityClusters(measure(labels), cohort)
 
 
 def density_counts(assigned: DataFrame, groups: DataFrame, weight: Column | int = 1) -> DataFrame:
@@ -93,10 +97,9 @@ def sweep_dbscan(points: DataFrame, dimensions: int, radii: Sequence[float], siz
         check_density_settings(eps, size)
     settings = small_table(points.sparkSession, grid, _SETTING)
     each_setting = constant([dict(zip(settings.columns, row)) for row in grid], f"array<struct<{_SETTING}>>")
-    patched, patches = _cluster_patches(points.select("location", "vector", F.inline(each_setting)), dimensions)
-    clustered = patches.selectExpr("patch", "is_core", "founder.site AS cluster")
-    labels = lookup(patched, clustered, ["patch"], "left").fillna({"is_core": False, "cluster": UNASSIGNED})
-    return density_counts(labels, settings, F.col("weight")).drop("cohort")
+    sites = _cluster_sites(points.select("location", "vector", F.inline(each_setting)), dimensions)
+    clustered = sites.withColumn("cluster", F.coalesce("founder", F.lit(UNASSIGNED)))
+    return density_counts(clustered, settings, F.col("weight")).drop("cohort")
 
 
 def describe_noise(assigned: DataFrame, features: Sequence[str], eps: float = EPS) -> DataFrame:
@@ -115,35 +118,40 @@ def describe_noise(assigned: DataFrame, features: Sequence[str], eps: float = EP
     )
 
 
-def _cluster_patches(points: DataFrame, dimensions: int) -> tuple[DataFrame, DataFrame]:
-    """The sites with their `patch`, and the patches that are not noise.
+def _cluster_sites(points: DataFrame, dimensions: int) -> DataFrame:
+    """The sites with `is_core` and `founder`, the first core `site` of their cluster; null for noise.
 
-    Those have `cohort`, `patch`, `is_core` and `founder`, the first core site of their cluster.
+    Sites are numbered in order of location, so the smallest id also marks the lowest-numbered cluster.
     """
     sites = points.groupBy("cohort", "eps", "min_samples", "vector").agg(
-        F.count("*").alias("weight"), F.min("location").alias("location")
+        F.count("*").alias("weight"), F.min("location").isNull().alias("unnamed"), F.min("location").alias("name")
     )
-    patched = checkpoint(find_patches(measure(sites.withColumn("site", F.monotonically_increasing_id())), dimensions))
-    links = checkpoint(link_patches(patched, dimensions))
-
-    in_order = F.struct(F.col("location").isNull().alias("unnamed"), "location", "vector", "site")
-    patches = patched.groupBy("cohort", "patch", "surely_core", "min_samples").agg(
-        F.sum("weight").alias("weight"), F.min(in_order).alias("first")
+    sites = with_position(sites, "site", ["cohort", "unnamed", "name", "vector"]).drop("unnamed", "name")
+    patched = find_patches(sites, dimensions)
+    is_core = F.sum("neighbours").over(Window.partitionBy("src")) >= F.col("needed")
+    links = checkpoint(link_patches(patched, dimensions).withColumn("src_is_core", is_core))
+
+    # A link to a site that was not surely core is listed from both ends, and joins them if both are core.
+    from_cores = links.where("src_is_core").groupBy(F.least("src", "dst"), F.greatest("src", "dst"))
+    edges = from_cores.agg(F.expr("any(dst_is_sure) OR count(*) = 2")).toDF("src", "dst", "joins_cores")
+    components = connected_components(edges.where("joins_cores")).renamed(node="core")
+
+    # A core claims itself and its neighbours for its cluster, and the lowest claim wins.
+    claims = links.selectExpr(
+        """stack(3, src, IF(src_is_core, src, NULL),
+                    dst, IF(src_is_core, src, NULL),
+                    src, IF(dst_is_sure, dst, NULL)) AS (patch, core)"""
+    ).where("core IS NOT NULL")
+    verdicts = (
+        lookup(claims, components, ["core"], "left")
+        .groupBy("patch")
+        .agg(F.expr("any(patch = core) AS found_core"), F.expr("min(coalesce(component, core)) AS claim"))
     )
-    around = links.groupBy(F.col("src").alias("patch")).agg(F.sum("weight").alias("around"))
-    cores = patches.join(around, "patch", "left").where("surely_core OR weight + around >= min_samples")
-    cores = measure(cores.select("cohort", "patch", "first"))
-
-    to_cores = lookup(links, cores.renamed(patch="dst"), ["dst"], "left_semi")
-    components = connected_components(lookup(to_cores, cores.renamed(patch="src"), ["src"], "left_semi"))
-    members = cores.frame.join(components.withColumnRenamed("node", "patch"), "patch", "left")
-    members = checkpoint(members.withColumn("component", F.coalesce("component", "patch")))
-    founders = members.groupBy("component").agg(F.min("first").alias("founder"))
-    core_patches = measure(lookup(members, founders, ["component"]).select("cohort", "patch", "founder"))
-
-    from_others = lookup(to_cores, cores.renamed(patch="src"), ["src"], "left_anti")
-    borders = lookup(from_others, core_patches.renamed(patch="dst"), ["dst"])
-    borders = borders.groupBy("cohort", F.col("src").alias("patch")).agg(F.min("founder").alias("founder"))
-    return patched, core_patches.frame.withColumn("is_core", F.lit(True)).unionByName(
-        borders.withColumn("is_core", F.lit(False))
+    return lookup(patched, verdicts, ["patch"], "left").selectExpr(
+        "cohort",
+        "site",
+        "vector",
+        "weight",
+        "surely_core OR found_core IS TRUE AS is_core",
+        "coalesce(claim, IF(surely_core, patch, NULL)) AS founder",
     )

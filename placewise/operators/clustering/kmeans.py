@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.functions.vectors import constant, coordinates, nearest_centre, squared_distance
+from placewise.functions.vectors import constant, nearest_centre, squared_distance, vectors_sql
 from placewise.operators.clustering.cloud import Cloud
 from placewise.plans.arrays import small_table
 
@@ -34,7 +34,7 @@ class Centres:
     @classmethod
     def of_groups(cls, points: DataFrame, dimensions: int, group: str = "cluster") -> "Centres":
         """The mean of each non-negative `group` of points, under the group's number."""
-        mean = F.array(*map(F.avg, coordinates(F.col("vector"), dimensions))).alias("centre")
+        mean = F.array(*(F.expr(f"avg(vector[{axis}])") for axis in range(dimensions))).alias("centre")
         return cls.from_table(points.where(F.col(group) >= 0).groupBy(F.col(group).alias("cluster")).agg(mean))
 
     @classmethod
@@ -49,25 +49,24 @@ class Centres:
         """The inverse of `from_table`."""
         return small_table(spark, zip(self.numbers, self.vectors.tolist()), "cluster int, centre array<double>")
 
-    def cluster_of(self, vector: Column) -> Column:
-        """The number of the nearest centre, the first on ties; null without centres or coordinates."""
+    def nearest(self) -> Column:
+        """The number of the centre nearest to `vector`, the first on ties; null if a coordinate is."""
         if not self.numbers:
             return F.lit(None).cast("int")
-        centres = constant(self.vectors.tolist(), "array<array<double>>")
-        index = nearest_centre(vector, centres, self.vectors.shape[1])["index"]
-        return F.when(~F.exists(vector, F.isnull), constant(list(self.numbers), "array<int>")[index])
+        index = nearest_centre("vector", vectors_sql(self.vectors.tolist()), self.vectors.shape[1])["index"]
+        return F.when(F.expr("forall(vector, x -> x IS NOT NULL)"), constant(list(self.numbers), "array<int>")[index])
 
-    def distance_to(self, cluster: Column, vector: Column) -> Column:
-        """The distance from `vector` to the centre numbered `cluster`."""
+    def distance(self) -> Column:
+        """The distance from `vector` to the centre that column `cluster` names."""
         if not self.numbers:
             return F.lit(None).cast("double")
-        index = F.array_position(constant(list(self.numbers), "array<int>"), cluster) - 1
-        centre = constant(self.vectors.tolist(), "array<array<double>>")[index]
-        return F.sqrt(squared_distance(vector, centre, self.vectors.shape[1]))
+        numbers = ", ".join(map(str, self.numbers))
+        centre = f"map_from_arrays(array({numbers}), {vectors_sql(self.vectors.tolist())})[cluster]"
+        return F.sqrt(squared_distance("vector", centre, self.vectors.shape[1]))
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's `cluster`."""
-        return points.withColumn("cluster", self.cluster_of(F.col("vector")))
+        return points.withColumn("cluster", self.nearest())
 
     def reordered(self, order: Sequence[int]) -> "Centres":
         """The same centres, numbered from 0 in the given order of their positions."""
@@ -130,7 +129,7 @@ def refit_from(points: DataFrame, start: Centres, max_passes: int = MAX_PASSES)
         for fit in _refine(cloud, _lloyd_pass(cloud, {(0,): (start.vectors, None)}), 0.0, max_passes - 1).values():
             last, final = Centres(start.numbers, fit.centres), Centres(start.numbers, fit.means)
     assigned = last.assign(points if start.numbers else points.limit(0))
-    return assigned.withColumn("distance", final.distance_to(F.col("cluster"), F.col("vector")))
+    return assigned.withColumn("distance", final.distance())
 
 
 def in_ascending_order(centres: np.ndarray) -> np.ndarray:

@@ -34,10 +34,10 @@ def nearest_targets(probes: DataFrame, targets: DataFrame, dimensions: int, fine
     level, vector = F.col("level"), F.col("vector")
     by_level = stored.frame.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
     boxes = by_level.groupBy(cell(level + 1).alias("cell"), cell(level).alias("child"))
-    boxes = measure(boxes.agg(*bounding_box(F.col("target"), dimensions), F.min("target").alias("witness")))
+    boxes = measure(boxes.agg(*bounding_box("target", dimensions), F.min("target").alias("witness")))
 
-    gap = squared_distance_to_box(vector, F.col("low"), F.col("high"), dimensions).alias("gap")
-    seen = squared_distance(vector, F.col("witness"), dimensions).alias("seen")
+    gap = squared_distance_to_box("vector", dimensions).alias("gap")
+    seen = squared_distance("vector", "witness", dimensions).alias("seen")
     searches = probes.select(vector, F.lit(0).cast("bigint").alias("cell"))
     for _ in range(levels):
         searches = (
@@ -48,5 +48,5 @@ def nearest_targets(probes: DataFrame, targets: DataFrame, dimensions: int, fine
             .selectExpr("vector", "child AS cell")
         )
     candidates = lookup(stored.frame.withColumn("cell", cell(F.lit(0))), searches, ["cell"])
-    distance = F.sqrt(squared_distance(vector, F.col("target"), dimensions)).alias("distance")
+    distance = F.sqrt(squared_distance("vector", "target", dimensions)).alias("distance")
     return candidates.groupBy(vector).agg(F.min(F.struct(distance, "name")).alias("best")).select(vector, "best.*")

@@ -25,7 +25,7 @@ def kmeans_by_date(points: DataFrame, dimensions: int, k: int) -> DataFrame:
     models = small_table(points.sparkSession, models, "day int, centres array<array<double>>")
     return (
         points.join(F.broadcast(models.selectExpr("date_from_unix_date(day) AS date", "centres")), "date")
-        .withColumn("nearest", nearest_centre(F.col("vector"), F.col("centres"), dimensions))
+        .withColumn("nearest", nearest_centre("vector", "centres", dimensions))
         .selectExpr("*", "nearest.index AS cluster", "centres[nearest.index] AS centre", "nearest.squared_distance")
         .drop("centres", "nearest")
     )

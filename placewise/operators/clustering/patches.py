@@ -4,7 +4,7 @@ With a fixed radius, a point's neighbours grow in step with the data, so a plain
 quadratic. It is avoided in two steps, neither of which approximates:
 
 1. `find_patches` sorts sites along a space-filling curve and looks at short stretches of it. A site with
-   enough neighbours in its stretch is certainly core, and linked cores are certainly in one cluster. Two
+   enough neighbours in its stretch is surely core, and linked cores are surely in one cluster. Two
    different curves give overlapping stretches, so nearly all of a dense region merges into one *patch*.
 2. `link_patches` finds the remaining neighbours, which lie in different patches, by a grid join. Only
    sites at the fringes take part.
@@ -20,83 +20,101 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.vectors import bounding_box, squared_distance, squared_distance_to_box
+from placewise.operators.clustering.cloud import MAX_COHORTS
 from placewise.operators.components import connected_components
 from placewise.plans.arrays import squared_distances, to_matrix
-from placewise.plans.checkpoints import Measured, checkpoint
+from placewise.plans.checkpoints import checkpoint
 from placewise.plans.joins import lookup
-from placewise.plans.parallel import task_count
 
 GRID_AXES = 6
 CURVE_LEVELS = 6
 STRETCH = 1024
-SITES_PER_TASK = 500_000
 
 # Wider than any rounding error. Pairs this close to the radius are left to the exact test.
 MARGIN = 1e-6
 
+_UNSURE_RANK = -1
+_TOP_RANK = 2**63 - 1
 
-def find_patches(sites: Measured, dimensions: int) -> DataFrame:
-    """Add `patch`, shared by linked sites that are `surely_core`. Any other site is its own patch."""
+
+def find_patches(sites: DataFrame, dimensions: int) -> DataFrame:
+    """Add `patch`, the smallest id among linked sites that are `surely_core`. Other sites keep their own."""
     order = ["cohort", "curve", "region", "position", "tiebreak"]
-    ordered = (
-        sites.frame.select("cohort", "eps", "min_samples", "site", "vector", "weight")
-        .withColumn("curve", F.explode(F.lit([0, 1])))
+    along_curves = (
+        sites.withColumn("curve", F.explode(F.lit([0, 1])))
         .withColumns({**_curve_position(dimensions), "tiebreak": F.xxhash64("site", "curve")})
-        .repartitionByRange(task_count(sites.frame.sparkSession, 2 * sites.rows, SITES_PER_TASK), *order)
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
+        .select(*sites.columns, "curve")
+    )
+    rooted = along_curves.mapInArrow(_local_clusters, f"{along_curves.schema.toDDL()}, root bigint")
+    # A site that is core on both curves is an edge between the two local clusters that it belongs to.
+    rooted = checkpoint(rooted.groupBy(*sites.columns).agg(F.min("root").alias("src"), F.max("root").alias("dst")))
+    merged = lookup(rooted, connected_components(rooted).renamed(node="src"), ["src"], "left")
+    return checkpoint(
+        merged.selectExpr(*sites.columns, "src IS NOT NULL AS surely_core", "coalesce(component, src, site) AS patch")
     )
-    # A site that is core on both curves joins the two local clusters it belongs to.
-    cores = ordered.mapInArrow(_local_clusters, "site bigint, root bigint").groupBy("site")
-    cores = checkpoint(cores.agg(F.min("root").alias("src"), F.max("root").alias("dst")))
-    merged = lookup(cores, connected_components(cores).withColumnRenamed("node", "src"), ["src"], "left")
-    patched = sites.frame.join(merged.select("site", F.coalesce("component", "src").alias("patch")), "site", "left")
-    return patched.withColumns({"surely_core": F.col("patch").isNotNull(), "patch": F.coalesce("patch", "site")})
 
 
 def link_patches(patched: DataFrame, dimensions: int) -> DataFrame:
-    """Pairs of patches, `src` and `dst`, with sites within `eps` of each other.
+    """Pairs of patches, `src` and `dst`, with sites within `eps` of each other, and `dst_is_sure`.
 
-    A site that is not surely core appears as `src` with every patch around it, and `weight` is then the
-    number of its neighbours there. Two patches of sure cores appear in one order only.
+    Two patches of sure cores appear in one order only. Any other site appears as `src` with every patch
+    around it: `neighbours` then counts its neighbours there, and `needed` how many would make it core.
     """
-    sizes = patched.where("surely_core").groupBy("cohort", "patch").count()
-    largest = sizes.groupBy("cohort").agg(F.max_by("patch", "count").alias("largest"))
-    # Sure cores search only patches of a higher rank, so the largest patch does not search at all.
-    unsure, top = -1, 2**63 - 1
+    # Sure cores search only patches of a higher rank, so a cohort's largest patch does not search at all.
     patch, rank = F.col("patch"), F.col("rank")
-    rank_of_patch = F.when(~F.col("surely_core"), unsure).when(patch == F.col("largest"), top).otherwise(patch)
-    ranked = lookup(patched, largest, ["cohort"], "left").withColumn("rank", rank_of_patch)
+    is_largest = patch.isin(_largest_patches(patched))
+    ranked = patched.withColumn(
+        "rank", F.when(is_largest, _TOP_RANK).when(F.col("surely_core"), patch).otherwise(_UNSURE_RANK)
+    )
 
     # Boxes of side eps lie in cells of twice that, so a ball meets few cells and a cell has few boxes.
     axes = range(min(dimensions, GRID_AXES))
-    targets = ranked.select(
-        F.xxhash64("cohort", *(_cell_number(f"vector[{axis}]") for axis in axes)).alias("cell"),
-        F.xxhash64(*(F.expr(f"floor(vector[{axis}] / eps)") for axis in axes)).alias("box"),
-        patch.alias("dst"),
-        rank.alias("target_rank"),
-        F.col("vector").alias("target"),
+    targets = ranked.selectExpr(
+        f"xxhash64(cohort, {', '.join(_cell_number(axis) for axis in axes)}) AS cell",
+        f"xxhash64({', '.join(f'floor(vector[{axis}] / eps)' for axis in axes)}) AS box",
+        "patch AS dst",
+        "rank AS target_rank",
+        "surely_core AS dst_is_sure",
+        "vector AS target",
         "weight",
     )
-    boxes = targets.groupBy("cell", "box", "dst", "target_rank").agg(*bounding_box(F.col("target"), dimensions))
+    boxes = targets.groupBy("cell", "box", "dst", "target_rank").agg(*bounding_box("target", dimensions))
 
-    probes = ranked.where(rank < top).select("cohort", "eps", "vector", rank, patch.alias("src"))
+    probes = ranked.where(rank < _TOP_RANK)
     for axis in axes:
-        first, last = (_cell_number(f"vector[{axis}] {sign} eps * {1 + MARGIN}D") for sign in "-+")
-        probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
-    cell = F.xxhash64("cohort", *(f"cell_{axis}" for axis in axes)).alias("cell")
+        cells = f"sequence({_cell_number(axis, -1 - MARGIN)}, {_cell_number(axis, 1 + MARGIN)})"
+        probes = probes.selectExpr("*", f"explode({cells}) AS cell_{axis}")
+    probes = probes.selectExpr(
+        f"xxhash64(cohort, {', '.join(f'cell_{axis}' for axis in axes)}) AS cell",
+        "patch AS src",
+        "IF(surely_core, 0, min_samples - weight) AS needed",
+        "rank",
+        "vector",
+        "eps",
+    )
 
-    vector, eps = F.col("vector"), F.col("eps")
-    is_searched = (F.col("target_rank") > rank) | ((rank == unsure) & (F.col("src") != F.col("dst")))
-    gap = F.sqrt(squared_distance_to_box(vector, F.col("low"), F.col("high"), dimensions))
-    searches = lookup(probes.select(cell, "eps", "vector", "rank", "src"), boxes, ["cell"])
-    searches = searches.where(is_searched & (gap <= eps)).select("cell", "box", "dst", "src", vector, eps)
-    neighbours = lookup(targets, searches, ["cell", "box", "dst"])
-    neighbours = neighbours.where(F.sqrt(squared_distance(vector, F.col("target"), dimensions)) <= eps)
-    return neighbours.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    is_searched = F.expr(f"target_rank > rank OR (rank = {_UNSURE_RANK} AND src != dst)")
+    is_in_reach = F.sqrt(squared_distance_to_box("vector", dimensions)) <= F.col("eps")
+    searches = lookup(probes, boxes, ["cell"]).where(is_searched & is_in_reach)
+    return (
+        lookup(targets, searches.drop("rank", "target_rank", "low", "high"), ["cell", "box", "dst"])
+        .where(F.sqrt(squared_distance("vector", "target", dimensions)) <= F.col("eps"))
+        .groupBy("src", "needed", "dst", "dst_is_sure")
+        .agg(F.sum("weight").alias("neighbours"))
+    )
+
+
+def _largest_patches(patched: DataFrame) -> list[int]:
+    """Each cohort's largest patch. Leaving one out costs time but changes no result."""
+    sizes = patched.where("surely_core").groupBy("cohort", "patch").count()
+    return [patch for _, patch in sizes.groupBy("cohort").agg(F.max_by("patch", "count")).take(MAX_COHORTS)]
 
 
-def _cell_number(coordinate: str) -> Column:
-    return F.expr(f"floor(({coordinate}) / (2 * eps))")
+def _cell_number(axis: int, radii: float = 0.0) -> str:
+    """SQL for the cell that holds a site's coordinate after it is moved by some multiple of eps."""
+    return f"floor((vector[{axis}] + eps * {radii}D) / (2 * eps))"
 
 
 def _curve_position(dimensions: int) -> dict[str, Column]:
@@ -109,35 +127,37 @@ def _curve_position(dimensions: int) -> dict[str, Column]:
     ]
     # The position interleaves the low bits of the cell numbers: this table spreads one number's bits.
     spread = [sum((n >> bit & 1) << (bit * count) for bit in range(CURVE_LEVELS)) for n in range(2**CURVE_LEVELS)]
-    table = f"array({', '.join(f'{bits}L' for bits in spread)})"
-    region = F.xxhash64(*(F.expr(f"shiftright({cell}, {CURVE_LEVELS})") for cell in cells))
+    table = f"from_json('{spread}', 'array<bigint>')"
+    region = ", ".join(f"shiftright({cell}, {CURVE_LEVELS})" for cell in cells)
     bits = (f"shiftleft({table}[{cell} & {len(spread) - 1}], {axis})" for axis, cell in enumerate(cells))
-    return {"region": region, "position": F.expr(" + ".join(bits))}
+    return {"region": F.expr(f"xxhash64({region})"), "position": F.expr(" + ".join(bits))}
 
 
 def _local_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each site that is core within its stretch, the first site of its cluster there, as `root`."""
+    """Add `root`: for a site that is core within its stretch, the smallest id of its cluster there."""
     for batch in filter(len, batches):
         cohort, curve = batch["cohort"].to_numpy(), batch["curve"].to_numpy()
         breaks = np.flatnonzero((cohort[1:] != cohort[:-1]) | (curve[1:] != curve[:-1])) + 1
         for run in np.split(np.arange(len(batch)), breaks):
             for rows in np.array_split(run, -(-len(run) // STRETCH)):
-                yield _cluster_stretch(batch.slice(rows[0], len(rows)))
+                stretch = batch.slice(rows[0], len(rows))
+                yield stretch.append_column("root", _roots(stretch))
 
 
-def _cluster_stretch(stretch: pa.RecordBatch) -> pa.RecordBatch:
+def _roots(stretch: pa.RecordBatch) -> pa.Array:
     vectors, site = to_matrix(stretch["vector"]), stretch["site"].to_numpy()
-    near = np.empty((len(site), len(site)), dtype=bool)
+    weights = stretch["weight"].to_numpy().astype(float)
+    near, neighbours = np.empty((len(site), len(site)), dtype=bool), np.empty(len(site))
     for rows, distances in squared_distances(vectors, vectors):
         near[rows] = distances <= (stretch["eps"][0].as_py() * (1 - MARGIN)) ** 2
-    neighbours = np.einsum("ij,j->i", near, stretch["weight"].to_numpy())
+        neighbours[rows] = near[rows] @ weights
     is_core = neighbours >= stretch["min_samples"][0].as_py()
 
-    root, unvisited = np.empty_like(site), is_core.copy()
+    root, unvisited = np.zeros_like(site), is_core.copy()
     while unvisited.any():
-        first = unvisited.argmax()
-        frontier = np.array([first])
+        smallest = site[unvisited].min()
+        frontier = np.flatnonzero(site == smallest)
         while frontier.size:
-            root[frontier], unvisited[frontier] = site[first], False
+            root[frontier], unvisited[frontier] = smallest, False
             frontier = np.flatnonzero(near[frontier].any(axis=0) & unvisited)
-    return pa.record_batch({"site": site[is_core], "root": root[is_core]})
+    return pa.array(root, mask=~is_core)

@@ -90,7 +90,7 @@ def _sites(points: DataFrame, labelings: Sequence[Column]) -> DataFrame:
 def _draw(sites: DataFrame, rate: Column) -> DataFrame:
     """Sites drawn at `rate` per point, each with the number of points that it `stands_for`."""
     chance = F.least(rate * F.col("weight"), F.lit(1.0))
-    return sites.where(uniform_draw(F.col("vector")) < chance).withColumn("stands_for", F.col("weight") / chance)
+    return sites.where(uniform_draw("vector") < chance).withColumn("stands_for", F.col("weight") / chance)
 
 
 def _score(sites: DataFrame, probes: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ class ClusterStudy:
     def k_scores(self) -> dict[int, float]:
         """The mean silhouette of k-means for each k from 2 to `max_k`, and below the number of points."""
         ks = [k for k in self._sweep() if k >= 2]
-        labelings = [Centres(range(k), np.array(self._swept_centres(k))).cluster_of(F.col("vector")) for k in ks]
+        labelings = [Centres(range(k), np.array(self._swept_centres(k))).nearest() for k in ks]
         return dict(zip(ks, mean_silhouettes(self.table.points, self.table.count, labelings)))
 
     def best_k(self) -> int:

@@ -7,42 +7,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.plans.checkpoints import measure
+from placewise.plans.checkpoints import Measured, checkpoint, measure
 from placewise.plans.joins import lookup
 
 MAX_EDGES_PER_TASK = 200_000
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
-    """`node` and `component` for every node that `edges` (`src`, `dst`) link to another one.
+def connected_components(edges: DataFrame, seed: int = 0) -> Measured:
+    """Each `node` that `edges` (`src`, `dst`) link to another, with the smallest id in its `component`.
 
-    A component is named by one of its nodes. While the graph is large, every node merges into the
-    neighbour with the lowest hash, which removes a constant share of the nodes whatever the graph's
-    shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Once a count
-    shows that few edges remain, one task finishes them.
+    While the graph is large, every node merges into the neighbour with the lowest hash, which removes a
+    constant share of the nodes whatever the graph's shape (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). Once a count shows that few edges remain, one task finishes them.
     """
-    src, dst = F.col("src"), F.col("dst")
-    distinct = edges.where(src != dst).select(F.least(src, dst).alias("src"), F.greatest(src, dst).alias("dst"))
-    graph = measure(distinct.distinct())
+    ordered = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    graph = measure(ordered.distinct())
     if graph.rows <= MAX_EDGES_PER_TASK:
-        return graph.frame.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
+        components = graph.frame.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
+        return Measured(checkpoint(components), 2 * graph.rows, 2 * graph.size_in_bytes)
 
-    def by_hash(node: Column) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), node.alias("node"))
+    def by_hash(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
 
-    both_ways = graph.frame.union(graph.frame.select(dst, src))
-    lowest = F.min(F.least(by_hash(src), by_hash(dst)))["node"]
-    leaders = measure(both_ways.groupBy(src.alias("node")).agg(lowest.alias("leader")))
+    both_ways = graph.frame.union(graph.frame.select("dst", "src"))
+    lowest = F.min(F.least(by_hash("src"), by_hash("dst")))["node"]
+    leaders = measure(both_ways.groupBy(F.col("src").alias("node")).agg(lowest.alias("leader")))
 
-    half_merged = lookup(graph.frame.toDF("node", "other"), leaders, ["node"]).select("other", "leader")
-    merged = lookup(half_merged.toDF("node", "src"), leaders, ["node"]).selectExpr("src", "leader AS dst")
-    of_leaders = connected_components(merged, seed + 1).withColumnRenamed("node", "leader")
-    return lookup(leaders.frame, of_leaders, ["leader"], "left").select(
-        "node", F.coalesce("component", "leader").alias("component")
-    )
+    half_merged = lookup(graph.frame, leaders.renamed(node="src"), ["src"]).selectExpr("leader AS src", "dst")
+    merged = lookup(half_merged, leaders.renamed(node="dst"), ["dst"]).selectExpr("src", "leader AS dst")
+    of_leaders = connected_components(merged, seed + 1).renamed(node="leader")
+    islands = lookup(leaders.frame, of_leaders, ["leader"], "left")
+    islands = checkpoint(islands.selectExpr("node", "coalesce(component, leader) AS island"))
+    smallest = islands.groupBy("island").agg(F.min("node").alias("component"))
+    return measure(lookup(islands, smallest, ["island"]).select("node", "component"))
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find in bulk: hook each root under its smallest neighbour, shorten the paths, and repeat."""
     pairs = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
     if not pairs:
         return

@@ -36,5 +36,5 @@ def on_both_scales(values: DataFrame) -> DataFrame:
 
 def rows_on_busiest_date(panel: DataFrame) -> int:
     """A bound on the size of any group within one date, from a scan of the date column alone."""
-    per_date = panel.groupBy("date").count()
-    return per_date.agg(F.max(F.when(F.col("date").isNotNull(), F.col("count")))).first()[0] or 0
+    sizes = panel.groupBy("date").count().selectExpr("IF(date IS NULL, 0, count) AS size")
+    return max((row.size for row in sizes.orderBy(F.desc("size")).take(1)), default=0)

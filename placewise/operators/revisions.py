@@ -40,8 +40,13 @@ def apply_revisions(current: DataFrame, revisions: DataFrame) -> DataFrame:
     `current` starts as an `unrevised` panel. Revisions applied earlier compete with the new ones, so
     the outcome does not depend on how deliveries are ordered, batched or repeated.
     """
+    winners, untouched = winners_and_rest(current, revisions)
+    return winners.unionByName(untouched)
+
+
+def winners_and_rest(current: DataFrame, revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two parts of `apply_revisions`: the winning revisions, and the original rows that stay."""
     is_revision = F.col("revision_id").isNotNull()
     incoming = accepted_revisions(revisions).withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
     winners = measure(newest_per_report(current.where(is_revision).unionByName(incoming.select(*current.columns))))
-    untouched = lookup(current.where(~is_revision), winners, REPORT_KEY, "left_anti")
-    return winners.frame.unionByName(untouched)
+    return winners.frame, lookup(current.where(~is_revision), winners, REPORT_KEY, "left_anti")

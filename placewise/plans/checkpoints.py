@@ -37,12 +37,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table of known size, so that a plan can be chosen by fact instead of estimate."""
+    """A checkpointed table and a proven bound on its size, so that a plan can rest on fact, not estimate."""
 
     frame: DataFrame
     rows: int
     size_in_bytes: int
-    figures: Row
+    figures: Row | None = None
 
     def renamed(self, **new_names: str) -> "Measured":
         """The same table with columns renamed, given as `old="new"`."""

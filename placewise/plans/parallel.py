@@ -8,7 +8,8 @@ from functools import wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_CONCURRENT_STEPS = 8
 MAX_TASKS = 100_000
@@ -24,6 +25,17 @@ def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
     return min(max(cores(spark), math.ceil(work / work_per_task)), MAX_TASKS)
 
 
+def spread_rows(scan: DataFrame) -> DataFrame:
+    """Deal a Parquet scan out to all cores if it would leave most of them idle; a large one is left alone.
+
+    Parsing text costs several times more than moving it, and a row group is read by one task.
+    """
+    available = cores(scan.sparkSession)
+    if 2 * scan.rdd.getNumPartitions() >= available:
+        return scan
+    return scan.repartition(available, F.expr("_metadata.row_index DIV 16"))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once and return their results in order.
 

@@ -15,7 +15,7 @@ from placewise.operators.clustering.study import METHODS, ClusterStudy, Method
 from placewise.operators.groups import first_entries
 from placewise.plans.checkpoints import scratch_folder
 from placewise.plans.parallel import run_together
-from placewise.sources.datasets import read_panel, read_study_dates, read_table
+from placewise.sources.datasets import read_panel, read_study_dates, read_table, read_wide_panel
 
 K = 4
 SWEEP_RADII = (0.2, 0.3, 0.5, 0.8)
@@ -37,13 +37,13 @@ def feature_table_dated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature table that keeps incomplete places by filling each gap with the feature's median."""
-    table = features.prepare_features(read_panel(spark, data_dir), impute=True)
+    table = features.prepare_features(read_wide_panel(spark, data_dir), impute=True)
     return table.points.drop("iso_code", "continent", "vector")
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which requested features exist, and how many places each would cost a clustering."""
-    return features.coverage(read_panel(spark, data_dir), REQUESTED_FEATURES)
+    return features.coverage(read_wide_panel(spark, data_dir), REQUESTED_FEATURES)
 
 
 def cluster_report_kmeans_fixed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -190,7 +190,7 @@ def dbscan_noise_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_places(spark: SparkSession, data_dir: str) -> features.FeatureTable:
-    return features.prepare_features(read_panel(spark, data_dir))
+    return features.prepare_features(read_wide_panel(spark, data_dir))
 
 
 def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grouped_places(spark: SparkSession, data_dir: str, names: tuple[str, ...] = FEATURES) -> features.FeatureTable:
-    return features.prepare_features(read_panel(spark, data_dir), names, assignment=_groups(spark, data_dir))
+    return features.prepare_features(read_wide_panel(spark, data_dir), names, assignment=_groups(spark, data_dir))
 
 
 def _dated_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,4 +210,4 @@ def _study(spark: SparkSession, data_dir: str) -> ClusterStudy:
 
 
 def _report(spark: SparkSession, data_dir: str, method: Method, out: str | None) -> DataFrame:
-    return clustering.cluster_report(read_panel(spark, data_dir), method, out or scratch_folder(spark, method.name))
+    return clustering.cluster_report(read_wide_panel(spark, data_dir), method, out or scratch_folder(spark, method.name))

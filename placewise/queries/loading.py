@@ -12,7 +12,7 @@ from placewise.operators.audits import repeated_keys
 from placewise.operators.revisions import apply_revisions, unrevised
 from placewise.plans.checkpoints import scratch_folder
 from placewise.sources.csv_exports import Exports
-from placewise.sources.datasets import read_panel, read_revisions, read_table, table_path
+from placewise.sources.datasets import read_panel, read_revisions, read_table, read_wide_panel, table_path
 
 REFRESH_FROM = datetime.date(2024, 1, 1)
 
@@ -51,7 +51,7 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_revisions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Upsert corrections and late reports into the stored panel; `revision_id` marks the revised rows."""
     out = out or scratch_folder(spark, "merge")
-    revisions.create_target(read_panel(spark, data_dir), out)
+    revisions.create_target(read_wide_panel(spark, data_dir), out)
     revisions.merge_deliveries(read_table(spark, data_dir, "panel_revisions"), out)
     return revisions.revised_panel(spark, out).read().drop("received_at")
 

@@ -10,7 +10,7 @@ from placewise.operators.groups import first_entries, overlay_clusters
 from placewise.operators.measures import drop_rollups
 from placewise.plans.checkpoints import scratch_folder
 from placewise.plans.parallel import run_together
-from placewise.sources.datasets import read_panel, read_study_dates, read_table
+from placewise.sources.datasets import read_panel, read_study_dates, read_table, read_wide_panel
 from placewise.sources.tables import store
 
 
@@ -26,7 +26,7 @@ def date_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known value of every column for each place."""
-    panel = read_panel(spark, data_dir)
+    panel = read_wide_panel(spark, data_dir)
     return catalogs.latest_values(panel, [name for name in panel.columns if name != "location"])
 
 
@@ -109,12 +109,12 @@ def quantile_bands_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_measures_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantile bands over time for every measure, per million unless it is a rate."""
-    return bands.quantile_bands(read_panel(spark, data_dir), MEASURES, per_million=True)
+    return bands.quantile_bands(read_wide_panel(spark, data_dir), MEASURES, per_million=True)
 
 
 def approx_quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bands of every measure's raw values from one scan, with quantiles within 1% in rank."""
-    return bands.sketched_bands(read_panel(spark, data_dir))
+    return bands.sketched_bands(read_wide_panel(spark, data_dir))
 
 
 def cluster_quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def requested_five_dates(spark: SparkSession, data_dir: str, out: str | None = N
     refused = requests.refused_requests(asked, "box")
     answers, _ = run_together(
         spark,
-        lambda: requests.answer_boxes(read_panel(spark, data_dir), asked),
+        lambda: requests.answer_boxes(read_wide_panel(spark, data_dir), asked),
         lambda: store(refused, out or scratch_folder(spark, "requests"), "refused_requests"),
     )
     return answers
@@ -160,7 +160,7 @@ def cases_deaths_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of measures over the whole panel, to see which are redundant."""
-    return correlation.correlation_matrix(read_panel(spark, data_dir))
+    return correlation.correlation_matrix(read_wide_panel(spark, data_dir))
 
 
 def hdi_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,4 +171,4 @@ def hdi_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _around_study_dates(spark: SparkSession, data_dir: str, measures: Sequence[str], rollups: bool) -> DataFrame:
     anchors = distributions.views_of(read_study_dates(spark, data_dir), measures)
-    return distributions.five_date_descriptions(read_panel(spark, data_dir), anchors, measures, rollups=rollups)
+    return distributions.five_date_descriptions(read_wide_panel(spark, data_dir), anchors, measures, rollups=rollups)

@@ -15,6 +15,7 @@ from placewise.columns import PANEL
 from placewise.functions.vectors import constant
 from placewise.plans.checkpoints import measure
 from placewise.plans.joins import lookup
+from placewise.plans.parallel import spread_rows
 
 # Cell texts that spreadsheet and dataframe tools write for a missing value.
 MISSING_TOKENS = (
@@ -62,7 +63,7 @@ class Exports:
     def open(cls, spark: SparkSession, path: str, columns: Sequence[str] = PANEL) -> "Exports":
         """The CSV files in a folder, or those archived in a `.parquet` table as `from_texts` takes it."""
         if is_archive(path):
-            return cls.from_texts(spark.read.parquet(path), columns)
+            return cls.from_texts(spread_rows(spark.read.parquet(path)), columns)
         return cls.from_lines(with_line_origin(spark.read.text(path, lineSep="\n")), columns)
 
     @classmethod

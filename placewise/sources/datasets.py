@@ -1,18 +1,25 @@
-"""The input tables of a data folder, each stored as `<name>.parquet`, a file or a directory."""
+"""The input tables of a data folder.
+
+Each is `<name>.parquet`, a file or a directory, or else a table `<name>` that one of the jobs stored. So
+the output folder of a load can serve as the data folder of the analyses.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placewise.plans.parallel import spread_rows
 from placewise.sources.panel import type_panel
+from placewise.sources.tables import Table
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the named table."""
+    """Where a data folder keeps the named table as plain Parquet."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, as it is stored."""
-    return spark.read.parquet(table_path(data_dir, name))
+    stored = Table(spark, f"{data_dir}/{name}")
+    return stored.read() if stored.exists() else spark.read.parquet(table_path(data_dir, name))
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +27,11 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_panel(read_table(spark, data_dir, "panel"))
 
 
+def read_wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed panel for a job that parses many columns, which even a small file should do on all cores."""
+    return type_panel(spread_rows(read_table(spark, data_dir, "panel")))
+
+
 def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed corrections and late reports, with `revision_id` and `received_at`."""
     return type_panel(read_table(spark, data_dir, "panel_revisions"))

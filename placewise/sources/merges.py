@@ -13,13 +13,13 @@ from placewise.sources.tables import Table
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Insert `rows`, which are unique in `keys`, in place of any stored rows with the same keys."""
     if not table.exists():
-        table.replace(rows)
+        table.replace(table.gathered(rows))
         return
     changes = measure(rows)
     if changes.rows:
         touched = table.partitions_of(changes.frame)
         kept = lookup(table.read(touched), changes, keys, "left_anti")
-        table.replace_partitions(changes.frame.unionByName(kept), touched)
+        table.replace_partitions(table.gathered(changes.frame.unionByName(kept)), touched)
 
 
 def append_new(table: Table, rows: DataFrame, key: str) -> None:

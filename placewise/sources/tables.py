@@ -80,11 +80,16 @@ class Table:
             return [] if frame.isEmpty() else [_WHOLE_TABLE]
         return [label for (label,) in frame.select(self._label).distinct().collect()]
 
-    def replace(self, frame: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make `frame` the table's content and read it back. `tag` records which run wrote it."""
+    def gathered(self, frame: DataFrame) -> DataFrame:
+        """`frame` shuffled so that each partition is written as few files, and a large one by many tasks."""
+        if self._label is None:
+            return frame
+        return frame.withColumn("part", self._label).hint("rebalance", "part").drop("part")
+
+    def replace(self, frame: DataFrame, tag: str | None = None) -> None:
+        """Make `frame` the table's content. `tag` records which run wrote it."""
         current = self.version()
         self._commit(current, frame, self._write(frame), tag=tag)
-        return self.read()
 
     def replace_partitions(self, frame: DataFrame, partitions: Collection[str]) -> None:
         """Make `frame` the content of `partitions`. The files of all others stay as they are."""
@@ -121,8 +126,7 @@ class Table:
         if self._label is None:
             frame.write.parquet(target)
             return {_WHOLE_TABLE: [folder]}
-        # Rebalancing gathers each partition into few files, and splits one that is much larger.
-        frame.withColumn("part", self._label).hint("rebalance", "part").write.parquet(target, partitionBy="part")
+        frame.withColumn("part", self._label).write.parquet(target, partitionBy="part")
         parts = [name for name in self._files.list(target) if name.startswith("part=")]
         return {name.removeprefix("part="): [f"{folder}/{name}"] for name in parts}
 
@@ -141,7 +145,9 @@ class Table:
 
 def store(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write `frame` as table `name` of an output folder, replacing its content, and read it back."""
-    return Table(frame.sparkSession, f"{folder}/{name}").replace(frame)
+    table = Table(frame.sparkSession, f"{folder}/{name}")
+    table.replace(frame)
+    return table.read()
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:

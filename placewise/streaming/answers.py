@@ -1,7 +1,6 @@
 """Giving each arriving report or request exactly one answer, from tables that are already stored."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placewise.operators.clustering.kmeans import Centres
@@ -21,7 +20,7 @@ def assign_revisions(revisions: DataFrame, model_folder: str, out: str, interval
     spark = revisions.sparkSession
     scaling = Scaling.from_table(load(spark, model_folder, "scaling"))
     centres = Centres.from_table(load(spark, model_folder, "model"))
-    distance = centres.distance_to(F.col("cluster"), F.col("vector")).alias("distance")
+    distance = centres.distance().alias("distance")
     assigned = centres.assign(scaling.apply(revisions)).select("revision_id", "location", "cluster", distance)
 
     def write(batch: DataFrame, _: int) -> None:
