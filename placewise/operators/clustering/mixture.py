@@ -25,6 +25,9 @@ MAX_PASSES = 300
 TOLERANCE = 1e-3
 VARIANCE_FLOOR = 1e-6
 
+# The size of a component without members, which keeps its logarithm finite.
+_EMPTY = np.finfo(float).eps
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -83,8 +86,11 @@ def fit_mixture(cloud: Cloud, centres: np.ndarray, *, seed: int = SEED, toleranc
     """
     (cohort,) = cloud.cohorts
     k, dimensions = centres.shape
-    # With all variances at the floor, the first memberships are the k-means assignment.
-    start = Mixture(np.full(k, 1 / k), centres, np.tile(VARIANCE_FLOOR * np.eye(dimensions), (k, 1, 1)))
+    # With all variances at the floor, the first memberships are the k-means assignment, in which
+    # a centre that repeats an earlier one has no members.
+    shares = np.full(k, _EMPTY)
+    shares[np.unique(centres, axis=0, return_index=True)[1]] = 1
+    start = Mixture(shares / shares.sum(), centres, np.tile(VARIANCE_FLOOR * np.eye(dimensions), (k, 1, 1)))
     (flat,) = cloud.on_samples(1, seed, partial(_warm_up, start=start, tolerance=tolerance / 10)).values()
     weights, means, covariances = np.split(flat, [k, k + k * dimensions])
     warm = Mixture(weights, means.reshape(k, -1), covariances.reshape(k, dimensions, -1))
@@ -123,7 +129,7 @@ def _maximization(mixture: Mixture, totals: np.ndarray) -> tuple[Mixture, float]
     """The next mixture, and the mean log-likelihood of the one that gave `totals`."""
     k, dimensions = mixture.means.shape
     moments = totals[1:].reshape(k, -1)
-    sizes = np.maximum(moments[:, :1], np.finfo(float).eps)
+    sizes = np.maximum(moments[:, :1], _EMPTY)
     shifts = moments[:, 1 : dimensions + 1] / sizes
     scatter = (moments[:, dimensions + 1 :] / sizes).reshape(k, dimensions, dimensions)
     covariances = scatter - shifts[:, :, None] * shifts[:, None, :] + VARIANCE_FLOOR * np.eye(dimensions)

@@ -1,5 +1,7 @@
 """Comparing results without regard to row order, and with room for rounding in floats."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -17,6 +19,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order((frame.select(*columns) if columns else frame).toArrow().to_pylist())
 
 
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     actual, expected = (rows_of(r) if isinstance(r, DataFrame) else _in_order(r) for r in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -24,12 +32,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         assert got == wanted or _is_close(got, wanted), f"\n     got {got}\nexpected {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str, condition: str = "true") -> None:
     with duckdb.connect() as database:
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        expected = database.sql(statement(name))
+        expected = database.sql(statement(name)).filter(condition)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
 
