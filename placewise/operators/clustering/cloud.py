@@ -1,7 +1,7 @@
 """Points prepared for fitting: each pass over them serves any number of models at once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -68,6 +68,10 @@ class Cloud:
         partitions = max((row.last_partition + 1 for row in summaries), default=0)
         return cls(sites, dimensions, partitions, cohorts)
 
+    def only(self, cohorts: Collection[int]) -> "Cloud":
+        """The same cloud, sampling none but the given cohorts."""
+        return replace(self, cohorts={number: self.cohorts[number] for number in cohorts})
+
     def total(self, kernel: Kernel, models: Mapping[tuple, Any]) -> dict[tuple, np.ndarray]:
         """For each model, the sum of `kernel(model, vectors, weights)` over all sites of its cohort.
 

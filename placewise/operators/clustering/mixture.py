@@ -6,13 +6,13 @@ variance.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.operators.clustering.cloud import Cloud
@@ -39,13 +39,7 @@ class Mixture:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's posterior `memberships` and its likeliest component as `cluster`."""
-
-        @F.arrow_udf("array<double>")
-        def posterior(vectors: pa.Array) -> pa.Array:
-            return from_matrix(self.posterior(to_matrix(vectors))[0])
-
-        likeliest = F.array_position("memberships", F.array_max("memberships")) - 1
-        return points.withColumn("memberships", posterior("vector")).withColumn("cluster", likeliest.cast("int"))
+        return assign_memberships(points, {0: self}, F.lit(0))
 
     def reordered(self, order: Sequence[int]) -> "Mixture":
         """The same mixture with its components in the given order."""
@@ -78,41 +72,65 @@ class Mixture:
         return (odds / total).T, top + np.log(total)
 
 
-def fit_mixture(cloud: Cloud, centres: np.ndarray, *, seed: int = SEED, tolerance: float = TOLERANCE) -> Mixture:
-    """Fit one component per centre to a cloud of one cohort.
+def assign_memberships(points: DataFrame, mixtures: Mapping[int, Mixture], cohort: Column) -> DataFrame:
+    """`Mixture.assign` for several cohorts at once. Each needs a mixture, and all have equally many components."""
+    k = max((len(mixture.weights) for mixture in mixtures.values()), default=0)
+
+    @F.arrow_udf("array<double>")
+    def posterior(cohorts: pa.Array, vectors: pa.Array) -> pa.Array:
+        cohorts, vectors, memberships = cohorts.to_numpy(), to_matrix(vectors), np.empty((len(vectors), k))
+        for number in np.unique(cohorts).tolist():
+            memberships[cohorts == number] = mixtures[number].posterior(vectors[cohorts == number])[0]
+        return from_matrix(memberships)
+
+    likeliest = F.expr("int(array_position(memberships, array_max(memberships))) - 1")
+    return points.withColumn("memberships", posterior(cohort, "vector")).withColumn("cluster", likeliest)
+
+
+def fit_mixtures(
+    cloud: Cloud, centres: Mapping[int, np.ndarray], *, seed: int = SEED, tolerance: float = TOLERANCE
+) -> dict[int, Mixture]:
+    """For each cohort that has `centres`, a mixture with one component started from each of them.
 
     The early iterations run on a sample. Passes over all points follow, until the mean log-likelihood
     gains less than `tolerance`.
     """
-    (cohort,) = cloud.cohorts
+
+    def warm_up(cohort: int, _: int, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        def on_sample(mixtures: Mapping[tuple, Mixture]) -> dict[tuple, np.ndarray]:
+            return {key: _expectation(mixture, vectors, weights) for key, mixture in mixtures.items()}
+
+        (warm,) = _iterate({(cohort,): _from_centres(centres[cohort])}, on_sample, tolerance / 10).values()
+        return np.column_stack([warm.weights, warm.means, warm.covariances.reshape(len(warm.weights), -1)])
+
+    d, warmed = cloud.dimensions, {}
+    for (cohort, _), flat in cloud.only(centres).on_samples(1, seed, warm_up).items():
+        weights, means, covariances = np.hsplit(flat.reshape(len(centres[cohort]), -1), [1, 1 + d])
+        warmed[cohort,] = Mixture(weights.ravel(), means, covariances.reshape(-1, d, d))
+    fitted = _iterate(warmed, partial(cloud.total, _expectation), tolerance)
+    return {cohort: mixture for (cohort,), mixture in fitted.items()}
+
+
+def _from_centres(centres: np.ndarray) -> Mixture:
+    """A mixture so narrow that its memberships are the k-means assignment; a repeated centre gets none."""
     k, dimensions = centres.shape
-    # With all variances at the floor, the first memberships are the k-means assignment, in which
-    # a centre that repeats an earlier one has no members.
     shares = np.full(k, _EMPTY)
     shares[np.unique(centres, axis=0, return_index=True)[1]] = 1
-    start = Mixture(shares / shares.sum(), centres, np.tile(VARIANCE_FLOOR * np.eye(dimensions), (k, 1, 1)))
-    (flat,) = cloud.on_samples(1, seed, partial(_warm_up, start=start, tolerance=tolerance / 10)).values()
-    weights, means, covariances = np.split(flat, [k, k + k * dimensions])
-    warm = Mixture(weights, means.reshape(k, -1), covariances.reshape(k, dimensions, -1))
-    return _iterate(warm, lambda mixture: cloud.total(_expectation, {(cohort,): mixture})[cohort,], tolerance)
-
-
-def _warm_up(
-    _cohort: int, _number: int, vectors: np.ndarray, weights: np.ndarray, start: Mixture, tolerance: float
-) -> np.ndarray:
-    warm = _iterate(start, lambda mixture: _expectation(mixture, vectors, weights), tolerance)
-    return np.concatenate([warm.weights, warm.means.ravel(), warm.covariances.ravel()])
+    return Mixture(shares / shares.sum(), centres, np.tile(VARIANCE_FLOOR * np.eye(dimensions), (k, 1, 1)))
 
 
-def _iterate(mixture: Mixture, expectation: Callable[[Mixture], np.ndarray], tolerance: float) -> Mixture:
-    previous = -np.inf
+def _iterate(mixtures: Mapping[tuple, Mixture], expectations: Callable, tolerance: float) -> dict[tuple, Mixture]:
+    """Improve all mixtures together, each until it converges. `expectations` makes one pass for several."""
+    mixtures, improving = dict(mixtures), dict.fromkeys(mixtures, -np.inf)
     for _ in range(MAX_PASSES):
-        mixture, likelihood = _maximization(mixture, expectation(mixture))
-        if abs(likelihood - previous) < tolerance:
-            return mixture
-        previous = likelihood
-    log.warning("The mixture was still improving after %d passes", MAX_PASSES)
-    return mixture
+        if not improving:
+            return mixtures
+        for key, totals in expectations({key: mixtures[key] for key in improving}).items():
+            mixtures[key], likelihood = _maximization(mixtures[key], totals)
+            if abs(likelihood - improving.pop(key)) >= tolerance:
+                improving[key] = likelihood
+    log.warning("Stopped fitting mixtures after %d passes", MAX_PASSES)
+    return mixtures
 
 
 def _expectation(mixture: Mixture, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:

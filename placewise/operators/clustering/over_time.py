@@ -1,5 +1,6 @@
-"""K-means on each of several dates, and how places move between the clusters."""
+"""Clustering the points of each `date` on their own, and following places between the clusters."""
 
+import datetime
 from collections import defaultdict
 
 import numpy as np
@@ -9,26 +10,48 @@ from pyspark.sql import functions as F
 from placewise.functions.vectors import nearest_centre
 from placewise.operators.clustering.cloud import MAX_COHORTS, Cloud
 from placewise.operators.clustering.kmeans import fit_kmeans, in_ascending_order
+from placewise.operators.clustering.mixture import assign_memberships, fit_mixtures
+from placewise.operators.clustering.study import MAX_K, SWEEP_STARTS, elbow
 from placewise.plans.arrays import small_table
 from placewise.plans.checkpoints import checkpoint
+from placewise.plans.joins import lookup
 
 MAX_MATCHED_CLUSTERS = 12
 
 
-def kmeans_by_date(points: DataFrame, dimensions: int, k: int) -> DataFrame:
-    """Cluster each `date`'s points on their own; dates with fewer than k points are left out.
+def centres_by_date(points: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """Each `date` with its k-means `centres` in ascending order. Dates with under k points are left out."""
+    fits = fit_kmeans(_cloud(points, dimensions), [k])
+    rows = [(_date(day), in_ascending_order(fit.centres).tolist()) for (day, _), fit in fits.items()]
+    return small_table(points.sparkSession, rows, "date date, centres array<array<double>>")
 
-    Adds `cluster`, numbered by ascending centre, that `centre` and the `squared_distance` to it.
+
+def assign_by_date(points: DataFrame, dimensions: int, centres: DataFrame) -> DataFrame:
+    """Add `cluster`, the position of the nearest of the date's `centres`, and the `squared_distance` to it."""
+    nearest = F.inline(F.array(nearest_centre("vector", "centres", dimensions))).alias("squared_distance", "cluster")
+    return lookup(points, centres, ["date"]).select(*points.columns, nearest)
+
+
+def inertia_by_date(points: DataFrame, dimensions: int, max_k: int = MAX_K) -> DataFrame:
+    """Each date's elbow chart: `inertia` for every `k` below its number of points, and which k `is_elbow`."""
+    cloud = _cloud(points, dimensions)
+    fits = fit_kmeans(cloud, range(1, max_k + 1), starts=SWEEP_STARTS)
+    rows = []
+    for day, cohort in cloud.cohorts.items():
+        curve = [fits[day, k].inertia for k in range(1, min(max_k + 1, cohort.count))]
+        rows += [(_date(day), k, inertia, k == elbow(curve)) for k, inertia in enumerate(curve, start=1)]
+    return small_table(points.sparkSession, rows, "date date, k int, inertia double, is_elbow boolean")
+
+
+def mixtures_by_date(points: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """The points of dates that have k or more, with `memberships` and `cluster` in their date's mixture.
+
+    Components keep the numbers of the k-means centres that they start from, as in `centres_by_date`.
     """
-    fits = fit_kmeans(Cloud.of(points, dimensions, F.unix_date("date")), [k])
-    models = [(day, in_ascending_order(fit.centres).tolist()) for (day, _), fit in fits.items()]
-    models = small_table(points.sparkSession, models, "day int, centres array<array<double>>")
-    return (
-        points.join(F.broadcast(models.selectExpr("date_from_unix_date(day) AS date", "centres")), "date")
-        .withColumn("nearest", nearest_centre("vector", "centres", dimensions))
-        .selectExpr("*", "nearest.index AS cluster", "centres[nearest.index] AS centre", "nearest.squared_distance")
-        .drop("centres", "nearest")
-    )
+    cloud = _cloud(points, dimensions)
+    starts = {day: in_ascending_order(fit.centres) for (day, _), fit in fit_kmeans(cloud, [k]).items()}
+    day = F.unix_date("date")
+    return assign_memberships(points.where(day.isin(list(starts))), fit_mixtures(cloud, starts), day)
 
 
 def transitions(assigned: DataFrame, k: int) -> DataFrame:
@@ -88,3 +111,11 @@ def best_matching(overlap: np.ndarray) -> tuple[int, ...]:
                 extended[taken | {column}].append((loss - row[column], (*columns, column)))
         best = {taken: min(options) for taken, options in extended.items()}
     return min(best.values())[1]
+
+
+def _cloud(points: DataFrame, dimensions: int) -> Cloud:
+    return Cloud.of(points, dimensions, F.unix_date("date"))
+
+
+def _date(cohort: int) -> datetime.date:
+    return datetime.date(1970, 1, 1) + datetime.timedelta(days=cohort)

@@ -35,14 +35,14 @@ _TILE_SCHEMA = "site bigint, labeling int, cluster int, other int, total double,
 
 
 def silhouette_profile(assigned: DataFrame) -> DataFrame:
-    """Each point with its exact `silhouette`, its `sort_position` in its `cluster` and the `overall_mean`.
+    """Each `location` with its exact `silhouette`, its `sort_position` in its `cluster` and the `overall_mean`.
 
     The cost grows with the square of the points. With fewer than two clusters there are no rows.
     """
     sites = _sites(assigned, [F.col("cluster")])
     scores = _score(sites, sites).join(sites, "site").selectExpr("vector", "cluster", "silhouette", "weight")
     scores = measure(scores, mean=_weighted_mean("weight"))
-    scored = lookup(assigned, scores, ["vector", "cluster"]).select(*assigned.columns, "silhouette")
+    scored = lookup(assigned, scores, ["vector", "cluster"]).select("location", "cluster", "silhouette")
     ordered = with_position(scored, "sort_position", ["silhouette", "location"], within=["cluster"])
     return ordered.withColumn("overall_mean", F.lit(scores.figures.mean).cast("double"))
 

@@ -16,7 +16,7 @@ from placewise.operators.clustering.density import (
     fit_dbscan,
 )
 from placewise.operators.clustering.kmeans import MAX_CLUSTERS, SEED, STARTS, Centres, Fit, fit_kmeans, in_ascending_order
-from placewise.operators.clustering.mixture import Mixture, fit_mixture
+from placewise.operators.clustering.mixture import Mixture, fit_mixtures
 from placewise.operators.clustering.projection import Projection, fit_projection
 from placewise.operators.clustering.silhouette import mean_silhouettes
 from placewise.operators.features import FeatureTable
@@ -165,7 +165,7 @@ class ClusterStudy:
     def _mixture(self, k: int) -> Mixture:
         if not k:
             return Mixture(np.empty(0), np.empty((0, self.dimensions)), np.empty((0, self.dimensions, self.dimensions)))
-        return self._numbered(fit_mixture(self._cloud(), self._centres(k), seed=self.seed), k)
+        return self._numbered(fit_mixtures(self._cloud(), {0: self._centres(k)}, seed=self.seed)[0], k)
 
     @once
     def _dbscan(self, eps: float, min_samples: int) -> DensityClusters:

@@ -96,6 +96,13 @@ def box_plots(
     return lookup(views, whiskers, VIEW).select(*views.columns, *whiskers.columns[len(VIEW) :])
 
 
+def five_date_boxes(
+    panel: DataFrame, anchors: DataFrame, measures: Sequence[str] = MEASURES, *, rollups: bool = True
+) -> DataFrame:
+    """The `box_plots` of each view in `anchors` on its date and one and two weeks either side."""
+    return box_plots(panel, five_dates(anchors).select(*FIVE_DATE_KEY), measures, rollups=rollups)
+
+
 def box_points(
     panel: DataFrame, views: DataFrame, measures: Sequence[str] = MEASURES, *, rollups: bool = True
 ) -> DataFrame:

@@ -66,6 +66,13 @@ def cluster_report_dbscan(spark: SparkSession, data_dir: str, out: str | None =
     return _report(spark, data_dir, Method("dbscan"), out)
 
 
+def cluster_report_last_study_date(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The full report on four k-means clusters of the last study date's reports, with no mixing of dates."""
+    date = read_study_dates(spark, data_dir).agg(F.max("date")).first()[0]
+    panel = read_panel(spark, data_dir) if date else read_panel(spark, data_dir).limit(0)
+    return clustering.cluster_report(panel, Method("kmeans", K), out or scratch_folder(spark, "kmeans"), date=date)
+
+
 def compare_cluster_methods(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """How many clusters k-means, the mixture and density clustering each find with their defaults."""
     return clustering.compare_methods(_study(spark, data_dir), out or scratch_folder(spark, "methods"))
@@ -112,6 +119,12 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.projection().apply(points).select("location", "pc1", "pc2", "pc1_share", "pc2_share")
 
 
+def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the two axes of the projection are made of, for reading the scatter plot."""
+    study = _study(spark, data_dir)
+    return study.projection().loadings(spark, study.table.features).dropna()
+
+
 def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat map of the hand-kept groups: each one's mean z-score on each feature."""
     table = _grouped_places(spark, data_dir)
@@ -145,8 +158,12 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact silhouette of every place in its hand-kept group, ordered within the group."""
-    scored = silhouette.silhouette_profile(_grouped_places(spark, data_dir).points.select("location", "cluster", "vector"))
-    return scored.drop("vector")
+    return silhouette.silhouette_profile(_grouped_places(spark, data_dir).points)
+
+
+def kmeans_silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact silhouette of every place under four k-means clusters, to find the poorly placed ones."""
+    return silhouette.silhouette_profile(_study(spark, data_dir).assigned(Method("kmeans", K)))
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +185,20 @@ def kmeans_by_study_date(spark: SparkSession, data_dir: str, out: str | None = N
 
 def cluster_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's cluster on consecutive study dates, with cluster numbers matched from date to date."""
-    return over_time.transitions(over_time.kmeans_by_date(_dated_points(spark, data_dir), len(FEATURES), K), K)
+    points = _dated_points(spark, data_dir)
+    centres = over_time.centres_by_date(points, len(FEATURES), K)
+    return over_time.transitions(over_time.assign_by_date(points, len(FEATURES), centres), K)
+
+
+def inertia_by_study_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The elbow chart of each study date, to see whether the number of groups changes over time."""
+    return over_time.inertia_by_date(_dated_points(spark, data_dir), len(FEATURES))
+
+
+def mixture_by_study_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's membership probabilities in a mixture of four Gaussians fitted to its study date."""
+    assigned = over_time.mixtures_by_date(_dated_points(spark, data_dir), len(FEATURES), K)
+    return assigned.select("date", "location", "iso_code", *FEATURES, "cluster", "memberships")
 
 
 def dbscan_by_study_date(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -1,7 +1,2 @@
--- uses: five_dates, fenced_values
-SELECT measure_name, anchor_date, per_million, offset_days, date, n, mean, std, p25, median, p75,
-       min(value) FILTER (NOT is_below) AS whisker_low, max(value) FILTER (NOT is_above) AS whisker_high,
-       count(*) FILTER (is_below) AS n_below, count(*) FILTER (is_above) AS n_above
-FROM five_dates JOIN fenced_values USING (date)
-WHERE measure_name IN ('total_cases', 'new_cases')
-GROUP BY ALL
+-- uses: five_date_boxes
+SELECT * EXCLUDE (rollups) FROM five_date_boxes WHERE NOT rollups AND measure_name IN ('total_cases', 'new_cases')

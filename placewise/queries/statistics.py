@@ -1,6 +1,6 @@
 """Catalogs, series, distributions, bands and correlations of the panel."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,17 +60,19 @@ def distribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_cases_five_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe countries' total cases on each study date and one and two weeks either side."""
-    return _around_study_dates(spark, data_dir, ["total_cases"], rollups=False).drop("measure_name")
+    described = _around_study_dates(spark, data_dir, distributions.five_date_descriptions, ["total_cases"])
+    return described.drop("measure_name")
 
 
 def new_cases_five_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe countries' new cases on each study date and one and two weeks either side."""
-    return _around_study_dates(spark, data_dir, ["new_cases"], rollups=False).drop("measure_name")
+    described = _around_study_dates(spark, data_dir, distributions.five_date_descriptions, ["new_cases"])
+    return described.drop("measure_name")
 
 
 def all_measures_five_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every measure on the five dates around each study date, roll-ups included."""
-    return _around_study_dates(spark, data_dir, MEASURES, rollups=True)
+    return _around_study_dates(spark, data_dir, distributions.five_date_descriptions, MEASURES, rollups=True)
 
 
 def five_date_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +92,12 @@ def five_date_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_whiskers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boxes, whiskers and outlier counts of countries' total and new cases around each study date."""
-    measures = ["total_cases", "new_cases"]
-    anchors = distributions.views_of(read_study_dates(spark, data_dir), measures)
-    views = distributions.five_dates(anchors).select(*distributions.FIVE_DATE_KEY)
-    return distributions.box_plots(read_panel(spark, data_dir), views, measures, rollups=False)
+    return _around_study_dates(spark, data_dir, distributions.five_date_boxes, ["total_cases", "new_cases"])
+
+
+def all_measures_box_whiskers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same box plots for every measure, roll-ups included."""
+    return _around_study_dates(spark, data_dir, distributions.five_date_boxes, MEASURES, rollups=True)
 
 
 def quantile_bands_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +173,9 @@ def hdi_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlate(drop_rollups(read_panel(spark, data_dir)), ["date"], pairs)
 
 
-def _around_study_dates(spark: SparkSession, data_dir: str, measures: Sequence[str], rollups: bool) -> DataFrame:
+def _around_study_dates(
+    spark: SparkSession, data_dir: str, operator: Callable, measures: Sequence[str], rollups: bool = False
+) -> DataFrame:
+    panel = read_wide_panel(spark, data_dir) if measures == MEASURES else read_panel(spark, data_dir)
     anchors = distributions.views_of(read_study_dates(spark, data_dir), measures)
-    return distributions.five_date_descriptions(read_wide_panel(spark, data_dir), anchors, measures, rollups=rollups)
+    return operator(panel, anchors, measures, rollups=rollups)

@@ -28,6 +28,11 @@ QUERIES = [
     "kmeans_warm_start",
     "kmeans_by_study_date",
     "cluster_transitions",
+    "inertia_by_study_date",
+    "mixture_by_study_date",
+    "cluster_report_last_study_date",
+    "kmeans_silhouette_profile",
+    "pca_loadings",
     "feature_table",
     "feature_table_dated",
 ]
@@ -145,6 +150,40 @@ def test_kmeans_on_each_date(results):
         assert found.inertia.sum() <= 1.02 * brute_force.typical_inertia(vectors, 4)
 
 
+def test_inertia_on_each_date(results):
+    points, curves = results["feature_table_dated"], results["inertia_by_study_date"]
+    assert set(curves.date) == set(points.date)
+    for date, curve in curves.sort_values("k").groupby("date"):
+        vectors, inertias = points[points.date == date][Z].to_numpy(), curve.inertia.tolist()
+        assert curve.k[curve.is_elbow].tolist() == [elbow(inertias)]
+        assert inertias[0] == approx(vectors.size)
+        assert inertias[-1] <= 1.02 * brute_force.typical_inertia(vectors, len(inertias))
+
+
+def test_mixture_on_each_date(results):
+    assert len(results["mixture_by_study_date"]) == len(results["feature_table_dated"])
+    for _, rows in results["mixture_by_study_date"].groupby("date"):
+        raw, memberships = rows[list(FEATURES)].to_numpy(), np.stack(rows.memberships)
+        assert rows.cluster.tolist() == memberships.argmax(axis=1).tolist()
+        brute_force.assert_converged_mixture((raw - raw.mean(axis=0)) / raw.std(axis=0), memberships)
+
+
+def test_the_dated_report_clusters_the_rows_of_the_last_study_date(results):
+    fitted, report = results["kmeans_by_study_date"], results["cluster_report_last_study_date"]
+    assert sorted(report.cluster.value_counts()) == sorted(fitted[fitted.date == fitted.date.max()].n_members)
+
+
+def test_silhouettes_of_the_fitted_clusters(results, vectors):
+    profile, labels = results["kmeans_silhouette_profile"], results["cluster_report_kmeans_fixed"].cluster.to_numpy()
+    assert profile.cluster.tolist() == labels.tolist()
+    assert profile.silhouette.to_numpy() == approx(brute_force.silhouettes(vectors, labels))
+
+
+def test_loadings_give_the_projection(results, vectors):
+    axes = results["pca_loadings"].pivot(index="feature", columns="component", values="loading").loc[list(FEATURES)]
+    assert vectors @ axes.to_numpy() == approx(results["pca_projection"][["pc1", "pc2"]].to_numpy())
+
+
 def test_transitions_cover_every_place_on_consecutive_dates_and_chain_up(results):
     names = {date: set(rows.location.dropna()) for date, rows in results["feature_table_dated"].groupby("date")}
     dates, steps = sorted(set(results["kmeans_by_study_date"].date)), results["cluster_transitions"]

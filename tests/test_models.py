@@ -6,7 +6,7 @@ from pytest import approx
 from placewise.operators.clustering import cloud as cloud_module
 from placewise.operators.clustering.cloud import Cloud
 from placewise.operators.clustering.kmeans import Centres, fit_kmeans, in_ascending_order, refit_from
-from placewise.operators.clustering.mixture import Mixture, fit_mixture
+from placewise.operators.clustering.mixture import Mixture, fit_mixtures
 from placewise.operators.clustering.study import ClusterStudy, Method, elbow
 from tests import brute_force
 from tests.brute_force import by_first_member, column
@@ -82,7 +82,7 @@ def test_a_mixture_separates_crossing_bands_on_held_out_points(spark, as_if_larg
     planted = generator.integers(0, 2, 4000)
     vectors = generator.normal(size=(4000, 2)) * np.where(planted[:, None], [5, 0.1], [0.1, 3]) + np.outer(planted, [6, 0])
     cloud = Cloud.of(points_of(spark, vectors[:3000]), 2)
-    mixture = Mixture.from_table(fit_mixture(cloud, fit_kmeans(cloud, [2])[0, 2].centres).to_table(spark))
+    mixture = Mixture.from_table(fit_mixtures(cloud, {0: fit_kmeans(cloud, [2])[0, 2].centres})[0].to_table(spark))
     matches = column(mixture.assign(points_of(spark, vectors[3000:])), "cluster") == planted[3000:]
     assert max(matches.mean(), 1 - matches.mean()) > 0.98
     brute_force.assert_converged_mixture(vectors[:3000], mixture.posterior(vectors[:3000])[0])
