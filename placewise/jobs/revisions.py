@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from placewise.functions.parsing import parse_date
 from placewise.operators.bands import quantile_bands
-from placewise.operators.revisions import accepted_revisions, apply_revisions, rejected_revisions, unrevised, winners_and_rest
+from placewise.operators.revisions import (
+    accepted_revisions,
+    apply_revisions,
+    rejected_revisions,
+    unrevised,
+    winners_and_rest,
+)
 from placewise.plans.checkpoints import checkpoint, measure
 from placewise.plans.joins import lookup
 from placewise.plans.parallel import run_together

@@ -22,8 +22,9 @@ def invalid_cells(raw: DataFrame, numbers: Sequence[str] = NUMBERS) -> DataFrame
 
 def cell_report(raw: DataFrame, invalid: DataFrame, numbers: Sequence[str] = NUMBERS) -> DataFrame:
     """Per typed column, its null, valid and invalid cells, given the panel's `invalid_cells`."""
-    entries = ", ".join(f"struct('{name}' AS column_name, count(`{name}`) AS n_filled)" for name in ("date", *numbers))
-    filled = raw.selectExpr("count(*) AS n_rows", f"array({entries}) AS columns").selectExpr("n_rows", "inline(columns)")
+    entries = (f"struct('{name}' AS column_name, count(`{name}`) AS n_filled)" for name in ("date", *numbers))
+    totals = raw.selectExpr("count(*) AS n_rows", f"array({', '.join(entries)}) AS columns")
+    filled = totals.select("n_rows", F.inline("columns"))
     faults = invalid.groupBy("column_name").agg(
         F.count("*").alias("n_invalid"), F.min("cell_text").alias("first_invalid")
     )

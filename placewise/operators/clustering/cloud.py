@@ -125,7 +125,8 @@ class Cloud:
             result = work(cohort, number, np.asfortranarray(vectors[order]), sample["weight"].to_numpy()[order])
             return pa.table({"cohort": [cohort], "number": [number], "result": [result.ravel()]})
 
-        results = samples.groupBy("cohort", "number").applyInArrow(run, "cohort long, number long, result array<double>")
+        schema = "cohort bigint, number bigint, result array<double>"
+        results = samples.groupBy("cohort", "number").applyInArrow(run, schema)
         return {(cohort, number): np.array(result) for cohort, number, result in sorted(results.collect())}
 
 

@@ -49,7 +49,8 @@ class Mixture:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per component."""
         rows = zip(range(len(self.weights)), self.weights.tolist(), self.means.tolist(), self.covariances.tolist())
-        return small_table(spark, rows, "cluster int, weight double, mean array<double>, covariance array<array<double>>")
+        schema = "cluster int, weight double, mean array<double>, covariance array<array<double>>"
+        return small_table(spark, rows, schema)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Mixture":

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewise.functions.vectors import bounding_box, squared_distance, squared_distance_to_box
+from placewise.functions.vectors import bounding_box, constant, squared_distance, squared_distance_to_box
 from placewise.plans.checkpoints import measure
 from placewise.plans.joins import lookup
 
@@ -26,27 +26,34 @@ def nearest_targets(probes: DataFrame, targets: DataFrame, dimensions: int, fine
     finest = max(finest, extent / ZOOM**MAX_LEVELS)
     levels = next(count for count in range(1, MAX_LEVELS + 2) if finest * ZOOM**count > extent)
 
-    def cell(level: Column) -> Column:
-        side = finest * F.pow(F.lit(ZOOM), level)
-        numbers = (F.floor((F.col("target")[axis] - origin) / side) for axis in range(min(dimensions, GRID_AXES)))
-        return F.when(level < levels, F.xxhash64(level, *numbers)).otherwise(0)
-
-    level, vector = F.col("level"), F.col("vector")
-    by_level = stored.frame.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
-    boxes = by_level.groupBy(cell(level + 1).alias("cell"), cell(level).alias("child"))
-    boxes = measure(boxes.agg(*bounding_box("target", dimensions), F.min("target").alias("witness")))
+    def cell(level: str) -> Column:
+        axes = range(min(dimensions, GRID_AXES))
+        numbers = (f"floor((target[{axis}] - {origin}D) / ({finest}D * pow({ZOOM}, {level})))" for axis in axes)
+        return F.expr(f"xxhash64({level}, {', '.join(numbers)})")
+
+    # A cell has at most ZOOM ** GRID_AXES children, and the top level has no more cells than that.
+    boxes = (
+        stored.frame.withColumn("level", F.explode(F.lit(list(range(levels)))))
+        .groupBy("level", cell("level").alias("cell"))
+        .agg(
+            *bounding_box("target", dimensions),
+            F.min("target").alias("witness"),
+            F.collect_set(cell("greatest(level - 1, 0)")).alias("children"),
+        )
+    )
+    boxes = measure(boxes, top=F.collect_set(F.when(F.col("level") == levels - 1, F.col("cell"))))
 
-    gap = squared_distance_to_box("vector", dimensions).alias("gap")
-    seen = squared_distance("vector", "witness", dimensions).alias("seen")
-    searches = probes.select(vector, F.lit(0).cast("bigint").alias("cell"))
+    vector, top_cells = F.col("vector"), constant(boxes.figures.top, "array<bigint>")
+    best_seen = F.min(squared_distance("vector", "witness", dimensions)).over(Window.partitionBy(vector))
+    # Partitioned by probe from the start, the descent needs no shuffle while the boxes can be broadcast.
+    searches = probes.repartition(vector).select(vector, F.explode(top_cells).alias("cell"))
     for _ in range(levels):
         searches = (
             lookup(searches, boxes, ["cell"])
-            .select(vector, "child", gap, seen)
-            .withColumn("best_seen", F.min("seen").over(Window.partitionBy(vector)))
-            .where("gap <= best_seen")
-            .selectExpr("vector", "child AS cell")
+            .withColumn("is_in_reach", squared_distance_to_box("vector", dimensions) <= best_seen)
+            .where("is_in_reach")
+            .select(vector, F.explode("children").alias("cell"))
         )
-    candidates = lookup(stored.frame.withColumn("cell", cell(F.lit(0))), searches, ["cell"])
+    candidates = lookup(stored.frame.withColumn("cell", cell("0")), searches, ["cell"])
     distance = F.sqrt(squared_distance("vector", "target", dimensions)).alias("distance")
     return candidates.groupBy(vector).agg(F.min(F.struct(distance, "name")).alias("best")).select(vector, "best.*")

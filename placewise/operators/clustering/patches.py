@@ -68,25 +68,51 @@ def link_patches(patched: DataFrame, dimensions: int) -> DataFrame:
     ranked = patched.withColumn(
         "rank", F.when(is_largest, _TOP_RANK).when(F.col("surely_core"), patch).otherwise(_UNSURE_RANK)
     )
-
-    # Boxes of side eps lie in cells of twice that, so a ball meets few cells and a cell has few boxes.
     axes = range(min(dimensions, GRID_AXES))
-    targets = ranked.selectExpr(
-        f"xxhash64(cohort, {', '.join(_cell_number(axis) for axis in axes)}) AS cell",
-        f"xxhash64({', '.join(f'floor(vector[{axis}] / eps)' for axis in axes)}) AS box",
+    targets, probes = _in_own_cell(ranked, axes), _in_cells_within_reach(ranked.where(rank < _TOP_RANK), axes)
+
+    # A probe meets the sites of a box only if the box around them comes within its reach.
+    patch_in_cell = ["cell", "dst", "target_rank"]
+    boxes = targets.groupBy(*patch_in_cell, "box").agg(*bounding_box("target", dimensions))
+    boxes = boxes.groupBy(*patch_in_cell).agg(F.collect_list(F.struct("box", "low", "high")).alias("boxes"))
+    searches = (
+        lookup(probes, boxes, ["cell"])
+        .where(f"target_rank > rank OR (rank = {_UNSURE_RANK} AND src != dst)")
+        .select("cell", "dst", "src", "needed", "vector", "eps", F.inline("boxes"))
+        .where(F.sqrt(squared_distance_to_box("vector", dimensions)) <= F.col("eps"))
+    )
+    return (
+        lookup(targets, searches.drop("low", "high"), ["cell", "dst", "box"])
+        .where(F.sqrt(squared_distance("vector", "target", dimensions)) <= F.col("eps"))
+        .groupBy("src", "needed", "dst", "dst_is_sure")
+        .agg(F.sum("weight").alias("neighbours"))
+    )
+
+
+def _in_own_cell(ranked: DataFrame, axes: range) -> DataFrame:
+    """Sites as targets. Cells have side 2 * eps, so a ball meets few of them; boxes halve each side."""
+    return ranked.selectExpr(
+        f"xxhash64(cohort, {', '.join(f'floor({_in_cell_units(axis)})' for axis in axes)}) AS cell",
+        f"xxhash64({', '.join(f'floor(2 * {_in_cell_units(axis)})' for axis in axes)}) AS box",
         "patch AS dst",
         "rank AS target_rank",
         "surely_core AS dst_is_sure",
         "vector AS target",
         "weight",
     )
-    boxes = targets.groupBy("cell", "box", "dst", "target_rank").agg(*bounding_box("target", dimensions))
 
-    probes = ranked.where(rank < _TOP_RANK)
+
+def _in_cells_within_reach(ranked: DataFrame, axes: range) -> DataFrame:
+    """Sites as probes, once for each cell that their ball touches, found one axis at a time."""
+    reach = (1 + MARGIN) / 2
+    probes = ranked.withColumn("slack", F.lit(reach**2))
     for axis in axes:
-        cells = f"sequence({_cell_number(axis, -1 - MARGIN)}, {_cell_number(axis, 1 + MARGIN)})"
-        probes = probes.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-    probes = probes.selectExpr(
+        x, cell = _in_cell_units(axis), f"cell_{axis}"
+        gap = f"greatest({cell} - {x}, {x} - {cell} - 1, 0D)"
+        cells = f"sequence(floor({x} - sqrt(slack)), floor({x} + sqrt(slack)))"
+        probes = probes.selectExpr("*", f"explode({cells}) AS {cell}")
+        probes = probes.withColumn("slack", F.expr(f"greatest(slack - {gap} * {gap}, 0D)"))
+    return probes.selectExpr(
         f"xxhash64(cohort, {', '.join(f'cell_{axis}' for axis in axes)}) AS cell",
         "patch AS src",
         "IF(surely_core, 0, min_samples - weight) AS needed",
@@ -95,15 +121,9 @@ def link_patches(patched: DataFrame, dimensions: int) -> DataFrame:
         "eps",
     )
 
-    is_searched = F.expr(f"target_rank > rank OR (rank = {_UNSURE_RANK} AND src != dst)")
-    is_in_reach = F.sqrt(squared_distance_to_box("vector", dimensions)) <= F.col("eps")
-    searches = lookup(probes, boxes, ["cell"]).where(is_searched & is_in_reach)
-    return (
-        lookup(targets, searches.drop("rank", "target_rank", "low", "high"), ["cell", "box", "dst"])
-        .where(F.sqrt(squared_distance("vector", "target", dimensions)) <= F.col("eps"))
-        .groupBy("src", "needed", "dst", "dst_is_sure")
-        .agg(F.sum("weight").alias("neighbours"))
-    )
+
+def _in_cell_units(axis: int) -> str:
+    return f"(vector[{axis}] / (2 * eps))"
 
 
 def _largest_patches(patched: DataFrame) -> list[int]:
@@ -112,11 +132,6 @@ def _largest_patches(patched: DataFrame) -> list[int]:
     return [patch for _, patch in sizes.groupBy("cohort").agg(F.max_by("patch", "count")).take(MAX_COHORTS)]
 
 
-def _cell_number(axis: int, radii: float = 0.0) -> str:
-    """SQL for the cell that holds a site's coordinate after it is moved by some multiple of eps."""
-    return f"floor((vector[{axis}] + eps * {radii}D) / (2 * eps))"
-
-
 def _curve_position(dimensions: int) -> dict[str, Column]:
     """A wide region, and a Z-order position inside it, on a grid that the second curve shifts and turns."""
     count = min(dimensions, 63 // CURVE_LEVELS)

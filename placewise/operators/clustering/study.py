@@ -15,7 +15,15 @@ from placewise.operators.clustering.density import (
     check_density_settings,
     fit_dbscan,
 )
-from placewise.operators.clustering.kmeans import MAX_CLUSTERS, SEED, STARTS, Centres, Fit, fit_kmeans, in_ascending_order
+from placewise.operators.clustering.kmeans import (
+    MAX_CLUSTERS,
+    SEED,
+    STARTS,
+    Centres,
+    Fit,
+    fit_kmeans,
+    in_ascending_order,
+)
 from placewise.operators.clustering.mixture import Mixture, fit_mixtures
 from placewise.operators.clustering.projection import Projection, fit_projection
 from placewise.operators.clustering.silhouette import mean_silhouettes
@@ -31,6 +39,8 @@ FALLBACK_K = 2
 # The elbow is where one more cluster gains less than this share of what the last one gained.
 ELBOW_RATIO = 0.6
 
+_CENTRES = "centres array<array<double>>"
+
 Model = Centres | Mixture | DensityClusters
 
 
@@ -124,19 +134,19 @@ class ClusterStudy:
     def silhouette_curve(self) -> DataFrame:
         """For k from 2: the mean `silhouette`, whether k `is_chosen`, and the `centres`."""
         rows = [(k, score, k == self.best_k(), self._swept_centres(k)) for k, score in self.k_scores().items()]
-        return small_table(self.spark, rows, "k int, silhouette double, is_chosen boolean, centres array<array<double>>")
+        return small_table(self.spark, rows, f"k int, silhouette double, is_chosen boolean, {_CENTRES}")
 
     def inertia_curve(self) -> DataFrame:
         """For k from 1: the within-cluster sum of squares, `inertia`, and the `centres`."""
         rows = [(k, fit.inertia, self._swept_centres(k)) for k, fit in self._sweep().items()]
-        return small_table(self.spark, rows, "k int, inertia double, centres array<array<double>>")
+        return small_table(self.spark, rows, f"k int, inertia double, {_CENTRES}")
 
     def elbow_choice(self) -> DataFrame:
         """One row: `best_k` by the elbow rule, all `inertias` and the chosen `centres`."""
         inertias = [fit.inertia for fit in self._sweep().values()] if self.table.count >= 3 else []
         best_k = elbow(inertias)
         row = (best_k, inertias, self._swept_centres(best_k) if inertias else [])
-        return small_table(self.spark, [row], "best_k int, inertias array<double>, centres array<array<double>>")
+        return small_table(self.spark, [row], f"best_k int, inertias array<double>, {_CENTRES}")
 
     @once
     def _cloud(self) -> Cloud:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from placewise.plans.checkpoints import checkpoint, measure
 from placewise.plans.joins import lookup
 
-MAX_SORTED_VALUES = 200_000
+MAX_SORTED_VALUES = 100_000
 SLICES_PER_DOUBLING = 8
 PARTS_PER_SPLIT = 1024
 

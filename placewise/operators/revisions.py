@@ -48,5 +48,6 @@ def winners_and_rest(current: DataFrame, revisions: DataFrame) -> tuple[DataFram
     """The two parts of `apply_revisions`: the winning revisions, and the original rows that stay."""
     is_revision = F.col("revision_id").isNotNull()
     incoming = accepted_revisions(revisions).withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
-    winners = measure(newest_per_report(current.where(is_revision).unionByName(incoming.select(*current.columns))))
+    rivals = current.where(is_revision).unionByName(incoming, allowMissingColumns=True)
+    winners = measure(newest_per_report(rivals.select(*current.columns)))
     return winners.frame, lookup(current.where(~is_revision), winners, REPORT_KEY, "left_anti")

@@ -4,6 +4,7 @@ import tempfile
 import threading
 import uuid
 from dataclasses import dataclass, replace
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if configured:
+            if current is None or urlparse(configured).path.strip("./") not in current:
+                context.setCheckpointDir(configured)
+        elif current is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="placewise-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="placewise-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

@@ -240,4 +240,5 @@ def _study(spark: SparkSession, data_dir: str) -> ClusterStudy:
 
 
 def _report(spark: SparkSession, data_dir: str, method: Method, out: str | None) -> DataFrame:
-    return clustering.cluster_report(read_wide_panel(spark, data_dir), method, out or scratch_folder(spark, method.name))
+    out = out or scratch_folder(spark, method.name)
+    return clustering.cluster_report(read_wide_panel(spark, data_dir), method, out)

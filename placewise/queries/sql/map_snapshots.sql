@@ -6,5 +6,6 @@ WITH scaled AS (
     WHERE date IN (FROM study_dates)
 )
 SELECT date, per_million, iso_code, location,
-       CASE WHEN cases > -1 THEN ln(1 + cases) END AS log_cases, CASE WHEN deaths > -1 THEN ln(1 + deaths) END AS log_deaths
+       CASE WHEN cases > -1 THEN ln(1 + cases) END AS log_cases,
+       CASE WHEN deaths > -1 THEN ln(1 + deaths) END AS log_deaths
 FROM scaled

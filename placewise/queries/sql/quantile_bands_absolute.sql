@@ -1,2 +1,4 @@
 -- uses: country_bands
-SELECT * EXCLUDE (measure_name, per_million, p40) FROM country_bands WHERE measure_name = 'total_cases' AND NOT per_million
+SELECT * EXCLUDE (measure_name, per_million, p40)
+FROM country_bands
+WHERE measure_name = 'total_cases' AND NOT per_million

@@ -6,6 +6,8 @@ WITH asked AS (
     SELECT *, quantile_level * (len(sorted) - 1) AS spot,
            sorted[floor(spot)::INT + 1] AS lower, sorted[ceil(spot)::INT + 1] AS upper
     FROM asked
-    JOIN (SELECT per_million, date, list(value ORDER BY value) AS sorted FROM country_cases GROUP BY ALL) USING (per_million)
+    JOIN (SELECT per_million, date, list(value ORDER BY value) AS sorted FROM country_cases GROUP BY ALL)
+    USING (per_million)
 )
-SELECT quantile_level, per_million, date, lower + (upper - lower) * (spot - floor(spot)) AS quantile_value FROM positions
+SELECT quantile_level, per_million, date, lower + (upper - lower) * (spot - floor(spot)) AS quantile_value
+FROM positions

@@ -18,5 +18,6 @@ WITH sides AS (
     ) AS tags
     FROM sides
 )
-SELECT width, cluster, n_members, coalesce(nullif(tags, ''), extremes, 'average') || ' (' || n_members || ' places)' AS label
+SELECT width, cluster, n_members,
+       coalesce(nullif(tags, ''), extremes, 'average') || ' (' || n_members || ' places)' AS label
 FROM tagged

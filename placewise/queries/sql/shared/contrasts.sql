@@ -1,7 +1,8 @@
 -- uses: feature_values, given_clusters
 -- For the six default features and for all nine, as `width` says.
 WITH kept AS (
-    SELECT * FROM feature_values JOIN given_clusters USING (location) JOIN (VALUES (6), (9)) widths(width) ON position <= width
+    SELECT * FROM feature_values JOIN given_clusters USING (location)
+    JOIN (VALUES (6), (9)) widths(width) ON position <= width
     QUALIFY count(*) OVER (PARTITION BY width, location) = width
 ), means AS (
     SELECT width, cluster, feature, position, count(*) AS n_members, avg(value) AS cluster_mean,

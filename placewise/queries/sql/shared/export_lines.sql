@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT file_name,
-           list_filter(string_split_regex(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n|\r$'), lambda l: l <> '') AS lines
+           list_filter(string_split_regex(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n|\r$'),
+                       lambda l: l <> '') AS lines
     FROM panel_files
 ), lines AS (
     SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number FROM files

@@ -1,7 +1,8 @@
 -- uses: export_records
 WITH cleaned AS (
     SELECT file_name, header,
-           [CASE WHEN NOT regexp_full_match(c, '|NA|N/A|n/a|#N/A|#N/A N/A|#NA|<NA>|NULL|null|None|-?(NaN|nan|1\.#IND|1\.#QNAN)')
+           [CASE WHEN NOT regexp_full_match(
+                     c, '|NA|N/A|n/a|#N/A|#N/A N/A|#NA|<NA>|NULL|null|None|-?(NaN|nan|1\.#IND|1\.#QNAN)')
                  THEN c END FOR c IN cells] AS cells
     FROM export_records
     WHERE NOT is_broken AND len(cells) <= len(header)

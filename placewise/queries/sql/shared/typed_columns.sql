@@ -4,6 +4,7 @@ CASE WHEN regexp_full_match(date, ' *[0-9]{4}-[0-9]{2}-[0-9]{2} *') AND trim(dat
      THEN try_cast(trim(date) AS DATE) END AS date,
 list_filter(
     [try_cast(regexp_extract(
-        COLUMNS(lambda c: c NOT IN ('iso_code', 'continent', 'location', 'date', 'file_name', 'revision_id', 'received_at')),
+        COLUMNS(lambda c: c NOT IN (
+            'iso_code', 'continent', 'location', 'date', 'file_name', 'revision_id', 'received_at')),
         '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$') AS DOUBLE)],
     lambda x: isfinite(x))[1]

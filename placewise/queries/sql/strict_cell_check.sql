@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT column_name, cell,
            coalesce(CASE WHEN column_name = 'date'
-                THEN regexp_full_match(cell, ' *[0-9]{4}-[0-9]{2}-[0-9]{2} *') AND try_cast(cell AS DATE) >= DATE '0001-01-01'
+                THEN regexp_full_match(cell, ' *[0-9]{4}-[0-9]{2}-[0-9]{2} *')
+                     AND try_cast(cell AS DATE) >= DATE '0001-01-01'
                 ELSE regexp_full_match(cell, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                      AND isfinite(try_cast(cell AS DOUBLE)) END, false) AS is_valid
     FROM panel UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (iso_code, continent, location))))

@@ -8,12 +8,12 @@ quoting and hold one record per line.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placewise.columns import PANEL
 from placewise.functions.vectors import constant
-from placewise.plans.checkpoints import measure
+from placewise.plans.checkpoints import checkpoint, measure
 from placewise.plans.joins import lookup
 from placewise.plans.parallel import spread_rows
 
@@ -43,6 +43,10 @@ MISSING_TOKENS = (
 UNCLOSED_QUOTE = "unclosed quote"
 SURPLUS_CELLS = "surplus cells"
 
+LARGE_TEXT_BYTES = 2**20
+
+_FILE_LAYOUT = ("file_name", "width", "positions")
+_FILE_NAME = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
 _BYTE_ORDER_MARK = "^\N{BYTE ORDER MARK}"
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -68,43 +72,52 @@ class Exports:
 
     @classmethod
     def from_texts(cls, files: DataFrame, columns: Sequence[str] = PANEL) -> "Exports":
-        """Files held whole in a table of `file_name` and `csv_text`. Needs no shuffle."""
+        """Files held whole in a table of `file_name` and `csv_text`.
+
+        Most are parsed by the task that reads them. Only the lines of large ones are dealt out to others.
+        """
         text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), _BYTE_ORDER_MARK, "")
         lines = F.array_remove(F.transform(F.split(text, "\n"), _without_carriage_return), "")
-        split = files.select("file_name", lines.alias("lines")).withColumn(
-            "header", F.coalesce(_cells(F.get("lines", 0)), F.array())
-        )
-        later_lines = F.slice("lines", 2, F.array_size("lines"))
-        records = split.select("file_name", "lines", *_layout(columns)).select(
-            "file_name", "width", "positions", F.explode(later_lines).alias("line")
-        )
-        return cls(split.select("file_name", "header"), records, columns)
+        split = files.withColumn("lines", lines).withColumn("header", F.coalesce(_cells(F.get("lines", 0)), F.array()))
+
+        def records(condition: Column) -> DataFrame:
+            later_lines = F.posexplode(F.slice("lines", 2, F.array_size("lines"))).alias("number", "line")
+            laid_out = split.where(condition).select("file_name", "lines", *_layout(columns))
+            return laid_out.select(*_FILE_LAYOUT, later_lines)
+
+        is_large = F.octet_length("csv_text") > LARGE_TEXT_BYTES
+        dealt_out = records(is_large).repartition("file_name", F.expr("number DIV 256"))
+        return cls(split.select("file_name", "header"), records(~is_large).union(dealt_out).drop("number"), columns)
 
     @classmethod
     def from_lines(cls, lines: DataFrame, columns: Sequence[str] = PANEL) -> "Exports":
-        """Files read by Spark's text source and passed through `with_line_origin`.
+        """Files read by Spark's text source and passed through `with_line_origin`. Empty files are not seen.
 
-        A large file is read by many tasks. Its header is the line with the lowest position, which is the
-        offset of the task's block followed by the line's number in that block. Empty files are not seen.
+        A large file is read by many tasks. Its header is the first line of its first block.
         """
-        position = F.struct("block_start", F.monotonically_increasing_id().alias("number"))
-        lines = lines.select(
-            "file_path", position.alias("position"), _without_carriage_return(F.col("line")).alias("line")
-        ).where(F.col("line") != "")
-        first_lines = lines.groupBy("file_path").agg(F.min(F.struct("position", "line")).alias("first"))
-        headers = first_lines.select(
-            "file_path",
-            F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name"),
-            F.col("first.position").alias("start"),
-            _cells(F.col("first.line")).alias("header"),
+        line, header_line = F.col("line"), F.col("header_line")
+        lines = lines.withColumn("line", _without_carriage_return(line)).where(line != "")
+        first_line = F.min(F.struct("block_start", "number", line))["line"].alias("header_line")
+        headers = measure(
+            lines.withColumn("number", F.monotonically_increasing_id())
+            .groupBy("file_path")
+            .agg(first_line)
+            .withColumns({"file_name": F.expr(_FILE_NAME), "header": _cells(header_line)})
+            .select("*", *_layout(columns))
         )
-        headers = measure(headers.select("*", *_layout(columns)))
-        records = lookup(lines, headers, ["file_path"]).where(F.col("position") > F.col("start"))
-        return cls(
-            headers.frame.select("file_name", "header"),
-            records.select("file_name", "width", "positions", "line"),
-            columns,
+        # Line numbers do not carry over to another scan, which Spark may split differently. So all lines
+        # that equal the header are taken out, counted, and put back but for one.
+        lines = lookup(lines, headers, ["file_path"])
+        is_first_block = F.row_number().over(Window.partitionBy("file_path").orderBy("block_start")) == 1
+        repeated_headers = checkpoint(
+            lines.where(line == header_line)
+            .groupBy("file_path", "block_start", *_FILE_LAYOUT, line)
+            .count()
+            .withColumn("repeats", (F.col("count") - is_first_block.cast("int")).cast("int"))
+            .select(*_FILE_LAYOUT, F.explode(F.array_repeat(line, "repeats")))
         )
+        records = lines.where(line != header_line).select(*_FILE_LAYOUT, line).union(repeated_headers)
+        return cls(headers.frame.select("file_name", "header"), records, columns)
 
     def accepted(self) -> DataFrame:
         """`file_name` and one text column per name in `columns`, for every well-formed record.

@@ -131,7 +131,8 @@ def awkward_folder(folder: Path, seed: int = 1) -> str:
     def row() -> dict:
         place = 0 if choose.random() < 1 / 3 else choose.randrange(len(names))
         cells = {column: number(column, place) for column in NUMBERS if (place, column) != (5, "aged_65_older")}
-        identity = {"iso_code": f"C{place % 31}", "location": names[place], "continent": "North" if place % 9 != 8 else None}
+        continent = "North" if place % 9 != 8 else None
+        identity = {"iso_code": f"C{place % 31}", "location": names[place], "continent": continent}
         identity = {name: value for name, value in identity.items() if choose.random() > 0.05}
         return identity | {"date": choose.choice(dates)} | cells
 
@@ -157,6 +158,7 @@ def awkward_folder(folder: Path, seed: int = 1) -> str:
     def with_copies(rows: list[dict]) -> list[dict]:
         return rows + rows[::7]
 
+    listed = [*names, None, "unknown"]
     times = ["2023-12-31T23:59", "2024-01-01T00:00", "2022-05-05T12:00"]
     texts = [None, "", "\r\n\n", "iso_code,date", *(export() for _ in range(6))]
     return data_folder(
@@ -167,7 +169,7 @@ def awkward_folder(folder: Path, seed: int = 1) -> str:
             [{"revision_id": i, "received_at": moment(choose.choice(times))} | row() for i in range(50)]
         ),
         place_groups=[
-            {"entry_id": 99 - i, "location": choose.choice([*names, None, "unknown"]), "group_no": i % 4 - 1 if i else 10}
+            {"entry_id": 99 - i, "location": choose.choice(listed), "group_no": i % 4 - 1 if i else 10}
             for i in range(60)
         ],
         view_requests=with_copies([asked(i) for i in range(150)]),

@@ -48,9 +48,11 @@ def test_sampled_means_are_close_and_small_clusters_stay_exact(spark, monkeypatc
     halves = brute_force.silhouettes(vectors, vectors[:, 5] > 10)
 
     labelings = [F.col("cluster"), F.lit(0), F.expr("int(vector[5] > 10)")]
-    assert silhouette.mean_silhouettes(points, len(labels), labelings) == approx([exact.mean(), -1, halves.mean()], abs=0.01)
+    means = silhouette.mean_silhouettes(points, len(labels), labelings)
+    assert means == approx([exact.mean(), -1, halves.mean()], abs=0.01)
     estimates = rows_of(silhouette.cluster_silhouettes(points))
-    assert estimates == [approx((c, sum(labels == c), exact[labels == c].mean(), exact.mean()), abs=0.02) for c in range(3)]
+    expected = [(c, sum(labels == c), exact[labels == c].mean(), exact.mean()) for c in range(3)]
+    assert estimates == [approx(row, abs=0.02) for row in expected]
     assert estimates[2][2] == approx(exact[labels == 2].mean())
 
 

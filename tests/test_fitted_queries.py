@@ -15,7 +15,7 @@ from tests.brute_force import by_first_member
 from tests.building import awkward_folder, data_folder
 
 Z = z_names(FEATURES)
-REPORTS = ["cluster_report_dbscan", "cluster_report_kmeans_auto", "cluster_report_kmeans_fixed", "cluster_report_mixture"]
+REPORTS = [f"cluster_report_{method}" for method in ("dbscan", "kmeans_auto", "kmeans_fixed", "mixture")]
 QUERIES = [
     *REPORTS,
     "compare_cluster_methods",
@@ -111,7 +111,8 @@ def test_every_job_chooses_the_k_with_the_best_silhouette(results, vectors):
         labels = brute_force.distances(vectors, np.stack(row.centres)).argmin(axis=1)
         assert row.silhouette == approx(brute_force.silhouettes(vectors, labels).mean())
     (chosen,) = scores[scores.is_chosen].itertuples()
-    assert chosen.silhouette == scores.silhouette.max() == approx(results["mixture_auto_memberships"].kmeans_silhouette[0])
+    assert chosen.silhouette == scores.silhouette.max()
+    assert chosen.silhouette == approx(results["mixture_auto_memberships"].kmeans_silhouette[0])
     assert {chosen.k} == set(results["cluster_report_kmeans_auto"].k) == set(results["mixture_auto_memberships"].k)
 
 
@@ -134,7 +135,8 @@ def test_comparison_and_agreement_describe_the_reported_clusterings(results):
 def test_warm_start(results, vectors):
     refitted = results["kmeans_warm_start"]
     groups = np.array(sorted(set(refitted.start_group) - {-1}))
-    labels, centres = brute_force.lloyd(vectors, np.array([vectors[refitted.start_group == g].mean(axis=0) for g in groups]))
+    start = np.array([vectors[refitted.start_group == group].mean(axis=0) for group in groups])
+    labels, centres = brute_force.lloyd(vectors, start)
     assert refitted.cluster.tolist() == groups[labels].tolist()
     assert refitted.distance.to_numpy() == approx(np.linalg.norm(vectors - centres[labels], axis=1))
 

@@ -15,9 +15,8 @@ from tests.comparing import assert_same_rows, plan_of, rows_of
 
 _random = np.random.default_rng(3)
 # Unrounded values, a crowd on one value, steps that fall on a rounding boundary, and wild entries.
-HDI = np.array(
-    [*_random.uniform(0.4, 0.7, 150), *[0.805] * 100, *np.arange(750, 870, 5) / 1000, -0.01, 0.0, -0.0, 71.2, 1e300, 1e300]
-)
+_WILD = [-0.01, 0.0, -0.0, 71.2, 1e300, 1e300]
+HDI = np.concatenate([_random.uniform(0.4, 0.7, 150), [0.805] * 100, np.arange(750, 870, 5) / 1000, _WILD])
 NAMES = [place_name(i) for i in range(len(HDI))]
 CLUSTERS = _random.integers(-1, 3, len(HDI))
 RATES = _random.uniform(0, 1e5, len(HDI))

@@ -21,8 +21,10 @@ VECTORS, _ = blobs([12, 8, 6], spread=0.1)
 REPORTS = feature_reports(VECTORS)
 
 
-@pytest.mark.parametrize("query, name", [(loading.store_typed_panel, "panel"), (statistics.place_series_export, "place_series")])
-def test_stored_files_are_in_code_and_date_order_and_a_rerun_replaces_them(spark, sample_data, out, settings, query, name):
+@pytest.mark.parametrize(
+    "query, name", [(loading.store_typed_panel, "panel"), (statistics.place_series_export, "place_series")]
+)
+def test_stored_files_are_in_order_and_a_rerun_replaces_them(spark, sample_data, out, settings, query, name):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert query(spark, sample_data, out).count() == query(spark, sample_data, out).count()
     (folder,) = Table(spark, f"{out}/{name}").folders()
@@ -72,7 +74,8 @@ def test_a_cluster_report_stores_all_it_takes_to_assign_places_again(spark, out,
     scaling, model = Scaling.from_table(load(spark, out, "scaling")), kind.from_table(load(spark, out, "model"))
     assert_same_rows(model.assign(scaling.apply(panel_of(spark, REPORTS))).select("location", "cluster"), assignments)
     assert_same_rows(load(spark, out, "projection").select("location", "cluster"), assignments)
-    assert rows_of(load(spark, out, "graph_overlay"), "location", "cluster") == [("incomplete", -1), *rows_of(assignments)]
+    overlay = rows_of(load(spark, out, "graph_overlay"), "location", "cluster")
+    assert overlay == [("incomplete", -1), *rows_of(assignments)]
     assert (load(spark, out, "profiles").count(), load(spark, out, "centroids").count()) == (k, 6 * k)
     assert Table(spark, f"{out}/k_scores").exists() == method.chooses_k
 

@@ -80,7 +80,8 @@ def test_every_method_recovers_planted_clusters_numbered_by_first_member(spark):
 def test_a_mixture_separates_crossing_bands_on_held_out_points(spark, as_if_large):
     generator = np.random.default_rng(5)
     planted = generator.integers(0, 2, 4000)
-    vectors = generator.normal(size=(4000, 2)) * np.where(planted[:, None], [5, 0.1], [0.1, 3]) + np.outer(planted, [6, 0])
+    vectors = generator.normal(size=(4000, 2)) * np.where(planted[:, None], [5, 0.1], [0.1, 3])
+    vectors[:, 0] += 6 * planted
     cloud = Cloud.of(points_of(spark, vectors[:3000]), 2)
     mixture = Mixture.from_table(fit_mixtures(cloud, {0: fit_kmeans(cloud, [2])[0, 2].centres})[0].to_table(spark))
     matches = column(mixture.assign(points_of(spark, vectors[3000:])), "cluster") == planted[3000:]
@@ -90,7 +91,8 @@ def test_a_mixture_separates_crossing_bands_on_held_out_points(spark, as_if_larg
 
 def test_identical_points_form_one_cluster(spark):
     study = ClusterStudy(feature_table_of(spark, [(3, 3)] * 5))
-    assert rows_of(study.silhouette_curve(), "k", "silhouette", "is_chosen") == [(2, -1, True), (3, -1, False), (4, -1, False)]
+    scores = rows_of(study.silhouette_curve(), "k", "silhouette", "is_chosen")
+    assert scores == [(2, -1, True), (3, -1, False), (4, -1, False)]
     assert rows_of(study.assigned(Method("kmeans", 4)), "cluster") == [(0,)] * 5
     assert column(study.assigned(Method("gmm", 4)), "memberships") == approx(np.tile([1, 0, 0, 0], (5, 1)))
     assert rows_of(study.projection().apply(study.table.points), "pc1", "pc2", "pc1_share")[0] == (0, 0, None)

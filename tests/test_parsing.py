@@ -9,14 +9,17 @@ from tests.building import day, panel_of, report, table
 from tests.comparing import assert_same_rows, rows_of
 
 # Made-up cells, many of them corrupt on purpose.
-NUMBERS = {"12": 12.0, " 1204.0 ": 1204.0, "-.5": -0.5, "+5.": 5.0, "1.20400E+03": 1204.0, "1e-999": 0.0, "1e308": 1e308}
+NUMBERS = {"12": 12.0, " 1204.0 ": 1204.0, "-.5": -0.5, "+5.": 5.0, "1.20400E+03": 1204.0}
+NUMBERS |= {"1e-999": 0.0, "1e308": 1e308}
 NOT_NUMBERS = ["", " ", ".", "-", "1e", "e5", "1 2", "1,204", "14d", "2f", "0x1p3", "inf", "-Infinity", "NaN", "1e999"]
 NOT_NUMBERS += ["\t1", "1\n", "١٢", "1..2", "--1", "<5", None]
 DATES = {"2021-03-07": day("2021-03-07"), "  2020-02-29 ": day("2020-02-29"), "0001-01-01": datetime.date.min}
 NOT_DATES = ["", "2021-02-30", "2021-3-7", "2021-03", "07/03/2021", "0000-01-01", "2021-03-07T00", "2021-03-07\n", None]
 
 
-@pytest.mark.parametrize("parse, valid, invalid", [(parse_number, NUMBERS, NOT_NUMBERS), (parse_date, DATES, NOT_DATES)])
+@pytest.mark.parametrize(
+    "parse, valid, invalid", [(parse_number, NUMBERS, NOT_NUMBERS), (parse_date, DATES, NOT_DATES)]
+)
 def test_only_well_formed_text_is_parsed(spark, parse, valid, invalid):
     cells = small_table(spark, [(text,) for text in [*valid, *invalid]], "cell string")
     assert dict(cells.select("cell", parse("cell")).collect()) == valid | dict.fromkeys(invalid)

@@ -23,7 +23,8 @@ def label_of(spark, high, low, **options):
     [
         (["aged_65_older", GDP], [], "developed, ageing"),
         ([], [VACCINATED, DEATHS, HDI], "developing, low health impact, poorly covered"),
-        ([VACCINATED, "population_density", CASES, NEW_DEATHS], [DEATHS], "high health impact, high spread, dense, well covered"),
+        ([CASES, NEW_DEATHS], [DEATHS], "high health impact, high spread"),
+        ([VACCINATED, "population_density", CASES], [], "high spread, dense, well covered"),
         ([GDP], [CASES, HDI, "aged_65_older"], f"high {GDP}, low {CASES}, low {HDI}"),
         ([], [], "average"),
     ],
@@ -34,7 +35,8 @@ def test_label_rules(spark, high, low, wording):
 
 def test_rules_and_display_names_can_be_replaced(spark):
     assert label_of(spark, ["beds"], [], rules=[LabelRule(("beds",), "well equipped")]) == "well equipped (12 places)"
-    assert label_of(spark, ["beds"], [CASES], display_names={CASES: "case rate"}) == "high beds, low case rate (12 places)"
+    names = {CASES: "case rate"}
+    assert label_of(spark, ["beds"], [CASES], display_names=names) == "high beds, low case rate (12 places)"
 
 
 def test_contrast_is_a_ratio_of_raw_means_and_needs_a_positive_overall_mean(spark):

@@ -60,4 +60,7 @@ def test_a_refresh_recomputes_touched_dates_and_removes_emptied_ones(spark, out)
     without_may = panel.where(f"date < '{MAY}'")
     for _ in range(2):
         bands = revisions.refresh_bands(without_may, changes, out)
-        assert rows_of(bands, "date", "n", "median", "refreshed") == [(day(MARCH), 3, 30, True), (day(MAY), 1, 5, False)]
+        assert rows_of(bands, "date", "n", "median", "refreshed") == [
+            (day(MARCH), 3, 30, True),
+            (day(MAY), 1, 5, False),
+        ]

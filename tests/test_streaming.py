@@ -24,7 +24,9 @@ SOURCES = {
 
 
 @pytest.mark.parametrize("name, source", SOURCES.items())
-def test_shuffled_deliveries_and_a_crash_after_writing_lose_and_double_nothing(spark, tmp_path, out, monkeypatch, name, source):
+def test_shuffled_deliveries_and_a_crash_after_writing_lose_and_double_nothing(
+    spark, tmp_path, out, monkeypatch, name, source
+):
     whole = awkward_folder(tmp_path / "whole")
     tables = {table: pq.read_table(f"{whole}/{table}.parquet").to_pylist() for table in SCHEMAS}
     arrivals = random.Random(0).sample(tables[source], len(tables[source]))
