@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.aggregates import day_order, last_known
-from placewise.plans.ordering import with_position
+from placewise.plans.ordering import number_rows
 
 
 def in_panel_order(frame: DataFrame, date: Column | str = "date") -> DataFrame:
@@ -28,7 +28,8 @@ def display_names(panel: DataFrame) -> DataFrame:
 def directory(panel: DataFrame) -> DataFrame:
     """Every code with its display name, as `location`, and its `code_position` in code order."""
     names = display_names(panel).withColumnRenamed("display_name", "location")
-    return with_position(names, "code_position", ["iso_code"])
+    numbered, _ = number_rows(names, "code_position", ["iso_code"])
+    return numbered
 
 
 def codes_at(panel: DataFrame, positions: Sequence[int]) -> dict[int, str]:
@@ -52,11 +53,11 @@ def reported_dates(panel: DataFrame) -> DataFrame:
     )
 
 
-def latest_values(panel: DataFrame, names: Sequence[str]) -> DataFrame:
+def latest_values(panel: DataFrame, names: Sequence[str], *also: Column) -> DataFrame:
     """Per location, the last known value of each named column, so one row can mix dates.
 
     Undated rows count as latest and ties take the greatest value, which makes the result independent of
-    row order. The panel may be a stream.
+    row order. Further aggregates can `also` share the pass. The panel may be a stream.
     """
     located = panel.where(F.col("location").isNotNull()).withColumn("_day", day_order())
-    return located.groupBy("location").agg(*(last_known(name, "_day").alias(name) for name in names))
+    return located.groupBy("location").agg(*(last_known(name, "_day").alias(name) for name in names), *also)

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from placewise.columns import UNASSIGNED
 from placewise.functions.vectors import constant
 from placewise.operators.clustering.nearest import nearest_targets
-from placewise.operators.clustering.patches import find_patches, link_patches
+from placewise.operators.clustering.patches import find_patches, link_patches, site_bytes
 from placewise.operators.components import connected_components
 from placewise.plans.arrays import small_table
-from placewise.plans.checkpoints import Measured, checkpoint, measure
-from placewise.plans.joins import lookup
-from placewise.plans.ordering import with_position
+from placewise.plans.checkpoints import Measured, checkpoint
+from placewise.plans.joins import bounded, lookup
+from placewise.plans.ordering import number_rows, number_within
 
 EPS = 0.5
 MIN_SAMPLES = 3
@@ -50,23 +50,19 @@ def check_density_settings(eps: float, min_samples: int) -> None:
 
 
 def fit_dbscan(
-    points: DataFrame,
-    dimensions: int,
-    eps: float = EPS,
-    min_samples: int = MIN_SAMPLES,
-    cohort: Column | None = None,
+    points: DataFrame, dimensions: int, eps: float = EPS, min_samples: int = MIN_SAMPLES, cohort: Column | int = 0
 ) -> DensityClusters:
     """Cluster the points, or each integer `cohort` of them, numbering from 0 by smallest core `location`."""
     check_density_settings(eps, min_samples)
-    within, cohort = ([], F.lit(0)) if cohort is None else (["cohort"], cohort)
-    setting = {"cohort": cohort, "eps": F.lit(float(eps)), "min_samples": F.lit(min_samples)}
-    sites = checkpoint(_cluster_sites(points.withColumns(setting), dimensions))
-    founders = sites.where("site = founder").select(*within, "founder")
-    numbers = with_position(founders, "number", ["founder"], within).select("founder", "number")
-    labels = lookup(sites, numbers, ["founder"], "left").selectExpr(
+    setting = {"cohort": F.lit(cohort), "eps": F.lit(float(eps)), "min_samples": F.lit(min_samples)}
+    sites, count = _ordered_sites(points.withColumns(setting))
+    sites = checkpoint(_cluster_sites(sites, count, dimensions))
+    founders = sites.where("site = founder").select("cohort", "founder")
+    numbers = number_within(founders, "number", "cohort", ["founder"], count).drop("cohort")
+    labels = lookup(sites, bounded(numbers, count), ["founder"], "left").selectExpr(
         "cohort", "vector", f"coalesce(int(number), {UNASSIGNED}) AS cluster", "is_core"
     )
-    return DensityClusters(measure(labels), cohort)
+    return DensityClusters(Measured(checkpoint(labels), count, count * site_bytes(dimensions)), setting["cohort"])
 
 
 def density_counts(assigned: DataFrame, groups: DataFrame, weight: Column | int = 1) -> DataFrame:
@@ -97,8 +93,8 @@ def sweep_dbscan(points: DataFrame, dimensions: int, radii: Sequence[float], siz
         check_density_settings(eps, size)
     settings = small_table(points.sparkSession, grid, _SETTING)
     each_setting = constant([dict(zip(settings.columns, row)) for row in grid], f"array<struct<{_SETTING}>>")
-    sites = _cluster_sites(points.select("location", "vector", F.inline(each_setting)), dimensions)
-    clustered = sites.withColumn("cluster", F.coalesce("founder", F.lit(UNASSIGNED)))
+    sites, count = _ordered_sites(points.select("location", "vector", F.inline(each_setting)))
+    clustered = _cluster_sites(sites, count, dimensions).withColumn("cluster", F.coalesce("founder", F.lit(UNASSIGNED)))
     return density_counts(clustered, settings, F.col("weight")).drop("cohort")
 
 
@@ -118,18 +114,20 @@ def describe_noise(assigned: DataFrame, features: Sequence[str], eps: float = EP
     )
 
 
-def _cluster_sites(points: DataFrame, dimensions: int) -> DataFrame:
-    """The sites with `is_core` and `founder`, the first core `site` of their cluster; null for noise.
-
-    Sites are numbered in order of location, so the smallest id also marks the lowest-numbered cluster.
-    """
+def _ordered_sites(points: DataFrame) -> tuple[DataFrame, int]:
+    """The sites and their count. Ids follow location, so the smallest id marks the lowest-numbered cluster."""
     sites = points.groupBy("cohort", "eps", "min_samples", "vector").agg(
         F.count("*").alias("weight"), F.min("location").isNull().alias("unnamed"), F.min("location").alias("name")
     )
-    sites = with_position(sites, "site", ["cohort", "unnamed", "name", "vector"]).drop("unnamed", "name")
-    patched = find_patches(sites, dimensions)
+    sites, count = number_rows(sites, "site", ["cohort", "unnamed", "name", "vector"])
+    return sites.drop("unnamed", "name"), count
+
+
+def _cluster_sites(sites: DataFrame, count: int, dimensions: int) -> DataFrame:
+    """The sites with `is_core` and `founder`, the first core `site` of their cluster; null for noise."""
+    patched = find_patches(sites, count, dimensions)
     is_core = F.sum("neighbours").over(Window.partitionBy("src")) >= F.col("needed")
-    links = checkpoint(link_patches(patched, dimensions).withColumn("src_is_core", is_core))
+    links = checkpoint(link_patches(patched, count, dimensions).withColumn("src_is_core", is_core))
 
     # A link to a site that was not surely core is listed from both ends, and joins them if both are core.
     from_cores = links.where("src_is_core").groupBy(F.least("src", "dst"), F.greatest("src", "dst"))
@@ -147,7 +145,7 @@ def _cluster_sites(points: DataFrame, dimensions: int) -> DataFrame:
         .groupBy("patch")
         .agg(F.expr("any(patch = core) AS found_core"), F.expr("min(coalesce(component, core)) AS claim"))
     )
-    return lookup(patched, verdicts, ["patch"], "left").selectExpr(
+    return lookup(patched, bounded(verdicts, count), ["patch"], "left").selectExpr(
         "cohort",
         "site",
         "vector",

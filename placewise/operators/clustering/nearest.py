@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placewise.functions.vectors import bounding_box, constant, squared_distance, squared_distance_to_box
 from placewise.plans.checkpoints import measure
 from placewise.plans.joins import lookup
+from placewise.plans.parallel import cores
 
 GRID_AXES = 6
 ZOOM = 4
@@ -46,7 +47,7 @@ def nearest_targets(probes: DataFrame, targets: DataFrame, dimensions: int, fine
     vector, top_cells = F.col("vector"), constant(boxes.figures.top, "array<bigint>")
     best_seen = F.min(squared_distance("vector", "witness", dimensions)).over(Window.partitionBy(vector))
     # Partitioned by probe from the start, the descent needs no shuffle while the boxes can be broadcast.
-    searches = probes.repartition(vector).select(vector, F.explode(top_cells).alias("cell"))
+    searches = probes.repartition(cores(probes.sparkSession), vector).select(vector, F.explode(top_cells).alias("cell"))
     for _ in range(levels):
         searches = (
             lookup(searches, boxes, ["cell"])

@@ -9,7 +9,8 @@ quadratic. It is avoided in two steps, neither of which approximates:
 2. `link_patches` finds the remaining neighbours, which lie in different patches, by a grid join. Only
    sites at the fringes take part.
 
-Sites have `cohort`, `eps`, `min_samples`, a unique `site` id, `vector` and `weight`.
+Sites have `cohort`, `eps`, `min_samples`, a unique `site` id, `vector` and `weight`. Functions also take
+their `count`, which bounds the size of every table with a row per site, patch or box.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from placewise.operators.clustering.cloud import MAX_COHORTS
 from placewise.operators.components import connected_components
 from placewise.plans.arrays import squared_distances, to_matrix
 from placewise.plans.checkpoints import checkpoint
-from placewise.plans.joins import lookup
+from placewise.plans.joins import bounded, lookup
 
 GRID_AXES = 6
 CURVE_LEVELS = 6
@@ -37,7 +38,12 @@ _UNSURE_RANK = -1
 _TOP_RANK = 2**63 - 1
 
 
-def find_patches(sites: DataFrame, dimensions: int) -> DataFrame:
+def site_bytes(dimensions: int) -> int:
+    """A bound on the size of a row that holds up to two vectors and a few numbers."""
+    return 128 + 16 * dimensions
+
+
+def find_patches(sites: DataFrame, count: int, dimensions: int) -> DataFrame:
     """Add `patch`, the smallest id among linked sites that are `surely_core`. Other sites keep their own."""
     order = ["cohort", "curve", "region", "position", "tiebreak"]
     along_curves = (
@@ -50,13 +56,13 @@ def find_patches(sites: DataFrame, dimensions: int) -> DataFrame:
     rooted = along_curves.mapInArrow(_local_clusters, f"{along_curves.schema.toDDL()}, root bigint")
     # A site that is core on both curves is an edge between the two local clusters that it belongs to.
     rooted = checkpoint(rooted.groupBy(*sites.columns).agg(F.min("root").alias("src"), F.max("root").alias("dst")))
-    merged = lookup(rooted, connected_components(rooted).renamed(node="src"), ["src"], "left")
+    merged = lookup(rooted, connected_components(rooted, max_edges=count).renamed(node="src"), ["src"], "left")
     return checkpoint(
         merged.selectExpr(*sites.columns, "src IS NOT NULL AS surely_core", "coalesce(component, src, site) AS patch")
     )
 
 
-def link_patches(patched: DataFrame, dimensions: int) -> DataFrame:
+def link_patches(patched: DataFrame, count: int, dimensions: int) -> DataFrame:
     """Pairs of patches, `src` and `dst`, with sites within `eps` of each other, and `dst_is_sure`.
 
     Two patches of sure cores appear in one order only. Any other site appears as `src` with every patch
@@ -76,7 +82,7 @@ def link_patches(patched: DataFrame, dimensions: int) -> DataFrame:
     boxes = targets.groupBy(*patch_in_cell, "box").agg(*bounding_box("target", dimensions))
     boxes = boxes.groupBy(*patch_in_cell).agg(F.collect_list(F.struct("box", "low", "high")).alias("boxes"))
     searches = (
-        lookup(probes, boxes, ["cell"])
+        lookup(probes, bounded(boxes, count, site_bytes(dimensions)), ["cell"])
         .where(f"target_rank > rank OR (rank = {_UNSURE_RANK} AND src != dst)")
         .select("cell", "dst", "src", "needed", "vector", "eps", F.inline("boxes"))
         .where(F.sqrt(squared_distance_to_box("vector", dimensions)) <= F.col("eps"))

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from placewise.functions.vectors import uniform_draw
 from placewise.plans.arrays import squared_distances, to_matrix
-from placewise.plans.checkpoints import checkpoint, measure
+from placewise.plans.checkpoints import Measured, measure
 from placewise.plans.joins import lookup
-from placewise.plans.ordering import with_position
+from placewise.plans.ordering import number_within
 from placewise.plans.parallel import cores, task_count
 
 # Silhouettes spread by about 0.25, so these give standard errors near 0.002 and 0.003.
@@ -29,7 +29,7 @@ PROBES_PER_CLUSTER = 8_000
 
 TILE_PROBES = 8_192
 TILE_SITES = 16_384
-TILE_OUTPUT_ROWS = 1_000_000
+TILE_SUMS = 1_000_000
 
 _TILE_SCHEMA = "site bigint, labeling int, cluster int, other int, total double, members double"
 
@@ -40,10 +40,10 @@ def silhouette_profile(assigned: DataFrame) -> DataFrame:
     The cost grows with the square of the points. With fewer than two clusters there are no rows.
     """
     sites = _sites(assigned, [F.col("cluster")])
-    scores = _score(sites, sites).join(sites, "site").selectExpr("vector", "cluster", "silhouette", "weight")
-    scores = measure(scores, mean=_weighted_mean("weight"))
+    scores = _score(sites, sites.frame, sites.rows).join(sites.frame, "site").drop("site", "labeling", "labels")
+    scores = measure(scores, mean=_weighted_mean("weight"), points=F.sum("weight"))
     scored = lookup(assigned, scores, ["vector", "cluster"]).select("location", "cluster", "silhouette")
-    ordered = with_position(scored, "sort_position", ["silhouette", "location"], within=["cluster"])
+    ordered = number_within(scored, "sort_position", "cluster", ["silhouette", "location"], scores.figures.points or 0)
     return ordered.withColumn("overall_mean", F.lit(scores.figures.mean).cast("double"))
 
 
@@ -55,8 +55,8 @@ def mean_silhouettes(points: DataFrame, count: int, labelings: Sequence[Column])
     if not labelings or not count:
         return [-1.0] * len(labelings)
     sites = _sites(points, labelings)
-    probes = _draw(sites, F.lit(PROBES / count))
-    scores = _score(sites, probes).join(probes.select("site", "stands_for"), "site")
+    probes = _draw(sites.frame, F.lit(PROBES / count))
+    scores = _score(sites, probes, PROBES).join(probes.select("site", "stands_for"), "site")
     means = dict(scores.groupBy("labeling").agg(_weighted_mean("stands_for")).collect())
     return [means.get(labeling, -1.0) for labeling in range(len(labelings))]
 
@@ -68,9 +68,9 @@ def cluster_silhouettes(assigned: DataFrame) -> DataFrame:
     are no rows.
     """
     sites = _sites(assigned, [F.col("cluster")])
-    sizes = measure(sites.groupBy("labels").agg(F.sum("weight").cast("bigint").alias("n_members")))
-    probes = _draw(lookup(sites, sizes, ["labels"]), PROBES_PER_CLUSTER / F.col("n_members"))
-    scores = _score(sites, probes).join(probes.select("site", "stands_for", "n_members"), "site")
+    sizes = measure(sites.frame.groupBy("labels").agg(F.sum("weight").cast("bigint").alias("n_members")))
+    probes = _draw(lookup(sites.frame, sizes, ["labels"]), PROBES_PER_CLUSTER / F.col("n_members"))
+    scores = _score(sites, probes, PROBES_PER_CLUSTER * sizes.rows).join(probes, "site")
     clusters = scores.groupBy("cluster", "n_members").agg(_weighted_mean("stands_for").alias("silhouette"))
     clusters = measure(clusters, mean=_weighted_mean("n_members"))
     overall = F.lit(clusters.figures.mean).cast("double")
@@ -81,10 +81,11 @@ def _weighted_mean(weight: str) -> Column:
     return F.sum(F.col("silhouette") * F.col(weight)) / F.sum(weight)
 
 
-def _sites(points: DataFrame, labelings: Sequence[Column]) -> DataFrame:
+def _sites(points: DataFrame, labelings: Sequence[Column]) -> Measured:
     labelled = points.select("vector", F.array(*labelings).alias("labels"))
     sites = labelled.groupBy("vector", "labels").agg(F.count("*").cast("double").alias("weight"))
-    return checkpoint(sites.withColumn("site", F.monotonically_increasing_id()))
+    kinds = F.approx_count_distinct(F.hash("labels"), rsd=0.2)
+    return measure(sites.withColumn("site", F.monotonically_increasing_id()), kinds=kinds)
 
 
 def _draw(sites: DataFrame, rate: Column) -> DataFrame:
@@ -93,12 +94,12 @@ def _draw(sites: DataFrame, rate: Column) -> DataFrame:
     return sites.where(uniform_draw("vector") < chance).withColumn("stands_for", F.col("weight") / chance)
 
 
-def _score(sites: DataFrame, probes: DataFrame) -> DataFrame:
+def _score(sites: Measured, probes: DataFrame, expected_probes: int) -> DataFrame:
     """`site`, `labeling`, `cluster` and `silhouette` of each probe against all sites."""
     is_own = F.col("other") == F.col("cluster")
     a, b, total, members = F.col("a"), F.col("b"), F.col("total"), F.col("members")
     return (
-        _distance_sums(sites, probes)
+        _distance_sums(sites, probes, min(expected_probes, sites.rows))
         .groupBy("site", "labeling", "cluster", "other")
         .agg(F.sum(total).alias("total"), F.sum(members).alias("members"))
         .groupBy("site", "labeling", "cluster")
@@ -112,18 +113,12 @@ def _score(sites: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
-def _distance_sums(sites: DataFrame, probes: DataFrame) -> DataFrame:
+def _distance_sums(sites: Measured, probes: DataFrame, expected_probes: int) -> DataFrame:
     """Hash probes into rows and sites into columns of a grid of tiles, and sum distances in each tile."""
-    spark = sites.sparkSession
-    labels = sites.select(F.posexplode("labels"))
-    n_sites, n_clusters, n_probes = (
-        labels.union(probes.selectExpr("-1 AS pos", "0 AS col"))
-        .selectExpr("count_if(pos = 0)", "approx_count_distinct(hash(pos, col))", "count_if(pos < 0)")
-        .first()
-    )
-    columns = max(math.ceil(n_sites / TILE_SITES), 1)
-    probes_per_tile = min(TILE_PROBES, TILE_OUTPUT_ROWS / max(min(n_clusters, TILE_SITES), 1))
-    rows = max(math.ceil(n_probes / probes_per_tile), math.ceil(cores(spark) / columns))
+    spark = probes.sparkSession
+    columns = max(math.ceil(sites.rows / TILE_SITES), 1)
+    probes_per_tile = min(TILE_PROBES, TILE_SUMS / max(min(sites.figures.kinds, TILE_SITES), 1))
+    rows = max(math.ceil(expected_probes / probes_per_tile), math.ceil(cores(spark) / columns))
 
     def in_tiles(frame: DataFrame, first: Column, count: int, step: int) -> DataFrame:
         tiles = F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step)))
@@ -134,7 +129,7 @@ def _distance_sums(sites: DataFrame, probes: DataFrame) -> DataFrame:
 
     hashed = F.xxhash64("site")
     left = in_tiles(probes, F.pmod(hashed, F.lit(rows)) * columns, columns, 1)
-    right = in_tiles(sites, F.pmod(hashed, F.lit(columns)), rows, columns)
+    right = in_tiles(sites.frame, F.pmod(hashed, F.lit(columns)), rows, columns)
     tiles = left.groupBy("tile").cogroup(right.groupBy("tile"))
     return tiles.applyInArrow(_sum_tile, _TILE_SCHEMA)
 

@@ -11,20 +11,23 @@ from placewise.plans.checkpoints import Measured, checkpoint, measure
 from placewise.plans.joins import lookup
 
 MAX_EDGES_PER_TASK = 200_000
+_NODE_BYTES = 32
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> Measured:
+def connected_components(edges: DataFrame, max_edges: int | None = None, seed: int = 0) -> Measured:
     """Each `node` that `edges` (`src`, `dst`) link to another, with the smallest id in its `component`.
 
     While the graph is large, every node merges into the neighbour with the lowest hash, which removes a
     constant share of the nodes whatever the graph's shape (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). Once a count shows that few edges remain, one task finishes them.
+    connected component analysis", 2020). Once a count, or the caller's bound `max_edges`, shows that few
+    edges remain, one task finishes them.
     """
     ordered = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    if max_edges is not None and max_edges <= MAX_EDGES_PER_TASK:
+        return _in_one_task(ordered.distinct(), max_edges)
     graph = measure(ordered.distinct())
     if graph.rows <= MAX_EDGES_PER_TASK:
-        components = graph.frame.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
-        return Measured(checkpoint(components), 2 * graph.rows, 2 * graph.size_in_bytes)
+        return _in_one_task(graph.frame, graph.rows)
 
     def by_hash(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
@@ -35,15 +38,20 @@ def connected_components(edges: DataFrame, seed: int = 0) -> Measured:
 
     half_merged = lookup(graph.frame, leaders.renamed(node="src"), ["src"]).selectExpr("leader AS src", "dst")
     merged = lookup(half_merged, leaders.renamed(node="dst"), ["dst"]).selectExpr("src", "leader AS dst")
-    of_leaders = connected_components(merged, seed + 1).renamed(node="leader")
+    of_leaders = connected_components(merged, seed=seed + 1).renamed(node="leader")
     islands = lookup(leaders.frame, of_leaders, ["leader"], "left")
     islands = checkpoint(islands.selectExpr("node", "coalesce(component, leader) AS island"))
     smallest = islands.groupBy("island").agg(F.min("node").alias("component"))
     return measure(lookup(islands, smallest, ["island"]).select("node", "component"))
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find in bulk: hook each root under its smallest neighbour, shorten the paths, and repeat."""
+def _in_one_task(edges: DataFrame, max_edges: int) -> Measured:
+    components = edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
+    return Measured(checkpoint(components), 2 * max_edges, 2 * max_edges * _NODE_BYTES)
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each root under its smallest neighbour, shorten the paths, and repeat."""
     pairs = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
     if not pairs:
         return

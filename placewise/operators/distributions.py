@@ -13,8 +13,8 @@ from placewise.columns import MEASURES, RATES
 from placewise.functions.rates import per_million, per_million_or_unit
 from placewise.operators.measures import drop_rollups, on_both_scales, positive_values, rows_on_busiest_date
 from placewise.operators.quantiles import QUARTILES, summarize
-from placewise.plans.checkpoints import measure
-from placewise.plans.joins import lookup
+from placewise.plans.checkpoints import Measured, measure
+from placewise.plans.joins import bounded, lookup
 
 VIEW = ("measure_name", "date", "per_million")
 FIVE_DATE_KEY = ("measure_name", "anchor_date", "per_million", "offset_days", "date")
@@ -55,8 +55,22 @@ def describe(
 
     `measures` are the columns that views may name; only those are read.
     """
-    values, largest_group = _view_values(panel, views, measures, rollups)
+    wanted = measure(views.select(*VIEW).distinct())
+    values, largest_group = _view_values(panel, wanted, measures, rollups)
     statistics = summarize(values, VIEW, QUARTILES, abs_deviation=True, largest_group=largest_group)
+    return look_up_descriptions(views, bounded(statistics, wanted.rows))
+
+
+def describe_every_date(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The `DESCRIPTION` of every possible view of raw values, roll-ups included, for looking up later."""
+    values = positive_values(panel.where(F.col("date").isNotNull()), measures)
+    keys, largest_group = ["measure_name", "date"], rows_on_busiest_date(panel)
+    statistics = summarize(values, keys, QUARTILES, abs_deviation=True, largest_group=largest_group)
+    return statistics.withColumn("per_million", F.lit(False))
+
+
+def look_up_descriptions(views: DataFrame, statistics: DataFrame | Measured) -> DataFrame:
+    """Add to each view its `DESCRIPTION` from `statistics`, or `n` 0 if it is not among them."""
     described = lookup(views, statistics, VIEW, "left").withColumn("n", F.coalesce("n", F.lit(0)))
     return described.select(*views.columns, *DESCRIPTION)
 
@@ -78,13 +92,14 @@ def box_plots(
     panel: DataFrame, views: DataFrame, measures: Sequence[str] = MEASURES, *, rollups: bool = True
 ) -> DataFrame:
     """For each view that has values: its box, its whiskers and the number of values beyond each."""
-    values, largest_group = _view_values(panel, views, measures, rollups)
+    wanted = measure(views.select(*VIEW).distinct())
+    values, largest_group = _view_values(panel, wanted, measures, rollups)
     box = ["n", "mean", "std", *QUARTILES]
     boxes = summarize(values, VIEW, QUARTILES, largest_group=largest_group).select(*VIEW, *box)
     below, above = beyond_fences()
     inside = F.when(~below & ~above, F.col("value"))
     whiskers = (
-        lookup(values, boxes, VIEW)
+        lookup(values, bounded(boxes, wanted.rows), VIEW)
         .groupBy(*VIEW, *box)
         .agg(
             F.min(inside).alias("whisker_low"),
@@ -93,7 +108,8 @@ def box_plots(
             F.count_if(above).alias("n_above"),
         )
     )
-    return lookup(views, whiskers, VIEW).select(*views.columns, *whiskers.columns[len(VIEW) :])
+    plots = lookup(views, bounded(whiskers, wanted.rows), VIEW)
+    return plots.select(*views.columns, *whiskers.drop(*VIEW).columns)
 
 
 def five_date_boxes(
@@ -147,7 +163,8 @@ def histograms(
     )
     ranges = values.groupBy(*keys).agg(F.min(value).alias("low"), (F.max(value) - F.min(value)).alias("span"))
     bin_of_value = F.when(span == 0, 1).otherwise(F.least(F.floor(bins * (value - low) / span) + 1, F.lit(bins)))
-    counts = lookup(values, ranges, keys).groupBy(*keys, low, span, bin_of_value.cast("int").alias("bin")).count()
+    binned = lookup(values, bounded(ranges, wanted.rows), keys).withColumn("bin", bin_of_value.cast("int"))
+    counts = binned.groupBy(*keys, low, span, number).count()
     return counts.select(
         *keys,
         "bin",
@@ -157,11 +174,8 @@ def histograms(
     )
 
 
-def _view_values(
-    panel: DataFrame, views: DataFrame, measures: Sequence[str], rollups: bool
-) -> tuple[DataFrame, int]:
-    """The values of all distinct views, and a bound on how many one view has."""
-    wanted = measure(views.select(*VIEW).distinct())
+def _view_values(panel: DataFrame, wanted: Measured, measures: Sequence[str], rollups: bool) -> tuple[DataFrame, int]:
+    """The values of the wanted views, and a bound on how many one view has."""
     # Matching on the date first means that no number is parsed on a day that nobody asked for.
     rows = lookup(panel if rollups else drop_rollups(panel), wanted, ["date"], "left_semi")
     values = lookup(on_both_scales(positive_values(rows, measures)), wanted, VIEW, "left_semi")

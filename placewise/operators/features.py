@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placewise.columns import FEATURES
 from placewise.functions.aggregates import spread
+from placewise.functions.vectors import constant
 from placewise.operators.catalogs import latest_values
 from placewise.operators.quantiles import summarize
 from placewise.operators.series import on_dates
@@ -29,8 +30,14 @@ def z_names(features: Sequence[str]) -> list[str]:
     return [f"z_{name}" for name in features]
 
 
-def _z_score(value: Column, mean: Column, deviation: Column) -> Column:
-    return F.when(value.isNotNull() & (deviation == 0), 0.0).otherwise(F.try_divide(value - mean, deviation))
+def _with_z_scores(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Turn the array columns `means` and `deviations` into the z-score columns and `vector`."""
+    scores = [
+        f"IF(`{name}` IS NOT NULL AND deviations[{i}] = 0, 0D, try_divide(`{name}` - means[{i}], deviations[{i}]))"
+        for i, name in enumerate(features)
+    ]
+    columns = {**dict(zip(z_names(features), scores)), "vector": f"array({', '.join(scores)})"}
+    return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop("means", "deviations")
 
 
 @dataclass(frozen=True)
@@ -43,11 +50,8 @@ class Scaling:
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """Add the z-score columns, 0 for a constant feature, and `vector`, the array of them all."""
-        scores = [
-            _z_score(F.col(name), F.lit(mean).cast("double"), F.lit(deviation).cast("double"))
-            for name, mean, deviation in zip(self.features, self.means, self.deviations)
-        ]
-        return frame.withColumns({**dict(zip(z_names(self.features), scores)), "vector": F.array(*scores)})
+        means, deviations = (constant(numbers, "array<double>") for numbers in (self.means, self.deviations))
+        return _with_z_scores(frame.withColumns({"means": means, "deviations": deviations}), self.features)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The scaling as rows, to be stored beside a model."""
@@ -93,29 +97,30 @@ def prepare_features(
     date: datetime.date | None = None,
     impute: bool = False,
     assignment: DataFrame | None = None,
+    keep: Sequence[str] = PLACE[1:],
 ) -> FeatureTable:
-    """The points that every clustering starts from. Roll-ups are kept.
+    """The points that every clustering starts from, with `location` and the columns to `keep`.
 
     A point is a location with the latest value of each feature or, given a `date`, a row of that day.
-    Incomplete points are dropped, or filled with medians if `impute`. With an `assignment` of locations,
-    only the listed ones are kept, each with its `cluster`, and the scaling is taken over those.
+    Roll-ups are kept. Incomplete points are dropped, or filled with medians if `impute`. With an
+    `assignment`, only the locations it lists are kept, each with its `cluster`, and scaled among themselves.
     """
     features = available_features(panel, features)
     if date is None:
-        points = latest_values(panel, [*PLACE[1:], *features])
+        places = latest_values(panel, [*keep, *features])
     else:
-        points = on_dates(panel, [date]).select(*PLACE, *features)
+        places = on_dates(panel, [date]).select("location", *keep, *features)
     if assignment is not None:
-        points = lookup(points, assignment, ["location"])
-    points = fill_with_medians(points, features) if impute else points.dropna(subset=list(features))
-    table = standardize(points, features)
-    log.info("Kept %d places with features %s", table.count, ", ".join(features))
-    return table
+        # Latest values have one row per location, so only a day's rows can hold a hot one.
+        places = places.join(assignment, "location") if date is None else lookup(places, assignment, ["location"])
+    return standardize(places, features, impute=impute)
 
 
-def standardize(points: DataFrame, features: Sequence[str]) -> FeatureTable:
-    """Checkpoint `points` and z-score them by their own means and population deviations."""
+def standardize(places: DataFrame, features: Sequence[str], *, impute: bool = False) -> FeatureTable:
+    """Drop or fill the incomplete rows, checkpoint the rest and z-score them by their own statistics."""
+    points = fill_with_medians(places, features) if impute else places.dropna(subset=list(features))
     stored = measure(points, means=F.array(*map(F.avg, features)), deviations=F.array(*map(spread, features)))
+    log.info("Kept %d places with features %s", stored.rows, ", ".join(features))
     scaling = Scaling(tuple(features), tuple(stored.figures.means), tuple(stored.figures.deviations))
     return FeatureTable(scaling.apply(stored.frame), stored.rows, scaling)
 
@@ -139,9 +144,7 @@ def features_by_date(panel: DataFrame, dates: DataFrame, features: Sequence[str]
     scalings = points.groupBy("date").agg(
         F.array(*map(F.avg, features)).alias("means"), F.array(*map(spread, features)).alias("deviations")
     )
-    scores = [_z_score(F.col(name), F.col("means")[i], F.col("deviations")[i]) for i, name in enumerate(features)]
-    columns = {**dict(zip(z_names(features), scores)), "vector": F.array(*scores)}
-    return lookup(points, scalings, ["date"]).withColumns(columns).drop("means", "deviations")
+    return _with_z_scores(lookup(points, scalings, ["date"]), features)
 
 
 def coverage(panel: DataFrame, requested: Sequence[str]) -> DataFrame:

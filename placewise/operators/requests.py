@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from placewise.columns import MEASURES
 from placewise.operators.bands import quantile_lines
-from placewise.operators.distributions import DESCRIPTION, SUMMARY, describe, five_dates
+from placewise.operators.distributions import DESCRIPTION, SUMMARY, describe, five_dates, look_up_descriptions
 from placewise.operators.series import charted
+from placewise.plans.checkpoints import Measured
 from placewise.plans.joins import lookup
 
 
@@ -59,9 +60,9 @@ def answer_bands(panel: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_distributions(panel: DataFrame, requests: DataFrame) -> DataFrame:
-    """A summary of raw values per `distribution` request, with `status` ok, empty or invalid."""
+def answer_distributions(descriptions: DataFrame | Measured, requests: DataFrame) -> DataFrame:
+    """Answer each `distribution` request from `describe_every_date`, with `status` ok, empty or invalid."""
     asked = requests_for(requests, "distribution").select("request_id", "measure_name", "anchor_date").distinct()
     views = asked.withColumns({"date": F.col("anchor_date"), "per_million": F.lit(False)})
     status = F.when(request_fault().isNotNull(), "invalid").when(F.col("n") == 0, "empty").otherwise("ok")
-    return describe(panel, views).select("request_id", status.alias("status"), *SUMMARY)
+    return look_up_descriptions(views, descriptions).select("request_id", status.alias("status"), *SUMMARY)

@@ -42,7 +42,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table and a proven bound on its size, so that a plan can rest on fact, not estimate."""
+    """A table and a proven bound on its size, so that a plan can rest on fact, not estimate."""
 
     frame: DataFrame
     rows: int
@@ -57,7 +57,7 @@ class Measured:
 def measure(frame: DataFrame, **figures: Column) -> Measured:
     """Checkpoint `frame` and take its size, along with any further aggregates over all its rows."""
     stored = checkpoint(frame)
-    row_bytes = " + ".join(["16L", *map(_cell_bytes, stored.schema)])
+    row_bytes = " + ".join(["16L", *(_bytes_sql(f"`{field.name}`", field.dataType) for field in stored.schema)])
     totals = stored.agg(
         F.expr("count(*) AS rows"),
         F.expr(f"coalesce(sum({row_bytes}), 0) AS size_in_bytes"),
@@ -66,12 +66,16 @@ def measure(frame: DataFrame, **figures: Column) -> Measured:
     return Measured(stored, totals.rows, totals.size_in_bytes, totals)
 
 
-def _cell_bytes(field: T.StructField) -> str:
-    name, kind = f"`{field.name}`", field.dataType
+def _bytes_sql(value: str, kind: T.DataType) -> str:
+    """SQL for roughly how much memory a value takes in a row."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return f"16 + coalesce(octet_length({name}), 0)"
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        return " + ".join(["16", *(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, T.MapType):
+        return _bytes_sql(f"to_json({value})", T.StringType())
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return f"24 + 8 * coalesce(array_size({name}), 0)"
-    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        return f"24 + coalesce(octet_length(to_json({name})), 0)"
+        return f"24 + 8L * coalesce(array_size({value}), 0)"
+    if isinstance(kind, T.ArrayType):
+        return f"24 + coalesce(aggregate({value}, 0L, (n, item) -> n + {_bytes_sql('item', kind.elementType)}), 0)"
     return "8"

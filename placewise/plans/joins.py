@@ -11,6 +11,9 @@ BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 500_000
 MAX_HOT_KEYS = 10_000
 
+# Room for a column name and twenty numbers.
+SHORT_ROW_BYTES = 256
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
@@ -29,6 +32,12 @@ def lookup(
     return _salted_join(facts, dimension.frame, keys, how)
 
 
+def bounded(dimension: DataFrame, max_rows: int, row_bytes: int = SHORT_ROW_BYTES) -> DataFrame | Measured:
+    """A dimension whose size the caller can prove. If that is small enough, `lookup` need not measure it."""
+    size = max_rows * row_bytes
+    return Measured(dimension, max_rows, size) if size <= BROADCAST_BYTES else dimension
+
+
 def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # Keys are compared by hash, so that a hot null key is spread too. A key beyond the hottest
     # MAX_HOT_KEYS is joined whole and unsalted; it holds less than 1 / MAX_HOT_KEYS of the rows.

@@ -1,37 +1,45 @@
 """Numbering rows in sort order without sending a table, or one large group, through a single task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.functions.vectors import constant
 from placewise.plans.checkpoints import checkpoint
 from placewise.plans.joins import lookup
 
+MAX_WINDOW_ROWS = 100_000
 
-def with_position(frame: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Add column `name`: each row's position from 0 by `order`, restarting for each value of `within`.
+
+def number_rows(frame: DataFrame, name: str, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Checkpoint `frame` with column `name`, each row's position from 0 by `order`; also count the rows.
 
     Rows are range-partitioned and numbered inside their partition, then shifted by the sizes of the
-    partitions before it. Only one count per partition is collected. `within` must not hold nulls.
+    partitions before it. Only one count per partition is collected.
     """
-    keys = [*within, *order]
     numbered = checkpoint(
-        frame.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
+        frame.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumns({"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    partitions = sorted(numbered.groupBy("_partition").agg(F.count("*"), F.min(name)).collect())
-    shifts = [0] * (partitions[-1][0] + 1 if partitions else 0)
-    starts = accumulate((size for _, size, _ in partitions), initial=0)
-    for (partition, _, first_id), start in zip(partitions, starts):
-        shifts[partition] = start - first_id
+    shifts, rows = [], 0
+    for partition, size, first_id in sorted(numbered.groupBy("_partition").agg(F.count("*"), F.min(name)).collect()):
+        shifts += [rows - first_id] * (partition + 1 - len(shifts))
+        rows += size
     shift = constant(shifts, "array<bigint>")[F.col("_partition")]
-    positioned = numbered.withColumn(name, F.col(name) + shift).drop("_partition")
-    if not within:
-        return positioned
-    group_starts = positioned.groupBy(*within).agg(F.min(name).alias("_start"))
-    restarted = lookup(positioned, group_starts, within).withColumn(name, F.col(name) - F.col("_start"))
+    return numbered.withColumn(name, F.col(name) + shift).drop("_partition"), rows
+
+
+def number_within(frame: DataFrame, name: str, group: str, order: Sequence[str], max_rows: int) -> DataFrame:
+    """Add column `name`: each row's position from 0 by `order` in its `group`, which must not be null.
+
+    A plain window does this if `max_rows`, a bound that the caller can prove, is small.
+    """
+    if max_rows <= MAX_WINDOW_ROWS:
+        position = F.row_number().over(Window.partitionBy(group).orderBy(*order)) - 1
+        return frame.withColumn(name, position.cast("bigint"))
+    numbered, _ = number_rows(frame, name, [group, *order])
+    starts = numbered.groupBy(group).agg(F.min(name).alias("_start"))
+    restarted = lookup(numbered, starts, [group]).withColumn(name, F.col(name) - F.col("_start"))
     return restarted.select(*frame.columns, name)

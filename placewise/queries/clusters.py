@@ -27,7 +27,7 @@ REQUESTED_FEATURES = (*LABEL_FEATURES, "hospital_beds")
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest features of every complete place, raw and standardized."""
-    return _all_places(spark, data_dir).points.drop("vector")
+    return features.prepare_features(read_wide_panel(spark, data_dir)).points.drop("vector")
 
 
 def feature_table_dated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,7 @@ def feature_table_dated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature table that keeps incomplete places by filling each gap with the feature's median."""
-    table = features.prepare_features(read_wide_panel(spark, data_dir), impute=True)
-    return table.points.drop("iso_code", "continent", "vector")
+    return features.prepare_features(read_wide_panel(spark, data_dir), impute=True, keep=()).points.drop("vector")
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,8 @@ def cluster_report_last_study_date(spark: SparkSession, data_dir: str, out: str
 
 def compare_cluster_methods(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """How many clusters k-means, the mixture and density clustering each find with their defaults."""
-    return clustering.compare_methods(_study(spark, data_dir), out or scratch_folder(spark, "methods"))
+    study = ClusterStudy(features.prepare_features(read_wide_panel(spark, data_dir), keep=["iso_code"]))
+    return clustering.compare_methods(study, out or scratch_folder(spark, "methods"))
 
 
 def cluster_method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +220,7 @@ def dbscan_noise_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_places(spark: SparkSession, data_dir: str) -> features.FeatureTable:
-    return features.prepare_features(read_wide_panel(spark, data_dir))
+    return features.prepare_features(read_wide_panel(spark, data_dir), keep=())
 
 
 def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +228,8 @@ def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grouped_places(spark: SparkSession, data_dir: str, names: tuple[str, ...] = FEATURES) -> features.FeatureTable:
-    return features.prepare_features(read_wide_panel(spark, data_dir), names, assignment=_groups(spark, data_dir))
+    panel = read_wide_panel(spark, data_dir)
+    return features.prepare_features(panel, names, assignment=_groups(spark, data_dir), keep=())
 
 
 def _dated_points(spark: SparkSession, data_dir: str) -> DataFrame:

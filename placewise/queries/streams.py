@@ -9,7 +9,7 @@ from placewise.jobs.clustering import store_group_model
 from placewise.operators.features import prepare_features
 from placewise.operators.groups import first_entries
 from placewise.plans.checkpoints import scratch_folder
-from placewise.sources.datasets import read_panel, read_table, read_wide_panel, table_path
+from placewise.sources.datasets import read_table, read_wide_panel, table_path
 from placewise.sources.panel import type_panel
 from placewise.sources.tables import Table, load
 from placewise.streaming import aggregates, answers, ingest
@@ -49,7 +49,7 @@ def stream_cluster_assignment(spark: SparkSession, data_dir: str, out: str | Non
     out = out or scratch_folder(spark, "assignment")
     if not all(Table(spark, f"{out}/{name}").exists() for name in ("model", "scaling")):
         groups = first_entries(read_table(spark, data_dir, "place_groups"))
-        store_group_model(prepare_features(read_wide_panel(spark, data_dir)), groups, out)
+        store_group_model(prepare_features(read_wide_panel(spark, data_dir), keep=()), groups, out)
     answers.assign_revisions(type_panel(_arrivals(spark, data_dir, "panel_revisions")), out, out).awaitTermination()
     return load(spark, out, "revision_clusters")
 
@@ -58,7 +58,7 @@ def stream_distribution_requests(spark: SparkSession, data_dir: str, out: str |
     """Answer readers' distribution requests as they arrive, each once."""
     out = out or scratch_folder(spark, "requests")
     requests = _arrivals(spark, data_dir, "view_requests")
-    answers.answer_requests(requests, read_panel(spark, data_dir), out).awaitTermination()
+    answers.answer_requests(requests, read_wide_panel(spark, data_dir), out).awaitTermination()
     return load(spark, out, "distribution_answers")
 
 

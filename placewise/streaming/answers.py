@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from placewise.operators.clustering.kmeans import Centres
+from placewise.operators.distributions import describe_every_date
 from placewise.operators.features import Scaling
 from placewise.operators.requests import answer_distributions
+from placewise.plans.checkpoints import measure
 from placewise.sources.merges import append_new
 from placewise.sources.tables import Table, load
 from placewise.streaming.runner import start
@@ -30,10 +32,15 @@ def assign_revisions(revisions: DataFrame, model_folder: str, out: str, interval
 
 
 def answer_requests(requests: DataFrame, panel: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
-    """Append the answer to each `distribution` request to `distribution_answers`, from a static panel."""
+    """Append the answer to each `distribution` request to `distribution_answers`.
+
+    The panel is static, so it is summarized once at the start. A batch only looks its answers up, and
+    costs the same however large the panel is.
+    """
+    descriptions = measure(describe_every_date(panel))
 
     def write(batch: DataFrame, _: int) -> None:
-        answers = answer_distributions(panel, batch)
+        answers = answer_distributions(descriptions, batch)
         append_new(Table(batch.sparkSession, f"{out}/distribution_answers"), answers, "request_id")
 
     return start(requests, write, out, "distribution_answers", interval)

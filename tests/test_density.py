@@ -8,7 +8,7 @@ from placewise.operators import components
 from placewise.operators.clustering import patches
 from placewise.operators.clustering.density import fit_dbscan
 from placewise.operators.clustering.nearest import nearest_targets
-from placewise.plans import joins
+from placewise.plans import joins, ordering
 from tests import brute_force
 from tests.brute_force import column
 from tests.building import place_name, points_of
@@ -43,6 +43,7 @@ def test_overlapping_cohorts_each_equal_brute_force(spark, monkeypatch, settings
     monkeypatch.setattr(patches, "STRETCH", stretch)
     if as_if_large:
         monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 100)
+        monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 0)
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
         settings("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -69,7 +70,7 @@ def test_a_dense_region_is_contracted_instead_of_listing_its_pairs(spark):
     sites = points_of(spark, vectors).selectExpr(
         "0 AS cohort", "0.5D AS eps", "3 AS min_samples", "xxhash64(location) AS site", "vector", "1L AS weight"
     )
-    assert patches.find_patches(sites, 3).select("patch").distinct().count() < 5
+    assert patches.find_patches(sites, len(vectors), 3).select("patch").distinct().count() < 5
 
 
 def test_nearest_targets_equal_brute_force_at_any_distance(spark):

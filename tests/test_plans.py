@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placewise.plans import joins
 from placewise.plans.checkpoints import measure, scratch_folder, shared_folder
 from placewise.plans.joins import lookup
-from placewise.plans.ordering import with_position
+from placewise.plans.ordering import number_rows, number_within
 from placewise.plans.parallel import once, run_together
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
@@ -48,10 +48,17 @@ def test_lookup_broadcasts_by_measured_size_not_by_row_count(spark, skewed, monk
 def test_positions_run_across_partitions(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(900, numPartitions=5).selectExpr("899 - id AS value", "int(id < 100) AS team")
-    assert rows_of(with_position(rows, "at", ["value"]), "value", "at") == [(i, i) for i in range(900)]
-    in_teams = with_position(rows, "at", ["value"], within=["team"])
-    assert rows_of(in_teams, "value", "at") == [(i, i % 800) for i in range(900)]
-    assert "Window" not in plan_of(in_teams)
+    numbered, count = number_rows(rows, "at", ["value"])
+    assert (rows_of(numbered, "value", "at"), count) == ([(i, i) for i in range(900)], 900)
+    for max_rows, uses_window in ((900, True), (10**9, False)):
+        in_teams = number_within(rows, "at", "team", ["value"], max_rows)
+        assert rows_of(in_teams, "value", "at") == [(i, i % 800) for i in range(900)]
+        assert ("Window" in plan_of(in_teams)) == uses_window
+
+
+def test_nested_values_count_towards_the_measured_size(spark):
+    nested = spark.range(1).selectExpr("array(struct(repeat('x', 5000), sequence(1L, 1000L)), NULL) AS nested")
+    assert 13_000 < measure(nested).size_in_bytes < 14_000
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
