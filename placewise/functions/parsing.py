@@ -1,7 +1,8 @@
 """Text cells to numbers and dates. Outer spaces are ignored and anything malformed becomes null.
 
 Spark's casts are too forgiving on their own: they read `14d`, `0x1p3` and `inf` as numbers and `2021-03`
-as a date. The expressions are SQL text because a panel needs dozens of them in every plan.
+as a date. A panel needs dozens of these expressions in one plan, so they are SQL text, which is quick to
+build, and short, so that the method Spark generates for all of them is still one that the JVM compiles.
 """
 
 from pyspark.sql import Column
@@ -12,10 +13,8 @@ def parse_number(name: str) -> Column:
     """The finite decimal number, with optional sign and exponent, held by a text column."""
     # The pattern rules out foreign characters and the cast checks their order. The remainder by
     # infinity keeps a finite number and turns an overflow such as 1e999 into NaN, with a single cast.
-    return F.expr(
-        f"""CASE WHEN `{name}` NOT RLIKE '[^-+.0123456789eE ]'
-            THEN nanvl(try_cast(`{name}` AS double) % double('inf'), NULL) END"""
-    )
+    number = f"nanvl(try_cast(`{name}` AS double) % double('inf'), NULL)"
+    return F.expr(f"IF(`{name}` RLIKE '[^-+.0123456789eE ]', NULL, {number})")
 
 
 def parse_date(name: str) -> Column:

@@ -56,8 +56,8 @@ def uniform_draw(vector: str, *salts: Column) -> Column:
 
 
 def _squared_distance(a: str, b: str, dimensions: int) -> str:
-    return _sum_of_squares(f"({a}[{i}] - {b}[{i}])" for i in range(dimensions))
+    return _sum_of_squares(f"{a}[{i}] - {b}[{i}]" for i in range(dimensions))
 
 
 def _sum_of_squares(terms: Iterable[str]) -> str:
-    return " + ".join(f"{term} * {term}" for term in terms)
+    return " + ".join(f"pow({term}, 2)" for term in terms)

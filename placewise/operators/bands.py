@@ -6,34 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewise.columns import MEASURES, RATES
-from placewise.functions import rates
 from placewise.operators.distributions import beyond_fences
-from placewise.operators.measures import drop_rollups, on_both_scales, positive_values, rows_on_busiest_date
-from placewise.operators.quantiles import QUARTILES, quantiles_at, summarize
+from placewise.operators.measures import drop_rollups, positive_series, series_name, split_series_name
+from placewise.operators.quantiles import QUARTILES, Series, quantiles_at, summarize
 from placewise.plans.joins import lookup
 
 BAND_LEVELS = {**QUARTILES, "p90": 0.9}
 REPORT_LEVELS = {"p25": 0.25, "p40": 0.4, "median": 0.5, "p75": 0.75, "p90": 0.9}
 
 
-def country_values(
-    panel: DataFrame,
-    measures: Sequence[str] = ("total_cases",),
-    *,
-    per_million: bool = False,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """The positive values of dated country rows: `measure_name`, `keep`, `date` and `value`.
-
-    Per million, rows without a population are left out, and `RATES` stay as they are.
-    """
-    value = F.col("value")
-    values = positive_values(drop_rollups(panel), measures, keep)
-    if per_million:
-        value = F.when(F.col("measure_name").isin(*RATES), value).otherwise(rates.per_million(value))
-    # Testing the date together with the value keeps Spark from parsing it a second time for the filter.
-    dated = F.when(F.col("date").isNotNull(), value).alias("value")
-    return values.select("measure_name", *keep, "date", dated).where(F.col("value").isNotNull())
+def country_series(panel: DataFrame, measures: Sequence[str], per_million: bool) -> Series:
+    """The positive values of dated country rows. `RATES` are never scaled per million."""
+    return positive_series(drop_rollups(panel), [(name, per_million and name not in RATES) for name in measures])
 
 
 def quantile_bands(
@@ -49,11 +33,9 @@ def quantile_bands(
     A level that is missing or outside 0 to 1 gives a null column, so a bad setting costs one line only.
     """
     usable = {name: level for name, level in levels.items() if level is not None and 0 <= level <= 1}
-    keys = ["measure_name", *by, "date"]
-    values = country_values(panel, measures, per_million=per_million, keep=by)
-    summary = summarize(values, keys, usable, largest_group=rows_on_busiest_date(panel))
+    summary = split_series_name(summarize(country_series(panel, measures, per_million), ["date", *by], usable))
     lines = [F.col(name) if name in usable else F.lit(None).cast("double").alias(name) for name in levels]
-    return with_deviation_band(summary.select(*keys, "n", "mean", "std", *lines))
+    return with_deviation_band(summary.select("measure_name", *by, "date", "n", "mean", "std", *lines))
 
 
 def with_deviation_band(summary: DataFrame) -> DataFrame:
@@ -73,29 +55,29 @@ def sketched_bands(
     rank_error: float = 0.005,
 ) -> DataFrame:
     """Bands from a single scan: exact `n` and `mean`, and quantiles within `rank_error` in rank."""
-    keys = ["measure_name", "date"]
     sketch = F.percentile_approx("value", list(levels.values()), int(1 / rank_error))
     summary = (
-        country_values(panel, measures, per_million=per_million)
-        .groupBy(*keys)
+        country_series(panel, measures, per_million)
+        .unpivot(["date"])
+        .groupBy("date", "series")
         .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), sketch.alias("sketch"))
     )
-    return summary.select(*keys, "n", "mean", *(F.col("sketch")[i].alias(name) for i, name in enumerate(levels)))
+    lines = (F.col("sketch")[i].alias(name) for i, name in enumerate(levels))
+    return split_series_name(summary).select("measure_name", "date", "n", "mean", *lines)
 
 
 def quantile_lines(panel: DataFrame, lines: DataFrame, measure: str = "total_cases") -> DataFrame:
     """The exact `quantile` on every date for each distinct row of `lines`: `level` and `per_million`."""
-    countries = drop_rollups(panel).where(F.col("date").isNotNull())
-    keys = ["per_million", "date"]
-    values = on_both_scales(positive_values(countries, [measure])).select(*keys, "value")
-    levels = lines.select("level", "per_million").where(F.col("level").between(0, 1)).distinct()
-    return quantiles_at(values, keys, levels, largest_group=rows_on_busiest_date(panel))
+    series = positive_series(drop_rollups(panel), [(measure, False), (measure, True)])
+    usable = lines.where(F.col("level").between(0, 1))
+    levels = usable.select("level", series_name(F.lit(measure), F.col("per_million")).alias("series")).distinct()
+    return split_series_name(quantiles_at(series, ["date"], levels))
 
 
 def outlying_places(panel: DataFrame, measure: str = "total_cases", *, per_million: bool = True) -> DataFrame:
     """Places that lie beyond the box-plot fences on some date: how often, on which side, first and last."""
-    values = country_values(panel, [measure], per_million=per_million, keep=["location"])
-    boxes = summarize(values, ["date"], {"p25": 0.25, "p75": 0.75}, largest_group=rows_on_busiest_date(panel))
+    series = country_series(panel, [measure], per_million)
+    boxes, values = summarize(series, ["date"], {"p25": 0.25, "p75": 0.75}), series.unpivot(["location", "date"])
     below, above = beyond_fences()
     date_outside = F.when(below | above, F.col("date"))
     return (

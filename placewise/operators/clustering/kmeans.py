@@ -83,6 +83,7 @@ class Fit:
 
     centres: np.ndarray
     means: np.ndarray
+    sizes: np.ndarray
     inertia: float
     moved: float
 
@@ -153,7 +154,8 @@ def _lloyd_pass(cloud: Cloud, models: Mapping[tuple, tuple]) -> dict[tuple, Fit]
     for key, totals in sorted(cloud.total(_assignment_totals, models).items()):
         centres = models[key][0]
         inertia, moved, sums = totals[0], totals[1], totals[2:].reshape(len(centres), -1)
-        fits[key] = Fit(centres, _means(sums, centres), float(inertia), float(moved / sums[:, -1].sum()))
+        sizes = sums[:, -1]
+        fits[key] = Fit(centres, _means(sums, centres), sizes, float(inertia), float(moved / sizes.sum()))
     return fits
 
 

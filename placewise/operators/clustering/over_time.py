@@ -20,9 +20,9 @@ MAX_MATCHED_CLUSTERS = 12
 
 
 def centres_by_date(points: DataFrame, dimensions: int, k: int) -> DataFrame:
-    """Each `date` with its k-means `centres` in ascending order. Dates with under k points are left out."""
+    """Each `date` that has k points or more, with the `centres` of its non-empty clusters in ascending order."""
     fits = fit_kmeans(_cloud(points, dimensions), [k])
-    rows = [(_date(day), in_ascending_order(fit.centres).tolist()) for (day, _), fit in fits.items()]
+    rows = [(_date(day), in_ascending_order(fit.centres[fit.sizes > 0]).tolist()) for (day, _), fit in fits.items()]
     return small_table(points.sparkSession, rows, "date date, centres array<array<double>>")
 
 

@@ -28,11 +28,12 @@ def correlation_matrix(panel: DataFrame, measures: Sequence[str] = MEASURES) ->
     """
     names = sorted(measures)
     x, y = F.col("x"), F.col("y")
+    # For a plain explode Spark would add a test for empty arrays, and parse every cell again to make it.
     cells = (
         panel.select(F.array(*names).alias("row"))
-        .select("row", F.posexplode("row").alias("first", "x"))
+        .select("row", F.posexplode_outer("row").alias("first", "x"))
         .where(x.isNotNull())
-        .select("first", "x", F.posexplode("row").alias("second", "y"))
+        .select("first", "x", F.posexplode_outer("row").alias("second", "y"))
         .where((F.col("first") < F.col("second")) & y.isNotNull())
     )
     observed = cells.groupBy("first", "second").agg(F.count("*").alias("n"), pearson(x, y).alias("r"))

@@ -5,14 +5,15 @@ Operators take a table of *views*, each naming a `measure_name`, a `date` and wh
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.columns import MEASURES, RATES
 from placewise.functions.rates import per_million, per_million_or_unit
-from placewise.operators.measures import drop_rollups, on_both_scales, positive_values, rows_on_busiest_date
-from placewise.operators.quantiles import QUARTILES, summarize
+from placewise.operators.measures import drop_rollups, positive_series, split_series_name
+from placewise.operators.quantiles import QUARTILES, Series, summarize
 from placewise.plans.checkpoints import Measured, measure
 from placewise.plans.joins import bounded, lookup
 
@@ -53,20 +54,17 @@ def describe(
 ) -> DataFrame:
     """Add the `DESCRIPTION` of its positive values to each view. A view without any has `n` 0.
 
-    `measures` are the columns that views may name; only those are read.
+    `measures` are the columns that views may name. Only those that some view does name are read.
     """
-    wanted = measure(views.select(*VIEW).distinct())
-    values, largest_group = _view_values(panel, wanted, measures, rollups)
-    statistics = summarize(values, VIEW, QUARTILES, abs_deviation=True, largest_group=largest_group)
-    return look_up_descriptions(views, bounded(statistics, wanted.rows))
+    series, wanted = _viewed_series(panel, views, measures, rollups)
+    statistics = split_series_name(summarize(series, ["date"], QUARTILES, abs_deviation=True))
+    return look_up_descriptions(views, bounded(lookup(statistics, wanted, VIEW, "left_semi"), wanted.rows))
 
 
 def describe_every_date(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The `DESCRIPTION` of every possible view of raw values, roll-ups included, for looking up later."""
-    values = positive_values(panel.where(F.col("date").isNotNull()), measures)
-    keys, largest_group = ["measure_name", "date"], rows_on_busiest_date(panel)
-    statistics = summarize(values, keys, QUARTILES, abs_deviation=True, largest_group=largest_group)
-    return statistics.withColumn("per_million", F.lit(False))
+    series = positive_series(panel, product(measures, [False]))
+    return split_series_name(summarize(series, ["date"], QUARTILES, abs_deviation=True))
 
 
 def look_up_descriptions(views: DataFrame, statistics: DataFrame | Measured) -> DataFrame:
@@ -92,15 +90,14 @@ def box_plots(
     panel: DataFrame, views: DataFrame, measures: Sequence[str] = MEASURES, *, rollups: bool = True
 ) -> DataFrame:
     """For each view that has values: its box, its whiskers and the number of values beyond each."""
-    wanted = measure(views.select(*VIEW).distinct())
-    values, largest_group = _view_values(panel, wanted, measures, rollups)
-    box = ["n", "mean", "std", *QUARTILES]
-    boxes = summarize(values, VIEW, QUARTILES, largest_group=largest_group).select(*VIEW, *box)
+    series, wanted = _viewed_series(panel, views, measures, rollups)
+    keys, max_groups = ["date", "series"], wanted.rows * len(series.names)
+    boxes = summarize(series, ["date"], QUARTILES).select(*keys, "n", "mean", "std", *QUARTILES)
     below, above = beyond_fences()
     inside = F.when(~below & ~above, F.col("value"))
     whiskers = (
-        lookup(values, bounded(boxes, wanted.rows), VIEW)
-        .groupBy(*VIEW, *box)
+        lookup(series.unpivot(["date"]), bounded(boxes, max_groups), keys)
+        .groupBy(*boxes.columns)
         .agg(
             F.min(inside).alias("whisker_low"),
             F.max(inside).alias("whisker_high"),
@@ -108,8 +105,8 @@ def box_plots(
             F.count_if(above).alias("n_above"),
         )
     )
-    plots = lookup(views, bounded(whiskers, wanted.rows), VIEW)
-    return plots.select(*views.columns, *whiskers.drop(*VIEW).columns)
+    plots = lookup(views, bounded(split_series_name(whiskers), max_groups), VIEW)
+    return plots.select(*views.columns, *whiskers.drop(*keys).columns)
 
 
 def five_date_boxes(
@@ -128,7 +125,8 @@ def box_points(
     """
     wanted = measure(views)
     rows = lookup(panel if rollups else drop_rollups(panel), wanted, ["date"], "left_semi")
-    points = lookup(positive_values(rows, measures, ["iso_code", "location"]), wanted, ["measure_name", "date"])
+    values = positive_series(rows, product(measures, [False])).unpivot(["date", "iso_code", "location", "population"])
+    points = lookup(split_series_name(values).drop("per_million"), wanted, ["measure_name", "date"])
     scaled = per_million(F.col("value")).alias("value_per_million")
     return points.select(*views.columns, "iso_code", "location", "value", scaled)
 
@@ -157,7 +155,8 @@ def histograms(
     keys = ["date", "measure_name"]
     value, low, span, number = F.col("value"), F.col("low"), F.col("span"), F.col("bin")
     wanted = measure(views.select(*keys).distinct())
-    values = positive_values(lookup(panel, wanted, ["date"], "left_semi"), measures)
+    series = positive_series(lookup(panel, wanted, ["date"], "left_semi"), product(measures, [False]))
+    values = split_series_name(series.unpivot(["date", "population"]))
     values = lookup(values, wanted, keys, "left_semi").withColumn(
         "value", F.when(F.col("measure_name").isin(list(unscaled)), value).otherwise(per_million_or_unit(value))
     )
@@ -174,9 +173,14 @@ def histograms(
     )
 
 
-def _view_values(panel: DataFrame, wanted: Measured, measures: Sequence[str], rollups: bool) -> tuple[DataFrame, int]:
-    """The values of the wanted views, and a bound on how many one view has."""
+def _viewed_series(
+    panel: DataFrame, views: DataFrame, measures: Sequence[str], rollups: bool
+) -> tuple[Series, Measured]:
+    """The series that any view names, on the dates that any names, and the distinct views."""
+    is_known = F.col("measure_name").isin(*measures) & F.col("per_million").isNotNull()
+    asked = F.collect_set(F.when(is_known, F.struct("measure_name", "per_million")))
+    wanted = measure(views.select(*VIEW).distinct(), asked=asked)
     # Matching on the date first means that no number is parsed on a day that nobody asked for.
     rows = lookup(panel if rollups else drop_rollups(panel), wanted, ["date"], "left_semi")
-    values = lookup(on_both_scales(positive_values(rows, measures)), wanted, VIEW, "left_semi")
-    return values.select(*VIEW, "value"), rows_on_busiest_date(rows)
+    series = positive_series(rows, sorted(wanted.figures.asked) or [(measures[0], False)])
+    return series, wanted

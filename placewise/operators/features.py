@@ -14,7 +14,7 @@ from placewise.columns import FEATURES
 from placewise.functions.aggregates import spread
 from placewise.functions.vectors import constant
 from placewise.operators.catalogs import latest_values
-from placewise.operators.quantiles import summarize
+from placewise.operators.quantiles import Series, summarize
 from placewise.operators.series import on_dates
 from placewise.plans.arrays import small_table
 from placewise.plans.checkpoints import checkpoint, measure
@@ -128,9 +128,8 @@ def standardize(places: DataFrame, features: Sequence[str], *, impute: bool = Fa
 def fill_with_medians(points: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fill gaps with each feature's exact median, counted in `n_filled`. An empty feature stays null."""
     stored = measure(points)
-    values = stored.frame.unpivot([], list(features), "feature", "value").dropna()
-    summary = summarize(values, ["feature"], {"median": 0.5}, largest_group=stored.rows)
-    medians = dict(summary.select("feature", "median").collect())
+    summary = summarize(Series(stored.frame, features), [], {"median": 0.5}, largest_group=stored.rows)
+    medians = dict(summary.select("series", "median").collect())
     counted = stored.frame.withColumn("n_filled", _count_nulls(list(medians)))
     return counted.withColumns({name: F.coalesce(name, F.lit(median)) for name, median in medians.items()})
 

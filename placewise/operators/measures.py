@@ -1,40 +1,48 @@
-"""From a wide panel to the long table of values that all statistics start from."""
+"""From the panel to the series of values that all statistics start from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.rates import per_million
+from placewise.operators.quantiles import Series
 from placewise.sources.panel import require_columns
 
+_SUFFIXES = {False: " absolute", True: " per million"}
+
 
 def drop_rollups(panel: DataFrame) -> DataFrame:
     """The rows of single countries. Figures for whole areas have no continent."""
     return panel.where(F.col("continent").isNotNull())
 
 
-def positive_values(panel: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per report and measure above 0: `date`, `population`, `keep`, `measure_name`, `value`.
+def positive_series(panel: DataFrame, scaled_measures: Iterable[tuple[str, bool]]) -> Series:
+    """A series for each pair of a measure and whether to scale it per million, where there is a population.
 
-    Zeros, negative corrections and fillers say nothing about a place that the epidemic has reached.
+    Only dated values above 0 count. Zeros, negative corrections and fillers say nothing about a place
+    that the epidemic has reached.
     """
+    scaled_measures = list(scaled_measures)
+    measures = list(dict.fromkeys(name for name, _ in scaled_measures))
     require_columns(panel, measures)
     if "population" not in panel.columns:
         panel = panel.withColumn("population", F.lit(None).cast("double"))
-    long = panel.unpivot(["date", "population", *keep], list(measures), "measure_name", "value")
-    return long.where(F.col("value") > 0)
+    positive = {name: F.expr(f"IF(date IS NOT NULL AND `{name}` > 0, `{name}`, NULL)") for name in measures}
+    columns = {
+        name + _SUFFIXES[is_scaled]: per_million(F.col(name)) if is_scaled else F.col(name)
+        for name, is_scaled in scaled_measures
+    }
+    return Series(panel.withColumns(positive).withColumns(columns), list(columns))
 
 
-def on_both_scales(values: DataFrame) -> DataFrame:
-    """Each value as it is and, where the population is known, per million; `per_million` says which."""
-    value = F.col("value")
-    both = values.withColumn("per_million", F.explode(F.lit([False, True])))
-    scaled = both.withColumn("value", F.when(F.col("per_million"), per_million(value)).otherwise(value))
-    return scaled.where(value.isNotNull())
+def series_name(measure: Column, is_per_million: Column) -> Column:
+    """The name that `positive_series` gives to a measure on a scale."""
+    return F.concat(measure, F.when(is_per_million, _SUFFIXES[True]).otherwise(_SUFFIXES[False]))
 
 
-def rows_on_busiest_date(panel: DataFrame) -> int:
-    """A bound on the size of any group within one date, from a scan of the date column alone."""
-    sizes = panel.groupBy("date").count().selectExpr("IF(date IS NULL, 0, count) AS size")
-    return max((row.size for row in sizes.orderBy(F.desc("size")).take(1)), default=0)
+def split_series_name(frame: DataFrame) -> DataFrame:
+    """Replace column `series` by the `measure_name` and `per_million` that it stands for."""
+    name = F.col("series")
+    parts = {"measure_name": F.substring_index(name, " ", 1), "per_million": name.endswith(_SUFFIXES[True])}
+    return frame.withColumns(parts).drop("series")

@@ -1,117 +1,126 @@
 """Exact quantiles and descriptive statistics of groups of any size.
 
 Spark's `percentile` gathers a whole group in one task. That is done here only when every group is known
-to be small. Otherwise quantiles are found by selection: count the values in slices of each group's
-range, keep the slices that hold a wanted rank, split those again until they are small, and sort only
-them. Counts combine before the shuffle, and most values are never moved.
-
-Functions take a table with non-null `keys` and a non-null `value`. The quantile at level q is
-interpolated linearly at position q * (n - 1) of the n sorted values.
+to be small; otherwise the work goes to `selection`. Either way, the quantile at level q is interpolated
+linearly at position q * (n - 1) of the n sorted values.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.plans.checkpoints import checkpoint, measure
+from placewise.operators.selection import count_slices, fits_one_task, pooled_moments, values_at_ranks
+from placewise.plans.checkpoints import checkpoint
 from placewise.plans.joins import lookup
 
-MAX_SORTED_VALUES = 100_000
-SLICES_PER_DOUBLING = 8
-PARTS_PER_SPLIT = 1024
-
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
 
+@dataclass(frozen=True)
+class Series:
+    """The columns `names` of `frame`, each a series of doubles in which null means no value.
+
+    They stay side by side for as long as possible: grouping one wide row is far cheaper than many narrow.
+    """
+
+    frame: DataFrame
+    names: Sequence[str]
+
+    def unpivot(self, keep: Sequence[str]) -> DataFrame:
+        """One row per value: the columns to `keep`, the name of its `series`, and the `value`."""
+        return self.frame.unpivot(list(keep), list(self.names), "series", "value").dropna(subset="value")
+
+
 def summarize(
-    values: DataFrame,
+    series: Series,
     keys: Sequence[str],
     levels: Mapping[str, float],
     *,
     abs_deviation: bool = False,
     largest_group: int | None = None,
 ) -> DataFrame:
-    """Per group: `n`, `mean`, sample `std`, `min_value`, `max_value` and a column per named level.
+    """Per group and `series` with values: `n`, `mean`, sample `std`, `min_value`, `max_value` and each level.
 
-    `abs_deviation` adds `mean_abs_dev`, the mean distance from the mean. A caller that can bound the
-    size of the groups cheaply passes `largest_group`, which saves counting them.
+    Keys must not be null on rows that have values. `abs_deviation` adds `mean_abs_dev`, the mean distance
+    from the mean. A caller that knows a bound on the groups passes `largest_group` to save counting them.
     """
     if not all(0 <= level <= 1 for level in levels.values()):
         raise ValueError(f"Quantile levels must lie between 0 and 1: {dict(levels)}")
-    if _all_groups_small(values, keys, largest_group):
-        return _summarize_by_sorting(values, keys, levels, abs_deviation)
-    return _summarize_by_selection(values, keys, levels, abs_deviation)
+    if fits_one_task(_largest_group(series, keys) if largest_group is None else largest_group):
+        return _summarize_by_sorting(series, keys, levels, abs_deviation)
+    return _summarize_by_selection(series.unpivot(keys), [*keys, "series"], levels, abs_deviation)
 
 
-def quantiles_at(
-    values: DataFrame, keys: Sequence[str], levels: DataFrame, *, largest_group: int | None = None
-) -> DataFrame:
-    """Quantiles at levels that come from data: the keys, `level` and `quantile`.
+def quantiles_at(series: Series, keys: Sequence[str], levels: DataFrame) -> DataFrame:
+    """Quantiles at levels that come from data: the keys, `series`, `level` and `quantile`.
 
-    `levels` holds distinct rows of `level` and one or more of the keys, which say where it applies.
+    `levels` holds distinct rows of `level` with `series`, some of the keys or both, to say where it applies.
     """
-    shared = [name for name in levels.columns if name != "level"]
-    if _all_groups_small(values, keys, largest_group):
-        groups = lookup(_sorted_groups(values, keys), levels, shared)
-        return groups.select(*keys, "level", _quantile_of_sorted(F.col("level")).alias("quantile"))
-    slices = _first_slices(values, keys)
-    sizes = slices.groupBy(*keys).agg(F.sum("size").alias("n"))
-    return _select_quantiles(values, keys, slices, lookup(sizes, levels, shared))
+    shared, groups = levels.drop("level").columns, [*keys, "series"]
+    if fits_one_task(_largest_group(series, keys)):
+        asked = lookup(_sorted_groups(series, keys), levels, shared)
+        return asked.select(*groups, "level", _quantile_of_sorted("level").alias("quantile"))
+    values = series.unpivot(keys)
+    slices = count_slices(values, groups)
+    sizes = slices.groupBy(*groups).agg(F.sum("size").alias("n"))
+    return _select_quantiles(values, groups, slices, lookup(sizes, levels, shared))
 
 
 def mean_abs_deviation(values: DataFrame, keys: Sequence[str], means: DataFrame | None = None) -> DataFrame:
-    """Per group, `mean_abs_dev`: the mean distance from the group's mean, which `means` may supply."""
+    """Per group, `mean_abs_dev`: the mean distance of `value` from its `mean`, which `means` may supply."""
     means = values.groupBy(*keys).agg(F.avg("value").alias("mean")) if means is None else means
     distance = F.abs(F.col("value") - F.col("mean"))
     return lookup(values, means, keys).groupBy(*keys).agg(F.avg(distance).alias("mean_abs_dev"))
 
 
-def _all_groups_small(values: DataFrame, keys: Sequence[str], largest_group: int | None) -> bool:
-    if largest_group is None:
-        largest_group = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    return largest_group <= MAX_SORTED_VALUES
+def _largest_group(series: Series, keys: Sequence[str]) -> int:
+    """The most rows in a group whose keys are not null. Only the keys are read, so no value is parsed."""
+    is_keyed = " AND ".join(["true", *(f"`{key}` IS NOT NULL" for key in keys)])
+    sizes = series.frame.groupBy(*keys).count().selectExpr(f"IF({is_keyed}, count, 0) AS size")
+    return max((row.size for row in sizes.orderBy(F.desc("size")).take(1)), default=0)
 
 
-def _position(level: Column) -> Column:
-    return level * (F.col("n") - 1)
+def _interpolate(lower: str, upper: str, position: str) -> Column:
+    return F.expr(f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))")
 
 
-def _interpolate(lower: Column, upper: Column, position: Column) -> Column:
-    return lower + (upper - lower) * (position - F.floor(position))
+def _quantile_of_sorted(level: str) -> Column:
+    position = f"{level} * (n - 1)"
+    return _interpolate(f"sorted[floor({position})]", f"sorted[ceil({position})]", position)
 
 
-def _sorted_groups(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Lists do not shrink when combined, so building them before the shuffle would only add a sort.
-    groups = values.repartition(*keys).groupBy(*keys)
-    return groups.agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.sort_array(F.collect_list("value")).alias("sorted"),
-    )
-
-
-def _quantile_of_sorted(level: Column) -> Column:
-    position, ordered = _position(level), F.col("sorted")
-    return _interpolate(ordered[F.floor(position)], ordered[F.ceil(position)], position)
+def _sorted_groups(series: Series, keys: Sequence[str]) -> DataFrame:
+    lists = series.frame.groupBy(*keys).agg(*(F.expr(f"collect_list(`{name}`) AS `{name}`") for name in series.names))
+    groups = Series(lists, series.names).unpivot(keys).where("size(value) > 0")
+    return groups.select(*keys, "series", F.expr("bigint(size(value)) AS n"), F.expr("sort_array(value) AS sorted"))
 
 
 def _summarize_by_sorting(
-    values: DataFrame, keys: Sequence[str], levels: Mapping[str, float], abs_deviation: bool
+    series: Series, keys: Sequence[str], levels: Mapping[str, float], abs_deviation: bool
 ) -> DataFrame:
-    columns = {"min_value": F.expr("sorted[0]"), "max_value": F.expr("sorted[n - 1]")}
-    columns |= {name: _quantile_of_sorted(F.lit(float(level))) for name, level in levels.items()}
+    def total(term: str) -> str:
+        return f"aggregate(sorted, 0D, (total, x) -> total + {term})"
+
+    columns = {
+        "std": F.expr(f"sqrt(try_divide({total('pow(x - mean, 2)')}, n - 1))"),
+        "min_value": F.expr("sorted[0]"),
+        "max_value": F.expr("sorted[n - 1]"),
+        **{name: _quantile_of_sorted(f"{float(level)}D") for name, level in levels.items()},
+    }
     if abs_deviation:
-        columns["mean_abs_dev"] = F.expr("aggregate(sorted, 0D, (total, x) -> total + abs(x - mean)) / n")
-    return _sorted_groups(values, keys).withColumns(columns).drop("sorted")
+        columns["mean_abs_dev"] = F.expr(f"{total('abs(x - mean)')} / n")
+    # Summing distances from the smallest value makes the mean of equal values exact.
+    mean = F.expr(f"sorted[0] + {total('(x - sorted[0])')} / n")
+    return _sorted_groups(series, keys).withColumn("mean", mean).withColumns(columns).drop("sorted")
 
 
 def _summarize_by_selection(
     values: DataFrame, keys: Sequence[str], levels: Mapping[str, float], abs_deviation: bool
 ) -> DataFrame:
-    slices = _first_slices(values, keys)
-    summary = moments = checkpoint(_pooled_moments(slices, keys))
+    slices = count_slices(values, keys)
+    summary = moments = checkpoint(pooled_moments(slices, keys))
     if levels:
         distinct_levels = F.lit(sorted({float(level) for level in levels.values()}))
         wanted = moments.select(*keys, "n", F.explode(distinct_levels).alias("level"))
@@ -123,90 +132,13 @@ def _summarize_by_selection(
     return summary
 
 
-def _first_slice() -> Column:
-    """A slice number that never falls as the value rises. Doubles span about 34,000 such slices."""
-    value = F.col("value")
-    magnitude = F.rint((F.log2(F.abs(value)) + 1100) * SLICES_PER_DOUBLING)
-    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
-
-
-def _extent() -> list[Column]:
-    return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
-
-
-def _first_slices(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    slices = values.groupBy(*keys, _first_slice().alias("slice_0"))
-    return checkpoint(slices.agg(*_extent(), F.avg("value").alias("centre"), F.var_pop("value").alias("variance")))
-
-
-def _pooled_moments(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A group's moments from those of its slices, which saves a pass over the values."""
-    size, group = F.col("size"), Window.partitionBy(*keys)
-    mean = F.sum(size * F.col("centre")).over(group) / F.sum(size).over(group)
-    squares = F.sum(size * (F.col("variance") + (F.col("centre") - F.col("mean")) ** 2))
-    return (
-        slices.withColumn("mean", mean)
-        .groupBy(*keys)
-        .agg(
-            F.sum(size).alias("n"),
-            F.first("mean").alias("mean"),
-            F.sqrt(F.try_divide(squares, F.sum(size) - 1)).alias("std"),
-            F.min("low").alias("min_value"),
-            F.max("high").alias("max_value"),
-        )
-    )
-
-
 def _select_quantiles(values: DataFrame, keys: Sequence[str], slices: DataFrame, wanted: DataFrame) -> DataFrame:
     """Answer `wanted`, rows of keys, `n` and `level`, from the two values around each position."""
-    position = F.col("position")
-    ranks = wanted.select(*keys, "level", _position(F.col("level")).alias("position")).withColumn(
-        "rank", F.explode(F.array(F.floor(position), F.ceil(position)))
-    )
+    positions = wanted.select(*keys, "level", F.expr("level * (n - 1) AS position"))
+    ranks = positions.withColumn("rank", F.explode(F.array(F.floor("position"), F.ceil("position"))))
     return (
-        _values_at_ranks(values, keys, slices, ranks)
+        values_at_ranks(values, keys, slices, ranks)
         .groupBy(*keys, "level", "position")
-        .agg(_interpolate(F.min("value"), F.max("value"), position).alias("quantile"))
+        .agg(_interpolate("min(value)", "max(value)", "position").alias("quantile"))
         .drop("position")
     )
-
-
-def _values_at_ranks(values: DataFrame, keys: Sequence[str], slices: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Add to `ranks` the `value` that stands at `rank`, from 0, in its sorted group.
-
-    A slice is named by its `path`: the keys, then its number at each split. A slice of equal values
-    needs no sort and is answered from its bounds, so splitting ends however many ties there are.
-    """
-    asked = ranks.columns
-    low, high, rank = F.col("low"), F.col("high"), F.col("rank")
-    path = [*keys, "slice_0"]
-    members = values.select(*keys, "value", _first_slice().alias("slice_0"))
-    answers = None
-    while True:
-        located = measure(_locate(ranks, slices, path), fullest=F.max(F.when(low < high, F.col("size"))))
-        tied = located.frame.where(low == high).select(*asked, low.alias("value"))
-        answers = tied if answers is None else answers.unionByName(tied)
-
-        unsettled = located.frame.where(low < high)
-        ranks = unsettled.drop("size", "low", "high")
-        members = lookup(members, unsettled.select(*path, "low", "high").distinct(), path)
-        if (located.figures.fullest or 0) <= MAX_SORTED_VALUES:
-            ordered = members.groupBy(*path).agg(F.sort_array(F.collect_list("value")).alias("sorted"))
-            picked = ranks.join(ordered, path).select(*asked, F.col("sorted")[rank].alias("value"))
-            return answers.unionByName(picked)
-
-        name = f"slice_{len(path) - len(keys)}"
-        part = F.floor((F.col("value") - low) / (high - low) * PARTS_PER_SPLIT)
-        members = checkpoint(members.select(*path, "value", part.alias(name)))
-        path = [*path, name]
-        slices = members.groupBy(*path).agg(*_extent())
-
-
-def _locate(ranks: DataFrame, slices: DataFrame, path: Sequence[str]) -> DataFrame:
-    """Move each rank into the slice that holds it, counting from that slice's first value."""
-    *parent, number = path
-    rank, size, below = F.col("rank"), F.col("size"), F.col("below")
-    so_far = Window.partitionBy(*parent).orderBy(number).rowsBetween(Window.unboundedPreceding, 0)
-    slices = slices.select(*path, "size", "low", "high", (F.sum(size).over(so_far) - size).alias("below"))
-    inside = ranks.join(slices, parent).where((below <= rank) & (rank < below + size))
-    return inside.withColumn("rank", rank - below).drop("below")

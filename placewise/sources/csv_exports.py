@@ -47,7 +47,7 @@ LARGE_TEXT_BYTES = 2**20
 
 _FILE_LAYOUT = ("file_name", "width", "positions")
 _FILE_NAME = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
-_BYTE_ORDER_MARK = "^\N{BYTE ORDER MARK}"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
@@ -76,7 +76,8 @@ class Exports:
 
         Most are parsed by the task that reads them. Only the lines of large ones are dealt out to others.
         """
-        text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), _BYTE_ORDER_MARK, "")
+        text = F.coalesce("csv_text", F.lit(""))
+        text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
         lines = F.array_remove(F.transform(F.split(text, "\n"), _without_carriage_return), "")
         split = files.withColumn("lines", lines).withColumn("header", F.coalesce(_cells(F.get("lines", 0)), F.array()))
 

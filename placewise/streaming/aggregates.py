@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placewise.columns import FEATURES
-from placewise.operators.bands import country_values, with_deviation_band
+from placewise.operators.bands import country_series, with_deviation_band
 from placewise.operators.catalogs import latest_values
 from placewise.sources.merges import upsert
 from placewise.sources.tables import Table
@@ -39,7 +39,7 @@ def track_mean_bands(
     panel: DataFrame, out: str, measure: str = "total_cases", interval: str | None = None
 ) -> StreamingQuery:
     """Keep `mean_bands`: per date, the mean and deviation band of countries' values per million."""
-    per_date = country_values(panel, [measure], per_million=True).groupBy("date")
+    per_date = country_series(panel, [measure], per_million=True).unpivot(["date"]).groupBy("date")
     moments = per_date.agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
 
     def write(changed: DataFrame, _: int) -> None:

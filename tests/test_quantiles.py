@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from placewise.operators import quantiles
-from placewise.operators.quantiles import mean_abs_deviation, quantiles_at, summarize
+from placewise.operators import selection
+from placewise.operators.quantiles import Series, mean_abs_deviation, quantiles_at, summarize
 from placewise.plans.arrays import small_table
 from placewise.queries import statistics
 from tests.building import awkward_folder
@@ -24,24 +24,26 @@ LEVELS = {"lowest": 0, "p25": 0.25, "median": 0.5, "also_median": 0.5, "p999": 0
 @pytest.fixture(params=["sorting", "selection"])
 def values(request, spark, monkeypatch):
     if request.param == "selection":
-        monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", 20)
+        monkeypatch.setattr(selection, "MAX_SORTED_VALUES", 20)
     rows = [(name, float(value)) for name, group in GROUPS.items() for value in group]
-    return small_table(spark, rows, "name string, value double").repartition(4)
+    frame = small_table(spark, [*rows, ("empty", None), (None, None)], "name string, x double").repartition(4)
+    return Series(frame.selectExpr("*", "IF(name = 'even', x, NULL) AS y"), ["x", "y"])
 
 
 def test_summaries_equal_numpy(values):
     expected = []
-    for name, group in GROUPS.items():
-        x = np.array(group)
+    for name, series in [*((name, "x") for name in GROUPS), ("even", "y")]:
+        x = np.array(GROUPS[name])
         moments = len(x), x.mean(), x.std(ddof=1) if len(x) > 1 else None, x.min(), x.max()
-        expected.append((name, *moments, *np.quantile(x, list(LEVELS.values())), np.abs(x - x.mean()).mean()))
+        expected.append((name, series, *moments, *np.quantile(x, list(LEVELS.values())), np.abs(x - x.mean()).mean()))
     assert_same_rows(summarize(values, ["name"], LEVELS, abs_deviation=True), expected)
 
 
 def test_levels_can_differ_between_groups(spark, values):
     asked = [("even", 0.5), ("even", 0.9), ("heavy tail", 0.123), ("mostly ties", 1.0)]
     levels = small_table(spark, [*asked, ("absent", 0.5)], "name string, level double")
-    expected = [(name, level, np.quantile(GROUPS[name], level)) for name, level in asked]
+    expected = [(name, "x", level, np.quantile(GROUPS[name], level)) for name, level in asked]
+    expected += [("even", "y", 0.5, 2.5), ("even", "y", 0.9, 7.9)]
     assert_same_rows(quantiles_at(values, ["name"], levels), expected)
 
 
@@ -57,6 +59,6 @@ def test_a_level_outside_the_unit_range_is_refused(values):
 
 @pytest.mark.parametrize("name", ["all_measures_five_dates", "quantile_bands_per_million", "requested_quantile_lines"])
 def test_queries_give_the_same_rows_when_dates_are_too_large_to_sort(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", 10)
+    monkeypatch.setattr(selection, "MAX_SORTED_VALUES", 10)
     folder = awkward_folder(tmp_path)
     assert_matches_sql(getattr(statistics, name)(spark, folder), name, folder)

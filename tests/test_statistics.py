@@ -131,7 +131,8 @@ def test_unanswerable_box_requests_are_reported_and_the_rest_answered(spark, tmp
 
 def test_sketched_quantiles_are_within_one_percent_in_rank(spark, sample_data):
     crowded = read_panel(spark, sample_data).selectExpr("* EXCEPT (date)", "trunc(date, 'year') AS date")
-    groups = bands.country_values(crowded, MEASURES).toPandas().groupby(["measure_name", "date"])["value"]
+    cells = crowded.toPandas().dropna(subset="continent").melt("date", list(MEASURES), "measure_name")
+    groups = cells[cells.value > 0].groupby(["measure_name", "date"])["value"]
     sketches = bands.sketched_bands(crowded).collect()
     assert len(sketches) == groups.ngroups
     for row in sketches:
