@@ -16,7 +16,7 @@ from placewise.jobs.presets import Presets
 from placewise.jobs.report import build_report
 from placewise.operators.clustering.density import EPS, MIN_SAMPLES
 from placewise.operators.clustering.study import METHODS, Method
-from placewise.queries import clusters, loading, similarity, statistics, streams
+from placewise.queries import clusters, loading, reports, similarity, statistics, streams
 from placewise.session import build_session
 from placewise.sources.datasets import read_panel
 from placewise.sources.tables import load, store
@@ -40,7 +40,7 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the `queries` package, by name."""
     return {
         name: function
-        for module in (loading, statistics, clusters, similarity, streams)
+        for module in (loading, statistics, clusters, similarity, reports, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,7 +1,7 @@
 """How a measure is distributed across places on a day: summaries, histograms and box plots.
 
 Operators take a table of *views*, each naming a `measure_name`, a `date` and whether it is
-`per_million`. Any number of views is answered by one scan, and equal views are computed once.
+`per_million`. Any number of views share the same scans, and equal views are computed once.
 """
 
 from collections.abc import Sequence

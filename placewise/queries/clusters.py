@@ -32,7 +32,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature table for each study date, from that day's reports and standardized within it."""
-    return _dated_points(spark, data_dir).drop("vector")
+    points, _ = _dated_points(spark, data_dir)
+    return points.drop("vector")
 
 
 def feature_table_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,32 +180,33 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_by_study_date(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Four k-means clusters on each study date, to see how the groups change through the epidemic."""
-    points = _dated_points(spark, data_dir)
-    return clustering.kmeans_over_time(points, len(FEATURES), K, out or scratch_folder(spark, "kmeans"))
+    points, dimensions = _dated_points(spark, data_dir)
+    return clustering.kmeans_over_time(points, dimensions, K, out or scratch_folder(spark, "kmeans"))
 
 
 def cluster_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's cluster on consecutive study dates, with cluster numbers matched from date to date."""
-    points = _dated_points(spark, data_dir)
-    centres = over_time.centres_by_date(points, len(FEATURES), K)
-    return over_time.transitions(over_time.assign_by_date(points, len(FEATURES), centres), K)
+    points, dimensions = _dated_points(spark, data_dir)
+    centres = over_time.centres_by_date(points, dimensions, K)
+    return over_time.transitions(over_time.assign_by_date(points, dimensions, centres), K)
 
 
 def inertia_by_study_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elbow chart of each study date, to see whether the number of groups changes over time."""
-    return over_time.inertia_by_date(_dated_points(spark, data_dir), len(FEATURES))
+    return over_time.inertia_by_date(*_dated_points(spark, data_dir))
 
 
 def mixture_by_study_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's membership probabilities in a mixture of four Gaussians fitted to its study date."""
-    assigned = over_time.mixtures_by_date(_dated_points(spark, data_dir), len(FEATURES), K)
+    assigned = over_time.mixtures_by_date(*_dated_points(spark, data_dir), K)
     return assigned.select("date", "location", "iso_code", *FEATURES, "cluster", "memberships")
 
 
 def dbscan_by_study_date(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The numbers of density clusters and outliers on each study date."""
-    points, dates = _dated_points(spark, data_dir), read_study_dates(spark, data_dir)
-    return clustering.dbscan_over_time(points, len(FEATURES), dates, out or scratch_folder(spark, "dbscan"))
+    points, dimensions = _dated_points(spark, data_dir)
+    dates = read_study_dates(spark, data_dir)
+    return clustering.dbscan_over_time(points, dimensions, dates, out or scratch_folder(spark, "dbscan"))
 
 
 def dbscan_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,8 +234,11 @@ def _grouped_places(spark: SparkSession, data_dir: str, names: tuple[str, ...] =
     return features.prepare_features(panel, names, assignment=_groups(spark, data_dir), keep=())
 
 
-def _dated_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.features_by_date(read_panel(spark, data_dir), read_study_dates(spark, data_dir))
+def _dated_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The points of all study dates, and the length of their vectors."""
+    panel = read_panel(spark, data_dir)
+    names = features.available_features(panel, FEATURES)
+    return features.features_by_date(panel, read_study_dates(spark, data_dir), names), len(names)
 
 
 def _study(spark: SparkSession, data_dir: str) -> ClusterStudy:

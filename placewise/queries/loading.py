@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.jobs import ingest, revisions
-from placewise.jobs.presets import Presets
-from placewise.jobs.report import build_report
 from placewise.operators.audits import repeated_keys
 from placewise.operators.revisions import apply_revisions, unrevised
 from placewise.plans.checkpoints import scratch_folder
@@ -67,9 +65,3 @@ def refresh_quantile_bands(
     earlier_panel = apply_revisions(panel, deliveries.where(~is_recent))
     revisions.store_bands(earlier_panel, out)
     return revisions.refresh_bands(earlier_panel, deliveries.where(is_recent), out)
-
-
-def build_static_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store every analysis of the published report as a table, and list the tables with their sizes."""
-    contents = build_report(read_panel(spark, data_dir), Presets(), out or scratch_folder(spark, "report"))
-    return contents.drop("error")

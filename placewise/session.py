@@ -12,9 +12,11 @@ SETTINGS = {
     # Intermediate results are checkpointed: keep them small, and let Spark drop those it has finished with.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM never compiles longer methods, and typing a wide panel generates one.
+    # The JVM never compiles longer methods, and typing CSV exports generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the Python call site of each expression triples the time taken to build a plan.
+    # A report runs hundreds of small stages, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of each expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

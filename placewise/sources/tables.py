@@ -7,7 +7,7 @@ make up the table:
     <table>/data/<write id>/[part=<label>/]*.parquet
     <table>/versions/<number>.json
 
-Nothing is ever deleted; `Table.unused_folders` tells a retention job what it may remove. A table takes
+Nothing is ever deleted; `Table.unused_paths` tells a retention job what it may remove. A table takes
 one writer at a time.
 """
 
@@ -61,10 +61,13 @@ class Table:
         """The plain Parquet folders that hold the current rows."""
         return self._paths(self.version())
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, which may go once no job is running."""
-        used = {folder.split("/")[1] for group in self.version().folders.values() for folder in group}
-        return [f"{self.path}/data/{name}" for name in self._files.list(f"{self.path}/data") if name not in used]
+    def unused_paths(self) -> list[str]:
+        """What superseded or unfinished writes left behind. It may go once no job uses the table."""
+        current = self.version()
+        used = {folder.split("/part=")[0] for group in current.folders.values() for folder in group}
+        used.add(_version_file(current.number))
+        present = [f"{top}/{name}" for top in ("data", "versions") for name in self._files.list(f"{self.path}/{top}")]
+        return [f"{self.path}/{entry}" for entry in present if entry not in used]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not affect the result."""
@@ -140,7 +143,7 @@ class Table:
     ) -> None:
         last_batch = previous.last_batch if batch is None else batch
         version = Version(previous.number + 1, frame.schema.jsonValue(), folders, tag, last_batch)
-        self._files.publish(f"{self.path}/versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        self._files.publish(f"{self.path}/{_version_file(version.number)}", json.dumps(asdict(version)))
 
 
 def store(frame: DataFrame, folder: str, name: str) -> DataFrame:
@@ -155,6 +158,10 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Table(spark, f"{folder}/{name}").read()
 
 
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
 class _FileSystem:
     """Small text files on whichever Hadoop file system holds the table."""
 

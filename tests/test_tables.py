@@ -24,7 +24,7 @@ def test_replacing_leaves_earlier_readers_and_foreign_files_alone(spark, tmp_pat
     stored.replace(earlier.withColumn("name", F.lit("new")))
     assert rows_of(stored.read()) == rows_of(spark.read.parquet(*stored.folders())) == [(1, "new")]
     assert rows_of(earlier) == [(1, "old")]
-    assert stored.unused_folders() == earlier_folders
+    assert stored.unused_paths() == [*earlier_folders, f"{tmp_path}/versions/0000000001.json"]
     assert (tmp_path / "notes.txt").exists()
 
 
