@@ -26,14 +26,19 @@ from placewise.streaming.runner import stream_table
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, query in ready_made_queries().items():
             print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("placewise").setLevel(logging.INFO)
-    options.run(build_session(options.master), options).show(truncate=80)
+    try:
+        _check_parameters(options)
+    except (OSError, TypeError, ValueError) as fault:
+        parser.error(str(fault))
+    options.run(build_session(options.master, dict(options.conf)), options).show(truncate=80)
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -46,6 +51,21 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _check_parameters(options: argparse.Namespace) -> None:
+    """Build the objects that validate a job's parameters, so that a mistake is reported before Spark starts."""
+    if options.command == "cluster":
+        options.method = Method(options.method, options.k, options.eps, options.min_samples)
+    if options.command == "report":
+        options.presets = Presets.from_json(options.presets.read_text(encoding="utf-8") if options.presets else "{}")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = ready_made_queries()[options.name]
     writes_tables = "out" in inspect.signature(query).parameters
@@ -58,13 +78,11 @@ def _start_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    presets = Presets.from_json(options.presets.read_text(encoding="utf-8")) if options.presets else Presets()
-    return build_report(read_panel(spark, options.data), presets, options.out)
+    return build_report(read_panel(spark, options.data), options.presets, options.out)
 
 
 def _cluster(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    method = Method(options.method, options.k, options.eps, options.min_samples)
-    cluster_report(read_panel(spark, options.data), method, options.out, options.features, options.date)
+    cluster_report(read_panel(spark, options.data), options.method, options.out, options.features, options.date)
     return load(spark, options.out, "profiles").select("cluster", "label", "members").orderBy("cluster")
 
 
@@ -81,6 +99,7 @@ def _watch_revisions(spark: SparkSession, options: argparse.Namespace) -> DataFr
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="placewise", description="Analyse place-by-date epidemic panels on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made queries")
 

@@ -65,6 +65,13 @@ def test_the_command_line_lists_every_query_with_its_purpose(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(cli.ready_made_queries())
 
 
+def test_the_command_line_explains_an_invalid_parameter_and_writes_nothing(out, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["cluster", "dbscan", "--k", "3", "--data", "nowhere", "--out", out])
+    assert "takes no k" in capsys.readouterr().err
+    assert not Path(out).exists()
+
+
 @pytest.mark.parametrize("method, kind", [(Method("kmeans"), Centres), (Method("gmm", 3), Mixture)])
 def test_a_cluster_report_stores_all_it_takes_to_assign_places_again(spark, out, method, kind):
     panel = panel_of(spark, [*REPORTS, report("incomplete", None, human_development_index=0.5)])
