@@ -16,7 +16,8 @@ def ingest_exports(
 ) -> StreamingQuery:
     """Append each arriving export's typed rows to `panel` and its broken records to `rejected_records`.
 
-    `path` is a folder that receives CSV files, or a `.parquet` table of whole exports.
+    `path` is a folder that receives CSV files, or a `.parquet` table of whole exports. The stream knows
+    only the files that it loaded itself, so `out` must not hold a batch load of the same files.
     """
     if is_archive(path):
         arrivals = stream_table(spark, path, "file_name string, csv_text string", files_per_batch)
