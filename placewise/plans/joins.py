@@ -29,7 +29,7 @@ def lookup(
         dimension = measure(dimension)
     if dimension.size_in_bytes <= BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension.frame), list(keys), how)
-    return _salted_join(facts, dimension.frame, keys, how)
+    return salted_join(facts, dimension.frame, keys, how)
 
 
 def bounded(dimension: DataFrame, max_rows: int, row_bytes: int = SHORT_ROW_BYTES) -> DataFrame | Measured:
@@ -38,13 +38,20 @@ def bounded(dimension: DataFrame, max_rows: int, row_bytes: int = SHORT_ROW_BYTE
     return Measured(dimension, max_rows, size) if size <= BROADCAST_BYTES else dimension
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", counts: str | None = None
+) -> DataFrame:
+    """Join by a shuffle that spreads each hot key of `facts` over as many tasks as its rows call for.
+
+    If a column of the dimension already counts each key's facts, naming it in `counts` saves a pass over them.
+    """
     # Keys are compared by hash, so that a hot null key is spread too. A key beyond the hottest
     # MAX_HOT_KEYS is joined whole and unsalted; it holds less than 1 / MAX_HOT_KEYS of the rows.
     key_hash = F.xxhash64(*keys)
+    counted, rows = (dimension.where(F.col(counts) > ROWS_PER_SALT), F.sum(counts)) if counts else (facts, F.count("*"))
     hot_keys = (
-        facts.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        counted.groupBy(key_hash.alias("_key"))
+        .agg(F.ceil(rows / ROWS_PER_SALT).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key")
         .limit(MAX_HOT_KEYS)
