@@ -129,7 +129,8 @@ def _copies(suspects: DataFrame, rivals: Sequence[DataFrame]) -> DataFrame:
         contenders = contenders.unionByName(stored, allowMissingColumns=True)
     keep_id = F.coalesce(F.max("stored_id"), F.max("doc_id"))
     groups = checkpoint(contenders.groupBy("text").agg(keep_id.alias("keep_id"), F.count("doc_id").alias("rows")))
-    return salted_join(suspects, groups, ["text"], counts="rows").where("doc_id != keep_id").select("doc_id", "keep_id")
+    members = salted_join(suspects, groups, ["text"], counts="rows")
+    return members.where("doc_id != keep_id").select("doc_id", "keep_id").distinct()
 
 
 def _key(sha256: Column) -> Column:
