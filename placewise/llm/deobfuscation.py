@@ -24,7 +24,7 @@ LEET = {
     "!": "il", "$": "s", "+": "t", "@": "a", "|": "il", "€": "e",
 }
 # Signs put between the letters of a word, the last five of them invisible.
-SPACERS = " *,-./_~·­​‌‍⁠"
+SPACERS = " *,-./_~·\u00ad\u200b\u200c\u200d\u2060"
 
 # What the channel charges, in nats.
 LEET_AS_LETTER = 1.0

@@ -5,17 +5,28 @@ from pyspark.sql import functions as F
 
 from placewise.llm.corpus import in_fold
 from placewise.llm.exact_dedup import exact_duplicates
+from placewise.llm.html_extraction import extract_main_text, fit_extractor, label_by_layout
+from placewise.llm.language import fit_languages, identify_languages
 from placewise.llm.near_dedup import near_duplicates
 from placewise.llm.packing import pack
+from placewise.llm.piece_sampling import sample_pieces
 from placewise.llm.sharding import assign_shards
 from placewise.llm.substring_dedup import remove_repeated_passages
 from placewise.llm.tokens import token_pieces, tokenizer_file
+from placewise.llm.top_k import top_k
 from placewise.llm.toxicity import fit_toxicity, score_toxicity
 from placewise.sources.datasets import read_table
 
 SEQUENCE_LENGTH = 4096
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, and its spans. A quarter of the documents is held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
@@ -55,6 +66,13 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and other boilerplate."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_extractor(label_by_layout(pages)))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates: five-word shingles, linked at a similarity of 0.75 or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
@@ -66,3 +84,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products with all other embeddings, for every embedding whose id 50 divides."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducibly sampled SentencePiece encoding of each document, checked by decoding it."""
+    return sample_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
