@@ -8,7 +8,7 @@ import json
 from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -47,12 +47,14 @@ def nearest_centre(vector: str, centres: str, dimensions: int) -> Column:
     return F.expr(f"array_min(transform({centres}, (centre, index) -> {measured}))")
 
 
-def uniform_draw(vector: str, *salts: Column) -> Column:
-    """A number in [0, 1) fixed by the vector and the salts, for samples that survive retries.
+def point_identity(points: DataFrame) -> Column:
+    """A hash of a point's names and raw values. Unlike its z-scores, they carry no rounding noise from run to run."""
+    return F.xxhash64(*(name for name in points.columns if name != "vector" and not name.startswith("z_")))
 
-    The vector is hashed in single precision, so that rounding noise between runs draws the same sample.
-    """
-    return F.pmod(F.xxhash64(F.col(vector).cast("array<float>"), *salts), F.lit(2**52)) / float(2**52)
+
+def uniform_draw(*keys: Column) -> Column:
+    """A number in [0, 1) that the keys fix, for draws that survive retries."""
+    return F.pmod(F.xxhash64(*keys), F.lit(2**52)) / float(2**52)
 
 
 def _squared_distance(a: str, b: str, dimensions: int) -> str:

@@ -1,76 +1,55 @@
 """Points prepared for fitting: each pass over them serves any number of models at once."""
 
-from collections.abc import Callable, Collection, Iterator, Mapping
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewise.functions.vectors import squared_distance, uniform_draw
-from placewise.plans.arrays import small_table, to_matrix
+from placewise.functions.vectors import point_identity, uniform_draw
+from placewise.plans.arrays import from_matrix, nearest_rows, to_matrix
 from placewise.plans.checkpoints import checkpoint
-from placewise.plans.parallel import task_count
+from placewise.plans.parallel import once
 
 MAX_COHORTS = 2_000
 MAX_PARTIALS_COLLECTED = 10_000
-SAMPLE_SIZE = 4_096
-SAMPLES_PER_TASK = 32
+ANCHORS = 512
+ANCHOR_ROUNDS = 4
 
 Kernel = Callable[[Any, np.ndarray, np.ndarray], np.ndarray]
 
 
-@dataclass(frozen=True)
-class Cohort:
-    """The size of a cohort, its mean and its points' mean squared distance from that."""
-
-    count: int
-    mean: list[float]
-    variance: float
-
-
 @dataclass(frozen=True)
 class Cloud:
-    """Checkpointed sites (`cohort`, `vector`, `weight`) and a summary of each cohort."""
+    """Checkpointed sites (`cohort`, `vector`, `weight`, `identity`), and the number of points in each cohort."""
 
     sites: DataFrame
     dimensions: int
     partitions: int
-    cohorts: Mapping[int, Cohort]
+    cohorts: Mapping[int, int]
 
     @classmethod
     def of(cls, points: DataFrame, dimensions: int, cohort: Column | int = 0) -> "Cloud":
         """Prepare `points`, split into cohorts by an integer column if one is given."""
         grouped = points.groupBy(F.lit(cohort).alias("cohort"), "vector")
-        sites = checkpoint(grouped.agg(F.count("*").cast("double").alias("weight")))
-        axes = [f"vector[{axis}]" for axis in range(dimensions)]
+        weight, identity = F.count("*").cast("double").alias("weight"), F.min(point_identity(points)).alias("identity")
+        sites = checkpoint(grouped.agg(weight, identity).sortWithinPartitions("cohort"))
         summaries = (
             sites.withColumn("partition", F.spark_partition_id())
             .groupBy("cohort")
-            .agg(
-                F.max("partition").alias("last_partition"),
-                F.sum("weight").alias("n"),
-                F.expr(f"array({', '.join(f'sum(weight * {x})' for x in axes)}) AS sums"),
-                F.expr(f"sum(weight * ({' + '.join(f'{x} * {x}' for x in axes)})) AS squares"),
-            )
+            .agg(F.max("partition").alias("last_partition"), F.sum("weight").alias("n"))
             .orderBy("cohort")
             .take(MAX_COHORTS + 1)
         )
         if len(summaries) > MAX_COHORTS:
             raise ValueError(f"One fit holds models for at most {MAX_COHORTS} cohorts; fit them in batches.")
-        cohorts = {}
-        for row in summaries:
-            mean = np.array(row.sums) / row.n
-            cohorts[row.cohort] = Cohort(int(row.n), mean.tolist(), max(float(row.squares / row.n - mean @ mean), 0.0))
         partitions = max((row.last_partition + 1 for row in summaries), default=0)
-        return cls(sites, dimensions, partitions, cohorts)
-
-    def only(self, cohorts: Collection[int]) -> "Cloud":
-        """The same cloud, sampling none but the given cohorts."""
-        return replace(self, cohorts={number: self.cohorts[number] for number in cohorts})
+        return cls(sites, dimensions, partitions, {row.cohort: int(row.n) for row in summaries})
 
     def total(self, kernel: Kernel, models: Mapping[tuple, Any]) -> dict[tuple, np.ndarray]:
         """For each model, the sum of `kernel(model, vectors, weights)` over all sites of its cohort.
@@ -81,67 +60,77 @@ class Cloud:
         task = partial(_partial_totals, kernel=kernel, models=[(key[0], models[key]) for key in keys])
         partials = self.sites.mapInArrow(task, "model int, totals array<double>")
         if self.partitions * len(keys) > MAX_PARTIALS_COLLECTED:
-            partials = (
-                partials.select("model", F.posexplode("totals"))
-                .groupBy("model", "pos")
-                .agg(F.sum("col").alias("total"))
-                .groupBy("model")
-                .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"])
-            )
+            partials = sum_arrays(partials, "totals")
         totals: dict[tuple, np.ndarray] = {}
         for model, numbers in partials.collect():
             totals[keys[model]] = totals.get(keys[model], 0) + np.array(numbers)
         return totals
 
-    def on_samples(self, count: int, seed: int, work: Callable[..., np.ndarray]) -> dict[tuple[int, int], np.ndarray]:
-        """Run `work(cohort, number, vectors, weights)` on `count` small samples of each cohort.
+    @once
+    def anchors(self, count: int, seed: int) -> dict[int, np.ndarray]:
+        """Up to `count` sites of each cohort, one of which is near to any point of it.
 
-        This is how starting points are found; models are then fitted on all points. Sites far from the
-        mean are drawn more often and weighted down accordingly, so rare outliers are not missed (Bachem,
-        Lucic and Krause, "Scalable k-means clustering via lightweight coresets", 2018).
+        Each round draws sites in proportion to their squared distance from those drawn before, so that neither a
+        lone outlier nor a tight crowd is missed (Bahmani et al., "Scalable k-means++", 2012).
         """
-        spark = self.sites.sparkSession
-        summaries = small_table(
-            spark,
-            [(number, cohort.count, cohort.mean, cohort.variance) for number, cohort in self.cohorts.items()],
-            "cohort int, count bigint, mean array<double>, variance double",
-        )
-        vector, weight, chance = F.col("vector"), F.col("weight"), F.col("chance")
-        remoteness = F.try_divide(squared_distance("vector", "mean", self.dimensions), F.col("variance"))
-        expected = SAMPLE_SIZE * weight / F.col("count") * (1 + F.coalesce(remoteness, F.lit(1.0))) / 2
-        samples = (
-            self.sites.join(F.broadcast(summaries), "cohort")
-            .select("cohort", vector, weight, F.least(expected, F.lit(1.0)).alias("chance"))
-            .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-            .where(uniform_draw("vector", F.col("number"), F.lit(seed)) < chance)
-            .select("cohort", "number", vector, (weight / chance).alias("weight"))
-            .repartition(task_count(spark, count * len(self.cohorts), SAMPLES_PER_TASK), "cohort", "number")
-        )
+        anchors, each_round = {}, -(-count // ANCHOR_ROUNDS)
+        for number in range(ANCHOR_ROUNDS):
+            sites = self.sites.withColumn("draw", uniform_draw(F.col("identity"), F.lit(number), F.lit(seed)))
+            task = partial(_first_drawn, anchors=dict(anchors), count=each_round)
+            drawn = sites.mapInArrow(task, "cohort int, wait double, vector array<double>")
+            if self.partitions * len(self.cohorts) * each_round > MAX_PARTIALS_COLLECTED:
+                turn = F.row_number().over(Window.partitionBy("cohort").orderBy("wait"))
+                drawn = drawn.withColumn("turn", turn).where(F.col("turn") <= each_round).drop("turn")
+            winners = defaultdict(list)
+            for cohort, _, vector in sorted(drawn.collect()):
+                winners[cohort].append(vector)
+            for cohort, vectors in winners.items():
+                anchors[cohort] = np.array([*anchors.get(cohort, []), *vectors[:each_round]])
+        return anchors
+
+
+def by_cohort(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Batches of sites, cut wherever the cohort changes."""
+    for batch in filter(len, batches):
+        cohorts = batch["cohort"].to_numpy()
+        firsts = [0, *(np.flatnonzero(cohorts[1:] != cohorts[:-1]) + 1).tolist()]
+        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+            yield int(cohorts[first]), batch[first:end]
 
-        def run(sample: pa.Table) -> pa.Table:
-            cohort, number = sample["cohort"][0].as_py(), sample["number"][0].as_py()
-            vectors = to_matrix(sample["vector"])
-            order = np.lexsort(vectors.T)
-            result = work(cohort, number, np.asfortranarray(vectors[order]), sample["weight"].to_numpy()[order])
-            return pa.table({"cohort": [cohort], "number": [number], "result": [result.ravel()]})
 
-        schema = "cohort bigint, number bigint, result array<double>"
-        results = samples.groupBy("cohort", "number").applyInArrow(run, schema)
-        return {(cohort, number): np.array(result) for cohort, number, result in sorted(results.collect())}
+def sum_arrays(frame: DataFrame, name: str) -> DataFrame:
+    """Add up the array column `name`, element by element, over the rows that agree in all other columns."""
+    keys = frame.drop(name).columns
+    sums = frame.select(*keys, F.posexplode(name)).groupBy(*keys, "pos").agg(F.sum("col").alias("total"))
+    return sums.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias(name))
 
 
 def _partial_totals(
     batches: Iterator[pa.RecordBatch], kernel: Kernel, models: list[tuple[int, Any]]
 ) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in filter(len, batches):
-        cohorts, vectors, weights = batch["cohort"].to_numpy(), to_matrix(batch["vector"]), batch["weight"].to_numpy()
-        members = {
-            cohort: (np.asfortranarray(vectors[cohorts == cohort]), weights[cohorts == cohort])
-            for cohort in np.unique(cohorts).tolist()
-        }
-        for index, (cohort, model) in enumerate(models):
-            if cohort in members:
-                totals[index] = totals.get(index, 0) + kernel(model, *members[cohort])
+    models_of, totals = defaultdict(list), {}
+    for index, (cohort, model) in enumerate(models):
+        models_of[cohort].append((index, model))
+    for cohort, sites in by_cohort(batches):
+        vectors, weights = np.asfortranarray(to_matrix(sites["vector"])), sites["weight"].to_numpy()
+        for index, model in models_of[cohort]:
+            totals[index] = totals.get(index, 0) + kernel(model, vectors, weights)
     if totals:
         yield pa.record_batch({"model": pa.array(totals.keys(), pa.int32()), "totals": list(totals.values())})
+
+
+def _first_drawn(
+    batches: Iterator[pa.RecordBatch], anchors: Mapping[int, np.ndarray], count: int
+) -> Iterator[pa.RecordBatch]:
+    """Each cohort's `count` sites with the shortest random `wait`, which a site's pull shortens in proportion."""
+    leaders: dict[int, pa.RecordBatch] = {}
+    for cohort, sites in by_cohort(batches):
+        vectors, pull = to_matrix(sites["vector"]), sites["weight"].to_numpy()
+        if cohort in anchors:
+            pull = pull * nearest_rows(vectors, anchors[cohort])[1]
+        rows = np.flatnonzero(pull > 0)
+        waits = -np.log1p(-sites["draw"].to_numpy()[rows]) / pull[rows]
+        columns = {"cohort": sites["cohort"].take(rows), "wait": waits, "vector": from_matrix(vectors[rows])}
+        entrants = pa.record_batch(columns)
+        leaders[cohort] = pa.concat_batches([entrants, leaders.get(cohort, entrants[:0])]).sort_by("wait")[:count]
+    yield from leaders.values()

@@ -1,27 +1,32 @@
-"""K-means with many starts, for many values of k and many cohorts, in a handful of passes.
+"""K-means with many starts, for many values of k and many cohorts, in shared passes over all points.
 
 MLlib fits one model per job and has no restarts or chosen start. A sweep over k with ten starts each
-would cost it thousands of passes. Here each start is seeded on a small sample of its own, one pass over
-all points scores every start, and Lloyd's iterations on all points then refine the best ones together.
+would cost it thousands of passes. Here all starts are seeded by k-means|| from one set of anchors. Each
+pass then takes every start one Lloyd iteration further, and starts are compared once they have settled.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions.vectors import constant, nearest_centre, squared_distance, vectors_sql
-from placewise.operators.clustering.cloud import Cloud
-from placewise.plans.arrays import small_table
+from placewise.operators.clustering.cloud import ANCHORS, Cloud
+from placewise.plans.arrays import nearest_rows, small_table
+
+log = logging.getLogger(__name__)
 
 MAX_CLUSTERS = 10_000
 MAX_PASSES = 300
 SEED = 42
 STARTS = 15
-TOLERANCE = 0.002
+
+# A fit has settled when moving its centres to their means would save no more than this share of its inertia.
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -77,58 +82,80 @@ class Centres:
 class Fit:
     """What a pass found when it assigned all points to `centres`.
 
-    `means` are the centres for the next pass; an empty cluster keeps its centre. `moved` is the share of
-    points that changed cluster since the pass before.
+    `means` are the centres for the next pass; an empty cluster keeps its centre.
     """
 
     centres: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
     inertia: float
-    moved: float
+
+    @classmethod
+    def of(cls, centres: np.ndarray, totals: np.ndarray) -> "Fit":
+        """Read the sum of `_assignment_totals` over all points."""
+        offsets, sizes = np.hsplit(totals[1:].reshape(len(centres), -1), [-1])
+        return cls(centres, centres + offsets / np.maximum(sizes, 1), sizes.ravel(), float(totals[0]))
 
     def has_settled(self, tolerance: float) -> bool:
         """Whether another pass would change little or nothing."""
-        return self.moved <= tolerance or np.allclose(self.centres, self.means, rtol=1e-13, atol=1e-13)
+        shifts = np.square(self.means - self.centres).sum(axis=1)
+        return shifts @ self.sizes <= tolerance * self.inertia and not shifts[self.sizes == 0].any()
+
+    def reseeded(self, sites: np.ndarray) -> "Fit":
+        """The same fit, but each empty cluster moves next to the one of `sites` farthest from all centres."""
+        means = self.means.copy()
+        for empty in np.flatnonzero(self.sizes == 0):
+            gaps = centre_distances(sites, means).min(axis=0)
+            if gaps.any():
+                means[empty] = sites[gaps.argmax()]
+        return replace(self, means=means)
 
 
 def fit_kmeans(
-    cloud: Cloud, ks: Sequence[int], *, starts: int = STARTS, seed: int = SEED, tolerance: float = TOLERANCE
+    cloud: Cloud,
+    ks: Sequence[int] | Mapping[int, Sequence[int]],
+    *,
+    starts: int = STARTS,
+    seed: int = SEED,
+    tolerance: float = TOLERANCE,
 ) -> dict[tuple[int, int], Fit]:
-    """The best of `starts` fits for each cohort and each k, keyed by both.
+    """The best of `starts` fits for each cohort and each k, keyed by both. `ks` may be given by cohort.
 
-    A cohort with fewer than k points gets no fit. Refinement ends when no more than the share
-    `tolerance` of the points changes cluster in a pass.
+    A cohort with fewer than k points gets no fit. The `centres` returned are the winner's last means,
+    and `inertia` and `sizes` are theirs.
     """
-    ks = list(ks)
-    if starts < 1 or not all(1 <= k <= MAX_CLUSTERS for k in ks):
+    wanted = ks if isinstance(ks, Mapping) else dict.fromkeys(cloud.cohorts, ks)
+    if starts < 1 or not all(1 <= k <= MAX_CLUSTERS for own in wanted.values() for k in own):
         raise ValueError(f"K-means needs at least one start and k from 1 to {MAX_CLUSTERS}.")
-    if not ks or not cloud.cohorts:
+    keys = [(cohort, k) for cohort, own in wanted.items() for k in own if k <= cloud.cohorts[cohort]]
+    if not keys:
         return {}
-    candidates = {}
-    for (cohort, start), flat in cloud.on_samples(starts, seed, partial(_seed_centres, ks=ks, seed=seed)).items():
-        for k, centres in zip(ks, np.split(flat.reshape(-1, cloud.dimensions), np.cumsum(ks))):
-            if k <= cloud.cohorts[cohort].count:
-                candidates[cohort, k, start] = (centres, None)
+    anchors = cloud.anchors(max(ANCHORS, *(4 * k for _, k in keys)), seed)
+    seeds = _seeds(cloud, anchors, keys, starts, seed)
+
     best: dict[tuple, Fit] = {}
-    for (cohort, k, _), fit in _lloyd_pass(cloud, candidates).items():
+    for (cohort, k, _), fit in _iterate(cloud, seeds, tolerance, MAX_PASSES, anchors).items():
         # The margin keeps rounding noise from deciding between equally good starts.
         if (cohort, k) not in best or fit.inertia < best[cohort, k].inertia * (1 - 1e-9):
             best[cohort, k] = fit
-    return _refine(cloud, best, tolerance, MAX_PASSES - 1)
+    return _lloyd_pass(cloud, {key: fit.means for key, fit in best.items()})
 
 
 def refit_from(points: DataFrame, start: Centres, max_passes: int = MAX_PASSES) -> DataFrame:
     """Run Lloyd's iterations from `start` until no point moves, keeping the centres' numbers.
 
-    Adds each point's last `cluster` and its `distance` to that cluster's final centre. Without centres
-    there is nothing to fit, and no rows are returned.
+    Adds each point's last `cluster` and its `distance` to that cluster's final centre. An empty cluster
+    stays where it is. Without centres there is nothing to fit, and no rows are returned.
     """
     final = last = start
     if start.numbers:
-        cloud = Cloud.of(points, start.vectors.shape[1])
-        for fit in _refine(cloud, _lloyd_pass(cloud, {(0,): (start.vectors, None)}), 0.0, max_passes - 1).values():
-            last, final = Centres(start.numbers, fit.centres), Centres(start.numbers, fit.means)
+        cloud, previous = Cloud.of(points, start.vectors.shape[1]), None
+        for _ in range(max_passes * len(cloud.cohorts)):
+            totals = cloud.total(_totals_and_moves, {(0,): (final.vectors, previous)})[0,]
+            last, final = final, Centres(start.numbers, Fit.of(final.vectors, totals[:-1]).means)
+            if not totals[-1]:
+                break
+            previous = last.vectors
     assigned = last.assign(points if start.numbers else points.limit(0))
     return assigned.withColumn("distance", final.distance())
 
@@ -138,79 +165,93 @@ def in_ascending_order(centres: np.ndarray) -> np.ndarray:
     return centres[np.lexsort(centres.T[::-1])]
 
 
-def _refine(cloud: Cloud, fits: Mapping[tuple, Fit], tolerance: float, max_passes: int) -> dict[tuple, Fit]:
-    fits = dict(fits)
+def centre_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, a row per centre, summed in the order `nearest_centre` uses so that ties agree."""
+    total = np.zeros((len(centres), len(vectors)))
+    for axis in range(vectors.shape[1]):
+        gap = vectors[:, axis] - centres[:, axis, None]
+        total += np.square(gap, out=gap)
+    return total
+
+
+def _iterate(
+    cloud: Cloud,
+    moving: Mapping[tuple, np.ndarray],
+    tolerance: float,
+    max_passes: int,
+    anchors: Mapping[int, np.ndarray],
+) -> dict[tuple, Fit]:
+    """Lloyd's iterations on all points from each of the given centres, until each has settled."""
+    fits: dict[tuple, Fit] = {}
     for _ in range(max_passes):
-        moving = {key: (fit.means, fit.centres) for key, fit in fits.items() if not fit.has_settled(tolerance)}
+        fits |= {key: fit.reseeded(anchors[key[0]]) for key, fit in _lloyd_pass(cloud, moving).items()}
+        moving = {key: fits[key].means for key in moving if not fits[key].has_settled(tolerance)}
         if not moving:
-            break
-        fits |= _lloyd_pass(cloud, moving)
+            return fits
+    log.warning("%d k-means starts had not settled after %d passes", len(moving), max_passes)
     return fits
 
 
-def _lloyd_pass(cloud: Cloud, models: Mapping[tuple, tuple]) -> dict[tuple, Fit]:
-    """One pass over all points for models given as (centres, the previous pass's centres or None)."""
-    fits = {}
-    for key, totals in sorted(cloud.total(_assignment_totals, models).items()):
-        centres = models[key][0]
-        inertia, moved, sums = totals[0], totals[1], totals[2:].reshape(len(centres), -1)
-        sizes = sums[:, -1]
-        fits[key] = Fit(centres, _means(sums, centres), sizes, float(inertia), float(moved / sizes.sum()))
-    return fits
+def _lloyd_pass(cloud: Cloud, centres: Mapping[tuple, np.ndarray]) -> dict[tuple, Fit]:
+    totals = cloud.total(_assignment_totals, centres)
+    return {key: Fit.of(centres[key], totals[key]) for key in centres}
 
 
-def _assignment_totals(model: tuple, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    centres, previous = model
-    distances = _distances(vectors, centres)
-    labels = distances.argmin(axis=0)
-    moved = weights if previous is None else weights[labels != _distances(vectors, previous).argmin(axis=0)]
-    sums = _cluster_sums(vectors, weights, labels, len(centres))
-    return np.concatenate([[distances.min(axis=0) @ weights, moved.sum()], sums.ravel()])
+def _assignment_totals(centres: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return _cluster_totals(centres, centre_distances(vectors, centres).argmin(axis=0), vectors, weights)
 
 
-def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, a row per centre, summed in the order `nearest_centre` uses so that ties agree."""
-    total = np.zeros((len(centres), len(vectors)))
-    for axis in range(vectors.shape[1]):
-        gap = vectors[:, axis] - centres[:, axis, None]
-        total += np.square(gap, out=gap)
-    return total
+def _anchor_totals(anchors: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return _cluster_totals(anchors, nearest_rows(vectors, anchors)[0], vectors, weights)
 
 
-def _cluster_sums(vectors: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    """Per cluster, the weighted sum of each coordinate and then the total weight."""
-    return np.stack([np.bincount(labels, terms, k) for terms in (*(vectors.T * weights), weights)], axis=1)
+def _totals_and_moves(model: tuple, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """`_assignment_totals`, and then the number of sites that the previous centres, if any, placed otherwise."""
+    centres, previous = model
+    labels = centre_distances(vectors, centres).argmin(axis=0)
+    before = -1 if previous is None else centre_distances(vectors, previous).argmin(axis=0)
+    return np.append(_cluster_totals(centres, labels, vectors, weights), np.count_nonzero(labels != before))
+
 
+def _cluster_totals(centres: np.ndarray, labels: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The inertia; then per cluster the summed offsets from its centre, which do not cancel, and its size."""
+    offsets = vectors.T - centres.T.take(labels, axis=1)
+    sums = np.stack([np.bincount(labels, terms, len(centres)) for terms in (*(offsets * weights), weights)], axis=1)
+    return np.append(np.square(offsets).sum(axis=0) @ weights, sums)
 
-def _means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    sizes = sums[:, -1:]
-    return np.divide(sums[:, :-1], sizes, out=centres.astype(float), where=sizes > 0)
 
+def _seeds(
+    cloud: Cloud, anchors: Mapping[int, np.ndarray], keys: Sequence[tuple[int, int]], starts: int, seed: int
+) -> dict[tuple, np.ndarray]:
+    """Initial centres by cohort, k and start: the anchors, weighted by the points around them, reclustered.
 
-def _seed_centres(
-    _cohort: int, start: int, vectors: np.ndarray, weights: np.ndarray, ks: Sequence[int], seed: int
-) -> np.ndarray:
-    """For each k in turn, centres that are a local optimum on one start's sample."""
-    seeded = []
-    for k in ks:
+    Starts that arrive at the same centres would share every later step, so only the first is kept.
+    """
+    around = cloud.total(_anchor_totals, {(cohort,): anchors[cohort] for cohort, _ in keys})
+    regions = {cohort: Fit.of(anchors[cohort], totals) for (cohort,), totals in around.items()}
+    distinct = {}
+    for (cohort, k), start in product(keys, range(starts)):
+        vectors, weights = np.asfortranarray(regions[cohort].means), regions[cohort].sizes
         centres = _plus_plus(vectors, weights, k, np.random.default_rng([seed, start, k]))
         for _ in range(MAX_PASSES):
-            labels = _distances(vectors, centres).argmin(axis=0)
-            previous, centres = centres, _means(_cluster_sums(vectors, weights, labels, k), centres)
-            if np.array_equal(previous, centres):
+            fit = Fit.of(centres, _assignment_totals(centres, vectors, weights))
+            centres = fit.means
+            if fit.has_settled(TOLERANCE):
                 break
-        seeded.append(centres)
-    return np.concatenate(seeded)
+        centres = in_ascending_order(centres)
+        partition = centre_distances(vectors, centres).argmin(axis=0).tobytes()
+        distinct.setdefault((cohort, k, partition), ((cohort, k, start), centres))
+    return dict(distinct.values())
 
 
 def _plus_plus(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few far-flung draws per centre."""
     chosen = [random.choice(len(vectors), p=weights / weights.sum())]
-    closest = _distances(vectors, vectors[chosen])[0]
+    closest = centre_distances(vectors, vectors[chosen])[0]
     while len(chosen) < k:
-        pull = closest * weights if closest.any() else weights
+        pull = closest * weights if closest @ weights else weights
         draws = random.choice(len(vectors), size=2 + int(np.log(k)), p=pull / pull.sum())
-        outcomes = np.minimum(closest, _distances(vectors, vectors[draws]))
+        outcomes = np.minimum(closest, centre_distances(vectors, vectors[draws]))
         best = (outcomes @ weights).argmin()
         chosen.append(draws[best])
         closest = outcomes[best]

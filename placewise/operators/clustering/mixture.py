@@ -6,9 +6,8 @@ variance.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.operators.clustering.cloud import Cloud
-from placewise.operators.clustering.kmeans import SEED
 from placewise.plans.arrays import from_matrix, small_table, to_matrix
 
 log = logging.getLogger(__name__)
@@ -74,42 +72,37 @@ class Mixture:
 
 
 def assign_memberships(points: DataFrame, mixtures: Mapping[int, Mixture], cohort: Column) -> DataFrame:
-    """`Mixture.assign` for several cohorts at once. Each needs a mixture, and all have equally many components."""
+    """`Mixture.assign` for several cohorts at once. Each needs a mixture; smaller ones are padded with zeros."""
     k = max((len(mixture.weights) for mixture in mixtures.values()), default=0)
 
     @F.arrow_udf("array<double>")
     def posterior(cohorts: pa.Array, vectors: pa.Array) -> pa.Array:
-        cohorts, vectors, memberships = cohorts.to_numpy(), to_matrix(vectors), np.empty((len(vectors), k))
+        cohorts, vectors, memberships = cohorts.to_numpy(), to_matrix(vectors), np.zeros((len(vectors), k))
         for number in np.unique(cohorts).tolist():
-            memberships[cohorts == number] = mixtures[number].posterior(vectors[cohorts == number])[0]
+            rows, mixture = cohorts == number, mixtures[number]
+            memberships[rows, : len(mixture.weights)] = mixture.posterior(vectors[rows])[0]
         return from_matrix(memberships)
 
     likeliest = F.expr("int(array_position(memberships, array_max(memberships))) - 1")
     return points.withColumn("memberships", posterior(cohort, "vector")).withColumn("cluster", likeliest)
 
 
-def fit_mixtures(
-    cloud: Cloud, centres: Mapping[int, np.ndarray], *, seed: int = SEED, tolerance: float = TOLERANCE
-) -> dict[int, Mixture]:
+def fit_mixtures(cloud: Cloud, centres: Mapping[int, np.ndarray], tolerance: float = TOLERANCE) -> dict[int, Mixture]:
     """For each cohort that has `centres`, a mixture with one component started from each of them.
 
-    The early iterations run on a sample. Passes over all points follow, until the mean log-likelihood
-    gains less than `tolerance`.
+    Every pass over all points improves all mixtures, each until its mean log-likelihood gains less than `tolerance`.
     """
-
-    def warm_up(cohort: int, _: int, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        def on_sample(mixtures: Mapping[tuple, Mixture]) -> dict[tuple, np.ndarray]:
-            return {key: _expectation(mixture, vectors, weights) for key, mixture in mixtures.items()}
-
-        (warm,) = _iterate({(cohort,): _from_centres(centres[cohort])}, on_sample, tolerance / 10).values()
-        return np.column_stack([warm.weights, warm.means, warm.covariances.reshape(len(warm.weights), -1)])
-
-    d, warmed = cloud.dimensions, {}
-    for (cohort, _), flat in cloud.only(centres).on_samples(1, seed, warm_up).items():
-        weights, means, covariances = np.hsplit(flat.reshape(len(centres[cohort]), -1), [1, 1 + d])
-        warmed[cohort,] = Mixture(weights.ravel(), means, covariances.reshape(-1, d, d))
-    fitted = _iterate(warmed, partial(cloud.total, _expectation), tolerance)
-    return {cohort: mixture for (cohort,), mixture in fitted.items()}
+    mixtures = {cohort: _from_centres(own) for cohort, own in centres.items()}
+    improving = dict.fromkeys(mixtures, -np.inf)
+    for _ in range(MAX_PASSES):
+        if not improving:
+            return mixtures
+        for (cohort,), totals in cloud.total(_expectation, {(key,): mixtures[key] for key in improving}).items():
+            mixtures[cohort], likelihood = _maximization(mixtures[cohort], totals)
+            if abs(likelihood - improving.pop(cohort)) >= tolerance:
+                improving[cohort] = likelihood
+    log.warning("Stopped fitting mixtures after %d passes", MAX_PASSES)
+    return mixtures
 
 
 def _from_centres(centres: np.ndarray) -> Mixture:
@@ -120,20 +113,6 @@ def _from_centres(centres: np.ndarray) -> Mixture:
     return Mixture(shares / shares.sum(), centres, np.tile(VARIANCE_FLOOR * np.eye(dimensions), (k, 1, 1)))
 
 
-def _iterate(mixtures: Mapping[tuple, Mixture], expectations: Callable, tolerance: float) -> dict[tuple, Mixture]:
-    """Improve all mixtures together, each until it converges. `expectations` makes one pass for several."""
-    mixtures, improving = dict(mixtures), dict.fromkeys(mixtures, -np.inf)
-    for _ in range(MAX_PASSES):
-        if not improving:
-            return mixtures
-        for key, totals in expectations({key: mixtures[key] for key in improving}).items():
-            mixtures[key], likelihood = _maximization(mixtures[key], totals)
-            if abs(likelihood - improving.pop(key)) >= tolerance:
-                improving[key] = likelihood
-    log.warning("Stopped fitting mixtures after %d passes", MAX_PASSES)
-    return mixtures
-
-
 def _expectation(mixture: Mixture, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The log-likelihood, then each component's moments about its current mean, which do not cancel."""
     memberships, likelihoods = mixture.posterior(vectors)

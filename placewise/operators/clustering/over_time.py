@@ -2,6 +2,7 @@
 
 import datetime
 from collections import defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -9,21 +10,93 @@ from pyspark.sql import functions as F
 
 from placewise.functions.vectors import nearest_centre
 from placewise.operators.clustering.cloud import MAX_COHORTS, Cloud
+from placewise.operators.clustering.density import fit_dbscan
 from placewise.operators.clustering.kmeans import fit_kmeans, in_ascending_order
 from placewise.operators.clustering.mixture import assign_memberships, fit_mixtures
+from placewise.operators.clustering.separation import mean_silhouettes
 from placewise.operators.clustering.study import MAX_K, SWEEP_STARTS, elbow
 from placewise.plans.arrays import small_table
 from placewise.plans.checkpoints import checkpoint
 from placewise.plans.joins import lookup
+from placewise.plans.parallel import once
 
-MAX_MATCHED_CLUSTERS = 12
+_CENTRES = "centres array<array<double>>"
+
+
+class DatedStudy:
+    """The clusterings of each date's points, with k chosen for each date. Dates under three points are left out.
+
+    Each method returns the points with their `cluster`, and a table with a row on each date's model.
+    """
+
+    def __init__(self, points: DataFrame, dimensions: int, max_k: int = MAX_K):
+        self.points, self.dimensions, self.max_k, self.spark = points, dimensions, max_k, points.sparkSession
+
+    def silhouette_curves(self) -> DataFrame:
+        """For each `date` and `k` from 2: the mean `silhouette`, whether k `is_chosen`, and the `centres`."""
+        (centres, scores), chosen = self._sweep(), self._best_ks()
+        rows = [(_date(day), k, scores[day][k], k == chosen[day], own.tolist()) for (day, k), own in centres.items()]
+        return small_table(self.spark, rows, f"date date, k int, silhouette double, is_chosen boolean, {_CENTRES}")
+
+    def kmeans(self) -> tuple[DataFrame, DataFrame]:
+        """K-means refitted with the chosen k. Its model has `k`, the sweep's `k_scores`, `silhouette` and `centres`."""
+        (_, scores), refits = self._sweep(), self._refits()
+        rows = [
+            (_date(day), k, list(scores[day].values()), silhouette, refits[day, k].tolist())
+            for (day, k), silhouette in mean_silhouettes(self._cloud(), refits).items()
+        ]
+        schema = f"date date, k int, k_scores array<double>, silhouette double, {_CENTRES}"
+        models = small_table(self.spark, rows, schema)
+        return assign_by_date(self.points, self.dimensions, models.select("date", "centres")), models
+
+    def mixtures(self) -> tuple[DataFrame, DataFrame]:
+        """Mixtures of the chosen size. A model has `k`, `centres`, `weights` and `covariances`, each row by row."""
+        fitted = fit_mixtures(self._cloud(), {day: centres for (day, _), centres in self._refits().items()})
+        rows = [
+            (_date(day), len(m.weights), m.means.tolist(), m.weights.tolist(), [c.ravel() for c in m.covariances])
+            for day, m in fitted.items()
+        ]
+        schema = f"date date, k int, {_CENTRES}, weights array<double>, covariances array<array<double>>"
+        return assign_memberships(self._on(fitted), fitted, F.unix_date("date")), small_table(self.spark, rows, schema)
+
+    def dbscan(self) -> tuple[DataFrame, DataFrame]:
+        """Density clusters with the default settings, whose models have no further columns."""
+        days = [day for day, count in self._cloud().cohorts.items() if count >= 3]
+        assigned = fit_dbscan(self._on(days), self.dimensions, cohort=F.unix_date("date")).assign(self._on(days))
+        return assigned, small_table(self.spark, [(_date(day),) for day in days], "date date")
+
+    def _on(self, days: Iterable[int]) -> DataFrame:
+        return self.points.where(F.unix_date("date").isin(list(days)))
+
+    @once
+    def _cloud(self) -> Cloud:
+        return _cloud(self.points, self.dimensions)
+
+    @once
+    def _sweep(self) -> tuple[dict[tuple, np.ndarray], dict[int, dict[int, float]]]:
+        """The centres by day and k, and each day's silhouettes by k."""
+        ks = {day: range(2, min(self.max_k + 1, count)) for day, count in self._cloud().cohorts.items()}
+        fits = fit_kmeans(self._cloud(), ks, starts=SWEEP_STARTS)
+        centres, scores = {key: in_ascending_order(fit.centres) for key, fit in fits.items()}, defaultdict(dict)
+        for (day, k), score in mean_silhouettes(self._cloud(), centres).items():
+            scores[day][k] = score
+        return centres, scores
+
+    def _best_ks(self) -> dict[int, int]:
+        _, scores = self._sweep()
+        return {day: max(own, key=own.get) for day, own in scores.items()}
+
+    @once
+    def _refits(self) -> dict[tuple, np.ndarray]:
+        fits = fit_kmeans(self._cloud(), {day: [k] for day, k in self._best_ks().items()})
+        return {key: in_ascending_order(fit.centres) for key, fit in fits.items()}
 
 
 def centres_by_date(points: DataFrame, dimensions: int, k: int) -> DataFrame:
     """Each `date` that has k points or more, with the `centres` of its non-empty clusters in ascending order."""
     fits = fit_kmeans(_cloud(points, dimensions), [k])
     rows = [(_date(day), in_ascending_order(fit.centres[fit.sizes > 0]).tolist()) for (day, _), fit in fits.items()]
-    return small_table(points.sparkSession, rows, "date date, centres array<array<double>>")
+    return small_table(points.sparkSession, rows, f"date date, {_CENTRES}")
 
 
 def assign_by_date(points: DataFrame, dimensions: int, centres: DataFrame) -> DataFrame:
@@ -37,8 +110,8 @@ def inertia_by_date(points: DataFrame, dimensions: int, max_k: int = MAX_K) -> D
     cloud = _cloud(points, dimensions)
     fits = fit_kmeans(cloud, range(1, max_k + 1), starts=SWEEP_STARTS)
     rows = []
-    for day, cohort in cloud.cohorts.items():
-        curve = [fits[day, k].inertia for k in range(1, min(max_k + 1, cohort.count))]
+    for day, count in cloud.cohorts.items():
+        curve = [fits[day, k].inertia for k in range(1, min(max_k + 1, count))]
         rows += [(_date(day), k, inertia, k == elbow(curve)) for k, inertia in enumerate(curve, start=1)]
     return small_table(points.sparkSession, rows, "date date, k int, inertia double, is_elbow boolean")
 
@@ -62,8 +135,6 @@ def transitions(assigned: DataFrame, k: int) -> DataFrame:
     that holds most of its rows. Returns a row per place present on both of two consecutive dates:
     `location`, `from_date`, `to_date`, `from_cluster`, `to_cluster` and `moved`.
     """
-    if k > MAX_MATCHED_CLUSTERS:
-        raise ValueError(f"At most {MAX_MATCHED_CLUSTERS} clusters can be matched between dates, not {k}")
     spark = assigned.sparkSession
     votes = assigned.groupBy("date", "location").agg(F.mode("cluster", deterministic=True).alias("cluster"))
     places = checkpoint(votes)
@@ -102,15 +173,26 @@ def transitions(assigned: DataFrame, k: int) -> DataFrame:
 
 
 def best_matching(overlap: np.ndarray) -> tuple[int, ...]:
-    """For each row of a small square matrix a column of its own, chosen for the greatest total."""
-    best: dict[frozenset, tuple] = {frozenset(): (0, ())}
-    for row in overlap.tolist():
-        extended = defaultdict(list)
-        for taken, (loss, columns) in best.items():
-            for column in set(range(len(row))) - taken:
-                extended[taken | {column}].append((loss - row[column], (*columns, column)))
-        best = {taken: min(options) for taken, options in extended.items()}
-    return min(best.values())[1]
+    """For each row of a square matrix of counts a column of its own, chosen for the greatest total.
+
+    Rows are added one at a time, each along the most gainful chain of moves that ends in a free column.
+    """
+    columns = np.empty(0, np.int64)
+    for row, gains in enumerate(overlap):
+        moves = overlap[:row] - overlap[np.arange(row), columns][:, None]
+        taker = np.full(len(overlap), row)
+        for _ in range(row):
+            onward = gains[columns, None] + moves
+            is_better = onward.max(axis=0) > gains
+            if not is_better.any():
+                break
+            gains, taker = np.maximum(gains, onward.max(axis=0)), np.where(is_better, onward.argmax(axis=0), taker)
+        free = np.setdiff1d(np.arange(len(overlap)), columns)
+        column, columns = free[gains[free].argmax()], np.append(columns, -1)
+        while column >= 0:
+            mover = taker[column]
+            columns[mover], column = column, columns[mover]
+    return tuple(columns.tolist())
 
 
 def _cloud(points: DataFrame, dimensions: int) -> Cloud:

@@ -4,34 +4,32 @@ A point's silhouette is (b - a) / max(a, b), where a is its mean distance to the
 the least mean distance to another cluster; a point alone in its cluster scores 0.
 
 Scoring a point exactly takes its distance to every other point. Those distances are never rows: the
-work is cut into tiles of bounded size, and a tile returns only a sum per point and cluster. Mean
-silhouettes score a fixed number of points exactly, so their cost grows linearly with the data.
+work is cut into tiles of bounded size, and a tile returns only a sum per point and cluster.
+The mean silhouettes that choose k need no such tiles; see `separation`.
 """
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.functions.vectors import uniform_draw
+from placewise.functions.vectors import point_identity, uniform_draw
 from placewise.plans.arrays import squared_distances, to_matrix
 from placewise.plans.checkpoints import Measured, measure
 from placewise.plans.joins import lookup
 from placewise.plans.ordering import number_within
 from placewise.plans.parallel import cores, task_count
 
-# Silhouettes spread by about 0.25, so these give standard errors near 0.002 and 0.003.
-PROBES = 20_000
+# Silhouettes spread by about 0.25, so this gives a standard error near 0.003.
 PROBES_PER_CLUSTER = 8_000
 
 TILE_PROBES = 8_192
 TILE_SITES = 16_384
 TILE_SUMS = 1_000_000
 
-_TILE_SCHEMA = "site bigint, labeling int, cluster int, other int, total double, members double"
+_TILE_SCHEMA = "site bigint, cluster int, other int, total double, members double"
 
 
 def silhouette_profile(assigned: DataFrame) -> DataFrame:
@@ -39,38 +37,24 @@ def silhouette_profile(assigned: DataFrame) -> DataFrame:
 
     The cost grows with the square of the points. With fewer than two clusters there are no rows.
     """
-    sites = _sites(assigned, [F.col("cluster")])
-    scores = _score(sites, sites.frame, sites.rows).join(sites.frame, "site").drop("site", "labeling", "labels")
+    sites = _sites(assigned)
+    scores = _score(sites, sites.frame, sites.rows).join(sites.frame.select("site", "vector", "weight"), "site")
     scores = measure(scores, mean=_weighted_mean("weight"), points=F.sum("weight"))
     scored = lookup(assigned, scores, ["vector", "cluster"]).select("location", "cluster", "silhouette")
     ordered = number_within(scored, "sort_position", "cluster", ["silhouette", "location"], scores.figures.points or 0)
     return ordered.withColumn("overall_mean", F.lit(scores.figures.mean).cast("double"))
 
 
-def mean_silhouettes(points: DataFrame, count: int, labelings: Sequence[Column]) -> list[float]:
-    """The mean silhouette of `count` points under each labeling; -1 for one with a single cluster.
-
-    All labelings share the same distances. The result is exact up to `PROBES` points.
-    """
-    if not labelings or not count:
-        return [-1.0] * len(labelings)
-    sites = _sites(points, labelings)
-    probes = _draw(sites.frame, F.lit(PROBES / count))
-    scores = _score(sites, probes, PROBES).join(probes.select("site", "stands_for"), "site")
-    means = dict(scores.groupBy("labeling").agg(_weighted_mean("stands_for")).collect())
-    return [means.get(labeling, -1.0) for labeling in range(len(labelings))]
-
-
-def cluster_silhouettes(assigned: DataFrame) -> DataFrame:
+def cluster_silhouettes(assigned: DataFrame, probes_per_cluster: int = PROBES_PER_CLUSTER) -> DataFrame:
     """Per `cluster`: `n_members`, `mean_silhouette` and, over all points, `overall_mean`.
 
-    A cluster of up to `PROBES_PER_CLUSTER` points is scored exactly. With fewer than two clusters there
-    are no rows.
+    This is an estimate: about `probes_per_cluster` independently drawn points of each cluster, or all of a
+    smaller one, are scored exactly. With fewer than two clusters there are no rows.
     """
-    sites = _sites(assigned, [F.col("cluster")])
-    sizes = measure(sites.frame.groupBy("labels").agg(F.sum("weight").cast("bigint").alias("n_members")))
-    probes = _draw(lookup(sites.frame, sizes, ["labels"]), PROBES_PER_CLUSTER / F.col("n_members"))
-    scores = _score(sites, probes, PROBES_PER_CLUSTER * sizes.rows).join(probes, "site")
+    sites = _sites(assigned)
+    sizes = measure(sites.frame.groupBy("cluster").agg(F.sum("weight").cast("bigint").alias("n_members")))
+    probes = _draw(lookup(sites.frame, sizes, ["cluster"]), probes_per_cluster / F.col("n_members"))
+    scores = _score(sites, probes, probes_per_cluster * sizes.rows).join(probes.drop("cluster"), "site")
     clusters = scores.groupBy("cluster", "n_members").agg(_weighted_mean("stands_for").alias("silhouette"))
     clusters = measure(clusters, mean=_weighted_mean("n_members"))
     overall = F.lit(clusters.figures.mean).cast("double")
@@ -81,28 +65,28 @@ def _weighted_mean(weight: str) -> Column:
     return F.sum(F.col("silhouette") * F.col(weight)) / F.sum(weight)
 
 
-def _sites(points: DataFrame, labelings: Sequence[Column]) -> Measured:
-    labelled = points.select("vector", F.array(*labelings).alias("labels"))
-    sites = labelled.groupBy("vector", "labels").agg(F.count("*").cast("double").alias("weight"))
-    kinds = F.approx_count_distinct(F.hash("labels"), rsd=0.2)
-    return measure(sites.withColumn("site", F.monotonically_increasing_id()), kinds=kinds)
+def _sites(assigned: DataFrame) -> Measured:
+    weight, identity = F.count("*").cast("double").alias("weight"), F.min(point_identity(assigned)).alias("identity")
+    sites = assigned.groupBy("vector", "cluster").agg(weight, identity)
+    clusters = F.approx_count_distinct("cluster", rsd=0.2)
+    return measure(sites.withColumn("site", F.monotonically_increasing_id()), clusters=clusters)
 
 
 def _draw(sites: DataFrame, rate: Column) -> DataFrame:
     """Sites drawn at `rate` per point, each with the number of points that it `stands_for`."""
     chance = F.least(rate * F.col("weight"), F.lit(1.0))
-    return sites.where(uniform_draw("vector") < chance).withColumn("stands_for", F.col("weight") / chance)
+    return sites.where(uniform_draw(F.col("identity")) < chance).withColumn("stands_for", F.col("weight") / chance)
 
 
 def _score(sites: Measured, probes: DataFrame, expected_probes: int) -> DataFrame:
-    """`site`, `labeling`, `cluster` and `silhouette` of each probe against all sites."""
+    """`site`, `cluster` and `silhouette` of each probe against all sites."""
     is_own = F.col("other") == F.col("cluster")
     a, b, total, members = F.col("a"), F.col("b"), F.col("total"), F.col("members")
     return (
         _distance_sums(sites, probes, min(expected_probes, sites.rows))
-        .groupBy("site", "labeling", "cluster", "other")
+        .groupBy("site", "cluster", "other")
         .agg(F.sum(total).alias("total"), F.sum(members).alias("members"))
-        .groupBy("site", "labeling", "cluster")
+        .groupBy("site", "cluster")
         .agg(
             F.max(F.when(is_own, F.try_divide(total, members - 1))).alias("a"),
             F.min(F.when(~is_own, total / members)).alias("b"),
@@ -117,13 +101,13 @@ def _distance_sums(sites: Measured, probes: DataFrame, expected_probes: int) ->
     """Hash probes into rows and sites into columns of a grid of tiles, and sum distances in each tile."""
     spark = probes.sparkSession
     columns = max(math.ceil(sites.rows / TILE_SITES), 1)
-    probes_per_tile = min(TILE_PROBES, TILE_SUMS / max(min(sites.figures.kinds, TILE_SITES), 1))
+    probes_per_tile = min(TILE_PROBES, TILE_SUMS / max(min(sites.figures.clusters, TILE_SITES), 1))
     rows = max(math.ceil(expected_probes / probes_per_tile), math.ceil(cores(spark) / columns))
 
     def in_tiles(frame: DataFrame, first: Column, count: int, step: int) -> DataFrame:
         tiles = F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step)))
         # Naming the columns afresh lets Spark tell the two sides apart when both come from one table.
-        names = ["site", "vector", "labels", "weight"]
+        names = ["site", "vector", "cluster", "weight"]
         spread = frame.select(tiles, *names).toDF("tile", *names)
         return spread.repartition(task_count(spark, 2 * rows * columns, 1), "tile")
 
@@ -135,32 +119,22 @@ def _distance_sums(sites: Measured, probes: DataFrame, expected_probes: int) ->
 
 
 def _sum_tile(probes: pa.Table, sites: pa.Table) -> pa.Table:
-    """Per probe, labeling and `other` cluster in the tile: the summed distance to its `members`."""
+    """Per probe and `other` cluster in the tile: the summed distance to its `members`."""
     if not probes.num_rows or not sites.num_rows:
         return pa.table({})
-    # Sites that agree under every labeling form a kind, whose distances are summed once for all.
-    kinds, kind_of, counts = np.unique(to_matrix(sites["labels"]), axis=0, return_inverse=True, return_counts=True)
-    order, starts = np.argsort(kind_of, kind="stable"), np.cumsum(counts) - counts
-    vectors, weights = to_matrix(sites["vector"])[order], sites["weight"].to_numpy()[order]
-    probe_vectors, own = to_matrix(probes["vector"]), to_matrix(probes["labels"])
-
-    totals = np.empty((len(probe_vectors), len(kinds)))
-    for rows, distances in squared_distances(probe_vectors, vectors):
+    sites = sites.sort_by("cluster")
+    others, starts = np.unique(sites["cluster"].to_numpy(), return_index=True)
+    weights, totals = sites["weight"].to_numpy(), np.empty((len(probes), len(others)))
+    for rows, distances in squared_distances(to_matrix(probes["vector"]), to_matrix(sites["vector"])):
         np.sqrt(distances, out=distances)
         distances *= weights
         totals[rows] = np.add.reduceat(distances, starts, axis=1)
-
-    members, parts = np.add.reduceat(weights, starts), []
-    for labeling, labels in enumerate(kinds.T):
-        by_label = np.argsort(labels, kind="stable")
-        others, firsts = np.unique(labels[by_label], return_index=True)
-        part = {
+    return pa.table(
+        {
             "site": np.repeat(probes["site"].to_numpy(), len(others)),
-            "labeling": np.full(len(own) * len(others), labeling, np.int32),
-            "cluster": np.repeat(own[:, labeling], len(others)),
-            "other": np.tile(others, len(own)),
-            "total": np.add.reduceat(totals[:, by_label], firsts, axis=1).ravel(),
-            "members": np.tile(np.add.reduceat(members[by_label], firsts), len(own)),
+            "cluster": np.repeat(probes["cluster"].to_numpy(), len(others)),
+            "other": np.tile(others, len(probes)),
+            "total": totals.ravel(),
+            "members": np.tile(np.add.reduceat(weights, starts), len(probes)),
         }
-        parts.append(pa.table(part))
-    return pa.concat_tables(parts)
+    )

@@ -26,7 +26,7 @@ from placewise.operators.clustering.kmeans import (
 )
 from placewise.operators.clustering.mixture import Mixture, fit_mixtures
 from placewise.operators.clustering.projection import Projection, fit_projection
-from placewise.operators.clustering.silhouette import mean_silhouettes
+from placewise.operators.clustering.separation import mean_silhouettes
 from placewise.operators.features import FeatureTable
 from placewise.plans.arrays import small_table
 from placewise.plans.parallel import once
@@ -110,9 +110,11 @@ class ClusterStudy:
         return self.model(method).assign(points if self.can_fit(method) else points.limit(0))
 
     @once
-    def silhouette(self, method: Method) -> float:
-        """The mean silhouette of the method's clusters, noise counting as one; -1 for a single cluster."""
-        return mean_silhouettes(self.assigned(method), self.table.count, [F.col("cluster")])[0]
+    def kmeans_silhouette(self, k: int | None) -> float:
+        """The mean silhouette of k-means with k clusters, or with the best k; -1 without two clusters."""
+        if not self.can_fit(Method("kmeans", k)):
+            return -1.0
+        return mean_silhouettes(self._cloud(), {(0,): self._centres(k or self.best_k())}, self.seed)[0,]
 
     @once
     def projection(self) -> Projection:
@@ -122,9 +124,8 @@ class ClusterStudy:
     @once
     def k_scores(self) -> dict[int, float]:
         """The mean silhouette of k-means for each k from 2 to `max_k`, and below the number of points."""
-        ks = [k for k in self._sweep() if k >= 2]
-        labelings = [Centres(range(k), np.array(self._swept_centres(k))).nearest() for k in ks]
-        return dict(zip(ks, mean_silhouettes(self.table.points, self.table.count, labelings)))
+        fits = {(0, k): np.array(self._swept_centres(k)) for k in self._sweep() if k >= 2}
+        return {k: score for (_, k), score in mean_silhouettes(self._cloud(), fits, self.seed).items()}
 
     def best_k(self) -> int:
         """The k with the best mean silhouette, the smallest on ties; `FALLBACK_K` under three points."""
@@ -175,7 +176,7 @@ class ClusterStudy:
     def _mixture(self, k: int) -> Mixture:
         if not k:
             return Mixture(np.empty(0), np.empty((0, self.dimensions)), np.empty((0, self.dimensions, self.dimensions)))
-        return self._numbered(fit_mixtures(self._cloud(), {0: self._centres(k)}, seed=self.seed)[0], k)
+        return self._numbered(fit_mixtures(self._cloud(), {0: self._centres(k)})[0], k)
 
     @once
     def _dbscan(self, eps: float, min_samples: int) -> DensityClusters:

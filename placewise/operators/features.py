@@ -134,7 +134,9 @@ def fill_with_medians(points: DataFrame, features: Sequence[str]) -> DataFrame:
     return counted.withColumns({name: F.coalesce(name, F.lit(median)) for name, median in medians.items()})
 
 
-def features_by_date(panel: DataFrame, dates: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def features_by_date(
+    panel: DataFrame, dates: DataFrame | Sequence[datetime.date], features: Sequence[str] = FEATURES
+) -> DataFrame:
     """The complete rows on each of `dates` as points, z-scored within their date."""
     features = available_features(panel, features)
     # A checkpoint between the date match and the completeness test keeps other days from being parsed.

@@ -50,3 +50,9 @@ def squared_distances(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[s
         i, j = np.divmod(np.flatnonzero(distances < 1e-6 * norms[some]), len(columns))
         distances[i, j] = np.square(rows[some][i] - columns[j]).sum(axis=1)
         yield some, distances
+
+
+def nearest_rows(vectors: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the position of the nearest of `targets` and the squared distance to it."""
+    nearest = np.concatenate([distances.argmin(axis=1) for _, distances in squared_distances(vectors, targets)])
+    return nearest, np.square(vectors - targets[nearest]).sum(axis=1)

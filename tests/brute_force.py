@@ -29,6 +29,20 @@ def silhouettes(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array(scores)
 
 
+def silhouettes_in_blocks(vectors: np.ndarray, *labelings: np.ndarray) -> list[np.ndarray]:
+    """`silhouettes` under each labeling without singletons, for more points than a full matrix could hold."""
+    members = [np.eye(labels.max() + 1)[labels] for labels in labelings]
+    norms, ones, all_members = np.square(vectors).sum(axis=1), np.ones(len(vectors)), np.hstack(members)
+    left, right = np.column_stack([-2 * vectors, norms, ones]), np.vstack([vectors.T, ones, norms])
+    sums = np.vstack([np.sqrt(np.abs(block @ right)) @ all_members for block in np.array_split(left, len(left) // 8)])
+    scores = []
+    for own, totals in zip(members, np.hsplit(sums, np.cumsum([own.shape[1] for own in members]))):
+        a = (totals / (own.sum(axis=0) - 1))[own == 1]
+        b = np.where(own == 1, np.inf, totals / own.sum(axis=0)).min(axis=1)
+        scores.append((b - a) / np.maximum(a, b))
+    return scores
+
+
 def dbscan(vectors: np.ndarray, eps: float, min_samples: int) -> tuple[list[int], list[bool]]:
     near = distances(vectors, vectors) <= eps
     is_core = near.sum(axis=1) >= min_samples

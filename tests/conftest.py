@@ -7,6 +7,9 @@ from placewise.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing", "tests.brute_force")
 
+# Jobs this small end before the optimizing compiler or a large young generation would pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +18,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        # Jobs this small end before the optimizing compiler or a large young generation would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn256m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[4]", settings)

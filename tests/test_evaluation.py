@@ -4,16 +4,17 @@ from itertools import combinations, permutations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from pytest import approx
 
-from placewise.operators.clustering import silhouette
+from placewise.operators.clustering import separation, silhouette
 from placewise.operators.clustering.agreement import agreement
+from placewise.operators.clustering.cloud import Cloud
 from placewise.operators.clustering.over_time import best_matching, transitions
+from placewise.operators.clustering.study import ClusterStudy, Method
 from placewise.plans.arrays import small_table
 from tests import brute_force
 from tests.brute_force import column
-from tests.building import blobs, day, points_of
+from tests.building import blobs, day, feature_table_of, points_of
 from tests.comparing import rows_of
 
 
@@ -40,22 +41,45 @@ def test_one_cluster_has_no_silhouette(spark):
     assert silhouette.cluster_silhouettes(points).isEmpty()
 
 
-def test_sampled_means_are_close_and_small_clusters_stay_exact(spark, monkeypatch):
-    monkeypatch.setattr(silhouette, "PROBES", 800)
-    monkeypatch.setattr(silhouette, "PROBES_PER_CLUSTER", 300)
+def test_sampled_means_are_close_and_small_clusters_stay_exact(spark):
     vectors, labels = blobs([1500, 700, 3], spread=6)
     points, exact = points_of(spark, vectors, labels.tolist()), brute_force.silhouettes(vectors, labels)
-    halves = brute_force.silhouettes(vectors, vectors[:, 5] > 10)
-
-    labelings = [F.col("cluster"), F.lit(0), F.expr("int(vector[5] > 10)")]
-    means = silhouette.mean_silhouettes(points, len(labels), labelings)
-    assert means == approx([exact.mean(), -1, halves.mean()], abs=0.01)
-    estimates = rows_of(silhouette.cluster_silhouettes(points))
+    estimates = rows_of(silhouette.cluster_silhouettes(points, probes_per_cluster=300))
     expected = [(c, sum(labels == c), exact[labels == c].mean(), exact.mean()) for c in range(3)]
     assert estimates == [approx(row, abs=0.02) for row in expected]
     assert estimates[2][2] == approx(exact[labels == 2].mean())
 
 
+@pytest.mark.parametrize("anchors", [4, 512])
+def test_mean_silhouettes_match_all_pairs_however_coarse_the_first_cells(spark, monkeypatch, anchors):
+    monkeypatch.setattr(separation, "ANCHORS", anchors)
+    vectors = np.vstack([np.random.default_rng(0).lognormal(size=(1500, 4)), np.ones((500, 4)), np.full((1, 4), 90)])
+    fits = {(0, "many"): vectors[[0, 1, 2, 3, 3, -1]], (0, "two"): vectors[:2], (0, "one"): vectors[[0, 0]]}
+
+    found = separation.mean_silhouettes(Cloud.of(points_of(spark, vectors), 4), fits)
+
+    assert found.pop((0, "one")) == -1
+    for key, score in found.items():
+        labels = brute_force.distances(vectors, fits[key]).argmin(axis=1)
+        assert score == approx(brute_force.silhouettes(vectors, labels).mean(), abs=0.004)
+
+
+def test_a_third_of_many_places_being_nearly_equal_biases_no_score(spark):
+    draw = np.random.default_rng(0)
+    crowd = 10 + draw.uniform(0, 1e-9, (10_000, 6))
+    raw = np.vstack([crowd, draw.normal(10, 3, (20_000, 6)), draw.normal(16, 1, (500, 6))])
+    groups, vectors = np.repeat([0, 1], [30_000, 500]), (raw - raw.mean(axis=0)) / raw.std(axis=0)
+    table = feature_table_of(spark, raw, groups.tolist())
+    study = ClusterStudy(table)
+    fitted = column(study.assigned(Method("kmeans", 4)), "cluster")
+
+    of_fit, of_groups = brute_force.silhouettes_in_blocks(vectors, fitted, groups)
+
+    assert study.kmeans_silhouette(4) == approx(of_fit.mean(), abs=separation.MAX_CORRECTION)
+    expected = [(group, sum(groups == group), of_groups[groups == group].mean(), of_groups.mean()) for group in (0, 1)]
+    assert rows_of(silhouette.cluster_silhouettes(table.points)) == [approx(row, abs=0.01) for row in expected]
+
+
 def test_agreement_equals_counting_pairs_with_noise_standing_alone(spark):
     generator = np.random.default_rng(8)
     a = generator.integers(0, 3, 60)
@@ -74,7 +98,7 @@ def test_agreement_equals_counting_pairs_with_noise_standing_alone(spark):
     assert rows["a", "b"][2:] == approx((*counts, (in_a == in_b).mean(), adjusted, 2 - 2 * h_both / (h_a + h_b)))
 
 
-@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize("seed", range(20))
 def test_matching_finds_the_greatest_total(seed):
     overlap = np.random.default_rng(seed).integers(0, 9, (5, 5))
     best = max(overlap[range(5), order].sum() for order in permutations(range(5)))

@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from placewise.operators.clustering import cloud as cloud_module
+from placewise.operators.clustering import kmeans
 from placewise.operators.clustering.cloud import Cloud
-from placewise.operators.clustering.kmeans import Centres, fit_kmeans, in_ascending_order, refit_from
+from placewise.operators.clustering.kmeans import Centres, Fit, fit_kmeans, in_ascending_order, refit_from
 from placewise.operators.clustering.mixture import Mixture, fit_mixtures
 from placewise.operators.clustering.study import ClusterStudy, Method, elbow
 from tests import brute_force
@@ -16,8 +17,8 @@ from tests.comparing import rows_of
 
 @pytest.fixture
 def as_if_large(monkeypatch, settings):
-    """Samples far smaller than the data, and partial sums that are combined by a shuffle."""
-    monkeypatch.setattr(cloud_module, "SAMPLE_SIZE", 200)
+    """Far fewer anchors than points, and partial sums that are combined by a shuffle."""
+    monkeypatch.setattr(kmeans, "ANCHORS", 40)
     monkeypatch.setattr(cloud_module, "MAX_PARTIALS_COLLECTED", 1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
 
@@ -37,12 +38,40 @@ def test_a_few_remote_points_and_a_mass_of_copies_are_both_weighed_rightly(spark
 
 
 def test_fits_do_not_depend_on_row_order(spark, monkeypatch):
-    monkeypatch.setattr(cloud_module, "SAMPLE_SIZE", 200)
-    vectors = np.random.default_rng(0).normal(size=(600, 3))
-    first, second = (fit_kmeans(Cloud.of(points_of(spark, v), 3), [3])[0, 3] for v in (vectors, vectors[::-1]))
+    monkeypatch.setattr(kmeans, "ANCHORS", 200)
+    points = points_of(spark, np.random.default_rng(0).normal(size=(600, 3)))
+    first, second = (fit_kmeans(Cloud.of(p, 3), [3])[0, 3] for p in (points, points.orderBy(F.desc("location"))))
     assert first.centres == approx(second.centres)
 
 
+@pytest.mark.parametrize("places", [2_000, 60_000])
+def test_one_absurd_value_does_not_hide_the_structure_of_the_rest(spark, places):
+    raw = np.vstack([np.random.default_rng(0).uniform(1, 100, (places, 6)), np.full(6, 1e15)])
+    vectors = (raw - raw.mean(axis=0)) / raw.std(axis=0)
+
+    fit = fit_kmeans(Cloud.of(points_of(spark, vectors), 6), [3], starts=10)[0, 3]
+
+    labels = brute_force.distances(vectors, fit.centres).argmin(axis=1)
+    assert np.bincount(labels).tolist() == fit.sizes.tolist() and fit.sizes.all()
+    assert fit.inertia == approx(brute_force.inertia(vectors, fit.centres), rel=1e-6, abs=0)
+    # Halving a uniform cube across one axis, the best that two centres can do, leaves 5.25 of its 6 variances.
+    assert fit.inertia <= 1.02 * 5.25 / 6 * places * (raw[:-1].var(axis=0) / raw.var(axis=0)).sum()
+
+
+def test_an_empty_cluster_moves_to_the_farthest_site_if_there_is_one():
+    centres = np.array([[0.0], [0.0]])
+    fit = Fit(centres, centres, np.array([3, 0]), 14.0)
+    reseeded = fit.reseeded(np.array([[-1.0], [3.0], [-2.0]]))
+    assert reseeded.means.tolist() == [[0], [3]] and not reseeded.has_settled(1e-4)
+    assert fit.reseeded(np.zeros((1, 1))).has_settled(1e-4)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    fit_kmeans(Cloud.of(points_of(spark, np.random.default_rng(0).normal(size=(300, 3))), 3), [4])
+    assert "had not settled" in caplog.text
+
+
 def test_cohorts_are_fitted_separately(spark):
     points = points_of(spark, [0, 2, 10, 100, 300, 302, 7], clusters=[1, 1, 1, 2, 2, 2, 3])
     fits = fit_kmeans(Cloud.of(points, 1, F.col("cluster")), [2])
