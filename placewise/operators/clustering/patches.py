@@ -7,7 +7,7 @@ quadratic. It is avoided in two steps, neither of which approximates:
    enough neighbours in its stretch is surely core, and linked cores are surely in one cluster. Two
    different curves give overlapping stretches, so nearly all of a dense region merges into one *patch*.
 2. `link_patches` finds the remaining neighbours, which lie in different patches, by a grid join. Only
-   sites at the fringes take part.
+   sites at the fringes take part, and crowded fringes are cut into tiles of bounded size.
 
 Sites have `cohort`, `eps`, `min_samples`, a unique `site` id, `vector` and `weight`. Functions also take
 their `count`, which bounds the size of every table with a row per site, patch or box.
@@ -24,23 +24,27 @@ from placewise.functions.vectors import bounding_box, squared_distance, squared_
 from placewise.operators.clustering.cloud import MAX_COHORTS
 from placewise.operators.components import connected_components
 from placewise.plans.arrays import squared_distances, to_matrix
-from placewise.plans.checkpoints import checkpoint
+from placewise.plans.checkpoints import checkpoint, measure
 from placewise.plans.joins import bounded, lookup
+from placewise.plans.parallel import task_count
 
 GRID_AXES = 6
 CURVE_LEVELS = 6
 STRETCH = 1024
+TILE_SIDE = 1024
+PAIRS_PER_TASK = 20_000_000
 
 # Wider than any rounding error. Pairs this close to the radius are left to the exact test.
 MARGIN = 1e-6
 
+_BOX = ("cell", "dst", "box")
 _UNSURE_RANK = -1
 _TOP_RANK = 2**63 - 1
 
 
 def site_bytes(dimensions: int) -> int:
-    """A bound on the size of a row that holds up to two vectors and a few numbers."""
-    return 128 + 16 * dimensions
+    """A bound on the size of a row that holds up to three vectors and a few numbers."""
+    return 160 + 24 * dimensions
 
 
 def find_patches(sites: DataFrame, count: int, dimensions: int) -> DataFrame:
@@ -79,20 +83,47 @@ def link_patches(patched: DataFrame, count: int, dimensions: int) -> DataFrame:
 
     # A probe meets the sites of a box only if the box around them comes within its reach.
     patch_in_cell = ["cell", "dst", "target_rank"]
-    boxes = targets.groupBy(*patch_in_cell, "box").agg(*bounding_box("target", dimensions))
-    boxes = boxes.groupBy(*patch_in_cell).agg(F.collect_list(F.struct("box", "low", "high")).alias("boxes"))
-    searches = (
+    contents = F.count("*").alias("sites"), F.min("target").alias("witness"), *bounding_box("target", dimensions)
+    boxes = targets.groupBy(*patch_in_cell, "box").agg(*contents).groupBy(*patch_in_cell)
+    boxes = boxes.agg(F.collect_list(F.struct("box", "sites", "witness", "low", "high")).alias("boxes"))
+    proves_link = (rank != _UNSURE_RANK) & (F.sqrt(squared_distance("vector", "witness", dimensions)) <= F.col("eps"))
+    searches = measure(
         lookup(probes, bounded(boxes, count, site_bytes(dimensions)), ["cell"])
         .where(f"target_rank > rank OR (rank = {_UNSURE_RANK} AND src != dst)")
-        .select("cell", "dst", "src", "needed", "vector", "eps", F.inline("boxes"))
+        .select("cell", "dst", "src", "rank", "needed", "vector", "eps", F.inline("boxes"))
         .where(F.sqrt(squared_distance_to_box("vector", dimensions)) <= F.col("eps"))
+        .select(*_BOX, "sites", "src", "needed", "vector", "eps", proves_link.alias("proves_link")),
+        pairs=F.sum("sites"),
     )
-    return (
-        lookup(targets, searches.drop("low", "high"), ["cell", "dst", "box"])
-        .where(F.sqrt(squared_distance("vector", "target", dimensions)) <= F.col("eps"))
-        .groupBy("src", "needed", "dst", "dst_is_sure")
-        .agg(F.sum("weight").alias("neighbours"))
-    )
+
+    def links(pairs: DataFrame) -> DataFrame:
+        near = pairs.where(F.sqrt(squared_distance("vector", "target", dimensions)) <= F.col("eps"))
+        return near.groupBy("src", "needed", "dst", "dst_is_sure").agg(F.sum("weight").alias("neighbours"))
+
+    if (searches.figures.pairs or 0) <= PAIRS_PER_TASK:
+        return links(lookup(targets, searches, _BOX))
+    # One pair of sites is enough to link two sure patches, and spares them all their other searches.
+    proven = measure(searches.frame.where("proves_link").select("src", "needed", "dst").distinct())
+    unproven = lookup(searches.frame, proven, ["src", "dst"], "left_anti")
+    return links(pairs_in_tiles(unproven, targets)).union(proven.frame.selectExpr("*", "true", "1L"))
+
+
+def pairs_in_tiles(searches: DataFrame, targets: DataFrame) -> DataFrame:
+    """Join each search to the `sites` targets of its box, so that every task gets a bounded number of pairs.
+
+    A box's searches are hashed into rows and its targets into columns of a grid of tiles.
+    """
+    loads = searches.groupBy(*_BOX).agg(F.count("*").alias("probes"), F.max("sites").alias("targets"))
+    loads = measure(loads, pairs=F.sum(F.col("probes") * F.col("targets")))
+    tasks, tile = task_count(searches.sparkSession, loads.figures.pairs or 0, PAIRS_PER_TASK), [*_BOX, "across", "down"]
+
+    def in_tiles(side: DataFrame, vector: str, own: str, others: str, axes: tuple[str, str]) -> DataFrame:
+        strip = f"pmod(xxhash64({vector}), ceil({own} / {TILE_SIDE})) AS {axes[0]}"
+        crossing = f"explode(sequence(0L, ceil({others} / {TILE_SIDE}) - 1)) AS {axes[1]}"
+        return lookup(side, loads, _BOX).selectExpr(*side.columns, strip, crossing).repartition(tasks, *tile)
+
+    rows = in_tiles(searches, "vector", "probes", "targets", ("down", "across"))
+    return rows.join(in_tiles(targets, "target", "targets", "probes", ("across", "down")).hint("shuffle_hash"), tile)
 
 
 def _in_own_cell(ranked: DataFrame, axes: range) -> DataFrame:

@@ -73,6 +73,28 @@ def test_a_dense_region_is_contracted_instead_of_listing_its_pairs(spark):
     assert patches.find_patches(sites, len(vectors), 3).select("patch").distinct().count() < 5
 
 
+def test_dense_regions_just_over_eps_apart_are_compared_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(patches, "STRETCH", 100)
+    monkeypatch.setattr(patches, "TILE_SIDE", 20)
+    monkeypatch.setattr(patches, "PAIRS_PER_TASK", 10_000)
+    loads, pairs_in_tiles = [], patches.pairs_in_tiles
+
+    def watched(*sides):
+        pairs = pairs_in_tiles(*sides)
+        loads.extend(count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return pairs
+
+    monkeypatch.setattr(patches, "pairs_in_tiles", watched)
+    along = np.random.default_rng(0).uniform(-0.1, 0.1, (3, 350, 1)) * [1, -1]
+    vectors = (0.125 + along + np.array([0, 0.501, 1.0])[:, None, None] / np.sqrt(2)).reshape(-1, 2)
+    points = points_of(spark, vectors)
+
+    labels = column(fit_dbscan(points, 2).assign(points), "cluster")
+
+    assert labels.tolist() == brute_force.dbscan(vectors, 0.5, 3)[0] and set(labels) == {0, 1}
+    assert sum(loads) > 100_000 and max(loads) < 2 * 10_000
+
+
 def test_nearest_targets_equal_brute_force_at_any_distance(spark):
     generator = np.random.default_rng(6)
     targets = np.vstack([generator.normal(size=(300, 3)) ** 3, [[60, 0, 1], [60, 0, -1], [60, 0, 1]]])
