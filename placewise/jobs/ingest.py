@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from placewise.columns import IDENTIFIERS
 from placewise.functions.parsing import parse_date
-from placewise.jobs.graph import edge_count, store_compact_graph
 from placewise.operators.audits import cell_report, invalid_cells
 from placewise.operators.catalogs import directory, in_panel_order, reported_dates
-from placewise.operators.graph import graph_nodes
+from placewise.operators.graph import edge_count, graph_nodes
 from placewise.plans.arrays import small_table
 from placewise.plans.parallel import run_together
 from placewise.sources.csv_exports import Exports
@@ -41,7 +40,7 @@ def check_cells(raw: DataFrame, out: str) -> DataFrame:
 def start_up(spark: SparkSession, exports_path: str, out: str) -> DataFrame:
     """From CSV exports to everything that later analyses look up. Returns one row of counts.
 
-    Writes `panel`, `rejected_records`, `directory`, `dates`, `graph_nodes` and `graph_links`.
+    Writes `panel`, `rejected_records`, `directory`, `dates` and `graph_nodes`, which determine every edge.
     """
     panel = load_exports(Exports.open(spark, exports_path), out)
 
@@ -55,8 +54,8 @@ def start_up(spark: SparkSession, exports_path: str, out: str) -> DataFrame:
         return stored.agg(F.count("*"), F.min("date"), F.max("date")).first()
 
     def graph() -> tuple:
-        nodes, links = store_compact_graph(graph_nodes(panel), out)
-        return nodes.count(), edge_count(links)
+        nodes = store(graph_nodes(panel), out, "graph_nodes")
+        return nodes.count(), edge_count(nodes)
 
     n_rows, of_codes, of_dates, of_graph = run_together(spark, panel.count, codes, dates, graph)
     return small_table(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placewise.functions.similarity import similarity_score
-from placewise.jobs.graph import edge_count, store_graph
+from placewise.jobs.graph import store_graph
 from placewise.operators import band_join, components, graph
 from placewise.plans.arrays import small_table
 from placewise.sources.tables import load
@@ -64,7 +64,13 @@ def test_edges_come_from_an_equi_join(nodes):
 
 
 def test_value_links_stand_for_all_edges(nodes):
-    assert edge_count(graph.value_links(nodes)) == np.count_nonzero(LINKS) // 2
+    assert sum(n for (n,) in rows_of(graph.value_links(nodes), "n_edges")) == np.count_nonzero(LINKS) // 2
+
+
+def test_edges_between_unrounded_values_are_counted_from_the_nodes_alone(spark):
+    values = np.random.default_rng(0).uniform(0.3, 1, 2_000)
+    nodes = small_table(spark, ((str(n), value) for n, value in enumerate(values)), "location string, hdi double")
+    assert graph.edge_count(nodes) == np.triu(np.rint(np.abs(values[:, None] - values) * 100) < 5, 1).sum()
 
 
 def test_score_counts_cover_the_whole_matrix(nodes):
