@@ -29,7 +29,8 @@ def pearson(x: Column, y: Column) -> Column:
     """
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(both_vary, F.nanvl(r, F.lit(None)))
 
 
 def spread(name: str) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from placewise.functions.aggregates import day_order, last_known
 from placewise.plans.ordering import number_rows
 
+MAX_LEADING_CODES = 1_000
+
 
 def in_panel_order(frame: DataFrame, date: Column | str = "date") -> DataFrame:
     """Sort by code, then date, nulls last.
@@ -33,7 +35,10 @@ def directory(panel: DataFrame) -> DataFrame:
 
 
 def codes_at(panel: DataFrame, positions: Sequence[int]) -> dict[int, str]:
-    """The codes at a few early positions of the directory. Positions past its end are left out."""
+    """The codes at a few positions of the directory. Positions past its end are left out."""
+    if max(positions, default=0) >= MAX_LEADING_CODES:
+        found = directory(panel).where(F.col("code_position").isin(list(positions)))
+        return dict(found.select("code_position", "iso_code").collect())
     codes = panel.select("iso_code").dropna().distinct().orderBy("iso_code")
     leading = codes.take(max(positions, default=-1) + 1)
     return {position: row.iso_code for position, row in enumerate(leading) if position in positions}

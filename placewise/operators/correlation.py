@@ -3,21 +3,44 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.columns import MEASURES
 from placewise.functions.aggregates import pair_count, pearson
 from placewise.plans.arrays import small_table
+from placewise.plans.checkpoints import measure
+from placewise.plans.joins import lookup
+
+SAFE_EXPONENT = 100
 
 
 def correlate(frame: DataFrame, by: Sequence[str], pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Per group with non-null keys, `n_<name>` and `r_<name>` for each named pair of columns."""
-    statistics = []
-    for name, columns in pairs.items():
-        x, y = map(F.col, columns)
-        statistics += [pair_count(x, y).alias(f"n_{name}"), pearson(x, y).alias(f"r_{name}")]
-    return frame.dropna(subset=list(by)).groupBy(*by).agg(*statistics)
+    """Per group with non-null keys, `n_<name>` and `r_<name>` for each named pair of columns.
+
+    If squares of some values would overflow or vanish, a second pass divides each side by its greatest magnitude.
+    """
+    frame, by = frame.dropna(subset=list(by)), list(by)
+    sides = {(name, axis): F.col(column) for name, columns in pairs.items() for axis, column in enumerate(columns)}
+    peaks = {side: f"peak_{number}" for number, side in enumerate(sides)}
+
+    def statistics(values: Mapping[tuple, Column]) -> list[Column]:
+        return [
+            figure(values[name, 0], values[name, 1]).alias(f"{letter}_{name}")
+            for name in pairs
+            for letter, figure in (("n", pair_count), ("r", pearson))
+        ]
+
+    def peak(name: str, axis: int) -> Column:
+        return F.max(F.when(sides[name, 1 - axis].isNotNull(), F.abs(sides[name, axis]))).alias(peaks[name, axis])
+
+    is_extreme = F.exists(F.array(*peaks.values()), lambda size: F.abs(F.log10(size)) > SAFE_EXPONENT)
+    plain = frame.groupBy(*by).agg(*statistics(sides), *(peak(*side) for side in sides))
+    plain = measure(plain, extreme=F.count_if(is_extreme))
+    if not plain.figures.extreme:
+        return plain.frame.drop(*peaks.values())
+    scaled = {side: F.coalesce(F.try_divide(value, peaks[side]), value) for side, value in sides.items()}
+    return lookup(frame, plain.frame.select(*by, *peaks.values()), by).groupBy(*by).agg(*statistics(scaled))
 
 
 def correlation_matrix(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -36,11 +59,11 @@ def correlation_matrix(panel: DataFrame, measures: Sequence[str] = MEASURES) ->
         .select("first", "x", F.posexplode_outer("row").alias("second", "y"))
         .where((F.col("first") < F.col("second")) & y.isNotNull())
     )
-    observed = cells.groupBy("first", "second").agg(F.count("*").alias("n"), pearson(x, y).alias("r"))
+    observed = correlate(cells, ["first", "second"], {"cells": ("x", "y")})
     every_pair = small_table(
         panel.sparkSession,
         [(*a, *b) for a, b in combinations(enumerate(names), 2)],
         "first int, measure_a string, second int, measure_b string",
     )
     matrix = every_pair.join(observed, ["first", "second"], "left")
-    return matrix.select("measure_a", "measure_b", F.coalesce("n", F.lit(0)).alias("n"), "r")
+    return matrix.selectExpr("measure_a", "measure_b", "coalesce(n_cells, 0) AS n", "r_cells AS r")

@@ -5,14 +5,15 @@ each line is matched to its own file's header by name. Files are comma-separated
 quoting and hold one record per line.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placewise.columns import PANEL
 from placewise.functions.vectors import constant
+from placewise.plans.arrays import small_table
 from placewise.plans.checkpoints import checkpoint, measure
 from placewise.plans.joins import lookup
 from placewise.plans.parallel import spread_rows
@@ -57,18 +58,21 @@ class Exports:
 
     `headers` has one row per file: `file_name` and `header`, its column names. `records` has one row per
     later non-empty line: `file_name`, `line`, the header's `width`, and the `positions` of `columns` in it.
+    The files of a folder that have no lines are in neither; `list_files` tells of those too.
     """
 
     headers: DataFrame
     records: DataFrame
     columns: Sequence[str]
+    list_files: Callable[[], list[str]] = list
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, columns: Sequence[str] = PANEL) -> "Exports":
         """The CSV files in a folder, or those archived in a `.parquet` table as `from_texts` takes it."""
         if is_archive(path):
             return cls.from_texts(spread_rows(spark.read.parquet(path)), columns)
-        return cls.from_lines(with_line_origin(spark.read.text(path, lineSep="\n")), columns)
+        text = spark.read.text(path, lineSep="\n")
+        return replace(cls.from_lines(with_line_origin(text), columns), list_files=text.inputFiles)
 
     @classmethod
     def from_texts(cls, files: DataFrame, columns: Sequence[str] = PANEL) -> "Exports":
@@ -92,7 +96,7 @@ class Exports:
 
     @classmethod
     def from_lines(cls, lines: DataFrame, columns: Sequence[str] = PANEL) -> "Exports":
-        """Files read by Spark's text source and passed through `with_line_origin`. Empty files are not seen.
+        """Files read by Spark's text source and passed through `with_line_origin`.
 
         A large file is read by many tasks. Its header is the first line of its first block.
         """
@@ -149,7 +153,10 @@ class Exports:
         }
         shapes = self._checked().groupBy("file_name").agg(*(n.alias(name) for name, n in counts.items()))
         expected = constant(list(self.columns), "array<string>")
-        return self.headers.join(shapes, "file_name", "left").select(
+        listed = small_table(self.headers.sparkSession, zip(self.list_files()), "file_path string")
+        blank = listed.selectExpr(f"{_FILE_NAME} AS file_name", "array() AS header")
+        files = self.headers.union(blank.join(self.headers, "file_name", "left_anti"))
+        return files.join(shapes, "file_name", "left").select(
             "file_name",
             *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
             F.sort_array(F.array_except(expected, "header")).alias("absent_columns"),
