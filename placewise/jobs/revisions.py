@@ -12,10 +12,11 @@ from placewise.operators.revisions import (
     unrevised,
     winners_and_rest,
 )
+from placewise.operators.series import on_dates
 from placewise.plans.checkpoints import checkpoint, measure
 from placewise.plans.joins import lookup
 from placewise.plans.parallel import run_together
-from placewise.sources.merges import append_new
+from placewise.sources.merges import append_new, by_id_range
 from placewise.sources.panel import type_panel
 from placewise.sources.tables import Table, load, store
 
@@ -42,7 +43,7 @@ def merge_deliveries(deliveries: DataFrame, out: str) -> None:
 
     def quarantine() -> None:
         rejected = rejected_revisions(deliveries, parse_date("date"))
-        append_new(Table(spark, f"{out}/rejected_revisions"), rejected, "revision_id")
+        append_new(by_id_range(spark, f"{out}/rejected_revisions", "revision_id"), rejected, "revision_id")
 
     def merge() -> None:
         revisions = checkpoint(accepted_revisions(type_panel(deliveries)))
@@ -66,7 +67,7 @@ def refresh_bands(panel: DataFrame, revisions: DataFrame, out: str) -> DataFrame
     `panel` is the revised or `unrevised` panel that the bands stand for, with or without these revisions.
     """
     touched = measure(accepted_revisions(revisions).select("date").distinct())
-    revised = apply_revisions(lookup(panel, touched, ["date"], "left_semi"), revisions)
+    revised = apply_revisions(checkpoint(on_dates(panel, touched.frame)), revisions)
     kept = lookup(load(panel.sparkSession, out, "bands"), touched, ["date"], "left_anti")
     return store(kept.unionByName(_bands(revised, refreshed=True)), out, "bands")
 

@@ -34,7 +34,7 @@ def stream_latest_features(spark: SparkSession, data_dir: str, out: str | None =
     """Keep each place's latest clustering features current, by report date rather than by arrival."""
     out = out or scratch_folder(spark, "features")
     aggregates.track_latest_features(type_panel(_arrivals(spark, data_dir, "panel")), out).awaitTermination()
-    return load(spark, out, "latest_features")
+    return aggregates.latest_features(spark, out).read()
 
 
 def stream_mean_bands(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placewise.sources.files import FileSystem
+
 _WHOLE_TABLE = ""
 
 
@@ -43,15 +45,20 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._files = _FileSystem(spark, self.path)
+        self._files = FileSystem(spark, self.path)
+        self._newest = 0
         self._label = None if partition_by is None else F.coalesce(partition_by.cast("string"), F.lit("none"))
 
     def version(self) -> Version:
-        """The newest complete version."""
-        names = [name for name in self._files.list(f"{self.path}/versions") if name.endswith(".json")]
-        if not names:
+        """The newest complete version. Only the first call lists them all; later ones look on from the last."""
+        if not (self._newest and self._files.exists(f"{self.path}/{_version_file(self._newest)}")):
+            names = self._files.list(f"{self.path}/versions")
+            self._newest = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        while self._files.exists(f"{self.path}/{_version_file(self._newest + 1)}"):
+            self._newest += 1
+        if not self._newest:
             return Version()
-        return Version(**json.loads(self._files.read(f"{self.path}/versions/{max(names)}")))
+        return Version(**json.loads(self._files.read(f"{self.path}/{_version_file(self._newest)}")))
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -160,35 +167,3 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
-
-
-class _FileSystem:
-    """Small text files on whichever Hadoop file system holds the table."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def list(self, folder: str) -> list[str]:
-        path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(path)]
-
-    def read(self, file: str) -> str:
-        stream = self._system.open(self._path(file))
-        try:
-            return stream.readAllBytes().decode()
-        finally:
-            stream.close()
-
-    def publish(self, file: str, text: str) -> None:
-        """Make a new file appear with all of its text at once."""
-        draft, final = self._path(f"{file}.{uuid.uuid4().hex}.draft"), self._path(file)
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise RuntimeError(f"Another writer changed the table first: {file}")

@@ -1,24 +1,26 @@
 """Running aggregates of a typed panel stream.
 
 Spark holds one small state per place or date. Each batch emits only the rows that it changed, and those
-are upserted into the stored table.
+are written to the stored table.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placewise.columns import FEATURES
 from placewise.operators.bands import country_series, with_deviation_band
 from placewise.operators.catalogs import latest_values
-from placewise.sources.merges import upsert
+from placewise.sources.merges import ChangeLog, upsert
 from placewise.sources.tables import Table
 from placewise.streaming.runner import start
 
-# Part of the stored table's layout: changing it means rebuilding `latest_features`.
-PLACE_BUCKETS = 16
+
+def latest_features(spark: SparkSession, out: str) -> ChangeLog:
+    """The table that `track_latest_features` keeps in an output folder."""
+    return ChangeLog(spark, f"{out}/latest_features", ["location"])
 
 
 def track_latest_features(
@@ -27,12 +29,7 @@ def track_latest_features(
     """Keep `latest_features`: per location, each feature's latest value, `last_date` and `is_complete`."""
     latest = latest_values(panel, [*features, "date"]).withColumnRenamed("date", "last_date")
     latest = latest.withColumn("is_complete", ~F.exists(F.array(*features), F.isnull))
-
-    def write(changed: DataFrame, _: int) -> None:
-        bucket = F.pmod(F.xxhash64("location"), F.lit(PLACE_BUCKETS))
-        upsert(Table(changed.sparkSession, f"{out}/latest_features", bucket), changed, ["location"])
-
-    return start(latest, write, out, "latest_features", interval, "update")
+    return start(latest, latest_features(panel.sparkSession, out).write, out, "latest_features", interval, "update")
 
 
 def track_mean_bands(
@@ -41,8 +38,9 @@ def track_mean_bands(
     """Keep `mean_bands`: per date, the mean and deviation band of countries' values per million."""
     per_date = country_series(panel, [measure], per_million=True).unpivot(["date"]).groupBy("date")
     moments = per_date.agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
+    bands = Table(panel.sparkSession, f"{out}/mean_bands")
 
     def write(changed: DataFrame, _: int) -> None:
-        upsert(Table(changed.sparkSession, f"{out}/mean_bands"), changed, ["date"])
+        upsert(bands, changed, ["date"])
 
     return start(with_deviation_band(moments), write, out, "mean_bands", interval, "update")

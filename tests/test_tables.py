@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from placewise.plans.arrays import small_table
-from placewise.sources.merges import append_new, upsert
+from placewise.sources import merges
+from placewise.sources.merges import ChangeLog, append_new, by_id_range, upsert
 from placewise.sources.tables import Table
 from tests.comparing import rows_of
 
@@ -78,7 +79,40 @@ def test_a_replayed_batch_is_appended_once_even_after_compaction(spark, out):
 
 
 def test_append_new_skips_keys_that_are_stored(spark, out):
-    stored = Table(spark, out)
+    stored = by_id_range(spark, out, "id")
     for rows in ([], [(1, "a"), (5, "e")], [(5, "again"), (3, "c")], []):
         append_new(stored, pairs(spark, *rows), "id")
     assert rows_of(stored.read()) == [(1, "a"), (3, "c"), (5, "e")]
+
+
+def test_one_late_id_does_not_make_append_new_read_the_history_in_between(spark, tmp_path):
+    stored = by_id_range(spark, tmp_path, "id")
+    append_new(stored, pairs(spark, (1, "early"), (5_500_000, "between"), (2**62, "recent")), "id")
+    # The file in between is damaged on purpose: reading it would fail.
+    [between] = tmp_path.glob("data/*/part=5/*.parquet")
+    between.write_text("not Parquet")
+    arrivals = pairs(spark, (1, "again"), (2, "late"), (2**62 + 1, "new"))
+
+    append_new(stored, arrivals, "id")
+
+    touched = stored.read(stored.partitions_of(arrivals))
+    assert [name for _, name in rows_of(touched)] == ["early", "late", "recent", "new"]
+
+
+def test_a_small_batch_writes_only_its_rows_until_the_changes_rival_the_table(spark, out, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_CHANGE_FOLDERS", 3)
+    log, expected = ChangeLog(spark, out, ["id"]), dict.fromkeys(range(1_000), "base")
+    log.write(pairs(spark, *expected.items()), 0)
+    base_files = log.table.read(["base"]).inputFiles()
+
+    for batch in (1, 2, 2, 3):
+        changes = {7: f"batch {batch}", 1_000 + batch: "new"}
+        log.write(pairs(spark, *changes.items()), batch)
+        expected |= changes
+    assert log.table.read(["base"]).inputFiles() == base_files and log.table.read(["changes"]).count() == 4
+    assert rows_of(log.read()) == sorted(expected.items())
+
+    for batch in (4, 5):
+        log.write(pairs(spark, *((n, "many") for n in range(600))), batch)
+    assert log.table.read(["changes"]).isEmpty()
+    assert rows_of(log.read()) == sorted((expected | dict.fromkeys(range(600), "many")).items())
