@@ -10,15 +10,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from placewise.columns import FEATURES
-from placewise.jobs.clustering import cluster_report
+from placewise.jobs.clustering import cluster_report, compare_methods_on
 from placewise.jobs.ingest import start_up
+from placewise.jobs.maps import maps_table, serve_map, store_maps
 from placewise.jobs.presets import Presets
 from placewise.jobs.report import build_report
 from placewise.operators.clustering.density import EPS, MIN_SAMPLES
 from placewise.operators.clustering.study import METHODS, Method
 from placewise.queries import clusters, loading, reports, similarity, statistics, streams
 from placewise.session import build_session
-from placewise.sources.datasets import read_panel
+from placewise.sources.datasets import read_panel, read_panel_for_dates, store_monthly_copy
 from placewise.sources.tables import load, store
 from placewise.streaming.ingest import ingest_exports, upsert_revisions
 from placewise.streaming.runner import stream_table
@@ -82,10 +83,26 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _cluster(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    cluster_report(read_panel(spark, options.data), options.method, options.out, options.features, options.date)
+    panel = read_panel_for_dates(spark, options.data) if options.date else read_panel(spark, options.data)
+    cluster_report(panel, options.method, options.out, options.features, options.date)
     return load(spark, options.out, "profiles").select("cluster", "label", "members").orderBy("cluster")
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    comparison = compare_methods_on(read_panel_for_dates(spark, options.data), options.dates, options.out)
+    return store(comparison, options.out, "comparison").select("date", "method", "n_clusters", "silhouette")
+
+
+def _map(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.rebuild or not maps_table(spark, options.out).exists():
+        store_maps(read_panel(spark, options.data), options.out)
+    return serve_map(spark, options.out, options.date, options.per_million)
+
+
+def _by_month(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return store_monthly_copy(spark, options.data).groupBy().count()
+
+
 def _watch_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     ingest_exports(spark, options.exports, options.out, options.interval).awaitTermination()
     return load(spark, options.out, "panel").groupBy().count()
@@ -106,7 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, purpose: str, source: str, source_help: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose)
         added.add_argument(source, required=True, help=source_help)
-        added.add_argument("--out", required=name != "query", help="folder for the output tables")
+        if name != "by-month":
+            added.add_argument("--out", required=name != "query", help="folder for the output tables")
         added.set_defaults(run=run)
         return added
 
@@ -128,6 +146,14 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--features", nargs="+", default=FEATURES, help="columns to cluster on")
     cluster.add_argument("--date", type=datetime.date.fromisoformat, help="use this day's reports, not the latest")
 
+    compare = command("compare", _compare, "compare the three clustering methods on given days", *data)
+    compare.add_argument("dates", nargs="+", type=datetime.date.fromisoformat, metavar="DATE")
+    world = command("map", _map, "show the map table of any day", *data)
+    world.add_argument("date", type=datetime.date.fromisoformat)
+    world.add_argument("--per-million", action="store_true", help="scale by population")
+    world.add_argument("--rebuild", action="store_true", help="store all days' maps anew, even if they exist")
+    command("by-month", _by_month, "add a copy of the panel from which single days are read quickly", *data)
+
     for watcher in (
         command("watch-exports", _watch_exports, "load CSV exports as they arrive", *exports),
         command("watch-revisions", _watch_revisions, "merge revisions as they arrive", *revisions),

@@ -52,3 +52,6 @@ PANEL = (*IDENTIFIERS, "date", *NUMBERS)
 
 # Cluster number of noise points and of places that no grouping lists.
 UNASSIGNED = -1
+
+# The first day of a row's month, by which the copy of the panel for analyses of single days is partitioned.
+MONTH = "report_month"

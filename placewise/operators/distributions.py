@@ -1,7 +1,7 @@
 """How a measure is distributed across places on a day: summaries, histograms and box plots.
 
 Operators take a table of *views*, each naming a `measure_name`, a `date` and whether it is
-`per_million`. Any number of views share the same scans, and equal views are computed once.
+`per_million`. Any number of views share one scan of their dates, and equal views are computed once.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,8 @@ from placewise.columns import MEASURES, RATES
 from placewise.functions.rates import per_million, per_million_or_unit
 from placewise.operators.measures import drop_rollups, positive_series, split_series_name
 from placewise.operators.quantiles import QUARTILES, Series, summarize
-from placewise.plans.checkpoints import Measured, measure
+from placewise.operators.series import on_dates
+from placewise.plans.checkpoints import Measured, checkpoint, measure
 from placewise.plans.joins import bounded, lookup
 
 VIEW = ("measure_name", "date", "per_million")
@@ -22,6 +23,7 @@ FIVE_DATE_KEY = ("measure_name", "anchor_date", "per_million", "offset_days", "d
 SUMMARY = ("n", "mean", "median", "min_value", "max_value", "std", "mean_abs_dev")
 DESCRIPTION = ("n", "mean", "std", "min_value", "p25", "median", "p75", "max_value", "mean_abs_dev")
 
+BINS = 50
 SLOTS = (2, 1, 0, -1, -2)
 WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
@@ -124,7 +126,7 @@ def box_points(
     Adds `iso_code`, `location`, the raw `value` and `value_per_million`, null without a population.
     """
     wanted = measure(views)
-    rows = lookup(panel if rollups else drop_rollups(panel), wanted, ["date"], "left_semi")
+    rows = on_dates(panel if rollups else drop_rollups(panel), wanted.frame)
     values = positive_series(rows, product(measures, [False])).unpivot(["date", "iso_code", "location", "population"])
     points = lookup(split_series_name(values).drop("per_million"), wanted, ["measure_name", "date"])
     scaled = per_million(F.col("value")).alias("value_per_million")
@@ -143,44 +145,49 @@ def histograms(
     views: DataFrame,
     measures: Sequence[str] = MEASURES,
     *,
-    bins: int = 50,
+    bins: int = BINS,
     unscaled: Sequence[str] = RATES,
 ) -> DataFrame:
     """The non-empty ones of `bins` equal bins, numbered from 1, for each view's date and measure.
 
     Values are per million inhabitants, apart from the `unscaled` measures. Roll-ups are included.
     """
+    low, span, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin")
+    edges = {"bin_low": low + (number - 1) * span / bins, "bin_high": low + number * span / bins}
+    return bin_counts(panel, views, measures, bins, unscaled).withColumns(edges).drop("low", "high")
+
+
+def bin_counts(
+    panel: DataFrame,
+    views: DataFrame,
+    measures: Sequence[str] = MEASURES,
+    bins: int = BINS,
+    unscaled: Sequence[str] = RATES,
+) -> DataFrame:
+    """What `histograms` are drawn from: `date`, `measure_name`, its `low` and `high` value, a `bin` and its `n`."""
     if bins < 1:
         raise ValueError(f"A histogram needs at least one bin, not {bins}")
     keys = ["date", "measure_name"]
-    value, low, span, number = F.col("value"), F.col("low"), F.col("span"), F.col("bin")
+    value, low, span = F.col("value"), F.col("low"), F.col("high") - F.col("low")
     wanted = measure(views.select(*keys).distinct())
-    series = positive_series(lookup(panel, wanted, ["date"], "left_semi"), product(measures, [False]))
-    values = split_series_name(series.unpivot(["date", "population"]))
-    values = lookup(values, wanted, keys, "left_semi").withColumn(
-        "value", F.when(F.col("measure_name").isin(list(unscaled)), value).otherwise(per_million_or_unit(value))
-    )
-    ranges = values.groupBy(*keys).agg(F.min(value).alias("low"), (F.max(value) - F.min(value)).alias("span"))
+    series = positive_series(on_dates(panel, wanted.frame), product(measures, [False]))
+    values = lookup(split_series_name(series.unpivot(["date", "population"])), wanted, keys, "left_semi")
+    scaled = F.when(F.col("measure_name").isin(list(unscaled)), value).otherwise(per_million_or_unit(value))
+    values = checkpoint(values.select(*keys, scaled.alias("value")))
+    ranges = values.groupBy(*keys).agg(F.min(value).alias("low"), F.max(value).alias("high"))
     bin_of_value = F.when(span == 0, 1).otherwise(F.least(F.floor(bins * (value - low) / span) + 1, F.lit(bins)))
     binned = lookup(values, bounded(ranges, wanted.rows), keys).withColumn("bin", bin_of_value.cast("int"))
-    counts = binned.groupBy(*keys, low, span, number).count()
-    return counts.select(
-        *keys,
-        "bin",
-        F.col("count").alias("n"),
-        (low + (number - 1) * span / bins).alias("bin_low"),
-        (low + number * span / bins).alias("bin_high"),
-    )
+    return binned.groupBy(*keys, "low", "high", "bin").agg(F.count("*").alias("n"))
 
 
 def _viewed_series(
     panel: DataFrame, views: DataFrame, measures: Sequence[str], rollups: bool
 ) -> tuple[Series, Measured]:
-    """The series that any view names, on the dates that any names, and the distinct views."""
+    """The series that any view names, on the dates that any names, from one scan; and the distinct views."""
     is_known = F.col("measure_name").isin(*measures) & F.col("per_million").isNotNull()
     asked = F.collect_set(F.when(is_known, F.struct("measure_name", "per_million")))
     wanted = measure(views.select(*VIEW).distinct(), asked=asked)
     # Matching on the date first means that no number is parsed on a day that nobody asked for.
-    rows = lookup(panel if rollups else drop_rollups(panel), wanted, ["date"], "left_semi")
+    rows = on_dates(panel if rollups else drop_rollups(panel), wanted.frame)
     series = positive_series(rows, sorted(wanted.figures.asked) or [(measures[0], False)])
-    return series, wanted
+    return Series(checkpoint(series.frame.select("date", *series.names)), series.names), wanted

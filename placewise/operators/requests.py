@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from placewise.columns import MEASURES
 from placewise.operators.bands import quantile_lines
-from placewise.operators.distributions import DESCRIPTION, SUMMARY, describe, five_dates, look_up_descriptions
-from placewise.operators.series import charted
-from placewise.plans.checkpoints import Measured
+from placewise.operators.distributions import (
+    BINS,
+    DESCRIPTION,
+    SUMMARY,
+    bin_counts,
+    describe,
+    five_dates,
+    look_up_descriptions,
+)
+from placewise.operators.series import charted, on_dates
+from placewise.plans.checkpoints import Measured, checkpoint
 from placewise.plans.joins import lookup
 
 
@@ -62,7 +70,28 @@ def answer_bands(panel: DataFrame, requests: DataFrame) -> DataFrame:
 
 def answer_distributions(descriptions: DataFrame | Measured, requests: DataFrame) -> DataFrame:
     """Answer each `distribution` request from `describe_every_date`, with `status` ok, empty or invalid."""
+    return look_up_descriptions(_distribution_views(requests), descriptions).select("request_id", _status(), *SUMMARY)
+
+
+def answer_histograms(panel: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each `distribution` request with its `status`, the `SUMMARY` of raw values and a histogram.
+
+    The histogram is of the same rows per million: `lo`, `hi` and all the `bin_counts`, or none unless the status is ok.
+    """
+    views = checkpoint(_distribution_views(requests))
+    rows = checkpoint(on_dates(panel, views).select("date", "population", *MEASURES))
+    filled = F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("filled")
+    histograms = bin_counts(rows, views).groupBy("date", "measure_name", "low", "high").agg(filled)
+    counts = f"IF(filled IS NULL, array(), transform(sequence(1, {BINS}), bin -> coalesce(filled[bin], 0)))"
+    return lookup(describe(rows, views), histograms, ["date", "measure_name"], "left").select(
+        "request_id", _status(), *SUMMARY, *map(F.expr, ("low AS lo", "high AS hi", f"{counts} AS bin_counts"))
+    )
+
+
+def _distribution_views(requests: DataFrame) -> DataFrame:
     asked = requests_for(requests, "distribution").select("request_id", "measure_name", "anchor_date").distinct()
-    views = asked.withColumns({"date": F.col("anchor_date"), "per_million": F.lit(False)})
-    status = F.when(request_fault().isNotNull(), "invalid").when(F.col("n") == 0, "empty").otherwise("ok")
-    return look_up_descriptions(views, descriptions).select("request_id", status.alias("status"), *SUMMARY)
+    return asked.withColumns({"date": F.col("anchor_date"), "per_million": F.lit(False)})
+
+
+def _status() -> Column:
+    return F.when(request_fault().isNotNull(), "invalid").when(F.col("n") == 0, "empty").otherwise("ok").alias("status")

@@ -1,11 +1,12 @@
 """Cases and deaths of single places: over time for charts, and on one day for maps."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placewise.columns import MONTH
 from placewise.functions.rates import log_scale, or_zero, per_million_or_unit
 from placewise.functions.vectors import constant
 from placewise.operators.catalogs import codes_at, display_names
@@ -13,6 +14,7 @@ from placewise.plans.joins import lookup
 
 # The published report opens with the first and the eleventh code.
 OPENING_POSITIONS = (0, 10)
+MAX_LISTED_DAYS = 10_000
 
 
 def charted(name: str, per_million: Column | bool) -> Column:
@@ -75,8 +77,33 @@ def map_points(
     )
 
 
+def daily_maps(panel: DataFrame) -> DataFrame:
+    """Log-scaled cases and deaths of every dated row, absolute and per million."""
+    logs = [
+        log_scale(charted(f"total_{name}", per_million)).alias(f"log_{name}{suffix}")
+        for per_million, suffix in ((False, ""), (True, "_per_million"))
+        for name in ("cases", "deaths")
+    ]
+    return panel.where(F.col("date").isNotNull()).select("date", "iso_code", "location", *logs)
+
+
 def on_dates(panel: DataFrame, dates: DataFrame | Sequence[datetime.date]) -> DataFrame:
-    """The rows dated exactly on one of `dates`, a list of days or a table with column `date`."""
+    """The rows dated exactly on one of `dates`, a list of days or a table with column `date`.
+
+    The days become a literal filter, by which a typed panel's scan skips row groups and, if it is partitioned
+    by month, whole folders. Only days beyond decades' worth, which could skip little, are joined instead.
+    """
     if isinstance(dates, DataFrame):
-        return lookup(panel, dates.select("date"), ["date"], "left_semi")
-    return panel.where(F.col("date").isin(list(dates)))
+        known = dates.where("date BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'").select("date").distinct()
+        days = [day for (day,) in known.orderBy("date").take(MAX_LISTED_DAYS + 1)]
+        if len(days) > MAX_LISTED_DAYS:
+            return lookup(panel, known, ["date"], "left_semi").drop(MONTH)
+        dates = days
+    if MONTH in panel.columns:
+        panel = panel.where(_is_among(MONTH, {day.replace(day=1) for day in dates})).drop(MONTH)
+    return panel.where(_is_among("date", dates))
+
+
+def _is_among(name: str, days: Iterable[datetime.date]) -> Column:
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"{name} IN ({listed})" if listed else "false")

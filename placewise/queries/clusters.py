@@ -15,7 +15,7 @@ from placewise.operators.clustering.study import METHODS, ClusterStudy, Method
 from placewise.operators.groups import first_entries
 from placewise.plans.checkpoints import scratch_folder
 from placewise.plans.parallel import run_together
-from placewise.sources.datasets import read_panel, read_study_dates, read_table, read_wide_panel
+from placewise.sources.datasets import read_panel_for_dates, read_study_dates, read_table, read_wide_panel
 
 K = 4
 SWEEP_RADII = (0.2, 0.3, 0.5, 0.8)
@@ -69,7 +69,7 @@ def cluster_report_dbscan(spark: SparkSession, data_dir: str, out: str | None =
 def cluster_report_last_study_date(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The full report on four k-means clusters of the last study date's reports, with no mixing of dates."""
     date = read_study_dates(spark, data_dir).agg(F.max("date")).first()[0]
-    panel = read_panel(spark, data_dir) if date else read_panel(spark, data_dir).limit(0)
+    panel = read_panel_for_dates(spark, data_dir).where(F.lit(date is not None))
     return clustering.cluster_report(panel, Method("kmeans", K), out or scratch_folder(spark, "kmeans"), date=date)
 
 
@@ -196,6 +196,17 @@ def inertia_by_study_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_time.inertia_by_date(*_dated_points(spark, data_dir))
 
 
+def select_k_by_study_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On each study date, score k from 2 to 8 by mean silhouette and mark the best."""
+    return over_time.DatedStudy(*_dated_points(spark, data_dir)).silhouette_curves()
+
+
+def compare_methods_by_study_date(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """What k-means, the mixture and density clustering each find on each study date, with k chosen per date."""
+    panel, dates = read_panel_for_dates(spark, data_dir), read_study_dates(spark, data_dir)
+    return clustering.compare_methods_on(panel, dates, out or scratch_folder(spark, "methods"))
+
+
 def mixture_by_study_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's membership probabilities in a mixture of four Gaussians fitted to its study date."""
     assigned = over_time.mixtures_by_date(*_dated_points(spark, data_dir), K)
@@ -236,7 +247,7 @@ def _grouped_places(spark: SparkSession, data_dir: str, names: tuple[str, ...] =
 
 def _dated_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """The points of all study dates, and the length of their vectors."""
-    panel = read_panel(spark, data_dir)
+    panel = read_panel_for_dates(spark, data_dir)
     names = features.available_features(panel, FEATURES)
     return features.features_by_date(panel, read_study_dates(spark, data_dir), names), len(names)
 

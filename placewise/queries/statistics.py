@@ -5,12 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from placewise.columns import MEASURES
+from placewise.jobs.maps import store_maps
 from placewise.operators import bands, catalogs, correlation, distributions, requests, series
 from placewise.operators.groups import first_entries, overlay_clusters
 from placewise.operators.measures import drop_rollups
 from placewise.plans.checkpoints import scratch_folder
 from placewise.plans.parallel import run_together
-from placewise.sources.datasets import read_panel, read_study_dates, read_table, read_wide_panel
+from placewise.sources.datasets import read_panel, read_panel_for_dates, read_study_dates, read_table, read_wide_panel
 from placewise.sources.tables import store
 
 
@@ -43,19 +44,24 @@ def place_series_export(spark: SparkSession, data_dir: str, out: str | None = No
 
 def map_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The world map's table: log-scaled cases and deaths of every place on each study date."""
-    return series.map_points(read_panel(spark, data_dir), read_study_dates(spark, data_dir))
+    return series.map_points(read_panel_for_dates(spark, data_dir), read_study_dates(spark, data_dir))
+
+
+def map_any_date(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the world map's table for every reported day, from which `serve_map` gives any date on either scale."""
+    return store_maps(read_panel(spark, data_dir), out or scratch_folder(spark, "maps"))
 
 
 def distribution_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of each measure's raw values across places on each study date."""
     views = distributions.views_of(read_study_dates(spark, data_dir), MEASURES, [False])
-    return distributions.daily_summaries(read_panel(spark, data_dir), views)
+    return distributions.daily_summaries(read_panel_for_dates(spark, data_dir), views)
 
 
 def distribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin histograms of each measure, per million unless it is a rate, on each study date."""
     views = distributions.views_of(read_study_dates(spark, data_dir), MEASURES, [True])
-    return distributions.histograms(read_panel(spark, data_dir), views)
+    return distributions.histograms(read_panel_for_dates(spark, data_dir), views)
 
 
 def total_cases_five_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +85,7 @@ def five_date_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named points behind the box plots: each country's total cases around each study date."""
     measures = ["total_cases"]
     views = distributions.five_dates(distributions.views_of(read_study_dates(spark, data_dir), measures, [False]))
-    return distributions.box_points(read_panel(spark, data_dir), views, measures, rollups=False).selectExpr(
+    return distributions.box_points(read_panel_for_dates(spark, data_dir), views, measures, rollups=False).selectExpr(
         "anchor_date",
         "offset_days",
         "date",
@@ -144,12 +150,18 @@ def requested_five_dates(spark: SparkSession, data_dir: str, out: str | None = N
     refused = requests.refused_requests(asked, "box")
     answers, _ = run_together(
         spark,
-        lambda: requests.answer_boxes(read_wide_panel(spark, data_dir), asked),
+        lambda: requests.answer_boxes(read_panel_for_dates(spark, data_dir), asked),
         lambda: store(refused, out or scratch_folder(spark, "requests"), "refused_requests"),
     )
     return answers
 
 
+def requested_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all readers' distribution requests with a fifty-bin histogram and its statistics."""
+    asked = read_table(spark, data_dir, "view_requests")
+    return requests.answer_histograms(read_panel_for_dates(spark, data_dir), asked)
+
+
 def requested_quantile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every percentile line of total cases that readers asked for, over all dates."""
     return requests.answer_bands(read_panel(spark, data_dir), read_table(spark, data_dir, "view_requests"))
@@ -176,6 +188,5 @@ def hdi_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _around_study_dates(
     spark: SparkSession, data_dir: str, operator: Callable, measures: Sequence[str], rollups: bool = False
 ) -> DataFrame:
-    panel = read_wide_panel(spark, data_dir) if measures == MEASURES else read_panel(spark, data_dir)
     anchors = distributions.views_of(read_study_dates(spark, data_dir), measures)
-    return operator(panel, anchors, measures, rollups=rollups)
+    return operator(read_panel_for_dates(spark, data_dir), anchors, measures, rollups=rollups)

@@ -5,11 +5,16 @@ the output folder of a load can serve as the data folder of the analyses.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from placewise.columns import MONTH
 from placewise.plans.parallel import spread_rows
+from placewise.sources.files import FileSystem
 from placewise.sources.panel import type_panel
 from placewise.sources.tables import Table
 
+_MONTHLY_COPIES = "panel_by_month"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table as plain Parquet."""
@@ -32,6 +37,31 @@ def read_wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_panel(spread_rows(read_table(spark, data_dir, "panel")))
 
 
+def read_panel_for_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed panel for a job that picks days with `on_dates`: its copy by month, if there is a current one."""
+    files = FileSystem(spark, str(data_dir))
+    if files.exists(f"{data_dir}/{_MONTHLY_COPIES}"):
+        copy = monthly_copy_path(spark, data_dir)
+        if files.exists(f"{copy}/_SUCCESS") and any(name.startswith(MONTH) for name in files.list(copy)):
+            return spark.read.parquet(copy)
+    return read_panel(spark, data_dir)
+
+
+def store_monthly_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a typed copy of the panel's dated rows to a data folder, as plain Parquet with a folder for each month."""
+    dated = read_panel(spark, data_dir).where("date IS NOT NULL").withColumn(MONTH, F.trunc("date", "month"))
+    ordered = dated.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "date")
+    ordered.write.parquet(monthly_copy_path(spark, data_dir), partitionBy=MONTH)
+    return read_panel_for_dates(spark, data_dir)
+
+
+def monthly_copy_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the copy by month belongs. The path follows the panel's files, so an outdated copy is never read."""
+    stored = Table(spark, f"{data_dir}/panel")
+    source = f"{stored.path}/versions" if stored.exists() else table_path(data_dir, "panel")
+    return f"{data_dir}/{_MONTHLY_COPIES}/{FileSystem(spark, source).stamp(source)}"
+
+
 def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed corrections and late reports, with `revision_id` and `received_at`."""
     return type_panel(read_table(spark, data_dir, "panel_revisions"))

@@ -7,6 +7,7 @@ import pytest
 from pytest import approx
 
 from placewise.columns import FEATURES
+from placewise.operators.clustering.mixture import Mixture
 from placewise.operators.clustering.study import elbow
 from placewise.operators.features import z_names
 from placewise.queries import clusters
@@ -30,6 +31,8 @@ QUERIES = [
     "cluster_transitions",
     "inertia_by_study_date",
     "mixture_by_study_date",
+    "select_k_by_study_date",
+    "compare_methods_by_study_date",
     "cluster_report_last_study_date",
     "kmeans_silhouette_profile",
     "pca_loadings",
@@ -198,3 +201,45 @@ def test_transitions_cover_every_place_on_consecutive_dates_and_chain_up(results
 def test_empty_tables_give_empty_results(spark, tmp_path):
     sizes = {name: len(result) for name, result in run_all(spark, data_folder(tmp_path)).items()}
     assert sizes == dict.fromkeys(QUERIES, 0) | {"select_k_elbow": 1}
+
+
+def dated_vectors(results):
+    dated = {date: rows[Z].to_numpy() for date, rows in results["feature_table_dated"].groupby("date")}
+    return {date: vectors for date, vectors in dated.items() if len(vectors) >= 3}
+
+
+def mean_silhouette(vectors, centres):
+    return brute_force.silhouettes(vectors, brute_force.distances(vectors, np.stack(centres)).argmin(axis=1)).mean()
+
+
+def test_k_is_chosen_on_each_date(results):
+    dated, curves = dated_vectors(results), results["select_k_by_study_date"].sort_values("k").groupby("date")
+    assert set(curves.groups) == set(dated)
+    for date, curve in list(curves)[::2]:
+        vectors = dated[date]
+        assert curve.k.tolist() == list(range(2, min(9, len(vectors))))
+        assert curve.silhouette.tolist() == approx([mean_silhouette(vectors, c) for c in curve.centres], abs=0.002)
+        assert np.flatnonzero(curve.is_chosen).tolist() == [curve.silhouette.argmax()]
+        centres = np.stack(curve.centres.iloc[-1])
+        assert brute_force.inertia(vectors, centres) <= 1.02 * brute_force.typical_inertia(vectors, len(centres))
+
+
+def test_methods_are_compared_on_each_date(results):
+    dated, compared = dated_vectors(results), results["compare_methods_by_study_date"].set_index(["date", "method"])
+    curves = results["select_k_by_study_date"].sort_values("k").groupby("date")
+    assert len(compared) == 3 * len(dated)
+    for date, vectors in dated.items():
+        kmeans, gmm, dbscan = (compared.loc[date, method] for method in ("kmeans", "gmm", "dbscan"))
+        assert kmeans.n_points == gmm.n_points == dbscan.n_points == len(vectors)
+        assert kmeans.k_scores == approx(curves.get_group(date).silhouette.to_numpy())
+        assert kmeans.n_clusters == kmeans.k == gmm.k == 2 + kmeans.k_scores.argmax()
+        assert kmeans.silhouette == approx(mean_silhouette(vectors, kmeans.centres), abs=0.002)
+
+        mixture = Mixture(gmm.weights, np.stack(gmm.centres), np.stack(gmm.covariances).reshape(-1, 6, 6))
+        memberships, _ = mixture.posterior(vectors)
+        updated, likelihood = brute_force.em_step(vectors, memberships)
+        assert likelihood > brute_force.em_step(vectors, np.ones((len(vectors), 1)))[1]
+        assert brute_force.em_step(vectors, updated)[1] - likelihood < 0.05
+        assert gmm.n_clusters == len(set(memberships.argmax(axis=1)))
+        assert dbscan.n_clusters == max(brute_force.dbscan(vectors, 0.5, 3)[0]) + 1
+        assert dbscan.centres is None and kmeans.weights is None and gmm.k_scores is None
