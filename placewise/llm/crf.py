@@ -96,15 +96,16 @@ class ChainModel:
         observed = np.bincount(2 * labels[followers - 1] + labels[followers], minlength=4).reshape(2, 2)
         errors = np.exp(forward[:, 1] + backward[:, 1] - totals) - labels
         loss = totals[chains.lasts].sum() - (emissions[:, 1] * labels).sum() - (observed * self.transitions).sum()
-        return loss, np.bincount(chains.features, np.repeat(errors, chains.feature_counts), len(self.weights)), expected - observed
+        by_weight = np.bincount(chains.features, np.repeat(errors, chains.feature_counts), len(self.weights))
+        return loss, by_weight, expected - observed
 
     def _emissions(self, chains: Chains) -> np.ndarray:
         margins = chains.margins(self.weights)
         return np.column_stack([np.zeros(len(margins)), margins])
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, rounds: int) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search, for a strictly convex objective."""
+def _minimize(objective: Callable[[np.ndarray], tuple], point: np.ndarray, rounds: int) -> np.ndarray:
+    """Limited-memory BFGS with backtracking. The `objective`, strictly convex, gives its value and gradient."""
     history, (value, gradient) = deque(maxlen=10), objective(point)
     for _ in range(rounds):
         direction, shares = -gradient, []

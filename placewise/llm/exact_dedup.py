@@ -87,8 +87,9 @@ def deduplicate_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> D
         rivals.append(stored.withColumnRenamed("doc_id", "stored_id"))
     suspects = checkpoint(with_ids(texts, lookup(keyed, suspect_keys, ["key"], "left_semi")))
 
-    decided = lookup(digests, _copies(suspects, rivals), ["doc_id"], "left")
-    return decided.selectExpr("doc_id", "coalesce(keep_id, doc_id) AS keep_id", "keep_id IS NULL AS kept", "text_sha256")
+    return lookup(digests, _copies(suspects, rivals), ["doc_id"], "left").selectExpr(
+        "doc_id", "coalesce(keep_id, doc_id) AS keep_id", "keep_id IS NULL AS kept", "text_sha256"
+    )
 
 
 def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:

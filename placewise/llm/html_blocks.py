@@ -43,6 +43,7 @@ FURNITURE = frozenset(
     sponsored subscribe teaser toolbar topbar widget""".split()
 )
 
+_NEVER_HIDING = VOID_TAGS | {"body", "html"}
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -141,7 +142,8 @@ class Page:
         for element in self.elements[1:]:
             parent, labels = element.parent, (element.tag, *element.names)
             # A wrapper around the whole page is no furniture, whatever it is called.
-            element.in_furniture = parent.in_furniture or element.chars < root.chars and not FURNITURE.isdisjoint(labels)
+            is_furniture = element.chars < root.chars and not FURNITURE.isdisjoint(labels)
+            element.in_furniture = parent.in_furniture or is_furniture
             element.in_landmark = parent.in_landmark or element.tag in ("article", "main")
             own = _buckets([f"in {element.tag}", *(f"named {name}" for name in element.names)])
             element.inherited = list(dict.fromkeys(own + parent.inherited))[:INHERITED_FEATURES]
@@ -187,7 +189,7 @@ class Page:
 
         if self._hidden_depth:
             self._hidden_depth += tag == self._hidden_tag
-        elif (hidden or tag in UNSHOWN_TAGS) and tag not in VOID_TAGS | {"body", "html"} and not attributes.endswith("/"):
+        elif (hidden or tag in UNSHOWN_TAGS) and tag not in _NEVER_HIDING and not attributes.endswith("/"):
             self._hidden_tag, self._hidden_in, self._hidden_depth = tag, self._current, 1
 
     def _end(self, tag: str) -> None:

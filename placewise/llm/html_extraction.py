@@ -17,6 +17,8 @@ from placewise.plans.parallel import cores
 
 BLOCK_SEPARATOR = "\n\n"
 
+_INTEGERS = pa.list_(pa.int32())
+
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """Add `text` to every row: the blocks of its `html` that belong to the article, in page order.
@@ -41,7 +43,8 @@ def main_texts(html: Sequence[str | None], model: ChainModel) -> list[str]:
     lengths = np.array([len(page.blocks) for page in pages], np.int64)
     chains = Chains(lengths, np.fromiter(map(len, features), np.int64), np.fromiter(chain(*features), np.int64))
     labels = np.split(model.decode(chains), np.cumsum(lengths)[:-1])
-    return [BLOCK_SEPARATOR.join(block.text for block in compress(page.blocks, own)) for page, own in zip(pages, labels)]
+    articles = (compress(page.blocks, own) for page, own in zip(pages, labels))
+    return [BLOCK_SEPARATOR.join(block.text for block in article) for article in articles]
 
 
 def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, max_blocks: int = 200_000) -> ChainModel:
@@ -58,7 +61,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, max_blocks: int =
                 page, wanted = Page(html.as_py()), set(main_text.as_py().split(BLOCK_SEPARATOR))
                 features.append(page.features())
                 labels.append([int(block.text in wanted) for block in page.blocks])
-            features, labels = pa.array(features, pa.list_(pa.list_(pa.int32()))), pa.array(labels, pa.list_(pa.int32()))
+            features, labels = pa.array(features, pa.list_(_INTEGERS)), pa.array(labels, _INTEGERS)
             yield pa.record_batch({"order": batch["order"], "features": features, "labels": labels})
 
     usable = labelled.select("html", "main_text", F.xxhash64("page_id", "html").alias("order")).dropna()
@@ -69,8 +72,8 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, max_blocks: int =
     table = described.where(F.col("so_far") <= max_blocks).toArrow()
 
     pages, labels = table["features"].combine_chunks(), table["labels"].combine_chunks()
-    blocks = pages.flatten()
-    chains = Chains(*(part.to_numpy().astype(np.int64) for part in (pages.value_lengths(), blocks.value_lengths(), blocks.flatten())))
+    parts = pages.value_lengths(), pages.flatten().value_lengths(), pages.flatten().flatten()
+    chains = Chains(*(part.to_numpy().astype(np.int64) for part in parts))
     return ChainModel.fit(chains, labels.flatten().to_numpy(), FEATURE_BUCKETS)
 
 

@@ -28,6 +28,7 @@ REGIONS = {
 }
 # The shares of a site's regions that are HTML5 landmarks, and that have a telling name.
 _STYLES = ((1, 0.3), (1, 1), (0.5, 1), (0, 1), (0, 0.7), (0, 0))
+_NESTINGS = ("ul li", "ol li", "table tr td", "table tbody tr th", "blockquote p", "dl dd")
 
 
 def labelled_page(paragraphs: Sequence[str], seed: int) -> tuple[str, str]:
@@ -89,7 +90,7 @@ class _Layout:
         """A part of the article that is no plain paragraph."""
         if self.chance(0.5):
             return self.main(self.draw.choice(["h2", "h2", "h3", "h4", "pre", "blockquote"]), self.phrase(1, 12))
-        *outer, inner = self.draw.choice(["ul li", "ol li", "table tr td", "table tbody tr th", "blockquote p", "dl dd"]).split()
+        *outer, inner = self.draw.choice(_NESTINGS).split()
         items = self.several(1, 4, lambda: self.main(inner, self.phrase(1, 16)))
         return "".join(f"<{tag}>" for tag in outer) + items + "".join(f"</{tag}>" for tag in reversed(outer))
 
@@ -104,12 +105,14 @@ class _Layout:
         return self.region("share", self.text(0, 2) + self.links())
 
     def sidebar(self) -> str:
-        return self.region("sidebar", self.some(0.7, self.heading) + self.some(0.6, self.links, self.remark, self.advert))
+        content = self.some(0.7, self.heading) + self.some(0.6, self.links, self.remark, self.advert)
+        return self.region("sidebar", content)
 
     def notice(self) -> str:
         if self.chance(0.4 * self.naming_share):
             return self.region("notice", self.sentence(5, 40), named=True)
-        return self.region("notice", self.remark() + self.draw.choice([self.element("button", self.text(1, 2)), self.link()]))
+        content = self.remark() + self.draw.choice([self.element("button", self.text(1, 2)), self.link()])
+        return self.region("notice", content)
 
     def advert(self) -> str:
         if self.chance(0.7 * max(self.naming_share, self.landmark_share)):
@@ -117,8 +120,8 @@ class _Layout:
         return self.region("advert", f"{self.text(0, 2)} {self.link(12)}")
 
     def form(self) -> str:
-        fields = f"{self.some(0.5, self.remark)}<label>{self.text(1, 4)}</label><input><button>{self.text(1, 2)}</button>"
-        return self.region("form", f"<form>{fields}</form>")
+        fields = f"{self.some(0.5, self.remark)}<label>{self.text(1, 4)}</label><input>"
+        return self.region("form", f"<form>{fields}<button>{self.text(1, 2)}</button></form>")
 
     def comments(self) -> str:
         def comment() -> str:
@@ -152,7 +155,8 @@ class _Layout:
         """A block of the article, now and then with a link in it."""
         self.main_blocks.append(text)
         start, _, last = escape(text).rpartition(" ")
-        return self.element(tag, f'{start} <a href="/">{last}</a>' if len(start) > 40 and self.chance(0.2) else escape(text))
+        has_link = len(start) > 40 and self.chance(0.2)
+        return self.element(tag, f'{start} <a href="/">{last}</a>' if has_link else escape(text))
 
     def region(self, kind: str, content: str, named: bool = False) -> str:
         landmark, names = REGIONS[kind]

@@ -82,8 +82,8 @@ def _signatures(texts: DataFrame, minhash: MinHash) -> DataFrame:
 def _circles(signed: DataFrame, minhash: MinHash) -> DataFrame:
     """The distinct pairs of a bucket's `pivot` and another `doc_id` in that bucket."""
     width = minhash.rows * HASH_BYTES
-    keys = ", ".join(f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(minhash.bands))
-    entries = signed.selectExpr("doc_id", f"explode(array({keys})) AS bucket")
+    keys = [f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(minhash.bands)]
+    entries = signed.selectExpr("doc_id", f"explode(array({', '.join(keys)})) AS bucket")
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("entries"))
     members = salted_join(entries, checkpoint(buckets.where("entries > 1")), ["bucket"], counts="entries")
     return members.where("doc_id != pivot").select("pivot", "doc_id").distinct()
@@ -125,15 +125,15 @@ def _seats_across_components(members: DataFrame, candidates: DataFrame, minhash:
     chunk = F.when(is_stray, F.pmod(spread, strays)).otherwise(strays + F.pmod(spread, mains))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
     seats = lookup(members, split, ["pivot"]).select("*", chunk.alias("own"), F.explode(partners).alias("other"))
-    return seats.selectExpr(
-        "pivot", "least(own, other) AS low", "greatest(own, other) AS high", "doc_id", "component", "own > other AS opposite"
-    )
+    tile = "pivot", "least(own, other) AS low", "greatest(own, other) AS high"
+    return seats.selectExpr(*tile, "doc_id", "component", "own > other AS opposite")
 
 
 def _split_circles(members: DataFrame) -> Measured:
     """The circles that span several components, with the `main` one and the chunks in and outside it."""
     components = members.groupBy("pivot", "component").agg(F.count("*").alias("size"))
-    circles = components.groupBy("pivot").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("all"))
+    largest = F.max(F.struct("size", "component"))
+    circles = components.groupBy("pivot").agg(largest.alias("top"), F.sum("size").alias("all"))
     split = circles.where("all > top.size").select(
         "pivot",
         F.col("top.component").alias("main"),
@@ -156,21 +156,26 @@ def _loners(crowd: DataFrame, minhash: MinHash) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(sets)})
 
     sets = crowd.select("doc_id", "text").mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
-    uses = sets.selectExpr("doc_id", "size(shingles) AS size", "shingles").selectExpr("doc_id", "size", "explode(shingles) AS shingle")
-    users = uses.groupBy("shingle").agg(*map(F.expr, ("min(doc_id) AS doc_id", "min(size) AS size", "count(*) AS users")))
+    uses = sets.withColumn("size", F.size("shingles")).select("doc_id", "size", F.explode("shingles").alias("shingle"))
+    users = uses.groupBy("shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("users")
+    )
     own = users.where("users = 1").groupBy("doc_id", "size").count()
     return own.where(f"100 * (size - count) < {minhash.percent}L * size").select("doc_id")
 
 
 def _links(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """`src` and `dst`: enough confirmed links to connect all that the pairs of each tile connect."""
+    """`src` and `dst`: enough confirmed links to connect all that the pairs of each tile connect.
+
+    A seat puts a document into the tile where chunks `low` and `high` of a circle meet, on one side or `opposite`.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
         signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint16).reshape(len(tile), -1)
         components, opposite = tile["component"].to_numpy().copy(), tile["opposite"].to_numpy()
         left, with_itself = np.flatnonzero(~opposite), tile["low"][0] == tile["high"][0]
         right = left if with_itself else np.flatnonzero(opposite)
-        apart = components[left, None] < components[right] if with_itself else components[left, None] != components[right]
+        apart = (np.less if with_itself else np.not_equal)(components[left, None], components[right])
         i, j = np.nonzero(apart & minhash.share_a_band(signatures[left], signatures[right]))
         pairs = minhash.survivors(signatures, np.column_stack([left[i], right[j]]))
         links = tile["doc_id"].to_numpy()[_confirm(pairs, tile["text"], components, minhash)]

@@ -60,7 +60,8 @@ class PieceLattice:
         characters = points[positions[foreign]]
         more_bytes = np.repeat(foreign, np.searchsorted([0x80, 0x800, 0x10000], characters, "right"))
         ids = np.insert(ids, more_bytes, _AS_BYTES)
-        ids[ids == _AS_BYTES] = self.byte_ids[np.frombuffer(characters.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        spelled = characters.tobytes().decode("utf-32-le").encode()
+        ids[ids == _AS_BYTES] = self.byte_ids[np.frombuffer(spelled, np.uint8)]
         return pa.ListArray.from_arrays((offsets + np.searchsorted(more_bytes, offsets)).astype(np.int32), ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -93,23 +94,28 @@ class PieceLattice:
         self._node_ids[list(ends)] = list(ends.values())
         self._node_weights = np.where(self._node_ids >= 0, self.log_weights[self._node_ids], -np.inf)
 
-    def _draw(self, symbols: np.ndarray, bounds: np.ndarray, keys: np.ndarray, ending_here: np.ndarray) -> None:
-        """Write each drawn piece's id at its last position.
+    def _units(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts and lengths of the independent units, and a number for each that equal units share.
 
-        Every path passes between two characters that no piece joins. So a text falls into independent units, mostly
-        words, and the forward pass is needed once for each distinct unit.
+        Every path passes between two characters that no piece joins. So a text falls into units, mostly words,
+        and the forward pass is needed only once for each distinct one.
         """
         classes = np.minimum(symbols, len(self._tied) - 1)
         is_cut = np.concatenate([[True], ~self._tied[classes[:-1], classes[1:]], [True]])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts * symbols.itemsize), pa.py_buffer(symbols)]
-        kind_of = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode().indices.to_numpy()
-        starts, lengths = cuts[:-1], np.diff(cuts)
+        units = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        return cuts[:-1], np.diff(cuts), units.dictionary_encode().indices.to_numpy()
+
+    def _draw(self, symbols: np.ndarray, bounds: np.ndarray, keys: np.ndarray, ending_here: np.ndarray) -> None:
+        """Go backward through all units in step, and write each drawn piece's id at its last position."""
+        starts, lengths, kind_of = self._units(symbols, bounds)
         examples = np.empty(kind_of.max() + 1, np.int64)
         examples[kind_of] = np.arange(len(kind_of))
         longest_first = np.argsort(-lengths[examples])
-        row_firsts, cumulative, nodes = self._filter(symbols, starts[examples[longest_first]], lengths[examples[longest_first]])
+        examples = examples[longest_first]
+        row_firsts, cumulative, nodes = self._filter(symbols, starts[examples], lengths[examples])
 
         # Each row has a stream of random numbers, one for every position in its text.
         streams = mix(keys.view(np.uint64)) - bounds[:-1].astype(np.uint64) * GOLDEN_64

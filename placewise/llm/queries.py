@@ -15,6 +15,7 @@ from placewise.llm.substring_dedup import remove_repeated_passages
 from placewise.llm.tokens import token_pieces, tokenizer_file
 from placewise.llm.top_k import top_k
 from placewise.llm.toxicity import fit_toxicity, score_toxicity
+from placewise.plans.parallel import spread_rows
 from placewise.sources.datasets import read_table
 
 SEQUENCE_LENGTH = 4096
@@ -22,14 +23,14 @@ SEQUENCE_LENGTH = 4096
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, and its spans. A quarter of the documents is held out from learning."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    docs, held_out = _read_texts(spark, data_dir), in_fold(2, 4)
     identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return packing_manifest(_read_texts(spark, data_dir))
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that earlier text has, and what was removed."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = remove_repeated_passages(_read_texts(spark, data_dir).select("doc_id", "text"))
     removed_chars = "aggregate(removed_spans, 0L, (chars, span) -> chars + span.end - span.start)"
     return cleaned.selectExpr("*", f"{removed_chars} AS removed_chars", "size(removed_spans) > 0 AS has_repeats")
 
@@ -68,19 +69,19 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without menus, adverts, comments and other boilerplate."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = _read_texts(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_extractor(label_by_layout(pages)))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates: five-word shingles, linked at a similarity of 0.75 or more."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(_read_texts(spark, data_dir))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic. The labels of a fifth of the documents are held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    docs, held_out = _read_texts(spark, data_dir), in_fold(0, 5)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -94,4 +95,9 @@ def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducibly sampled SentencePiece encoding of each document, checked by decoding it."""
-    return sample_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return sample_pieces(_read_texts(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
+
+
+def _read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table whose texts take so much work that even one small file should be shared among all cores."""
+    return spread_rows(read_table(spark, data_dir, name))

@@ -37,8 +37,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, chunker: Chunker = Chun
         raise ValueError(f"With this chunker only passages of over {chunker.reach} words are sure to hold a chunk.")
     texts = identified_texts(docs)
     ends = checkpoint(_run_ends(_later_chunks(texts, chunker), min_words - chunker.reach))
-    involved = with_ids(texts, ends.selectExpr("explode(array(doc_id, owner)) AS doc_id"))
-    involved = checkpoint(involved)
+    involved = checkpoint(with_ids(texts, ends.selectExpr("explode(array(doc_id, owner)) AS doc_id")))
 
     sought = ends.groupBy("owner", "digest").agg(F.count("*").alias("uses"))
     contexts = checkpoint(_contexts(sought, involved, chunker))
@@ -80,7 +79,8 @@ def _later_chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
     schema = "doc_id bigint, start array<int>, end array<int>, digest array<bigint>, again array<boolean>"
-    chunks = checkpoint(texts.mapInArrow(cut, schema)).selectExpr("doc_id", "inline(arrays_zip(start, end, digest, again))")
+    chunked = checkpoint(texts.mapInArrow(cut, schema))
+    chunks = chunked.selectExpr("doc_id", "inline(arrays_zip(start, end, digest, again))")
     firsts = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
     shared = salted_join(chunks, checkpoint(firsts.where("copies > 1")), ["digest"], counts="copies")
     return shared.where("doc_id > owner OR again").select("doc_id", "start", "end", "digest", "owner")
@@ -137,7 +137,8 @@ def _spans(text: str, guides: list[dict], min_words: int) -> list[tuple[int, int
     for guide in guides:
         start, end, context = guide["start"], guide["end"], guide["context"].split()
         if guide["is_head"]:
-            widened[start, end]["start"] = start - _agreeing(words[max(start - len(context), 0) : start][::-1], context[::-1])
+            before = words[max(start - len(context), 0) : start]
+            widened[start, end]["start"] = start - _agreeing(before[::-1], context[::-1])
         else:
             widened[start, end]["end"] = end + _agreeing(words[end : end + len(context)], context)
 

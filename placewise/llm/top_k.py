@@ -38,7 +38,7 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5, scale: int = 25
         raise ValueError("k must be at least 1.")
     indexed, asked = _quantized(candidates, scale), _quantized(queries, scale)
     width = max(indexed.figures.width or 1, asked.figures.width or 1)
-    if width * (indexed.figures.peak or 0) * (asked.figures.peak or 0) >= 2**63:
+    if (indexed.figures.peak or 0) * (asked.figures.mass or 0) >= 2**63:
         raise ValueError("Inner products of these vectors may overflow 64 bits; use a smaller scale.")
 
     segments = max(math.ceil(indexed.rows * width / COMPONENTS_PER_TASK), cores(candidates.sparkSession))
@@ -94,7 +94,8 @@ class BlockIndex:
             for block in np.flatnonzero(due.any(axis=1)):
                 rows = np.flatnonzero(due[block] & (bounds[:, block] >= scores[:, -1]))
                 self.blocks_scored += len(rows)
-                found = np.where(query_ids[rows, None] == self.ids[block], _NO_SCORE, queries[rows] @ self.forward[block].T)
+                found = queries[rows] @ self.forward[block].T
+                found[query_ids[rows, None] == self.ids[block]] = _NO_SCORE
                 gains = found.max(axis=1) >= scores[rows, -1]
                 rows, found = rows[gains], found[gains]
                 pooled_ids = np.hstack([ids[rows], np.broadcast_to(self.ids[block], found.shape)])
@@ -126,8 +127,12 @@ def _build_blocks(segment: pa.Table) -> pa.Table:
 
 
 def _quantized(vectors: DataFrame, scale: int) -> Measured:
-    """The usable rows as `vec_id` and `vector`, with the greatest `width` and the `peak` magnitude among them."""
+    """The usable rows as `vec_id` and `vector`; their greatest `width`, magnitude (`peak`) and sum of such (`mass`)."""
     usable = vectors.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('inf'))")
-    rows = usable.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector")
-    peak = F.expr("max(greatest(double(array_max(vector)), -double(array_min(vector))))")
-    return measure(rows.distinct(), width=F.max(F.size("vector")), peak=peak)
+    vector = f"transform(embedding, x -> floor({scale} * double(x)))"
+    return measure(
+        usable.selectExpr("bigint(vec_id) AS vec_id", f"{vector} AS vector").distinct(),
+        width=F.max(F.size("vector")),
+        peak=F.expr("max(greatest(double(array_max(vector)), -double(array_min(vector))))"),
+        mass=F.expr("max(aggregate(vector, 0D, (mass, x) -> mass + abs(double(x))))"),
+    )

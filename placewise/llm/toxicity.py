@@ -134,7 +134,8 @@ def _choose_cues(toxic: list[str], clean: list[str], clean_weight: float) -> tup
     hits, false_alarms = np.bincount(gram_of, minlength=len(grams)), in_clean[buckets].astype(float)
     precision = hits / (hits + clean_weight * false_alarms + 0.5)
     # Among equals, longer sequences and those that recur inside a text are less likely to be accidents.
-    merit = 1 + 0.02 * np.array([len(gram) for gram in grams]) + 0.1 * np.bincount(gram_of, times > 1, len(grams)) / hits
+    recurrence = np.bincount(gram_of, times > 1, len(grams)) / hits
+    merit = 1 + 0.02 * np.array([len(gram) for gram in grams]) + 0.1 * recurrence
 
     cues, unexplained, fresh = {}, np.ones(len(toxic), bool), precision > 0.5
     overall = _evidence(hits, len(toxic), false_alarms, len(clean))

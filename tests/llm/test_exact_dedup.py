@@ -33,7 +33,8 @@ def test_texts_that_share_a_digest_are_told_apart_by_their_bytes(spark, monkeypa
     expected = []
     for doc_id, text in rows[:-1]:
         group = [other for other, same in rows[:-1] if (same or "") == (text or "")]
-        expected.append((doc_id, max(group), len(group), doc_id == max(group), sha256((text or "").encode()).hexdigest()))
+        digest = sha256((text or "").encode()).hexdigest()
+        expected.append((doc_id, max(group), len(group), doc_id == max(group), digest))
     assert sorted(found) == sorted(expected)
 
 

@@ -17,8 +17,8 @@ MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/a>About us
 PAGES = [
     f"""<header><h1>The Daily</h1><nav>{MENU}</nav></header><div id=cookieNotice>We use cookies on this site.</div>
     <main><article><header><h1>Big news</h1></header><p>{A}<div class="ad ad--inline">{C}</div><h2>More</h2><p>{B}</p>
-    </article><section id=comments><h3>2 comments</h3><article><p>{C}</article><article><p>{D}</article></section></main>
-    <aside><p>{D}</aside><footer>All rights reserved.</footer>""",
+    </article><section id=comments><h3>2 comments</h3><article><p>{C}</article><article><p>{D}</article></section>
+    </main><aside><p>{D}</aside><footer>All rights reserved.</footer>""",
     f"""<div id=top><div class=logo>The Daily</div><div class=menu>{MENU}</div></div><div class=wrapper>
     <div class=post><h1>Big news</h1><p>{A}</p><h2>More</h2><p>{B}</p></div><div class=sidebar><p>{C}</p></div>
     <div class=comments><div class=comment><p>{D} {C} {D}</p></div></div></div><div id=footer><p>{C}</p></div>""",
@@ -61,8 +61,10 @@ def test_decoding_and_likelihood_match_enumerating_all_labellings():
     chains, labels = Chains(np.array([5, 0, 1, 3]), np.ones(9, int), np.arange(9)), draw.integers(2, size=9)
     best, loss = [], 0
     for first, end in pairwise([0, 5, 6, 9]):
-        ways = list(product((0, 1), repeat=end - first))
-        scores = {way: field.weights[first:end] @ way + sum(field.transitions[step] for step in pairwise(way)) for way in ways}
+        scores = {
+            way: field.weights[first:end] @ way + sum(field.transitions[step] for step in pairwise(way))
+            for way in product((0, 1), repeat=end - first)
+        }
         best += max(scores, key=scores.get)
         loss += np.logaddexp.reduce(list(scores.values())) - scores[tuple(labels[first:end])]
 

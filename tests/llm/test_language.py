@@ -39,7 +39,8 @@ def test_mixed_text_is_cut_into_spans_and_a_single_loanword_is_not(spark, model)
 
 
 def test_odd_rows(spark, model):
-    cases = [(None, "und"), ("", "und"), ("12 ?! \N{COMBINING ACUTE ACCENT}", "und"), ("ЖЖ", "cc"), ("ЖЖ", "cc"), ("İki", "aa")]
+    cases = [(None, "und"), ("", "und"), ("12 ?! \N{COMBINING ACUTE ACCENT}", "und")]
+    cases += [("ЖЖ", "cc"), ("ЖЖ", "cc"), ("İki", "aa")]
     cases += [(prose(60_000, 1, LETTERS["bb"]), "bb"), ("ou" * 100_000, "bb")]
 
     found = identify_languages(documents(spark, [(None, text) for text, _ in cases]), model).collect()

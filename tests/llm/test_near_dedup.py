@@ -74,4 +74,5 @@ def test_dissimilar_pairs_are_pruned_and_more_so_at_a_higher_miss_probability():
     signatures, pairs = signature_pairs(MinHash(), shared=40, own=30, count=200)
     assert not len(MinHash().survivors(signatures, pairs))
     signatures, pairs = signature_pairs(MinHash(), shared=62, own=19, count=200)
-    assert len(MinHash(miss_probability=0.01).survivors(signatures, pairs)) < 20 < len(MinHash().survivors(signatures, pairs))
+    assert len(MinHash(miss_probability=0.01).survivors(signatures, pairs)) < 20
+    assert len(MinHash().survivors(signatures, pairs)) > 20

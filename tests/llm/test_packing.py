@@ -40,7 +40,8 @@ def test_sequences_hold_exactly_the_tokenizers_ids(spark, vocabulary):
     for row in sorted(packed.collect()):
         assert row.start == len(restored[row.doc_id]) == 64 * row.piece
         restored[row.doc_id] += built[row.sequence_id][row.offset : row.offset + row.length]
-    assert restored == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for n, text in texts.items()}
+    for doc_id, text in texts.items():
+        assert restored[doc_id] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     assert max(map(len, built.values())) <= 64
 
 

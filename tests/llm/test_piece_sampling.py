@@ -62,4 +62,5 @@ def test_rows_round_trip_and_are_fixed_by_id_and_seed(spark):
 
 def test_null_control_and_broken_ids_decode_to_something_defined(spark):
     ids = table(spark, [(None,), ([None],), ([1, 2],), ([3 + 0xC3],)], "ids array<int>")
-    assert [row.text for row in decode_pieces(ids, tokenizer_file(MODEL)).collect()] == [None, None, "", "\N{REPLACEMENT CHARACTER}"]
+    decoded = decode_pieces(ids, tokenizer_file(MODEL)).collect()
+    assert [row.text for row in decoded] == [None, None, "", "\N{REPLACEMENT CHARACTER}"]

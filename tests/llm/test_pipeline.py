@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 
 import corpus_pipeline
@@ -21,7 +23,8 @@ def planted():
     passage, original = prose(80, 500), prose(200, 501)
     # The insults are made up for the test.
     texts = [(n, prose(60, n) + " idiot" * (n < 20)) for n in range(100)]
-    texts += [(100, f"{prose(50, 100)} 1d10t"), (101, texts[50][1]), texts[51], (102, original), (103, f"{original} more")]
+    texts += [(100, f"{prose(50, 100)} 1d10t"), (101, texts[50][1]), texts[51]]
+    texts += [(102, original), (103, f"{original} more")]
     texts += [(104, f"{prose(90, 104)} {passage}"), (105, f"{passage} {prose(90, 105)}"), (106, passage)]
     return [*texts, (107, None), (108, ""), (None, "unnamed"), (109, prose(30_000, 109, "abcefgh"))]
 
@@ -30,7 +33,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     stages = run(spark, tmp_path, planted, [(n, int(n < 20)) for n in range(100)])
 
     ids = [{n for n, _ in planted}, *({row.doc_id for row in rows} for rows in stages)]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{*range(20), 100}, {50, 107}, {103}, {106}, set()]
+    assert [before - after for before, after in pairwise(ids)] == [{*range(20), 100}, {50, 107}, {103}, {106}, set()]
     assert len(stages[1]) == len(ids[2])
     changed = [(row.doc_id, row.text, row.n_chars) for row in stages[3] if (row.doc_id, row.text) not in planted]
     assert changed == [(105, prose(90, 105), len(prose(90, 105)))]

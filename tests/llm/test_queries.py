@@ -74,7 +74,8 @@ def test_the_sample_pages_give_their_articles(spark, sample_data):
 
 
 def test_the_sample_is_packed_whole_into_close_to_the_fewest_sequences(spark, sample_data):
-    tokenizer, texts = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), column(sample_data, "documents", "text")
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    texts = column(sample_data, "documents", "text")
     ids = {n: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for n, text in texts.items()}
     rows = queries.packed_documents(spark, sample_data).collect()
     assert all(row.ids_crc32 == crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in rows)

@@ -38,5 +38,5 @@ def test_nulls_repeats_and_a_dominant_value_give_even_shards_with_gapless_slots(
 
     sizes = Counter(row.shard for row in found)
     assert {sizes[shard] for shard in range(7)} == {count // 7, count // 7 + 1} and sizes.total() == count
-    assert {(row.shard, row.slot) for row in found} == {(shard, slot) for shard in sizes for slot in range(sizes[shard])}
+    assert {(row.shard, row.slot) for row in found} == {(shard, n) for shard in sizes for n in range(sizes[shard])}
     assert keeps_clashing_columns(found)

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -50,7 +52,7 @@ def test_odd_rows(spark):
 
     found = remove_repeated_passages(documents(spark, [case[:2] for case in cases])).collect()
 
-    assert sorted(((row.doc_id, row.text) for row in found), key=repr) == sorted((case[::2] for case in cases), key=repr)
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(case[::2] for case in cases)
     assert [row.removed_spans for row in found if row.doc_id == 8] == [[(7, 8 + len(long))]]
     assert keeps_clashing_columns(found)
 

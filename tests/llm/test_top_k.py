@@ -10,9 +10,9 @@ SCHEMA = "vec_id bigint, embedding array<double>"
 
 
 def brute_force(vectors, query_ids, k):
-    rows = []
+    rows, vectors = [], {n: [math.floor(256 * x) for x in vector] for n, vector in vectors.items()}
     for query in query_ids:
-        scores = {n: sum(math.floor(256 * a) * math.floor(256 * b) for a, b in zip(vectors[query], vectors[n])) for n in vectors}
+        scores = {n: sum(a * b for a, b in zip(vectors[query], vectors[n])) for n in vectors}
         best = sorted(set(vectors) - {query}, key=lambda n: (-scores[n], n))[:k]
         rows += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
     return sorted(rows)
@@ -22,7 +22,8 @@ def test_ties_repeats_and_unusable_rows_across_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(search, "COMPONENTS_PER_TASK", 150)
     vectors = dict(enumerate((np.random.default_rng(0).integers(-2, 3, (700, 3)) / 3).tolist(), -50))
     vectors |= {1_000: [], 1_010: [0.5]}
-    unusable = [(2_000, None), (2_010, [1.0, None, 1.0]), (2_020, [math.nan] * 3), (2_030, [math.inf]), (None, [9.0] * 3)]
+    unusable = [(2_000, None), (2_010, [1.0, None, 1.0]), (2_020, [math.nan] * 3)]
+    unusable += [(2_030, [math.inf]), (None, [9.0] * 3)]
     rows = table(spark, [*vectors.items(), (0, vectors[0]), *unusable], SCHEMA)
 
     found = search.top_k(rows, rows.where("vec_id % 10 = 0"))
