@@ -28,16 +28,20 @@ SPACERS = " *,-./_~·\u00ad\u200b\u200c\u200d\u2060"
 
 # What the channel charges, in nats.
 LEET_AS_LETTER = 1.0
-LEET_AS_SIGN = 5.0
+LEET_AS_SIGN = 6.0
+LEET_AS_SIGN_INSIDE_WORD = 11.0
 SPACER_DROPPED = 0.5
-SPACER_KEPT = 2.5
+SPACER_KEPT = 3.5
 STAR_AS_VOWEL = 2.0
-REPEAT_DROPPED = 1.5
+REPEAT_DROPPED = 1.0
+DOUBLE_DROPPED = 4.0
 
 # The model predicts a symbol from the three before it: a word gap, a to z, or one of five classes of other letters.
 SYMBOLS = 32
 CONTEXTS = SYMBOLS**3
 SMOOTHING = 5.0
+# A double letter is taken at face value unless it, or one of the two symbols after it, is this surprising.
+ODD_DOUBLE = 7.0
 
 _OTHER, _SPACER, _LEET, _LETTER = range(4)
 
@@ -77,10 +81,10 @@ class Deobfuscator:
     def decode(self, written: str) -> str:
         """The likeliest reading of a stretch of lower-case text."""
         surprise, symbols = self.surprise.data, self.symbols.data
-        paths = {0: (0.0, None)}
-        for before, sign, after in zip(f"\n{written}", f"{written}\n", f"{written[1:]}\n\n"):
+        paths, padded = {0: (0.0, None)}, f"\n\n{written}\n\n"
+        for position, sign in enumerate(f"{written}\n"):
             extended = {}
-            for reading, charge in _readings(before, sign, after, bool(symbols[ord(sign)])):
+            for reading, charge in _readings(padded[position : position + 4], bool(symbols[ord(sign)])):
                 symbol = symbols[ord(reading)] if reading else None
                 for context, (cost, trail) in paths.items():
                     if reading:
@@ -111,7 +115,10 @@ class Deobfuscator:
         telling[:-1] &= (points[:-1] != ord("!")) | is_letter[1:]
         doubled = (points[1:] == points[:-1]) & is_letter[1:]
         telling[2:] |= doubled[1:] & doubled[:-1]
-        telling[5:] |= doubled[4:] & doubled[2:-2] & doubled[:-4]
+        seconds = np.flatnonzero(doubled) + 1
+        around = self.symbols.take(np.pad(points, 3)[seconds + np.arange(6)[:, None]])
+        surprises = [self.surprise.take(_grams(around[first : first + 4])) for first in range(3)]
+        telling[seconds[np.max(surprises, axis=0) > ODD_DOUBLE]] = True
         telling[gap_starts[linked & tight]] = telling[gap_starts[1:][linked[1:] & linked[:-1]]] = True
 
         starts, ends = starts[np.append(True, ~linked)], ends[np.append(~linked, True)]
@@ -119,19 +126,23 @@ class Deobfuscator:
         return ((a, b) for a, b in zip(starts[told].tolist(), ends[told].tolist()) if is_letter[a:b].any())
 
 
-def _readings(before: str, sign: str, after: str, is_letter: bool) -> list[tuple[str, float]]:
-    """What a written sign may stand for, and at what cost: a letter, a word gap, or nothing."""
+def _readings(window: str, is_letter: bool) -> list[tuple[str, float]]:
+    """What the third of four written signs may stand for, and at what cost: a letter, a word gap, or nothing."""
+    earlier, before, sign, after = window
     if is_letter:
         readings = [(sign, 0.0)]
     elif sign in LEET:
-        readings = [(" ", LEET_AS_SIGN), *((letter, LEET_AS_LETTER) for letter in LEET[sign])]
+        as_sign = LEET_AS_SIGN_INSIDE_WORD if before.isalnum() and after.isalnum() else LEET_AS_SIGN
+        readings = [(" ", as_sign), *((letter, LEET_AS_LETTER) for letter in LEET[sign])]
     elif sign in SPACERS:
         readings = [(" ", SPACER_KEPT), ("", SPACER_DROPPED)]
         if sign == "*" and before.isalpha() and after.isalpha():
             readings += [(vowel, STAR_AS_VOWEL) for vowel in "aeiou"]
     else:
         return [(" ", 0.0)]
-    return [*readings, ("", REPEAT_DROPPED)] if sign == before else readings
+    if sign == before:
+        readings.append(("", REPEAT_DROPPED if sign in (earlier, after) else DOUBLE_DROPPED))
+    return readings
 
 
 def _symbol_table() -> np.ndarray:
@@ -143,20 +154,25 @@ def _symbol_table() -> np.ndarray:
     return symbols
 
 
+def _grams(symbols: Sequence[np.ndarray]) -> np.ndarray:
+    """The model's numbers for four symbols in a row, the last predicted. A context ends at a word gap."""
+    grams, in_word = symbols[3].astype(np.int32), True
+    for back in (1, 2, 3):
+        earlier = symbols[3 - back] * in_word
+        grams += earlier * np.int32(SYMBOLS**back)
+        in_word = earlier > 0
+    return grams
+
+
 def _count_grams(docs: DataFrame, symbols: np.ndarray) -> np.ndarray:
-    """How often each symbol follows each context in the corpus. A context does not reach back over a word gap."""
+    """How often each symbol follows each context in the corpus."""
     shared = docs.sparkSession.sparkContext.broadcast(symbols)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CONTEXTS * SYMBOLS, np.int64)
         for batch in text_batches(batches):
             text = shared.value.take(code_points(" ".join(["  ", *batch["text"].to_pylist(), ""]).lower()))
-            grams, in_word = text[3:].astype(np.int32), True
-            for back in (1, 2, 3):
-                earlier = text[3 - back : -back] * in_word
-                grams += earlier * np.int32(SYMBOLS**back)
-                in_word = earlier > 0
-            counts += np.bincount(grams, minlength=len(counts))
+            counts += np.bincount(_grams([text[:-3], text[1:-2], text[2:-1], text[3:]]), minlength=len(counts))
         yield pa.record_batch({"gram": np.flatnonzero(counts), "times": counts[counts > 0]})
 
     partial = texts_of(docs).select("text").mapInArrow(count, "gram bigint, times bigint")

@@ -1,68 +1,40 @@
-"""Scoring texts for toxicity, after undoing the disguises that would hide it.
+"""Scoring texts for toxicity, after undoing the disguises that would hide it."""
 
-One abusive word spoils a document of any length, so the score is not an average over the text. The model is
-a list of *cues*, short letter sequences learned from labelled documents, each with the probability that a text
-which holds it is toxic. A text is clean only if every cue in its restored form is a false alarm.
-"""
-
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from math import prod
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.llm.corpus import identified_texts, sample_per_class, text_slices, whole_row
+from placewise.llm.cues import CueClassifier
 from placewise.llm.deobfuscation import Deobfuscator
-from placewise.llm.hashing import code_points, gram_buckets
 from placewise.llm.minhash import MinHash
 from placewise.plans.joins import lookup
 
-LONGEST_CUE = 6
-MAX_CUES = 2_000
-BUCKET_BITS = 24
-# Likelihood-ratio statistics that a cue needs, among the toxic texts still unexplained or else among all.
-EVIDENCE_FOR_NEW_TEXTS = 17.0
-EVIDENCE_OVERALL = 30.0
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`cues` with their probabilities, and the `base_rate` of toxicity among texts that hold none."""
+    """Restores a text, and then classifies it."""
 
     deobfuscator: Deobfuscator
-    cues: dict[str, float]
-    base_rate: float
+    classifier: CueClassifier
 
     def scores(self, texts: Sequence[str | None]) -> list[float]:
         """The probability that each text is toxic."""
-        if not self.cues:
-            return [self.base_rate] * len(texts)
-        found = ({cue for _, cue in self._finder.iter(f" {text} ")} for text in self.deobfuscator.restore(texts))
-        return [1 - (1 - self.base_rate) * prod(1 - self.cues[cue] for cue in sorted(cues)) for cues in found]
-
-    @cached_property
-    def _finder(self) -> ahocorasick.Automaton:
-        finder = ahocorasick.Automaton()
-        for cue in self.cues:
-            finder.add_word(cue, cue)
-        finder.make_automaton()
-        return finder
+        return [self.classifier.score(text) for text in self.deobfuscator.restore(texts)]
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, rows_per_class: int = 5_000, chars_per_class: int = 16_000_000
 ) -> ToxicityModel:
-    """Learn spelling from all of `docs`, and cues from those that `labels` (`doc_id`, `toxic` 0 or 1) covers.
+    """Learn spelling from all of `docs`, and toxicity from those that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
-    The cues are fitted on a sample of about `rows_per_class` whole documents of each label, which never holds
+    The classifier is fitted on a sample of about `rows_per_class` whole documents of each label, which never holds
     more than `chars_per_class` characters. Null labels are ignored, and a document with both labels is toxic.
-    Without toxic examples there are no cues and every text scores 0.
+    Without toxic examples every text scores 0.
     """
     deobfuscator = Deobfuscator.fit(docs)
     texts = identified_texts(docs)
@@ -74,13 +46,10 @@ def fit_toxicity(
 
     restored = restore_texts(sample, deobfuscator).select("doc_id", "toxic", "class_rows", "restored")
     rows = sorted(restored.collect())
-    toxic, clean = ([f" {row.restored} " for row in rows if row.toxic == label] for label in (True, False))
+    toxic, clean = ([row.restored for row in rows if row.toxic == label] for label in (True, False))
     sizes = {row.toxic: row.class_rows for row in rows}
-    if not toxic:
-        return ToxicityModel(deobfuscator, {}, 0.0)
-    toxic = list(_unlike_each_other(toxic))
-    clean_weight = sizes[False] / len(clean) * len(toxic) / sizes[True] if clean else 1.0
-    return ToxicityModel(deobfuscator, *_choose_cues(toxic, clean, clean_weight))
+    base_rate = sizes.get(True, 0) / (sum(sizes.values()) + 1)
+    return ToxicityModel(deobfuscator, CueClassifier.fit(list(_unlike_each_other(toxic)), clean, base_rate))
 
 
 def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
@@ -121,70 +90,3 @@ def _unlike_each_other(texts: list[str]) -> Iterator[str]:
         if seen.isdisjoint(bands):
             yield text
         seen.update(bands)
-
-
-def _choose_cues(toxic: list[str], clean: list[str], clean_weight: float) -> tuple[dict[str, float], float]:
-    """The cues and the base rate. A sampled clean text stands for `clean_weight` times as many rows as a toxic one.
-
-    Cues are taken greedily by the toxic texts that they newly explain. Then come those that explain no new text,
-    but are beyond doubt and are not just another part of a word that has a cue already.
-    """
-    in_toxic, in_clean = _text_counts(toxic), _text_counts(clean)
-    grams, buckets, gram_of, text_of, times = _promising_grams(toxic, in_toxic, in_clean, clean_weight)
-    hits, false_alarms = np.bincount(gram_of, minlength=len(grams)), in_clean[buckets].astype(float)
-    precision = hits / (hits + clean_weight * false_alarms + 0.5)
-    # Among equals, longer sequences and those that recur inside a text are less likely to be accidents.
-    recurrence = np.bincount(gram_of, times > 1, len(grams)) / hits
-    merit = 1 + 0.02 * np.array([len(gram) for gram in grams]) + 0.1 * recurrence
-
-    cues, unexplained, fresh = {}, np.ones(len(toxic), bool), precision > 0.5
-    overall = _evidence(hits, len(toxic), false_alarms, len(clean))
-    while len(cues) < MAX_CUES:
-        new_hits = np.bincount(gram_of, unexplained[text_of], len(grams))
-        evidence = _evidence(new_hits, unexplained.sum(), false_alarms, len(clean))
-        evidence *= (precision > 0.5) & (new_hits >= 2) & (evidence >= EVIDENCE_FOR_NEW_TEXTS)
-        if not evidence.any():
-            evidence = overall * (fresh & (precision > 0.9) & (overall >= EVIDENCE_OVERALL))
-        if not evidence.any():
-            break
-        best = np.argmax(evidence * merit * precision)
-        cues[grams[best]] = float(precision[best])
-        holds_best = np.bincount(text_of[gram_of == best], minlength=len(toxic)) > 0
-        unexplained &= ~holds_best
-        fresh &= np.bincount(gram_of, holds_best[text_of], len(grams)) < 0.9 * hits
-    missed = int(unexplained.sum())
-    return cues, missed / (missed + clean_weight * len(clean) + 1)
-
-
-def _text_counts(texts: list[str]) -> np.ndarray:
-    """In how many of the texts each bucket of letter sequences occurs."""
-    counts = np.zeros(2**BUCKET_BITS, np.min_scalar_type(len(texts)))
-    for text in texts:
-        counts[np.concatenate(list(gram_buckets(code_points(text), LONGEST_CUE, BUCKET_BITS)))] += 1
-    return counts
-
-
-def _promising_grams(toxic: list[str], in_toxic: np.ndarray, in_clean: np.ndarray, clean_weight: float) -> tuple:
-    """The sequences that lean toxic and their buckets; then which of them occurs in which text how many times."""
-    promising = in_toxic >= 2
-    promising[promising] = in_toxic[promising] > clean_weight * in_clean[promising]
-    numbers, occurrences = {}, []
-    for row, text in enumerate(toxic):
-        found = Counter()
-        for length, buckets in enumerate(gram_buckets(code_points(text), LONGEST_CUE, BUCKET_BITS), 1):
-            at = np.flatnonzero(promising[buckets])
-            found.update(zip((text[i : i + length] for i in at.tolist()), buckets[at].tolist()))
-        one_word = [(key, times) for key, times in found.items() if len(key[0].split()) == 1 and "  " not in key[0]]
-        entries = [(numbers.setdefault(key, len(numbers)), row, times) for key, times in one_word]
-        occurrences.append(np.array(entries, np.int32).reshape(-1, 3))
-    return [gram for gram, _ in numbers], [bucket for _, bucket in numbers], *np.concatenate(occurrences).T
-
-
-def _evidence(hits: np.ndarray, toxic: int, false_alarms: np.ndarray, clean: int) -> np.ndarray:
-    """The G statistic for cues being more common among `toxic` texts than among `clean` ones."""
-
-    def log_likelihood(some: np.ndarray, total: int) -> np.ndarray:
-        return sum(n * np.log(np.maximum(n, 1) / max(total, 1)) for n in (some, total - some))
-
-    apart = log_likelihood(hits, toxic) + log_likelihood(false_alarms, clean)
-    return 2 * (apart - log_likelihood(hits + false_alarms, toxic + clean)) * (hits * clean > false_alarms * toxic)

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from placewise.llm.cues import CueClassifier
 from placewise.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.building import documents, keeps_clashing_columns, table
 
@@ -35,6 +36,7 @@ def model(spark):
         ("s.t.u.p.i.d", "stupid"),
         ("stuuuuupid", "stupid"),
         ("iiddiioott", "idiot"),
+        ("stuupid", "stupid"),
         ("w0rthle$$", "worthless"),
         ("$ - 7 - u - p - ! - d", "stupid"),
         ("m*ron", "moron"),
@@ -55,7 +57,19 @@ def test_one_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     scores = [row.score for row in score_toxicity(documents(spark, rows), model).collect()]
 
     assert [(row.doc_id, row.text) for row in kept] == [rows[0], *rows[2:]] and keeps_clashing_columns(kept)
-    assert 0.9 < scores.pop(1) <= 1 and scores == pytest.approx([model.base_rate] * 5)
+    assert scores[0] < 0.1 and 0.9 < scores[1] <= 1 and scores[2:] == pytest.approx([model.classifier.base_rate] * 4)
+
+
+def test_words_that_clean_texts_also_use_now_and_then_count_only_where_they_crowd():
+    rude = ["trashy", "trashed", "trashing", "trashes"]
+    toxic = [sentence(n, *random.Random(n).sample(rude, 3), length=100) for n in range(40)]
+    clean = [sentence(n, *rude[n % 20 : n % 20 + 1], length=400) for n in range(100, 400)]
+
+    classifier = CueClassifier.fit(toxic, clean, base_rate=0.1)
+
+    assert classifier.score(sentence(0, "trashy", "trashiest", length=60)) > 0.9
+    assert classifier.score(sentence(0, "trashy", length=400)) < 0.2
+    assert classifier.score(sentence(0, "trashy", "trashed", length=5_000)) < 0.2
 
 
 def test_without_toxic_examples_everything_scores_zero(spark):
