@@ -12,12 +12,13 @@ import numpy as np
 class Chains:
     """Sequences of items, stored flat: the items in each chain, the features of each item, and their numbers.
 
-    Every item has at least one feature.
+    Every item has at least one feature. `joints` tells how it joins the item before: 1 closely, 0 loosely.
     """
 
     chain_lengths: np.ndarray
     feature_counts: np.ndarray
     features: np.ndarray
+    joints: np.ndarray
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """How much each item's own features favour label 1."""
@@ -38,7 +39,7 @@ class Chains:
 
 @dataclass(frozen=True)
 class ChainModel:
-    """A labelling scores the `weights` of the features of its 1s, plus `transitions[a, b]` for each b after an a."""
+    """A labelling scores the `weights` of the features of its 1s, plus `transitions[joint, a, b]` for b after a."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -48,15 +49,15 @@ class ChainModel:
         """The model with `size` weights under which `labels` are likeliest, less an L2 `penalty`."""
         weights = np.zeros(size)
         if not len(labels):
-            return cls(weights, np.zeros((2, 2)))
+            return cls(weights, np.zeros((2, 2, 2)))
         uses = np.bincount(chains.features, minlength=size)
         used = np.flatnonzero(uses)
         # Frequent features curve the loss more sharply; searching in scaled weights evens that out.
-        scales = (np.append(uses[used], [len(labels)] * 4) / 100 + penalty) ** -0.5
+        scales = (np.append(uses[used], [len(labels)] * 8) / 100 + penalty) ** -0.5
 
         def model_at(point: np.ndarray) -> "ChainModel":
-            weights[used] = (point * scales)[:-4]
-            return cls(weights, (point * scales)[-4:].reshape(2, 2))
+            weights[used] = (point * scales)[:-8]
+            return cls(weights, (point * scales)[-8:].reshape(2, 2, 2))
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             loss, by_weight, by_transition = model_at(point).loss(chains, labels)
@@ -70,7 +71,7 @@ class ChainModel:
         best = self._emissions(chains)
         came_from = np.zeros(best.shape, np.int8)
         for items in chains.steps:
-            ways = best[items - 1, :, None] + self.transitions
+            ways = best[items - 1, :, None] + self.transitions[chains.joints[items]]
             came_from[items] = ways[:, 1] > ways[:, 0]
             best[items] += np.maximum(ways[:, 0], ways[:, 1])
         labels = best.argmax(axis=1)
@@ -83,17 +84,19 @@ class ChainModel:
         emissions = self._emissions(chains)
         forward, backward = emissions.copy(), np.zeros_like(emissions)
         for items in chains.steps:
-            ways = forward[items - 1, :, None] + self.transitions
+            ways = forward[items - 1, :, None] + self.transitions[chains.joints[items]]
             forward[items] += np.logaddexp(ways[:, 0], ways[:, 1])
         for items in reversed(chains.steps):
-            ways = self.transitions + (emissions[items] + backward[items])[:, None]
+            ways = self.transitions[chains.joints[items]] + (emissions[items] + backward[items])[:, None]
             backward[items - 1] = np.logaddexp(ways[..., 0], ways[..., 1])
 
         totals = np.logaddexp(*(forward + backward).T)
         followers = np.concatenate([np.empty(0, np.int64), *chains.steps])
         onward = (emissions + backward - totals[:, None])[followers, None]
-        expected = np.exp(forward[followers - 1, :, None] + self.transitions + onward).sum(axis=0)
-        observed = np.bincount(2 * labels[followers - 1] + labels[followers], minlength=4).reshape(2, 2)
+        joints = chains.joints[followers]
+        steps = np.exp(forward[followers - 1, :, None] + self.transitions[joints] + onward)
+        expected = np.tensordot([1 - joints, joints], steps, axes=1)
+        observed = np.bincount(4 * joints + 2 * labels[followers - 1] + labels[followers], minlength=8).reshape(2, 2, 2)
         errors = np.exp(forward[:, 1] + backward[:, 1] - totals) - labels
         loss = totals[chains.lasts].sum() - (emissions[:, 1] * labels).sum() - (observed * self.transitions).sum()
         by_weight = np.bincount(chains.features, np.repeat(errors, chains.feature_counts), len(self.weights))

@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 from zlib import crc32
 
 FEATURE_BUCKETS = 2**18
@@ -21,6 +22,7 @@ BLOCK_TAGS = frozenset(
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol option p pre search section
     select summary table tbody td tfoot th thead tr ul""".split()
 )
+TEXT_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN_TAGS = frozenset("audio canvas datalist noscript object svg template video".split())
 RAW_TAGS = ("iframe", "noembed", "noframes", "script", "style", "textarea", "title")
@@ -43,6 +45,12 @@ FURNITURE = frozenset(
     sponsored subscribe teaser toolbar topbar widget""".split()
 )
 
+_SITE_HEADER = frozenset(("brand", "head", "header", "top"))
+_ARTICLE = frozenset(("article", "content", "entry", "main", "post", "story"))
+_FURNITURE_CAPTION = re.compile(
+    r"[\W\d]*(advertisement|comments?|leave a \w+|related( articles| posts)?|replies|share|sponsored)[\W\d]*",
+    re.IGNORECASE,
+)
 _NEVER_HIDING = VOID_TAGS | {"body", "html"}
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
@@ -65,14 +73,23 @@ class Element:
     tag: str
     names: list[str]
     parent: "Element | None"
+    first_block: int = 0
     chars: int = 0
     link_chars: int = 0
     prose_chars: int = 0
+    captioned_as_furniture: bool = False
     in_furniture: bool = False
+    in_article: bool = False
     in_landmark: bool = False
     in_densest: bool = False
     inherited: list[int] = field(default_factory=list)
 
+    @property
+    def container(self) -> "Element":
+        """The element whose running text this one's is part of: its parent, unless it stands out as a region."""
+        is_plain = self.tag in TEXT_TAGS or self.tag == "div" and not self.names
+        return self.parent if is_plain else self
+
 
 @dataclass(slots=True, eq=False)
 class Block:
@@ -128,7 +145,8 @@ class Page:
                 f"size {min(len(text).bit_length(), 9)}",
                 f"links {_fifths(block.link_chars, len(text))}",
                 f"links around {_fifths(around.link_chars, around.chars)}",
-                f"share around {_fifths(around.chars, root.chars)}",
+                f"share {_fifths(len(text), root.chars)}",
+                f"share around {_fifths(around.chars, root.chars)} page has links {root.link_chars > 0}",
                 f"sentence {text[-1] in '.!?。'} copyright {'©' in text}",
                 f"title {is_title} under headline {under_headline}",
             )
@@ -136,14 +154,21 @@ class Page:
             under_headline = under_headline or is_title or element.tag == "h1"
         return features
 
+    def joints(self) -> list[int]:
+        """For each block, 1 if it and the one before are plain parts of the same container, else 0."""
+        containers = [None, *(block.element.container for block in self.blocks)]
+        return [int(before is own) for before, own in pairwise(containers)]
+
     def _hand_down(self) -> Element:
         """Hand each element's traits down the tree. Returns the one, furniture aside, that holds most prose."""
         root = densest = self.elements[0]
         for element in self.elements[1:]:
             parent, labels = element.parent, (element.tag, *element.names)
+            element.in_article = parent.in_article or not _ARTICLE.isdisjoint(labels)
+            is_site_header = not (element.in_article or _SITE_HEADER.isdisjoint(labels))
+            is_furniture = is_site_header or element.captioned_as_furniture or not FURNITURE.isdisjoint(labels)
             # A wrapper around the whole page is no furniture, whatever it is called.
-            is_furniture = element.chars < root.chars and not FURNITURE.isdisjoint(labels)
-            element.in_furniture = parent.in_furniture or is_furniture
+            element.in_furniture = parent.in_furniture or is_furniture and element.chars < root.chars
             element.in_landmark = parent.in_landmark or element.tag in ("article", "main")
             own = _buckets([f"in {element.tag}", *(f"named {name}" for name in element.names)])
             element.inherited = list(dict.fromkeys(own + parent.inherited))[:INHERITED_FEATURES]
@@ -164,12 +189,13 @@ class Page:
             return
         if text := " ".join("".join(self._parts).split()):
             element, link_chars = self._current, min(self._link_chars, len(text))
+            if len(text) < 30 and not link_chars and _FURNITURE_CAPTION.fullmatch(text):
+                opens_container = element.container.first_block == len(self.blocks)
+                (element.container if opens_container else element).captioned_as_furniture = element.tag != "h1"
             self.blocks.append(Block(text, link_chars, element))
             element.chars += len(text)
             element.link_chars += link_chars
-            is_paragraph = element.tag == "p" or not (element.names or element.tag in FURNITURE)
-            holder = element.parent if is_paragraph and element.parent else element
-            holder.prose_chars += len(text) - link_chars
+            element.container.prose_chars += len(text) - link_chars
         self._parts, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -179,7 +205,7 @@ class Page:
             while self._current.tag == "p" or self._current.tag in ENDED_BY.get(tag, ()):
                 self._close()
             if tag not in VOID_TAGS and tag != "body":
-                self._current = Element(tag, names, self._current)
+                self._current = Element(tag, names, self._current, len(self.blocks))
                 self.elements.append(self._current)
                 self._open[tag] += 1
         elif tag == "br":
@@ -211,11 +237,11 @@ class Page:
 
 
 def _read_attributes(attributes: str) -> tuple[list[str], bool]:
-    """The words that name an element, and whether it is hidden."""
+    """The words that name an element, with one that all named elements share, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     named = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE_STYLE.search(values["style"]))
-    return [part.lower().removesuffix("s") for part in _NAME_PART.findall(named)], hidden
+    return [part.lower().removesuffix("s") for part in _NAME_PART.findall(named)] + ["somehow"] * bool(named), hidden
 
 
 def _decoded(text: str) -> str:

@@ -40,8 +40,9 @@ def main_texts(html: Sequence[str | None], model: ChainModel) -> list[str]:
     """The main text of each page."""
     pages = [Page(source or "") for source in html]
     features = [block for page in pages for block in page.features()]
-    lengths = np.array([len(page.blocks) for page in pages], np.int64)
-    chains = Chains(lengths, np.fromiter(map(len, features), np.int64), np.fromiter(chain(*features), np.int64))
+    lengths = [len(page.blocks) for page in pages]
+    parts = lengths, map(len, features), chain(*features), chain(*(page.joints() for page in pages))
+    chains = Chains(*(np.fromiter(part, np.int64) for part in parts))
     labels = np.split(model.decode(chains), np.cumsum(lengths)[:-1])
     articles = (compress(page.blocks, own) for page, own in zip(pages, labels))
     return [BLOCK_SEPARATOR.join(block.text for block in article) for article in articles]
@@ -56,23 +57,25 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, max_blocks: int =
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features, labels = [], []
+            features, joints, labels = [], [], []
             for html, main_text in zip(batch["html"], batch["main_text"]):
                 page, wanted = Page(html.as_py()), set(main_text.as_py().split(BLOCK_SEPARATOR))
                 features.append(page.features())
+                joints.append(page.joints())
                 labels.append([int(block.text in wanted) for block in page.blocks])
-            features, labels = pa.array(features, pa.list_(_INTEGERS)), pa.array(labels, _INTEGERS)
-            yield pa.record_batch({"order": batch["order"], "features": features, "labels": labels})
+            columns = [pa.array(features, pa.list_(_INTEGERS)), *(pa.array(own, _INTEGERS) for own in (joints, labels))]
+            yield pa.record_batch([batch["order"], *columns], names=["order", "features", "joints", "labels"])
 
     usable = labelled.select("html", "main_text", F.xxhash64("page_id", "html").alias("order")).dropna()
     sample = usable.orderBy("order").limit(max_pages).repartition(cores(labelled.sparkSession))
-    described = sample.mapInArrow(describe, "order bigint, features array<array<int>>, labels array<int>")
+    schema = "order bigint, features array<array<int>>, joints array<int>, labels array<int>"
+    described = sample.mapInArrow(describe, schema)
     so_far = F.sum(F.size("labels")).over(Window.orderBy("order").rowsBetween(Window.unboundedPreceding, 0))
     described = described.where(F.size("labels") <= max_blocks).withColumn("so_far", so_far)
     table = described.where(F.col("so_far") <= max_blocks).toArrow()
 
-    pages, labels = table["features"].combine_chunks(), table["labels"].combine_chunks()
-    parts = pages.value_lengths(), pages.flatten().value_lengths(), pages.flatten().flatten()
+    pages, joints, labels = (table[name].combine_chunks() for name in ("features", "joints", "labels"))
+    parts = pages.value_lengths(), pages.flatten().value_lengths(), pages.flatten().flatten(), joints.flatten()
     chains = Chains(*(part.to_numpy().astype(np.int64) for part in parts))
     return ChainModel.fit(chains, labels.flatten().to_numpy(), FEATURE_BUCKETS)
 

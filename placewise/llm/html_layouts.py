@@ -28,7 +28,7 @@ REGIONS = {
 }
 # The shares of a site's regions that are HTML5 landmarks, and that have a telling name.
 _STYLES = ((1, 0.3), (1, 1), (0.5, 1), (0, 1), (0, 0.7), (0, 0))
-_NESTINGS = ("ul li", "ol li", "table tr td", "table tbody tr th", "blockquote p", "dl dd")
+_NESTINGS = ("ul li", "ol li", "table tbody tr td", "tr th", "blockquote p", "dl dd", "figure figcaption", "section p")
 
 
 def labelled_page(paragraphs: Sequence[str], seed: int) -> tuple[str, str]:
@@ -42,6 +42,7 @@ class _Layout:
         self.paragraphs, self.draw = paragraphs, draw
         self.words = " ".join(paragraphs).split()
         self.landmark_share, self.naming_share = draw.choice(_STYLES)
+        self.meaningless_class = draw.choice(["", ' class="_1"'])
         self.main_blocks, self.headline = [], self.phrase(2, 12)
 
     def page(self) -> str:
@@ -53,14 +54,16 @@ class _Layout:
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         bottom = self.some(0.25, self.form, self.advert) + self.some(0.9, self.footer) + self.some(0.2, self.notice)
         body = top + "".join(columns) + bottom
-        if self.chance(0.08):
+        if self.chance(0.12):
             self.main_blocks = []
             body = self.some(0.5, self.title) + self.prose(interrupted=False)
-        elif self.chance(0.06) and self.naming_share:
+        elif self.chance(0.06) and self.naming_share == 1:
             self.main_blocks = []
             body = self.some(0.3, self.header, self.menu, self.notice, self.sidebar, self.form, self.footer)
         title = self.draw.choice([self.headline, f"{self.headline} | {self.phrase(1, 2)}", self.phrase(1, 4), ""])
-        return f"<title>{escape(title)}</title><body>{self.region('page', body) if self.chance(0.4) else body}</body>"
+        while self.chance(0.45):
+            body = self.region("page", body)
+        return f"<title>{escape(title)}</title><body>{body}</body>"
 
     def article(self) -> str:
         title, body = self.some(0.9, self.title), self.prose(interrupted=True)
@@ -76,7 +79,7 @@ class _Layout:
         return self.main(self.draw.choice(["h1", "h1", "h1", "h2"]), self.headline)
 
     def prose(self, interrupted: bool) -> str:
-        if self.chance(0.1):
+        if self.chance(0.15):
             self.main_blocks.append(max(self.paragraphs, key=len))
             return self.region("body", escape(self.main_blocks[-1]).replace(". ", ".<br>"))
         tag, parts = self.draw.choice(["p"] * 7 + ["div"]), []
@@ -95,7 +98,7 @@ class _Layout:
         return "".join(f"<{tag}>" for tag in outer) + items + "".join(f"</{tag}>" for tag in reversed(outer))
 
     def header(self) -> str:
-        name = self.element("h1 div div p", self.link() if self.chance(0.6) else self.text(1, 3))
+        name = self.element("h1 div span p", self.link() if self.chance(0.6) else self.text(1, 3))
         return self.region("header", name + self.some(0.4, self.menu, self.form, self.remark))
 
     def menu(self) -> str:
@@ -105,7 +108,7 @@ class _Layout:
         return self.region("share", self.text(0, 2) + self.links())
 
     def sidebar(self) -> str:
-        content = self.some(0.7, self.heading) + self.some(0.6, self.links, self.remark, self.advert)
+        content = self.heading("Related") + self.some(0.6, self.links, self.remark, self.advert)
         return self.region("sidebar", content)
 
     def notice(self) -> str:
@@ -125,11 +128,11 @@ class _Layout:
 
     def comments(self) -> str:
         def comment() -> str:
-            author = self.element("div p h4", self.link(2) if self.chance(0.5) else self.text(1, 3))
+            author = self.element("div p h4 b", self.link(2) if self.chance(0.5) else self.text(1, 3))
             signed = not self.naming_share or self.chance(0.6)
             return self.region("comment", author * signed + self.element("p p div", self.sentence(3, 90)))
 
-        thread = self.some(0.7, self.heading) + self.several(1, 5, comment) + self.some(0.3, self.form)
+        thread = self.heading("Comments") + self.several(1, 7, comment) + self.some(0.3, self.form)
         return self.region("comments", thread, named=self.naming_share > 0)
 
     def footer(self) -> str:
@@ -142,8 +145,8 @@ class _Layout:
             return f"<ul>{self.several(2, 6, lambda: f'<li>{self.link(longest)}</li>')}</ul>"
         return self.several(2, 6, lambda: f"{self.link()} | ")
 
-    def heading(self) -> str:
-        return self.element("h2 h3 h4", self.text(1, 3))
+    def heading(self, usual: str) -> str:
+        return self.element("h2 h3 h4", self.draw.choice(["", usual, self.text(1, 3)]))
 
     def remark(self) -> str:
         return self.element("p p div", self.sentence(4, 35))
@@ -154,8 +157,8 @@ class _Layout:
     def main(self, tag: str, text: str) -> str:
         """A block of the article, now and then with a link in it."""
         self.main_blocks.append(text)
-        start, _, last = escape(text).rpartition(" ")
-        has_link = len(start) > 40 and self.chance(0.2)
+        start, _, last = escape(text).rpartition(" ") if self.chance(0.9) else escape(text).partition(" ")
+        has_link = start and last and len(text) > 40 and self.chance(0.2)
         return self.element(tag, f'{start} <a href="/">{last}</a>' if has_link else escape(text))
 
     def region(self, kind: str, content: str, named: bool = False) -> str:
@@ -163,8 +166,7 @@ class _Layout:
         tag = landmark if self.chance(self.landmark_share) else "div"
         if named or self.chance(self.naming_share):
             return f'<{tag} class="{self.draw.choice(names.split())}">{content}</{tag}>'
-        meaningless = "".join(self.draw.choices("bcfjkqxz", k=self.draw.choice([0, 4])))
-        return f'<{tag} class="{meaningless}">{content}</{tag}>'
+        return f"<{tag}{self.meaningless_class}>{content}</{tag}>"
 
     def element(self, tags: str, content: str) -> str:
         tag = self.draw.choice(tags.split())

@@ -25,6 +25,8 @@ PAGES = [
     f"""<table><tr><td>{MENU}<td><h1>Big news</h1><p>{A}<h2>More</h2><p>{B}</table>
     <div><a href=/i>Imprint</a> &copy; The Daily</div>""",
     f"<form id=all><div class=x1>{MENU}</div><div class=x2><h1>Big news</h1><p>{A}<h2>More</h2><p>{B}</div></form>",
+    f"""<header>The Daily</header><div class=k1><h1>Big news</h1><p>{A}<h2>More</h2><p>{B}</div>
+    <div class=k2><h3>Comments (2)</h3><div class=k3><b>ann</b><p>{C}</div><div class=k3><b>bo</b><p>{D}</div></div>""",
     f"<h1>Big news</h1><p>{A}<h2>More</h2><p>{B}",
 ]
 
@@ -57,12 +59,13 @@ def test_untidy_markup_is_read_as_browsers_read_it(html, blocks):
 
 def test_decoding_and_likelihood_match_enumerating_all_labellings():
     draw = np.random.default_rng(0)
-    field = ChainModel(draw.normal(size=9), draw.normal(size=(2, 2)))
-    chains, labels = Chains(np.array([5, 0, 1, 3]), np.ones(9, int), np.arange(9)), draw.integers(2, size=9)
+    field = ChainModel(draw.normal(size=9), draw.normal(size=(2, 2, 2)))
+    labels, joints = draw.integers(2, size=(2, 9))
+    chains = Chains(np.array([5, 0, 1, 3]), np.ones(9, int), np.arange(9), joints)
     best, loss = [], 0
     for first, end in pairwise([0, 5, 6, 9]):
         scores = {
-            way: field.weights[first:end] @ way + sum(field.transitions[step] for step in pairwise(way))
+            way: field.weights[first:end] @ way + field.transitions[joints[first + 1 : end], way[:-1], way[1:]].sum()
             for way in product((0, 1), repeat=end - first)
         }
         best += max(scores, key=scores.get)
@@ -71,7 +74,7 @@ def test_decoding_and_likelihood_match_enumerating_all_labellings():
     value, by_weight, by_transition = field.loss(chains, labels)
 
     assert field.decode(chains).tolist() == best and value == pytest.approx(loss)
-    nudges = draw.normal(size=9) / 1e6, draw.normal(size=(2, 2)) / 1e6
+    nudges = draw.normal(size=9) / 1e6, draw.normal(size=(2, 2, 2)) / 1e6
     nudged, *_ = ChainModel(field.weights + nudges[0], field.transitions + nudges[1]).loss(chains, labels)
     assert nudged - value == pytest.approx(by_weight @ nudges[0] + (by_transition * nudges[1]).sum(), rel=1e-3)
 
