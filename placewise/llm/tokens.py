@@ -2,6 +2,7 @@
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -15,9 +16,11 @@ ID_BYTES = 4
 CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 48
 
+# The letters of Latin-1, as text and as a pattern for their UTF-8.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
-_PROBE = f" The the,  end.\n\tIt's 2024: {_LETTERS}?! Été (x) "
+_PLAIN_WORD = re.compile(rb"(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+_MARKS = string.punctuation.encode()
+_PROBE = f" The the,  end.\n\tIt's 2024: {_LETTERS}?! Été (x) {string.ascii_letters}{string.punctuation} "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,9 +67,9 @@ def _packed(ids: Iterable[int]) -> bytes:
 class _Encoder(dict):
     """A tokenizer with a bounded memory of the words it has seen.
 
-    Most of a tokenizer's time goes into normalizing and splitting text. If a probe shows that it treats each
-    word alone and each Latin letter alike everywhere, words are looked up, and new plain ones go straight to
-    its merge model. Any other tokenizer gets whole texts.
+    Most of a tokenizer's time goes into normalizing and splitting text. If a probe shows that it ignores case and
+    treats each word alone, words are looked up, and new ones of plain letters go straight to its merge model.
+    Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -78,14 +81,16 @@ class _Encoder(dict):
         return self._word_by_word(text) if self.by_word else self._whole(text.decode(errors="replace"))
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = self._whole(text)
-        elif marks := len(plain[2]):
-            ids = self[word[:-marks]] + self[word[-marks:]]
+        stem = word.rstrip(_MARKS)
+        if not (stem.isalpha() or _PLAIN_WORD.fullmatch(stem)):
+            ids = self._whole(word.decode(errors="replace"))
+        elif len(stem) < len(word):
+            ids = self[stem.lower()] + self[word[len(stem) :]]
+        elif (lower := word.lower()) != word:
+            ids = self[lower]
         else:
-            ids = _packed([token.id for token in self.model.tokenize(text.translate(self.spelling))])
+            spelled = word.decode() if word.isascii() else word.decode().translate(self.spelling)
+            ids = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(word) <= LONGEST_CACHED_WORD:
