@@ -56,9 +56,12 @@ class ChangeLog:
         self.keys = list(keys)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Record `rows`, which are unique in the keys. A `batch` number that comes again is skipped."""
+        """Record `rows`, which are unique in the keys.
+
+        A replayed `batch` is written again, since a stream's state only advances when its rows are computed.
+        """
         number = batch if self.table.exists() else None
-        self.table.append(rows.withColumn("batch", F.lit(number).cast("bigint")), batch)
+        self.table.append(rows.withColumn("batch", F.lit(number).cast("bigint")))
         if len(self.table.version().folders.get("changes", [])) >= MAX_CHANGE_FOLDERS:
             changes = self._newest_changes()
             if 2 * changes.rows >= self.table.read(["base"]).count():

@@ -105,11 +105,11 @@ def test_a_small_batch_writes_only_its_rows_until_the_changes_rival_the_table(sp
     log.write(pairs(spark, *expected.items()), 0)
     base_files = log.table.read(["base"]).inputFiles()
 
-    for batch in (1, 2, 2, 3):
+    for batch in (1, 2, 2):
         changes = {7: f"batch {batch}", 1_000 + batch: "new"}
         log.write(pairs(spark, *changes.items()), batch)
         expected |= changes
-    assert log.table.read(["base"]).inputFiles() == base_files and log.table.read(["changes"]).count() == 4
+    assert log.table.read(["base"]).inputFiles() == base_files and log.table.read(["changes"]).count() == 3
     assert rows_of(log.read()) == sorted(expected.items())
 
     for batch in (4, 5):
