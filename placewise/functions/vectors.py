@@ -48,8 +48,9 @@ def nearest_centre(vector: str, centres: str, dimensions: int) -> Column:
 
 
 def point_identity(points: DataFrame) -> Column:
-    """A hash of a point's names and raw values. Unlike its z-scores, they carry no rounding noise from run to run."""
-    return F.xxhash64(*(name for name in points.columns if name != "vector" and not name.startswith("z_")))
+    """A hash of a point's name and raw features. Unlike its z-scores, they carry no rounding noise from run to run."""
+    raw = [name for name in points.columns if f"z_{name}" in points.columns]
+    return F.xxhash64("location", *(raw or ["vector"]))
 
 
 def uniform_draw(*keys: Column) -> Column:
