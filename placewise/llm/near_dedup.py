@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents, without ever listing the pairs inside a group.
 
-Documents that agree in a band of their MinHash signatures form a bucket, whose smallest id is its *pivot*.
-All the documents that meet one pivot are its *circle*, so every candidate pair lies in some circle.
+Documents that agree in a band of their MinHash signatures form a bucket. Its *pivot* is its most typical
+member, the one with most company in all its buckets. All the documents that meet one pivot are its *circle*, so
+every candidate pair lies in some circle.
 
 1. Documents with the very same shingles are set aside, but for one.
 2. Each circle is compared with its pivot. That joins up most of any large group at linear cost.
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -25,7 +26,7 @@ from placewise.operators.components import connected_components
 from placewise.plans.checkpoints import Measured, checkpoint, measure
 from placewise.plans.joins import lookup, salted_join
 
-TILE_SIDE = 512
+TILE_SIDE = 256
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -84,9 +85,14 @@ def _circles(signed: DataFrame, minhash: MinHash) -> DataFrame:
     width = minhash.rows * HASH_BYTES
     keys = [f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(minhash.bands)]
     entries = signed.selectExpr("doc_id", f"explode(array({', '.join(keys)})) AS bucket")
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("entries"))
-    members = salted_join(entries, checkpoint(buckets.where("entries > 1")), ["bucket"], counts="entries")
-    return members.where("doc_id != pivot").select("pivot", "doc_id").distinct()
+    shared = checkpoint(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    company = F.sum("size").over(Window.partitionBy("doc_id")).alias("company")
+    members = checkpoint(salted_join(entries, shared, ["bucket"], counts="size").select("bucket", "doc_id", company))
+
+    most_typical = F.max(F.struct("company", "doc_id"))["doc_id"]
+    pivots = checkpoint(members.groupBy("bucket").agg(most_typical.alias("pivot"), F.count("*").alias("size")))
+    led = salted_join(members, pivots, ["bucket"], counts="size")
+    return led.where("doc_id != pivot").select("pivot", "doc_id").distinct()
 
 
 def _in_components(rows: DataFrame, node: str, components: Measured) -> DataFrame:

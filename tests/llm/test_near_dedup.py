@@ -54,6 +54,22 @@ def test_large_groups_and_a_much_quoted_passage_are_split_into_tiles_without_los
     assert sorted(near_duplicates(documents(spark, rows)).collect()) == brute_force(rows)
 
 
+def test_a_large_group_costs_linear_work_even_if_its_first_member_is_untypical(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_SIDE", 16)
+    seats, links = [], near_dedup._links
+
+    def counted(tiles, *others):
+        seats.append(tiles.count())
+        return links(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    base = words(200, 6)
+    rows = list(enumerate([edited(base, 5, 0), *(edited(base, 3, n) for n in range(1, 2_000)), " ".join(base)]))
+
+    assert {row.component_id for row in near_duplicates(documents(spark, rows)).collect()} == {0}
+    assert sum(seats) < 25 * len(rows)
+
+
 def signature_pairs(minhash, shared, own, count):
     draw = np.random.default_rng(0)
     sets = (draw.integers(2**63, size=shared + 2 * own).astype(np.uint64) for _ in range(count))
