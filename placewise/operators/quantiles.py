@@ -1,19 +1,19 @@
 """Exact quantiles and descriptive statistics of groups of any size.
 
-Spark's `percentile` gathers a whole group in one task. That is done here only when every group is known
-to be small; otherwise the work goes to `selection`. Either way, the quantile at level q is interpolated
+Spark's `percentile` gathers a whole group in one task. That is done here only for groups that are known
+to be small; the others go to `selection`. Either way, the quantile at level q is interpolated
 linearly at position q * (n - 1) of the n sorted values.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.operators.selection import count_slices, fits_one_task, pooled_moments, values_at_ranks
-from placewise.plans.checkpoints import checkpoint
-from placewise.plans.joins import lookup
+from placewise.plans.checkpoints import checkpoint, measure
+from placewise.plans.joins import bounded, lookup
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
@@ -48,9 +48,13 @@ def summarize(
     """
     if not all(0 <= level <= 1 for level in levels.values()):
         raise ValueError(f"Quantile levels must lie between 0 and 1: {dict(levels)}")
-    if fits_one_task(_largest_group(series, keys) if largest_group is None else largest_group):
-        return _summarize_by_sorting(series, keys, levels, abs_deviation)
-    return _summarize_by_selection(series.unpivot(keys), [*keys, "series"], levels, abs_deviation)
+    return _by_group_size(
+        series,
+        keys,
+        lambda small: _summarize_by_sorting(small, keys, levels, abs_deviation),
+        lambda large: _summarize_by_selection(large.unpivot(keys), [*keys, "series"], levels, abs_deviation),
+        largest_group,
+    )
 
 
 def quantiles_at(series: Series, keys: Sequence[str], levels: DataFrame) -> DataFrame:
@@ -59,13 +63,18 @@ def quantiles_at(series: Series, keys: Sequence[str], levels: DataFrame) -> Data
     `levels` holds distinct rows of `level` with `series`, some of the keys or both, to say where it applies.
     """
     shared, groups = levels.drop("level").columns, [*keys, "series"]
-    if fits_one_task(_largest_group(series, keys)):
-        asked = lookup(_sorted_groups(series, keys), levels, shared)
+
+    def by_sorting(small: Series) -> DataFrame:
+        asked = lookup(_sorted_groups(small, keys), levels, shared)
         return asked.select(*groups, "level", _quantile_of_sorted("level").alias("quantile"))
-    values = series.unpivot(keys)
-    slices = count_slices(values, groups)
-    sizes = slices.groupBy(*groups).agg(F.sum("size").alias("n"))
-    return _select_quantiles(values, groups, slices, lookup(sizes, levels, shared))
+
+    def by_selection(large: Series) -> DataFrame:
+        values = large.unpivot(keys)
+        slices = count_slices(values, groups)
+        sizes = slices.groupBy(*groups).agg(F.sum("size").alias("n"))
+        return _select_quantiles(values, groups, slices, lookup(sizes, levels, shared))
+
+    return _by_group_size(series, keys, by_sorting, by_selection)
 
 
 def mean_abs_deviation(values: DataFrame, keys: Sequence[str], means: DataFrame | None = None) -> DataFrame:
@@ -75,6 +84,27 @@ def mean_abs_deviation(values: DataFrame, keys: Sequence[str], means: DataFrame
     return lookup(values, means, keys).groupBy(*keys).agg(F.avg(distance).alias("mean_abs_dev"))
 
 
+def _by_group_size(
+    series: Series,
+    keys: Sequence[str],
+    for_small: Callable[[Series], DataFrame],
+    for_large: Callable[[Series], DataFrame],
+    largest_group: int | None = None,
+) -> DataFrame:
+    """Send each group down the path that its size calls for, so that one crowded date does not slow all others."""
+    if fits_one_task(_largest_group(series, keys) if largest_group is None else largest_group):
+        return for_small(series)
+    is_small = fits_one_task(F.col("count"))
+    in_small = F.sum(F.when(is_small, F.col("count")))
+    sizes = measure(series.frame.groupBy(*keys).count(), in_small=in_small, all=F.sum("count"))
+    # The second path takes a scan of its own, which pays only if the small groups hold most rows.
+    if 2 * (sizes.figures.in_small or 0) <= (sizes.figures.all or 0) or not keys:
+        return for_large(series)
+    large_groups = bounded(sizes.frame.where(~is_small).select(*keys), sizes.rows)
+    small, large = (lookup(series.frame, large_groups, keys, how) for how in ("left_anti", "left_semi"))
+    return for_small(Series(small, series.names)).unionByName(for_large(Series(large, series.names)))
+
+
 def _largest_group(series: Series, keys: Sequence[str]) -> int:
     """The most rows in a group whose keys are not null. Only the keys are read, so no value is parsed."""
     is_keyed = " AND ".join(["true", *(f"`{key}` IS NOT NULL" for key in keys)])

@@ -20,7 +20,7 @@ SLICES_PER_DOUBLING = 8
 PARTS_PER_SPLIT = 1024
 
 
-def fits_one_task(count: int) -> bool:
+def fits_one_task(count: int | Column) -> bool | Column:
     """Whether so many values may be gathered and sorted in memory."""
     return count <= MAX_SORTED_VALUES
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from placewise.operators import selection
+from placewise.operators import quantiles, selection
 from placewise.operators.quantiles import Series, mean_abs_deviation, quantiles_at, summarize
 from placewise.plans.arrays import small_table
 from placewise.queries import statistics
@@ -62,3 +62,20 @@ def test_queries_give_the_same_rows_when_dates_are_too_large_to_sort(spark, tmp_
     monkeypatch.setattr(selection, "MAX_SORTED_VALUES", 10)
     folder = awkward_folder(tmp_path)
     assert_matches_sql(getattr(statistics, name)(spark, folder), name, folder)
+
+
+def test_only_the_crowded_group_takes_the_slow_path(spark, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_SORTED_VALUES", 100)
+    sliced, count_slices = [], quantiles.count_slices
+
+    def watched(values, keys):
+        sliced.append(values.count())
+        return count_slices(values, keys)
+
+    monkeypatch.setattr(quantiles, "count_slices", watched)
+    rows = spark.range(900).selectExpr("IF(id < 300, -1, id % 10) AS key", "double(id) AS x")
+
+    medians = quantiles.summarize(quantiles.Series(rows, ["x"]), ["key"], {"median": 0.5}).select("key", "median")
+
+    assert dict(medians.collect()) == {-1: 149.5} | {key: 595 + key for key in range(10)}
+    assert sliced == [300]
