@@ -30,7 +30,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     One longer than `capacity` is an error.
     """
     columns = ["doc_id", "piece", F.col("length").cast("bigint"), whole_row(pieces, ["sequence_id", "offset"])]
-    ranked, _ = number_rows(checkpoint(pieces.select(*columns)), "rank", ["length", "doc_id", "piece"])
+    ranked, total = number_rows(checkpoint(pieces.select(*columns)), "rank", ["length", "doc_id", "piece"])
     lengths = ranked.groupBy(F.least(F.greatest("length", F.lit(0)), F.lit(capacity + 1))).count().collect()
     counts = np.zeros(capacity + 2, np.int64)
     for length, count in lengths:
@@ -38,11 +38,14 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     if counts[-1]:
         raise ValueError(f"{counts[-1]} pieces are longer than a sequence of {capacity}.")
 
+    # Joining by stripes of ranks, as many as there are places, lets a piece meet about two places on average.
     places = list(_places(counts[:-1]))
-    table = bounded(small_table(pieces.sparkSession, places, _PLACES), len(places), row_bytes=64)
+    stripe = total // max(len(places), 1) + 1
+    stripes = f"explode(sequence(first_rank DIV {stripe}, (first_rank + pieces - 1) DIV {stripe})) AS stripe"
+    table = bounded(small_table(pieces.sparkSession, places, _PLACES).selectExpr("*", stripes), 2 * len(places), 72)
     turn = "(rank - first_rank)"
     return (
-        lookup(ranked, table, ["length"], "left")
+        lookup(ranked.selectExpr("*", f"rank DIV {stripe} AS stripe"), table, ["length", "stripe"], "left")
         .where(f"first_rank IS NULL OR {turn} BETWEEN 0 AND pieces - 1")
         .selectExpr(
             "row.*",
