@@ -180,10 +180,11 @@ def _finder(cues: Iterable[str]) -> ahocorasick.Automaton:
 
 
 def _matches(finder: ahocorasick.Automaton, text: str) -> Iterator[tuple[str, tuple[int, str]]]:
-    """Each word that holds a cue, with that cue's number and the cue."""
+    """Each word that holds a cue, or the stretch around it in an endless word, with that cue's number and the cue."""
     padded = f" {text} "
     for last, found in finder.iter(padded):
-        yield padded[padded.rfind(" ", 0, last) : padded.find(" ", last)], found
+        before, after = padded[max(last - 2 * LONGEST_STEM, 0) : last], padded[last : last + 2 * LONGEST_STEM]
+        yield before.rpartition(" ")[2] + after.partition(" ")[0], found
 
 
 def _word_count(text: str) -> int:

@@ -16,6 +16,8 @@ from placewise.plans.joins import bounded, lookup
 from placewise.plans.parallel import cores
 
 BLOCK_SEPARATOR = "\n\n"
+FILLER_PARAGRAPHS = 50
+FILLER_CHARS = 1_500
 
 _INTEGERS = pa.list_(pa.int32())
 
@@ -90,8 +92,7 @@ def label_by_layout(pages: DataFrame, size: int = 2_000) -> DataFrame:
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for source, seed in zip(batch["html"], batch["seed"].to_pylist()):
-                blocks = Page(source.as_py() or "").blocks
-                if paragraphs := [block.text for block in blocks if 2 * block.link_chars < len(block.text)]:
+                if paragraphs := _filler(Page(source.as_py() or "")):
                     seeds = [seed ^ variant for variant in range(variants)]
                     html, main_text = zip(*(labelled_page(paragraphs, own) for own in seeds))
                     yield pa.record_batch({"page_id": seeds, "html": list(html), "main_text": list(main_text)})
@@ -101,3 +102,10 @@ def label_by_layout(pages: DataFrame, size: int = 2_000) -> DataFrame:
     chosen = bounded(seeded.select("seed").orderBy("seed").limit(size), size)
     sample = lookup(seeded, chosen, ["seed"], "left_semi")
     return sample.mapInArrow(compose, "page_id bigint, html string, main_text string")
+
+
+def _filler(page: Page) -> list[str]:
+    """Paragraphs from all over a page to fill layouts with, so few and short that a huge page gives ordinary ones."""
+    texts = [block.text for block in page.blocks if 2 * block.link_chars < len(block.text)]
+    parts = [text[at : at + FILLER_CHARS].strip() for text in texts for at in range(0, len(text), FILLER_CHARS)]
+    return parts[:: len(parts) // FILLER_PARAGRAPHS + 1]

@@ -38,7 +38,7 @@ def paragraphs(seed):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, "<p>".join(paragraphs(n))) for n in range(40)]
-    return fit_extractor(label_by_layout(table(spark, [*rows, (None, None), (50, "")], SCHEMA)))
+    return fit_extractor(label_by_layout(table(spark, [*rows, (None, None), (50, ""), (51, A * 20_000)], SCHEMA)))
 
 
 @pytest.mark.parametrize(
