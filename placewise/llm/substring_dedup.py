@@ -1,6 +1,6 @@
 """Removing long passages that the corpus has already, by content-defined chunks.
 
-Chunks are grouped by digest, and the first occurrence of each, by id and then position, stays. Later ones that
+Chunks are grouped by digest, and the document with the smallest id keeps its own. In the others, repeated chunks that
 touch form a run. A passage seldom begins or ends on a cut, so both ends of a run are then pushed outward, word
 by word, as far as they agree with the text around the first occurrence.
 """
@@ -26,17 +26,20 @@ _SPANS = "array<struct<start: int, end: int>>"
 _SPANS_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def repeated_spans(docs: DataFrame, min_words: int = 50, chunker: Chunker = Chunker()) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_words: int = 50, within_documents: bool = False, chunker: Chunker = Chunker()
+) -> DataFrame:
     """`doc_id` and `spans` of the documents that repeat at least `min_words` words in a row of earlier text.
 
-    Earlier text is that of a smaller id, or further up in the same document. A span runs from character `start`,
-    counted from 0, up to `end`; it takes in the white space after the passage, or before it at the end of a text.
-    Null texts and rows without an id take no part, and a repeated row does not repeat itself.
+    Earlier text is that of a smaller id or, if `within_documents`, also what stands further up in the same text.
+    A span runs from character `start`, counted from 0, up to `end`; it takes in the white space after the passage,
+    or before it at the end of a text. Null texts and rows without an id take no part, and a repeated row does not
+    repeat itself.
     """
     if min_words <= chunker.reach:
         raise ValueError(f"With this chunker only passages of over {chunker.reach} words are sure to hold a chunk.")
     texts = identified_texts(docs)
-    ends = checkpoint(_run_ends(_later_chunks(texts, chunker), min_words - chunker.reach))
+    ends = checkpoint(_run_ends(_later_chunks(texts, within_documents, chunker), min_words - chunker.reach))
     involved = checkpoint(with_ids(texts, ends.selectExpr("explode(array(doc_id, owner)) AS doc_id")))
 
     sought = ends.groupBy("owner", "digest").agg(F.count("*").alias("uses"))
@@ -54,12 +57,14 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, chunker: Chunker = Chun
     return suspects.mapInArrow(locate, f"doc_id bigint, spans {_SPANS}").where("size(spans) > 0").distinct()
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50, chunker: Chunker = Chunker()) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 50, within_documents: bool = False, chunker: Chunker = Chunker()
+) -> DataFrame:
     """Every row of `docs`, its `text` without the `repeated_spans`, which are added as `removed_spans`.
 
     A text without repeats is unchanged, a null one too. One that is all repeats becomes empty.
     """
-    spans = repeated_spans(docs, min_words, chunker)
+    spans = repeated_spans(docs, min_words, within_documents, chunker)
     rows = lookup(docs.select("doc_id", whole_row(docs, ["removed_spans"])), spans, ["doc_id"], "left")
     rows = rows.selectExpr("row.*", f"coalesce(spans, CAST(array() AS {_SPANS})) AS removed_spans")
     starts, ends = "array_prepend(removed_spans.end, 0)", "array_append(removed_spans.start, length(text))"
@@ -67,8 +72,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, chunker: Chun
     return rows.withColumn("text", F.expr(f"if(size(removed_spans) = 0, text, {rest})"))
 
 
-def _later_chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:
-    """Every chunk but the first of its digest, with the `owner`: the document that holds that first one."""
+def _later_chunks(texts: DataFrame, within_documents: bool, chunker: Chunker) -> DataFrame:
+    """The chunks whose digest earlier text has, with the `owner`: the document that has it first."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -83,7 +88,7 @@ def _later_chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:
     chunks = chunked.selectExpr("doc_id", "inline(arrays_zip(start, end, digest, again))")
     firsts = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
     shared = salted_join(chunks, checkpoint(firsts.where("copies > 1")), ["digest"], counts="copies")
-    return shared.where("doc_id > owner OR again").select("doc_id", "start", "end", "digest", "owner")
+    return shared.where("doc_id > owner OR again" if within_documents else "doc_id > owner").drop("again", "copies")
 
 
 def _seen_before(digests: np.ndarray) -> np.ndarray:

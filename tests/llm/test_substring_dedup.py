@@ -41,12 +41,13 @@ def test_odd_rows(spark):
         (2, passage, ""),
         (3, "kept\n" + "\n\t".join(words(60, 1)), "kept"),
         (3, "kept\n" + "\n\t".join(words(60, 1)), "kept"),
-        (4, f"{own} and {own} again", f"{own} and again"),
+        (4, f"{own} and {own} again", f"{own} and {own} again"),
         (5, None, None),
         (6, "", ""),
         (7, long, long),
         (8, f"before {long} after", "before after"),
-        (9, "echo " * 500, "echo"),
+        (9, "echo " * 500, "echo " * 500),
+        (10, "echo " * 500, ""),
         (None, passage, passage),
     ]
 
@@ -57,6 +58,13 @@ def test_odd_rows(spark):
     assert keeps_clashing_columns(found)
 
 
+def test_repeats_within_a_document_are_removed_on_request(spark):
+    passage = prose(70, 2)
+    docs = documents(spark, [(1, f"{passage} and {passage} again"), (2, "echo " * 500)])
+    cleaned = remove_repeated_passages(docs, within_documents=True)
+    assert dict(cleaned.select("doc_id", "text").collect()) == {1: f"{passage} and again", 2: "echo"}
+
+
 def test_passages_too_short_for_the_chunks_are_refused(spark):
     with pytest.raises(ValueError, match="sure to hold"):
         remove_repeated_passages(documents(spark, []), min_words=20)
