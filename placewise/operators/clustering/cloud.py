@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -16,7 +16,7 @@ from placewise.plans.arrays import from_matrix, nearest_rows, to_matrix
 from placewise.plans.checkpoints import checkpoint
 from placewise.plans.parallel import once
 
-MAX_COHORTS = 2_000
+COHORTS_AT_ONCE = 100
 MAX_PARTIALS_COLLECTED = 10_000
 ANCHORS = 512
 ANCHOR_ROUNDS = 4
@@ -35,7 +35,7 @@ class Cloud:
 
     @classmethod
     def of(cls, points: DataFrame, dimensions: int, cohort: Column | int = 0) -> "Cloud":
-        """Prepare `points`, split into cohorts by an integer column if one is given."""
+        """Prepare `points`, split into cohorts by an integer column, such as the day, if one is given."""
         grouped = points.groupBy(F.lit(cohort).alias("cohort"), "vector")
         weight, identity = F.count("*").cast("double").alias("weight"), F.min(point_identity(points)).alias("identity")
         sites = checkpoint(grouped.agg(weight, identity).sortWithinPartitions("cohort"))
@@ -44,13 +44,25 @@ class Cloud:
             .groupBy("cohort")
             .agg(F.max("partition").alias("last_partition"), F.sum("weight").alias("n"))
             .orderBy("cohort")
-            .take(MAX_COHORTS + 1)
+            .collect()
         )
-        if len(summaries) > MAX_COHORTS:
-            raise ValueError(f"One fit holds models for at most {MAX_COHORTS} cohorts; fit them in batches.")
         partitions = max((row.last_partition + 1 for row in summaries), default=0)
         return cls(sites, dimensions, partitions, {row.cohort: int(row.n) for row in summaries})
 
+    @once
+    def batches(self) -> list["Cloud"]:
+        """The cloud in parts of so few cohorts that all their starts, anchors and cells fit in memory together."""
+        numbers = sorted(self.cohorts)
+        parts = (numbers[first : first + COHORTS_AT_ONCE] for first in range(0, len(numbers), COHORTS_AT_ONCE))
+        return [
+            replace(
+                self,
+                sites=self.sites.where(F.col("cohort").between(part[0], part[-1])),
+                cohorts={number: self.cohorts[number] for number in part},
+            )
+            for part in parts
+        ]
+
     def total(self, kernel: Kernel, models: Mapping[tuple, Any]) -> dict[tuple, np.ndarray]:
         """For each model, the sum of `kernel(model, vectors, weights)` over all sites of its cohort.
 

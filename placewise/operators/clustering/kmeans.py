@@ -127,18 +127,11 @@ def fit_kmeans(
     wanted = ks if isinstance(ks, Mapping) else dict.fromkeys(cloud.cohorts, ks)
     if starts < 1 or not all(1 <= k <= MAX_CLUSTERS for own in wanted.values() for k in own):
         raise ValueError(f"K-means needs at least one start and k from 1 to {MAX_CLUSTERS}.")
-    keys = [(cohort, k) for cohort, own in wanted.items() for k in own if k <= cloud.cohorts[cohort]]
-    if not keys:
-        return {}
-    anchors = cloud.anchors(max(ANCHORS, *(4 * k for _, k in keys)), seed)
-    seeds = _seeds(cloud, anchors, keys, starts, seed)
-
-    best: dict[tuple, Fit] = {}
-    for (cohort, k, _), fit in _iterate(cloud, seeds, tolerance, MAX_PASSES, anchors).items():
-        # The margin keeps rounding noise from deciding between equally good starts.
-        if (cohort, k) not in best or fit.inertia < best[cohort, k].inertia * (1 - 1e-9):
-            best[cohort, k] = fit
-    return _lloyd_pass(cloud, {key: fit.means for key, fit in best.items()})
+    fits = {}
+    for batch in cloud.batches():
+        if keys := [(cohort, k) for cohort, size in batch.cohorts.items() for k in wanted.get(cohort, ()) if k <= size]:
+            fits |= _best_fits(batch, keys, starts, seed, tolerance)
+    return fits
 
 
 def refit_from(points: DataFrame, start: Centres, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -174,21 +167,29 @@ def centre_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return total
 
 
+def _best_fits(cloud: Cloud, keys: Sequence[tuple], starts: int, seed: int, tolerance: float) -> dict[tuple, Fit]:
+    anchors = cloud.anchors(max(ANCHORS, *(4 * k for _, k in keys)), seed)
+    seeds = _seeds(cloud, anchors, keys, starts, seed)
+
+    best: dict[tuple, Fit] = {}
+    for (cohort, k, _), fit in _iterate(cloud, seeds, tolerance, anchors).items():
+        # The margin keeps rounding noise from deciding between equally good starts.
+        if (cohort, k) not in best or fit.inertia < best[cohort, k].inertia * (1 - 1e-9):
+            best[cohort, k] = fit
+    return _lloyd_pass(cloud, {key: fit.means for key, fit in best.items()})
+
+
 def _iterate(
-    cloud: Cloud,
-    moving: Mapping[tuple, np.ndarray],
-    tolerance: float,
-    max_passes: int,
-    anchors: Mapping[int, np.ndarray],
+    cloud: Cloud, moving: Mapping[tuple, np.ndarray], tolerance: float, anchors: Mapping[int, np.ndarray]
 ) -> dict[tuple, Fit]:
     """Lloyd's iterations on all points from each of the given centres, until each has settled."""
     fits: dict[tuple, Fit] = {}
-    for _ in range(max_passes):
+    for _ in range(MAX_PASSES):
         fits |= {key: fit.reseeded(anchors[key[0]]) for key, fit in _lloyd_pass(cloud, moving).items()}
         moving = {key: fits[key].means for key in moving if not fits[key].has_settled(tolerance)}
         if not moving:
             return fits
-    log.warning("%d k-means starts had not settled after %d passes", len(moving), max_passes)
+    log.warning("%d k-means starts had not settled after %d passes", len(moving), MAX_PASSES)
     return fits
 
 

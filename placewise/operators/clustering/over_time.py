@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.functions.vectors import nearest_centre
-from placewise.operators.clustering.cloud import MAX_COHORTS, Cloud
+from placewise.operators.clustering.cloud import Cloud
 from placewise.operators.clustering.density import fit_dbscan
 from placewise.operators.clustering.kmeans import fit_kmeans, in_ascending_order
 from placewise.operators.clustering.mixture import assign_memberships, fit_mixtures
@@ -138,9 +138,7 @@ def transitions(assigned: DataFrame, k: int) -> DataFrame:
     spark = assigned.sparkSession
     votes = assigned.groupBy("date", "location").agg(F.mode("cluster", deterministic=True).alias("cluster"))
     places = checkpoint(votes)
-    dates = [day for (day,) in places.select("date").distinct().orderBy("date").take(MAX_COHORTS + 1)]
-    if len(dates) > MAX_COHORTS:
-        raise ValueError(f"Clusters can be followed over at most {MAX_COHORTS} dates.")
+    dates = [day for (day,) in places.select("date").distinct().orderBy("date").collect()]
 
     history = Window.partitionBy("location").orderBy("date")
     steps = places.where(F.col("location").isNotNull()).select(

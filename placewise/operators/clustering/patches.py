@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.vectors import bounding_box, squared_distance, squared_distance_to_box
-from placewise.operators.clustering.cloud import MAX_COHORTS
 from placewise.operators.components import connected_components
 from placewise.plans.arrays import squared_distances, to_matrix
 from placewise.plans.checkpoints import checkpoint, measure
@@ -33,6 +32,7 @@ CURVE_LEVELS = 6
 STRETCH = 1024
 TILE_SIDE = 1024
 PAIRS_PER_TASK = 20_000_000
+MAX_SPARED_PATCHES = 2_000
 
 # Wider than any rounding error. Pairs this close to the radius are left to the exact test.
 MARGIN = 1e-6
@@ -166,7 +166,7 @@ def _in_cell_units(axis: int) -> str:
 def _largest_patches(patched: DataFrame) -> list[int]:
     """Each cohort's largest patch. Leaving one out costs time but changes no result."""
     sizes = patched.where("surely_core").groupBy("cohort", "patch").count()
-    return [patch for _, patch in sizes.groupBy("cohort").agg(F.max_by("patch", "count")).take(MAX_COHORTS)]
+    return [patch for _, patch in sizes.groupBy("cohort").agg(F.max_by("patch", "count")).take(MAX_SPARED_PATCHES)]
 
 
 def _curve_position(dimensions: int) -> dict[str, Column]:

@@ -30,6 +30,13 @@ def mean_silhouettes(cloud: Cloud, fits: Mapping[tuple, np.ndarray], seed: int =
 
     `fits` holds centres under keys that start with their cohort. All fits of a cohort share the same cells.
     """
+    scores = {}
+    for batch in cloud.batches():
+        scores |= _refined_scores(batch, {key: fit for key, fit in fits.items() if key[0] in batch.cohorts}, seed)
+    return {key: scores[key] for key in fits}
+
+
+def _refined_scores(cloud: Cloud, fits: Mapping[tuple, np.ndarray], seed: int) -> dict[tuple, float]:
     scores, pending, anchors = {}, defaultdict(list), ANCHORS
     for key in fits:
         pending[key[0]].append(key)
@@ -44,7 +51,7 @@ def mean_silhouettes(cloud: Cloud, fits: Mapping[tuple, np.ndarray], seed: int =
         anchors *= 4
     if pending:
         log.warning("Silhouettes of %d cohorts may be imprecise even with %d anchors", len(pending), MAX_ANCHORS)
-    return {key: scores[key] for key in fits}
+    return scores
 
 
 @dataclass(frozen=True)

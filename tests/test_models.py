@@ -72,7 +72,9 @@ def test_a_fit_that_runs_out_of_passes_says_so(spark, monkeypatch, caplog):
     assert "had not settled" in caplog.text
 
 
-def test_cohorts_are_fitted_separately(spark):
+@pytest.mark.parametrize("at_once", [100, 1])
+def test_cohorts_are_fitted_separately(spark, monkeypatch, at_once):
+    monkeypatch.setattr(cloud_module, "COHORTS_AT_ONCE", at_once)
     points = points_of(spark, [0, 2, 10, 100, 300, 302, 7], clusters=[1, 1, 1, 2, 2, 2, 3])
     fits = fit_kmeans(Cloud.of(points, 1, F.col("cluster")), [2])
     assert {key: sorted(fit.centres.ravel()) for key, fit in fits.items()} == {(1, 2): [1, 10], (2, 2): [100, 301]}
