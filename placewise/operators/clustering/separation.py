@@ -1,9 +1,10 @@
 """Mean silhouettes of k-means fits, with every point scored and at a cost linear in the points.
 
 A point is not compared with all others but with *cells*: the points that are nearest to one anchor and share a
-cluster in every fit. A cell's moments give the exact mean and variance of its squared distances from any point,
-and those give the mean distance to second order. The cells are made finer until that second-order term moves
-no score by more than `MAX_CORRECTION`, which serves as the estimate of the error. A cell of one site is exact.
+cluster in every fit. Those right at the anchor, which may be a crowd of near copies, form a cell apart. A cell's
+moments give the exact mean and variance of its squared distances from any point, and those give the mean distance
+to second order. The cells are made finer until that second-order term moves the points' scores by no more than
+`MAX_CORRECTION` on average, which serves as the estimate of the error. A cell of one site is exact.
 """
 
 import logging
@@ -16,7 +17,7 @@ import pyarrow as pa
 
 from placewise.operators.clustering.cloud import ANCHORS, Cloud, by_cohort
 from placewise.operators.clustering.kmeans import SEED, centre_distances
-from placewise.plans.arrays import from_matrix, nearest_rows, to_matrix
+from placewise.plans.arrays import from_matrix, nearest_rows, squared_distances, to_matrix
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +45,9 @@ def _refined_scores(cloud: Cloud, fits: Mapping[tuple, np.ndarray], seed: int) -
         centres = {cohort: [fits[key] for key in keys] for cohort, keys in pending.items()}
         cells = _summarize(cloud, cloud.anchors(anchors, seed), centres)
         for (cohort,), totals in cloud.total(_Cells.silhouette_totals, cells).items():
-            fine, coarse = totals.reshape(2, -1) / cloud.cohorts[cohort]
-            scores.update(zip(pending[cohort], fine.tolist()))
-            if np.abs(fine - coarse).max() <= MAX_CORRECTION:
+            means, corrections = totals.reshape(2, -1) / cloud.cohorts[cohort]
+            scores.update(zip(pending[cohort], means.tolist()))
+            if corrections.max() <= MAX_CORRECTION:
                 del pending[cohort]
         anchors *= 4
     if pending:
@@ -66,14 +67,15 @@ class _Cells:
     covariances: np.ndarray
 
     def silhouette_totals(self, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The sites' summed silhouettes under each fit, with the second-order term and then without."""
+        """The sites' summed silhouettes under each fit, and then how far the second-order term moved them."""
         ks = [len(centres) for centres in self.centres]
         shares = np.vstack([(labels == np.arange(k)[:, None]) * self.sizes for labels, k in zip(self.labels.T, ks)])
         blocks = np.array_split(vectors, -(-len(vectors) * len(self.sizes) // PAIRS_AT_ONCE))
         sums = np.concatenate([shares @ self._mean_distances(block) for block in blocks], axis=2)
         cuts = np.cumsum(ks)[:-1]
         per_fit = zip(np.split(sums, cuts, axis=1), np.split(shares.sum(axis=1), cuts), _labels(vectors, self.centres))
-        return np.array([_silhouettes(*fit) @ weights for fit in per_fit]).T.ravel()
+        fine, coarse = np.stack([_silhouettes(*fit) for fit in per_fit], axis=1)
+        return np.vstack([fine, np.abs(fine - coarse)]) @ weights
 
     def _mean_distances(self, vectors: np.ndarray) -> np.ndarray:
         """Two estimates, by cell and vector. A squared distance is linear in the quantities whose moments are held."""
@@ -99,11 +101,18 @@ def _labels(vectors: np.ndarray, fits: Sequence[np.ndarray]) -> list[np.ndarray]
     return [centre_distances(vectors, centres).argmin(axis=0) for centres in fits]
 
 
+def _squared_core_radii(anchors: np.ndarray) -> np.ndarray:
+    """An anchor's core reaches a tenth of the way to the next anchor."""
+    second = min(1, len(anchors) - 1)
+    blocks = squared_distances(anchors, anchors)
+    return np.concatenate([np.partition(block, second, axis=1)[:, second] for _, block in blocks]) / 100
+
+
 def _summarize(
     cloud: Cloud, anchors: Mapping[int, np.ndarray], centres: Mapping[int, Sequence[np.ndarray]]
 ) -> dict[tuple, _Cells]:
     """The cells of each cohort that has `centres`, from one pass."""
-    terms = cloud.dimensions + 2
+    terms, cores = cloud.dimensions + 2, {cohort: _squared_core_radii(anchors[cohort]) for cohort in centres}
     upper = np.triu_indices(terms)
     names = [f"moment_{i}_{j}" for i, j in zip(*upper)]
 
@@ -114,7 +123,8 @@ def _summarize(
                 nearest, _ = nearest_rows(vectors, anchors[cohort])
                 offsets = vectors - anchors[cohort][nearest]
                 values = [np.ones(len(sites)), *offsets.T, np.square(offsets).sum(axis=1)]
-                keys = np.column_stack([nearest, *_labels(vectors, centres[cohort])])
+                at_anchor = values[-1] < cores[cohort][nearest]
+                keys = np.column_stack([nearest, at_anchor, *_labels(vectors, centres[cohort])])
                 cells, cell_of = np.unique(keys, axis=0, return_inverse=True)
                 sums = [np.bincount(cell_of, weights * values[i] * values[j]) for i, j in zip(*upper)]
                 columns = [sites["cohort"][: len(cells)], from_matrix(cells), *sums]
@@ -129,6 +139,6 @@ def _summarize(
         sizes = products[:, 0, 0]
         means = products[:, 0, 1:] / sizes[:, None]
         covariances = products[:, 1:, 1:] / sizes[:, None, None] - means[:, :, None] * means[:, None]
-        own_anchors, labels = anchors[cohort][cells[:, 0]], cells[:, 1:]
+        own_anchors, labels = anchors[cohort][cells[:, 0]], cells[:, 2:]
         summaries[cohort,] = _Cells(centres[cohort], own_anchors, labels, sizes, means, covariances)
     return summaries
