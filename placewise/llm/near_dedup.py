@@ -44,8 +44,11 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
     circles = checkpoint(_circles(lookup(sets, twins, ["doc_id"], "left_anti"), minhash))
     involved = measure(circles.selectExpr("explode(array(pivot, doc_id)) AS doc_id").distinct())
-    signatures = lookup(signed.select("doc_id", "signature"), involved, ["doc_id"]).dropDuplicates(["doc_id"])
-    candidates = checkpoint(lookup(texts, involved, ["doc_id"]).join(signatures, "doc_id"))
+    fetched, signatures = (
+        lookup(table, involved, ["doc_id"]).dropDuplicates(["doc_id"])
+        for table in (texts, signed.select("doc_id", "signature"))
+    )
+    candidates = checkpoint(fetched.join(signatures, "doc_id"))
 
     pivot_links = checkpoint(_links(_seats_with_pivots(circles), candidates, minhash))
     components = connected_components(pivot_links)

@@ -38,11 +38,11 @@ def fit_toxicity(
     """
     deobfuscator = Deobfuscator.fit(docs)
     texts = identified_texts(docs)
-    verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-    chosen = sample_per_class(verdicts.join(texts, "doc_id", "left_semi"), "toxic", rows_per_class)
+    labelled = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
+    chosen = sample_per_class(labelled.join(texts, "doc_id", "left_semi"), "toxic", rows_per_class)
     so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(F.hash("doc_id"), "doc_id"))
     sample = lookup(texts, chosen, ["doc_id"]).where(F.octet_length("text") <= chars_per_class)
-    sample = sample.withColumn("so_far", so_far).where(F.col("so_far") <= chars_per_class)
+    sample = sample.distinct().withColumn("so_far", so_far).where(F.col("so_far") <= chars_per_class)
 
     restored = restore_texts(sample, deobfuscator).select("doc_id", "toxic", "class_rows", "restored")
     rows = sorted(restored.collect())
