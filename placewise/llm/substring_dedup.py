@@ -43,7 +43,7 @@ def repeated_spans(
     involved = checkpoint(with_ids(texts, ends.selectExpr("explode(array(doc_id, owner)) AS doc_id")))
 
     sought = ends.groupBy("owner", "digest").agg(F.count("*").alias("uses"))
-    contexts = checkpoint(_contexts(sought, involved, chunker))
+    contexts = checkpoint(_contexts(sought, with_ids(involved, ends.selectExpr("owner AS doc_id")), chunker))
     guided = salted_join(ends, contexts, ["digest"], counts="uses")
     guides = F.collect_list(F.expr("struct(start, end, is_head, if(is_head, before, after) AS context)"))
 
@@ -53,7 +53,7 @@ def repeated_spans(
             spans = pa.array([_spans(text, guides, min_words) for text, guides in rows], _SPANS_ARROW)
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
 
-    suspects = involved.join(guided.groupBy("doc_id").agg(guides.alias("guides")), "doc_id")
+    suspects = with_ids(involved, ends).join(guided.groupBy("doc_id").agg(guides.alias("guides")), "doc_id")
     return suspects.mapInArrow(locate, f"doc_id bigint, spans {_SPANS}").where("size(spans) > 0").distinct()
 
 
