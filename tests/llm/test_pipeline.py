@@ -3,6 +3,8 @@ from itertools import pairwise
 import pytest
 
 import corpus_pipeline
+from placewise.operators import components
+from placewise.plans import joins
 from tests.llm.building import keeps_clashing_columns, prose, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -40,5 +42,19 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert keeps_clashing_columns(stages[3])
 
 
+def test_a_third_each_of_copies_near_copies_and_quotations_on_the_plans_for_large_data(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 20)
+    copied, original, passage = prose(100, 500), prose(200, 501), prose(60, 502)
+    texts = [copied] * 100 + [f"{original} {n}" for n in range(100)] + [f"{prose(80, n)} {passage}" for n in range(100)]
+
+    *_, cleaned, packed = run(spark, tmp_path, enumerate(texts), [(0, 0)])
+
+    expected = {99: copied, 100: texts[100], 200: texts[200]} | {200 + n: prose(80, n) for n in range(1, 100)}
+    assert sorted(row[:2] for row in cleaned) == sorted(expected.items())
+    assert sorted(row.doc_id for row in packed) == sorted(expected)
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert run(spark, tmp_path, [], []) == [[]] * 5

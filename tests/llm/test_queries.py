@@ -58,8 +58,10 @@ def test_held_out_languages(spark, sample_data):
 
 
 def test_held_out_toxicity(spark, sample_data):
-    toxic = column(sample_data, "labels", "toxic")
-    rows = [row for row in queries.toxicity_scores(spark, sample_data).collect() if row.doc_id in toxic]
+    # The usual sample holds out only six toxic documents, too few to measure a rate; this one holds out 97.
+    larger = str(Path(sample_data).with_name("sf0.1"))
+    toxic = column(larger, "labels", "toxic")
+    rows = [row for row in queries.toxicity_scores(spark, larger).collect() if row.doc_id in toxic]
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     for label, least in ((0, 0.97), (1, 0.85)):
         assert np.mean([row.predicted == label for row in rows if row.held_out and toxic[row.doc_id] == label]) > least
