@@ -144,12 +144,14 @@ def test_a_revision_midway_between_centres_takes_the_lower_group(spark, tmp_path
     assert_same_rows(found, [(1, "E", 3, 1), (2, "E", 5, 1), (3, "E", None, None)])
 
 
-def test_requested_histograms_bin_scaled_values_and_describe_raw_ones(spark, tmp_path):
+def test_distribution_requests_bin_scaled_values_and_describe_raw_ones(spark, tmp_path):
     panel = [cases("A", SUNDAY, 2, population=2e6), cases("B", SUNDAY, 52), cases("World", SUNDAY, 102, continent=None)]
     wishes = [("total_cases", day(SUNDAY)), ("total_cases", day(LATER))]
     wishes += [("Total_cases", day(SUNDAY)), ("total_cases", None)]
     asked = [request(n, "distribution", measure_name=name, anchor_date=date) for n, (name, date) in enumerate(wishes)]
-    found = statistics.requested_histograms(spark, data_folder(tmp_path, panel=panel, view_requests=asked + asked[:1]))
+    folder = data_folder(tmp_path, panel=panel, view_requests=asked + asked[:1])
     counts = [int(number in (1, 26, 50)) for number in range(1, 51)]
     unanswered = [(n, status, 0, *[None] * 8, []) for n, status in ((1, "empty"), (2, "invalid"), (3, "invalid"))]
-    assert_same_rows(found, [(0, "ok", 3, 52, 52, 2, 102, 50, 100 / 3, 1, 102, counts), *unanswered])
+    expected = [(0, "ok", 3, 52, 52, 2, 102, 50, 100 / 3, 1, 102, counts), *unanswered]
+    assert_same_rows(statistics.requested_histograms(spark, folder), expected)
+    assert_same_rows(streams.stream_distribution_requests(spark, folder), [row[:-3] for row in expected])
