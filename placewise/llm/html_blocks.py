@@ -37,6 +37,7 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 # Elements, and words in class names, ids and roles, that usually mark the furniture around an article.
+# Like all such words they are written without a final s.
 FURNITURE = frozenset(
     """ad advert advertisement advertising alert aside banner breadcrumb button colophon comment complementary consent
     contentinfo cookie copyright crumb dialog disclaimer discussion feedback foot footer form gdpr legal login logo
@@ -77,6 +78,7 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     prose_chars: int = 0
+    has_headline: bool = False
     captioned_as_furniture: bool = False
     in_furniture: bool = False
     in_article: bool = False
@@ -127,6 +129,7 @@ class Page:
         for element in reversed(self.elements[1:]):
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
+            element.parent.has_headline |= element.has_headline or element.tag == "h1"
 
     def features(self) -> list[list[int]]:
         """For each block, the buckets of its features: its ancestors, its text, and its place in the page."""
@@ -167,8 +170,10 @@ class Page:
             element.in_article = parent.in_article or not _ARTICLE.isdisjoint(labels)
             is_site_header = not (element.in_article or _SITE_HEADER.isdisjoint(labels))
             is_furniture = is_site_header or element.captioned_as_furniture or not FURNITURE.isdisjoint(labels)
-            # A wrapper around the whole page is no furniture, whatever it is called.
-            element.in_furniture = parent.in_furniture or is_furniture and element.chars < root.chars
+            # What wraps the whole page, or the headline and most of the text, is no furniture whatever it is called.
+            holds_article = element.has_headline and 2 * (element.chars - element.link_chars) > root.chars
+            is_wrapper = element.chars == root.chars or holds_article and not is_site_header
+            element.in_furniture = parent.in_furniture or is_furniture and not is_wrapper
             element.in_landmark = parent.in_landmark or element.tag in ("article", "main")
             own = _buckets([f"in {element.tag}", *(f"named {name}" for name in element.names)])
             element.inherited = list(dict.fromkeys(own + parent.inherited))[:INHERITED_FEATURES]

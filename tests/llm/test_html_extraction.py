@@ -19,7 +19,7 @@ PAGES = [
     <main><article><header><h1>Big news</h1></header><p>{A}<div class="ad ad--inline">{C}</div><h2>More</h2><p>{B}</p>
     </article><section id=comments><h3>2 comments</h3><article><p>{C}</article><article><p>{D}</article></section>
     </main><aside><p>{D}</aside><footer>All rights reserved.</footer>""",
-    f"""<div id=top><div class=logo>The Daily</div><div class=menu>{MENU}</div></div><div class=wrapper>
+    f"""<div id=top><div class=logo>The Daily</div><div class=menu>{MENU}</div></div><div class=with-sidebar>
     <div class=post><h1>Big news</h1><p>{A}</p><h2>More</h2><p>{B}</p></div><div class=sidebar><p>{C}</p></div>
     <div class=comments><div class=comment><p>{D} {C} {D}</p></div></div></div><div id=footer><p>{C}</p></div>""",
     f"""<table><tr><td>{MENU}<td><h1>Big news</h1><p>{A}<h2>More</h2><p>{B}</table>
