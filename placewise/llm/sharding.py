@@ -27,8 +27,8 @@ def assign_shards(
     runs; `slot` counts from 0 in each. A value that many rows share simply spans several shards. Repeated
     rows take neighbouring places. With fewer rows than shards, some shards stay empty.
     """
-    if not (1 <= len(dimensions) <= MAX_DIMENSIONS and 1 <= bits <= MAX_BITS and shards >= 1):
-        raise ValueError(f"Give 1 to {MAX_DIMENSIONS} dimensions, 1 to {MAX_BITS} bits and at least one shard.")
+    if not (1 <= len(dimensions) <= MAX_DIMENSIONS and 1 <= bits <= MAX_BITS and shards >= 1 and ties):
+        raise ValueError(f"Give 1 to {MAX_DIMENSIONS} dimensions, 1 to {MAX_BITS} bits, a shard and a column for ties.")
     tie_columns = [F.col(name).alias(f"tie_{i}") for i, name in enumerate(ties)]
     tie_names = [f"tie_{i}" for i in range(len(ties))]
     cells = [_cell(F.col(name), _cell_floors(rows, name, ties[-1], bits), bits) for name in dimensions]

@@ -5,11 +5,14 @@ split AS (
                translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
            ) AS words
     FROM documents),
+words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split),
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM split
-    WHERE len(words) > 0),
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+               AS shingle
+    FROM words
+    QUALIFY place <= greatest(n_words - 4, 1)),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 common AS (
     SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS shared
