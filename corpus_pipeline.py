@@ -7,7 +7,7 @@ and what is left is packed. Each stage works on all that the one before it kept.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.llm.corpus import whole_row
+from placewise.llm.corpus import use_small_arrow_batches, whole_row
 from placewise.llm.exact_dedup import drop_exact_duplicates
 from placewise.llm.near_dedup import drop_near_duplicates
 from placewise.llm.queries import packing_manifest
@@ -19,6 +19,7 @@ from placewise.sources.datasets import read_table
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted to the folder's `labels` scores 0.5 or more. Without toxic labels, all rows stay."""
+    use_small_arrow_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -29,6 +30,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once. Rows without words or without an id stay."""
+    use_small_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -37,6 +39,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A row that loses no passage stays as it is, also if its text is null or empty.
     """
+    use_small_arrow_batches(spark)
     cleaned = remove_repeated_passages(docs.select("doc_id", "text", whole_row(docs)))
     was_cut = F.size("removed_spans") > 0
     row = F.col("row").withField("text", F.col("text"))
@@ -47,6 +50,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a sequence of 4,096 tokens. A null or empty text is its end token alone."""
+    use_small_arrow_batches(spark)
     return packing_manifest(docs)
 
 

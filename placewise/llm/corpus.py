@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.plans.checkpoints import measure
@@ -14,6 +14,17 @@ from placewise.plans.joins import lookup
 # A task's working arrays are a few dozen times the text that it handles at once.
 BATCH_BYTES = 2**20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Make the session hand texts to Python a few megabytes at a time, unless it was told otherwise.
+
+    At Spark's default of 64 MB, the copies of one batch take several times that outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 * BATCH_BYTES)
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """`doc_id` and `text` of every row, a null text as the empty one."""

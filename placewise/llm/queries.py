@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.llm.corpus import in_fold
+from placewise.llm.corpus import in_fold, use_small_arrow_batches
 from placewise.llm.exact_dedup import exact_duplicates
 from placewise.llm.html_extraction import extract_main_text, fit_extractor, label_by_layout
 from placewise.llm.language import fit_languages, identify_languages
@@ -100,4 +100,5 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table whose texts take so much work that even one small file should be shared among all cores."""
+    use_small_arrow_batches(spark)
     return spread_rows(read_table(spark, data_dir, name))
