@@ -27,11 +27,16 @@ def lookup(
         raise ValueError(f"A lookup keeps or drops rows of its left side; it cannot be a {how} join.")
     if isinstance(dimension, DataFrame):
         dimension = measure(dimension)
-    if dimension.size_in_bytes <= BROADCAST_BYTES:
+    if can_broadcast(dimension):
         return facts.join(F.broadcast(dimension.frame), list(keys), how)
     return salted_join(facts, dimension.frame, keys, how)
 
 
+def can_broadcast(table: Measured) -> bool:
+    """Whether a table is small enough for every executor to hold it."""
+    return table.size_in_bytes <= BROADCAST_BYTES
+
+
 def bounded(dimension: DataFrame, max_rows: int, row_bytes: int = SHORT_ROW_BYTES) -> DataFrame | Measured:
     """A dimension whose size the caller can prove. If that is small enough, `lookup` need not measure it."""
     size = max_rows * row_bytes
