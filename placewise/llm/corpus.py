@@ -1,4 +1,4 @@
-"""Steps that the corpus operators share: picking rows by id, sampling for a fit, batching texts."""
+"""Steps that the corpus operators share: reading ids and texts, sampling for a fit, batching texts."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.plans.checkpoints import measure
 from placewise.plans.joins import lookup
 
 # A task's working arrays are a few dozen times the text that it handles at once.
@@ -36,25 +35,6 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).where("doc_id IS NOT NULL")
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is among those of `ids`."""
-    return lookup(docs, ids.select("doc_id").distinct(), ["doc_id"], "left_semi")
-
-
-def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """`docs` without the rows that a deduplication dropped, and with a repeated row only once.
-
-    `decisions` has `doc_id` and `kept` for each row of `docs` that has an id. Rows without an id stay.
-    """
-    per_id = decisions.groupBy("doc_id").agg(F.count_if("kept").alias("kept_rows"))
-    exceptions = measure(per_id.where("kept_rows != 1"), repeated=F.count_if(F.col("kept_rows") > 1))
-    rows = lookup(docs.select("doc_id", whole_row(docs)), exceptions, ["doc_id"], "left")
-    kept = rows.where("kept_rows IS NULL")
-    if exceptions.figures.repeated:
-        kept = kept.union(rows.where("kept_rows > 1").dropDuplicates(["doc_id"]))
-    return kept.select("row.*")
-
-
 def whole_row(frame: DataFrame, without: Sequence[str] = ()) -> Column:
     """The caller's columns as one struct `row`, where no working column of an operator can clash with them."""
     names = frame.drop(*without).columns

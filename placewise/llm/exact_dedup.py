@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.llm.corpus import identified_texts, kept_rows, with_ids
+from placewise.llm.corpus import identified_texts
 from placewise.llm.fuse_filter import FuseFilter
+from placewise.llm.id_sets import IdSet, kept_rows
 from placewise.plans.checkpoints import Measured, checkpoint, measure
 from placewise.plans.joins import lookup, salted_join
 from placewise.plans.parallel import cores
@@ -81,11 +82,11 @@ def deduplicate_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> D
 
     suspect_keys, rivals = keys.frame.where("count > 1").select("key"), []
     for snapshot in snapshots:
-        hits = measure(snapshot.buckets.join(snapshot.screen(keys), "key", "left_semi"))
-        suspect_keys = suspect_keys.union(hits.frame.select("key"))
-        stored = lookup(identified_texts(snapshot.documents), hits, ["doc_id"], "left_semi")
+        hits = checkpoint(snapshot.buckets.join(snapshot.screen(keys), "key", "left_semi"))
+        suspect_keys = suspect_keys.union(hits.select("key"))
+        stored = IdSet(hits).keep(identified_texts(snapshot.documents))
         rivals.append(stored.withColumnRenamed("doc_id", "stored_id"))
-    suspects = checkpoint(with_ids(texts, lookup(keyed, suspect_keys, ["key"], "left_semi")))
+    suspects = checkpoint(IdSet(lookup(keyed, suspect_keys, ["key"], "left_semi")).keep(texts))
 
     return lookup(digests, _copies(suspects, rivals), ["doc_id"], "left").selectExpr(
         "doc_id", "coalesce(keep_id, doc_id) AS keep_id", "keep_id IS NULL AS kept", "text_sha256"

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from placewise.llm.corpus import identified_texts, kept_rows, text_batches, utf8, with_ids
+from placewise.llm.corpus import identified_texts, text_batches, utf8
+from placewise.llm.id_sets import IdSet, kept_rows
 from placewise.llm.minhash import HASH_BYTES, MinHash
 from placewise.operators.components import connected_components
 from placewise.plans.checkpoints import Measured, checkpoint, measure
@@ -42,11 +43,10 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     twins = lookup(sets.select("doc_id", "set_digest"), shared_sets.where("twin < last"), ["set_digest"])
     twins = measure(twins.where("doc_id != twin").select("doc_id", "twin").distinct())
 
-    circles = checkpoint(_circles(lookup(sets, twins, ["doc_id"], "left_anti"), minhash))
-    involved = measure(circles.selectExpr("explode(array(pivot, doc_id)) AS doc_id").distinct())
+    circles = checkpoint(_circles(IdSet(twins.frame).drop(sets), minhash))
+    involved = IdSet(circles.selectExpr("explode(array(pivot, doc_id)) AS doc_id"))
     fetched, signatures = (
-        lookup(table, involved, ["doc_id"]).dropDuplicates(["doc_id"])
-        for table in (texts, signed.select("doc_id", "signature"))
+        involved.keep(table).dropDuplicates(["doc_id"]) for table in (texts, signed.select("doc_id", "signature"))
     )
     candidates = checkpoint(fetched.join(signatures, "doc_id"))
 
@@ -124,7 +124,7 @@ def _seats_across_components(members: DataFrame, candidates: DataFrame, minhash:
     split = _split_circles(members)
     if split.figures.crowded:
         crowds = lookup(members, split, ["pivot"]).where("stray_chunks > 1")
-        loners = _loners(with_ids(candidates, crowds), minhash).withColumn("loner", F.lit(True))
+        loners = _loners(IdSet(crowds).keep(candidates), minhash).withColumn("loner", F.lit(True))
         marked = lookup(lookup(members, split, ["pivot"]), loners, ["doc_id"], "left")
         members = checkpoint(marked.where("stray_chunks = 1 OR loner IS NULL").select(*members.columns))
         split = _split_circles(members)

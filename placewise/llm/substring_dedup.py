@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.llm.chunking import Chunker
-from placewise.llm.corpus import identified_texts, text_batches, utf8, whole_row, with_ids
+from placewise.llm.corpus import identified_texts, text_batches, utf8, whole_row
+from placewise.llm.id_sets import IdSet, annotate
 from placewise.plans.checkpoints import checkpoint
-from placewise.plans.joins import lookup, salted_join
+from placewise.plans.joins import salted_join
 
 _WORD = re.compile(r"\S+", re.ASCII)
 _SPANS = "array<struct<start: int, end: int>>"
@@ -40,10 +41,10 @@ def repeated_spans(
         raise ValueError(f"With this chunker only passages of over {chunker.reach} words are sure to hold a chunk.")
     texts = identified_texts(docs)
     ends = checkpoint(_run_ends(_later_chunks(texts, within_documents, chunker), min_words - chunker.reach))
-    involved = checkpoint(with_ids(texts, ends.selectExpr("explode(array(doc_id, owner)) AS doc_id")))
+    involved = checkpoint(IdSet(ends.selectExpr("explode(array(doc_id, owner)) AS doc_id")).keep(texts))
 
     sought = ends.groupBy("owner", "digest").agg(F.count("*").alias("uses"))
-    contexts = checkpoint(_contexts(sought, with_ids(involved, ends.selectExpr("owner AS doc_id")), chunker))
+    contexts = checkpoint(_contexts(sought, IdSet(ends.selectExpr("owner AS doc_id")).keep(involved), chunker))
     guided = salted_join(ends, contexts, ["digest"], counts="uses")
     guides = F.collect_list(F.expr("struct(start, end, is_head, if(is_head, before, after) AS context)"))
 
@@ -53,7 +54,7 @@ def repeated_spans(
             spans = pa.array([_spans(text, guides, min_words) for text, guides in rows], _SPANS_ARROW)
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
 
-    suspects = with_ids(involved, ends).join(guided.groupBy("doc_id").agg(guides.alias("guides")), "doc_id")
+    suspects = IdSet(ends).keep(involved).join(guided.groupBy("doc_id").agg(guides.alias("guides")), "doc_id")
     return suspects.mapInArrow(locate, f"doc_id bigint, spans {_SPANS}").where("size(spans) > 0").distinct()
 
 
@@ -65,7 +66,7 @@ def remove_repeated_passages(
     A text without repeats is unchanged, a null one too. One that is all repeats becomes empty.
     """
     spans = repeated_spans(docs, min_words, within_documents, chunker)
-    rows = lookup(docs.select("doc_id", whole_row(docs, ["removed_spans"])), spans, ["doc_id"], "left")
+    rows = annotate(docs.select("doc_id", whole_row(docs, ["removed_spans"])), spans)
     rows = rows.selectExpr("row.*", f"coalesce(spans, CAST(array() AS {_SPANS})) AS removed_spans")
     starts, ends = "array_prepend(removed_spans.end, 0)", "array_append(removed_spans.start, length(text))"
     rest = f"array_join(zip_with({starts}, {ends}, (a, b) -> substring(text, a + 1, b - a)), '')"
