@@ -8,8 +8,8 @@ every candidate pair lies in some circle.
 2. Each circle is compared with its pivot. That joins up most of any large group at linear cost.
 3. In each circle, only pairs that are still in different components are compared.
 
-Comparisons run in tiles of bounded size. A candidate pair first meets the sequential Bayesian test on its
-signatures, and a survivor is confirmed on its full shingle sets.
+Comparisons run in tiles that are sized by their documents and by their bytes. A candidate pair first meets the
+sequential Bayesian test on its signatures, and a survivor is confirmed on its full shingle sets.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,9 @@ from placewise.operators.components import connected_components
 from placewise.plans.checkpoints import Measured, checkpoint, measure
 from placewise.plans.joins import lookup, salted_join
 
+# A side of a tile has room for this much weight. A document weighs 1, and 1 more for every `WEIGHT_BYTES` of text.
 TILE_SIDE = 256
+WEIGHT_BYTES = 2**14
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -43,7 +45,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     twins = lookup(sets.select("doc_id", "set_digest"), shared_sets.where("twin < last"), ["set_digest"])
     twins = measure(twins.where("doc_id != twin").select("doc_id", "twin").distinct())
 
-    circles = checkpoint(_circles(IdSet(twins.frame).drop(sets), minhash))
+    weights = sets.groupBy("doc_id").agg(F.max("weight").alias("weight"))
+    circles = checkpoint(_circles(IdSet(twins.frame).drop(sets), minhash).join(weights, "doc_id"))
     involved = IdSet(circles.selectExpr("explode(array(pivot, doc_id)) AS doc_id"))
     fetched, signatures = (
         involved.keep(table).dropDuplicates(["doc_id"]) for table in (texts, signed.select("doc_id", "signature"))
@@ -70,17 +73,21 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _signatures(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            sets = [minhash.shingles(text) for text in utf8(batch["text"])]
+            whole_texts = utf8(batch["text"])
+            sets = [minhash.shingles(text) for text in whole_texts]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(shingles) for shingles in sets],
                     "set_digest": [xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                     "signature": [minhash.signature(shingles) for shingles in sets],
+                    "bytes": [len(text) for text in whole_texts],
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_digest binary, signature binary")
+    schema = "doc_id bigint, n_shingles bigint, set_digest binary, signature binary, bytes bigint"
+    weight = F.expr(f"least(1 + bytes DIV {WEIGHT_BYTES}, {TILE_SIDE})")
+    return texts.mapInArrow(sign, schema).withColumn("weight", weight).drop("bytes")
 
 
 def _circles(signed: DataFrame, minhash: MinHash) -> DataFrame:
@@ -103,13 +110,13 @@ def _in_components(rows: DataFrame, node: str, components: Measured) -> DataFram
     return joined.withColumn("component", F.coalesce("component", node))
 
 
-def _chunks(documents: Column) -> Column:
-    return F.ceil(documents / TILE_SIDE)
+def _chunks(weight: Column) -> Column:
+    return F.ceil(weight / TILE_SIDE)
 
 
 def _seats_with_pivots(circles: DataFrame) -> DataFrame:
     """Tiles that put a pivot opposite a chunk of its circle."""
-    sizes = measure(circles.groupBy("pivot").agg(_chunks(F.count("*")).alias("chunks")))
+    sizes = measure(circles.groupBy("pivot").agg(_chunks(F.sum("weight")).alias("chunks")))
     members = lookup(circles, sizes, ["pivot"]).selectExpr("pivot", "pmod(xxhash64(doc_id), chunks) AS low", "doc_id")
     pivots = sizes.frame.selectExpr("pivot", "explode(sequence(0L, chunks - 1)) AS low", "pivot AS doc_id")
     return members.union(pivots).selectExpr("*", "-1L AS high", "doc_id AS component", "doc_id != pivot AS opposite")
@@ -140,7 +147,7 @@ def _seats_across_components(members: DataFrame, candidates: DataFrame, minhash:
 
 def _split_circles(members: DataFrame) -> Measured:
     """The circles that span several components, with the `main` one and the chunks in and outside it."""
-    components = members.groupBy("pivot", "component").agg(F.count("*").alias("size"))
+    components = members.groupBy("pivot", "component").agg(F.sum("weight").alias("size"))
     largest = F.max(F.struct("size", "component"))
     circles = components.groupBy("pivot").agg(largest.alias("top"), F.sum("size").alias("all"))
     split = circles.where("all > top.size").select(

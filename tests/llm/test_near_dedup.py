@@ -70,6 +70,22 @@ def test_a_large_group_costs_linear_work_even_if_its_first_member_is_untypical(s
     assert sum(seats) < 25 * len(rows)
 
 
+def test_near_copies_of_a_long_document_are_spread_over_tiles_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "WEIGHT_BYTES", 100)
+    sizes, links = [], near_dedup._links
+
+    def counted(tiles, *others):
+        sizes.extend(row["count"] for row in tiles.groupBy("pivot", "low", "high").count().collect())
+        return links(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    base = words(1_000, 7)
+    rows = list(enumerate(edited(base, 1 + n % 40, n) for n in range(100)))
+
+    assert sorted(near_duplicates(documents(spark, rows)).collect()) == brute_force(rows)
+    assert max(sizes) < 20
+
+
 def signature_pairs(minhash, shared, own, count):
     draw = np.random.default_rng(0)
     sets = (draw.integers(2**63, size=shared + 2 * own).astype(np.uint64) for _ in range(count))
