@@ -75,6 +75,7 @@ class BlockIndex:
         self.lows, self.highs = to_matrix(blocks["lows"]), to_matrix(blocks["highs"])
         self.ids = [ids.values.to_numpy() for ids in blocks["ids"]]
         self.forward = [flat.values.to_numpy().reshape(-1, self.lows.shape[1]) for flat in blocks["forward"]]
+        self.peak = max(float(self.highs.max()), -float(self.lows.min()))
         self.blocks_scored = 0
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
@@ -83,7 +84,10 @@ class BlockIndex:
         Queries go down their block orders in waves of doubling depth, so that one matrix product serves all that
         want the same block.
         """
-        bounds = np.maximum(queries, 0) @ self.highs.T + np.minimum(queries, 0) @ self.lows.T
+        # Doubles multiply many times faster than integers, and hold every integer below 2**53 exactly.
+        if np.abs(queries, dtype=float).sum(axis=1).max() * self.peak < 2**53:
+            queries = queries.astype(float)
+        bounds = (np.maximum(queries, 0) @ self.highs.T + np.minimum(queries, 0) @ self.lows.T).astype(np.int64)
         turns = np.argsort(np.argsort(-bounds, axis=1), axis=1)
         waves = np.log2(turns.T + 1).astype(np.int8)
         ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
@@ -94,7 +98,7 @@ class BlockIndex:
             for block in np.flatnonzero(due.any(axis=1)):
                 rows = np.flatnonzero(due[block] & (bounds[:, block] >= scores[:, -1]))
                 self.blocks_scored += len(rows)
-                found = queries[rows] @ self.forward[block].T
+                found = (queries[rows] @ self.forward[block].T.astype(queries.dtype)).astype(np.int64)
                 found[query_ids[rows, None] == self.ids[block]] = _NO_SCORE
                 gains = found.max(axis=1) >= scores[rows, -1]
                 rows, found = rows[gains], found[gains]

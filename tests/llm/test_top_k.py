@@ -36,6 +36,12 @@ def test_fewer_candidates_than_k_are_all_returned(spark):
     assert sorted(search.top_k(rows, rows).collect()) == [(0, 1, 1, -65_536), (1, 1, 0, -65_536)]
 
 
+def test_scores_that_doubles_would_round_stay_exact(spark):
+    vectors = {n: [(2**30 + 1) / 256, (n + 1) / 256] for n in range(8)}
+    rows = table(spark, vectors.items(), SCHEMA)
+    assert sorted(search.top_k(rows, rows).collect()) == brute_force(vectors, vectors, 5)
+
+
 def test_scores_beyond_64_bits_are_refused(spark):
     rows = table(spark, [(0, [1e9]), (1, [1e9])], SCHEMA)
     with pytest.raises(ValueError, match="overflow"):
