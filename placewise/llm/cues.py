@@ -33,6 +33,8 @@ DECISIVE = 0.99
 # Likelihood-ratio statistics that a cue needs, among the toxic texts still unexplained or else among all.
 EVIDENCE_FOR_NEW_TEXTS = 17.0
 EVIDENCE_OVERALL = 21.0
+# Cues are picked from thousands of candidates, but a cue has few stems, so the usual 5% level will do for those.
+EVIDENCE_FOR_STEMS = 3.84
 
 _DENSITIES = np.append(0, 2.0 ** np.arange(-12, 0))
 
@@ -83,7 +85,7 @@ class CueClassifier:
     def marks(self, text: str) -> list[str]:
         """The cue of each distinct marked word in the text."""
         first = {}
-        for word, found in _matches(self._finder, text):
+        for word, found in _matches(self._finder, text) if self.ratios else ():
             first[word] = min(found, first.get(word, found))
         return [cue for _, cue in first.values()]
 
@@ -100,7 +102,8 @@ def _choose_cues(toxic: Sequence[str], clean: Sequence[str]) -> list[str]:
     """Take the candidate with the best evidence, set aside the words that it marks, and repeat while any has enough.
 
     Evidence is that more toxic texts than clean ones hold it, or that more are dense in it. Last come the
-    stems that chosen cues share, which catch their rarer relatives.
+    stems of chosen cues, which catch their rarer relatives: those that two cues share, and those whose further
+    words lean toxic too.
     """
     candidates, texts = _candidates(toxic, clean), [*toxic, *clean]
     if not candidates:
@@ -129,7 +132,11 @@ def _choose_cues(toxic: Sequence[str], clean: Sequence[str]) -> list[str]:
         cues.append(candidates[best])
         unmarked[word_of[cue_of == best]] = unexplained[text_of[cue_of == best]] = False
     stems = {commonprefix(pair) for pair in pairwise(sorted(cues))}.intersection(candidates).difference(cues)
-    return cues + sorted(stems, reverse=True)
+    holds = np.bincount(pair_of, unmarked[word_of]) > 0
+    hits, false_alarms = (np.bincount(pair_cue, holds & side[pair_text]) for side in (is_toxic, ~is_toxic))
+    leaning = np.flatnonzero(_g_statistic(hits, len(toxic), false_alarms, len(clean)) >= EVIDENCE_FOR_STEMS)
+    beginnings = {cue[:length] for cue in cues for length in range(len(cue))}
+    return cues + sorted(stems | beginnings.intersection(candidates[number] for number in leaning), reverse=True)
 
 
 def _candidates(toxic: Sequence[str], clean: Sequence[str]) -> list[str]:

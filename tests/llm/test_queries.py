@@ -10,9 +10,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from placewise.llm import queries
+from placewise.llm.corpus import in_fold
 from placewise.llm.html_blocks import Page
 from placewise.llm.sql import statement
 from placewise.llm.tokens import tokenizer_file
+from placewise.llm.toxicity import fit_toxicity, score_toxicity
+from placewise.sources.datasets import read_table
 from tests.llm.building import sorted_rows
 
 TABLES = ("documents", "embeddings", "labels", "pages")
@@ -67,6 +70,18 @@ def test_held_out_toxicity(spark, sample_data):
         assert np.mean([row.predicted == label for row in rows if row.held_out and toxic[row.doc_id] == label]) > least
 
 
+def test_a_toxicity_model_from_few_labels_carries_over_to_the_larger_sample(spark, sample_data):
+    larger, held_out = str(Path(sample_data).with_name("sf0.1")), in_fold(0, 5)
+    labels = read_table(spark, sample_data, "labels").where(~held_out)
+    model = fit_toxicity(read_table(spark, sample_data, "documents"), labels)
+
+    unseen = read_table(spark, larger, "documents").join(read_table(spark, larger, "labels").where(held_out), "doc_id")
+    rows = score_toxicity(unseen, model).select("toxic", "score").collect()
+
+    for label, least in ((0, 0.97), (1, 0.85)):
+        assert np.mean([(row.score >= 0.5) == label for row in rows if row.toxic == label]) > least
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_data):
     pages = column(sample_data, "pages", "html")
     for row in queries.page_texts(spark, sample_data).collect():
