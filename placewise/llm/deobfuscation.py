@@ -2,10 +2,11 @@
 
 The disguise is a noisy channel. Each written character has a few readings, each at a cost, and together they
 form a lattice. Viterbi's algorithm finds the path with the least channel cost plus surprise under a character
-language model.
+language model. Look-alike letters of other alphabets count as leetspeak where they touch Latin ones.
 """
 
 import sys
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "!": "il", "$": "s", "+": "t", "@": "a", "|": "il", "€": "e",
 }
+# Cyrillic and then Greek letters, and the Latin ones that they look like.
+LOOKALIKES = dict(zip("аеорсухѕіј" "αικνορυ", "aeopcyxsij" "aikvopu", strict=True))
 # Signs put between the letters of a word, the last five of them invisible.
 SPACERS = " *,-./_~·\u00ad\u200b\u200c\u200d\u2060"
 
@@ -32,6 +35,8 @@ LEET_AS_SIGN = 6.0
 LEET_AS_SIGN_INSIDE_WORD = 11.0
 SPACER_DROPPED = 0.5
 SPACER_KEPT = 3.5
+# At either end of a spaced word there may stand a word of one letter, which needs no disguise.
+OUTER_SPACE_KEPT = 0.5
 STAR_AS_VOWEL = 2.0
 REPEAT_DROPPED = 1.0
 DOUBLE_DROPPED = 4.0
@@ -43,7 +48,7 @@ SMOOTHING = 5.0
 # A double letter is taken at face value unless it, or one of the two symbols after it, is this surprising.
 ODD_DOUBLE = 7.0
 
-_OTHER, _SPACER, _LEET, _LETTER = range(4)
+_OTHER, _SPACER, _LEET, _LETTER, _LOOKALIKE = range(5)
 
 
 @dataclass(frozen=True)
@@ -60,13 +65,14 @@ class Deobfuscator:
         symbols = _symbol_table()
         kinds = np.where(symbols > 0, _LETTER, _OTHER).astype(np.uint8)
         kinds[code_points(SPACERS)], kinds[code_points("".join(LEET))] = _SPACER, _LEET
+        kinds[code_points("".join(LOOKALIKES))] = _LOOKALIKE
         return cls(symbols, kinds, _surprise(_count_grams(docs, symbols)))
 
     def restore(self, texts: Sequence[str | None]) -> list[str]:
         """The texts in lower case, with disguises undone and a space for everything but letters. Null is empty."""
         if not texts:
             return []
-        joined = "\0".join((text or "").replace("\0", "\n") for text in texts).lower()
+        joined = _folded("\0".join((text or "").replace("\0", "\n") for text in texts))
         parts, done, decoded = [], 0, {}
         for start, end in self._suspects(code_points(joined)):
             written = joined[start:end]
@@ -75,16 +81,16 @@ class Deobfuscator:
             parts += joined[done:start], decoded[written]
             done = end
         points = code_points("".join([*parts, joined[done:]]))
-        plain = np.where((self.kinds.take(points) == _LETTER) | (points == 0), points, np.uint32(ord(" ")))
+        plain = np.where((self.kinds.take(points) >= _LETTER) | (points == 0), points, np.uint32(ord(" ")))
         return plain.tobytes().decode("utf-32-le").split("\0")
 
     def decode(self, written: str) -> str:
         """The likeliest reading of a stretch of lower-case text."""
         surprise, symbols = self.surprise.data, self.symbols.data
-        paths, padded = {0: (0.0, None)}, f"\n\n{written}\n\n"
+        paths, padded = {0: (0.0, None)}, f"\n\n{written}\n\n\n"
         for position, sign in enumerate(f"{written}\n"):
             extended = {}
-            for reading, charge in _readings(padded[position : position + 4], bool(symbols[ord(sign)])):
+            for reading, charge in _readings(padded[position : position + 5], bool(symbols[ord(sign)])):
                 symbol = symbols[ord(reading)] if reading else None
                 for context, (cost, trail) in paths.items():
                     if reading:
@@ -102,7 +108,7 @@ class Deobfuscator:
     def _suspects(self, points: np.ndarray) -> Iterator[tuple[int, int]]:
         """The stretches that show signs of a disguise. Ordinary words are read as they are written."""
         kinds = self.kinds.take(points)
-        is_letter, in_word = kinds == _LETTER, kinds >= _LEET
+        is_letter, in_word = kinds >= _LETTER, kinds >= _LEET
         starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
         if not len(starts):
             return iter(())
@@ -113,6 +119,8 @@ class Deobfuscator:
 
         telling = kinds == _LEET
         telling[:-1] &= (points[:-1] != ord("!")) | is_letter[1:]
+        is_latin, is_lookalike = is_letter & (points < 128), kinds == _LOOKALIKE
+        telling[1:] |= is_latin[:-1] & is_lookalike[1:] | is_lookalike[:-1] & is_latin[1:]
         doubled = (points[1:] == points[:-1]) & is_letter[1:]
         telling[2:] |= doubled[1:] & doubled[:-1]
         seconds = np.flatnonzero(doubled) + 1
@@ -126,16 +134,24 @@ class Deobfuscator:
         return ((a, b) for a, b in zip(starts[told].tolist(), ends[told].tolist()) if is_letter[a:b].any())
 
 
+def _folded(text: str) -> str:
+    """The text in lower case, with plain letters for wide, circled and other decorative forms."""
+    return unicodedata.normalize("NFKC", text).lower()
+
+
 def _readings(window: str, is_letter: bool) -> list[tuple[str, float]]:
-    """What the third of four written signs may stand for, and at what cost: a letter, a word gap, or nothing."""
-    earlier, before, sign, after = window
-    if is_letter:
+    """What the third of five written signs may stand for, and at what cost: a letter, a word gap, or nothing."""
+    earlier, before, sign, after, later = window
+    if sign in LOOKALIKES and any("a" <= other <= "z" for other in window):
+        readings = [(sign, LEET_AS_SIGN), (LOOKALIKES[sign], LEET_AS_LETTER)]
+    elif is_letter:
         readings = [(sign, 0.0)]
     elif sign in LEET:
         as_sign = LEET_AS_SIGN_INSIDE_WORD if before.isalnum() and after.isalnum() else LEET_AS_SIGN
         readings = [(" ", as_sign), *((letter, LEET_AS_LETTER) for letter in LEET[sign])]
     elif sign in SPACERS:
-        readings = [(" ", SPACER_KEPT), ("", SPACER_DROPPED)]
+        is_outer = sign == " " and "\n" in (earlier, later)
+        readings = [(" ", OUTER_SPACE_KEPT if is_outer else SPACER_KEPT), ("", SPACER_DROPPED)]
         if sign == "*" and before.isalpha() and after.isalpha():
             readings += [(vowel, STAR_AS_VOWEL) for vowel in "aeiou"]
     else:
@@ -171,7 +187,7 @@ def _count_grams(docs: DataFrame, symbols: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CONTEXTS * SYMBOLS, np.int64)
         for batch in text_batches(batches):
-            text = shared.value.take(code_points(" ".join(["  ", *batch["text"].to_pylist(), ""]).lower()))
+            text = shared.value.take(code_points(_folded(" ".join(["  ", *batch["text"].to_pylist(), ""]))))
             counts += np.bincount(_grams([text[:-3], text[1:-2], text[2:-1], text[3:]]), minlength=len(counts))
         yield pa.record_batch({"gram": np.flatnonzero(counts), "times": counts[counts > 0]})
 

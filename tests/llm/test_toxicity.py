@@ -33,6 +33,10 @@ def model(spark):
     [
         ("You 1d10t!", "you idiot"),
         ("what m o r o n is this", "what moron is this"),
+        ("you are a m o r o n", "you are a moron"),
+        ("ｉｄｉｏｔ", "idiot"),
+        ("m\N{CYRILLIC SMALL LETTER O}r\N{GREEK SMALL LETTER OMICRON}n", "moron"),
+        ("хорошо, друг", "хорошо друг"),
         ("s.t.u.p.i.d", "stupid"),
         ("stuuuuupid", "stupid"),
         ("iiddiioott", "idiot"),
@@ -74,4 +78,4 @@ def test_words_that_clean_texts_also_use_now_and_then_count_only_where_they_crow
 
 def test_without_toxic_examples_everything_scores_zero(spark):
     blank = fit_toxicity(documents(spark, [(1, "idiot")]), table(spark, [(1, 0)], LABELS))
-    assert blank.scores(["idiot", None]) == [0, 0]
+    assert blank.scores(["idiot", None]) == [0, 0] and blank.classifier.marks("idiot") == []
