@@ -28,7 +28,7 @@ _SPANS_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def repeated_spans(
-    docs: DataFrame, min_words: int = 50, within_documents: bool = False, chunker: Chunker = Chunker()
+    docs: DataFrame, min_words: int = 50, within_documents: bool = True, chunker: Chunker = Chunker()
 ) -> DataFrame:
     """`doc_id` and `spans` of the documents that repeat at least `min_words` words in a row of earlier text.
 
@@ -59,7 +59,7 @@ def repeated_spans(
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 50, within_documents: bool = False, chunker: Chunker = Chunker()
+    docs: DataFrame, min_words: int = 50, within_documents: bool = True, chunker: Chunker = Chunker()
 ) -> DataFrame:
     """Every row of `docs`, its `text` without the `repeated_spans`, which are added as `removed_spans`.
 

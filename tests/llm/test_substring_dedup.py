@@ -3,7 +3,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import without_repeated_passages
 from placewise.llm.chunking import Chunker, gear_hashes
+from placewise.llm.queries import documents_without_repeats
 from placewise.llm.substring_dedup import remove_repeated_passages
 from tests.llm.building import documents, keeps_clashing_columns, prose, words
 
@@ -41,12 +43,12 @@ def test_odd_rows(spark):
         (2, passage, ""),
         (3, "kept\n" + "\n\t".join(words(60, 1)), "kept"),
         (3, "kept\n" + "\n\t".join(words(60, 1)), "kept"),
-        (4, f"{own} and {own} again", f"{own} and {own} again"),
+        (4, f"{own} and {own} again", f"{own} and again"),
         (5, None, None),
         (6, "", ""),
         (7, long, long),
         (8, f"before {long} after", "before after"),
-        (9, "echo " * 500, "echo " * 500),
+        (9, "echo " * 500, "echo"),
         (10, "echo " * 500, ""),
         (None, passage, passage),
     ]
@@ -65,6 +67,14 @@ def test_repeats_within_a_document_are_removed_on_request(spark):
     assert dict(cleaned.select("doc_id", "text").collect()) == {1: f"{passage} and again", 2: "echo"}
 
 
+def test_the_query_and_the_pipeline_stage_cut_repeats_within_a_document(spark, tmp_path):
+    passage, folder = prose(50, 2), str(tmp_path)
+    docs = documents(spark, [(1, f"{passage} and {passage} again")])
+    docs.write.parquet(f"{folder}/documents.parquet")
+    for cleaned in (documents_without_repeats(spark, folder), without_repeated_passages(spark, docs, folder)):
+        assert [row.text for row in cleaned.collect()] == [f"{passage} and again"]
+
+
 def test_passages_too_short_for_the_chunks_are_refused(spark):
     with pytest.raises(ValueError, match="sure to hold"):
         remove_repeated_passages(documents(spark, []), min_words=20)
