@@ -34,10 +34,20 @@ class Chunker:
     window: int = 14
     min_words: int = 8
 
+    @property
+    def reach_before(self) -> int:
+        """At most this many words of a repeated passage come before its first whole chunk."""
+        return self.window + GEAR_BYTES // 2
+
+    @property
+    def reach_after(self) -> int:
+        """At most this many words of a repeated passage come after its last whole chunk."""
+        return self.window + self.min_words - 2
+
     @property
     def reach(self) -> int:
         """At most this many words at the two ends of a repeated passage, together, lie outside its whole chunks."""
-        return 2 * self.window + GEAR_BYTES // 2 + self.min_words - 2
+        return self.reach_before + self.reach_after
 
     def chunks(self, words: list[bytes]) -> Chunks:
         """The chunks of a text. One with fewer than `window` words has none."""

@@ -1,23 +1,23 @@
 """Removing long passages that the corpus has already, by content-defined chunks.
 
-Chunks are grouped by digest, and the document with the smallest id keeps its own. In the others, repeated chunks that
-touch form a run. A passage seldom begins or ends on a cut, so both ends of a run are then pushed outward, word
-by word, as far as they agree with the text around the first occurrence.
+Chunks are grouped by digest, and those that occur more than once and touch form a run. A passage seldom begins or
+ends on a cut, so each run is widened by the chunker's reach to a stretch. Every occurrence of a repeated passage
+lies in a stretch. There, a window of the shortest passage's length starts at each word. Windows are grouped by digest
+too, and the words of all but the first of a group are removed.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import takewhile
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from placewise.llm.chunking import Chunker
 from placewise.llm.corpus import identified_texts, text_batches, utf8, whole_row
+from placewise.llm.hashing import odd_constants
 from placewise.llm.id_sets import IdSet, annotate
 from placewise.plans.checkpoints import checkpoint
 from placewise.plans.joins import salted_join
@@ -40,21 +40,26 @@ def repeated_spans(
     if min_words <= chunker.reach:
         raise ValueError(f"With this chunker only passages of over {chunker.reach} words are sure to hold a chunk.")
     texts = identified_texts(docs)
-    ends = checkpoint(_run_ends(_later_chunks(texts, within_documents, chunker), min_words - chunker.reach))
-    involved = checkpoint(IdSet(ends.selectExpr("explode(array(doc_id, owner)) AS doc_id")).keep(texts))
-
-    sought = ends.groupBy("owner", "digest").agg(F.count("*").alias("uses"))
-    contexts = checkpoint(_contexts(sought, IdSet(ends.selectExpr("owner AS doc_id")).keep(involved), chunker))
-    guided = salted_join(ends, contexts, ["digest"], counts="uses")
-    guides = F.collect_list(F.expr("struct(start, end, is_head, if(is_head, before, after) AS context)"))
+    stretches = checkpoint(_stretches(_shared_chunks(texts, within_documents, chunker), min_words, chunker))
+    weights = odd_constants(min_words, seed=0)
+    firsts = _first_windows(IdSet(stretches).keep(texts).join(stretches, "doc_id"), weights)
+
+    def spans_of(row: dict) -> list[tuple[int, int]]:
+        words = row["text"].encode().split()
+        starts = _window_starts(row["stretches"], len(words), min_words)
+        is_new = np.isin(starts, row["firsts"] or [])
+        if not within_documents:
+            digests = _window_digests(words, starts, weights)
+            is_new = np.isin(digests, digests[is_new])
+        return _in_characters(row["text"], _covered(starts[~is_new], min_words))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            rows = zip(batch["text"].to_pylist(), batch["guides"].to_pylist())
-            spans = pa.array([_spans(text, guides, min_words) for text, guides in rows], _SPANS_ARROW)
+            spans = pa.array([*map(spans_of, batch.to_pylist())], _SPANS_ARROW)
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
 
-    suspects = IdSet(ends).keep(involved).join(guided.groupBy("doc_id").agg(guides.alias("guides")), "doc_id")
+    later = stretches.where("is_later")
+    suspects = IdSet(later).keep(texts).join(later, "doc_id").join(firsts, "doc_id", "left")
     return suspects.mapInArrow(locate, f"doc_id bigint, spans {_SPANS}").where("size(spans) > 0").distinct()
 
 
@@ -73,8 +78,8 @@ def remove_repeated_passages(
     return rows.withColumn("text", F.expr(f"if(size(removed_spans) = 0, text, {rest})"))
 
 
-def _later_chunks(texts: DataFrame, within_documents: bool, chunker: Chunker) -> DataFrame:
-    """The chunks whose digest earlier text has, with the `owner`: the document that has it first."""
+def _shared_chunks(texts: DataFrame, within_documents: bool, chunker: Chunker) -> DataFrame:
+    """The chunks whose digest occurs more than once. One `is_later` if earlier text has it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -89,7 +94,8 @@ def _later_chunks(texts: DataFrame, within_documents: bool, chunker: Chunker) ->
     chunks = chunked.selectExpr("doc_id", "inline(arrays_zip(start, end, digest, again))")
     firsts = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
     shared = salted_join(chunks, checkpoint(firsts.where("copies > 1")), ["digest"], counts="copies")
-    return shared.where("doc_id > owner OR again" if within_documents else "doc_id > owner").drop("again", "copies")
+    is_later = "doc_id > owner OR again" if within_documents else "doc_id > owner"
+    return shared.selectExpr("doc_id", "start", "end", f"{is_later} AS is_later")
 
 
 def _seen_before(digests: np.ndarray) -> np.ndarray:
@@ -99,68 +105,63 @@ def _seen_before(digests: np.ndarray) -> np.ndarray:
     return again
 
 
-def _run_ends(chunks: DataFrame, min_words: int) -> DataFrame:
-    """Two rows for each run of touching chunks: its words, and the digest and owner of its head or tail chunk."""
+def _stretches(chunks: DataFrame, min_words: int, chunker: Chunker) -> DataFrame:
+    """Each document's `stretches` of words, where a shared passage may lie, and whether a chunk of them `is_later`."""
     in_text = Window.partitionBy("doc_id").orderBy("start")
     marked = chunks.withColumn("opens", F.col("start") > F.lag("end", 1, -1).over(in_text))
     runs = marked.withColumn("run", F.count_if("opens").over(in_text)).groupBy("doc_id", "run")
-    chunk = F.struct("start", "end", "digest", "owner")
-    runs = runs.agg(F.min(chunk).alias("head"), F.max(chunk).alias("tail"))
-    return runs.where(f"tail.end - head.start >= {min_words}").selectExpr(
-        "doc_id",
-        "head.start",
-        "tail.end",
-        "stack(2, true, head.digest, head.owner, false, tail.digest, tail.owner) AS (is_head, digest, owner)",
-    )
+    start, end = F.min("start") - chunker.reach_before, F.max("end") + chunker.reach_after
+    is_later = F.bool_or("is_later").alias("is_later")
+    widened = runs.agg(F.greatest(start, F.lit(0)).alias("start"), end.alias("end"), is_later)
+    long = widened.where(f"end - start >= {min_words}")
+    return long.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"), is_later)
 
 
-def _contexts(sought: DataFrame, texts: DataFrame, chunker: Chunker) -> DataFrame:
-    """For each sought `digest`: its `uses`, and the words `before` and `after` its first occurrence."""
+def _first_windows(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Each document's `firsts`: where in its `stretches` the windows start that occur there for the first time."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             found = []
-            for text, wishes in zip(utf8(batch["text"]), batch["wishes"].to_pylist()):
+            for row, (text, stretches) in enumerate(zip(utf8(batch["text"]), batch["stretches"].to_pylist())):
                 words = text.split()
-                starts, ends, digests = (column[::-1].tolist() for column in chunker.chunks(words))
-                first_place = dict(zip(digests, zip(starts, ends)))
-                for wish in wishes:
-                    if place := first_place.get(wish["digest"]):
-                        before = b" ".join(words[max(place[0] - chunker.reach, 0) : place[0]])
-                        after = b" ".join(words[place[1] : place[1] + chunker.reach])
-                        found.append({**wish, "before": before, "after": after})
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
-
-    wishes = sought.groupBy(F.col("owner").alias("doc_id")).agg(F.expr("collect_list(struct(digest, uses)) AS wishes"))
-    return texts.join(wishes, "doc_id").mapInArrow(read, "digest bigint, uses bigint, before binary, after binary")
-
-
-def _spans(text: str, guides: list[dict], min_words: int) -> list[tuple[int, int]]:
-    """Widen a text's runs by their guides, merge those that touch, and give the long ones in characters."""
-    words = text.encode().split()
-    widened = defaultdict(dict)
-    for guide in guides:
-        start, end, context = guide["start"], guide["end"], guide["context"].split()
-        if guide["is_head"]:
-            before = words[max(start - len(context), 0) : start]
-            widened[start, end]["start"] = start - _agreeing(before[::-1], context[::-1])
-        else:
-            widened[start, end]["end"] = end + _agreeing(words[end : end + len(context)], context)
-
-    passages = []
-    for start, end in sorted((run["start"], min(run["end"], len(words))) for run in widened.values()):
-        if passages and start <= passages[-1][1]:
-            passages[-1][1] = max(passages[-1][1], end)
-        else:
-            passages.append([start, end])
-    passages = [(start, end) for start, end in passages if end - start >= min_words]
+                starts = _window_starts(stretches, len(words), len(weights))
+                digests, first = np.unique(_window_digests(words, starts, weights), return_index=True)
+                found.append((np.full(len(first), row), starts[first], digests))
+            rows, starts, digests = map(np.concatenate, zip(*found))
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "start": starts, "digest": digests})
+
+    windows = texts.mapInArrow(slide, "doc_id bigint, start int, digest bigint")
+    firsts = windows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"))
+    return firsts.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("firsts"))
+
+
+def _window_starts(stretches: list[dict], word_count: int, size: int) -> np.ndarray:
+    """In rising order, the first word of each window of `size` words that lies in a stretch."""
+    is_start = np.zeros(max(word_count - size + 1, 0), bool)
+    for stretch in stretches:
+        is_start[stretch["start"] : stretch["end"] - size + 1] = True
+    return np.flatnonzero(is_start).astype(np.int32)
+
+
+def _window_digests(words: list[bytes], starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The digests of the windows at `starts`: the sums of their words' hashes, each times the weight of its place."""
+    digests = np.zeros(len(words), np.uint64)
+    for start, end in _covered(starts, len(weights)):
+        hashes = np.fromiter(map(xxh3_64_intdigest, words[start:end]), np.uint64, end - start)
+        digests[start : end - len(weights) + 1] = np.correlate(hashes, weights)
+    return digests[starts].view(np.int64)
+
+
+def _covered(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """The passages that windows of `size` words make up, those that touch taken as one."""
+    groups = np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1)
+    return [(int(group[0]), int(group[-1]) + size) for group in groups if len(group)]
+
+
+def _in_characters(text: str, passages: list[tuple[int, int]]) -> list[tuple[int, int]]:
     places = [word.span() for word in _WORD.finditer(text)] if passages else []
     return [
-        (places[start][0], places[end][0]) if end < len(words) else (places[start - 1][1] if start else 0, len(text))
+        (places[start][0], places[end][0]) if end < len(places) else (places[start - 1][1] if start else 0, len(text))
         for start, end in passages
     ]
-
-
-def _agreeing(words: list[bytes], others: list[bytes]) -> int:
-    return sum(takewhile(bool, map(eq, words, others)))

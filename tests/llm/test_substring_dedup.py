@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -75,6 +76,39 @@ def test_the_query_and_the_pipeline_stage_cut_repeats_within_a_document(spark, t
         assert [row.text for row in cleaned.collect()] == [f"{passage} and again"]
 
 
+def test_a_passage_is_cut_whole_although_an_earlier_document_has_only_a_line_of_it(spark):
+    rows, expected = [], {}
+    for n in range(0, 120, 3):
+        line = prose(25, n)
+        passage = f"{prose(6, 1_000 + n)} {line} {prose(24, 2_000 + n)}"
+        for doc, middle in enumerate([line, passage, passage], n):
+            head, tail = f"{prose(30, 3_000 + doc)} <{doc}", f"{doc}> {prose(30, 4_000 + doc)}"
+            rows.append((doc, f"{head} {middle} {tail}"))
+            expected[doc] = f"{head} {tail}" if doc == n + 2 else rows[-1][1]
+
+    assert dict(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text").collect()) == expected
+
+
+@pytest.mark.parametrize("within_documents", [True, False])
+def test_overlapping_quotations_lose_just_the_words_of_their_repeated_windows(spark, within_documents):
+    draw, sources = random.Random(0), [words(1_500, 1), [word[0] for word in words(1_500, 2)], words(7, 3) * 200]
+    rows, expected, seen = [], {}, {}
+    for n in range(200):
+        text = []
+        for source in draw.choices(sources, k=4):
+            text += source[draw.randrange(len(source)) :][: draw.randint(10, 80)] * draw.choice([1, 1, 2])
+        repeated = set()
+        for start in range(len(text) - 49):
+            first = seen.setdefault(tuple(text[start : start + 50]), (n, start))
+            if first < (n, start if within_documents else 0):
+                repeated.update(range(start, start + 50))
+        rows.append((n, " ".join(text)))
+        expected[n] = " ".join(word for place, word in enumerate(text) if place not in repeated)
+
+    cleaned = remove_repeated_passages(documents(spark, rows), within_documents=within_documents)
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
 def test_passages_too_short_for_the_chunks_are_refused(spark):
     with pytest.raises(ValueError, match="sure to hold"):
         remove_repeated_passages(documents(spark, []), min_words=20)
