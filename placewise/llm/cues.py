@@ -4,6 +4,9 @@ It learns *cues*: letter sequences, such as a word or a stem, that mark the word
 modelled as a clean one with marked words mixed in at some unknown density. So two marked words in a sentence
 count, while the same two in a long report, where they may well turn up by chance, do not. A cue that next to no
 clean text holds is *decisive*: it counts in a text of any length.
+
+A word counts once however often it recurs, so the evidence in a text cannot keep up with its length. A long text is
+therefore also read in overlapping windows of doubling sizes, in each of which a word counts anew.
 """
 
 import math
@@ -35,8 +38,10 @@ EVIDENCE_FOR_NEW_TEXTS = 17.0
 EVIDENCE_OVERALL = 21.0
 # Cues are picked from thousands of candidates, but a cue has few stems, so the usual 5% level will do for those.
 EVIDENCE_FOR_STEMS = 3.84
+SHORTEST_WINDOW_WORDS = 500
 
 _DENSITIES = np.append(0, 2.0 ** np.arange(-12, 0))
+_Match = tuple[int, str, tuple[int, str]]
 
 
 @dataclass(frozen=True)
@@ -77,17 +82,36 @@ class CueClassifier:
         """The probability that the text is toxic. One without words gets the base rate."""
         if not self.ratios:
             return self.base_rate
-        marks = self.marks(text)
-        lift = np.exp(np.minimum(self._log_likelihoods(text, marks), 30)) @ self.density_shares
+        matches = list(_matches(self._finder, text))
+        marked = _marked_words(matches)
+        marks = list(marked.values())
+        readings = [self._log_likelihoods(text, marks), *self._in_windows(text, matches, marked)]
+        # The mean over windows of one size lets a toxic one prevail, while chance hits gain nothing from many windows.
+        lift = max((np.exp(np.minimum(reading, 30)) @ self.density_shares).mean() for reading in readings)
         by_density = float(self.base_rate * lift / (self.base_rate * lift + 1 - self.base_rate))
         return max([by_density, *(self.decisive.get(cue, 0.0) for cue in marks)])
 
     def marks(self, text: str) -> list[str]:
         """The cue of each distinct marked word in the text."""
-        first = {}
-        for word, found in _matches(self._finder, text) if self.ratios else ():
-            first[word] = min(found, first.get(word, found))
-        return [cue for _, cue in first.values()]
+        return list(_marked_words(_matches(self._finder, text)).values()) if self.ratios else []
+
+    def _in_windows(self, text: str, matches: list[_Match], marked: dict[str, str]) -> Iterator[np.ndarray]:
+        """For each window size below a marked text's length, the log likelihoods of windows that overlap by half."""
+        size = SHORTEST_WINDOW_WORDS
+        if not matches or (length := _word_count(text)) <= size:
+            return
+        numbers = {word: number for number, word in enumerate(marked)}
+        places, words = np.array([(place, numbers[word]) for place, word, _ in matches]).T
+        evidence = np.log1p(np.outer([self.ratios[cue] for cue in marked.values()], _DENSITIES))
+        while size < length:
+            edges = np.linspace(0, len(text), math.ceil(2 * length / size) + 1, dtype=int)
+            halves = np.array([_word_count(text[start:end]) for start, end in pairwise(edges.tolist())])
+            windows = -np.outer(halves[:-1] + halves[1:], _DENSITIES)
+            holders = np.clip(edges.searchsorted(places) - [[1], [2]], 0, len(windows) - 1)
+            window, word = np.divmod(np.unique(holders * len(marked) + words), len(marked))
+            np.add.at(windows, window, evidence[word])
+            yield windows
+            size *= 2
 
     def _log_likelihoods(self, text: str, marks: list[str]) -> np.ndarray:
         """For each density of mixed-in words, how much likelier the marks are than in a clean text."""
@@ -173,7 +197,7 @@ def _occurrences(cues: Sequence[str], texts: Sequence[str]) -> np.ndarray:
     """Three rows of numbers: a cue, a text, and a distinct word of that text which holds the cue."""
     finder, numbers, parts = _finder(cues), {}, []
     for row, text in enumerate(texts):
-        found = {(cue, row, numbers.setdefault(word, len(numbers))) for word, (cue, _) in _matches(finder, text)}
+        found = {(cue, row, numbers.setdefault(word, len(numbers))) for _, word, (cue, _) in _matches(finder, text)}
         parts.append(np.array(list(found), np.int64).reshape(-1, 3))
     return np.concatenate(parts).T
 
@@ -186,12 +210,20 @@ def _finder(cues: Iterable[str]) -> ahocorasick.Automaton:
     return finder
 
 
-def _matches(finder: ahocorasick.Automaton, text: str) -> Iterator[tuple[str, tuple[int, str]]]:
-    """Each word that holds a cue, or the stretch around it in an endless word, with that cue's number and the cue."""
+def _matches(finder: ahocorasick.Automaton, text: str) -> Iterator[_Match]:
+    """Each cue's place in the text, its word or the stretch around it in an endless word, and its number and itself."""
     padded = f" {text} "
     for last, found in finder.iter(padded):
         before, after = padded[max(last - 2 * LONGEST_STEM, 0) : last], padded[last : last + 2 * LONGEST_STEM]
-        yield before.rpartition(" ")[2] + after.partition(" ")[0], found
+        yield last, before.rpartition(" ")[2] + after.partition(" ")[0], found
+
+
+def _marked_words(matches: Iterable[_Match]) -> dict[str, str]:
+    """Each distinct word of `matches`, with the cue of the lowest number that it holds."""
+    first = {}
+    for _, word, found in matches:
+        first[word] = min(found, first.get(word, found))
+    return {word: cue for word, (_, cue) in first.items()}
 
 
 def _word_count(text: str) -> int:

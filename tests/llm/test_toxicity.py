@@ -76,6 +76,23 @@ def test_words_that_clean_texts_also_use_now_and_then_count_only_where_they_crow
     assert classifier.score(sentence(0, "trashy", "trashed", length=5_000)) < 0.2
 
 
+def test_words_that_are_not_decisive_count_in_a_text_of_any_length():
+    rude = [f"trash{vowel}{ending}" for vowel in "aeiou" for ending in "dlmnrs"]
+
+    def text(seed, length, rude_words):
+        return sentence(seed, *random.Random(seed).choices(rude, k=rude_words), length=length - rude_words)
+
+    clean = [text(n, 400, n % 5 == 0) for n in range(100, 400)]
+    classifier = CueClassifier.fit([text(n, 300, 5) for n in range(40)], clean, base_rate=0.1)
+    harmless = text(0, 100_000, 50)
+
+    assert not classifier.decisive
+    assert classifier.score(text(0, 100_000, 100_000 // 60)) > 0.9
+    assert classifier.score(harmless) < 0.2
+    assert classifier.score(f"{text(1, 900, 15)} {harmless}") > 0.9
+    assert classifier.score(f"{harmless} {text(1, 900, 15)}") > 0.9
+
+
 def test_without_toxic_examples_everything_scores_zero(spark):
     blank = fit_toxicity(documents(spark, [(1, "idiot")]), table(spark, [(1, 0)], LABELS))
     assert blank.scores(["idiot", None]) == [0, 0] and blank.classifier.marks("idiot") == []
