@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from placewise.llm.corpus import use_small_arrow_batches, whole_row
 from placewise.llm.exact_dedup import drop_exact_duplicates
 from placewise.llm.near_dedup import drop_near_duplicates
-from placewise.llm.queries import packing_manifest
+from placewise.llm.packing import pack
+from placewise.llm.queries import SEQUENCE_LENGTH
 from placewise.llm.substring_dedup import remove_repeated_passages
+from placewise.llm.tokens import token_pieces, tokenizer_file
 from placewise.llm.toxicity import drop_toxic, fit_toxicity
-from placewise.plans.checkpoints import scratch_folder
+from placewise.plans.checkpoints import checkpoint, scratch_folder
 from placewise.sources.datasets import read_table
 
 
@@ -49,9 +51,15 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of 4,096 tokens. A null or empty text is its end token alone."""
+    """Every piece of every row, with its token `ids` and its `sequence_id` and `offset` in sequences of 4,096 tokens.
+
+    A null or empty text is its end token alone.
+    """
     use_small_arrow_batches(spark)
-    return packing_manifest(docs)
+    pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_LENGTH)
+    # Packing stores its rows twice, so the bulky ids stay out of it and are joined to their places afterwards.
+    pieces = checkpoint(pieces.withColumn("key", F.monotonically_increasing_id()))
+    return pack(pieces.drop("ids"), SEQUENCE_LENGTH).join(pieces.select("key", "ids"), "key").drop("key")
 
 
 STAGES = [

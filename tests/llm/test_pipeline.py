@@ -1,11 +1,15 @@
 from itertools import pairwise
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from placewise.llm.packing import sequences
+from placewise.llm.tokens import tokenizer_file
 from placewise.operators import components
 from placewise.plans import joins
-from tests.llm.building import keeps_clashing_columns, prose, table
+from tests.llm.building import documents, keeps_clashing_columns, prose, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -56,5 +60,20 @@ def test_a_third_each_of_copies_near_copies_and_quotations_on_the_plans_for_larg
     assert sorted(row.doc_id for row in packed) == sorted(expected)
 
 
+def test_the_last_stage_holds_every_token_of_the_training_sequences(spark):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    rows = [(1, prose(3_000, 1)), (2, prose(40, 2)), (2, prose(40, 2)), (3, ""), (None, "unnamed")]
+    ids = {n: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for n, text in rows}
+
+    packed = corpus_pipeline.packed_sequences(spark, documents(spark, rows), "")
+
+    whole = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}
+    pieces = packed.collect()
+    assert sum(map(len, whole.values())) == sum(row.length for row in pieces) == sum(len(ids[n]) for n, _ in rows)
+    for row in pieces:
+        placed = whole[row.sequence_id][row.offset : row.offset + row.length]
+        assert placed.tolist() == ids[row.doc_id][row.start : row.start + row.length].tolist()
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert run(spark, tmp_path, [], []) == [[]] * 5
