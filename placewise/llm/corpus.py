@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.plans.checkpoints import scratch_folder
 from placewise.plans.joins import lookup
 
 # A task's working arrays are a few dozen times the text that it handles at once.
@@ -41,6 +42,17 @@ def whole_row(frame: DataFrame, without: Sequence[str] = ()) -> Column:
     return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in names)).alias("row")
 
 
+def written(frame: DataFrame, purpose: str) -> DataFrame:
+    """`frame` as Parquet in the shared folder, which for token ids takes a fraction of the room of a checkpoint.
+
+    Row groups are small, because a reader unpacks thousands of one's rows at a time, however long they are.
+    """
+    path = scratch_folder(frame.sparkSession, purpose)
+    small_groups = {"parquet.block.size": 4 * BATCH_BYTES, "parquet.page.size.row.check.max": 100}
+    frame.write.options(**small_groups).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of a row's `doc_id`, as text, leaves remainder `fold`."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
