@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.llm.corpus import in_fold, use_small_arrow_batches
+from placewise.llm.corpus import in_fold, use_small_arrow_batches, written
 from placewise.llm.exact_dedup import exact_duplicates
 from placewise.llm.html_extraction import extract_main_text, fit_extractor, label_by_layout
 from placewise.llm.language import fit_languages, identify_languages
 from placewise.llm.near_dedup import near_duplicates
 from placewise.llm.packing import pack
 from placewise.llm.piece_sampling import sample_pieces
+from placewise.llm.quality import fit_quality, score_quality
 from placewise.llm.sharding import assign_shards
+from placewise.llm.source_divergence import source_divergence
 from placewise.llm.substring_dedup import remove_repeated_passages
+from placewise.llm.token_alignment import align_tokens, groups_digest, link_counts, link_support
+from placewise.llm.tokenizer_pairs import TokenizerPair
 from placewise.llm.tokens import token_pieces, tokenizer_file
 from placewise.llm.top_k import top_k
 from placewise.llm.toxicity import fit_toxicity, score_toxicity
@@ -98,6 +102,34 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_pieces(_read_texts(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
 
 
+def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
+    tokenizers = TokenizerPair(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    aligned = written(align_tokens(_read_texts(spark, data_dir), tokenizers), "alignments")
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    return link_support(aligned, link_counts(aligned, tokenizers), tokenizers).select(
+        "doc_id",
+        *(F.size(values).cast("bigint").alias(name) for name, values in sizes.items()),
+        "n_links",
+        "n_best",
+        "count_sum",
+        groups_digest().alias("groups_sha256"),
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each language: how far each source's wording is from every other's, and its ten most telling terms."""
+    return source_divergence(_read_texts(spark, data_dir), min_documents=10, top_terms=10)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, by its text and length. The labels of a fifth are held out."""
+    docs, held_out = _read_texts(spark, data_dir), in_fold(0, 5)
+    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out), metadata=["n_chars"])
+    scored = score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score")
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def _read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table whose texts take so much work that even one small file should be shared among all cores."""
     use_small_arrow_batches(spark)

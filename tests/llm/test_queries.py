@@ -19,7 +19,12 @@ from placewise.sources.datasets import read_table
 from tests.llm.building import sorted_rows
 
 TABLES = ("documents", "embeddings", "labels", "pages")
-STATED = (queries.exact_duplicate_groups, queries.near_duplicate_groups, queries.best_matching_vectors)
+STATED = (
+    queries.exact_duplicate_groups,
+    queries.near_duplicate_groups,
+    queries.best_matching_vectors,
+    queries.source_divergences,
+)
 OTHERS = (
     queries.document_languages,
     queries.packed_documents,
@@ -28,6 +33,8 @@ OTHERS = (
     queries.page_texts,
     queries.toxicity_scores,
     queries.sampled_segmentations,
+    queries.tokenizer_alignments,
+    queries.quality_scores,
 )
 
 
@@ -70,6 +77,16 @@ def test_held_out_toxicity(spark, sample_data):
         assert np.mean([row.predicted == label for row in rows if row.held_out and toxic[row.doc_id] == label]) > least
 
 
+def test_held_out_quality(spark, sample_data):
+    larger = str(Path(sample_data).with_name("sf0.1"))
+    good = column(larger, "labels", "quality")
+    rows = [row for row in queries.quality_scores(spark, larger).collect() if row.doc_id in good]
+    assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
+    assert all(row.predicted == (row.score >= 0.3) for row in rows)
+    for label, least in ((0, 0.9), (1, 0.99)):
+        assert np.mean([row.predicted == label for row in rows if row.held_out and good[row.doc_id] == label]) > least
+
+
 def test_a_toxicity_model_from_few_labels_carries_over_to_the_larger_sample(spark, sample_data):
     larger, held_out = str(Path(sample_data).with_name("sf0.1")), in_fold(0, 5)
     labels = read_table(spark, sample_data, "labels").where(~held_out)
