@@ -5,7 +5,7 @@ expressions are long, so they are written as SQL text and take their operands as
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +47,13 @@ def nearest_centre(vector: str, centres: str, dimensions: int) -> Column:
     return F.expr(f"array_min(transform({centres}, (centre, index) -> {measured}))")
 
 
+def z_order(cells: Sequence[str], bits: int) -> Column:
+    """A position on a space-filling curve: the low `bits` of each integer cell number, interleaved into 63 or fewer."""
+    spread = [sum((n >> bit & 1) << (bit * len(cells)) for bit in range(bits)) for n in range(2**bits)]
+    table = f"from_json('{spread}', 'array<bigint>')"
+    return F.expr(" + ".join(f"shiftleft({table}[{cell} & {2**bits - 1}], {axis})" for axis, cell in enumerate(cells)))
+
+
 def point_identity(points: DataFrame) -> Column:
     """A hash of a point's name and raw features. Unlike its z-scores, they carry no rounding noise from run to run."""
     raw = [name for name in points.columns if f"z_{name}" in points.columns]

@@ -11,22 +11,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewise.functions.vectors import point_identity, uniform_draw
+from placewise.functions.vectors import point_identity, uniform_draw, z_order
+from placewise.operators.clustering.kd_leaves import kd_order
 from placewise.plans.arrays import from_matrix, nearest_rows, to_matrix
 from placewise.plans.checkpoints import checkpoint
-from placewise.plans.parallel import once
+from placewise.plans.parallel import once, task_count
 
 COHORTS_AT_ONCE = 100
 MAX_PARTIALS_COLLECTED = 10_000
 ANCHORS = 512
 ANCHOR_ROUNDS = 4
 
+# A pass does far more work than its input's size suggests, so partitions are counted by sites.
+FEWEST_SITES_PER_TASK = 4_000
+MOST_SITES_PER_TASK = 500_000
+
 Kernel = Callable[[Any, np.ndarray, np.ndarray], np.ndarray]
+Preparation = Callable[[np.ndarray, np.ndarray], Callable[[Any], np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Cloud:
-    """Checkpointed sites (`cohort`, `vector`, `weight`, `identity`), and the number of points in each cohort."""
+    """Checkpointed sites (`cohort`, `vector`, `weight`, `identity`), and the number of points in each cohort.
+
+    Sites that are near each other are stored together.
+    """
 
     sites: DataFrame
     dimensions: int
@@ -39,37 +48,38 @@ class Cloud:
         grouped = points.groupBy(F.lit(cohort).alias("cohort"), "vector")
         weight, identity = F.count("*").cast("double").alias("weight"), F.min(point_identity(points)).alias("identity")
         sites = checkpoint(grouped.agg(weight, identity).sortWithinPartitions("cohort"))
-        summaries = (
-            sites.withColumn("partition", F.spark_partition_id())
-            .groupBy("cohort")
-            .agg(F.max("partition").alias("last_partition"), F.sum("weight").alias("n"))
-            .orderBy("cohort")
-            .collect()
-        )
-        partitions = max((row.last_partition + 1 for row in summaries), default=0)
-        return cls(sites, dimensions, partitions, {row.cohort: int(row.n) for row in summaries})
+        sizes = sites.groupBy("cohort").agg(F.count("*").alias("sites"), F.sum("weight").alias("points")).collect()
+        count = sum(row.sites for row in sizes)
+        partitions = min(task_count(points.sparkSession, count, MOST_SITES_PER_TASK), count // FEWEST_SITES_PER_TASK)
+        if partitions > 1:
+            sites = _along_curve(sites, dimensions, partitions)
+        sites = checkpoint(sites.mapInArrow(_in_kd_order, sites.schema))
+        return cls(sites, dimensions, sites.rdd.getNumPartitions(), {row[0]: int(row.points) for row in sorted(sizes)})
 
     @once
     def batches(self) -> list["Cloud"]:
-        """The cloud in parts of so few cohorts that all their starts, anchors and cells fit in memory together."""
+        """The cloud in parts of so few cohorts that all their starts, anchors and samples fit in memory together."""
         numbers = sorted(self.cohorts)
-        parts = (numbers[first : first + COHORTS_AT_ONCE] for first in range(0, len(numbers), COHORTS_AT_ONCE))
-        return [
-            replace(
-                self,
-                sites=self.sites.where(F.col("cohort").between(part[0], part[-1])),
-                cohorts={number: self.cohorts[number] for number in part},
-            )
-            for part in parts
-        ]
+        return [self.only(numbers[first:][:COHORTS_AT_ONCE]) for first in range(0, len(numbers), COHORTS_AT_ONCE)]
+
+    def only(self, cohorts: Iterable[int]) -> "Cloud":
+        """The part of the cloud that some of its cohorts make up."""
+        sizes = {cohort: self.cohorts[cohort] for cohort in cohorts}
+        if len(sizes) == len(self.cohorts):
+            return self
+        return replace(self, sites=self.sites.where(F.col("cohort").isin(list(sizes))), cohorts=sizes)
 
     def total(self, kernel: Kernel, models: Mapping[tuple, Any]) -> dict[tuple, np.ndarray]:
         """For each model, the sum of `kernel(model, vectors, weights)` over all sites of its cohort.
 
         A model's key starts with its cohort. The kernel returns a flat array of a fixed length.
         """
+        return self.total_prepared(lambda vectors, weights: lambda model: kernel(model, vectors, weights), models)
+
+    def total_prepared(self, prepare: Preparation, models: Mapping[tuple, Any]) -> dict[tuple, np.ndarray]:
+        """`total`, where `prepare(vectors, weights)` does the work that all models share and returns the kernel."""
         keys = list(models)
-        task = partial(_partial_totals, kernel=kernel, models=[(key[0], models[key]) for key in keys])
+        task = partial(_partial_totals, prepare=prepare, models=[(key[0], models[key]) for key in keys])
         partials = self.sites.mapInArrow(task, "model int, totals array<double>")
         if self.partitions * len(keys) > MAX_PARTIALS_COLLECTED:
             partials = sum_arrays(partials, "totals")
@@ -78,6 +88,14 @@ class Cloud:
             totals[keys[model]] = totals.get(keys[model], 0) + np.array(numbers)
         return totals
 
+    def sample(self, size: int, seed: int = 0) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """The vectors and weights of about `size` sites of each cohort; all of one that has no more points."""
+        points = F.create_map(*(F.lit(n).cast("bigint") for cohort in self.cohorts.items() for n in cohort))
+        is_drawn = uniform_draw(F.col("identity"), F.lit(seed)) < F.col("weight") * size / points[F.col("cohort")]
+        drawn = self.sites.where(is_drawn).toArrow().sort_by([("cohort", "ascending"), ("identity", "ascending")])
+        cohorts = by_cohort(drawn.combine_chunks().to_batches())
+        return {cohort: (to_matrix(sites["vector"]), sites["weight"].to_numpy()) for cohort, sites in cohorts}
+
     @once
     def anchors(self, count: int, seed: int) -> dict[int, np.ndarray]:
         """Up to `count` sites of each cohort, one of which is near to any point of it.
@@ -117,16 +135,28 @@ def sum_arrays(frame: DataFrame, name: str) -> DataFrame:
     return sums.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias(name))
 
 
+def _along_curve(sites: DataFrame, dimensions: int, partitions: int) -> DataFrame:
+    """Sites by cohort and region. The arc tangent gives the middle of the z-scores small cells and outliers large."""
+    cells = [f"floor((atan(vector[{axis}]) / pi() + 0.5) * 63.99)" for axis in range(min(dimensions, 10))]
+    order, placed = ["cohort", "position", "vector"], sites.withColumn("position", z_order(cells, 6))
+    return placed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).drop("position")
+
+
+def _in_kd_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        yield pa.concat_batches([sites.take(kd_order(to_matrix(sites["vector"]))) for _, sites in by_cohort([batch])])
+
+
 def _partial_totals(
-    batches: Iterator[pa.RecordBatch], kernel: Kernel, models: list[tuple[int, Any]]
+    batches: Iterator[pa.RecordBatch], prepare: Preparation, models: list[tuple[int, Any]]
 ) -> Iterator[pa.RecordBatch]:
     models_of, totals = defaultdict(list), {}
     for index, (cohort, model) in enumerate(models):
         models_of[cohort].append((index, model))
     for cohort, sites in by_cohort(batches):
-        vectors, weights = np.asfortranarray(to_matrix(sites["vector"])), sites["weight"].to_numpy()
+        kernel = prepare(np.asfortranarray(to_matrix(sites["vector"])), sites["weight"].to_numpy())
         for index, model in models_of[cohort]:
-            totals[index] = totals.get(index, 0) + kernel(model, vectors, weights)
+            totals[index] = totals.get(index, 0) + kernel(model)
     if totals:
         yield pa.record_batch({"model": pa.array(totals.keys(), pa.int32()), "totals": list(totals.values())})
 

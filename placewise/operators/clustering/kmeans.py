@@ -3,6 +3,7 @@
 MLlib fits one model per job and has no restarts or chosen start. A sweep over k with ten starts each
 would cost it thousands of passes. Here all starts are seeded by k-means|| from one set of anchors. Each
 pass then takes every start one Lloyd iteration further, and starts are compared once they have settled.
+A pass assigns whole boxes of points where it can; see `kd_leaves`.
 """
 
 import logging
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from placewise.functions.vectors import constant, nearest_centre, squared_distance, vectors_sql
 from placewise.operators.clustering.cloud import ANCHORS, Cloud
-from placewise.plans.arrays import nearest_rows, small_table
+from placewise.operators.clustering.kd_leaves import Leaves, cluster_totals
+from placewise.plans.arrays import centre_distances, nearest_rows, small_table
 
 log = logging.getLogger(__name__)
 
@@ -118,19 +120,21 @@ def fit_kmeans(
     starts: int = STARTS,
     seed: int = SEED,
     tolerance: float = TOLERANCE,
+    max_passes: int = MAX_PASSES,
 ) -> dict[tuple[int, int], Fit]:
     """The best of `starts` fits for each cohort and each k, keyed by both. `ks` may be given by cohort.
 
     A cohort with fewer than k points gets no fit. The `centres` returned are the winner's last means,
-    and `inertia` and `sizes` are theirs.
+    and `inertia` and `sizes` are theirs. A start that has not settled after `max_passes` passes over all points
+    competes as it then stands, and a warning says so.
     """
     wanted = ks if isinstance(ks, Mapping) else dict.fromkeys(cloud.cohorts, ks)
-    if starts < 1 or not all(1 <= k <= MAX_CLUSTERS for own in wanted.values() for k in own):
-        raise ValueError(f"K-means needs at least one start and k from 1 to {MAX_CLUSTERS}.")
+    if min(starts, max_passes) < 1 or not all(1 <= k <= MAX_CLUSTERS for own in wanted.values() for k in own):
+        raise ValueError(f"K-means needs at least one start, one pass and k from 1 to {MAX_CLUSTERS}.")
     fits = {}
     for batch in cloud.batches():
         if keys := [(cohort, k) for cohort, size in batch.cohorts.items() for k in wanted.get(cohort, ()) if k <= size]:
-            fits |= _best_fits(batch, keys, starts, seed, tolerance)
+            fits |= _best_fits(batch, keys, starts, seed, tolerance, max_passes)
     return fits
 
 
@@ -158,21 +162,14 @@ def in_ascending_order(centres: np.ndarray) -> np.ndarray:
     return centres[np.lexsort(centres.T[::-1])]
 
 
-def centre_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, a row per centre, summed in the order `nearest_centre` uses so that ties agree."""
-    total = np.zeros((len(centres), len(vectors)))
-    for axis in range(vectors.shape[1]):
-        gap = vectors[:, axis] - centres[:, axis, None]
-        total += np.square(gap, out=gap)
-    return total
-
-
-def _best_fits(cloud: Cloud, keys: Sequence[tuple], starts: int, seed: int, tolerance: float) -> dict[tuple, Fit]:
+def _best_fits(
+    cloud: Cloud, keys: Sequence[tuple], starts: int, seed: int, tolerance: float, max_passes: int
+) -> dict[tuple, Fit]:
     anchors = cloud.anchors(max(ANCHORS, *(4 * k for _, k in keys)), seed)
     seeds = _seeds(cloud, anchors, keys, starts, seed)
 
     best: dict[tuple, Fit] = {}
-    for (cohort, k, _), fit in _iterate(cloud, seeds, tolerance, anchors).items():
+    for (cohort, k, _), fit in _iterate(cloud, seeds, anchors, tolerance, max_passes).items():
         # The margin keeps rounding noise from deciding between equally good starts.
         if (cohort, k) not in best or fit.inertia < best[cohort, k].inertia * (1 - 1e-9):
             best[cohort, k] = fit
@@ -180,30 +177,30 @@ def _best_fits(cloud: Cloud, keys: Sequence[tuple], starts: int, seed: int, tole
 
 
 def _iterate(
-    cloud: Cloud, moving: Mapping[tuple, np.ndarray], tolerance: float, anchors: Mapping[int, np.ndarray]
+    cloud: Cloud, moving: dict[tuple, np.ndarray], anchors: dict[int, np.ndarray], tolerance: float, max_passes: int
 ) -> dict[tuple, Fit]:
     """Lloyd's iterations on all points from each of the given centres, until each has settled."""
     fits: dict[tuple, Fit] = {}
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         fits |= {key: fit.reseeded(anchors[key[0]]) for key, fit in _lloyd_pass(cloud, moving).items()}
         moving = {key: fits[key].means for key in moving if not fits[key].has_settled(tolerance)}
         if not moving:
             return fits
-    log.warning("%d k-means starts had not settled after %d passes", len(moving), MAX_PASSES)
+    log.warning("%d k-means starts had not settled after %d passes", len(moving), max_passes)
     return fits
 
 
 def _lloyd_pass(cloud: Cloud, centres: Mapping[tuple, np.ndarray]) -> dict[tuple, Fit]:
-    totals = cloud.total(_assignment_totals, centres)
+    totals = cloud.total_prepared(lambda *sites: Leaves(*sites).assignment_totals, centres)
     return {key: Fit.of(centres[key], totals[key]) for key in centres}
 
 
 def _assignment_totals(centres: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return _cluster_totals(centres, centre_distances(vectors, centres).argmin(axis=0), vectors, weights)
+    return cluster_totals(centres, centre_distances(vectors, centres).argmin(axis=0), vectors, weights)
 
 
 def _anchor_totals(anchors: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return _cluster_totals(anchors, nearest_rows(vectors, anchors)[0], vectors, weights)
+    return cluster_totals(anchors, nearest_rows(vectors, anchors)[0], vectors, weights)
 
 
 def _totals_and_moves(model: tuple, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -211,14 +208,7 @@ def _totals_and_moves(model: tuple, vectors: np.ndarray, weights: np.ndarray) ->
     centres, previous = model
     labels = centre_distances(vectors, centres).argmin(axis=0)
     before = -1 if previous is None else centre_distances(vectors, previous).argmin(axis=0)
-    return np.append(_cluster_totals(centres, labels, vectors, weights), np.count_nonzero(labels != before))
-
-
-def _cluster_totals(centres: np.ndarray, labels: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The inertia; then per cluster the summed offsets from its centre, which do not cancel, and its size."""
-    offsets = vectors.T - centres.T.take(labels, axis=1)
-    sums = np.stack([np.bincount(labels, terms, len(centres)) for terms in (*(offsets * weights), weights)], axis=1)
-    return np.append(np.square(offsets).sum(axis=0) @ weights, sums)
+    return np.append(cluster_totals(centres, labels, vectors, weights), np.count_nonzero(labels != before))
 
 
 def _seeds(

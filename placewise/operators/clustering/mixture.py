@@ -87,21 +87,24 @@ def assign_memberships(points: DataFrame, mixtures: Mapping[int, Mixture], cohor
     return points.withColumn("memberships", posterior(cohort, "vector")).withColumn("cluster", likeliest)
 
 
-def fit_mixtures(cloud: Cloud, centres: Mapping[int, np.ndarray], tolerance: float = TOLERANCE) -> dict[int, Mixture]:
+def fit_mixtures(
+    cloud: Cloud, centres: Mapping[int, np.ndarray], tolerance: float = TOLERANCE, max_passes: int = MAX_PASSES
+) -> dict[int, Mixture]:
     """For each cohort that has `centres`, a mixture with one component started from each of them.
 
     Every pass over all points improves all mixtures, each until its mean log-likelihood gains less than `tolerance`.
+    One that still gains after `max_passes` is returned as it then stands, and a warning says so.
     """
     mixtures = {cohort: _from_centres(own) for cohort, own in centres.items()}
     improving = dict.fromkeys(mixtures, -np.inf)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         if not improving:
             return mixtures
         for (cohort,), totals in cloud.total(_expectation, {(key,): mixtures[key] for key in improving}).items():
             mixtures[cohort], likelihood = _maximization(mixtures[cohort], totals)
             if abs(likelihood - improving.pop(cohort)) >= tolerance:
                 improving[cohort] = likelihood
-    log.warning("Stopped fitting mixtures after %d passes", MAX_PASSES)
+    log.warning("Stopped fitting mixtures after %d passes", max_passes)
     return mixtures
 
 

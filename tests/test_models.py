@@ -6,9 +6,11 @@ from pytest import approx
 from placewise.operators.clustering import cloud as cloud_module
 from placewise.operators.clustering import kmeans
 from placewise.operators.clustering.cloud import Cloud
+from placewise.operators.clustering.kd_leaves import Leaves, cluster_totals, kd_order
 from placewise.operators.clustering.kmeans import Centres, Fit, fit_kmeans, in_ascending_order, refit_from
 from placewise.operators.clustering.mixture import Mixture, fit_mixtures
 from placewise.operators.clustering.study import ClusterStudy, Method, elbow
+from placewise.plans.arrays import centre_distances
 from tests import brute_force
 from tests.brute_force import by_first_member, column
 from tests.building import blobs, feature_table_of, points_of
@@ -58,6 +60,32 @@ def test_one_absurd_value_does_not_hide_the_structure_of_the_rest(spark, places)
     assert fit.inertia <= 1.02 * 5.25 / 6 * places * (raw[:-1].var(axis=0) / raw.var(axis=0)).sum()
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_assigning_by_boxes_equals_assigning_site_by_site_ties_included(seed):
+    draw = np.random.default_rng(seed)
+    vectors = draw.normal(0, 3, (draw.choice([1, 17, 900]), 1 + seed % 4)).round(seed % 2)
+    weights, centres = draw.integers(1, 1_000, len(vectors)).astype(float), draw.choice(vectors, 5)[[0, 0, 1, 2, 3, 4]]
+    expected = cluster_totals(centres, centre_distances(vectors, centres).argmin(axis=0), vectors, weights)
+    for order in (kd_order(vectors), draw.permutation(len(vectors))):
+        assert Leaves(vectors[order], weights[order]).assignment_totals(centres) == approx(expected, rel=1e-9, abs=1e-7)
+
+
+def test_a_stored_cloud_uses_several_tasks_and_under_half_the_distances(spark):
+    draw = np.random.default_rng(0)
+    raw = np.exp(draw.normal(size=(20_000, 2)) @ draw.normal(0, 0.5, (2, 6)) + draw.normal(0, 0.3, (20_000, 6)))
+    cloud = Cloud.of(points_of(spark, (raw - raw.mean(axis=0)) / raw.std(axis=0)), 6)
+
+    def evaluations(centres, vectors, weights):
+        (leaves := Leaves(vectors, weights)).assignment_totals(centres)
+        return np.array([float(leaves.evaluations)])
+
+    fits = fit_kmeans(cloud, [2, 8], starts=1, max_passes=3)
+    counts = cloud.total(evaluations, {key: fit.centres for key, fit in fits.items()})
+
+    assert cloud.partitions == min(5, spark.sparkContext.defaultParallelism)
+    assert all(count < 20_000 * k / 2 for (_, k), count in counts.items())
+
+
 def test_an_empty_cluster_moves_to_the_farthest_site_if_there_is_one():
     centres = np.array([[0.0], [0.0]])
     fit = Fit(centres, centres, np.array([3, 0]), 14.0)
@@ -66,9 +94,8 @@ def test_an_empty_cluster_moves_to_the_farthest_site_if_there_is_one():
     assert fit.reseeded(np.zeros((1, 1))).has_settled(1e-4)
 
 
-def test_a_fit_that_runs_out_of_passes_says_so(spark, monkeypatch, caplog):
-    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
-    fit_kmeans(Cloud.of(points_of(spark, np.random.default_rng(0).normal(size=(300, 3))), 3), [4])
+def test_a_fit_that_runs_out_of_passes_says_so(spark, caplog):
+    fit_kmeans(Cloud.of(points_of(spark, np.random.default_rng(0).normal(size=(300, 3))), 3), [4], max_passes=1)
     assert "had not settled" in caplog.text
 
 
