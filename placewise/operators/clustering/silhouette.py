@@ -3,21 +3,24 @@
 A point's silhouette is (b - a) / max(a, b), where a is its mean distance to the rest of its cluster and b
 the least mean distance to another cluster; a point alone in its cluster scores 0.
 
-Scoring a point exactly takes its distance to every other point. Those distances are never rows: the
+A point's mean distance to a cluster is at least its distance to the cluster's mean, and at most the root of its
+mean squared distance, which the cluster's variance gives. So one comparison per cluster leaves a few *rivals*
+that can give b, and only their points and the own cluster's are measured. Those distances are never rows: the
 work is cut into tiles of bounded size, and a tile returns only a sum per point and cluster.
 The mean silhouettes that choose k need no such tiles; see `separation`.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from placewise.functions.vectors import point_identity, uniform_draw
 from placewise.plans.arrays import squared_distances, to_matrix
-from placewise.plans.checkpoints import Measured, measure
+from placewise.plans.checkpoints import Measured, checkpoint, measure
 from placewise.plans.joins import lookup
 from placewise.plans.ordering import number_within
 from placewise.plans.parallel import cores, task_count
@@ -29,13 +32,17 @@ TILE_PROBES = 8_192
 TILE_SITES = 16_384
 TILE_SUMS = 1_000_000
 
-_TILE_SCHEMA = "site bigint, cluster int, other int, total double, members double"
+# Measuring so many pairs takes less time than the jobs that would find the rivals.
+UNPRUNED_PAIRS = 500_000_000
+
+_SUMS = "site bigint, cluster int, other int, total double, members double"
+_RIVALS = "site bigint, vector array<double>, cluster int, lot int, floor double, ceiling double"
 
 
 def silhouette_profile(assigned: DataFrame) -> DataFrame:
     """Each `location` with its exact `silhouette`, its `sort_position` in its `cluster` and the `overall_mean`.
 
-    The cost grows with the square of the points. With fewer than two clusters there are no rows.
+    The cost grows with the points times the size of a cluster. With fewer than two clusters there are no rows.
     """
     sites = _sites(assigned)
     scores = _score(sites, sites.frame, sites.rows).join(sites.frame.select("site", "vector", "weight"), "site")
@@ -61,13 +68,23 @@ def cluster_silhouettes(assigned: DataFrame, probes_per_cluster: int = PROBES_PE
     return clusters.frame.withColumnRenamed("silhouette", "mean_silhouette").withColumn("overall_mean", overall)
 
 
+def exact_mean(sites: DataFrame) -> float | None:
+    """The mean silhouette of distinct sites that have a `weight` and a `cluster`; None under two clusters."""
+    sites = _numbered(sites)
+    scores = _score(sites, sites.frame, sites.rows).join(sites.frame.select("site", "weight"), "site")
+    return scores.agg(_weighted_mean("weight")).first()[0]
+
+
 def _weighted_mean(weight: str) -> Column:
     return F.sum(F.col("silhouette") * F.col(weight)) / F.sum(weight)
 
 
 def _sites(assigned: DataFrame) -> Measured:
     weight, identity = F.count("*").cast("double").alias("weight"), F.min(point_identity(assigned)).alias("identity")
-    sites = assigned.groupBy("vector", "cluster").agg(weight, identity)
+    return _numbered(assigned.groupBy("vector", "cluster").agg(weight, identity))
+
+
+def _numbered(sites: DataFrame) -> Measured:
     clusters = F.approx_count_distinct("cluster", rsd=0.2)
     return measure(sites.withColumn("site", F.monotonically_increasing_id()), clusters=clusters)
 
@@ -98,24 +115,77 @@ def _score(sites: Measured, probes: DataFrame, expected_probes: int) -> DataFram
 
 
 def _distance_sums(sites: Measured, probes: DataFrame, expected_probes: int) -> DataFrame:
-    """Hash probes into rows and sites into columns of a grid of tiles, and sum distances in each tile."""
-    spark = probes.sparkSession
-    columns = max(math.ceil(sites.rows / TILE_SITES), 1)
-    probes_per_tile = min(TILE_PROBES, TILE_SUMS / max(min(sites.figures.clusters, TILE_SITES), 1))
-    rows = max(math.ceil(expected_probes / probes_per_tile), math.ceil(cores(spark) / columns))
-
-    def in_tiles(frame: DataFrame, first: Column, count: int, step: int) -> DataFrame:
-        tiles = F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step)))
+    """Partial sums of each probe's distances to its own cluster and to every `other` that may be the nearest."""
+    probes = probes.select("site", "vector", "cluster")
+    targets = sites.frame.select(*probes.columns, "weight")
+    if expected_probes * sites.rows <= UNPRUNED_PAIRS:
+        return _each_with_all(probes, expected_probes, targets, sites.rows, sites.figures.clusters, _sum_tile, _SUMS)
+
+    searches = checkpoint(_searches(sites, probes, expected_probes))
+    targets = targets.withColumn("lot", F.col("cluster"))
+    counts = [side.groupBy("lot").agg(F.count("*").alias(name)) for side, name in ((searches, "m"), (targets, "n"))]
+    grid = f"ceil(m / {TILE_PROBES}) AS rows", f"ceil(n / {TILE_SITES}) AS columns"
+    grids = measure(counts[0].join(counts[1], "lot").selectExpr("*", *grid), pairs=F.expr("sum(double(m) * n)"))
+    tasks = task_count(probes.sparkSession, grids.figures.pairs or 0, TILE_PROBES * TILE_SITES / 2)
+    searches, targets = (lookup(side, grids, ["lot"]).drop("m", "n") for side in (searches, targets))
+    return _in_tiles(searches, targets, tasks, _sum_tile, _SUMS)
+
+
+def _searches(sites: Measured, probes: DataFrame, expected_probes: int) -> DataFrame:
+    """Each probe once for its own cluster and once for each rival, which `lot` names."""
+    dimensions, clusters = len(sites.frame.first().vector), sites.figures.clusters
+    means = ", ".join(f"sum(weight * vector[{axis}]) / sum(weight)" for axis in range(dimensions))
+    squares = " + ".join(f"pow(vector[{axis}], 2)" for axis in range(dimensions))
+    moments = F.expr(f"array({means}) AS vector"), F.expr(f"sum(weight * ({squares})) / sum(weight) AS mean_square")
+    centroids = sites.frame.groupBy("cluster").agg(F.min("site").alias("site"), *moments)
+    rivals = _each_with_all(probes, expected_probes, centroids, clusters, clusters, _find_rivals, _RIVALS)
+    if clusters > TILE_SITES:
+        rivals = rivals.withColumn("ceiling", F.min("ceiling").over(Window.partitionBy("site")))
+    return rivals.where("lot = cluster OR floor <= ceiling").drop("floor", "ceiling")
+
+
+def _each_with_all(
+    probes: DataFrame, n_probes: int, targets: DataFrame, n_targets: int, clusters: int, compare: Callable, schema: str
+) -> DataFrame:
+    """`_in_tiles` with all rows in one lot, where `compare` returns at most a row per probe and cluster."""
+    spark, columns = probes.sparkSession, max(math.ceil(n_targets / TILE_SITES), 1)
+    probes_per_tile = min(TILE_PROBES, TILE_SUMS / max(min(clusters, TILE_SITES), 1))
+    rows = max(math.ceil(n_probes / probes_per_tile), math.ceil(cores(spark) / columns))
+    grid = {"lot": F.lit(0), "rows": F.lit(rows), "columns": F.lit(columns)}
+    tasks = task_count(spark, 2 * rows * columns, 1)
+    return _in_tiles(probes.withColumns(grid), targets.withColumns(grid), tasks, compare, schema)
+
+
+def _in_tiles(probes: DataFrame, targets: DataFrame, tasks: int, compare: Callable, schema: str) -> DataFrame:
+    """Hash each lot's probes into its `rows` and its targets into its `columns`, and `compare` them in every tile."""
+
+    def seated(side: DataFrame, own: str, crossed: str, tile: str) -> GroupedData:
+        names = side.drop("rows", "columns").columns
+        places = f"pmod(xxhash64(site), {own}) AS own", f"explode(sequence(0L, {crossed} - 1)) AS crossed"
         # Naming the columns afresh lets Spark tell the two sides apart when both come from one table.
-        names = ["site", "vector", "cluster", "weight"]
-        spread = frame.select(tiles, *names).toDF("tile", *names)
-        return spread.repartition(task_count(spark, 2 * rows * columns, 1), "tile")
-
-    hashed = F.xxhash64("site")
-    left = in_tiles(probes, F.pmod(hashed, F.lit(rows)) * columns, columns, 1)
-    right = in_tiles(sites.frame, F.pmod(hashed, F.lit(columns)), rows, columns)
-    tiles = left.groupBy("tile").cogroup(right.groupBy("tile"))
-    return tiles.applyInArrow(_sum_tile, _TILE_SCHEMA)
+        seats = side.selectExpr("*", *places).selectExpr(tile, *names).toDF("tile", *names)
+        return seats.repartition(tasks, "lot", "tile").groupBy("lot", "tile")
+
+    left = seated(probes, "rows", "columns", "own * columns + crossed")
+    return left.cogroup(seated(targets, "columns", "rows", "crossed * columns + own")).applyInArrow(compare, schema)
+
+
+def _find_rivals(probes: pa.Table, centroids: pa.Table) -> pa.Table:
+    """Probes beside each cluster whose `floor` is not above the least `ceiling` of another; both are squares."""
+    if not probes.num_rows or not centroids.num_rows:
+        return pa.table({})
+    means, numbers = to_matrix(centroids["vector"]), centroids["cluster"].to_numpy()
+    # The margins are wider than any rounding error, and can only add a rival.
+    variances = centroids["mean_square"].to_numpy() * (1 + 1e-9) - np.square(means).sum(axis=1)
+    own, found = probes["cluster"].to_numpy(), []
+    for rows, floors in squared_distances(to_matrix(probes["vector"]), means):
+        is_own = own[rows, None] == numbers
+        ceilings = np.where(is_own, np.inf, floors + variances).min(axis=1) * (1 + 1e-6)
+        i, j = np.nonzero(is_own | (floors <= ceilings[:, None]))
+        found.append((rows.start + i, numbers[j], floors[i, j], ceilings[i]))
+    taken, *figures = map(np.concatenate, zip(*found))
+    kept = probes.select(["site", "vector", "cluster"]).take(taken)
+    return pa.table([*kept.columns, *figures], [*kept.column_names, "lot", "floor", "ceiling"])
 
 
 def _sum_tile(probes: pa.Table, sites: pa.Table) -> pa.Table:
