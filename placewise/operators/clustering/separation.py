@@ -1,144 +1,184 @@
-"""Mean silhouettes of k-means fits, with every point scored and at a cost linear in the points.
+"""Mean silhouettes of k-means fits, proven to within a tolerance, at a cost linear in the points.
 
-A point is not compared with all others but with *cells*: the points that are nearest to one anchor and share a
-cluster in every fit. Those right at the anchor, which may be a crowd of near copies, form a cell apart. A cell's
-moments give the exact mean and variance of its squared distances from any point, and those give the mean distance
-to second order. The cells are made finer until that second-order term moves the points' scores by no more than
-`MAX_CORRECTION` on average, which serves as the estimate of the error. A cell of one site is exact.
+Every point is scored against the `balls` of its fit, which bound its mean distance to each cluster, and so its
+silhouette, from both sides. Neighbouring points start at the roots together and open only the balls that keep their
+bounds apart. If the bounds on the mean are too far apart even at the leaves, the trees are built again, four times as
+fine. How fine they must be depends on the shape of the data, not on the number of points.
+
+The driver holds, and sends to tasks, at most `TREE_BYTES` of trees at a time, and the smaller sample that shaped them.
+A fit that would need more than that is scored exactly, in tiles. So is a cohort too small for trees to save anything.
 """
 
-import logging
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from placewise.operators.clustering.balls import BallTrees, Branching, combined, tree_bytes
 from placewise.operators.clustering.cloud import ANCHORS, Cloud, by_cohort
-from placewise.operators.clustering.kmeans import SEED, centre_distances
-from placewise.plans.arrays import from_matrix, nearest_rows, squared_distances, to_matrix
-
-log = logging.getLogger(__name__)
+from placewise.operators.clustering.kmeans import SEED, Centres
+from placewise.operators.clustering.silhouette import exact_mean
+from placewise.plans.arrays import centre_distances, from_matrix, squared_distances, to_matrix
 
-MAX_CORRECTION = 0.005
-MAX_ANCHORS = 2**15
-PAIRS_AT_ONCE = 2**15
+TOLERANCE = 0.01
+TREE_BYTES = 64 * 2**20
+FEW_POINTS = 4_096
+FIRST_SPLITS = 192
+SAMPLE_PER_SPLIT = 32
+NEIGHBOURS_AT_ONCE = 512
 
 
-def mean_silhouettes(cloud: Cloud, fits: Mapping[tuple, np.ndarray], seed: int = SEED) -> dict[tuple, float]:
-    """The mean silhouette when a cohort's points go to their nearest centres; -1 if all go to one.
+def mean_silhouettes(
+    cloud: Cloud, fits: Mapping[tuple, np.ndarray], seed: int = SEED, tolerance: float = TOLERANCE
+) -> dict[tuple, float]:
+    """Within `tolerance`, the mean silhouette when a cohort's points go to their nearest centres; -1 if all go to one.
 
-    `fits` holds centres under keys that start with their cohort. All fits of a cohort share the same cells.
+    `fits` holds centres under keys that start with their cohort.
     """
-    scores = {}
+    return {key: float(bounds.mean()) for key, bounds in silhouette_bounds(cloud, fits, seed, tolerance).items()}
+
+
+def silhouette_bounds(
+    cloud: Cloud, fits: Mapping[tuple, np.ndarray], seed: int = SEED, tolerance: float = TOLERANCE
+) -> dict[tuple, np.ndarray]:
+    """For each fit, two numbers at most `2 * tolerance` apart between which its mean silhouette lies."""
+    bounds = {}
     for batch in cloud.batches():
-        scores |= _refined_scores(batch, {key: fit for key, fit in fits.items() if key[0] in batch.cohorts}, seed)
-    return {key: scores[key] for key in fits}
-
-
-def _refined_scores(cloud: Cloud, fits: Mapping[tuple, np.ndarray], seed: int) -> dict[tuple, float]:
-    scores, pending, anchors = {}, defaultdict(list), ANCHORS
-    for key in fits:
-        pending[key[0]].append(key)
-    while pending and anchors <= MAX_ANCHORS:
-        centres = {cohort: [fits[key] for key in keys] for cohort, keys in pending.items()}
-        cells = _summarize(cloud, cloud.anchors(anchors, seed), centres)
-        for (cohort,), totals in cloud.total(_Cells.silhouette_totals, cells).items():
-            means, corrections = totals.reshape(2, -1) / cloud.cohorts[cohort]
-            scores.update(zip(pending[cohort], means.tolist()))
-            if corrections.max() <= MAX_CORRECTION:
-                del pending[cohort]
-        anchors *= 4
-    if pending:
-        log.warning("Silhouettes of %d cohorts may be imprecise even with %d anchors", len(pending), MAX_ANCHORS)
-    return scores
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """A cohort's cells: their anchors, sizes and clusters, and the moments of (offset, squared length of offset)."""
-
-    centres: Sequence[np.ndarray]
-    anchors: np.ndarray
-    labels: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    covariances: np.ndarray
-
-    def silhouette_totals(self, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The sites' summed silhouettes under each fit, and then how far the second-order term moved them."""
-        ks = [len(centres) for centres in self.centres]
-        shares = np.vstack([(labels == np.arange(k)[:, None]) * self.sizes for labels, k in zip(self.labels.T, ks)])
-        blocks = np.array_split(vectors, -(-len(vectors) * len(self.sizes) // PAIRS_AT_ONCE))
-        sums = np.concatenate([shares @ self._mean_distances(block) for block in blocks], axis=2)
-        cuts = np.cumsum(ks)[:-1]
-        per_fit = zip(np.split(sums, cuts, axis=1), np.split(shares.sum(axis=1), cuts), _labels(vectors, self.centres))
-        fine, coarse = np.stack([_silhouettes(*fit) for fit in per_fit], axis=1)
-        return np.vstack([fine, np.abs(fine - coarse)]) @ weights
-
-    def _mean_distances(self, vectors: np.ndarray) -> np.ndarray:
-        """Two estimates, by cell and vector. A squared distance is linear in the quantities whose moments are held."""
-        gaps = vectors.T - self.anchors[:, :, None]
-        slopes = np.concatenate([-2 * gaps, np.ones_like(gaps[:, :1])], axis=1)
-        mean = np.maximum(np.einsum("cdv,cdv->cv", gaps, gaps) + (self.means[:, None] @ slopes)[:, 0], 0)
-        variance = np.maximum(np.einsum("cdv,cdv->cv", slopes, self.covariances @ slopes), 0)
-        spread = np.sqrt(np.square(mean) + variance / 4)
-        return np.sqrt([np.divide(np.square(mean), spread, out=np.zeros_like(mean), where=spread > 0), mean])
-
-
-def _silhouettes(sums: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """From summed distances by estimate, cluster and site: the silhouettes by estimate and site."""
-    if np.count_nonzero(sizes) < 2:
-        return np.full((len(sums), len(own)), -1.0)
-    a = sums[:, own, np.arange(len(own))] / np.maximum(sizes[own] - 1, 1)
-    is_other = (np.arange(len(sizes))[:, None] != own) & (sizes[:, None] > 0)
-    b = np.where(is_other, sums / np.maximum(sizes, 1)[:, None], np.inf).min(axis=1)
-    return np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=(sizes[own] > 1) & (a + b > 0))
-
-
-def _labels(vectors: np.ndarray, fits: Sequence[np.ndarray]) -> list[np.ndarray]:
-    return [centre_distances(vectors, centres).argmin(axis=0) for centres in fits]
-
-
-def _squared_core_radii(anchors: np.ndarray) -> np.ndarray:
-    """An anchor's core reaches a tenth of the way to the next anchor."""
-    second = min(1, len(anchors) - 1)
-    blocks = squared_distances(anchors, anchors)
-    return np.concatenate([np.partition(block, second, axis=1)[:, second] for _, block in blocks]) / 100
-
-
-def _summarize(
-    cloud: Cloud, anchors: Mapping[int, np.ndarray], centres: Mapping[int, Sequence[np.ndarray]]
-) -> dict[tuple, _Cells]:
-    """The cells of each cohort that has `centres`, from one pass."""
-    terms, cores = cloud.dimensions + 2, {cohort: _squared_core_radii(anchors[cohort]) for cohort in centres}
-    upper = np.triu_indices(terms)
-    names = [f"moment_{i}_{j}" for i, j in zip(*upper)]
-
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cohort, sites in by_cohort(batches):
-            if cohort in centres:
-                vectors, weights = to_matrix(sites["vector"]), sites["weight"].to_numpy()
-                nearest, _ = nearest_rows(vectors, anchors[cohort])
-                offsets = vectors - anchors[cohort][nearest]
-                values = [np.ones(len(sites)), *offsets.T, np.square(offsets).sum(axis=1)]
-                at_anchor = values[-1] < cores[cohort][nearest]
-                keys = np.column_stack([nearest, at_anchor, *_labels(vectors, centres[cohort])])
-                cells, cell_of = np.unique(keys, axis=0, return_inverse=True)
-                sums = [np.bincount(cell_of, weights * values[i] * values[j]) for i, j in zip(*upper)]
-                columns = [sites["cohort"][: len(cells)], from_matrix(cells), *sums]
-                yield pa.record_batch(columns, ["cohort", "cell", *names])
-
-    schema = ", ".join(["cohort int, cell array<bigint>", *(f"{name} double" for name in names)])
-    table = cloud.sites.mapInArrow(moments, schema).groupBy("cohort", "cell").sum(*names).toArrow()
-    summaries = {}
-    for cohort, rows in by_cohort(table.sort_by("cohort").combine_chunks().to_batches()):
-        cells, products = to_matrix(rows["cell"]), np.empty((len(rows), terms, terms))
-        products[:, upper[0], upper[1]] = products[:, upper[1], upper[0]] = np.column_stack(rows.columns[2:])
-        sizes = products[:, 0, 0]
-        means = products[:, 0, 1:] / sizes[:, None]
-        covariances = products[:, 1:, 1:] / sizes[:, None, None] - means[:, :, None] * means[:, None]
-        own_anchors, labels = anchors[cohort][cells[:, 0]], cells[:, 2:]
-        summaries[cohort,] = _Cells(centres[cohort], own_anchors, labels, sizes, means, covariances)
-    return summaries
+        bounds |= _refined(batch, {key: fit for key, fit in fits.items() if key[0] in batch.cohorts}, seed, tolerance)
+    return {key: bounds[key] for key in fits}
+
+
+def _refined(cloud: Cloud, fits: Mapping[tuple, np.ndarray], seed: int, tolerance: float) -> dict[tuple, np.ndarray]:
+    small = [cohort for cohort, *_ in fits if cloud.cohorts[cohort] <= FEW_POINTS]
+    bounds, splits = _of_few_points(cloud.only(small), fits) if small else {}, FIRST_SPLITS
+    while pending := sorted((key for key in fits if key not in bounds), key=lambda key: key[0]):
+        at_once = TREE_BYTES // tree_bytes(max(len(fits[key]) for key in pending), splits, cloud.dimensions)
+        if not at_once:
+            return bounds | {key: _in_tiles(cloud.only(key[:1]), fits[key]) for key in pending}
+        for first in range(0, len(pending), at_once):
+            some = {key: fits[key] for key in pending[first : first + at_once]}
+            found = _from_trees(cloud, some, splits, seed, tolerance)
+            bounds |= {key: own for key, own in found.items() if np.ptp(own) <= 2 * tolerance}
+        splits *= 4
+    return bounds
+
+
+def _from_trees(
+    cloud: Cloud, fits: Mapping[tuple, np.ndarray], splits: int, seed: int, tolerance: float
+) -> dict[tuple, np.ndarray]:
+    # The anchors add the outliers that an even sample misses, and that would stretch the balls around them.
+    anchors, cloud = cloud.anchors(ANCHORS, seed), cloud.only(cohort for cohort, *_ in fits)
+    shaping = {own: (anchors[own], np.ones(len(anchors[own]))) for own in cloud.cohorts}
+    size = SAMPLE_PER_SPLIT * splits
+    for own, (vectors, weights) in cloud.sample(size, seed).items():
+        stands_for = np.maximum(weights, cloud.cohorts[own] / size)
+        shaping[own] = [np.concatenate(parts) for parts in zip(shaping[own], (vectors, stands_for))]
+    trees = _filled(cloud, {key: Branching.over(*shaping[key[0]], centres, splits) for key, centres in fits.items()})
+    # Aiming below the allowed gap leaves room for the neighbourhoods that cannot reach it.
+    totals = cloud.total(partial(_bound_totals, gap=1.6 * tolerance), trees)
+    return {key: own / cloud.cohorts[key[0]] for key, own in totals.items()}
+
+
+def _filled(cloud: Cloud, branchings: Mapping[tuple, Branching]) -> dict[tuple, BallTrees]:
+    """Count every site in the balls on its path, in one pass for all fits."""
+    keys, schema = list(branchings), "fit bigint, node bigint, figures array<double>"
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _per_node(
+            (fit, node, figures)
+            for cohort, sites in by_cohort(batches)
+            for fit, key in enumerate(keys)
+            if key[0] == cohort
+            for node, figures in branchings[key].measure(to_matrix(sites["vector"]), sites["weight"].to_numpy())
+        )
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ((b["fit"].to_pylist(), b["node"].to_pylist(), to_matrix(b["figures"])) for b in batches if len(b))
+        return _per_node(row for own in columns for row in zip(*own))
+
+    table = cloud.sites.mapInArrow(measure, schema).repartition("fit", "node").mapInArrow(merge, schema).toArrow()
+    per_fit = (table.filter(table["fit"].to_numpy() == fit) for fit in range(len(keys)))
+    return {
+        key: BallTrees.of(branchings[key], rows["node"].to_numpy(), to_matrix(rows["figures"]))
+        for key, rows in zip(keys, per_fit)
+    }
+
+
+def _per_node(rows: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for fit, node, figures in rows:
+        totals[fit, node] = combined(totals[fit, node], figures) if (fit, node) in totals else figures
+    if totals:
+        yield pa.record_batch([*zip(*totals), from_matrix(np.array(list(totals.values())))], ["fit", "node", "figures"])
+
+
+def _bound_totals(trees: BallTrees, vectors: np.ndarray, weights: np.ndarray, gap: float) -> np.ndarray:
+    """The sum of the lower bounds on the points' silhouettes, and of the upper."""
+    groups = trees.branching.neighbourhoods(vectors, NEIGHBOURS_AT_ONCE)
+    return sum(_bounds(trees, own, vectors[rows], weights[rows], gap) @ weights[rows] for own, rows in groups)
+
+
+def _bounds(trees: BallTrees, own: int, probes: np.ndarray, weights: np.ndarray, gap: float) -> np.ndarray:
+    """Lower and upper silhouettes of sites of cluster `own`, a mean `gap` apart if the trees are fine enough."""
+    nodes = occupied = np.flatnonzero(trees.sizes[: len(trees.branching.centres)])
+    if len(occupied) < 2 or trees.sizes[own] < 2:
+        return np.full((2, len(probes)), -1.0 if len(occupied) < 2 else 0.0)
+    is_own, sums = occupied == own, trees.distance_sums(nodes, probes)
+    others = trees.sizes[occupied] - is_own
+    while True:
+        clusters = occupied.searchsorted(trees.branching.clusters[nodes])
+        means = np.array([sums[clusters == cluster].sum(axis=0) / count for cluster, count in enumerate(others)])
+        a, b = means[is_own][0], means[~is_own].min(axis=0)
+        bounds = _silhouettes(a[::-1], b)
+        if (bounds[1] - bounds[0]) @ weights <= gap * weights.sum():
+            return bounds
+
+        matters = is_own[:, None] | (means[:, 0] <= b[1])
+        leverage = matters * weights / np.maximum(a[1], b[1]) / others[:, None]
+        blame = np.einsum("np,np->n", sums[:, 1] - sums[:, 0], leverage[clusters])
+        avoidable = blame * (trees.branching.children[nodes] > 0)
+        if avoidable.sum() <= max(blame.sum(), 0) / 10:
+            return bounds
+        is_loose = avoidable >= avoidable[avoidable > 0].mean() / 2
+        children = trees.opened(nodes[is_loose])
+        nodes = np.concatenate([nodes[~is_loose], children])
+        sums = np.concatenate([sums[~is_loose], trees.distance_sums(children, probes)])
+
+
+def _silhouettes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.divide(b - a, np.maximum(a, b), out=np.zeros_like(b), where=a + b > 0)
+
+
+def _of_few_points(cloud: Cloud, fits: Mapping[tuple, np.ndarray]) -> dict[tuple, np.ndarray]:
+    """Exact means, from one pass in which each site meets all sites of its cohort once for all its fits."""
+    keys = {cohort: [key for key in fits if key[0] == cohort] for cohort in cloud.cohorts}
+    whole = {(own,): (*sites, [fits[key] for key in keys[own]]) for own, sites in cloud.sample(FEW_POINTS).items()}
+    return {
+        key: np.full(2, total / cloud.cohorts[cohort])
+        for (cohort,), totals in cloud.total(_exact_totals, whole).items()
+        for key, total in zip(keys[cohort], totals)
+    }
+
+
+def _exact_totals(cohort: tuple, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    sites, site_weights, fits = cohort
+    labels = [centre_distances(sites, centres).argmin(axis=0) for centres in fits]
+    members = np.hstack([(own[:, None] == np.unique(own)) * site_weights[:, None] for own in labels])
+    sums = np.vstack([np.sqrt(squares) @ members for _, squares in squared_distances(vectors, sites)])
+    totals, ends = [], np.cumsum([len(np.unique(own)) for own in labels])
+    per_fit = zip(fits, labels, np.hsplit(sums, ends), np.split(members.sum(axis=0), ends))
+    for centres, own, to_clusters, sizes in per_fit:
+        is_own = centre_distances(vectors, centres).argmin(axis=0)[:, None] == np.unique(own)
+        means = to_clusters / np.maximum(sizes - is_own, 1)
+        scores = np.full(len(vectors), -1.0)
+        if len(sizes) > 1:
+            scores = _silhouettes(means[is_own], np.where(is_own, np.inf, means).min(axis=1)) * (is_own @ sizes > 1)
+        totals.append(scores @ weights)
+    return np.array(totals)
+
+
+def _in_tiles(cloud: Cloud, centres: np.ndarray) -> np.ndarray:
+    mean = exact_mean(Centres(range(len(centres)), centres).assign(cloud.sites))
+    return np.full(2, -1.0 if mean is None else mean)

@@ -1,6 +1,6 @@
 """Silhouettes, agreement between clusterings, and clusters followed over time."""
 
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 
 import numpy as np
 import pytest
@@ -8,10 +8,12 @@ from pytest import approx
 
 from placewise.operators.clustering import separation, silhouette
 from placewise.operators.clustering.agreement import agreement
+from placewise.operators.clustering.balls import BallTrees, Branching
 from placewise.operators.clustering.cloud import Cloud
 from placewise.operators.clustering.over_time import best_matching, transitions
 from placewise.operators.clustering.study import ClusterStudy, Method
 from placewise.plans.arrays import small_table
+from placewise.plans.checkpoints import checkpoint
 from tests import brute_force
 from tests.brute_force import column
 from tests.building import blobs, day, feature_table_of, points_of
@@ -25,9 +27,11 @@ def test_silhouettes_use_unsquared_distances(spark):
     assert column(profile, "overall_mean") == approx([0.6537] * 4, abs=1e-4)
 
 
-def test_many_small_tiles_equal_brute_force_with_copies_and_singletons(spark, monkeypatch):
+@pytest.mark.parametrize("unpruned_pairs, tile_sites", [(10**9, 40), (0, 4)])
+def test_many_small_tiles_equal_brute_force_with_copies_and_singletons(spark, monkeypatch, unpruned_pairs, tile_sites):
+    monkeypatch.setattr(silhouette, "UNPRUNED_PAIRS", unpruned_pairs)
     monkeypatch.setattr(silhouette, "TILE_PROBES", 30)
-    monkeypatch.setattr(silhouette, "TILE_SITES", 40)
+    monkeypatch.setattr(silhouette, "TILE_SITES", tile_sites)
     bulk, planted = blobs([80, 50, 20], spread=8)
     vectors = np.vstack([bulk, np.tile(bulk[0], (70, 1)), np.full((5, 6), 33.3)])
     labels = np.concatenate([planted - 1, [0] * 70, [5, 5, 6, 6, 10]])
@@ -50,18 +54,58 @@ def test_sampled_means_are_close_and_small_clusters_stay_exact(spark):
     assert estimates[2][2] == approx(exact[labels == 2].mean())
 
 
-@pytest.mark.parametrize("anchors", [4, 512])
-def test_mean_silhouettes_match_all_pairs_however_coarse_the_first_cells(spark, monkeypatch, anchors):
-    monkeypatch.setattr(separation, "ANCHORS", anchors)
+def test_of_many_separated_clusters_only_the_nearest_few_are_measured(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    centres = 10.0 * np.array(list(product(range(20), range(10), range(10)))) + draw.uniform(-2, 2, (2_000, 3))
+    groups, pairs, sum_up = centres[:, None] + draw.normal(0, 0.7, (2_000, 50, 3)), [], silhouette._distance_sums
+    monkeypatch.setattr(silhouette, "_distance_sums", lambda *own: pairs.append(checkpoint(sum_up(*own))) or pairs[0])
+
+    found = silhouette.cluster_silhouettes(points_of(spark, np.vstack(groups), np.repeat(range(2_000), 50).tolist()))
+
+    with_centroids, with_points = 100_000 * 2_000, pairs[0].groupBy().sum("members").first()[0]
+    assert with_centroids + with_points < 0.03 * 100_000**2
+    for cluster, score in rows_of(found, "cluster", "mean_silhouette")[::200]:
+        sums = brute_force.distances(groups[cluster], np.vstack(groups)).reshape(50, 2_000, 50).sum(axis=2)
+        a, b = sums[:, cluster] / 49, np.delete(sums, cluster, axis=1).min(axis=1) / 50
+        assert score == approx(((b - a) / np.maximum(a, b)).mean())
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"FEW_POINTS": 0, "FIRST_SPLITS": 16}, {"FEW_POINTS": 0, "FIRST_SPLITS": 1, "TREE_BYTES": 40_000}],
+    ids=["few points", "trees that start too coarse", "trees that would grow too large"],
+)
+def test_bounds_on_mean_silhouettes_are_narrow_and_hold_the_mean_over_all_pairs(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(separation, name, value)
     vectors = np.vstack([np.random.default_rng(0).lognormal(size=(1500, 4)), np.ones((500, 4)), np.full((1, 4), 90)])
     fits = {(0, "many"): vectors[[0, 1, 2, 3, 3, -1]], (0, "two"): vectors[:2], (0, "one"): vectors[[0, 0]]}
 
-    found = separation.mean_silhouettes(Cloud.of(points_of(spark, vectors), 4), fits)
+    found = separation.silhouette_bounds(Cloud.of(points_of(spark, vectors), 4), fits, tolerance=0.004)
+
+    assert found.pop((0, "one")).tolist() == [-1, -1]
+    for key, (low, high) in found.items():
+        exact = brute_force.silhouettes(vectors, brute_force.distances(vectors, fits[key]).argmin(axis=1)).mean()
+        assert low - 1e-9 <= exact <= high + 1e-9 and high - low <= 0.008
+
+
+@pytest.mark.parametrize("shape", ["round", "lattice", "heavy tails", "one absurd value"])
+def test_every_ball_bounds_the_summed_distance_to_its_points(shape):
+    for draw in map(np.random.default_rng, range(40)):
+        noise = draw.normal(size=(draw.integers(2, 80), draw.integers(1, 7)))
+        absurd = np.vstack([0.004 + 1e-13 * noise, 240 + 0 * noise[:1]])
+        vectors = {"round": noise, "lattice": noise.round(), "heavy tails": noise**5}.get(shape, absurd)
+        weights, step = draw.choice([1.0, 1, 1, 2, 1_000], len(vectors)), draw.integers(1, 4)
+        branching = Branching.over(vectors[::step], weights[::step], vectors[:2], 20)
+        trees = BallTrees.of(branching, *map(np.array, zip(*branching.measure(vectors, weights))))
+        exact = np.zeros((len(trees.sizes), len(vectors)))
+        for rows, nodes in branching.descend(vectors):
+            np.add.at(exact, nodes, brute_force.distances(vectors[rows], vectors) * weights[rows, None])
+
+        bounds = trees.distance_sums(np.arange(len(exact)), vectors)
 
-    assert found.pop((0, "one")) == -1
-    for key, score in found.items():
-        labels = brute_force.distances(vectors, fits[key]).argmin(axis=1)
-        assert score == approx(brute_force.silhouettes(vectors, labels).mean(), abs=0.004)
+        rounding = 1e-9 * exact + 1e-4 * (trees.sizes * trees.radii)[:, None]
+        assert (bounds[:, 0] <= exact + rounding).all() and (exact <= bounds[:, 1] + rounding).all()
 
 
 def test_a_third_of_many_places_being_nearly_equal_biases_no_score(spark):
@@ -75,7 +119,7 @@ def test_a_third_of_many_places_being_nearly_equal_biases_no_score(spark):
 
     of_fit, of_groups = brute_force.silhouettes_in_blocks(vectors, fitted, groups)
 
-    assert study.kmeans_silhouette(4) == approx(of_fit.mean(), abs=separation.MAX_CORRECTION)
+    assert study.kmeans_silhouette(4) == approx(of_fit.mean(), abs=0.005)
     expected = [(group, sum(groups == group), of_groups[groups == group].mean(), of_groups.mean()) for group in (0, 1)]
     assert rows_of(silhouette.cluster_silhouettes(table.points)) == [approx(row, abs=0.01) for row in expected]
 
