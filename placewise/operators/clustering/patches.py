@@ -7,30 +7,35 @@ quadratic. It is avoided in two steps, neither of which approximates:
    enough neighbours in its stretch is surely core, and linked cores are surely in one cluster. Two
    different curves give overlapping stretches, so nearly all of a dense region merges into one *patch*.
 2. `link_patches` finds the remaining neighbours, which lie in different patches, by a grid join. Only
-   sites at the fringes take part, and crowded fringes are cut into tiles of bounded size.
+   sites at the fringes take part, and crowded fringes are cut into tiles of bounded size. Where two dense
+   patches face each other, one close pair is all that matters, and `closest_pair` looks for it by halving.
 
 Sites have `cohort`, `eps`, `min_samples`, a unique `site` id, `vector` and `weight`. Functions also take
 their `count`, which bounds the size of every table with a row per site, patch or box.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.functions.vectors import bounding_box, squared_distance, squared_distance_to_box
+from placewise.functions.vectors import bounding_box, squared_distance, squared_distance_to_box, z_order
+from placewise.operators.clustering.closest_pair import come_within
 from placewise.operators.components import connected_components
 from placewise.plans.arrays import squared_distances, to_matrix
 from placewise.plans.checkpoints import checkpoint, measure
 from placewise.plans.joins import bounded, lookup
+from placewise.plans.ordering import number_rows
 from placewise.plans.parallel import task_count
 
 GRID_AXES = 6
 CURVE_LEVELS = 6
 STRETCH = 1024
 TILE_SIDE = 1024
+CHUNK_SITES = 16_384
+CHUNK_PAIRS_PER_TASK = 32
 PAIRS_PER_TASK = 20_000_000
 MAX_SPARED_PATCHES = 2_000
 
@@ -92,7 +97,7 @@ def link_patches(patched: DataFrame, count: int, dimensions: int) -> DataFrame:
         .where(f"target_rank > rank OR (rank = {_UNSURE_RANK} AND src != dst)")
         .select("cell", "dst", "src", "rank", "needed", "vector", "eps", F.inline("boxes"))
         .where(F.sqrt(squared_distance_to_box("vector", dimensions)) <= F.col("eps"))
-        .select(*_BOX, "sites", "src", "needed", "vector", "eps", proves_link.alias("proves_link")),
+        .select(*_BOX, "sites", "src", "rank", "needed", "vector", "eps", proves_link.alias("proves_link")),
         pairs=F.sum("sites"),
     )
 
@@ -104,8 +109,37 @@ def link_patches(patched: DataFrame, count: int, dimensions: int) -> DataFrame:
         return links(lookup(targets, searches, _BOX))
     # One pair of sites is enough to link two sure patches, and spares them all their other searches.
     proven = measure(searches.frame.where("proves_link").select("src", "needed", "dst").distinct())
+    is_sure, sure_links = rank != _UNSURE_RANK, proven.frame
     unproven = lookup(searches.frame, proven, ["src", "dst"], "left_anti")
-    return links(pairs_in_tiles(unproven, targets)).union(proven.frame.selectExpr("*", "true", "1L"))
+    if (unproven.where(is_sure).agg(F.sum("sites")).first()[0] or 0) > PAIRS_PER_TASK:
+        found = compare_faces(unproven.where(is_sure), targets, dimensions).where("is_link")
+        sure_links = sure_links.union(found.selectExpr("src", "0L", "dst").distinct())
+        unproven = unproven.where(~is_sure)
+    return links(pairs_in_tiles(unproven, targets)).union(sure_links.selectExpr("*", "true", "1L"))
+
+
+def compare_faces(searches: DataFrame, targets: DataFrame, dimensions: int) -> DataFrame:
+    """`src`, `dst`, `is_link` and the `tests` made, for each two chunks of sure patches whose boxes are within reach.
+
+    The sites that search a box, and the sites in it, are each cut into compact chunks of at most `CHUNK_SITES`.
+    """
+    searched = lookup(targets, searches.select(*_BOX, "eps").distinct(), _BOX).withColumnRenamed("target", "vector")
+    near, far = _chunks(searches, [*_BOX, "src"], dimensions), _chunks(searched, _BOX, dimensions)
+    per_box = far.groupBy(*_BOX).agg(F.count("*").alias("sites"))
+    probes = lookup(near.selectExpr(*_BOX, "chunk", "low AS vector", "high AS top", "eps"), per_box, _BOX)
+    boxes = pairs_in_tiles(probes, far.selectExpr(*_BOX, "chunk AS facing", "low AS target", "high"))
+    gaps = (f"pow(greatest(target[{i}] - top[{i}], vector[{i}] - high[{i}], 0), 2)" for i in range(dimensions))
+    pairs = measure(boxes.where(f"sqrt({' + '.join(gaps)}) <= eps").select("chunk", "facing"))
+
+    @F.arrow_udf("is_link boolean, tests bigint")
+    def compare(own: pa.Array, opposite: pa.Array, eps: pa.Array) -> pa.Array:
+        sides = ([chunk.values.to_numpy().reshape(-1, dimensions) for chunk in side] for side in (own, opposite))
+        return pa.StructArray.from_arrays(zip(*map(come_within, *sides, eps.to_pylist())), ["is_link", "tests"])
+
+    filled = pairs.frame.join(near, "chunk").join(far.selectExpr("chunk AS facing", "sites AS opposite"), "facing")
+    spread = filled.repartition(task_count(searches.sparkSession, pairs.rows, CHUNK_PAIRS_PER_TASK), "chunk", "facing")
+    outcomes = spread.select("src", "dst", compare("sites", "opposite", "eps").alias("outcome"))
+    return outcomes.select("src", "dst", "outcome.*")
 
 
 def pairs_in_tiles(searches: DataFrame, targets: DataFrame) -> DataFrame:
@@ -126,6 +160,16 @@ def pairs_in_tiles(searches: DataFrame, targets: DataFrame) -> DataFrame:
     return rows.join(in_tiles(targets, "target", "targets", "probes", ("across", "down")).hint("shuffle_hash"), tile)
 
 
+def _chunks(sites: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
+    """Runs of each group's sites along a fine curve: a unique `chunk`, its box, and all coordinates as `sites`."""
+    cells = [f"floor({_in_cell_units(axis)} * 512)" for axis in range(min(dimensions, GRID_AXES))]
+    placed = sites.select(*keys, "eps", "vector", z_order(cells, 10).alias("position"))
+    numbered, _ = number_rows(placed, "number", [*keys, "position", "vector"])
+    contents = F.min("number").alias("chunk"), F.flatten(F.collect_list("vector")).alias("sites")
+    runs = numbered.groupBy(*keys, "eps", F.expr(f"number DIV {CHUNK_SITES} AS run"))
+    return checkpoint(runs.agg(*contents, *bounding_box("vector", dimensions)))
+
+
 def _in_own_cell(ranked: DataFrame, axes: range) -> DataFrame:
     """Sites as targets. Cells have side 2 * eps, so a ball meets few of them; boxes halve each side."""
     return ranked.selectExpr(
@@ -177,12 +221,8 @@ def _curve_position(dimensions: int) -> dict[str, Column]:
         f"floor(vector[IF(curve = 0, {axis}, {dimensions - 1 - axis})] * 2 / eps + curve * {shift}D)"
         for axis in range(count)
     ]
-    # The position interleaves the low bits of the cell numbers: this table spreads one number's bits.
-    spread = [sum((n >> bit & 1) << (bit * count) for bit in range(CURVE_LEVELS)) for n in range(2**CURVE_LEVELS)]
-    table = f"from_json('{spread}', 'array<bigint>')"
     region = ", ".join(f"shiftright({cell}, {CURVE_LEVELS})" for cell in cells)
-    bits = (f"shiftleft({table}[{cell} & {len(spread) - 1}], {axis})" for axis, cell in enumerate(cells))
-    return {"region": F.expr(f"xxhash64({region})"), "position": F.expr(" + ".join(bits))}
+    return {"region": F.expr(f"xxhash64({region})"), "position": z_order(cells, CURVE_LEVELS)}
 
 
 def _local_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

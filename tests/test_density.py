@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from placewise.operators import components
 from placewise.operators.clustering import patches
+from placewise.operators.clustering.closest_pair import come_within
 from placewise.operators.clustering.density import fit_dbscan
 from placewise.operators.clustering.nearest import nearest_targets
 from placewise.plans import joins, ordering
@@ -73,8 +74,49 @@ def test_a_dense_region_is_contracted_instead_of_listing_its_pairs(spark):
     assert patches.find_patches(sites, len(vectors), 3).select("patch").distinct().count() < 5
 
 
-def test_dense_regions_just_over_eps_apart_are_compared_in_bounded_tasks(spark, monkeypatch):
-    monkeypatch.setattr(patches, "STRETCH", 100)
+def facing_lines():
+    """Three dense lines: the first two just over the radius apart, the last two just under."""
+    along = np.random.default_rng(0).uniform(-0.1, 0.1, (3, 350, 1)) * [1, -1]
+    return (0.125 + along + np.array([0, 0.501, 1.0])[:, None, None] / np.sqrt(2)).reshape(-1, 2)
+
+
+@pytest.mark.parametrize("has_bridge", [False, True])
+def test_facing_dense_regions_are_linked_by_a_single_close_pair_or_not_at_all(spark, monkeypatch, has_bridge):
+    for name, value in {"STRETCH": 20, "CHUNK_SITES": 100, "PAIRS_PER_TASK": 10_000}.items():
+        monkeypatch.setattr(patches, name, value)
+    outcomes, compare_faces = [], patches.compare_faces
+    monkeypatch.setattr(patches, "compare_faces", lambda *given: outcomes.append(compare_faces(*given)) or outcomes[0])
+    vectors = facing_lines()
+    vectors[7] += has_bridge * 0.00101 / np.sqrt(2)
+    points = points_of(spark, vectors)
+
+    labels = column(fit_dbscan(points, 2).assign(points), "cluster")
+
+    assert labels.tolist() == brute_force.dbscan(vectors, 0.5, 3)[0] and len(set(labels)) == 2 - has_bridge
+    assert sum(row.tests for row in outcomes[0].collect()) < 350**2 / 4
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_halving_decides_exactly_at_the_closest_pairs_distance(seed):
+    draw = np.random.default_rng(seed)
+    a, b = (draw.normal(shift, 1, (draw.integers(1, 600), 1 + seed % 6)).round(seed % 4) for shift in (0, seed % 5))
+    closest = brute_force.distances(a, b).min()
+    assert come_within(a, b, closest)[0] and not come_within(a, b, np.nextafter(closest, -1))[0]
+
+
+def test_the_work_on_two_curved_faces_grows_far_slower_than_their_product():
+    def tests(count):
+        inner, outer = np.random.default_rng(0).normal(size=(2, count, 3))
+        shells = (r * side / np.linalg.norm(side, axis=1, keepdims=True) for r, side in ((1, inner), (1.501, outer)))
+        is_link, made = come_within(*shells, 0.5)
+        assert not is_link
+        return made
+
+    assert tests(16_000) < 8**1.5 * tests(2_000) < 16_000**2 / 20
+
+
+def test_crowded_sites_that_are_not_surely_core_are_compared_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(patches, "STRETCH", 2)
     monkeypatch.setattr(patches, "TILE_SIDE", 20)
     monkeypatch.setattr(patches, "PAIRS_PER_TASK", 10_000)
     loads, pairs_in_tiles = [], patches.pairs_in_tiles
@@ -85,8 +127,7 @@ def test_dense_regions_just_over_eps_apart_are_compared_in_bounded_tasks(spark,
         return pairs
 
     monkeypatch.setattr(patches, "pairs_in_tiles", watched)
-    along = np.random.default_rng(0).uniform(-0.1, 0.1, (3, 350, 1)) * [1, -1]
-    vectors = (0.125 + along + np.array([0, 0.501, 1.0])[:, None, None] / np.sqrt(2)).reshape(-1, 2)
+    vectors = facing_lines()[::2]
     points = points_of(spark, vectors)
 
     labels = column(fit_dbscan(points, 2).assign(points), "cluster")
