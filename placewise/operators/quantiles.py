@@ -1,8 +1,8 @@
 """Exact quantiles and descriptive statistics of groups of any size.
 
-Spark's `percentile` gathers a whole group in one task. That is done here only for groups that are known
-to be small; the others go to `selection`. Either way, the quantile at level q is interpolated
-linearly at position q * (n - 1) of the n sorted values.
+Spark's `percentile` gathers a whole group in one task. That is done here only if a first scan shows all groups to be
+small; otherwise they go to `selection`. Either way the input is read twice at most, and the quantile at level q is
+interpolated linearly at position q * (n - 1) of the n sorted values.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.operators.selection import count_slices, fits_one_task, pooled_moments, values_at_ranks
-from placewise.plans.checkpoints import checkpoint, measure
-from placewise.plans.joins import bounded, lookup
+from placewise.operators.selection import fits_one_task, sketch, tally, values_at_ranks
+from placewise.plans.checkpoints import checkpoint
+from placewise.plans.joins import lookup
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
@@ -48,13 +48,10 @@ def summarize(
     """
     if not all(0 <= level <= 1 for level in levels.values()):
         raise ValueError(f"Quantile levels must lie between 0 and 1: {dict(levels)}")
-    return _by_group_size(
-        series,
-        keys,
-        lambda small: _summarize_by_sorting(small, keys, levels, abs_deviation),
-        lambda large: _summarize_by_selection(large.unpivot(keys), [*keys, "series"], levels, abs_deviation),
-        largest_group,
-    )
+    if (sketches := _sketches_if_large(series, keys, largest_group)) is None:
+        return _summarize_by_sorting(series, keys, levels, abs_deviation)
+    summary = _summarize_by_selection(series.unpivot(keys), [*keys, "series"], sketches, levels)
+    return summary if abs_deviation else summary.drop("mean_abs_dev")
 
 
 def quantiles_at(series: Series, keys: Sequence[str], levels: DataFrame) -> DataFrame:
@@ -63,18 +60,11 @@ def quantiles_at(series: Series, keys: Sequence[str], levels: DataFrame) -> Data
     `levels` holds distinct rows of `level` with `series`, some of the keys or both, to say where it applies.
     """
     shared, groups = levels.drop("level").columns, [*keys, "series"]
-
-    def by_sorting(small: Series) -> DataFrame:
-        asked = lookup(_sorted_groups(small, keys), levels, shared)
+    if (sketches := _sketches_if_large(series, keys)) is None:
+        asked = lookup(_sorted_groups(series, keys), levels, shared)
         return asked.select(*groups, "level", _quantile_of_sorted("level").alias("quantile"))
-
-    def by_selection(large: Series) -> DataFrame:
-        values = large.unpivot(keys)
-        slices = count_slices(values, groups)
-        sizes = slices.groupBy(*groups).agg(F.sum("size").alias("n"))
-        return _select_quantiles(values, groups, slices, lookup(sizes, levels, shared))
-
-    return _by_group_size(series, keys, by_sorting, by_selection)
+    ranks = _ranks_around(lookup(sketches.select(*groups, "n"), levels, shared))
+    return _interpolated(tally(series.unpivot(keys), groups, sketches, ranks), groups, ranks)
 
 
 def mean_abs_deviation(values: DataFrame, keys: Sequence[str], means: DataFrame | None = None) -> DataFrame:
@@ -84,32 +74,14 @@ def mean_abs_deviation(values: DataFrame, keys: Sequence[str], means: DataFrame
     return lookup(values, means, keys).groupBy(*keys).agg(F.avg(distance).alias("mean_abs_dev"))
 
 
-def _by_group_size(
-    series: Series,
-    keys: Sequence[str],
-    for_small: Callable[[Series], DataFrame],
-    for_large: Callable[[Series], DataFrame],
-    largest_group: int | None = None,
-) -> DataFrame:
-    """Send each group down the path that its size calls for, so that one crowded date does not slow all others."""
-    if fits_one_task(_largest_group(series, keys) if largest_group is None else largest_group):
-        return for_small(series)
-    is_small = fits_one_task(F.col("count"))
-    in_small = F.sum(F.when(is_small, F.col("count")))
-    sizes = measure(series.frame.groupBy(*keys).count(), in_small=in_small, all=F.sum("count"))
-    # The second path takes a scan of its own, which pays only if the small groups hold most rows.
-    if 2 * (sizes.figures.in_small or 0) <= (sizes.figures.all or 0) or not keys:
-        return for_large(series)
-    large_groups = bounded(sizes.frame.where(~is_small).select(*keys), sizes.rows)
-    small, large = (lookup(series.frame, large_groups, keys, how) for how in ("left_anti", "left_semi"))
-    return for_small(Series(small, series.names)).unionByName(for_large(Series(large, series.names)))
-
-
-def _largest_group(series: Series, keys: Sequence[str]) -> int:
-    """The most rows in a group whose keys are not null. Only the keys are read, so no value is parsed."""
-    is_keyed = " AND ".join(["true", *(f"`{key}` IS NOT NULL" for key in keys)])
-    sizes = series.frame.groupBy(*keys).count().selectExpr(f"IF({is_keyed}, count, 0) AS size")
-    return max((row.size for row in sizes.orderBy(F.desc("size")).take(1)), default=0)
+def _sketches_if_large(series: Series, keys: Sequence[str], largest_group: int | None = None) -> DataFrame | None:
+    """The first scan: the `sketch` of each group and `series` with values, or None if all of them prove small."""
+    if largest_group is not None and fits_one_task(largest_group):
+        return None
+    side_by_side = series.frame.groupBy(*keys).agg(*(sketch(name).alias(name) for name in series.names))
+    sketches = Series(side_by_side, series.names).unpivot(keys).select(*keys, "series", "value.*")
+    sketches = checkpoint(sketches.where("n > 0"))
+    return None if all(fits_one_task(row.n) for row in sketches.select("n").orderBy(F.desc("n")).take(1)) else sketches
 
 
 def _interpolate(lower: str, upper: str, position: str) -> Column:
@@ -133,8 +105,10 @@ def _summarize_by_sorting(
     def total(term: str) -> str:
         return f"aggregate(sorted, 0D, (total, x) -> total + {term})"
 
+    # Distances are squared in units of the range, where they can neither overflow nor vanish.
+    unit = F.expr("ifnull(nullif(sorted[n - 1] - sorted[0], 0), 1)")
     columns = {
-        "std": F.expr(f"sqrt(try_divide({total('pow(x - mean, 2)')}, n - 1))"),
+        "std": F.expr(f"unit * sqrt(try_divide({total('pow((x - mean) / unit, 2)')}, n - 1))"),
         "min_value": F.expr("sorted[0]"),
         "max_value": F.expr("sorted[n - 1]"),
         **{name: _quantile_of_sorted(f"{float(level)}D") for name, level in levels.items()},
@@ -143,31 +117,34 @@ def _summarize_by_sorting(
         columns["mean_abs_dev"] = F.expr(f"{total('abs(x - mean)')} / n")
     # Summing distances from the smallest value makes the mean of equal values exact.
     mean = F.expr(f"sorted[0] + {total('(x - sorted[0])')} / n")
-    return _sorted_groups(series, keys).withColumn("mean", mean).withColumns(columns).drop("sorted")
+    groups = _sorted_groups(series, keys).withColumns({"mean": mean, "unit": unit})
+    return groups.withColumns(columns).drop("sorted", "unit")
 
 
 def _summarize_by_selection(
-    values: DataFrame, keys: Sequence[str], levels: Mapping[str, float], abs_deviation: bool
+    values: DataFrame, keys: list[str], sketches: DataFrame, levels: Mapping[str, float]
 ) -> DataFrame:
-    slices = count_slices(values, keys)
-    summary = moments = checkpoint(pooled_moments(slices, keys))
-    if levels:
-        distinct_levels = F.lit(sorted({float(level) for level in levels.values()}))
-        wanted = moments.select(*keys, "n", F.explode(distinct_levels).alias("level"))
-        picks = [F.max(F.when(F.col("level") == q, F.col("quantile"))).alias(name) for name, q in levels.items()]
-        quantiles = _select_quantiles(values, keys, slices, wanted).groupBy(*keys).agg(*picks)
-        summary = summary.join(quantiles, list(keys))
-    if abs_deviation:
-        summary = summary.join(mean_abs_deviation(values, keys, moments.select(*keys, "mean")), list(keys))
-    return summary
+    distinct_levels = F.lit(sorted({float(level) for level in levels.values()}) or [0.0])
+    ranks = _ranks_around(sketches.select(*keys, "n", F.explode(distinct_levels).alias("level")))
+    tallies = tally(values, keys, sketches, ranks)
+    picks = [F.max(F.when(F.col("level") == q, F.col("quantile"))).alias(name) for name, q in levels.items()]
+    quantiles = _interpolated(tallies, keys, ranks).groupBy(*keys).agg(F.count("*"), *picks)
+    sums = tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("distances", "squares")))
+    std = F.expr("(max_value - min_value) * sqrt(try_divide(squares, n - 1)) AS std")
+    deviation = F.expr("(max_value - min_value) * (distances / n) AS mean_abs_dev")
+    summary = sketches.join(quantiles, keys).join(sums, keys)
+    return summary.select(*keys, "n", "mean", std, "min_value", "max_value", *levels, deviation)
+
+
+def _ranks_around(wanted: DataFrame) -> DataFrame:
+    """For rows of keys, `n` and `level`: the quantile's `position`, once with each `rank` beside it."""
+    positions = wanted.withColumn("position", F.expr("level * (n - 1)")).drop("n")
+    return positions.withColumn("rank", F.explode(F.array(F.floor("position"), F.ceil("position"))))
 
 
-def _select_quantiles(values: DataFrame, keys: Sequence[str], slices: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Answer `wanted`, rows of keys, `n` and `level`, from the two values around each position."""
-    positions = wanted.select(*keys, "level", F.expr("level * (n - 1) AS position"))
-    ranks = positions.withColumn("rank", F.explode(F.array(F.floor("position"), F.ceil("position"))))
+def _interpolated(tallies: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame:
     return (
-        values_at_ranks(values, keys, slices, ranks)
+        values_at_ranks(tallies, keys, ranks)
         .groupBy(*keys, "level", "position")
         .agg(_interpolate("min(value)", "max(value)", "position").alias("quantile"))
         .drop("position")

@@ -1,10 +1,11 @@
-"""Exact statistics of groups that are too large for one task.
+"""The values at given ranks of groups of any size, in two scans.
 
-Quantiles are found by selection: count the values in slices of each group's range, keep the slices that
-hold a wanted rank, split those again until they are small, and sort only them. Counts combine before the
-shuffle, so most values are never moved.
+The first scan takes a mergeable rank sketch of each group (Greenwald and Khanna, "Space-efficient online computation
+of quantile summaries", 2001). Its error has a sure bound, so it gives a *bracket* of two values around each rank.
+The second scan moves every value outside the brackets to the end of a neighbouring one. That keeps the order, and so
+the values at the wanted ranks, but leaves only about a hundredth per rank distinct. Those are counted and sorted.
 
-Functions take a table with non-null `keys` and a non-null `value`.
+Functions take tables with non-null `keys`.
 """
 
 from collections.abc import Sequence
@@ -12,90 +13,79 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placewise.functions.vectors import constant
 from placewise.plans.checkpoints import checkpoint, measure
 from placewise.plans.joins import lookup
+from placewise.plans.ordering import number_rows
 
 MAX_SORTED_VALUES = 100_000
-SLICES_PER_DOUBLING = 8
-PARTS_PER_SPLIT = 1024
+SLICES = 256
 
 
-def fits_one_task(count: int | Column) -> bool | Column:
+def fits_one_task(count: int) -> bool:
     """Whether so many values may be gathered and sorted in memory."""
     return count <= MAX_SORTED_VALUES
 
 
-def count_slices(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first pass: each group cut into slices on a logarithmic scale, with their extents and moments."""
-    moments = F.avg("value").alias("centre"), F.var_pop("value").alias("variance")
-    return checkpoint(values.groupBy(*keys, _first_slice()).agg(*_extent(), *moments))
-
-
-def pooled_moments(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's `n`, `mean`, `std`, `min_value` and `max_value`, from those of its slices."""
-    size, group = F.col("size"), Window.partitionBy(*keys)
-    mean = F.sum(size * F.col("centre")).over(group) / F.sum(size).over(group)
-    squares = F.sum(size * (F.col("variance") + (F.col("centre") - F.col("mean")) ** 2))
-    return (
-        slices.withColumn("mean", mean)
-        .groupBy(*keys)
-        .agg(
-            F.sum(size).alias("n"),
-            F.first("mean").alias("mean"),
-            F.sqrt(F.try_divide(squares, F.sum(size) - 1)).alias("std"),
-            F.min("low").alias("min_value"),
-            F.max("high").alias("max_value"),
-        )
+def sketch(name: str) -> Column:
+    """Aggregate a column into `n`, `mean`, `min_value`, `max_value` and the `cuts` between slices of equal counts.
+
+    Each cut is within half a slice of its rank. A group with hardly more values than slices keeps none.
+    """
+    value = F.col(f"`{name}`")
+    n, low, high = F.count(value), F.min(value), F.max(value)
+    levels = constant([cut / SLICES for cut in range(1, SLICES)], "array<double>")
+    cuts = F.when(n > 4 * SLICES, F.percentile_approx(value, levels, 2 * SLICES))
+    mean = F.when(low == high, low).otherwise(F.avg(value)).alias("mean")
+    return F.struct(n.alias("n"), mean, low.alias("min_value"), high.alias("max_value"), cuts.alias("cuts"))
+
+
+def tally(values: DataFrame, keys: Sequence[str], sketches: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The second scan: each distinct `value` in the brackets around `ranks`, with its count as `size`, in sorted order.
+
+    Rows with a `side` of -1 or 1 stand for the values that were moved there from below or above. `place` numbers the
+    rows. `distances` and `squares` sum their values' distances from the group's mean, in units of its range.
+    """
+    asked = ranks.groupBy(*keys).agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
+    low = f"coalesce(get(cuts, int(floor((rank - 1) * {SLICES} / n)) - 2), min_value)"
+    high = f"coalesce(get(cuts, int(ceil((rank + 2) * {SLICES} / n))), max_value)"
+    brackets = F.expr(f"array_distinct(transform(ranks, rank -> struct({low} AS low, {high} AS high)))")
+    ends = brackets["low"].alias("lows"), brackets["high"].alias("highs")
+    groups = sketches.join(asked, list(keys)).select(*keys, *ends, "mean", F.expr("max_value - min_value AS range"))
+    groups = measure(groups, most=F.max(F.size("lows")))
+
+    # A binary search for the last bracket that starts at or below the value, unrolled so that Spark compiles it.
+    values = lookup(values.select(*keys, "value"), groups, keys).withColumn("at", F.lit(0))
+    for step in (2**power for power in reversed(range((groups.figures.most or 0).bit_length()))):
+        values = values.withColumn("at", F.expr(f"IF(get(lows, at + {step}) <= value, at + {step}, at)"))
+    moved = values.selectExpr(
+        *keys,
+        "greatest(least(value, highs[at]), lows[at]) AS value",
+        "int(value > highs[at]) - int(value < lows[at]) AS side",
+        "ifnull(try_divide(abs(value - mean), range), 0) AS distance",
     )
+    sums = "count(*) AS size", "sum(distance) AS distances", "sum(distance * distance) AS squares"
+    order = [*keys, "value", "side"]
+    numbered, _ = number_rows(moved.groupBy(*order).agg(*map(F.expr, sums)), "place", order)
+    return numbered
 
 
-def values_at_ranks(values: DataFrame, keys: Sequence[str], slices: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Add to `ranks` the `value` that stands at `rank`, from 0, in its sorted group.
+def values_at_ranks(tallies: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame:
+    """Add to `ranks` the `value` that stands at `rank`, from 0, in its sorted group, given their `tally`.
 
-    A slice is named by its `path`: the keys, then its number at each split. A slice of equal values
-    needs no sort and is answered from its bounds, so splitting ends however many ties there are.
+    A rank is first placed in a page of rows and then in a row, so that no task sums up more than a page.
     """
-    asked = ranks.columns
-    low, high = F.col("low"), F.col("high")
-    path = [*keys, "slice_0"]
-    members = values.select(*keys, "value", _first_slice())
-    answers = None
-    while True:
-        located = measure(_locate(ranks, slices, path), fullest=F.max(F.when(low < high, F.col("size"))))
-        tied = located.frame.where(low == high).select(*asked, low.alias("value"))
-        answers = tied if answers is None else answers.unionByName(tied)
-
-        unsettled = located.frame.where(low < high)
-        ranks = unsettled.drop("size", "low", "high")
-        members = lookup(members, unsettled.select(*path, "low", "high").distinct(), path)
-        if fits_one_task(located.figures.fullest or 0):
-            ordered = members.groupBy(*path).agg(F.sort_array(F.collect_list("value")).alias("sorted"))
-            return answers.unionByName(ranks.join(ordered, path).select(*asked, F.expr("sorted[rank] AS value")))
-
-        name = f"slice_{len(path) - len(keys)}"
-        part = F.floor((F.col("value") - low) / (high - low) * PARTS_PER_SPLIT)
-        members = checkpoint(members.select(*path, "value", part.alias(name)))
-        path = [*path, name]
-        slices = members.groupBy(*path).agg(*_extent())
-
-
-def _first_slice() -> Column:
-    """A slice number that never falls as the value rises. All doubles together span about 34,000 slices."""
-    value = F.col("value")
-    # No double is smaller than 2 ** -1074, so the shifted logarithm is positive.
-    magnitude = F.rint((F.log2(F.abs(value)) + 1100) * SLICES_PER_DOUBLING)
-    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0)).alias("slice_0")
-
-
-def _extent() -> list[Column]:
-    return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
-
-
-def _locate(ranks: DataFrame, slices: DataFrame, path: Sequence[str]) -> DataFrame:
-    """Move each rank into the slice that holds it, counting from that slice's first value."""
-    *parent, number = path
+    page = [*keys, "page"]
+    tallies = tallies.withColumn("page", F.expr(f"place DIV {MAX_SORTED_VALUES}"))
+    paged = checkpoint(_locate(ranks, tallies.groupBy(*page).agg(F.sum("size").alias("size")), keys, "page"))
+    rows = lookup(tallies.drop("distances", "squares"), paged.select(*page).distinct(), page)
+    value = F.when(F.col("side") == 0, F.col("value")).otherwise(F.raise_error("A sketch broke its error bound."))
+    return _locate(paged, rows, page, "place").select(*ranks.columns, value.alias("value"))
+
+
+def _locate(ranks: DataFrame, parts: DataFrame, whole: Sequence[str], order: str) -> DataFrame:
+    """Join each rank to the part of its `whole` that holds it, and count it from that part's first value."""
     rank, size, below = F.col("rank"), F.col("size"), F.col("below")
-    so_far = Window.partitionBy(*parent).orderBy(number).rowsBetween(Window.unboundedPreceding, 0)
-    slices = slices.select(*path, "size", "low", "high", (F.sum(size).over(so_far) - size).alias("below"))
-    inside = ranks.join(slices, parent).where((below <= rank) & (rank < below + size))
-    return inside.withColumn("rank", rank - below).drop("below")
+    parts = parts.withColumn("below", F.sum(size).over(Window.partitionBy(*whole).orderBy(order)) - size)
+    inside = ranks.join(parts, list(whole)).where((below <= rank) & (rank < below + size))
+    return inside.withColumn("rank", rank - below).drop("below", "size")

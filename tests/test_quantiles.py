@@ -64,18 +64,32 @@ def test_queries_give_the_same_rows_when_dates_are_too_large_to_sort(spark, tmp_
     assert_matches_sql(getattr(statistics, name)(spark, folder), name, folder)
 
 
-def test_only_the_crowded_group_takes_the_slow_path(spark, monkeypatch):
+def test_crowded_and_small_groups_take_two_scans_and_few_values_are_sorted(spark, monkeypatch):
     monkeypatch.setattr(selection, "MAX_SORTED_VALUES", 100)
-    sliced, count_slices = [], quantiles.count_slices
+    scans, tallies = spark.sparkContext.accumulator(0), []
+    monkeypatch.setattr(quantiles, "tally", lambda *given: tallies.append(selection.tally(*given)) or tallies[0])
 
-    def watched(values, keys):
-        sliced.append(values.count())
-        return count_slices(values, keys)
+    def counted(batches):
+        scans.add(1)
+        return batches
 
-    monkeypatch.setattr(quantiles, "count_slices", watched)
-    rows = spark.range(900).selectExpr("IF(id < 300, -1, id % 10) AS key", "double(id) AS x")
+    key, narrow = "IF(id < 300, id % 3, -1 - id % 2) AS key", "1000 + pmod(xxhash64(id), 10000000) / 1e12"
+    rows = spark.range(100_000, numPartitions=5).selectExpr(key, f"IF(id % 6 = 0, 1000.000005D, {narrow}) AS x")
+    watched = Series(rows.mapInArrow(counted, rows.schema), ["x"])
 
-    medians = quantiles.summarize(quantiles.Series(rows, ["x"]), ["key"], {"median": 0.5}).select("key", "median")
+    found = summarize(watched, ["key"], LEVELS, abs_deviation=True).collect()
 
-    assert dict(medians.collect()) == {-1: 149.5} | {key: 595 + key for key in range(10)}
-    assert sliced == [300]
+    assert scans.value == 2 * 5 and tallies[0].count() < 5_000
+    groups = dict(list(rows.toArrow().to_pandas().groupby("key").x))
+    assert len(found) == len(groups)
+    for row in found:
+        expected = np.quantile(groups[row.key], list(LEVELS.values()))
+        assert [row[name] for name in LEVELS] == pytest.approx(expected, rel=3e-16, abs=0)
+
+
+@pytest.mark.parametrize("most_sorted", [100, 1])
+def test_the_deviation_of_extreme_values_neither_overflows_nor_vanishes(spark, monkeypatch, most_sorted):
+    monkeypatch.setattr(selection, "MAX_SORTED_VALUES", most_sorted)
+    rows = small_table(spark, [(1.0, 1e-200), (2.0, 2e-200), (1e160, 3e-200)], "huge double, tiny double")
+    found = dict(summarize(Series(rows, rows.columns), [], {}).select("series", "std").collect())
+    assert found == pytest.approx({"huge": 1e160 / 3**0.5, "tiny": 1e-200}, rel=1e-12, abs=0)
