@@ -2,6 +2,7 @@
 
 A panel row is one report of one place for one day. `iso_code` keys series and maps, `location` keys
 clusterings and the graph, and a null `continent` marks a roll-up: a figure for a whole area.
+A table with other names becomes a panel through `sources.roles.Roles`.
 """
 
 IDENTIFIERS = ("iso_code", "continent", "location")
@@ -53,5 +54,8 @@ PANEL = (*IDENTIFIERS, "date", *NUMBERS)
 # Cluster number of noise points and of places that no grouping lists.
 UNASSIGNED = -1
 
-# The first day of a row's month, by which the copy of the panel for analyses of single days is partitioned.
+# The first day of a row's month, by which tables for analyses of single days are partitioned.
 MONTH = "report_month"
+
+# The range of a row's id, by which the tables that remember ids are partitioned.
+ID_RANGE = "id_range"

@@ -16,6 +16,19 @@ def last_known(name: str, order: str) -> Column:
     return F.expr(f"max(IF(`{name}` IS NULL, NULL, struct(`{order}`, `{name}` AS value))).value")
 
 
+def fixed_width_order(name: str, order: str) -> Column:
+    """One decimal that sorts like the pair of an integer column `order` and a double `name`; null where that is.
+
+    Spark can update such a value in place, so an aggregate by it hashes its groups, where one by a struct sorts all
+    rows. The double is taken apart, exactly, into a signed exponent and its digits.
+    """
+    exponent = f"least(floor(log2(abs(`{name}`))), 1023)"
+    coarse = f"`{order}` * 8192L + bigint(signum(`{name}`)) * ({exponent} + 1100)"
+    # Only an infinite value, or NaN, is beyond twice its power of two.
+    digits = f"bigint(greatest(least(`{name}` / pow(2, greatest({exponent}, -1074)), 4), -4) * {2**53}D)"
+    return F.expr(f"CAST({coarse} AS decimal(15)) * {10**17}BD + {digits}")
+
+
 def pair_count(x: Column, y: Column) -> Column:
     """The number of rows that have both values."""
     return F.count_if(x.isNotNull() & y.isNotNull())

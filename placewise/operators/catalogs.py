@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.functions.aggregates import day_order, last_known
+from placewise.functions.aggregates import day_order, fixed_width_order, last_known
 from placewise.plans.ordering import number_rows
 
 MAX_LEADING_CODES = 1_000
@@ -58,11 +58,31 @@ def reported_dates(panel: DataFrame) -> DataFrame:
     )
 
 
-def latest_values(panel: DataFrame, names: Sequence[str], *also: Column) -> DataFrame:
+def latest_values(panel: DataFrame, names: Sequence[str], **firsts: str) -> DataFrame:
     """Per location, the last known value of each named column, so one row can mix dates.
 
-    Undated rows count as latest and ties take the greatest value, which makes the result independent of
-    row order. Further aggregates can `also` share the pass. The panel may be a stream.
+    Undated rows count as latest and ties take the greatest value, which makes the result independent of row order.
+    Each of `firsts`, given as `alias="column"`, adds that number's first value on the place's country rows, by code
+    and then date, nulls last and ties taking the smallest.
+
+    No row of the panel is sorted: numbers are picked by keys of fixed width. Texts, of which a place has few, first
+    serve as further grouping columns. If only numbers and `date` are asked for, the panel may be a stream.
     """
+    kinds = dict(panel.dtypes)
+    numbers = [name for name in names if kinds[name] == "double"]
+    texts = [name for name in dict.fromkeys([*names, *["iso_code"] * len(firsts)]) if name not in (*numbers, "date")]
     located = panel.where(F.col("location").isNotNull()).withColumn("_day", day_order())
-    return located.groupBy("location").agg(*(last_known(name, "_day").alias(name) for name in names), *also)
+    picks = [F.max("date").alias("date"), *(F.max_by(n, fixed_width_order(n, "_day")).alias(n) for n in numbers)]
+    if not texts:
+        return located.groupBy("location").agg(*picks).select("location", *names)
+
+    days = {name: f"_day_{position}" for position, name in enumerate(names)}
+    picks += [F.expr(f"max(IF(`{name}` IS NULL, NULL, _day)) AS {day}") for name, day in days.items()]
+    results = [last_known(name, day).alias(name) for name, day in days.items()]
+    for alias, name in firsts.items():
+        located = located.withColumn(alias, F.when(F.col("continent").isNotNull(), F.col(name)))
+        day = F.min(F.when(F.col(alias).isNotNull(), F.col("_day"))).alias(f"_day_{alias}")
+        picks += [F.min_by(alias, fixed_width_order(alias, "_day")).alias(alias), day]
+        in_order = F.struct(F.isnull("iso_code"), "iso_code", f"_day_{alias}", alias)
+        results.append(F.min(F.when(F.col(alias).isNotNull(), in_order))[alias].alias(alias))
+    return located.groupBy("location", *texts).agg(*picks).groupBy("location").agg(*results)

@@ -20,15 +20,23 @@ class FileSystem:
         status, content = self._system.getFileStatus(self._path(path)), self._system.getContentSummary(self._path(path))
         return f"{status.getModificationTime()}-{content.getFileCount()}-{content.getLength()}"
 
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths that a pattern with `*` stands for."""
+        return [entry.getPath().toString() for entry in self._system.globStatus(self._path(pattern)) or []]
+
     def list(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
     def read(self, file: str) -> str:
+        return self.head(file, 2**31 - 1).decode()
+
+    def head(self, file: str, size: int) -> bytes:
+        """The first `size` bytes of a file, or all that it has."""
         stream = self._system.open(self._path(file))
         try:
-            return stream.readAllBytes().decode()
+            return bytes(stream.readNBytes(size))
         finally:
             stream.close()
 
