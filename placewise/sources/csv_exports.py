@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one schema to every file by position. Here each file is read as lines and
 each line is matched to its own file's header by name. Files are comma-separated with double-quote
-quoting and hold one record per line.
+quoting and hold one record per line; for cells with line breaks, see `csv_records`.
 """
 
 from collections.abc import Callable, Sequence
@@ -47,7 +47,7 @@ SURPLUS_CELLS = "surplus cells"
 LARGE_TEXT_BYTES = 2**20
 
 _FILE_LAYOUT = ("file_name", "width", "positions")
-_FILE_NAME = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
+FILE_NAME = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -87,7 +87,7 @@ class Exports:
 
         def records(condition: Column) -> DataFrame:
             later_lines = F.posexplode(F.slice("lines", 2, F.array_size("lines"))).alias("number", "line")
-            laid_out = split.where(condition).select("file_name", "lines", *_layout(columns))
+            laid_out = split.where(condition).select("file_name", "lines", *header_layout(columns))
             return laid_out.select(*_FILE_LAYOUT, later_lines)
 
         is_large = F.octet_length("csv_text") > LARGE_TEXT_BYTES
@@ -107,8 +107,8 @@ class Exports:
             lines.withColumn("number", F.monotonically_increasing_id())
             .groupBy("file_path")
             .agg(first_line)
-            .withColumns({"file_name": F.expr(_FILE_NAME), "header": _cells(header_line)})
-            .select("*", *_layout(columns))
+            .withColumns({"file_name": F.expr(FILE_NAME), "header": _cells(header_line)})
+            .select("*", *header_layout(columns))
         )
         # Line numbers do not carry over to another scan, which Spark may split differently. So all lines
         # that equal the header are taken out, counted, and put back but for one.
@@ -125,18 +125,8 @@ class Exports:
         return cls(headers.frame.select("file_name", "header"), records, columns)
 
     def accepted(self) -> DataFrame:
-        """`file_name` and one text column per name in `columns`, for every well-formed record.
-
-        Absent columns, the cells that a short record lacks and `MISSING_TOKENS` are null.
-        """
-
-        def cell(position: Column) -> Column:
-            text = F.get("cells", position)
-            return F.when(~text.isin(*MISSING_TOKENS), text)
-
-        rows = self._checked().where(F.col("reason").isNull())
-        rows = rows.select("file_name", F.transform("positions", cell).alias("row"))
-        return rows.selectExpr("file_name", *(f"row[{i}] AS `{name}`" for i, name in enumerate(self.columns)))
+        """The `named_cells` of every well-formed record."""
+        return named_cells(self._checked().where(F.col("reason").isNull()), self.columns)
 
     def rejected(self) -> DataFrame:
         """`file_name`, `reason` and `line` of every record that cannot be matched to its header."""
@@ -154,7 +144,7 @@ class Exports:
         shapes = self._checked().groupBy("file_name").agg(*(n.alias(name) for name, n in counts.items()))
         expected = constant(list(self.columns), "array<string>")
         listed = small_table(self.headers.sparkSession, zip(self.list_files()), "file_path string")
-        blank = listed.selectExpr(f"{_FILE_NAME} AS file_name", "array() AS header")
+        blank = listed.selectExpr(f"{FILE_NAME} AS file_name", "array() AS header")
         files = self.headers.union(blank.join(self.headers, "file_name", "left_anti"))
         return files.join(shapes, "file_name", "left").select(
             "file_name",
@@ -182,6 +172,27 @@ def with_line_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block_start", "value AS line")
 
 
+def header_layout(columns: Sequence[str]) -> list[Column]:
+    """The header's width and where each column first stands in it, from 0; -1 if it is absent."""
+    names = constant(list(columns), "array<string>")
+    positions = F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
+    return [F.array_size("header").alias("width"), positions.alias("positions")]
+
+
+def named_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`file_name` and one text column per name in `columns`, from records with `cells` and their `positions`.
+
+    Absent columns, the cells that a short record lacks and `MISSING_TOKENS` are null.
+    """
+
+    def cell(position: Column) -> Column:
+        text = F.get("cells", position)
+        return F.when(~text.isin(*MISSING_TOKENS), text)
+
+    rows = records.select("file_name", F.transform("positions", cell).alias("row"))
+    return rows.selectExpr("file_name", *(f"row[{i}] AS `{name}`" for i, name in enumerate(columns)))
+
+
 def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
@@ -195,10 +206,3 @@ def _cells(line: Column) -> Column:
 
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
     return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
-
-
-def _layout(columns: Sequence[str]) -> list[Column]:
-    """The header's width and where each column first stands in it, from 0; -1 if it is absent."""
-    names = constant(list(columns), "array<string>")
-    positions = F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
-    return [F.array_size("header").alias("width"), positions.alias("positions")]
