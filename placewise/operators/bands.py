@@ -15,9 +15,9 @@ BAND_LEVELS = {**QUARTILES, "p90": 0.9}
 REPORT_LEVELS = {"p25": 0.25, "p40": 0.4, "median": 0.5, "p75": 0.75, "p90": 0.9}
 
 
-def country_series(panel: DataFrame, measures: Sequence[str], per_million: bool) -> Series:
-    """The positive values of dated country rows. `RATES` are never scaled per million."""
-    return positive_series(drop_rollups(panel), [(name, per_million and name not in RATES) for name in measures])
+def country_series(panel: DataFrame, names: Sequence[str], per_million: bool, rates: Sequence[str] = RATES) -> Series:
+    """The positive values of dated country rows. `rates` are never scaled per million."""
+    return positive_series(drop_rollups(panel), [(name, per_million and name not in rates) for name in names])
 
 
 def quantile_bands(
@@ -26,6 +26,7 @@ def quantile_bands(
     levels: Mapping[str, float | None] = BAND_LEVELS,
     *,
     per_million: bool = False,
+    rates: Sequence[str] = RATES,
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Per measure, `by` and date: `n`, `mean`, `std`, exact quantiles and the deviation band.
@@ -33,11 +34,23 @@ def quantile_bands(
     A level that is missing or outside 0 to 1 gives a null column, so a bad setting costs one line only.
     """
     usable = {name: level for name, level in levels.items() if level is not None and 0 <= level <= 1}
-    summary = split_series_name(summarize(country_series(panel, measures, per_million), ["date", *by], usable))
+    series = country_series(panel, measures, per_million, rates)
+    summary = split_series_name(summarize(series, ["date", *by], usable))
     lines = [F.col(name) if name in usable else F.lit(None).cast("double").alias(name) for name in levels]
     return with_deviation_band(summary.select("measure_name", *by, "date", "n", "mean", "std", *lines))
 
 
+def reporting_places(
+    panel: DataFrame, measures: Sequence[str], *, per_million: bool = False, rates: Sequence[str] = RATES
+) -> DataFrame:
+    """Per `measure_name` and `date`, `n_places`: the distinct codes behind the values of the `quantile_bands`."""
+    series = country_series(panel, measures, per_million, rates)
+    per_place = series.frame.groupBy("date", "iso_code").agg(*(F.count(name).alias(name) for name in series.names))
+    counts = (F.count(F.when(F.col(name) > 0, F.col("iso_code"))).alias(name) for name in series.names)
+    per_date = Series(per_place.groupBy("date").agg(*counts), series.names).unpivot(["date"])
+    return split_series_name(per_date).selectExpr("measure_name", "date", "value AS n_places")
+
+
 def with_deviation_band(summary: DataFrame) -> DataFrame:
     """Add the band of one `std` around `mean`, cut off at 0. A single value has deviation 0."""
     mean, std = F.col("mean"), F.coalesce("std", F.lit(0.0))
