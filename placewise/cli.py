@@ -1,6 +1,7 @@
 """The command line: one sub-command per job, and `query` for the ready-made analyses."""
 
 import argparse
+import dataclasses
 import datetime
 import inspect
 import logging
@@ -10,17 +11,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from placewise.columns import FEATURES
+from placewise.jobs.any_panel import analyse_panel
 from placewise.jobs.clustering import cluster_report, compare_methods_on
-from placewise.jobs.ingest import start_up
-from placewise.jobs.maps import maps_table, serve_map, store_maps
+from placewise.jobs.ingest import cross_sections, start_up
+from placewise.jobs.maps import serve_map, store_maps
 from placewise.jobs.presets import Presets
 from placewise.jobs.report import build_report
+from placewise.jobs.revisions import revised_panel
 from placewise.operators.clustering.density import EPS, MIN_SAMPLES
 from placewise.operators.clustering.study import METHODS, Method
-from placewise.queries import clusters, loading, reports, similarity, statistics, streams
+from placewise.queries import clusters, loading, other_panels, reports, similarity, statistics, streams
 from placewise.session import build_session
 from placewise.sources.datasets import read_panel, read_panel_for_dates, store_monthly_copy
-from placewise.sources.tables import load, store
+from placewise.sources.outputs import exists, load, store
+from placewise.sources.roles import Roles
 from placewise.streaming.ingest import ingest_exports, upsert_revisions
 from placewise.streaming.runner import stream_table
 
@@ -46,7 +50,7 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the `queries` package, by name."""
     return {
         name: function
-        for module in (loading, statistics, clusters, similarity, reports, streams)
+        for module in (loading, statistics, clusters, similarity, reports, streams, other_panels)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -56,6 +60,8 @@ def _check_parameters(options: argparse.Namespace) -> None:
     """Build the objects that validate a job's parameters, so that a mistake is reported before Spark starts."""
     if options.command == "cluster":
         options.method = Method(options.method, options.k, options.eps, options.min_samples)
+    if options.command == "analyse":
+        options.roles = Roles(**{role.name: getattr(options, role.name) for role in dataclasses.fields(Roles)})
     if options.command == "report":
         options.presets = Presets.from_json(options.presets.read_text(encoding="utf-8") if options.presets else "{}")
 
@@ -75,7 +81,15 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _start_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return start_up(spark, options.exports, options.out)
+    return start_up(spark, options.exports, options.out, options.multiline)
+
+
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return analyse_panel(spark.read.parquet(options.table), options.roles, options.out)["bands"]
+
+
+def _days(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return store(cross_sections(spark, options.data, options.dates), options.out, "cross_sections")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -94,7 +108,7 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _map(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.rebuild or not maps_table(spark, options.out).exists():
+    if options.rebuild or not exists(spark, options.out, "maps"):
         store_maps(read_panel(spark, options.data), options.out)
     return serve_map(spark, options.out, options.date, options.per_million)
 
@@ -110,7 +124,7 @@ def _watch_exports(spark: SparkSession, options: argparse.Namespace) -> DataFram
 
 def _watch_revisions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     upsert_revisions(stream_table(spark, options.revisions), options.out, options.interval).awaitTermination()
-    return load(spark, options.out, "revised_panel").groupBy().count()
+    return revised_panel(spark, options.out).read().groupBy().count()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -134,7 +148,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "run a ready-made query", *data)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
-    command("startup", _start_up, "load CSV exports and build the catalogs and the graph", *exports)
+    startup = command("startup", _start_up, "load CSV exports and build the catalogs and the graph", *exports)
+    startup.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
     report = command("report", _report, "build every table of the report", *data)
     report.add_argument("--presets", type=Path, help="JSON file that overrides some presets")
 
@@ -152,8 +167,19 @@ def _parser() -> argparse.ArgumentParser:
     world.add_argument("date", type=datetime.date.fromisoformat)
     world.add_argument("--per-million", action="store_true", help="scale by population")
     world.add_argument("--rebuild", action="store_true", help="store all days' maps anew, even if they exist")
+    days = command("days", _days, "extract all reports of given days", *data)
+    days.add_argument("dates", nargs="+", type=datetime.date.fromisoformat, metavar="DATE")
     command("by-month", _by_month, "add a copy of the panel from which single days are read quickly", *data)
 
+    analyse = command("analyse", _analyse, "analyse any table of entities and dates", "--table", "a Parquet table")
+    analyse.add_argument("--entity", required=True, help="column that says who reports")
+    analyse.add_argument("--date", required=True, help="column that says when")
+    analyse.add_argument("--measures", nargs="+", required=True, help="columns to analyse")
+    analyse.add_argument("--name", help="column that shows an entity to people")
+    analyse.add_argument("--group", help="column that is null on roll-ups")
+    analyse.add_argument("--denominator", help="column to scale measures by, per million")
+    analyse.add_argument("--rates", nargs="+", default=(), help="measures that are never scaled")
+
     for watcher in (
         command("watch-exports", _watch_exports, "load CSV exports as they arrive", *exports),
         command("watch-revisions", _watch_revisions, "merge revisions as they arrive", *revisions),

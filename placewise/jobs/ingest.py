@@ -1,5 +1,8 @@
 """Getting raw input into typed tables, and the catalogs that are built at start-up."""
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +11,14 @@ from placewise.functions.parsing import parse_date
 from placewise.operators.audits import cell_report, invalid_cells
 from placewise.operators.catalogs import directory, in_panel_order, reported_dates
 from placewise.operators.graph import edge_count, graph_nodes
+from placewise.operators.series import on_dates
 from placewise.plans.arrays import small_table
 from placewise.plans.parallel import run_together
 from placewise.sources.csv_exports import Exports
+from placewise.sources.csv_records import Records
+from placewise.sources.datasets import read_panel_for_dates
+from placewise.sources.outputs import store, store_by_month
 from placewise.sources.panel import require_columns, type_panel
-from placewise.sources.tables import store
 
 
 def store_panel(raw: DataFrame, out: str, strict: bool = False) -> DataFrame:
@@ -22,11 +28,22 @@ def store_panel(raw: DataFrame, out: str, strict: bool = False) -> DataFrame:
     return store(type_panel(in_panel_order(raw, parse_date("date")), strict=strict), out, "panel")
 
 
-def load_exports(exports: Exports, out: str) -> DataFrame:
-    """Store the exports' typed rows as `panel`, and their broken records as `rejected_records`."""
+def store_panel_by_month(raw: DataFrame, out: str) -> DataFrame:
+    """Store every row, typed, as table `panel` under its month. Analyses of single days read only theirs from `out`."""
+    return store_by_month(type_panel(raw), out, "panel")
+
+
+def cross_sections(spark: SparkSession, folder: str, dates: DataFrame | Sequence[datetime.date]) -> DataFrame:
+    """All reports of exactly the given days from the panel of `folder`. A day without any gives no rows."""
+    return on_dates(read_panel_for_dates(spark, folder), dates)
+
+
+def load_exports(exports: Exports | Records, out: str) -> DataFrame:
+    """Store the exports' typed rows as `panel`, by month, and their broken records as `rejected_records`."""
+    accepted = exports.accepted()
     panel, _ = run_together(
-        exports.records.sparkSession,
-        lambda: store(type_panel(exports.accepted()), out, "panel"),
+        accepted.sparkSession,
+        lambda: store_panel_by_month(accepted, out),
         lambda: store(exports.rejected(), out, "rejected_records"),
     )
     return panel
@@ -37,12 +54,13 @@ def check_cells(raw: DataFrame, out: str) -> DataFrame:
     return cell_report(raw, store(invalid_cells(raw), out, "invalid_cells"))
 
 
-def start_up(spark: SparkSession, exports_path: str, out: str) -> DataFrame:
+def start_up(spark: SparkSession, exports_path: str, out: str, multiline: bool = False) -> DataFrame:
     """From CSV exports to everything that later analyses look up. Returns one row of counts.
 
     Writes `panel`, `rejected_records`, `directory`, `dates` and `graph_nodes`, which determine every edge.
+    With `multiline`, quoted cells may hold line breaks.
     """
-    panel = load_exports(Exports.open(spark, exports_path), out)
+    panel = load_exports((Records if multiline else Exports).open(spark, exports_path), out)
 
     def codes() -> tuple:
         first = F.min(F.struct("iso_code", "location"))

@@ -3,17 +3,14 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from placewise.operators.series import daily_maps
-from placewise.sources.tables import Table
+from placewise.operators.series import daily_maps, on_dates
+from placewise.sources.outputs import load, store_by_month
 
 
 def store_maps(panel: DataFrame, out: str) -> DataFrame:
     """Write the `daily_maps` as table `maps`, by month, and read it back."""
-    maps = maps_table(panel.sparkSession, out)
-    maps.replace(maps.gathered(daily_maps(panel)))
-    return maps.read()
+    return store_by_month(daily_maps(panel), out, "maps")
 
 
 def serve_map(spark: SparkSession, out: str, date: datetime.date, per_million: bool = False) -> DataFrame:
@@ -22,10 +19,5 @@ def serve_map(spark: SparkSession, out: str, date: datetime.date, per_million: b
     Only the files of that day's month are opened.
     """
     scale = "_per_million" if per_million else ""
-    day = maps_table(spark, out).read([date.replace(day=1).isoformat()]).where(F.col("date") == date)
+    day = on_dates(load(spark, out, "maps", keep_month=True), [date])
     return day.selectExpr("iso_code", "location", f"log_cases{scale} AS log_cases", f"log_deaths{scale} AS log_deaths")
-
-
-def maps_table(spark: SparkSession, out: str) -> Table:
-    """Table `maps` of an output folder."""
-    return Table(spark, f"{out}/maps", partition_by=F.trunc("date", "month"))

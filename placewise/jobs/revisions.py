@@ -16,9 +16,10 @@ from placewise.operators.series import on_dates
 from placewise.plans.checkpoints import checkpoint, measure
 from placewise.plans.joins import lookup
 from placewise.plans.parallel import run_together
-from placewise.sources.merges import append_new, by_id_range
+from placewise.sources.merges import append_new
+from placewise.sources.outputs import load, store
 from placewise.sources.panel import type_panel
-from placewise.sources.tables import Table, load, store
+from placewise.sources.tables import Table
 
 
 def revised_panel(spark: SparkSession, out: str) -> Table:
@@ -43,7 +44,7 @@ def merge_deliveries(deliveries: DataFrame, out: str) -> None:
 
     def quarantine() -> None:
         rejected = rejected_revisions(deliveries, parse_date("date"))
-        append_new(by_id_range(spark, f"{out}/rejected_revisions", "revision_id"), rejected, "revision_id")
+        append_new(rejected, out, "rejected_revisions", "revision_id")
 
     def merge() -> None:
         revisions = checkpoint(accepted_revisions(type_panel(deliveries)))

@@ -10,7 +10,15 @@ from placewise.operators.audits import repeated_keys
 from placewise.operators.revisions import apply_revisions, unrevised
 from placewise.plans.checkpoints import scratch_folder
 from placewise.sources.csv_exports import Exports
-from placewise.sources.datasets import read_panel, read_revisions, read_table, read_wide_panel, table_path
+from placewise.sources.csv_records import Records
+from placewise.sources.datasets import (
+    read_panel,
+    read_revisions,
+    read_study_dates,
+    read_table,
+    read_wide_panel,
+    table_path,
+)
 
 REFRESH_FROM = datetime.date(2024, 1, 1)
 
@@ -21,6 +29,13 @@ def load_csv_exports(spark: SparkSession, data_dir: str, out: str | None = None)
     return ingest.load_exports(exports, out or scratch_folder(spark, "exports"))
 
 
+def load_multiline_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load exports whose quoted cells may hold line breaks, and list every record with its line, status and cells."""
+    records = Records.open(spark, table_path(data_dir, "panel_files"))
+    ingest.load_exports(records, out or scratch_folder(spark, "exports"))
+    return records.table
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each export's header and record shapes, to see what loading it would lose."""
     return Exports.open(spark, table_path(data_dir, "panel_files")).audit()
@@ -31,6 +46,13 @@ def store_typed_panel(spark: SparkSession, data_dir: str, out: str | None = None
     return ingest.store_panel(read_table(spark, data_dir, "panel"), out or scratch_folder(spark, "panel"))
 
 
+def date_cross_sections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the typed panel by month, and serve all reports of the study dates from their months alone."""
+    out = out or scratch_folder(spark, "months")
+    ingest.store_panel_by_month(read_wide_panel(spark, data_dir), out)
+    return ingest.cross_sections(spark, out, read_study_dates(spark, data_dir))
+
+
 def startup_catalogs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build the panel, place directory, date list and graph from the exports, and count what they hold."""
     return ingest.start_up(spark, table_path(data_dir, "panel_files"), out or scratch_folder(spark, "startup"))

@@ -6,12 +6,13 @@ Given the same `out` again, a job takes in only the files that have arrived sinc
 from pyspark.sql import DataFrame, SparkSession
 
 from placewise.jobs.clustering import store_group_model
+from placewise.jobs.revisions import revised_panel
 from placewise.operators.features import prepare_features
 from placewise.operators.groups import first_entries
 from placewise.plans.checkpoints import scratch_folder
 from placewise.sources.datasets import read_table, read_wide_panel, table_path
+from placewise.sources.outputs import exists, load
 from placewise.sources.panel import type_panel
-from placewise.sources.tables import Table, load
 from placewise.streaming import aggregates, answers, ingest
 from placewise.streaming.runner import stream_table
 
@@ -27,14 +28,14 @@ def stream_revision_upsert(spark: SparkSession, data_dir: str, out: str | None =
     """Keep the newest report per place and day as corrections arrive, out of order and sometimes twice."""
     out = out or scratch_folder(spark, "revisions")
     ingest.upsert_revisions(_arrivals(spark, data_dir, "panel_revisions"), out).awaitTermination()
-    return load(spark, out, "revised_panel").drop("received_at")
+    return revised_panel(spark, out).read().drop("received_at")
 
 
 def stream_latest_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each place's latest clustering features current, by report date rather than by arrival."""
     out = out or scratch_folder(spark, "features")
     aggregates.track_latest_features(type_panel(_arrivals(spark, data_dir, "panel")), out).awaitTermination()
-    return aggregates.latest_features(spark, out).read()
+    return aggregates.latest_features(spark, out)
 
 
 def stream_mean_bands(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def stream_mean_bands(spark: SparkSession, data_dir: str, out: str | None = None
 def stream_cluster_assignment(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Place each incoming report in the nearest hand-kept group, by centres fixed at the first start."""
     out = out or scratch_folder(spark, "assignment")
-    if not all(Table(spark, f"{out}/{name}").exists() for name in ("model", "scaling")):
+    if not all(exists(spark, out, name) for name in ("model", "scaling")):
         groups = first_entries(read_table(spark, data_dir, "place_groups"))
         store_group_model(prepare_features(read_wide_panel(spark, data_dir), keep=()), groups, out)
     answers.assign_revisions(type_panel(_arrivals(spark, data_dir, "panel_revisions")), out, out).awaitTermination()

@@ -5,15 +5,14 @@ the output folder of a load can serve as the data folder of the analyses.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placewise.columns import MONTH
 from placewise.plans.parallel import spread_rows
 from placewise.sources.files import FileSystem
+from placewise.sources.outputs import current_folders, exists, load, store_by_month
 from placewise.sources.panel import type_panel
-from placewise.sources.tables import Table
 
-_MONTHLY_COPIES = "panel_by_month"
+_MONTHLY_COPY = "panel_by_month"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,8 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, as it is stored."""
-    stored = Table(spark, f"{data_dir}/{name}")
-    return stored.read() if stored.exists() else spark.read.parquet(table_path(data_dir, name))
+    return _scan(spark, data_dir, name).drop(MONTH)
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,28 +36,18 @@ def read_wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_panel_for_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed panel for a job that picks days with `on_dates`: its copy by month, if there is a current one."""
-    files = FileSystem(spark, str(data_dir))
-    if files.exists(f"{data_dir}/{_MONTHLY_COPIES}"):
-        copy = monthly_copy_path(spark, data_dir)
-        if files.exists(f"{copy}/_SUCCESS") and any(name.startswith(MONTH) for name in files.list(copy)):
-            return spark.read.parquet(copy)
-    return read_panel(spark, data_dir)
+    """The typed panel for a job that picks days with `on_dates`, which then opens only their months if it can.
 
-
-def store_monthly_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add a typed copy of the panel's dated rows to a data folder, as plain Parquet with a folder for each month."""
-    dated = read_panel(spark, data_dir).where("date IS NOT NULL").withColumn(MONTH, F.trunc("date", "month"))
-    ordered = dated.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "date")
-    ordered.write.parquet(monthly_copy_path(spark, data_dir), partitionBy=MONTH)
-    return read_panel_for_dates(spark, data_dir)
+    That takes a panel that was stored by month, as loading exports does, or a current copy by month beside it.
+    """
+    copies = current_folders(spark, data_dir, _MONTHLY_COPY)
+    has_copy = copies and copies[0].endswith(f"-{_panel_stamp(spark, data_dir)}")
+    return type_panel(_scan(spark, data_dir, _MONTHLY_COPY if has_copy else "panel"))
 
 
-def monthly_copy_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the copy by month belongs. The path follows the panel's files, so an outdated copy is never read."""
-    stored = Table(spark, f"{data_dir}/panel")
-    source = f"{stored.path}/versions" if stored.exists() else table_path(data_dir, "panel")
-    return f"{data_dir}/{_MONTHLY_COPIES}/{FileSystem(spark, source).stamp(source)}"
+def store_monthly_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a typed copy of the panel, by month, to its data folder. It is read until the panel's files change."""
+    return store_by_month(read_panel(spark, data_dir), data_dir, _MONTHLY_COPY, _panel_stamp(spark, data_dir))
 
 
 def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +58,14 @@ def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_study_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which places are compared, as column `date`."""
     return read_table(spark, data_dir, "study_dates").selectExpr("study_date AS date")
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if exists(spark, data_dir, name):
+        return load(spark, data_dir, name, keep_month=True)
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def _panel_stamp(spark: SparkSession, data_dir: str) -> str:
+    source = f"{data_dir}/panel" if exists(spark, data_dir, "panel") else table_path(data_dir, "panel")
+    return FileSystem(spark, source).stamp(source)

@@ -1,87 +1,33 @@
-"""Keyed changes to stored tables. Repeating one changes nothing, so a batch may safely be replayed."""
+"""Keyed results that grow batch by batch. Repeating a batch changes nothing, so it may safely be replayed."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placewise.plans.checkpoints import Measured, checkpoint, measure
-from placewise.plans.joins import lookup
-from placewise.sources.tables import Table
+from placewise.columns import ID_RANGE
+from placewise.plans.checkpoints import measure
+from placewise.sources.outputs import append, exists, scan
 
-MAX_CHANGE_FOLDERS = 32
 
+def append_new(rows: DataFrame, out: str, name: str, key: str) -> None:
+    """Append those of `rows`, which are unique in the integer `key`, whose key result `name` does not hold yet.
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Insert `rows`, which are unique in `keys`, in place of any stored rows with the same keys."""
-    if not table.exists():
-        table.replace(table.gathered(rows))
-        return
-    changes = measure(rows)
-    if changes.rows:
-        touched = table.partitions_of(changes.frame)
-        kept = lookup(table.read(touched), changes, keys, "left_anti")
-        table.replace_partitions(table.gathered(changes.frame.unionByName(kept)), touched)
-
-
-def by_id_range(spark: SparkSession, path: str, key: str) -> Table:
-    """A table partitioned by ranges of the integer column `key`, for `append_new`."""
-    return Table(spark, path, partition_by=_id_range(key))
-
-
-def append_new(table: Table, rows: DataFrame, key: str) -> None:
-    """Append those of `rows`, which are unique in `key`, whose key a table `by_id_range` does not hold yet.
-
-    The table itself is the memory of what has been seen, so a copy is recognised however late it comes.
-    Only its key column is read, and only in the ranges that `rows` fall in: one late id adds one range.
-    """
-    if not table.exists():
-        table.replace(table.gathered(rows))
-        return
-    arrivals = checkpoint(rows)
-    if touched := table.partitions_of(arrivals):
-        unseen = arrivals.join(table.read(touched), key, "left_anti").select(*rows.columns)
-        table.append(table.gathered(unseen))
-
-
-class ChangeLog:
-    """A keyed table to which a batch adds only the rows that it changed. Reading takes each key's newest row.
-
-    Changes are merged with each other once they fill `MAX_CHANGE_FOLDERS` folders, and into the base once they
-    amount to half of it, so the table is rewritten only after about as many rows have changed.
+    The result itself is the memory of what has been seen, so a copy is recognised however late it comes. It is
+    partitioned by ranges of keys, and only those that `rows` fall in are read: one late id adds one range.
     """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.table = Table(spark, path, partition_by=F.expr("IF(batch IS NULL, 'base', 'changes')"))
-        self.keys = list(keys)
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Record `rows`, which are unique in the keys.
-
-        A replayed `batch` is written again, since a stream's state only advances when its rows are computed.
-        """
-        number = batch if self.table.exists() else None
-        self.table.append(rows.withColumn("batch", F.lit(number).cast("bigint")))
-        if len(self.table.version().folders.get("changes", [])) >= MAX_CHANGE_FOLDERS:
-            changes = self._newest_changes()
-            if 2 * changes.rows >= self.table.read(["base"]).count():
-                self.table.replace(self.read().withColumn("batch", F.lit(None).cast("bigint")))
-            else:
-                self.table.replace_partitions(changes.frame, ["changes"])
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        base = self.table.read(["base"])
-        if "changes" in self.table.version().folders:
-            changes = self._newest_changes()
-            base = changes.frame.unionByName(lookup(base, changes, self.keys, "left_anti"))
-        return base.drop("batch")
-
-    def _newest_changes(self) -> Measured:
-        is_newest = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch"))) == 1
-        return measure(self.table.read(["changes"]).withColumn("_newest", is_newest).where("_newest").drop("_newest"))
-
-
-def _id_range(key: str) -> Column:
-    """Ranges of a million ids at first, each 3% wider than the last, so that even scattered ids fill few."""
-    return F.expr(f"int(signum(`{key}`) * 32 * log1p(abs(double(`{key}`)) / 32e6))")
+    # Ranges span a million ids at first, each 3% more than the last, so that even scattered ids fill few.
+    rows = rows.withColumn(ID_RANGE, F.expr(f"int(signum(`{key}`) * 32 * log1p(abs(double(`{key}`)) / 32e6))"))
+    if exists(rows.sparkSession, out, name):
+        arrivals = measure(rows, ranges=F.collect_set(ID_RANGE))
+        if not arrivals.rows:
+            return
+        seen = scan(rows.sparkSession, out, name).where(F.col(ID_RANGE).isin(arrivals.figures.ranges))
+        rows = arrivals.frame.join(seen, key, "left_anti").select(*rows.columns)
+    append(rows.hint("rebalance", ID_RANGE), out, name, partition_by=ID_RANGE)
+
+
+def newest_rows(spark: SparkSession, out: str, name: str, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last batch that has one, where every batch appended the rows that it changed."""
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
+    return scan(spark, out, name).withColumn("_age", age).where("_age = 1").drop("_age", "batch", "edition")

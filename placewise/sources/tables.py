@@ -1,10 +1,10 @@
-"""Parquet output that changes all at once or not at all.
+"""A partitioned table in which a merge replaces several partitions all at once or not at all.
 
-Overwriting a folder in place leaves nothing readable if the job stops half way, and cannot read the
-data it replaces. So every write goes to a new folder, and a numbered JSON file then says which folders
-make up the table:
+Results that are written whole or only grow need none of this; see `outputs`. But if a merge overwrote its partitions
+in place, readers could see some revised and others not. So it writes new folders, and a numbered JSON file then says
+which folders make up the table:
 
-    <table>/data/<write id>/[part=<label>/]*.parquet
+    <table>/data/<write id>/part=<label>/*.parquet
     <table>/versions/<number>.json
 
 Nothing is ever deleted; `Table.unused_paths` tells a retention job what it may remove. A table takes
@@ -22,8 +22,6 @@ from pyspark.sql.types import StructType
 
 from placewise.sources.files import FileSystem
 
-_WHOLE_TABLE = ""
-
 
 @dataclass(frozen=True)
 class Version:
@@ -32,22 +30,20 @@ class Version:
     number: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-    tag: str | None = None
-    last_batch: int = -1
 
 
 class Table:
-    """A stored table. With `partition_by`, parts of it can be read and replaced on their own.
+    """A stored table whose partitions can be read and replaced on their own.
 
     `partition_by` must give few distinct values, written with digits, letters and hyphens.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Column):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._files = FileSystem(spark, self.path)
         self._newest = 0
-        self._label = None if partition_by is None else F.coalesce(partition_by.cast("string"), F.lit("none"))
+        self._label = F.coalesce(partition_by.cast("string"), F.lit("none"))
 
     def version(self) -> Version:
         """The newest complete version. Only the first call lists them all; later ones look on from the last."""
@@ -58,7 +54,8 @@ class Table:
             self._newest += 1
         if not self._newest:
             return Version()
-        return Version(**json.loads(self._files.read(f"{self.path}/{_version_file(self._newest)}")))
+        stored = json.loads(self._files.read(f"{self.path}/{_version_file(self._newest)}"))
+        return Version(stored["number"], stored["schema"], stored["folders"])
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -86,20 +83,16 @@ class Table:
 
     def partitions_of(self, frame: DataFrame) -> list[str]:
         """Labels of the partitions that the rows of `frame` belong to."""
-        if self._label is None:
-            return [] if frame.isEmpty() else [_WHOLE_TABLE]
         return [label for (label,) in frame.select(self._label).distinct().collect()]
 
     def gathered(self, frame: DataFrame) -> DataFrame:
         """`frame` shuffled so that each partition is written as few files, and a large one by many tasks."""
-        if self._label is None:
-            return frame
         return frame.withColumn("part", self._label).hint("rebalance", "part").drop("part")
 
-    def replace(self, frame: DataFrame, tag: str | None = None) -> None:
-        """Make `frame` the table's content. `tag` records which run wrote it."""
+    def replace(self, frame: DataFrame) -> None:
+        """Make `frame` the table's content."""
         current = self.version()
-        self._commit(current, frame, self._write(frame), tag=tag)
+        self._commit(current, frame, self._write(frame))
 
     def replace_partitions(self, frame: DataFrame, partitions: Collection[str]) -> None:
         """Make `frame` the content of `partitions`. The files of all others stay as they are."""
@@ -110,20 +103,10 @@ class Table:
         kept = {label: group for label, group in current.folders.items() if label not in partitions}
         self._commit(current, frame, kept | written)
 
-    def append(self, frame: DataFrame, batch: int | None = None) -> None:
-        """Add rows. A stream passes its `batch` number, so that a replayed batch is added only once."""
-        current = self._version_to_extend(frame)
-        if batch is not None and batch <= current.last_batch:
-            return
-        grown = {label: current.folders.get(label, []) + new for label, new in self._write(frame).items()}
-        self._commit(current, frame, current.folders | grown, batch=batch)
-
     def _version_to_extend(self, frame: DataFrame) -> Version:
         current = self.version()
         if current.number and StructType.fromJson(current.schema).simpleString() != frame.schema.simpleString():
             raise ValueError(f"The new rows do not have the columns of the table at {self.path}")
-        if current.folders and (_WHOLE_TABLE in current.folders) != (self._label is None):
-            raise ValueError(f"The table at {self.path} was written with another partitioning")
         return current
 
     def _paths(self, version: Version, partitions: Collection[str] | None = None) -> list[str]:
@@ -133,37 +116,14 @@ class Table:
     def _write(self, frame: DataFrame) -> dict[str, list[str]]:
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
-        if self._label is None:
-            frame.write.parquet(target)
-            return {_WHOLE_TABLE: [folder]}
         frame.withColumn("part", self._label).write.parquet(target, partitionBy="part")
         parts = [name for name in self._files.list(target) if name.startswith("part=")]
         return {name.removeprefix("part="): [f"{folder}/{name}"] for name in parts}
 
-    def _commit(
-        self,
-        previous: Version,
-        frame: DataFrame,
-        folders: dict[str, list[str]],
-        tag: str | None = None,
-        batch: int | None = None,
-    ) -> None:
-        last_batch = previous.last_batch if batch is None else batch
-        version = Version(previous.number + 1, frame.schema.jsonValue(), folders, tag, last_batch)
+    def _commit(self, previous: Version, frame: DataFrame, folders: dict[str, list[str]]) -> None:
+        version = Version(previous.number + 1, frame.schema.jsonValue(), folders)
         self._files.publish(f"{self.path}/{_version_file(version.number)}", json.dumps(asdict(version)))
 
 
-def store(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write `frame` as table `name` of an output folder, replacing its content, and read it back."""
-    table = Table(frame.sparkSession, f"{folder}/{name}")
-    table.replace(frame)
-    return table.read()
-
-
-def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table `name` of an output folder."""
-    return Table(spark, f"{folder}/{name}").read()
-
-
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"

@@ -1,7 +1,7 @@
 """Running aggregates of a typed panel stream.
 
-Spark holds one small state per place or date. Each batch emits only the rows that it changed, and those
-are written to the stored table.
+Spark holds one small state per place or date. A batch appends only the places that it changed; the dates are few,
+so their table is written whole.
 """
 
 from collections.abc import Sequence
@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from placewise.columns import FEATURES
 from placewise.operators.bands import country_series, with_deviation_band
 from placewise.operators.catalogs import latest_values
-from placewise.sources.merges import ChangeLog, upsert
-from placewise.sources.tables import Table
+from placewise.sources.merges import newest_rows
+from placewise.sources.outputs import append, store
 from placewise.streaming.runner import start
 
 
-def latest_features(spark: SparkSession, out: str) -> ChangeLog:
-    """The table that `track_latest_features` keeps in an output folder."""
-    return ChangeLog(spark, f"{out}/latest_features", ["location"])
+def latest_features(spark: SparkSession, out: str) -> DataFrame:
+    """The current row of every location, from what `track_latest_features` keeps in an output folder."""
+    return newest_rows(spark, out, "latest_features", ["location"])
 
 
 def track_latest_features(
@@ -29,7 +29,12 @@ def track_latest_features(
     """Keep `latest_features`: per location, each feature's latest value, `last_date` and `is_complete`."""
     latest = latest_values(panel, [*features, "date"]).withColumnRenamed("date", "last_date")
     latest = latest.withColumn("is_complete", ~F.exists(F.array(*features), F.isnull))
-    return start(latest, latest_features(panel.sparkSession, out).write, out, "latest_features", interval, "update")
+
+    # A replayed batch is appended again, since the stream's state only advances when its rows are computed.
+    def write(changed: DataFrame, _: int) -> None:
+        append(changed, out, "latest_features")
+
+    return start(latest, write, out, "latest_features", interval, "update")
 
 
 def track_mean_bands(
@@ -38,9 +43,8 @@ def track_mean_bands(
     """Keep `mean_bands`: per date, the mean and deviation band of countries' values per million."""
     per_date = country_series(panel, [measure], per_million=True).unpivot(["date"]).groupBy("date")
     moments = per_date.agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
-    bands = Table(panel.sparkSession, f"{out}/mean_bands")
 
-    def write(changed: DataFrame, _: int) -> None:
-        upsert(bands, changed, ["date"])
+    def write(bands: DataFrame, _: int) -> None:
+        store(bands, out, "mean_bands")
 
-    return start(with_deviation_band(moments), write, out, "mean_bands", interval, "update")
+    return start(with_deviation_band(moments), write, out, "mean_bands", interval, "complete")

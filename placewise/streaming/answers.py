@@ -8,8 +8,8 @@ from placewise.operators.distributions import describe_every_date
 from placewise.operators.features import Scaling
 from placewise.operators.requests import answer_distributions
 from placewise.plans.checkpoints import measure
-from placewise.sources.merges import append_new, by_id_range
-from placewise.sources.tables import load
+from placewise.sources.merges import append_new
+from placewise.sources.outputs import load
 from placewise.streaming.runner import start
 
 
@@ -24,10 +24,9 @@ def assign_revisions(revisions: DataFrame, model_folder: str, out: str, interval
     centres = Centres.from_table(load(spark, model_folder, "model"))
     distance = centres.distance().alias("distance")
     assigned = centres.assign(scaling.apply(revisions)).select("revision_id", "location", "cluster", distance)
-    table = by_id_range(spark, f"{out}/revision_clusters", "revision_id")
 
     def write(batch: DataFrame, _: int) -> None:
-        append_new(table, batch.distinct(), "revision_id")
+        append_new(batch.distinct(), out, "revision_clusters", "revision_id")
 
     return start(assigned, write, out, "revision_clusters", interval)
 
@@ -39,9 +38,8 @@ def answer_requests(requests: DataFrame, panel: DataFrame, out: str, interval: s
     costs the same however large the panel is.
     """
     descriptions = measure(describe_every_date(panel))
-    table = by_id_range(panel.sparkSession, f"{out}/distribution_answers", "request_id")
 
     def write(batch: DataFrame, _: int) -> None:
-        append_new(table, answer_distributions(descriptions, batch), "request_id")
+        append_new(answer_distributions(descriptions, batch), out, "distribution_answers", "request_id")
 
     return start(requests, write, out, "distribution_answers", interval)

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from placewise.jobs.revisions import merge_deliveries
 from placewise.plans.parallel import run_together
 from placewise.sources.csv_exports import Exports, is_archive, with_line_origin
+from placewise.sources.outputs import append
 from placewise.sources.panel import type_panel
-from placewise.sources.tables import Table
 from placewise.streaming.runner import FILES_PER_BATCH, file_stream, start, stream_table
 
 
@@ -17,7 +17,7 @@ def ingest_exports(
     """Append each arriving export's typed rows to `panel` and its broken records to `rejected_records`.
 
     `path` is a folder that receives CSV files, or a `.parquet` table of whole exports. The stream knows
-    only the files that it loaded itself, so `out` must not hold a batch load of the same files.
+    only the files that it loaded itself, so `out` must not hold a batch load.
     """
     if is_archive(path):
         arrivals = stream_table(spark, path, "file_name string, csv_text string", files_per_batch)
@@ -26,15 +26,15 @@ def ingest_exports(
         arrivals = with_line_origin(file_stream(spark, files_per_batch).text(path, lineSep="\n"))
         split = Exports.from_lines
 
-    def append(batch: DataFrame, number: int) -> None:
-        exports, session = split(batch), batch.sparkSession
+    def write(batch: DataFrame, number: int) -> None:
+        exports = split(batch)
         run_together(
-            session,
-            lambda: Table(session, f"{out}/panel").append(type_panel(exports.accepted()), number),
-            lambda: Table(session, f"{out}/rejected_records").append(exports.rejected(), number),
+            batch.sparkSession,
+            lambda: append(type_panel(exports.accepted()), out, "panel", number),
+            lambda: append(exports.rejected(), out, "rejected_records", number),
         )
 
-    return start(arrivals, append, out, "exports", interval)
+    return start(arrivals, write, out, "exports", interval)
 
 
 def upsert_revisions(deliveries: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:

@@ -35,6 +35,13 @@ SCHEMAS = {
         }
     ),
     "study_dates": pa.schema({"study_date": pa.date32()}),
+    "lineitem": pa.schema(
+        {"l_suppkey": pa.int64(), "l_shipdate": pa.timestamp("us"), "l_returnflag": pa.string()}
+        | dict.fromkeys(["l_quantity", "l_extendedprice", "l_discount"], pa.float64())
+    ),
+    "events": pa.schema(
+        {"user_id": pa.int64(), "ts": pa.timestamp("us"), "event_type": pa.string(), "value": pa.float64()}
+    ),
 }
 
 day = datetime.date.fromisoformat
@@ -155,6 +162,11 @@ def awkward_folder(folder: Path, seed: int = 1) -> str:
             quantile_level=choose.choice([0.0, 0.37, 0.9, 1.0, 1.5, -0.1, float("nan"), None]),
         )
 
+    def other_rows(name: str) -> list[dict]:
+        amounts = [1.0, 2.5, 2.5, 40.0, 7.0, 0.0, -3.0, None, float("nan"), float("inf")]
+        choices = [[1, 1, 2, 3, None], [*map(moment, times), None], ["A", "", None], *[amounts] * 3]
+        return [dict(zip(SCHEMAS[name].names, map(choose.choice, choices))) for _ in range(120)]
+
     def with_copies(rows: list[dict]) -> list[dict]:
         return rows + rows[::7]
 
@@ -174,4 +186,6 @@ def awkward_folder(folder: Path, seed: int = 1) -> str:
         ],
         view_requests=with_copies([asked(i) for i in range(150)]),
         study_dates=[{"study_date": day(text)} for text in ("2021-03-07", "2021-03-14", "2022-01-02", "2024-06-02")],
+        lineitem=other_rows("lineitem"),
+        events=other_rows("events"),
     )

@@ -10,8 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from placewise.queries.sql import statement
-
-TABLES = ("panel", "panel_files", "panel_revisions", "place_groups", "view_requests", "study_dates")
+from tests.building import SCHEMAS
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -34,7 +33,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str, condition: str = "true") -> None:
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         expected = database.sql(statement(name)).filter(condition)

@@ -3,22 +3,28 @@
 import pytest
 
 from placewise import cli
+from placewise.jobs.ingest import cross_sections
 from placewise.jobs.maps import serve_map
 from placewise.operators import distributions
-from placewise.operators.series import on_dates
+from placewise.operators.series import map_points, on_dates
 from placewise.plans.arrays import small_table
-from placewise.queries import statistics
-from placewise.sources.datasets import read_panel_for_dates, read_study_dates, store_monthly_copy
+from placewise.queries import loading, statistics
+from placewise.sources.datasets import read_panel, read_panel_for_dates, read_study_dates, store_monthly_copy
+from placewise.sources.outputs import load
 from tests.building import awkward_folder, data_folder, day, deliver, report
-from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
+
+
+def damage(folder, pattern):
+    """Spoil the file of a month that should not be needed, on purpose: reading it would fail."""
+    [unwanted] = folder.glob(pattern)
+    unwanted.write_text("not Parquet")
 
 
 def test_the_copy_by_month_is_pruned_and_gives_the_same_rows(spark, tmp_path):
     folder = awkward_folder(tmp_path)
     cli.main(["by-month", "--data", folder])
-    # A month that no study date is near is damaged on purpose: reading it would fail.
-    [unwanted] = tmp_path.glob("panel_by_month/*/*=9999-12-01/*.parquet")
-    unwanted.write_text("not Parquet")
+    damage(tmp_path, "panel_by_month/*/*=9999-12-01/*.parquet")
 
     plan = plan_of(on_dates(read_panel_for_dates(spark, folder), read_study_dates(spark, folder)))
 
@@ -51,10 +57,31 @@ def test_the_panel_is_scanned_once(spark, operator):
 def test_a_map_is_served_for_any_day_from_its_month_alone(spark, tmp_path, out):
     panel = [report("A", "2021-03-09", total_cases=0, total_deaths=-1, population=1e7), report("B", "2021-04-09")]
     cli.main(["map", "2021-03-09", "--data", data_folder(tmp_path, panel=panel), "--out", out])
+    damage(tmp_path, "out/maps/*/*=2021-04-01/*.parquet")
 
     absolute = serve_map(spark, out, day("2021-03-09"))
 
     assert_same_rows(absolute, [("A", "A", 0, None)])
-    assert len(absolute.inputFiles()) == 1
     assert_same_rows(serve_map(spark, out, day("2021-03-09"), per_million=True), [("A", "A", 0, -0.105360515658)])
     assert serve_map(spark, out, day("2021-03-10")).isEmpty() and serve_map(spark, out, day("2020-01-01")).isEmpty()
+
+
+def test_a_rerun_leaves_every_row_once_and_no_stale_month_and_days_are_served_from_their_own(spark, tmp_path, out):
+    loading.date_cross_sections(spark, data_folder(tmp_path / "old", panel=[report("S", "2020-01-05")]), out)
+    panel = [report("A", "2021-03-07"), report("A", "2021-03-07"), report("B", "2021-04-04"), report("C", None)]
+    loading.date_cross_sections(spark, data_folder(tmp_path / "new", panel=panel), out)
+    assert rows_of(read_panel(spark, out), "iso_code") == [("A",), ("A",), ("B",), ("C",)]
+    damage(tmp_path, "out/panel/*/*=2021-04-01/*.parquet")
+
+    cli.main(["days", "2020-01-05", "2021-03-07", "2021-03-08", "--data", out, "--out", out])
+
+    assert rows_of(load(spark, out, "cross_sections"), "iso_code") == [("A",), ("A",)]
+    assert map_points(read_panel_for_dates(spark, out), [day("2021-03-07")], [True]).count() == 2
+
+
+def test_loaded_exports_are_pruned_without_a_further_step(spark, tmp_path, out):
+    export = {"file_name": "a.csv", "csv_text": "iso_code,date\nA,2021-03-07\nB,2021-04-04\n"}
+    loading.load_csv_exports(spark, data_folder(tmp_path, panel_files=[export]), out)
+    one_day = cross_sections(spark, out, [day("2021-03-07")])
+    assert "2021-03-01" in plan_of(one_day).partition("PartitionFilters")[2].splitlines()[0]
+    assert rows_of(one_day, "iso_code") == [("A",)]

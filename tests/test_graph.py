@@ -9,7 +9,7 @@ from placewise.functions.similarity import similarity_score
 from placewise.jobs.graph import store_graph
 from placewise.operators import band_join, components, graph
 from placewise.plans.arrays import small_table
-from placewise.sources.tables import load
+from placewise.sources.outputs import load
 from tests.building import panel_of, place_name, report
 from tests.comparing import assert_same_rows, plan_of, rows_of
 

@@ -13,7 +13,7 @@ from placewise.operators.clustering.mixture import Mixture
 from placewise.operators.clustering.study import ClusterStudy, Method
 from placewise.operators.features import Scaling, prepare_features
 from placewise.queries import loading, statistics
-from placewise.sources.tables import Table, load
+from placewise.sources.outputs import current_folders, exists, load
 from tests.building import blobs, data_folder, feature_reports, panel_of, report, table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -27,7 +27,7 @@ REPORTS = feature_reports(VECTORS)
 def test_stored_files_are_in_order_and_a_rerun_replaces_them(spark, sample_data, out, settings, query, name):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert query(spark, sample_data, out).count() == query(spark, sample_data, out).count()
-    (folder,) = Table(spark, f"{out}/{name}").folders()
+    (folder,) = current_folders(spark, out, name)
     files = sorted(Path(folder).glob("*.parquet"))
     rows = [row for file in files for row in pq.read_table(file, columns=["iso_code", "date"]).to_pylist()]
     keys = [[(value is None, value) for value in row.values()] for row in rows]
@@ -84,7 +84,7 @@ def test_a_cluster_report_stores_all_it_takes_to_assign_places_again(spark, out,
     overlay = rows_of(load(spark, out, "graph_overlay"), "location", "cluster")
     assert overlay == [("incomplete", -1), *rows_of(assignments)]
     assert (load(spark, out, "profiles").count(), load(spark, out, "centroids").count()) == (k, 6 * k)
-    assert Table(spark, f"{out}/k_scores").exists() == method.chooses_k
+    assert exists(spark, out, "k_scores") == method.chooses_k
 
 
 def test_clustering_one_day_keeps_repeated_rows_but_overlays_each_node_once(spark, tmp_path, out):

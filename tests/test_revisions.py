@@ -3,8 +3,9 @@ import pytest
 from placewise.jobs import revisions
 from placewise.operators.revisions import unrevised
 from placewise.queries import loading
+from placewise.sources.outputs import load
 from placewise.sources.panel import type_panel
-from placewise.sources.tables import Table, load
+from placewise.sources.tables import Table
 from tests.building import data_folder, day, panel_of, report, revision, table
 from tests.comparing import rows_of
 

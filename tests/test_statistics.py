@@ -11,7 +11,7 @@ from placewise.operators import bands, catalogs, correlation, distributions, req
 from placewise.plans.arrays import small_table
 from placewise.queries import statistics
 from placewise.sources.datasets import read_panel
-from placewise.sources.tables import load
+from placewise.sources.outputs import load
 from tests.building import data_folder, day, panel_of, report, request, table
 from tests.comparing import plan_of, rows_of
 

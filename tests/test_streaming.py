@@ -7,8 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from placewise import cli
+from placewise.jobs.revisions import revised_panel
 from placewise.queries import streams
-from placewise.sources.tables import Table, load
+from placewise.sources import outputs
+from placewise.sources.outputs import load
+from placewise.sources.tables import Table
 from placewise.streaming.ingest import ingest_exports
 from tests.building import SCHEMAS, awkward_folder, data_folder, deliver, revision
 from tests.comparing import assert_matches_sql, rows_of
@@ -30,7 +33,9 @@ def test_shuffled_deliveries_and_a_crash_after_writing_lose_and_double_nothing(
     whole = awkward_folder(tmp_path / "whole")
     tables = {table: pq.read_table(f"{whole}/{table}.parquet").to_pylist() for table in SCHEMAS}
     arrivals = random.Random(0).sample(tables[source], len(tables[source]))
-    folder, query, commit = tmp_path / "arriving", getattr(streams, name), Table._commit
+    folder, query = tmp_path / "arriving", getattr(streams, name)
+    last_step = (Table, "_commit") if name == "stream_revision_upsert" else (outputs, "_write")
+    commit = getattr(*last_step)
 
     def commit_and_crash(*arguments, **options):
         commit(*arguments, **options)
@@ -39,7 +44,7 @@ def test_shuffled_deliveries_and_a_crash_after_writing_lose_and_double_nothing(
     query(spark, data_folder(folder, **tables | {source: arrivals[0::2]}), out)
     deliver(folder, source, arrivals[1::2])
     with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException, match="stopped before"):
-        crashing.setattr(Table, "_commit", commit_and_crash)
+        crashing.setattr(*last_step, commit_and_crash)
         query(spark, str(folder), out)
     assert_matches_sql(query(spark, str(folder), out), name, whole)
 
@@ -63,4 +68,4 @@ def test_an_older_revision_that_arrives_late_does_not_win(spark, tmp_path, out):
     for delivery in (revision(1, "2024-05-01", "A", "2021-03-07"), revision(2, "2021-04-01", "A", "2021-03-07")):
         deliver(tmp_path, "panel_revisions", [delivery])
         cli.main(["watch-revisions", "--revisions", str(tmp_path / "panel_revisions.parquet"), "--out", out])
-    assert rows_of(load(spark, out, "revised_panel"), "revision_id") == [(1,)]
+    assert rows_of(revised_panel(spark, out).read(), "revision_id") == [(1,)]

@@ -2,8 +2,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from placewise.plans.arrays import small_table
-from placewise.sources import merges
-from placewise.sources.merges import ChangeLog, append_new, by_id_range, upsert
 from placewise.sources.tables import Table
 from tests.comparing import rows_of
 
@@ -19,13 +17,13 @@ def by_parity(spark, out):
 
 def test_replacing_leaves_earlier_readers_and_foreign_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
-    stored = Table(spark, tmp_path)
+    stored = Table(spark, tmp_path, partition_by=F.col("id"))
     stored.replace(pairs(spark, (1, "old")))
-    earlier, earlier_folders = stored.read(), stored.folders()
+    earlier, [earlier_folder] = stored.read(), stored.folders()
     stored.replace(earlier.withColumn("name", F.lit("new")))
     assert rows_of(stored.read()) == rows_of(spark.read.parquet(*stored.folders())) == [(1, "new")]
     assert rows_of(earlier) == [(1, "old")]
-    assert stored.unused_paths() == [*earlier_folders, f"{tmp_path}/versions/0000000001.json"]
+    assert stored.unused_paths() == [earlier_folder.removesuffix("/part=1"), f"{tmp_path}/versions/0000000001.json"]
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -45,11 +43,11 @@ def test_an_unwritten_table_cannot_be_read_but_an_empty_one_can(spark, by_parity
     assert by_parity.read().columns == ["id", "name"] and by_parity.read().isEmpty()
 
 
-def test_upsert_rewrites_only_the_partitions_it_touches(spark, by_parity):
-    upsert(by_parity, pairs(spark, (1, "a"), (2, "b"), (3, "c"), (None, "d")), ["id"])
-    even_files = by_parity.read(["0"]).inputFiles()
-    upsert(by_parity, pairs(spark, (3, "changed"), (5, "added")), ["id"])
-    assert rows_of(by_parity.read()) == [(None, "d"), (1, "a"), (2, "b"), (3, "changed"), (5, "added")]
+def test_only_the_given_partitions_are_rewritten(spark, by_parity):
+    by_parity.replace(pairs(spark, (1, "a"), (2, "b"), (None, "d")))
+    even_files, changes = by_parity.read(["0"]).inputFiles(), pairs(spark, (1, "changed"), (5, "added"))
+    by_parity.replace_partitions(changes, by_parity.partitions_of(changes))
+    assert rows_of(by_parity.read()) == [(None, "d"), (1, "changed"), (2, "b"), (5, "added")]
     assert by_parity.read(["0"]).inputFiles() == even_files
 
 
@@ -64,55 +62,4 @@ def test_writes_that_would_corrupt_the_table_are_refused(spark, by_parity, out):
     with pytest.raises(ValueError, match="outside the partitions"):
         by_parity.replace_partitions(pairs(spark, (4, "even")), ["1"])
     with pytest.raises(ValueError, match="columns"):
-        by_parity.append(pairs(spark, (4, "even")).drop("name"))
-    with pytest.raises(ValueError, match="another partitioning"):
-        Table(spark, out).append(pairs(spark, (4, "even")))
-
-
-def test_a_replayed_batch_is_appended_once_even_after_compaction(spark, out):
-    stored = Table(spark, out)
-    stored.append(pairs(spark, (1, "a")), batch=0)
-    stored.append(pairs(spark, (2, "b")), batch=1)
-    stored.replace(stored.read())
-    stored.append(pairs(spark, (2, "b")), batch=1)
-    assert rows_of(stored.read()) == [(1, "a"), (2, "b")]
-
-
-def test_append_new_skips_keys_that_are_stored(spark, out):
-    stored = by_id_range(spark, out, "id")
-    for rows in ([], [(1, "a"), (5, "e")], [(5, "again"), (3, "c")], []):
-        append_new(stored, pairs(spark, *rows), "id")
-    assert rows_of(stored.read()) == [(1, "a"), (3, "c"), (5, "e")]
-
-
-def test_one_late_id_does_not_make_append_new_read_the_history_in_between(spark, tmp_path):
-    stored = by_id_range(spark, tmp_path, "id")
-    append_new(stored, pairs(spark, (1, "early"), (5_500_000, "between"), (2**62, "recent")), "id")
-    # The file in between is damaged on purpose: reading it would fail.
-    [between] = tmp_path.glob("data/*/part=5/*.parquet")
-    between.write_text("not Parquet")
-    arrivals = pairs(spark, (1, "again"), (2, "late"), (2**62 + 1, "new"))
-
-    append_new(stored, arrivals, "id")
-
-    touched = stored.read(stored.partitions_of(arrivals))
-    assert [name for _, name in rows_of(touched)] == ["early", "late", "recent", "new"]
-
-
-def test_a_small_batch_writes_only_its_rows_until_the_changes_rival_the_table(spark, out, monkeypatch):
-    monkeypatch.setattr(merges, "MAX_CHANGE_FOLDERS", 3)
-    log, expected = ChangeLog(spark, out, ["id"]), dict.fromkeys(range(1_000), "base")
-    log.write(pairs(spark, *expected.items()), 0)
-    base_files = log.table.read(["base"]).inputFiles()
-
-    for batch in (1, 2, 2):
-        changes = {7: f"batch {batch}", 1_000 + batch: "new"}
-        log.write(pairs(spark, *changes.items()), batch)
-        expected |= changes
-    assert log.table.read(["base"]).inputFiles() == base_files and log.table.read(["changes"]).count() == 3
-    assert rows_of(log.read()) == sorted(expected.items())
-
-    for batch in (4, 5):
-        log.write(pairs(spark, *((n, "many") for n in range(600))), batch)
-    assert log.table.read(["changes"]).isEmpty()
-    assert rows_of(log.read()) == sorted((expected | dict.fromkeys(range(600), "many")).items())
+        by_parity.replace_partitions(pairs(spark, (4, "even")).drop("name"), ["0"])
