@@ -174,6 +174,8 @@ def _mean_roots(limits: np.ndarray, mean: np.ndarray, *central: np.ndarray) -> n
     quadratic, leaning = second + to_b**2, third - 2 * to_b * second
     cubic = leaning - to_a * quadratic
     quartic = fourth - to_b * (2 * third - to_b * second) - to_a * (leaning + cubic)
+    # Where the two values are tiny, the last term magnifies rounding errors, so both bounds allow for them.
+    quartic += np.multiply.outer([1e-13, -1e-13], np.abs(fourth) + np.square(np.square(mean)))
     total, product = a + b, a * b
     higher = cubic - quartic * ((total + limits) ** 2 + product) / ((a + limits) * (b + limits)) ** 2
     roots = b - (to_b + (quadratic - higher / (a * total)) / total**2) / (2 * b)
