@@ -10,19 +10,22 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Chains:
-    """Sequences of items, stored flat: the items in each chain, the features of each item, and their numbers.
+    """Sequences of items, stored flat: the items in each chain, and how each item joins the one before.
 
-    Every item has at least one feature. `joints` tells how it joins the item before: 1 closely, 0 loosely.
+    A joint is 1 if close and 0 if loose. Each of `features` belongs to the items from its entry in `firsts` up to
+    that in `ends`, so one that many neighbours share is held, and weighed, only once.
     """
 
     chain_lengths: np.ndarray
-    feature_counts: np.ndarray
-    features: np.ndarray
     joints: np.ndarray
+    features: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        """How much each item's own features favour label 1."""
-        return np.add.reduceat(weights.take(self.features), np.cumsum(self.feature_counts) - self.feature_counts)
+        """How much each item's features favour label 1."""
+        own, size = weights.take(self.features), len(self.joints) + 1
+        return np.cumsum(np.bincount(self.firsts, own, size) - np.bincount(self.ends, own, size))[:-1]
 
     @cached_property
     def steps(self) -> list[np.ndarray]:
@@ -50,7 +53,7 @@ class ChainModel:
         weights = np.zeros(size)
         if not len(labels):
             return cls(weights, np.zeros((2, 2, 2)))
-        uses = np.bincount(chains.features, minlength=size)
+        uses = np.bincount(chains.features, chains.ends - chains.firsts, size)
         used = np.flatnonzero(uses)
         # Frequent features curve the loss more sharply; searching in scaled weights evens that out.
         scales = (np.append(uses[used], [len(labels)] * 8) / 100 + penalty) ** -0.5
@@ -99,7 +102,8 @@ class ChainModel:
         observed = np.bincount(4 * joints + 2 * labels[followers - 1] + labels[followers], minlength=8).reshape(2, 2, 2)
         errors = np.exp(forward[:, 1] + backward[:, 1] - totals) - labels
         loss = totals[chains.lasts].sum() - (emissions[:, 1] * labels).sum() - (observed * self.transitions).sum()
-        by_weight = np.bincount(chains.features, np.repeat(errors, chains.feature_counts), len(self.weights))
+        so_far = np.append(0, np.cumsum(errors))
+        by_weight = np.bincount(chains.features, so_far[chains.ends] - so_far[chains.firsts], len(self.weights))
         return loss, by_weight, expected - observed
 
     def _emissions(self, chains: Chains) -> np.ndarray:

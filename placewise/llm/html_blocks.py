@@ -1,20 +1,15 @@
-"""A web page as a sequence of leaf blocks, and the features by which a block is judged.
+"""A web page as a sequence of leaf blocks, and the elements above them.
 
 A leaf block is a run of text and inline markup between two block-level tags. Reading forgives what browsers
-forgive: missing and stray end tags, any case, and a page that breaks off.
+forgive: missing and stray end tags, any case, and a page that breaks off. A named inline element
+that stands between blocks, as adverts often do, counts as the element of the block that it holds.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 from itertools import pairwise
-from zlib import crc32
-
-FEATURE_BUCKETS = 2**18
-# Bounds what a block inherits, so that absurdly nested pages cost linear time.
-INHERITED_FEATURES = 48
 
 # Groups of elements, as the HTML standard has them.
 BLOCK_TAGS = frozenset(
@@ -36,23 +31,10 @@ ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Elements, and words in class names, ids and roles, that usually mark the furniture around an article.
-# Like all such words they are written without a final s.
-FURNITURE = frozenset(
-    """ad advert advertisement advertising alert aside banner breadcrumb button colophon comment complementary consent
-    contentinfo cookie copyright crumb dialog disclaimer discussion feedback foot footer form gdpr legal login logo
-    masthead menu modal nav navbar navigation newsletter notice overlay pager pagination paywall popular popup promo
-    rail recommended related replie reply response search select share sharing side sidebar signup social sponsor
-    sponsored subscribe teaser toolbar topbar widget""".split()
-)
 
-_SITE_HEADER = frozenset(("brand", "head", "header", "top"))
-_ARTICLE = frozenset(("article", "content", "entry", "main", "post", "story"))
-_FURNITURE_CAPTION = re.compile(
-    r"[\W\d]*(advertisement|comments?|leave a \w+|related( articles| posts)?|replies|share|sponsored)[\W\d]*",
-    re.IGNORECASE,
-)
 _NEVER_HIDING = VOID_TAGS | {"body", "html"}
+_NEVER_HOLDING = VOID_TAGS | UNSHOWN_TAGS | {"head", "html"}
+_ENDED_UNSAID = TEXT_TAGS.union(ENDED_BY)
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -62,29 +44,23 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element, the words in its class, id and role, and the characters of text in and under it."""
+    """An element, its classes, id and role as `names`, and the blocks and characters of text in and under it."""
 
     tag: str
-    names: list[str]
+    names: tuple[str, ...]
     parent: "Element | None"
     first_block: int = 0
+    end_block: int = 0
     chars: int = 0
     link_chars: int = 0
     prose_chars: int = 0
-    has_headline: bool = False
-    captioned_as_furniture: bool = False
-    in_furniture: bool = False
-    in_article: bool = False
-    in_landmark: bool = False
-    in_densest: bool = False
-    inherited: list[int] = field(default_factory=list)
+    open_namesakes: int = 0
 
     @property
     def container(self) -> "Element":
@@ -103,12 +79,13 @@ class Block:
 
 
 class Page:
-    """The `title`, the block-level `elements` in document order, and the visible `blocks` of a page."""
+    """The `title`, the `elements` in document order, and the visible `blocks` of a page."""
 
     def __init__(self, html: str):
-        self.title, self.blocks, self.elements = "", [], [Element("body", [], None)]
+        self.title, self.blocks, self.elements = "", [], [Element("body", (), None)]
         self._current, self._open = self.elements[0], Counter()
         self._parts, self._link_chars, self._in_link = [], 0, False
+        self._holder: Element | None = None
         # An element that is not shown: its tag, the block-level element it is or lies in, and its nesting depth.
         self._hidden_tag, self._hidden_in, self._hidden_depth = None, None, 0
 
@@ -129,63 +106,18 @@ class Page:
         for element in reversed(self.elements[1:]):
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
-            element.parent.has_headline |= element.has_headline or element.tag == "h1"
-
-    def features(self) -> list[list[int]]:
-        """For each block, the buckets of its features: its ancestors, its text, and its place in the page."""
-        root, densest = self.elements[0], self._hand_down()
-        has_landmarks = any(element.in_landmark and not element.in_furniture for element in self.elements)
-        features, under_headline = [], False
-        for block in self.blocks:
-            text, element = block.text, block.element
-            around = element if element is root or element.chars > len(text) else element.parent
-            is_title = len(text) > 3 and text in self.title and not block.link_chars
-            own = (
-                f"furniture {element.in_furniture}",
-                f"landmark {has_landmarks and element.in_landmark} of {has_landmarks}",
-                f"densest {element.in_densest} {around is densest} plain {not element.names}",
-                f"is {element.tag} in {around.tag}",
-                f"size {min(len(text).bit_length(), 9)}",
-                f"links {_fifths(block.link_chars, len(text))}",
-                f"links around {_fifths(around.link_chars, around.chars)}",
-                f"share {_fifths(len(text), root.chars)}",
-                f"share around {_fifths(around.chars, root.chars)} page has links {root.link_chars > 0}",
-                f"sentence {text[-1] in '.!?。'} copyright {'©' in text}",
-                f"title {is_title} under headline {under_headline}",
-            )
-            features.append(_buckets(own) + element.inherited)
-            under_headline = under_headline or is_title or element.tag == "h1"
-        return features
+            element.parent.end_block = max(element.parent.end_block, element.end_block)
 
     def joints(self) -> list[int]:
         """For each block, 1 if it and the one before are plain parts of the same container, else 0."""
         containers = [None, *(block.element.container for block in self.blocks)]
         return [int(before is own) for before, own in pairwise(containers)]
 
-    def _hand_down(self) -> Element:
-        """Hand each element's traits down the tree. Returns the one, furniture aside, that holds most prose."""
-        root = densest = self.elements[0]
-        for element in self.elements[1:]:
-            parent, labels = element.parent, (element.tag, *element.names)
-            element.in_article = parent.in_article or not _ARTICLE.isdisjoint(labels)
-            is_site_header = not (element.in_article or _SITE_HEADER.isdisjoint(labels))
-            is_furniture = is_site_header or element.captioned_as_furniture or not FURNITURE.isdisjoint(labels)
-            # What wraps the whole page, or the headline and most of the text, is no furniture whatever it is called.
-            holds_article = element.has_headline and 2 * (element.chars - element.link_chars) > root.chars
-            is_wrapper = element.chars == root.chars or holds_article and not is_site_header
-            element.in_furniture = parent.in_furniture or is_furniture and not is_wrapper
-            element.in_landmark = parent.in_landmark or element.tag in ("article", "main")
-            own = _buckets([f"in {element.tag}", *(f"named {name}" for name in element.names)])
-            element.inherited = list(dict.fromkeys(own + parent.inherited))[:INHERITED_FEATURES]
-            if element.prose_chars > densest.prose_chars and not element.in_furniture:
-                densest = element
-        for element in self.elements:
-            element.in_densest = element is densest or element is not root and element.parent.in_densest
-        return densest
-
     def _add_text(self, text: str) -> None:
         if not self._hidden_depth:
             self._parts.append(_decoded(text))
+            if self._parts[-1] and not self._parts[-1].isspace():
+                self._holder = self._current
             if self._in_link:
                 self._link_chars += len(self._parts[-1].strip())
 
@@ -193,30 +125,32 @@ class Page:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            element, link_chars = self._current, min(self._link_chars, len(text))
-            if len(text) < 30 and not link_chars and _FURNITURE_CAPTION.fullmatch(text):
-                opens_container = element.container.first_block == len(self.blocks)
-                (element.container if opens_container else element).captioned_as_furniture = element.tag != "h1"
+            element, link_chars = self._holder, min(self._link_chars, len(text))
             self.blocks.append(Block(text, link_chars, element))
+            element.end_block = len(self.blocks)
             element.chars += len(text)
             element.link_chars += link_chars
             element.container.prose_chars += len(text) - link_chars
-        self._parts, self._link_chars = [], 0
+        self._parts, self._link_chars, self._holder = [], 0, None
 
     def _start(self, tag: str, attributes: str) -> None:
-        names, hidden = _read_attributes(attributes) if attributes else ([], False)
+        names, hidden = _read_attributes(attributes) if attributes else ((), False)
         if tag in BLOCK_TAGS:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in ENDED_BY.get(tag, ()):
                 self._close()
             if tag not in VOID_TAGS and tag != "body":
-                self._current = Element(tag, names, self._current, len(self.blocks))
-                self.elements.append(self._current)
-                self._open[tag] += 1
+                self._enter(tag, names)
         elif tag == "br":
             self._add_text(" ")
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
+        elif tag not in _NEVER_HOLDING and not attributes.endswith("/"):
+            stands_alone = self._holder is not self._current and self._current.tag not in _ENDED_UNSAID
+            if stands_alone and (names or "-" in tag):
+                self._enter(tag, (*names, tag) if "-" in tag else names)
+            else:
+                self._current.open_namesakes += tag == self._current.tag
 
         if self._hidden_depth:
             self._hidden_depth += tag == self._hidden_tag
@@ -233,6 +167,19 @@ class Page:
             remaining = max(self._open[tag] - 1, 0)
             while self._open[tag] > remaining:
                 self._close()
+        elif tag == self._current.tag and self._current.open_namesakes:
+            self._current.open_namesakes -= 1
+        elif tag == self._current.tag or self._current.tag == "p" and tag == self._current.parent.tag:
+            if self._current.tag == "p":
+                self._end("p")
+            in_link = self._in_link
+            self._close()
+            self._in_link = in_link
+
+    def _enter(self, tag: str, names: tuple[str, ...]) -> None:
+        self._current = Element(tag, names, self._current, len(self.blocks))
+        self.elements.append(self._current)
+        self._open[tag] += 1
 
     def _close(self) -> None:
         if self._current is self._hidden_in:
@@ -241,22 +188,14 @@ class Page:
         self._current, self._in_link = self._current.parent, False
 
 
-def _read_attributes(attributes: str) -> tuple[list[str], bool]:
-    """The words that name an element, with one that all named elements share, and whether it is hidden."""
+def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
+    """The names of an element, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    named = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+    named = " ".join(values[name].strip("\"'") for name in ("class", "id", "role", "itemprop") if name in values)
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE_STYLE.search(values["style"]))
-    return [part.lower().removesuffix("s") for part in _NAME_PART.findall(named)] + ["somehow"] * bool(named), hidden
+    return tuple(named.split()), hidden
 
 
 def _decoded(text: str) -> str:
     # Python refuses to convert thousands of digits; any number of eight is beyond Unicode already.
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
-
-
-def _buckets(features: Iterable[str]) -> list[int]:
-    return [crc32(feature.encode()) % FEATURE_BUCKETS for feature in features]
-
-
-def _fifths(part: int, whole: int) -> int:
-    return -(-5 * part // whole)

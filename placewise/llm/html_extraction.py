@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from placewise.llm.corpus import text_slices
 from placewise.llm.crf import ChainModel, Chains
-from placewise.llm.html_blocks import FEATURE_BUCKETS, Page
+from placewise.llm.html_blocks import Page
+from placewise.llm.html_features import FEATURE_BUCKETS, page_features
 from placewise.llm.html_layouts import labelled_page
 from placewise.plans.joins import bounded, lookup
 from placewise.plans.parallel import cores
 
 BLOCK_SEPARATOR = "\n\n"
-FILLER_PARAGRAPHS = 50
-FILLER_CHARS = 1_500
 
 _INTEGERS = pa.list_(pa.int32())
 
@@ -26,7 +25,9 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """Add `text` to every row: the blocks of its `html` that belong to the article, in page order.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by an
-    empty line. A page that is null, empty or without an article gives the empty text.
+    empty line. A page that is null, empty or without an article gives the empty text. A page of any length or depth
+    is read whole, and where two labellings tie, a block is left out. Repeated rows each get the same text. A column
+    `text` is replaced, all others stay, and an empty table gives no rows.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
@@ -41,11 +42,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 def main_texts(html: Sequence[str | None], model: ChainModel) -> list[str]:
     """The main text of each page."""
     pages = [Page(source or "") for source in html]
-    features = [block for page in pages for block in page.features()]
-    lengths = [len(page.blocks) for page in pages]
-    parts = lengths, map(len, features), chain(*features), chain(*(page.joints() for page in pages))
-    chains = Chains(*(np.fromiter(part, np.int64) for part in parts))
-    labels = np.split(model.decode(chains), np.cumsum(lengths)[:-1])
+    chains = _chains(*_described(pages))
+    labels = np.split(model.decode(chains), np.cumsum(chains.chain_lengths)[:-1])
     articles = (compress(page.blocks, own) for page, own in zip(pages, labels))
     return [BLOCK_SEPARATOR.join(block.text for block in article) for article in articles]
 
@@ -59,53 +57,56 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, max_blocks: int =
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features, joints, labels = [], [], []
-            for html, main_text in zip(batch["html"], batch["main_text"]):
-                page, wanted = Page(html.as_py()), set(main_text.as_py().split(BLOCK_SEPARATOR))
-                features.append(page.features())
-                joints.append(page.joints())
-                labels.append([int(block.text in wanted) for block in page.blocks])
-            columns = [pa.array(features, pa.list_(_INTEGERS)), *(pa.array(own, _INTEGERS) for own in (joints, labels))]
+            pages = [Page(html) for html in batch["html"].to_pylist()]
+            wanted = (set(text.split(BLOCK_SEPARATOR)) for text in batch["main_text"].to_pylist())
+            labels = [[int(block.text in own) for block in page.blocks] for page, own in zip(pages, wanted)]
+            columns = [*_described(pages), pa.array(labels, _INTEGERS)]
             yield pa.record_batch([batch["order"], *columns], names=["order", "features", "joints", "labels"])
 
     usable = labelled.select("html", "main_text", F.xxhash64("page_id", "html").alias("order")).dropna()
     sample = usable.orderBy("order").limit(max_pages).repartition(cores(labelled.sparkSession))
-    schema = "order bigint, features array<array<int>>, joints array<int>, labels array<int>"
+    schema = "order bigint, features array<int>, joints array<int>, labels array<int>"
     described = sample.mapInArrow(describe, schema)
     so_far = F.sum(F.size("labels")).over(Window.orderBy("order").rowsBetween(Window.unboundedPreceding, 0))
     described = described.where(F.size("labels") <= max_blocks).withColumn("so_far", so_far)
     table = described.where(F.col("so_far") <= max_blocks).toArrow()
 
-    pages, joints, labels = (table[name].combine_chunks() for name in ("features", "joints", "labels"))
-    parts = pages.value_lengths(), pages.flatten().value_lengths(), pages.flatten().flatten(), joints.flatten()
-    chains = Chains(*(part.to_numpy().astype(np.int64) for part in parts))
-    return ChainModel.fit(chains, labels.flatten().to_numpy(), FEATURE_BUCKETS)
+    features, joints, labels = (table[name].combine_chunks() for name in ("features", "joints", "labels"))
+    return ChainModel.fit(_chains(features, joints), labels.flatten().to_numpy(), FEATURE_BUCKETS)
 
 
-def label_by_layout(pages: DataFrame, size: int = 2_000) -> DataFrame:
+def label_by_layout(pages: DataFrame, size: int = 2_000, max_page_chars: int = 200_000) -> DataFrame:
     """About `size` labelled pages for `fit_extractor`, where nobody has labelled any.
 
-    The unlinked text of a sample of at most `size` of `pages` (`page_id`, `html`) is set anew in layouts whose
-    article is known. Pages without such text give none; of fewer pages, each is set several times.
+    The unlinked paragraphs of a sample of at most `size` of `pages` (`page_id`, `html`) are set anew, whole, in layouts
+    whose article is known. Of fewer pages, each is set several times. A page without such paragraphs, or of more than
+    `max_page_chars` characters, lends none, and its layouts get dummy text.
     """
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for source, seed in zip(batch["html"], batch["seed"].to_pylist()):
-                if paragraphs := _filler(Page(source.as_py() or "")):
-                    seeds = [seed ^ variant for variant in range(variants)]
-                    html, main_text = zip(*(labelled_page(paragraphs, own) for own in seeds))
-                    yield pa.record_batch({"page_id": seeds, "html": list(html), "main_text": list(main_text)})
+                blocks = Page(source.as_py() or "").blocks
+                paragraphs = [block.text for block in blocks if 2 * block.link_chars < len(block.text)]
+                seeds = [seed ^ variant for variant in range(variants)]
+                html, main_text = zip(*(labelled_page(paragraphs, own) for own in seeds))
+                yield pa.record_batch({"page_id": seeds, "html": list(html), "main_text": list(main_text)})
 
-    seeded = pages.select(F.xxhash64("page_id").alias("seed"), "html")
+    seeded = pages.selectExpr("xxhash64(page_id) AS seed", f"IF(length(html) <= {max_page_chars}, html, '') AS html")
     variants = max(size // max(pages.count(), 1), 1)
     chosen = bounded(seeded.select("seed").orderBy("seed").limit(size), size)
     sample = lookup(seeded, chosen, ["seed"], "left_semi")
     return sample.mapInArrow(compose, "page_id bigint, html string, main_text string")
 
 
-def _filler(page: Page) -> list[str]:
-    """Paragraphs from all over a page to fill layouts with, so few and short that a huge page gives ordinary ones."""
-    texts = [block.text for block in page.blocks if 2 * block.link_chars < len(block.text)]
-    parts = [text[at : at + FILLER_CHARS].strip() for text in texts for at in range(0, len(text), FILLER_CHARS)]
-    return parts[:: len(parts) // FILLER_PARAGRAPHS + 1]
+def _described(pages: Sequence[Page]) -> tuple[pa.ListArray, pa.ListArray]:
+    """For each page, its features as a flat list of triples, and its joints."""
+    features = [np.fromiter(chain.from_iterable(page_features(page)), np.int32) for page in pages]
+    return pa.array(features, _INTEGERS), pa.array([page.joints() for page in pages], _INTEGERS)
+
+
+def _chains(features: pa.ListArray, joints: pa.ListArray) -> Chains:
+    lengths = joints.value_lengths().to_numpy().astype(np.int64)
+    before = np.repeat(np.cumsum(lengths) - lengths, features.value_lengths().to_numpy() // 3)
+    buckets, firsts, ends = features.flatten().to_numpy().reshape(-1, 3).T
+    return Chains(lengths, joints.flatten().to_numpy(), buckets.astype(np.int64), firsts + before, ends + before)

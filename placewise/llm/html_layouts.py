@@ -2,9 +2,11 @@
 
 Layouts vary as sites do. Their regions are marked by HTML5 landmarks, by telling class names, or by nothing
 useful, so a model trained on them learns to use markup where it helps and the shape of the text where it does not.
+Names also mislead as they do on real sites, and comments may far outweigh the article.
 """
 
 import random
+import string
 from collections.abc import Callable, Sequence
 from html import escape
 
@@ -26,21 +28,23 @@ REGIONS = {
     "comment": ("article", "comment comment-body message reply response"),
     "footer": ("footer", "bottom colophon contentinfo copyright foot footer legal site-footer"),
 }
+_HOLDING_THE_ARTICLE = ("page", "main", "article", "title", "body")
 # The shares of a site's regions that are HTML5 landmarks, and that have a telling name.
 _STYLES = ((1, 0.3), (1, 1), (0.5, 1), (0, 1), (0, 0.7), (0, 0))
 _NESTINGS = ("ul li", "ol li", "table tbody tr td", "tr th", "blockquote p", "dl dd", "figure figcaption", "section p")
 
 
 def labelled_page(paragraphs: Sequence[str], seed: int) -> tuple[str, str]:
-    """The `html` of a page built from non-blank `paragraphs`, and its `main_text`. The seed fixes the layout."""
+    """The `html` of a page with the given non-blank `paragraphs`, if any, and its `main_text`. The seed fixes both."""
     layout = _Layout(paragraphs, random.Random(seed))
     return layout.page(), "\n\n".join(layout.main_blocks)
 
 
 class _Layout:
     def __init__(self, paragraphs: Sequence[str], draw: random.Random):
-        self.paragraphs, self.draw = paragraphs, draw
-        self.words = " ".join(paragraphs).split()
+        self.draw = draw
+        self.words = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 8))) for _ in range(60)]
+        self.paragraphs = paragraphs or [self.sentence(3, 120) for _ in range(8)]
         self.landmark_share, self.naming_share = draw.choice(_STYLES)
         self.meaningless_class = draw.choice(["", ' class="_1"'])
         self.main_blocks, self.headline = [], self.phrase(2, 12)
@@ -68,6 +72,8 @@ class _Layout:
     def article(self) -> str:
         title, body = self.some(0.9, self.title), self.prose(interrupted=True)
         body = self.region("body", body) if self.chance(0.35) else body
+        if self.chance(0.25):
+            body += self.several(1, 3, self.chapter)
         end = self.some(0.15, self.share, self.comments, self.footer, self.form)
         if self.chance(0.2 * self.naming_share):
             title = self.region("title", title, named=True)
@@ -75,6 +81,14 @@ class _Layout:
             return f"<article><header>{title}</header>{body}{end}</article>"
         return self.region("article", title + body + end) if self.chance(0.9) else title + body
 
+    def chapter(self) -> str:
+        """A further part of the article, under a heading of its own and perhaps named after its topic."""
+        heading = self.main(self.draw.choice(["h2", "h2", "h3"]), self.phrase(1, 5)) if self.chance(0.8) else ""
+        content = heading + self.several(1, 3, lambda: self.main("p", self.draw.choice(self.paragraphs)))
+        name = self.draw.choice(["", self.phrase(1, 1), self.misleading_name(1), self.misleading_name(1)])
+        tag = "div" if heading and self.naming_share == 1 and self.chance(0.3) else "section"
+        return f'<{tag} id="{name}">{content}</{tag}>'
+
     def title(self) -> str:
         return self.main(self.draw.choice(["h1", "h1", "h1", "h2"]), self.headline)
 
@@ -98,7 +112,7 @@ class _Layout:
         return "".join(f"<{tag}>" for tag in outer) + items + "".join(f"</{tag}>" for tag in reversed(outer))
 
     def header(self) -> str:
-        name = self.element("h1 div span p", self.link() if self.chance(0.6) else self.text(1, 3))
+        name = self.element("h1 div span span p", self.link() if self.chance(0.4) else self.text(1, 3))
         return self.region("header", name + self.some(0.4, self.menu, self.form, self.remark))
 
     def menu(self) -> str:
@@ -108,8 +122,8 @@ class _Layout:
         return self.region("share", self.text(0, 2) + self.links())
 
     def sidebar(self) -> str:
-        content = self.heading("Related") + self.some(0.6, self.links, self.remark, self.advert)
-        return self.region("sidebar", content)
+        heading = self.heading("Related", "Related articles", "Related posts")
+        return self.region("sidebar", heading + self.some(0.6, self.links, self.remark, self.advert))
 
     def notice(self) -> str:
         if self.chance(0.4 * self.naming_share):
@@ -120,7 +134,7 @@ class _Layout:
     def advert(self) -> str:
         if self.chance(0.7 * max(self.naming_share, self.landmark_share)):
             return self.region("advert", self.draw.choice([self.sentence(3, 60), self.remark()]), named=True)
-        return self.region("advert", f"{self.text(0, 2)} {self.link(12)}")
+        return self.region("advert", self.heading("Advertisement", "Sponsored") + self.link(12))
 
     def form(self) -> str:
         fields = f"{self.some(0.5, self.remark)}<label>{self.text(1, 4)}</label><input>"
@@ -132,7 +146,8 @@ class _Layout:
             signed = not self.naming_share or self.chance(0.6)
             return self.region("comment", author * signed + self.element("p p div", self.sentence(3, 90)))
 
-        thread = self.heading("Comments") + self.several(1, 7, comment) + self.some(0.3, self.form)
+        thread = self.heading("Comments", "Comments", "Replies", "Leave a reply", "Leave a comment")
+        thread += self.several(1, self.draw.choice([3, 7, 7, 25]), comment) + self.some(0.3, self.form)
         return self.region("comments", thread, named=self.naming_share > 0)
 
     def footer(self) -> str:
@@ -145,8 +160,8 @@ class _Layout:
             return f"<ul>{self.several(2, 6, lambda: f'<li>{self.link(longest)}</li>')}</ul>"
         return self.several(2, 6, lambda: f"{self.link()} | ")
 
-    def heading(self, usual: str) -> str:
-        return self.element("h2 h3 h4", self.draw.choice(["", usual, self.text(1, 3)]))
+    def heading(self, *usual: str) -> str:
+        return self.element("h2 h3 h4", self.draw.choice(["", self.draw.choice(usual), self.text(1, 3)]))
 
     def remark(self) -> str:
         return self.element("p p div", self.sentence(4, 35))
@@ -164,9 +179,23 @@ class _Layout:
     def region(self, kind: str, content: str, named: bool = False) -> str:
         landmark, names = REGIONS[kind]
         tag = landmark if self.chance(self.landmark_share) else "div"
-        if named or self.chance(self.naming_share):
-            return f'<{tag} class="{self.draw.choice(names.split())}">{content}</{tag}>'
-        return f"<{tag}{self.meaningless_class}>{content}</{tag}>"
+        if not (named or self.chance(self.naming_share)):
+            return f"<{tag}{self.meaningless_class}>{content}</{tag}>"
+        classes = [self.draw.choice(names.split())]
+        if self.chance(0.2):
+            classes = ["-".join(self.draw.sample([classes[0], self.phrase(1, 1)], 2))]
+        if kind in _HOLDING_THE_ARTICLE and self.chance(0.4):
+            classes = classes * self.chance(0.8) + [self.misleading_name(0) for _ in range(self.draw.randint(1, 3))]
+        elif kind in ("advert", "notice") and "<" not in content and self.chance(0.4):
+            tag = self.draw.choice(["span", "ins", "small", "p", f"x-{classes[0]}"])
+            return f'<hr><{tag} class="{classes[0]}">{content}</{tag}><hr>'
+        return f'<{tag} class="{" ".join(classes)} {self.phrase(0, 1)}">{content}</{tag}>'
+
+    def misleading_name(self, fewest_other_words: int) -> str:
+        """A name with a word in it that elsewhere marks boilerplate, as topics, tags and layout switches have."""
+        _, names = REGIONS[self.draw.choice([kind for kind in REGIONS if kind not in _HOLDING_THE_ARTICLE])]
+        words = [self.draw.choice(names.split()), *self.phrase(fewest_other_words, 2).split()]
+        return "-".join(self.draw.sample(words, len(words)))
 
     def element(self, tags: str, content: str) -> str:
         tag = self.draw.choice(tags.split())

@@ -1,11 +1,15 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from placewise.llm import queries
 from placewise.llm.crf import ChainModel, Chains
 from placewise.llm.html_blocks import Page
 from placewise.llm.html_extraction import extract_main_text, fit_extractor, label_by_layout, main_texts
+from placewise.llm.html_features import page_features
 from placewise.llm.html_layouts import labelled_page
 from tests.llm.building import keeps_clashing_columns, prose, table
 
@@ -30,6 +34,41 @@ PAGES = [
     f"<h1>Big news</h1><p>{A}<h2>More</h2><p>{B}",
 ]
 
+THREAD = "".join(f"<div class=comment><b>reader{n}</b><p>{prose(70, 10 + n)}.</p></div>" for n in range(5))
+
+
+def news_page(inside=f"<p>{A}</p><p>{B}</p>", names="", around="", comments=THREAD):
+    article = f'<article class="{names}"><h1>Big news</h1>{inside}</article>'
+    article = f'<div class="{around}">{article}</div>' if around else article
+    main = f"<main>{article}<section id=comments>{comments}</section></main>"
+    return f"<body><header>The Daily<nav>{MENU}</nav></header>{main}<footer>All rights reserved.</footer></body>"
+
+
+# Made-up pages whose names mislead, each with the blocks that follow its headline.
+MISLEADING = [
+    *((news_page(names=names), [A, B]) for names in ("post category-legal", "post tag-social-media", "topic-cookies")),
+    *((news_page(around=names), [A, B]) for names in ("content has-sidebar", "no-ads menu-open", "commentsEnabled")),
+    *(
+        (news_page(f'<div class="{names}"><p>{A}</p><p>{B}</p></div>', comments=comments), [A, B])
+        for names, comments in product(("article-body paywall", "subscriber-only", "js-share-text"), ("", THREAD))
+    ),
+    *(
+        (news_page(f"<p>{A}</p><p>{B}</p><section id={name}>{heading}<p>{C}</p></section>"), [A, B, *more, C])
+        for name in ("side-effects", "history", "legal-status", "search-for-survivors", "popular_culture")
+        for heading, more in (("", []), ("<h2>More</h2>", ["More"]))
+    ),
+    *(
+        (news_page(f"<p>{A}</p>{between}<p>{B}</p>"), [A, B])
+        for between in (
+            '<span class="advert">Buy our fine shoes at half price.</span>',
+            '<ins class="ad"><ins>Buy</ins> our fine shoes at half price.</ins>',
+            '<cookie-notice class="cookie notice">We use cookies to count our readers.</cookie-notice>',
+            "<promo-box><p>Buy our fine shoes at half price.</promo-box>",
+        )
+    ),
+    (news_page(f"<p>{A}</p><div><span class=notice>Mind:</span> {B}</div>"), [A, f"Mind: {B}"]),
+]
+
 
 def paragraphs(seed):
     return [f"{prose(size, seed + size)}." for size in (2, 9, 20, 35, 60, 110)]
@@ -61,7 +100,7 @@ def test_decoding_and_likelihood_match_enumerating_all_labellings():
     draw = np.random.default_rng(0)
     field = ChainModel(draw.normal(size=9), draw.normal(size=(2, 2, 2)))
     labels, joints = draw.integers(2, size=(2, 9))
-    chains = Chains(np.array([5, 0, 1, 3]), np.ones(9, int), np.arange(9), joints)
+    chains = Chains(np.array([5, 0, 1, 3]), joints, np.arange(9), np.arange(9), np.arange(1, 10))
     best, loss = [], 0
     for first, end in pairwise([0, 5, 6, 9]):
         scores = {
@@ -83,6 +122,27 @@ def test_hand_written_pages_lose_all_their_boilerplate(model):
     assert main_texts(PAGES, model) == [f"Big news\n\n{A}\n\nMore\n\n{B}"] * len(PAGES)
 
 
+def test_misleading_names_neither_lose_the_article_nor_let_adverts_in(spark, sample_data, tmp_path):
+    added = [{"page_id": -1 - number, "html": html} for number, (html, _) in enumerate(MISLEADING)]
+    pages = pq.read_table(f"{sample_data}/pages.parquet")
+    pq.write_table(pa.concat_tables([pages, pa.Table.from_pylist(added, pages.schema)]), tmp_path / "pages.parquet")
+    found = queries.page_texts(spark, str(tmp_path)).where("page_id < 0").orderBy("page_id", ascending=False).collect()
+    assert [row.text for row in found] == ["\n\n".join(["Big news", *blocks]) for _, blocks in MISLEADING]
+
+
+def test_an_ancestor_counts_however_many_names_lie_between(model):
+    nested = "".join(f'<div class="{prose(6, 100 + n)}">' for n in range(20))
+    html = news_page(f"<p>{A}</p><p>{B}</p><aside class=sidebar>{nested}<p>{C}</p></aside>")
+    [outermost] = set(page_features(Page(html))) - set(page_features(Page(html.replace("=sidebar", "=sidebar-x"))))
+    assert outermost[1:] == (7, 8) and main_texts([html], model) == [f"Big news\n\n{A}\n\n{B}"]
+
+
+def test_layouts_take_any_paragraph_of_a_page_and_take_it_whole(spark):
+    texts = [prose(400, seed) for seed in range(70)]
+    labelled = label_by_layout(table(spark, [(1, "<p>".join(texts))], SCHEMA), size=200)
+    assert {block for row in labelled.collect() for block in row.main_text.split("\n\n")} >= set(texts)
+
+
 def test_most_held_out_layouts_are_extracted_without_any_error(model):
     html, expected = zip(*(labelled_page(paragraphs(n), n) for n in range(1_000, 1_200)))
     assert np.mean([found == text for found, text in zip(main_texts(html, model), expected)]) > 0.88
