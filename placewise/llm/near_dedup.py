@@ -6,7 +6,8 @@ every candidate pair lies in some circle.
 
 1. Documents with the very same shingles are set aside, but for one.
 2. Each circle is compared with its pivot. That joins up most of any large group at linear cost.
-3. In each circle, only pairs that are still in different components are compared.
+3. In each circle, only pairs that are still in different components are compared. In a crowded one, counting each
+   document's own shingles first rules out most pairs.
 
 Comparisons run in tiles that are sized by their documents and by their bytes. A candidate pair first meets the
 sequential Bayesian test on its signatures, and a survivor is confirmed on its full shingle sets.
@@ -37,6 +38,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
     `component_id` is the smallest id that a chain of links reaches, and that row is the one kept. A null or
     blank text has no shingles and no links. Each copy of a repeated row is returned, with the same decision.
+    A text of any length counts whole, no other column is read, and an empty table gives no rows.
     """
     texts = identified_texts(docs)
     signed = checkpoint(_signatures(texts, minhash))
@@ -123,47 +125,50 @@ def _seats_with_pivots(circles: DataFrame) -> DataFrame:
 
 
 def _seats_across_components(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """Tiles that hold every pair of a circle, but for the pairs inside its largest component.
+    """Tiles that hold every pair of a circle, but for those inside its largest component and those of two aloof ones.
 
-    The *strays*, who are outside that component, take the first chunk numbers and meet every chunk.
+    A member's kind has a bit for each of the two, so two kinds meet if they share no bit. Chunks are of one kind, which
+    is the remainder of their number by 4.
     """
-    members = checkpoint(members)
+    members = checkpoint(members.withColumn("is_aloof", F.lit(False)))
     split = _split_circles(members)
     if split.figures.crowded:
-        crowds = lookup(members, split, ["pivot"]).where("stray_chunks > 1")
-        loners = _loners(IdSet(crowds).keep(candidates), minhash).withColumn("loner", F.lit(True))
-        marked = lookup(lookup(members, split, ["pivot"]), loners, ["doc_id"], "left")
-        members = checkpoint(marked.where("stray_chunks = 1 OR loner IS NULL").select(*members.columns))
+        in_split = lookup(members, split, ["pivot"])
+        aloof = _aloof(IdSet(in_split.where("is_crowded")).keep(candidates), minhash)
+        marked = lookup(in_split, aloof, ["doc_id"], "left").withColumn("is_aloof", F.col("is_loner").isNotNull())
+        members = checkpoint(marked.where("NOT is_crowded OR is_loner IS NOT TRUE").select(*members.columns))
         split = _split_circles(members)
 
-    is_stray, spread = F.col("component") != F.col("main"), F.xxhash64("doc_id")
-    strays, mains = F.col("stray_chunks"), F.col("main_chunks")
-    chunk = F.when(is_stray, F.pmod(spread, strays)).otherwise(strays + F.pmod(spread, mains))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
-    seats = lookup(members, split, ["pivot"]).select("*", chunk.alias("own"), F.explode(partners).alias("other"))
+    of_kind = "IF(kind & {0} = 0 AND chunks[{0}] > 0, sequence({0}L, 4 * chunks[{0}] - 1, 4), array())"
+    seats = lookup(members, split, ["pivot"]).withColumn("kind", F.expr("2 * int(component = main) + int(is_aloof)"))
+    seats = seats.withColumn("own", F.expr("kind + 4 * pmod(xxhash64(doc_id), chunks[kind])"))
+    seats = seats.withColumn("other", F.expr(f"explode(concat({', '.join(map(of_kind.format, range(4)))}))"))
     tile = "pivot", "least(own, other) AS low", "greatest(own, other) AS high"
     return seats.selectExpr(*tile, "doc_id", "component", "own > other AS opposite")
 
 
 def _split_circles(members: DataFrame) -> Measured:
-    """The circles that span several components, with the `main` one and the chunks in and outside it."""
-    components = members.groupBy("pivot", "component").agg(F.sum("weight").alias("size"))
-    largest = F.max(F.struct("size", "component"))
-    circles = components.groupBy("pivot").agg(largest.alias("top"), F.sum("size").alias("all"))
+    """The circles that span several components, with the `main` one and the `chunks` of each kind."""
+    weights = F.sum("weight").alias("size"), F.expr("sum(weight * int(is_aloof)) AS aloof")
+    components = members.groupBy("pivot", "component").agg(*weights)
+    largest = F.max(F.struct("size", "component", "aloof")).alias("top")
+    circles = components.groupBy("pivot").agg(largest, F.sum("size").alias("all"), F.sum("aloof").alias("aloof"))
+    kinds = "all - aloof - top.size + top.aloof", "aloof - top.aloof", "top.size - top.aloof", "top.aloof"
     split = circles.where("all > top.size").select(
         "pivot",
         F.col("top.component").alias("main"),
-        _chunks(F.col("top.size")).alias("main_chunks"),
-        _chunks(F.col("all") - F.col("top.size")).alias("stray_chunks"),
+        F.array(*(_chunks(F.expr(weight)) for weight in kinds)).alias("chunks"),
+        F.expr(f"all - top.size > {TILE_SIDE} AS is_crowded"),
     )
-    return measure(split, crowded=F.count_if(F.col("stray_chunks") > 1))
+    return measure(split, crowded=F.count_if("is_crowded"))
 
 
-def _loners(crowd: DataFrame, minhash: MinHash) -> DataFrame:
-    """The documents with too many shingles of their own to be linked to any other in `crowd`.
+def _aloof(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """The documents of `crowd` with so many shingles of their own that no two of them can be linked.
 
-    A passage that many documents quote fills buckets with unrelated texts. This exact test clears them away at
-    linear cost, where comparing them would be quadratic.
+    At similarity s, two linked sets share at least 2s / (1 + s) of the smaller one, which is then not among these.
+    One that shares less than s of itself `is_loner`: it is linked to none at all. A template or a much quoted passage
+    fills buckets with unlinked texts. This exact test settles them at linear cost, where comparing is quadratic.
     """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +182,8 @@ def _loners(crowd: DataFrame, minhash: MinHash) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("users")
     )
     own = users.where("users = 1").groupBy("doc_id", "size").count()
-    return own.where(f"100 * (size - count) < {minhash.percent}L * size").select("doc_id")
+    aloof = own.where(f"{100 + minhash.percent} * (size - count) < {2 * minhash.percent}L * size")
+    return aloof.selectExpr("doc_id", f"100 * (size - count) < {minhash.percent}L * size AS is_loner")
 
 
 def _links(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:

@@ -70,6 +70,25 @@ def test_a_large_group_costs_linear_work_even_if_its_first_member_is_untypical(s
     assert sum(seats) < 25 * len(rows)
 
 
+def test_template_families_just_under_and_over_the_threshold_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_SIDE", 16)
+    # These own words give similarities of 0.69, 0.74 and 0.76. In the last family, only the shortest links the rest.
+    families = [[55] * 60, [43] * 60, [39] * 60, [*range(43, 103), 25]]
+    sizes = [(family, own) for family, members in enumerate(families) for own in members]
+    rows = [(n, f"{prose(250, family)} {prose(own, 10 + n)}") for n, (family, own) in enumerate(sizes)]
+    assert sorted(near_duplicates(documents(spark, rows)).collect()) == brute_force(rows)
+
+
+def test_unlinked_documents_of_one_template_meet_only_their_pivots(spark, monkeypatch):
+    seats, links = [], near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda tiles, *rest: seats.append(tiles.count()) or links(tiles, *rest))
+    template = prose(250, 0)
+    rows = [(n, f"{template} {prose(55, n)}") for n in range(1, 4_001)]
+
+    assert near_duplicates(documents(spark, rows)).where("kept").count() == len(rows)
+    assert seats[0] < 5 * len(rows) and seats[1] == 0, seats
+
+
 def test_near_copies_of_a_long_document_are_spread_over_tiles_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "WEIGHT_BYTES", 100)
     sizes, links = [], near_dedup._links
