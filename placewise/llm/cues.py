@@ -26,7 +26,6 @@ from placewise.llm.hashing import code_points, gram_buckets
 LONGEST_STEM = 12
 LONGEST_INFIX = 5
 SHORTEST_CUE_BYTES = 5
-MAX_CUES = 1_000
 BUCKET_BITS = 24
 # A candidate is this many times as common among toxic texts as among clean ones.
 MIN_LIFT = 3
@@ -141,7 +140,7 @@ def _choose_cues(toxic: Sequence[str], clean: Sequence[str]) -> list[str]:
     merit = 1 + 0.01 * np.minimum([*map(len, candidates)], 8)
 
     cues, unexplained, unmarked = [], is_toxic.copy(), np.ones(word_of.max() + 1, bool)
-    while len(cues) < MAX_CUES:
+    while True:
         words, evidence = np.bincount(pair_of, unmarked[word_of]), np.zeros(len(candidates))
         for holds in (words >= 1, words >= words_for_dense):
             holders, held = pair_text[holds], pair_cue[holds]

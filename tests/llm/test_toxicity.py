@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 
@@ -96,3 +97,10 @@ def test_words_that_are_not_decisive_count_in_a_text_of_any_length():
 def test_without_toxic_examples_everything_scores_zero(spark):
     blank = fit_toxicity(documents(spark, [(1, "idiot")]), table(spark, [(1, 0)], LABELS))
     assert blank.scores(["idiot", None]) == [0, 0] and blank.classifier.marks("idiot") == []
+
+
+def test_learning_goes_on_for_as_many_cues_as_have_evidence():
+    insults = random.Random(0).sample(["".join(letters) for letters in product("bcdfgjkmpqvwxyz", repeat=4)], 2_500)
+    toxic = [" ".join(word for n, word in enumerate(insults) if (n + text) % 10 == 0) for text in range(40)]
+    classifier = CueClassifier.fit(toxic, [sentence(n, length=3) for n in range(1_000)], 0.04)
+    assert len(classifier.ratios) > 1_000 and all(classifier.marks(word) for word in insults)
