@@ -7,6 +7,7 @@ the sum at its start, which samples whole segmentations exactly.
 
 from collections.abc import Sequence
 from itertools import pairwise
+from math import exp, inf, log1p
 
 import numpy as np
 import pandas as pd
@@ -17,9 +18,12 @@ from sentencepiece import SentencePieceProcessor
 from placewise.llm.hashing import GOLDEN_64, code_points, mix
 
 SPACE_MARK = "▁"
+# Longer units are too few to advance in step with others, so each is drawn alone.
+LONGEST_UNIT_IN_STEP = 200
 
 _DEAD, _ROOT = 0, 1
 _NO_PIECE, _AS_BYTES = -2, -1
+_POSITIONS_AT_ONCE = 2**15
 
 
 class PieceLattice:
@@ -109,21 +113,57 @@ class PieceLattice:
         return cuts[:-1], np.diff(cuts), units.dictionary_encode().indices.to_numpy()
 
     def _draw(self, symbols: np.ndarray, bounds: np.ndarray, keys: np.ndarray, ending_here: np.ndarray) -> None:
-        """Go backward through all units in step, and write each drawn piece's id at its last position."""
+        """Go backward through all units, and write each drawn piece's id at its last position."""
         starts, lengths, kind_of = self._units(symbols, bounds)
+        # Each row has a stream of random numbers, one for every position in its text.
+        streams = mix(keys.view(np.uint64)) - bounds[:-1].astype(np.uint64) * GOLDEN_64
+        streams = np.repeat(streams, np.diff(np.searchsorted(starts, bounds)))
+        is_long = lengths > LONGEST_UNIT_IN_STEP
+        self._draw_in_step(symbols, (starts, np.where(is_long, 1, lengths), kind_of, streams), ending_here)
+        for start, end, stream in zip(starts[is_long], (starts + lengths)[is_long], streams[is_long]):
+            ending_here[start:end] = self._draw_alone(symbols[start:end], _uniform(stream, np.arange(start, end)))
+
+    def _draw_alone(self, symbols: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """The ids that end at each position of one unit. Its pieces are matched at all positions at once."""
+        ending, parents = [], np.full(len(symbols), _ROOT)
+        while parents.any():
+            found = self._edges.get_indexer(parents * self._radix + symbols)
+            ending.append(np.where(found >= 0, found + 2, _DEAD).astype(np.int32))
+            parents = np.append(_DEAD, ending[-1][:-1])
+
+        sums, lengths = np.append(0.0, np.full(len(symbols), -inf)), np.empty(len(symbols), np.int64)
+        for first in range(0, len(symbols), _POSITIONS_AT_ONCE):
+            some = slice(first, first + _POSITIONS_AT_ONCE)
+            weights = self._node_weights.take(np.column_stack([nodes[some] for nodes in ending]))
+            np.maximum(weights[:, 0], self.log_weights.min(), out=weights[:, 0])
+            last, extra = np.nonzero(weights > -inf)
+            starts, ends = first + last - extra, first + last + 1
+            _sum_forward(memoryview(sums), starts.tolist(), ends.tolist(), weights[last, extra].tolist())
+            weights[last, extra] += sums[starts] - sums[ends]
+            shares = np.exp(weights).cumsum(axis=1)
+            lengths[some] = 1 + (shares <= draws[some, None] * shares[:, -1:]).sum(axis=1)
+
+        lasts, steps = [len(symbols) - 1], memoryview(lengths)
+        while (before := lasts[-1] - steps[lasts[-1]]) >= 0:
+            lasts.append(before)
+        ids, lasts = np.full(len(symbols), _NO_PIECE, np.int32), np.array(lasts)
+        for length, nodes in enumerate(ending, 1):
+            own = lasts[lengths[lasts] == length]
+            ids[own] = self._node_ids.take(nodes[own])
+        return ids
+
+    def _draw_in_step(self, symbols: np.ndarray, units: tuple[np.ndarray, ...], ending_here: np.ndarray) -> None:
+        starts, lengths, kind_of, streams = units
         examples = np.empty(kind_of.max() + 1, np.int64)
         examples[kind_of] = np.arange(len(kind_of))
         longest_first = np.argsort(-lengths[examples])
         examples = examples[longest_first]
         row_firsts, cumulative, nodes = self._filter(symbols, starts[examples], lengths[examples])
 
-        # Each row has a stream of random numbers, one for every position in its text.
-        streams = mix(keys.view(np.uint64)) - bounds[:-1].astype(np.uint64) * GOLDEN_64
-        streams = np.repeat(streams, np.diff(np.searchsorted(starts, bounds)))
         columns, last = np.argsort(longest_first)[kind_of], lengths - 1
         while len(last):
             cells, positions = row_firsts[last] + columns, starts + last
-            draws = (mix(streams + positions.view(np.uint64) * GOLDEN_64) >> np.uint64(40)).astype(np.float32) / 2**24
+            draws = _uniform(streams, positions)
             extra, undecided = np.zeros(len(last), np.int64), np.flatnonzero(cumulative[0].take(cells) <= draws)
             for shares in cumulative[1:]:
                 if not len(undecided):
@@ -168,6 +208,17 @@ class PieceLattice:
         return row_firsts, cumulative, nodes
 
 
+def _uniform(streams: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return (mix(streams + positions.view(np.uint64) * GOLDEN_64) >> np.uint64(40)).astype(np.float32) / 2**24
+
+
+def _sum_forward(sums: memoryview, starts: list[int], ends: list[int], weights: list[float]) -> None:
+    """Add each piece's ways to those that reach its end, in logarithms. Pieces come in the order of their ends."""
+    for start, end, weight in zip(starts, ends, weights):
+        new, old = sums[start] + weight, sums[end]
+        sums[end] = new + log1p(exp(old - new)) if new > old else old + log1p(exp(new - old))
+
+
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
     """A unigram model's scores as they are. A BPE model's are only ranks, to which Zipf's law gives probabilities."""
     if np.exp(scores).sum() < 1.01 and not np.array_equal(scores, np.round(scores)):

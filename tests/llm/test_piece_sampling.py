@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 
 import numpy as np
@@ -5,6 +6,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from sentencepiece import SentencePieceProcessor
 
+from placewise.llm import piece_lattice
 from placewise.llm.piece_lattice import PieceLattice
 from placewise.llm.piece_sampling import decode_pieces, sample_pieces
 from placewise.llm.tokens import tokenizer_file
@@ -45,6 +47,19 @@ def test_a_draw_does_not_depend_on_the_rest_of_its_batch(lattice):
     assert lattice.sample(texts, keys).to_pylist()[3] == lattice.sample(texts[3:4], keys[3:4]).to_pylist()[0]
 
 
+def test_a_unit_drawn_alone_gets_the_pieces_that_it_gets_in_step(lattice, monkeypatch):
+    texts, keys = ["a" * 150, prose(30, 1).replace(" ", ""), "é梦😀 ▁  x", prose(200, 2)], np.arange(4)
+    in_step = lattice.sample(texts, keys)
+    monkeypatch.setattr(piece_lattice, "LONGEST_UNIT_IN_STEP", 0)
+    assert lattice.sample(texts, keys) == in_step
+
+
+def test_an_unbroken_run_of_a_million_characters_round_trips_quickly(lattice):
+    text, started = "a" * 1_000_000, time.process_time()
+    assert lattice.decode(lattice.sample([text], np.arange(1))).to_pylist() == [text.encode()]
+    assert time.process_time() - started < 10
+
+
 def test_rows_round_trip_and_are_fixed_by_id_and_seed(spark):
     path, text = tokenizer_file(MODEL), prose(300, 0)
     rows = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, ""), (5, "  a▁b\t😀 "), (6, prose(50_000, 1))]
