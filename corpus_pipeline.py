@@ -2,8 +2,13 @@
 
 Toxic documents go first, then exact copies, then near copies. Passages that the rest still repeat are cut out,
 and what is left is packed. Each stage works on all that the one before it kept.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. All but the last return the
+columns that they were given, whatever their names; the last reads only `doc_id` and `text`.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +22,14 @@ from placewise.llm.tokens import token_pieces, tokenizer_file
 from placewise.llm.toxicity import drop_toxic, fit_toxicity
 from placewise.plans.checkpoints import checkpoint, scratch_folder
 from placewise.sources.datasets import read_table
+from placewise.sources.files import FileSystem
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted to the folder's `labels` scores 0.5 or more. Without toxic labels, all rows stay."""
+    """Drop what a model fitted to the folder's `labels` scores 0.5 or more.
+
+    Copies of a row go or stay together, and a null text scores as the empty one. Without toxic labels, all rows stay.
+    """
     use_small_arrow_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
@@ -75,11 +84,15 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents` and return the last one's result.
 
     Each result is written as Parquet under `out`, by default a new folder in `spark.checkpoint.dir`, and read
-    back for the next stage.
+    back for the next stage. A run that is given the `out` of a stopped one goes on after its last finished stage, so
+    other documents need another `out`. An unfinished folder is left as it is, and its stage writes a numbered one.
     """
     out = out or scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs, files = read_table(spark, sf_dir, "documents"), FileSystem(spark, out)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
-        docs = spark.read.parquet(f"{out}/{name}")
+        attempts = (f"{out}/{name}" + f"-{number}" * (number > 1) for number in itertools.count(1))
+        folder = next(path for path in attempts if not files.exists(path) or files.exists(f"{path}/_SUCCESS"))
+        if not files.exists(folder):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
