@@ -77,3 +77,18 @@ def test_the_last_stage_holds_every_token_of_the_training_sequences(spark):
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert run(spark, tmp_path, [], []) == [[]] * 5
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def run_with(first_text, second_text):
+        def stage(text):
+            return lambda _, docs, __: docs.selectExpr("doc_id", f"string({text}) AS text")
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", stage(first_text)), ("two", stage(second_text))])
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+
+    documents(spark, [(1, "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    stop = "raise_error('stopped at ' || text)"
+    with pytest.raises(Exception, match="stopped at ab"):
+        run_with("text || 'b'", stop)
+    assert run_with(stop, "text || 'c'") == run_with(stop, stop) == [(1, "abc")]
