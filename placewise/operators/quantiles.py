@@ -5,7 +5,7 @@ small; otherwise they go to `selection`. Either way the input is read twice at m
 interpolated linearly at position q * (n - 1) of the n sorted values.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from placewise.operators.selection import fits_one_task, sketch, tally, values_at_ranks
 from placewise.plans.checkpoints import checkpoint
 from placewise.plans.joins import lookup
+from placewise.sources.files import reads_little
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
+SMALL_INPUT_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,8 @@ def summarize(
     """
     if not all(0 <= level <= 1 for level in levels.values()):
         raise ValueError(f"Quantile levels must lie between 0 and 1: {dict(levels)}")
-    if (sketches := _sketches_if_large(series, keys, largest_group)) is None:
+    series, sketches = _first_scan(series, keys, largest_group)
+    if sketches is None:
         return _summarize_by_sorting(series, keys, levels, abs_deviation)
     summary = _summarize_by_selection(series.unpivot(keys), [*keys, "series"], sketches, levels)
     return summary if abs_deviation else summary.drop("mean_abs_dev")
@@ -60,7 +63,8 @@ def quantiles_at(series: Series, keys: Sequence[str], levels: DataFrame) -> Data
     `levels` holds distinct rows of `level` with `series`, some of the keys or both, to say where it applies.
     """
     shared, groups = levels.drop("level").columns, [*keys, "series"]
-    if (sketches := _sketches_if_large(series, keys)) is None:
+    series, sketches = _first_scan(series, keys)
+    if sketches is None:
         asked = lookup(_sorted_groups(series, keys), levels, shared)
         return asked.select(*groups, "level", _quantile_of_sorted("level").alias("quantile"))
     ranks = _ranks_around(lookup(sketches.select(*groups, "n"), levels, shared))
@@ -74,14 +78,28 @@ def mean_abs_deviation(values: DataFrame, keys: Sequence[str], means: DataFrame
     return lookup(values, means, keys).groupBy(*keys).agg(F.avg(distance).alias("mean_abs_dev"))
 
 
-def _sketches_if_large(series: Series, keys: Sequence[str], largest_group: int | None = None) -> DataFrame | None:
-    """The first scan: the `sketch` of each group and `series` with values, or None if all of them prove small."""
+def _first_scan(
+    series: Series, keys: Sequence[str], largest_group: int | None = None
+) -> tuple[Series, DataFrame | None]:
+    """The series to go on with, and the `sketch` of each of its groups with values; None if all of them prove small.
+
+    Of a small input only the keys are counted, which is quicker. Should a group be large after all, the second scan
+    stores the input, and selection reads that.
+    """
+    if largest_group is None and reads_little(series.frame.select(), SMALL_INPUT_BYTES):
+        largest_group = _greatest(series.frame.groupBy(*keys).count(), "count")
+        if not fits_one_task(largest_group):
+            series = Series(checkpoint(series.frame.select(*keys, *series.names)), series.names)
     if largest_group is not None and fits_one_task(largest_group):
-        return None
+        return series, None
     side_by_side = series.frame.groupBy(*keys).agg(*(sketch(name).alias(name) for name in series.names))
     sketches = Series(side_by_side, series.names).unpivot(keys).select(*keys, "series", "value.*")
     sketches = checkpoint(sketches.where("n > 0"))
-    return None if all(fits_one_task(row.n) for row in sketches.select("n").orderBy(F.desc("n")).take(1)) else sketches
+    return series, None if fits_one_task(_greatest(sketches, "n")) else sketches
+
+
+def _greatest(counts: DataFrame, name: str) -> int:
+    return max((count for (count,) in counts.select(name).orderBy(F.desc(name)).take(1)), default=0)
 
 
 def _interpolate(lower: str, upper: str, position: str) -> Column:

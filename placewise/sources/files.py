@@ -1,8 +1,9 @@
 """Listing folders, and small text files, on whichever Hadoop file system holds a path."""
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileSystem:
@@ -15,6 +16,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, file: str) -> int:
+        """The bytes in a file that is named by its URI, as Spark lists input files."""
+        return self._system.getFileStatus(self._path(unquote(file))).getLen()
+
     def stamp(self, path: str) -> str:
         """A text that changes when the file, or the set of files in the folder, does."""
         status, content = self._system.getFileStatus(self._path(path)), self._system.getContentSummary(self._path(path))
@@ -50,3 +55,10 @@ class FileSystem:
             stream.close()
         if self.exists(file) or not self._system.rename(draft, self._path(file)):
             raise RuntimeError(f"Another writer changed the table first: {file}")
+
+
+def reads_little(frame: DataFrame, max_bytes: int, max_files: int = 64) -> bool:
+    """Whether `frame` comes from a few files that hold at most `max_bytes` together. Nothing is scanned to tell."""
+    files = frame.inputFiles()
+    sizes = (FileSystem(frame.sparkSession, file).size(file) for file in files)
+    return 0 < len(files) <= max_files and sum(sizes) <= max_bytes
