@@ -29,6 +29,12 @@ def fixed_width_order(name: str, order: str) -> Column:
     return F.expr(f"CAST({coarse} AS decimal(15)) * {10**17}BD + {digits}")
 
 
+def pick_by_key(extreme: str, name: str, key: str) -> Column:
+    """The value of column `name` on the row with the `min` or `max` of column `key`, a `fixed_width_order`."""
+    # The filter spares null cells the decimal arithmetic. It also keeps Spark from inlining the key many times over.
+    return F.expr(f"{extreme}_by(`{name}`, `{key}`) FILTER (WHERE `{key}` IS NOT NULL) AS `{name}`")
+
+
 def pair_count(x: Column, y: Column) -> Column:
     """The number of rows that have both values."""
     return F.count_if(x.isNotNull() & y.isNotNull())

@@ -47,13 +47,12 @@ class Cloud:
         """Prepare `points`, split into cohorts by an integer column, such as the day, if one is given."""
         grouped = points.groupBy(F.lit(cohort).alias("cohort"), "vector")
         weight, identity = F.count("*").cast("double").alias("weight"), F.min(point_identity(points)).alias("identity")
-        sites = checkpoint(grouped.agg(weight, identity).sortWithinPartitions("cohort"))
+        sites = _stored_in_kd_order(grouped.agg(weight, identity).sortWithinPartitions("cohort"))
         sizes = sites.groupBy("cohort").agg(F.count("*").alias("sites"), F.sum("weight").alias("points")).collect()
         count = sum(row.sites for row in sizes)
         partitions = min(task_count(points.sparkSession, count, MOST_SITES_PER_TASK), count // FEWEST_SITES_PER_TASK)
         if partitions > 1:
-            sites = _along_curve(sites, dimensions, partitions)
-        sites = checkpoint(sites.mapInArrow(_in_kd_order, sites.schema))
+            sites = _stored_in_kd_order(_along_curve(sites, dimensions, partitions))
         return cls(sites, dimensions, sites.rdd.getNumPartitions(), {row[0]: int(row.points) for row in sorted(sizes)})
 
     @once
@@ -142,9 +141,12 @@ def _along_curve(sites: DataFrame, dimensions: int, partitions: int) -> DataFram
     return placed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).drop("position")
 
 
-def _in_kd_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        yield pa.concat_batches([sites.take(kd_order(to_matrix(sites["vector"]))) for _, sites in by_cohort([batch])])
+def _stored_in_kd_order(sites: DataFrame) -> DataFrame:
+    def reorder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, own in by_cohort(batches):
+            yield own.take(kd_order(to_matrix(own["vector"])))
+
+    return checkpoint(sites.mapInArrow(reorder, sites.schema))
 
 
 def _partial_totals(

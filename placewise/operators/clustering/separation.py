@@ -14,7 +14,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from placewise.operators.clustering.balls import BallTrees, Branching, combined, tree_bytes
 from placewise.operators.clustering.cloud import ANCHORS, Cloud, by_cohort

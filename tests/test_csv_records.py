@@ -76,7 +76,8 @@ def test_archived_texts_of_many_blocks(spark, tmp_path, monkeypatch, expected):
 
 def test_the_load_types_good_records_traces_broken_ones_and_can_be_rerun(spark, tmp_path, out):
     text = 'total_cases,location,notes\n 7 ,"Two\r\nlines",x\n\nNA\n1,2,3,4\n"never\nclosed'
-    loading.load_multiline_csv(spark, data_folder(tmp_path, panel_files=[{"file_name": "a.csv", "csv_text": text}]), out)
+    folder = data_folder(tmp_path, panel_files=[{"file_name": "a.csv", "csv_text": text}])
+    loading.load_multiline_csv(spark, folder, out)
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/a.csv").write_bytes(text.encode())
 
