@@ -4,17 +4,22 @@ Vectors are quantized to integers and grouped, in id order, into small blocks. A
 forward index, and the extremes of each component, which bound what any of them can score. A query visits blocks
 from the highest bound down and stops when the bound falls below its k-th score. How much that skips depends on
 how alike the vectors of a block are; the answer is exact either way.
+
+A *segment* is as many blocks as a task searches, and its extremes prune the shuffle in the same way. A query first goes
+to its most promising segment, and then, with its k-th score from there, only to those whose bound reaches that score.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from placewise.plans.arrays import from_matrix, to_matrix
-from placewise.plans.checkpoints import Measured, measure
+from placewise.plans.checkpoints import Measured, checkpoint, measure
+from placewise.plans.joins import lookup
 from placewise.plans.ordering import number_rows
 from placewise.plans.parallel import cores
 
@@ -23,6 +28,8 @@ COMPONENTS_PER_TASK = 2**21
 BOUNDS_AT_ONCE = 2**20
 
 _NO_SCORE = np.iinfo(np.int64).min + 1
+_EXTREMES = "segment bigint, lows array<bigint>, highs array<bigint>"
+_VISITS = "query_id bigint, vector array<bigint>, floor bigint, segment bigint, bound bigint"
 _BLOCKS = "segment bigint, ids array<bigint>, forward array<bigint>, lows array<bigint>, highs array<bigint>"
 
 
@@ -33,6 +40,7 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5, scale: int = 25
     product of those integers; a shorter vector is padded with zeros. Ties go to the smaller id, and a query never
     finds its own id. A row takes no part if its id or vector is null, or a component is null or not finite.
     A repeated row counts once. Vectors so large that a score might not fit in 64 bits are an error.
+    Vectors of any length count whole, no other column is read, and an empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -46,26 +54,69 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5, scale: int = 25
     padded = F.expr(f"concat(vector, array_repeat(0L, {width} - size(vector))) AS vector")
     ranked, total = number_rows(indexed.frame.select("vec_id", padded), "rank", ["vec_id"])
     in_segments = ranked.selectExpr(f"rank * {segments} DIV {max(total, 1)} AS segment", "vec_id", "vector")
-    blocks = in_segments.groupBy("segment").applyInArrow(_build_blocks, _BLOCKS)
+    blocks = checkpoint(in_segments.groupBy("segment").applyInArrow(_build_blocks, _BLOCKS))
+    extremes = checkpoint(blocks.drop("ids", "forward").groupBy("segment").applyInArrow(_segment_extremes, _EXTREMES))
+    shelves = math.ceil(segments * width / COMPONENTS_PER_TASK)
+
+    fresh = asked.frame.select(F.col("vec_id").alias("query_id"), padded, F.lit(_NO_SCORE).alias("floor"))
+    promise = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("bound"), "segment"))
+    first = _visits(fresh.withColumn("seen", F.lit(-1)), groups, extremes, shelves, best_only=True)
+    first = checkpoint(first.withColumn("promise", promise).where("promise = 1").drop("promise"))
+    found_first = checkpoint(_search(first, blocks, k, width))
+
+    floors = found_first.groupBy("query_id").agg(F.expr(f"IF(count(*) = {k}, min(score), NULL) AS kth"))
+    informed = first.join(floors, "query_id", "left")
+    informed = informed.selectExpr("query_id", "vector", "ifnull(kth, floor) AS floor", "segment AS seen")
+    best = found_first.union(_search(_visits(informed, groups, extremes, shelves), blocks, k, width))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
 
-    def each(name: str, count: int) -> Column:
-        return F.expr(f"explode(sequence(0L, {count - 1})) AS {name}")
+def _visits(queries: DataFrame, groups: int, extremes: DataFrame, shelves: int, best_only: bool = False) -> DataFrame:
+    """Each query beside the segments, but the one it has `seen`, whose `bound` reaches its `floor`.
 
-    def search(tile_queries: pa.Table, tile_blocks: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if len(tile_queries) and len(tile_blocks):
-            index = BlockIndex(tile_blocks)
-            for some in tile_queries.to_batches(max(BOUNDS_AT_ONCE // len(tile_blocks), 1)):
-                found.append(index.search(some["query_id"].to_numpy(), to_matrix(some["vector"]), k))
+    Groups of queries meet shelves of the segments' extremes, two vectors a segment, so no block moves for this.
+    """
+
+    def choose(asking: pa.Table, shelf: pa.Table) -> pa.Table:
+        if not (len(asking) and len(shelf)):
+            return pa.table({})
+        segments, parts = shelf["segment"].to_numpy(), []
+        lows, highs = to_matrix(shelf["lows"]), to_matrix(shelf["highs"])
+        for some in asking.to_batches(max(BOUNDS_AT_ONCE // len(shelf), 1)):
+            bounds = _upper_bounds(to_matrix(some["vector"]), lows, highs)
+            is_due = (bounds >= some["floor"].to_numpy()[:, None]) & (segments != some["seen"].to_numpy()[:, None])
+            rows, columns = (np.arange(len(some)), bounds.argmax(axis=1)) if best_only else np.nonzero(is_due)
+            due = some.select(["query_id", "vector", "floor"]).take(rows)
+            parts.append(due.append_column("segment", segments[columns]).append_column("bound", bounds[rows, columns]))
+        return pa.Table.from_batches(parts)
+
+    in_groups = f"pmod(xxhash64(query_id), {groups}) AS group", f"explode(sequence(0L, {shelves - 1})) AS shelf"
+    on_shelves = f"explode(sequence(0L, {groups - 1})) AS group", f"segment % {shelves} AS shelf"
+    # Naming the columns afresh lets Spark tell the two sides apart when one was made from the other.
+    left, right = queries.selectExpr("*", *in_groups), extremes.toDF(*extremes.columns).selectExpr("*", *on_shelves)
+    return left.groupBy("group", "shelf").cogroup(right.groupBy("group", "shelf")).applyInArrow(choose, _VISITS)
+
+
+def _search(visits: DataFrame, blocks: DataFrame, k: int, width: int) -> DataFrame:
+    """Each visit's `k` best in its segment. A segment's blocks are copied to as many lanes as its visitors fill."""
+
+    def search(visitors: pa.Table, own_blocks: pa.Table) -> pa.Table:
+        index, found = BlockIndex(own_blocks), [np.empty((3, 0), np.int64)]
+        for some in filter(len, visitors.to_batches(max(BOUNDS_AT_ONCE // len(own_blocks), 1))):
+            ids, floors = some["query_id"].to_numpy(), some["floor"].to_numpy()
+            found.append(index.search(ids, to_matrix(some["vector"]), k, floors))
         return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
-    group = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group")
-    left = asked.frame.select(F.col("vec_id").alias("query_id"), padded, group, each("segment", segments))
-    right = blocks.select("*", each("group", groups))
-    tiles = left.groupBy("segment", "group").cogroup(right.groupBy("segment", "group"))
-    best = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    loads = measure(visits.groupBy("segment").agg(F.ceil(F.count("*") * width / COMPONENTS_PER_TASK).alias("lanes")))
+
+    def in_lanes(side: DataFrame, lane: str) -> GroupedData:
+        seats = lookup(side, loads, ["segment"]).selectExpr("*", f"{lane} AS lane")
+        return seats.toDF(*seats.columns).groupBy("segment", "lane")
+
+    copies = in_lanes(blocks, "explode(sequence(0L, lanes - 1))")
+    tiles = in_lanes(visits, "pmod(xxhash64(query_id), lanes)").cogroup(copies)
+    return tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
 
 
 class BlockIndex:
@@ -78,8 +129,8 @@ class BlockIndex:
         self.peak = max(float(self.highs.max()), -float(self.lows.min()))
         self.blocks_scored = 0
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-        """Query ids, candidate ids and scores of each query's `k` best, as three rows.
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: ArrayLike = _NO_SCORE) -> np.ndarray:
+        """Query ids, candidate ids and scores of each query's `k` best that reach its floor, as three rows.
 
         Queries go down their block orders in waves of doubling depth, so that one matrix product serves all that
         want the same block.
@@ -87,12 +138,12 @@ class BlockIndex:
         # Doubles multiply many times faster than integers, and hold every integer below 2**53 exactly.
         if np.abs(queries, dtype=float).sum(axis=1).max() * self.peak < 2**53:
             queries = queries.astype(float)
-        bounds = (np.maximum(queries, 0) @ self.highs.T + np.minimum(queries, 0) @ self.lows.T).astype(np.int64)
+        bounds = _upper_bounds(queries, self.lows, self.highs)
         turns = np.argsort(np.argsort(-bounds, axis=1), axis=1)
         waves = np.log2(turns.T + 1).astype(np.int8)
         ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
         for wave in range(waves.max() + 1):
-            due = (waves == wave) & (bounds.T >= scores[:, -1])
+            due = (waves == wave) & (bounds.T >= np.maximum(scores[:, -1], floors))
             if not due.any():
                 break
             for block in np.flatnonzero(due.any(axis=1)):
@@ -106,7 +157,7 @@ class BlockIndex:
                 pooled = np.hstack([scores[rows], found])
                 best = np.lexsort((pooled_ids, -pooled))[:, :k]
                 ids[rows], scores[rows] = np.take_along_axis(pooled_ids, best, 1), np.take_along_axis(pooled, best, 1)
-        filled = scores != _NO_SCORE
+        filled = (scores != _NO_SCORE) & (scores.T >= floors).T
         return np.stack([query_ids[np.nonzero(filled)[0]], ids[filled], scores[filled]])
 
 
@@ -124,6 +175,15 @@ def make_blocks(ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
     )
 
 
+def _upper_bounds(queries: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    return (np.maximum(queries, 0) @ highs.T + np.minimum(queries, 0) @ lows.T).astype(np.int64)
+
+
+def _segment_extremes(blocks: pa.Table) -> pa.Table:
+    lows, highs = to_matrix(blocks["lows"]).min(axis=0), to_matrix(blocks["highs"]).max(axis=0)
+    return pa.table({"segment": blocks["segment"][:1], "lows": [lows], "highs": [highs]})
+
+
 def _build_blocks(segment: pa.Table) -> pa.Table:
     ordered = segment.sort_by("vec_id")
     blocks = make_blocks(ordered["vec_id"].to_numpy(), to_matrix(ordered["vector"]))

@@ -59,3 +59,17 @@ def test_most_blocks_are_skipped_when_neighbouring_vectors_are_alike():
     scores = np.where(asked[:, None] == ids, -(10**9), vectors[asked] @ vectors.T)
     assert found.tolist() == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
     assert index.blocks_scored < 0.05 * len(asked) * len(index.ids)
+
+
+def test_queries_are_shuffled_to_few_segments_when_neighbouring_vectors_are_alike(spark, monkeypatch):
+    monkeypatch.setattr(search, "COMPONENTS_PER_TASK", 64 * 16)
+    visits, search_segments = [], search._search
+    monkeypatch.setattr(search, "_search", lambda *given: visits.append(given[0].count()) or search_segments(*given))
+    draw = np.random.default_rng(1)
+    vectors = np.repeat(draw.uniform(-1, 1, (50, 16)), 64, axis=0) + draw.uniform(-0.02, 0.02, (3_200, 16))
+    rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
+
+    found = search.top_k(rows, rows.where("vec_id % 100 = 0"))
+
+    assert sorted(found.collect()) == brute_force(dict(enumerate(vectors.tolist())), range(0, 3_200, 100), 5)
+    assert sum(visits) < 0.05 * 32 * 50
