@@ -27,7 +27,8 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     `pieces` has `doc_id`, `piece` and `length`; its columns are kept. Sequences are numbered from 0 and filled
     from offset 0 without gaps. Pieces of one length take their places in order of `doc_id` and `piece`, and
     repeated rows each get their own. A piece whose length is null or below 1 needs no place and gets nulls.
-    One longer than `capacity` is an error.
+    One longer than `capacity` is an error, so `token_pieces` cuts long texts first. Columns `sequence_id` and `offset`
+    are replaced, and an empty table gives no rows.
     """
     columns = ["doc_id", "piece", F.col("length").cast("bigint"), whole_row(pieces, ["sequence_id", "offset"])]
     ranked, total = number_rows(checkpoint(pieces.select(*columns)), "rank", ["length", "doc_id", "piece"])
@@ -81,9 +82,12 @@ def best_two_fit(counts: np.ndarray) -> Iterator[tuple[Counter, int]]:
             length = int(lengths[fitting])
             filling[length] = min(gap // length, int(left[length]))
             gap -= filling[length] * length
+        greedy = filling
         if gap and filling.total() > 1:
             filling = _swap_smallest(filling, gap, left)
-        bins = min(int(left[length]) // items for length, items in filling.items())
+        # A bin comes out this way only while the item to be swapped out is there too.
+        swapped_out = greedy - filling
+        bins = min((int(left[length]) - swapped_out[length]) // items for length, items in filling.items())
         left[list(filling)] -= bins * np.array(list(filling.values()))
         yield filling, bins
 

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,6 +15,40 @@ def bins_of(lengths, capacity):
     return [sorted(filling.elements(), reverse=True) for filling, bins in fillings for _ in range(bins)]
 
 
+def item_by_item(lengths, capacity):
+    left, bins = sorted(lengths, reverse=True), []
+    while left:
+        items = []
+        for length in list(left):
+            if sum(items) + length <= capacity:
+                items.append(length)
+                left.remove(length)
+        room = capacity - sum(items[:-1])
+        pairs = [(a + b, b, a) for a, b in combinations(left, 2) if items[-1] < a + b <= room]
+        if pairs and len(items) > 1:
+            left = sorted([*left, items.pop()], reverse=True)
+            for length in max(pairs)[1:]:
+                items.append(length)
+                left.remove(length)
+        bins.append(sorted(items, reverse=True))
+    return bins
+
+
+def test_planning_on_counts_fills_the_bins_that_packing_item_by_item_fills():
+    for draw in map(np.random.default_rng, range(200)):
+        lengths = draw.integers(draw.integers(1, 8), draw.integers(9, 32), 70).tolist()
+        assert bins_of(lengths, 30) == item_by_item(lengths, 30)
+
+
+def test_packed_rows_form_those_bins_and_replace_earlier_places(spark):
+    lengths = np.random.default_rng(0).integers(3, 18, 90).tolist()
+    rows = [(n, 0, length, "old", "old") for n, length in enumerate(lengths)]
+    pieces, bins = table(spark, rows, "doc_id bigint, piece int, length int, offset string, sequence_id string"), {}
+    for row in pack(pieces, 30).orderBy("sequence_id", "offset").collect():
+        bins.setdefault(row.sequence_id, []).append(row.length)
+    assert list(bins.values()) == item_by_item(lengths, 30)
+
+
 def test_swapping_one_item_for_two_saves_a_bin_that_greedy_filling_needs():
     assert bins_of([5, 4, 4, 3, 2, 2], 10) == [[5, 3, 2], [4, 4, 2]]
     assert bins_of([4, 4, 3, 3, 3, 3], 10) == [[4, 3, 3], [4, 3, 3]]
