@@ -99,6 +99,7 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     Of identical texts the row with the largest id stays; a null text equals the empty one. Each copy of a
     repeated row is returned, with the same decision, and counts in `group_size`. Rows without an id are left out.
     The table is taken in as `batches` id ranges, highest first; their number does not change the result.
+    Texts of any length are compared whole, no other column is read, and an empty table gives no rows.
     """
     decisions = _decide_in_batches(docs, batches)
     groups = decisions.groupBy("keep_id").agg(F.count("*").alias("group_size")).where("group_size > 1")

@@ -134,6 +134,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     whose spans hold most letters; a tie takes the first by name. `score` is its share of the letters times its
     posterior probability on them. A text that is null or has no letter is `und`, with score 0 and no spans, and
     so is every text if the model has learned no language. Repeated rows and rows without an id get their own rows.
+    A text of any length is read whole, no other column is read, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     batch_bytes = 8 * BATCH_BYTES // max(len(model.languages), 4)

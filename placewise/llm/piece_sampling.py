@@ -17,7 +17,8 @@ def sample_pieces(docs: DataFrame, model_path: str, alpha: float = 0.5, seed: in
     A segmentation is drawn with its probability to the power `alpha`: 0 makes all equally likely, and a large value
     leaves only the best. The draw is fixed by `seed`, `doc_id` and the text, whatever the partitioning, so a retry
     or a repeated row gives the same ids; change `seed` for each epoch. Rows without an id share one key. A null or
-    empty text has no ids. Executors need no copy of the model file.
+    empty text has no ids. Executors need no copy of the model file. A text of any length is encoded whole, also
+    one without spaces. No other column is read, and an empty table gives no rows.
     """
     if alpha < 0:
         raise ValueError("alpha must not be negative.")
@@ -35,7 +36,10 @@ def sample_pieces(docs: DataFrame, model_path: str, alpha: float = 0.5, seed: in
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Add `text`, which a row's `ids` spell. It is null if they are, or hold a null; broken UTF-8 becomes U+FFFD."""
+    """Add `text`, which a row's `ids` spell. It is null if they are, or hold a null; broken UTF-8 becomes U+FFFD.
+
+    A column `text` is replaced, and all others stay.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(PieceLattice(model_path, alpha=0))
 
     @F.arrow_udf("binary")

@@ -36,13 +36,13 @@ def fit_quality(
     sample_rows: int = 10_000,
     max_entries: int = 5_000_000,
 ) -> QualityModel:
-    """Learn from the `docs` that `labels` (`doc_id`, `quality` 0 or 1) covers: from their `text` and `metadata` columns.
+    """Learn from the `text` and `metadata` columns of the `docs` that `labels` (`doc_id`, `quality` 0 or 1) covers.
 
     The fit takes about `sample_rows` whole documents, drawn by a hash of their ids, which never have more than
     `max_entries` features together. Null ids and labels are ignored, a repeated row counts once, and a document with
     both labels is poor. With labels of one kind only, every text gets the same score; with none, 0.5.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", _hashed(docs, metadata).alias("metadata"))
+    rows = docs.select(F.expr("bigint(doc_id) AS doc_id"), "text", _hashed(docs, metadata).alias("metadata"))
     labelled = labels.groupBy("doc_id").agg((F.min(F.col("quality").cast("int")) > 0).alias("is_good")).dropna()
     labelled = measure(labelled.join(rows, "doc_id", "left_semi"))
     drawn = labelled.frame.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(labelled.rows, 1))) < sample_rows)

@@ -67,7 +67,7 @@ def _structure(texts: pa.Array, words: Words, word_hashes: np.ndarray) -> list[n
     def per_text(rows: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(rows, amounts, len(texts))
 
-    n_bytes, n_words, n_lines = (np.maximum(n, 1) for n in (np.diff(bounds), per_text(words.rows), per_text(lines.rows)))
+    n_bytes, n_words, n_lines = np.maximum([np.diff(bounds), per_text(words.rows), per_text(lines.rows)], 1)
 
     def byte_share(is_member: np.ndarray) -> np.ndarray:
         return np.diff(np.flatnonzero(is_member[data]).searchsorted(bounds)) / n_bytes

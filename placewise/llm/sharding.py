@@ -25,7 +25,8 @@ def assign_shards(
     Each dimension, of any sortable atomic type, is cut at its exact quantiles into `2**bits` cells; nulls fall
     in the first. Rows are sorted by their cells' place on the curve, then by `ties`, and cut into `shards`
     runs; `slot` counts from 0 in each. A value that many rows share simply spans several shards. Repeated
-    rows take neighbouring places. With fewer rows than shards, some shards stay empty.
+    rows take neighbouring places. With fewer rows than shards, some shards stay empty; an empty table gives no
+    rows. Columns with the three names are replaced, and all others, texts of any length too, are carried along.
     """
     if not (1 <= len(dimensions) <= MAX_DIMENSIONS and 1 <= bits <= MAX_BITS and shards >= 1 and ties):
         raise ValueError(f"Give 1 to {MAX_DIMENSIONS} dimensions, 1 to {MAX_BITS} bits, a shard and a column for ties.")

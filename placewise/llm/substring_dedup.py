@@ -69,6 +69,7 @@ def remove_repeated_passages(
     """Every row of `docs`, its `text` without the `repeated_spans`, which are added as `removed_spans`.
 
     A text without repeats is unchanged, a null one too. One that is all repeats becomes empty.
+    Texts of any length are searched whole. A column `removed_spans` is replaced, and an empty table gives no rows.
     """
     spans = repeated_spans(docs, min_words, within_documents, chunker)
     rows = annotate(docs.select("doc_id", whole_row(docs, ["removed_spans"])), spans)

@@ -96,7 +96,8 @@ def link_support(aligned: DataFrame, counts: DataFrame, tokenizers: TokenizerPai
     rows = aligned.drop(*figures).select(F.struct("*").alias("row"), key, look_up("a_ids", "b_ids").alias("found"))
     rows = rows.select("row", "key", "found.*")
     if fewest_documents:
-        rare = rows.where("size(rare) > 0").select("key", "rare").dropDuplicates(["key"]).select("key", F.inline("rare"))
+        rare = rows.where("size(rare) > 0").select("key", "rare").dropDuplicates(["key"])
+        rare = rare.select("key", F.inline("rare"))
         sums = F.expr("sum(links * int(is_best)) AS rare_best"), F.expr("sum(links * documents) AS rare_sum")
         rows = rows.join(rare.join(counts, "pair").groupBy("key").agg(*sums), "key", "left").withColumns(
             {"n_best": F.expr("n_best + ifnull(rare_best, 0)"), "count_sum": F.expr("count_sum + ifnull(rare_sum, 0)")}

@@ -65,7 +65,11 @@ def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, from 0 to 1, to every row. It depends on the text alone; null and empty ones get the base rate."""
+    """Add `score`, from 0 to 1, to every row. It depends on the text alone; null and empty ones get the base rate.
+
+    A text of any length is read whole, and repeated rows score alike. Of equally likely readings of a disguise, the
+    first found is taken. A column `score` is replaced, all others stay, and an empty table gives no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -92,8 +92,9 @@ class Vocabulary:
         counts = counts.groupBy(*names[:3]).agg(F.sum("occurrences").alias("occurrences"))
         counts = checkpoint(lookup(counts, self.languages, ["lang"]).selectExpr(*names, _SHARD))
         loads = measure(counts.groupBy(*shard).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes")))
-        in_lanes = lookup(counts, loads, shard).selectExpr(*names, "shard", "pmod(xxhash64(source, term), lanes) AS lane")
-        copies = lookup(self.transducers.frame, loads, shard).selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
+        counts, transducers = (lookup(side, loads, shard) for side in (counts, self.transducers.frame))
+        in_lanes = counts.selectExpr(*names, "shard", "pmod(xxhash64(source, term), lanes) AS lane")
+        copies = transducers.selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
         return in_lanes.groupBy(*lane).cogroup(copies.groupBy(*lane)).applyInArrow(recount, _COUNTS)
 
 

@@ -1,3 +1,4 @@
+from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
@@ -17,6 +18,32 @@ def test_the_curve_visits_every_cell_once_by_single_steps(spark, dimensions, bit
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
+def drawn_curve(bits):
+    """The cells of a square in the curve's order: four copies of the smaller curve, the first and last mirrored."""
+    if not bits:
+        return [(0, 0)]
+    half, part = 2 ** (bits - 1), drawn_curve(bits - 1)
+    middle = [(x + right, y + half) for right in (0, half) for x, y in part]
+    return [*((y, x) for x, y in part), *middle, *((2 * half - 1 - y, half - 1 - x) for x, y in part)]
+
+
+def test_shards_equal_quantizing_sorting_and_cutting_by_hand(spark):
+    draw = np.random.default_rng(0)
+    rows = [(n, int(draw.zipf(1.5)) if n % 9 else None, f"s{draw.integers(12)}", "old") for n in range(203)]
+    columns = [sorted(row[axis] for row in rows if row[axis] is not None) for axis in (1, 2)]
+    floors = [[values[cell * len(values) // 8] for cell in range(8)] for values in columns]
+
+    def place(row):
+        cells = (0 if value is None else bisect_right(own, value) - 1 for own, value in zip(floors, row[1:]))
+        return drawn_curve(3).index(tuple(cells)), row[0]
+
+    sharded = assign_shards(table(spark, rows, "doc_id bigint, x bigint, y string, slot string"), ["x", "y"], 5, bits=3)
+
+    shards, places = [rank * 5 // len(rows) for rank in range(len(rows))], sorted(map(place, rows))
+    expected = [(*places[rank], shard, rank - shards.index(shard)) for rank, shard in enumerate(shards)]
+    assert sorted(sharded.select("curve_index", "doc_id", "shard", "slot").collect()) == expected
+
+
 def test_a_filter_on_either_dimension_can_skip_most_written_shards(spark, out):
     grid = spark.range(1024).selectExpr("id AS doc_id", "exp(id % 32) AS x", "format_string('s%02d', id DIV 32) AS y")
     write_shards(assign_shards(grid, ["x", "y"], shards=16, bits=5), out)

@@ -93,7 +93,8 @@ def plain_summaries(rows, plain_tokens):
 
 def summaries(docs, tokenizers):
     aligned = align_tokens(docs, tokenizers)
-    supported = link_support(aligned, link_counts(aligned, tokenizers), tokenizers).withColumn("digest", groups_digest())
+    supported = link_support(aligned, link_counts(aligned, tokenizers), tokenizers)
+    supported = supported.withColumn("digest", groups_digest())
     sizes = "size(a_ids)", "size(b_ids)", "size(b_sizes)"
     return supported.selectExpr("doc_id", *sizes, "n_links", "n_best", "count_sum", "digest")
 

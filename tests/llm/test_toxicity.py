@@ -4,6 +4,7 @@ from itertools import product
 import pytest
 
 from placewise.llm.cues import CueClassifier
+from placewise.llm.deobfuscation import SYMBOLS, _readings
 from placewise.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.building import documents, keeps_clashing_columns, table
 
@@ -104,3 +105,23 @@ def test_learning_goes_on_for_as_many_cues_as_have_evidence():
     toxic = [" ".join(word for n, word in enumerate(insults) if (n + text) % 10 == 0) for text in range(40)]
     classifier = CueClassifier.fit(toxic, [sentence(n, length=3) for n in range(1_000)], 0.04)
     assert len(classifier.ratios) > 1_000 and all(classifier.marks(word) for word in insults)
+
+
+@pytest.mark.parametrize("written", ["1d10t", "m o r o n", "stuuupiid", "w*rth|e$$", "1.1.1", "!!d!0tt", "mоrоn"])
+def test_decoding_finds_the_cheapest_of_all_paths_through_the_lattice(model, written):
+    def surprise(text):
+        for word in text.split(" "):
+            symbols = [0, 0, 0, *(int(model.deobfuscator.symbols[ord(letter)]) for letter in word), 0]
+            for gram in zip(symbols, symbols[1:], symbols[2:], symbols[3:]):
+                yield float(model.deobfuscator.surprise.reshape([SYMBOLS] * 4)[gram])
+
+    padded, costs = f"\n\n{written}\n\n", {}
+    for path in product(*(_readings(padded[at : at + 5], sign.isalpha()) for at, sign in enumerate(written))):
+        text = "".join(reading for reading, _ in path)
+        costs.setdefault(text, []).append(sum(charge for _, charge in path) + sum(surprise(text)))
+    assert min(costs[model.deobfuscator.decode(written)]) == pytest.approx(min(map(min, costs.values())))
+
+
+def test_scoring_replaces_a_column_of_that_name_and_filtering_keeps_it(spark, model):
+    docs = documents(spark, [(1, sentence(1))]).selectExpr("*", "'old' AS score")
+    assert score_toxicity(docs, model).first().score < 0.5 and drop_toxic(docs, model).first().score == "old"
