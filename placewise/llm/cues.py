@@ -37,12 +37,24 @@ EVIDENCE_FOR_NEW_TEXTS = 17.0
 EVIDENCE_OVERALL = 21.0
 # Cues are picked from thousands of candidates, but a cue has few stems, so the usual 5% level will do for those.
 EVIDENCE_FOR_STEMS = 3.84
-SHORTEST_WINDOW_WORDS = 500
 
 _DENSITIES = np.append(0, 2.0 ** np.arange(-12, 0))
 _Match = tuple[int, str, tuple[int, str]]
 
 
+@dataclass(frozen=True)
+class Reading:
+    """How texts are read. Neither setting leaves any of a text out.
+
+    A text of more than `window_words` words is read in windows of that size and its doublings, as well as whole.
+    Marked words are told apart by up to `word_reach` letters on either side of the cue, so that in a script without
+    spaces each occurrence counts.
+    """
+
+    window_words: int = 500
+    word_reach: int = 2 * LONGEST_STEM
+
+
 @dataclass(frozen=True)
 class CueClassifier:
     """`ratios` tells how much likelier each cue is among mixed-in words than among clean ones.
@@ -55,14 +67,17 @@ class CueClassifier:
     ratios: dict[str, float] = field(default_factory=dict)
     decisive: dict[str, float] = field(default_factory=dict)
     density_shares: np.ndarray | None = None
+    reading: Reading = Reading()
 
     @classmethod
-    def fit(cls, toxic: Sequence[str], clean: Sequence[str], base_rate: float) -> "CueClassifier":
+    def fit(
+        cls, toxic: Sequence[str], clean: Sequence[str], base_rate: float, reading: Reading = Reading()
+    ) -> "CueClassifier":
         """Learn from texts of lower-case words and spaces. `base_rate` is the share of toxic ones in the corpus."""
-        cues = _choose_cues(toxic, clean) if toxic and clean else []
+        cues = _choose_cues(toxic, clean, reading.word_reach) if toxic and clean else []
         if not cues:
             return cls(base_rate)
-        marker = cls(base_rate, dict.fromkeys(cues))
+        marker = cls(base_rate, dict.fromkeys(cues), reading=reading)
         in_toxic, in_clean = ([marker.marks(text) for text in texts] for texts in (toxic, clean))
         toxic_words, clean_words = (Counter(cue for marks in side for cue in marks) for side in (in_toxic, in_clean))
         hits, false_alarms = (Counter(cue for marks in side for cue in set(marks)) for side in (in_toxic, in_clean))
@@ -73,7 +88,7 @@ class CueClassifier:
             ratios[cue] = toxic_words[cue] / toxic_words.total() * all_clean_words / (clean_words[cue] + 0.5)
             if hits[cue] >= 8 and hits[cue] >= DECISIVE * (hits[cue] + clean_weight * false_alarms[cue]):
                 decisive[cue] = hits[cue] / (hits[cue] + clean_weight * false_alarms[cue] + 0.5)
-        fitted = cls(base_rate, ratios, decisive)
+        fitted = cls(base_rate, ratios, decisive, reading=reading)
         likelihoods = np.array([fitted._log_likelihoods(*example) for example in zip(toxic, in_toxic)])
         return replace(fitted, density_shares=_mixture_shares(likelihoods))
 
@@ -81,7 +96,7 @@ class CueClassifier:
         """The probability that the text is toxic. One without words gets the base rate."""
         if not self.ratios:
             return self.base_rate
-        matches = list(_matches(self._finder, text))
+        matches = list(self._find(text))
         marked = _marked_words(matches)
         marks = list(marked.values())
         readings = [self._log_likelihoods(text, marks), *self._in_windows(text, matches, marked)]
@@ -92,11 +107,11 @@ class CueClassifier:
 
     def marks(self, text: str) -> list[str]:
         """The cue of each distinct marked word in the text."""
-        return list(_marked_words(_matches(self._finder, text)).values()) if self.ratios else []
+        return list(_marked_words(self._find(text)).values()) if self.ratios else []
 
     def _in_windows(self, text: str, matches: list[_Match], marked: dict[str, str]) -> Iterator[np.ndarray]:
         """For each window size below a marked text's length, the log likelihoods of windows that overlap by half."""
-        size = SHORTEST_WINDOW_WORDS
+        size = self.reading.window_words
         if not matches or (length := _word_count(text)) <= size:
             return
         numbers = {word: number for number, word in enumerate(marked)}
@@ -116,12 +131,15 @@ class CueClassifier:
         """For each density of mixed-in words, how much likelier the marks are than in a clean text."""
         return sum(np.log1p(_DENSITIES * self.ratios[cue]) for cue in marks) - _DENSITIES * _word_count(text)
 
+    def _find(self, text: str) -> Iterator[_Match]:
+        return _matches(self._finder, text, self.reading.word_reach)
+
     @cached_property
     def _finder(self) -> ahocorasick.Automaton:
         return _finder(self.ratios)
 
 
-def _choose_cues(toxic: Sequence[str], clean: Sequence[str]) -> list[str]:
+def _choose_cues(toxic: Sequence[str], clean: Sequence[str], reach: int) -> list[str]:
     """Take the candidate with the best evidence, set aside the words that it marks, and repeat while any has enough.
 
     Evidence is that more toxic texts than clean ones hold it, or that more are dense in it. Last come the
@@ -131,7 +149,7 @@ def _choose_cues(toxic: Sequence[str], clean: Sequence[str]) -> list[str]:
     candidates, texts = _candidates(toxic, clean), [*toxic, *clean]
     if not candidates:
         return []
-    cue_of, text_of, word_of = _occurrences(candidates, texts)
+    cue_of, text_of, word_of = _occurrences(candidates, texts, reach)
     pairs, pair_of = np.unique(cue_of * len(texts) + text_of, return_inverse=True)
     pair_cue, pair_text = np.divmod(pairs, len(texts))
     is_toxic = np.arange(len(texts)) < len(toxic)
@@ -192,11 +210,12 @@ def _grams(padded: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield length, starts, buckets[starts]
 
 
-def _occurrences(cues: Sequence[str], texts: Sequence[str]) -> np.ndarray:
+def _occurrences(cues: Sequence[str], texts: Sequence[str], reach: int) -> np.ndarray:
     """Three rows of numbers: a cue, a text, and a distinct word of that text which holds the cue."""
     finder, numbers, parts = _finder(cues), {}, []
     for row, text in enumerate(texts):
-        found = {(cue, row, numbers.setdefault(word, len(numbers))) for _, word, (cue, _) in _matches(finder, text)}
+        matches = _matches(finder, text, reach)
+        found = {(cue, row, numbers.setdefault(word, len(numbers))) for _, word, (cue, _) in matches}
         parts.append(np.array(list(found), np.int64).reshape(-1, 3))
     return np.concatenate(parts).T
 
@@ -209,11 +228,11 @@ def _finder(cues: Iterable[str]) -> ahocorasick.Automaton:
     return finder
 
 
-def _matches(finder: ahocorasick.Automaton, text: str) -> Iterator[_Match]:
+def _matches(finder: ahocorasick.Automaton, text: str, reach: int) -> Iterator[_Match]:
     """Each cue's place in the text, its word or the stretch around it in an endless word, and its number and itself."""
     padded = f" {text} "
     for last, found in finder.iter(padded):
-        before, after = padded[max(last - 2 * LONGEST_STEM, 0) : last], padded[last : last + 2 * LONGEST_STEM]
+        before, after = padded[max(last - reach, 0) : last], padded[last : last + reach]
         yield last, before.rpartition(" ")[2] + after.partition(" ")[0], found
 
 

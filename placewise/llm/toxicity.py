@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.llm.corpus import identified_texts, sample_per_class, text_slices, whole_row
-from placewise.llm.cues import CueClassifier
+from placewise.llm.cues import CueClassifier, Reading
 from placewise.llm.deobfuscation import Deobfuscator
 from placewise.llm.minhash import MinHash
 from placewise.plans.joins import lookup
@@ -28,7 +28,11 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, rows_per_class: int = 5_000, chars_per_class: int = 16_000_000
+    docs: DataFrame,
+    labels: DataFrame,
+    rows_per_class: int = 5_000,
+    chars_per_class: int = 16_000_000,
+    reading: Reading = Reading(),
 ) -> ToxicityModel:
     """Learn spelling from all of `docs`, and toxicity from those that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
@@ -49,7 +53,7 @@ def fit_toxicity(
     toxic, clean = ([row.restored for row in rows if row.toxic == label] for label in (True, False))
     sizes = {row.toxic: row.class_rows for row in rows}
     base_rate = sizes.get(True, 0) / (sum(sizes.values()) + 1)
-    return ToxicityModel(deobfuscator, CueClassifier.fit(list(_unlike_each_other(toxic)), clean, base_rate))
+    return ToxicityModel(deobfuscator, CueClassifier.fit(list(_unlike_each_other(toxic)), clean, base_rate, reading))
 
 
 def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
