@@ -8,7 +8,6 @@ paired with its *role*, which follows from the page's structure alone, by how it
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 from placewise.llm.html_blocks import BLOCK_TAGS, TEXT_TAGS, Block, Element, Page
@@ -131,7 +130,6 @@ class _Outline:
         return len(block.text) > 3 and block.text in self.page.title and not block.link_chars
 
 
-@lru_cache(2**14)
 def _words(name: str) -> tuple[str, ...]:
     return tuple(word.lower().removesuffix("s") for word in _WORD.findall(name))
 
