@@ -39,7 +39,7 @@ class Roles:
         return {measure: f"measure_{number}" for number, measure in enumerate(self.measures)}
 
     def panel(self, table: DataFrame) -> DataFrame:
-        """The table as a typed panel, which every operator accepts. Raises a `ValueError` if it lacks a named column.
+        """The table as a typed panel, with measures under their `aliases`. A named column that it lacks is an error.
 
         Text is parsed as in any panel, and infinite numbers and NaN are null. A timestamp counts as the day that is
         written in it, which for an instant is its day in UTC, whatever the session's time zone.
