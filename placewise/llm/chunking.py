@@ -14,11 +14,17 @@ _GEAR = mix(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 
 
 class Chunks(NamedTuple):
-    """A text's chunks: the first word of each, the word after its last, and its digest."""
+    """A text's chunks: the first word of each, the word after its last, its digest, and the same bounds of its context.
+
+    A chunk's *context* is the words that decide its cuts: any text that has them in a row has the chunk too. Where the
+    text's beginning or end had a say, the context reaches one word beyond it.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
     digests: np.ndarray
+    context_starts: np.ndarray
+    context_ends: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -34,37 +40,31 @@ class Chunker:
     window: int = 14
     min_words: int = 8
 
-    @property
-    def reach_before(self) -> int:
-        """At most this many words of a repeated passage come before its first whole chunk."""
-        return self.window + GEAR_BYTES // 2
-
-    @property
-    def reach_after(self) -> int:
-        """At most this many words of a repeated passage come after its last whole chunk."""
-        return self.window + self.min_words - 2
-
     @property
     def reach(self) -> int:
         """At most this many words at the two ends of a repeated passage, together, lie outside its whole chunks."""
-        return self.reach_before + self.reach_after
+        return (self.window + GEAR_BYTES // 2) + (self.window + self.min_words - 2)
 
     def chunks(self, words: list[bytes]) -> Chunks:
         """The chunks of a text. One with fewer than `window` words has none."""
         if len(words) < max(self.window, self.min_words):
-            return Chunks(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64))
+            return Chunks(*np.empty((len(Chunks._fields), 0), np.int64))
         flat = b" ".join([b"", *words, b""])
         data = np.frombuffer(flat, np.uint8)
         gaps = np.flatnonzero(data == ord(" "))
         minima = sliding_window_view(gear_hashes(data)[gaps[1:] - 1], self.window).argmin(axis=1)
-        is_cut = np.zeros(len(gaps), bool)
-        is_cut[minima + np.arange(1, len(minima) + 1)] = is_cut[0] = is_cut[-1] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        chosen, is_cut = minima + np.arange(1, len(minima) + 1), np.zeros(len(gaps), bool)
+        is_cut[chosen] = is_cut[0] = is_cut[-1] = True
+        cuts = np.flatnonzero(is_cut)
 
         starts = cuts[cuts <= len(words) - self.min_words]
         ends = np.maximum(cuts[1 : len(starts) + 1], starts + self.min_words)
         digests = [xxh3_64_intdigest(flat[a:b]) for a, b in zip(gaps[starts].tolist(), gaps[ends].tolist())]
-        return Chunks(starts, ends, np.array(digests, np.uint64).view(np.int64))
+
+        # Choices never move back, so a chunk is made by the last window that chose its start and by the next one.
+        last = chosen.searchsorted(starts, "right") - 1
+        context = gaps.searchsorted(gaps[last + 1] - GEAR_BYTES, "right") - 1, np.maximum(last + 1 + self.window, ends)
+        return Chunks(starts, ends, np.array(digests, np.uint64).view(np.int64), *context)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:

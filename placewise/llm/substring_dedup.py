@@ -1,168 +1,167 @@
 """Removing long passages that the corpus has already, by content-defined chunks.
 
-Chunks are grouped by digest, and those that occur more than once and touch form a run. A passage seldom begins or
-ends on a cut, so each run is widened by the chunker's reach to a stretch. Every occurrence of a repeated passage
-lies in a stretch. There, a window of the shortest passage's length starts at each word. Windows are grouped by digest
-too, and the words of all but the first of a group are removed.
+1. Chunks are grouped by digest. No repeated passage holds the context of a chunk that occurs only once, so repeats lie
+   in the *stretches* of shared chunks between two such. Only the texts that have a long enough stretch are fetched.
+2. A passage seldom begins or ends on a cut, so its ends are settled by windows of the shortest passage's length.
+   Neighbouring windows with one core travel as one row, a *bundle*. Equal windows meet in the task of their core,
+   which answers with a bit for each that is the first of its kind.
+3. The words of a stretch's other windows are cut out.
 """
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from placewise.llm.chunking import Chunker
-from placewise.llm.corpus import identified_texts, text_batches, utf8, whole_row
-from placewise.llm.hashing import odd_constants
+from placewise.llm.chunking import Chunker, Chunks
+from placewise.llm.corpus import identified_texts, text_batches, utf8, whole_row, written
 from placewise.llm.id_sets import IdSet, annotate
-from placewise.plans.checkpoints import checkpoint
-from placewise.plans.joins import salted_join
+from placewise.llm.windows import digests_and_cores, in_pairs, passages_of, runs_without, windows_in
+from placewise.plans.checkpoints import checkpoint, measure
+from placewise.plans.joins import lookup
+from placewise.plans.parallel import task_count
+
+BUNDLES_PER_TASK = 50_000
+# A core with more bundles than this is not left to one task. That changes the plan, never the result.
+BUNDLES_PER_CORE = 1_000
 
 _WORD = re.compile(r"\S+", re.ASCII)
 _SPANS = "array<struct<start: int, end: int>>"
-_SPANS_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_CUT = pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 
 
-def repeated_spans(
+def remove_repeated_passages(
     docs: DataFrame, min_words: int = 50, within_documents: bool = True, chunker: Chunker = Chunker()
 ) -> DataFrame:
-    """`doc_id` and `spans` of the documents that repeat at least `min_words` words in a row of earlier text.
+    """Every row of `docs`, its `text` without the passages of at least `min_words` words that earlier text has.
 
     Earlier text is that of a smaller id or, if `within_documents`, also what stands further up in the same text.
-    A span runs from character `start`, counted from 0, up to `end`; it takes in the white space after the passage,
-    or before it at the end of a text. Null texts and rows without an id take no part, and a repeated row does not
-    repeat itself.
+    Each of the added `removed_spans` runs from character `start`, counted from 0, up to `end`; it takes in the white
+    space after the passage, or before it at the end of a text.
+
+    A text without repeats is unchanged, as are a null one and a row without an id. One that is all repeats becomes
+    empty. Rows that share an id count as copies of one text, which does not repeat itself. Texts of any length are
+    searched whole. A column `removed_spans` is replaced, and an empty table gives no rows.
     """
-    if min_words <= chunker.reach:
-        raise ValueError(f"With this chunker only passages of over {chunker.reach} words are sure to hold a chunk.")
-    texts = identified_texts(docs)
-    stretches = checkpoint(_stretches(_shared_chunks(texts, within_documents, chunker), min_words, chunker))
-    weights = odd_constants(min_words, seed=0)
-    firsts = _first_windows(IdSet(stretches).keep(texts).join(stretches, "doc_id"), weights)
-
-    def spans_of(row: dict) -> list[tuple[int, int]]:
-        words = row["text"].encode().split()
-        starts = _window_starts(row["stretches"], len(words), min_words)
-        is_new = np.isin(starts, row["firsts"] or [])
-        if not within_documents:
-            digests = _window_digests(words, starts, weights)
-            is_new = np.isin(digests, digests[is_new])
-        return _in_characters(row["text"], _covered(starts[~is_new], min_words))
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            spans = pa.array([*map(spans_of, batch.to_pylist())], _SPANS_ARROW)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
 
-    later = stretches.where("is_later")
-    suspects = IdSet(later).keep(texts).join(later, "doc_id").join(firsts, "doc_id", "left")
-    return suspects.mapInArrow(locate, f"doc_id bigint, spans {_SPANS}").where("size(spans) > 0").distinct()
+    @F.arrow_udf(f"text string, spans {_SPANS}")
+    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), repeats.to_pylist())
+        return pa.array([_cut(text, runs, min_words, within_documents) if text else {} for text, runs in rows], _CUT)
 
+    rows = docs.select("doc_id", whole_row(docs, ["removed_spans"]))
+    rows = annotate(rows, repeated_windows(docs, min_words, chunker))
+    affected = F.when(F.col("repeats").isNotNull(), F.col("row.text"))
+    # Otherwise Spark would cut each text again for every filter on the result.
+    rows = rows.select("row", cut.asNondeterministic()(affected, "repeats").alias("cut"))
+    rows = rows.withColumn("row", F.col("row").withField("text", F.coalesce("cut.text", "row.text")))
+    return rows.selectExpr("row.*", f"coalesce(cut.spans, CAST(array() AS {_SPANS})) AS removed_spans")
 
-def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 50, within_documents: bool = True, chunker: Chunker = Chunker()
-) -> DataFrame:
-    """Every row of `docs`, its `text` without the `repeated_spans`, which are added as `removed_spans`.
 
-    A text without repeats is unchanged, a null one too. One that is all repeats becomes empty.
-    Texts of any length are searched whole. A column `removed_spans` is replaced, and an empty table gives no rows.
+def repeated_windows(docs: DataFrame, size: int = 50, chunker: Chunker = Chunker()) -> DataFrame:
+    """`doc_id` and `repeats`, as runs, of the documents with windows of `size` words that are not the first such.
+
+    Windows are ordered by `doc_id` and then by their place in the text.
     """
-    spans = repeated_spans(docs, min_words, within_documents, chunker)
-    rows = annotate(docs.select("doc_id", whole_row(docs, ["removed_spans"])), spans)
-    rows = rows.selectExpr("row.*", f"coalesce(spans, CAST(array() AS {_SPANS})) AS removed_spans")
-    starts, ends = "array_prepend(removed_spans.end, 0)", "array_append(removed_spans.start, length(text))"
-    rest = f"array_join(zip_with({starts}, {ends}, (a, b) -> substring(text, a + 1, b - a)), '')"
-    return rows.withColumn("text", F.expr(f"if(size(removed_spans) = 0, text, {rest})"))
+    if size <= chunker.reach:
+        raise ValueError(f"With this chunker only passages of over {chunker.reach} words are sure to hold a chunk.")
+    texts = identified_texts(docs)
+    stretches = checkpoint(_stretches(texts, size, chunker))
+    bundles = written(_bundles(IdSet(stretches).keep(texts).join(stretches, "doc_id"), size), "bundles")
 
+    @F.arrow_udf("array<int>")
+    def others(runs: pa.Array, firsts: pa.Array) -> pa.Array:
+        rows = zip(runs.to_pylist(), firsts.to_pylist())
+        return pa.array([runs_without(own, dict(masks or ())) for own, masks in rows], pa.list_(pa.int32()))
 
-def _shared_chunks(texts: DataFrame, within_documents: bool, chunker: Chunker) -> DataFrame:
-    """The chunks whose digest occurs more than once. One `is_later` if earlier text has it."""
+    judged = stretches.join(_firsts_by_document(bundles), "doc_id", "left")
+    repeats = others.asNondeterministic()("runs", "firsts").alias("repeats")
+    return judged.select("doc_id", repeats).where("size(repeats) > 0")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            starts, ends, digests = zip(*(chunker.chunks(text.split()) for text in utf8(batch["text"])))
-            offsets = np.cumsum([0, *map(len, digests)], dtype=np.int32)
-            lists = {"start": starts, "end": ends, "digest": digests, "again": [*map(_seen_before, digests)]}
-            columns = {name: pa.ListArray.from_arrays(offsets, np.concatenate(parts)) for name, parts in lists.items()}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
-
-    schema = "doc_id bigint, start array<int>, end array<int>, digest array<bigint>, again array<boolean>"
-    chunked = checkpoint(texts.mapInArrow(cut, schema))
-    chunks = chunked.selectExpr("doc_id", "inline(arrays_zip(start, end, digest, again))")
-    firsts = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
-    shared = salted_join(chunks, checkpoint(firsts.where("copies > 1")), ["digest"], counts="copies")
-    is_later = "doc_id > owner OR again" if within_documents else "doc_id > owner"
-    return shared.selectExpr("doc_id", "start", "end", f"{is_later} AS is_later")
-
-
-def _seen_before(digests: np.ndarray) -> np.ndarray:
-    order = digests.argsort(kind="stable")
-    again = np.zeros(len(digests), bool)
-    again[order[1:]] = digests[order[1:]] == digests[order[:-1]]
-    return again
-
-
-def _stretches(chunks: DataFrame, min_words: int, chunker: Chunker) -> DataFrame:
-    """Each document's `stretches` of words, where a shared passage may lie, and whether a chunk of them `is_later`."""
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    marked = chunks.withColumn("opens", F.col("start") > F.lag("end", 1, -1).over(in_text))
-    runs = marked.withColumn("run", F.count_if("opens").over(in_text)).groupBy("doc_id", "run")
-    start, end = F.min("start") - chunker.reach_before, F.max("end") + chunker.reach_after
-    is_later = F.bool_or("is_later").alias("is_later")
-    widened = runs.agg(F.greatest(start, F.lit(0)).alias("start"), end.alias("end"), is_later)
-    long = widened.where(f"end - start >= {min_words}")
-    return long.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"), is_later)
-
-
-def _first_windows(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Each document's `firsts`: where in its `stretches` the windows start that occur there for the first time."""
-
-    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _stretches(texts: DataFrame, size: int, chunker: Chunker) -> DataFrame:
+    """`doc_id` and `runs` of the documents with windows that hold the context of no chunk that occurs only once."""
+    # A context's start and length are shuffled as one number. A text's end counts as a context of one word.
+    base, names = chunker.reach + 1, ["doc_id", "is_end", "digest", "context"]
+
+    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            found = []
-            for row, (text, stretches) in enumerate(zip(utf8(batch["text"]), batch["stretches"].to_pylist())):
-                words = text.split()
-                starts = _window_starts(stretches, len(words), len(weights))
-                digests, first = np.unique(_window_digests(words, starts, weights), return_index=True)
-                found.append((np.full(len(first), row), starts[first], digests))
-            rows, starts, digests = map(np.concatenate, zip(*found))
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "start": starts, "digest": digests})
-
-    windows = texts.mapInArrow(slide, "doc_id bigint, start int, digest bigint")
-    firsts = windows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"))
-    return firsts.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("firsts"))
-
-
-def _window_starts(stretches: list[dict], word_count: int, size: int) -> np.ndarray:
-    """In rising order, the first word of each window of `size` words that lies in a stretch."""
-    is_start = np.zeros(max(word_count - size + 1, 0), bool)
-    for stretch in stretches:
-        is_start[stretch["start"] : stretch["end"] - size + 1] = True
-    return np.flatnonzero(is_start).astype(np.int32)
-
-
-def _window_digests(words: list[bytes], starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The digests of the windows at `starts`: the sums of their words' hashes, each times the weight of its place."""
-    digests = np.zeros(len(words), np.uint64)
-    for start, end in _covered(starts, len(weights)):
-        hashes = np.fromiter(map(xxh3_64_intdigest, words[start:end]), np.uint64, end - start)
-        digests[start : end - len(weights) + 1] = np.correlate(hashes, weights)
-    return digests[starts].view(np.int64)
-
-
-def _covered(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
-    """The passages that windows of `size` words make up, those that touch taken as one."""
-    groups = np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1)
-    return [(int(group[0]), int(group[-1]) + size) for group in groups if len(group)]
-
-
-def _in_characters(text: str, passages: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    places = [word.span() for word in _WORD.finditer(text)] if passages else []
-    return [
+            rows = zip(batch["doc_id"].to_pylist(), map(bytes.split, utf8(batch["text"])))
+            if long := [(doc_id, len(words), chunker.chunks(words)) for doc_id, words in rows if len(words) >= size]:
+                ids, word_counts, per_text = zip(*long)
+                chunks = Chunks(*map(np.concatenate, zip(*per_text)))
+                owners = np.repeat(ids, [len(own.digests) for own in per_text])
+                contexts = (chunks.context_starts + 1) * base + chunks.context_ends - chunks.context_starts
+                yield pa.record_batch([owners, np.zeros(len(owners), bool), chunks.digests, contexts], names)
+                yield pa.record_batch([ids, [True] * len(ids), ids, (np.array(word_counts) + 1) * base + 1], names)
+
+    chunks = texts.mapInArrow(chunk, "doc_id bigint, is_end boolean, digest bigint, context bigint")
+    occurrences = F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("context").alias("context")
+    single = chunks.groupBy("is_end", "digest").agg(*occurrences).where("copies = 1 OR is_end")
+    first = F.lag(F.expr(f"context DIV {base}"), 1, 0).over(Window.partitionBy("doc_id").orderBy("context"))
+    end = F.expr(f"context DIV {base} - 1 + context % {base} - {size}")
+    runs = single.select("doc_id", F.array(first, end).cast("array<int>").alias("run")).where("run[0] < run[1]")
+    return runs.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("run"))).alias("runs"))
+
+
+def _bundles(texts: DataFrame, size: int) -> DataFrame:
+    """`doc_id`, `start`, `core` and `digests` of the windows in `runs`; of a batch's equal ones, only the first."""
+
+    def bundle(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        for row, (text, runs) in enumerate(zip(utf8(batch["text"]), batch["runs"].to_pylist())):
+            words = text.split()
+            for first, end in in_pairs(runs):
+                digests, cores = digests_and_cores(words[first : end + size - 1], size)
+                found.append((np.full(len(cores), row), first + np.arange(len(cores), dtype=np.int32), cores, digests))
+        *columns, digests = map(np.concatenate, zip(*found))
+        earliest = np.sort(np.unique(digests, return_index=True)[1])
+        rows, starts, cores = (column[earliest] for column in columns)
+        follows = (np.diff(rows, prepend=-1) == 0) & (np.diff(starts, prepend=0) == 1)
+        heads = np.flatnonzero(~follows | (np.diff(cores, prepend=0) != 0))
+        lists = pa.ListArray.from_arrays(np.append(heads, len(rows)).astype(np.int32), digests[earliest])
+        ids = batch["doc_id"].take(rows[heads])
+        return pa.record_batch({"doc_id": ids, "start": starts[heads], "core": cores[heads], "digests": lists})
+
+    schema = "doc_id bigint, start int, core bigint, digests array<bigint>"
+    return texts.mapInArrow(lambda batches: (bundle(own.sort_by("doc_id")) for own in text_batches(batches)), schema)
+
+
+def _firsts_by_document(bundles: DataFrame) -> DataFrame:
+    """`doc_id` and `firsts`, the bit masks of its windows that no earlier text has.
+
+    The bundles of a crowded core are opened where they lie, so that equal windows are combined before the shuffle.
+    """
+    crowded = measure(bundles.groupBy("core").count().where(F.col("count") > BUNDLES_PER_CORE).select("core"))
+    tasks = task_count(bundles.sparkSession, bundles.count(), BUNDLES_PER_TASK)
+    masks = _first_masks(lookup(bundles, crowded, ["core"], "left_anti").repartition(tasks, "core"))
+    if crowded.rows:
+        masks = masks.union(_first_masks(lookup(bundles, crowded, ["core"], "left_semi")))
+    merged = masks.repartition("doc_id").groupBy("doc_id", "key").agg(F.bit_or("mask").alias("mask"))
+    return merged.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("key", "mask"))).alias("firsts"))
+
+
+def _first_masks(bundles: DataFrame) -> DataFrame:
+    """The first window of each digest, as a bit of a `mask`. Bundles that are partitioned by core need no shuffle."""
+    windows = bundles.select("core", "doc_id", "start", F.posexplode("digests").alias("step", "digest"))
+    place = F.min("doc_id").alias("doc_id"), F.expr("min_by(start + step, doc_id) AS start")
+    firsts = windows.groupBy("core", "digest").agg(*place).groupBy("core", "doc_id", F.expr("start DIV 64 AS key"))
+    return firsts.agg(F.expr("bit_or(shiftleft(1L, start % 64)) AS mask")).drop("core")
+
+
+def _cut(text: str, repeats: list[int], size: int, within_documents: bool) -> dict:
+    """The `text` that is left without the words of the repeated windows, and the `spans` of characters that went."""
+    places, windows = [word.span() for word in _WORD.finditer(text)], windows_in(repeats)
+    windows = windows[windows + size <= len(places)]
+    if not within_documents:
+        digests, _ = digests_and_cores(text.encode().split(), size)
+        windows = windows[~np.isin(digests[windows], np.delete(digests, windows))]
+    spans = [
         (places[start][0], places[end][0]) if end < len(places) else (places[start - 1][1] if start else 0, len(text))
-        for start, end in passages
+        for start, end in passages_of(windows, size)
     ]
+    return {"text": "".join(text[a:b] for a, b in in_pairs([0, *chain(*spans), len(text)])), "spans": spans}

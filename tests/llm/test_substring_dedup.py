@@ -5,12 +5,27 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import without_repeated_passages
+from placewise.llm import substring_dedup
 from placewise.llm.chunking import Chunker, gear_hashes
 from placewise.llm.queries import documents_without_repeats
 from placewise.llm.substring_dedup import remove_repeated_passages
+from placewise.llm.windows import runs_without
+from placewise.plans import joins
 from tests.llm.building import documents, keeps_clashing_columns, prose, words
 
 
+def brute_force(rows, within_documents=True):
+    expected, seen = {}, {}
+    for doc_id, whole in sorted(rows):
+        text, repeated = whole.split(), set()
+        for start in range(len(text) - 49):
+            first = seen.setdefault(tuple(text[start : start + 50]), (doc_id, start))
+            if first < (doc_id, start if within_documents else 0):
+                repeated.update(range(start, start + 50))
+        expected[doc_id] = " ".join(word for place, word in enumerate(text) if place not in repeated)
+    return expected
+
+
 def test_gear_hashes_roll_byte_by_byte():
     data = np.frombuffer(prose(30, 0).encode(), np.uint8)
     rolled = [0]
@@ -25,6 +40,25 @@ def test_an_insertion_changes_only_the_chunks_near_it():
     assert len(before) > 200 and len(before - after) <= 6
 
 
+@pytest.mark.parametrize("chunker", [Chunker(), Chunker(1, 1), Chunker(3, 9), Chunker(20, 2)])
+@pytest.mark.parametrize("vocabulary", [words(500, 0), list("abcdefgh"), ["a", "b" * 40]])
+def test_any_text_that_has_the_context_of_a_chunk_has_the_chunk(chunker, vocabulary):
+    draw, vocabulary = random.Random(0), [word.encode() for word in vocabulary]
+    text = draw.choices(vocabulary, k=400)
+    for start, end, digest, first, last in zip(*chunker.chunks(text)):
+        assert first <= start and end <= last and last - first <= chunker.reach
+        if 0 <= first and last <= len(text):
+            for before, after in [(0, 0), (0, 30), (1, 1), (30, 0), (30, 30)]:
+                other = draw.choices(vocabulary, k=before) + text[first:last] + draw.choices(vocabulary, k=after)
+                found = chunker.chunks(other)
+                assert found.digests[found.starts == start - first + before].tolist() == [digest]
+
+
+def test_masks_take_windows_out_of_runs_also_at_their_sign_bit():
+    assert runs_without([0, 3, 60, 128], {0: 2 - 2**63, 1: 1}).tolist() == [0, 1, 2, 3, 60, 63, 65, 128]
+    assert runs_without([5, 64], {}).tolist() == [5, 64] and not len(runs_without([5, 64], {0: -1}))
+
+
 def test_planted_passages_are_removed_exactly_but_for_their_first_occurrence(spark):
     rows, expected = [], {}
     for n in range(120):
@@ -92,21 +126,43 @@ def test_a_passage_is_cut_whole_although_an_earlier_document_has_only_a_line_of_
 @pytest.mark.parametrize("within_documents", [True, False])
 def test_overlapping_quotations_lose_just_the_words_of_their_repeated_windows(spark, within_documents):
     draw, sources = random.Random(0), [words(1_500, 1), [word[0] for word in words(1_500, 2)], words(7, 3) * 200]
-    rows, expected, seen = [], {}, {}
+    rows = []
     for n in range(200):
         text = []
         for source in draw.choices(sources, k=4):
             text += source[draw.randrange(len(source)) :][: draw.randint(10, 80)] * draw.choice([1, 1, 2])
-        repeated = set()
-        for start in range(len(text) - 49):
-            first = seen.setdefault(tuple(text[start : start + 50]), (n, start))
-            if first < (n, start if within_documents else 0):
-                repeated.update(range(start, start + 50))
         rows.append((n, " ".join(text)))
-        expected[n] = " ".join(word for place, word in enumerate(text) if place not in repeated)
 
     cleaned = remove_repeated_passages(documents(spark, rows), within_documents=within_documents)
-    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+    assert dict(cleaned.select("doc_id", "text").collect()) == brute_force(rows, within_documents)
+
+
+def test_a_passage_in_a_third_of_all_documents_is_cut_exactly_without_any_broadcast(spark, monkeypatch, settings):
+    monkeypatch.setattr(substring_dedup, "BUNDLES_PER_CORE", 5)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    paths, first_masks = [], substring_dedup._first_masks
+    monkeypatch.setattr(substring_dedup, "_first_masks", lambda bundles: paths.append(bundles) or first_masks(bundles))
+    middles = [prose(70, n // 6 if n % 3 else 999) for n in range(150)]
+    rows = [(75 - n, f"{prose(20, 1_000 + n)} {middle} {prose(20, 2_000 + n)}") for n, middle in enumerate(middles)]
+
+    cleaned = remove_repeated_passages(documents(spark, rows))
+
+    assert dict(cleaned.select("doc_id", "text").collect()) == brute_force(rows) and len(paths) == 2
+
+
+def test_a_shared_line_fetches_no_text_and_a_shared_passage_travels_in_bundles(spark):
+    line, passage = prose(15, 0), prose(5_000, 1)
+    rows = [(n, f"{prose(60, 100 + n)} {line if n else passage} {prose(60, 200 + n)}") for n in range(100)]
+    texts = documents(spark, [*rows, (100, passage)]).select("doc_id", "text")
+
+    suspects = texts.join(substring_dedup._stretches(texts, 50, Chunker()), "doc_id").checkpoint()
+    bundles = substring_dedup._bundles(suspects, 50).checkpoint()
+
+    assert sorted(row.doc_id for row in suspects.collect()) == [0, 100]
+    assert np.mean([len(row.digests) for row in bundles.collect()]) > 10
+    plan = substring_dedup._first_masks(bundles.repartition(4, "core"))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange") == 1
 
 
 def test_passages_too_short_for_the_chunks_are_refused(spark):
