@@ -12,6 +12,7 @@ least mean root has three values, one of them the lower limit; the one with the
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from math import comb
 
 import numpy as np
 
@@ -78,6 +79,7 @@ class Branching:
         The moments are the summed products of any four of 1, the coordinates from the pivot, and their squared length.
         """
         first, second = np.triu_indices(vectors.shape[1] + 2)
+        _, distinct = np.unique(_moment_places(vectors.shape[1]), return_index=True)
         for rows, nodes in self.descend(vectors):
             rows, nodes = rows[np.argsort(nodes)], np.sort(nodes)
             offsets = (vectors[rows] - self.pivots[nodes]).T
@@ -85,7 +87,7 @@ class Branching:
             products = (terms * np.sqrt(weights[rows]))[first] * terms[second]
             for start, end in pairwise(np.flatnonzero(np.diff(nodes, prepend=-1, append=-1))):
                 own = products[:, start:end]
-                yield int(nodes[start]), np.append(terms[-1, start:end].max(), own @ own.T)
+                yield int(nodes[start]), np.append(terms[-1, start:end].max(), (own @ own.T).take(distinct))
 
     def neighbourhoods(self, vectors: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
         """The vectors in groups of at most `size` that share a cluster and lie side by side in its tree."""
@@ -100,21 +102,25 @@ class Branching:
 
 @dataclass(frozen=True)
 class BallTrees:
-    """A branching with each node's points in `sizes`, their `radii` and their `moments`, averaged."""
+    """A branching with each node's points in `sizes`, their `radii` and their `moments`, averaged.
+
+    A moment is held once, which takes a quarter of the room of the matrix that `places` spreads a node's moments into.
+    """
 
     branching: Branching
     sizes: np.ndarray
     radii: np.ndarray
     moments: np.ndarray
+    places: np.ndarray
 
     @classmethod
     def of(cls, branching: Branching, nodes: np.ndarray, figures: np.ndarray) -> "BallTrees":
         """From the figures of all sites, a row for each of the `nodes` that hold any."""
-        count, side = len(branching.pivots), _products(branching.pivots.shape[1])
-        sizes, radii, moments = np.zeros(count), np.zeros(count), np.zeros((count, side, side))
+        count, dimensions = branching.pivots.shape
+        sizes, radii, moments = np.zeros(count), np.zeros(count), np.zeros((count, figures.shape[1] - 1))
         sizes[nodes], radii[nodes] = figures[:, 1], np.sqrt(figures[:, 0])
-        moments[nodes] = (figures[:, 1:] / figures[:, 1:2]).reshape(-1, side, side)
-        return cls(branching, sizes, radii, moments)
+        moments[nodes] = figures[:, 1:] / figures[:, 1:2]
+        return cls(branching, sizes, radii, moments, _moment_places(dimensions))
 
     def opened(self, nodes: np.ndarray) -> np.ndarray:
         """The children of inner `nodes`."""
@@ -122,7 +128,7 @@ class BallTrees:
 
     def distance_sums(self, nodes: np.ndarray, probes: np.ndarray) -> np.ndarray:
         """For each node, lower bounds and then upper bounds on the summed distance of its points from each probe."""
-        step = max(PRODUCTS_AT_ONCE // (len(probes) * self.moments.shape[1]), 1)
+        step = max(PRODUCTS_AT_ONCE // (len(probes) * len(self.places)), 1)
         parts = [self._squared_distances(nodes[first : first + step], probes) for first in range(0, len(nodes), step)]
         to_pivot, mean, *central = np.concatenate(parts, axis=1)
         limits = np.maximum(np.sqrt(to_pivot) + np.array([-1, 1])[:, None, None] * self.radii[nodes, None], 0)
@@ -133,7 +139,7 @@ class BallTrees:
 
         A point's squared distance less that mean is linear in the terms whose moments are held.
         """
-        moments, terms = self.moments[nodes], probes.shape[1] + 2
+        moments, terms = self.moments[nodes].take(self.places, axis=1), probes.shape[1] + 2
         gaps = probes.T - self.branching.pivots[nodes, :, None]
         slopes = np.ones((len(nodes), terms, len(probes)))
         slopes[:, 1:-1] = -2 * gaps
@@ -155,11 +161,22 @@ def combined(figures: np.ndarray, more: np.ndarray) -> np.ndarray:
 
 def tree_bytes(clusters: int, splits: int, dimensions: int) -> int:
     """A bound on the size of one fit's `BallTrees`."""
-    return 8 * (clusters + 2 * splits) * (_products(dimensions) ** 2 + 2 * dimensions + 5)
+    per_node, places = comb(dimensions + 5, 4) + 2 * dimensions + 5, comb(dimensions + 3, 2) ** 2
+    return 8 * ((clusters + 2 * splits) * per_node + places)
+
+
+def splits_within(size: int, clusters: int, dimensions: int) -> int:
+    """The most splits that keep one fit's `BallTrees` within `size` bytes; negative if its roots alone take more."""
+    roots = tree_bytes(clusters, 0, dimensions)
+    return (size - roots) // (tree_bytes(clusters, 1, dimensions) - roots)
 
 
-def _products(dimensions: int) -> int:
-    return (dimensions + 2) * (dimensions + 3) // 2
+def _moment_places(dimensions: int) -> np.ndarray:
+    """For any two pairs of terms, the number of their moment. The same four terms, paired otherwise, share it."""
+    first, second = np.triu_indices(dimensions + 2)
+    fours = np.sort(np.broadcast_arrays(first[:, None], second[:, None], first, second), axis=0)
+    _, places = np.unique(np.ravel_multi_index(tuple(fours), [dimensions + 2] * 4), return_inverse=True)
+    return places.reshape(len(first), -1)
 
 
 def _mean_roots(limits: np.ndarray, mean: np.ndarray, *central: np.ndarray) -> np.ndarray:

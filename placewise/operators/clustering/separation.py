@@ -6,7 +6,9 @@ bounds apart. If the bounds on the mean are too far apart even at the leaves, th
 fine. How fine they must be depends on the shape of the data, not on the number of points.
 
 The driver holds, and sends to tasks, at most `TREE_BYTES` of trees at a time, and the smaller sample that shaped them.
-A fit that would need more than that is scored exactly, in tiles. So is a cohort too small for trees to save anything.
+A ball's moments grow with the fourth power of the number of features, so with many features the trees start coarser.
+A fit that the finest trees of that size leave open is scored exactly, in tiles. So is a cohort too small for trees to
+save anything.
 """
 
 from collections.abc import Iterator, Mapping
@@ -15,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 
-from placewise.operators.clustering.balls import BallTrees, Branching, combined, tree_bytes
+from placewise.operators.clustering.balls import BallTrees, Branching, combined, splits_within, tree_bytes
 from placewise.operators.clustering.cloud import ANCHORS, Cloud, by_cohort
 from placewise.operators.clustering.kmeans import SEED, Centres
 from placewise.operators.clustering.silhouette import exact_mean
@@ -51,19 +53,26 @@ def silhouette_bounds(
 
 def _refined(cloud: Cloud, fits: Mapping[tuple, np.ndarray], seed: int, tolerance: float) -> dict[tuple, np.ndarray]:
     small = [cohort for cohort, *_ in fits if cloud.cohorts[cohort] <= FEW_POINTS]
-    bounds, splits = _of_few_points(cloud.only(small), fits) if small else {}, FIRST_SPLITS
+    bounds, splits = _of_few_points(cloud.only(small), fits) if small else {}, 0
     while pending := sorted((key for key in fits if key not in bounds), key=lambda key: key[0]):
-        at_once = TREE_BYTES // tree_bytes(max(len(fits[key]) for key in pending), splits, cloud.dimensions)
-        if not at_once:
+        clusters = max(len(fits[key]) for key in pending)
+        if not (splits := _next_splits(splits, clusters, cloud.dimensions)):
             return bounds | {key: _in_tiles(cloud.only(key[:1]), fits[key]) for key in pending}
+        at_once = TREE_BYTES // tree_bytes(clusters, splits, cloud.dimensions)
         for first in range(0, len(pending), at_once):
             some = {key: fits[key] for key in pending[first : first + at_once]}
             found = _from_trees(cloud, some, splits, seed, tolerance)
             bounds |= {key: own for key, own in found.items() if np.ptp(own) <= 2 * tolerance}
-        splits *= 4
     return bounds
 
 
+def _next_splits(tried: int, clusters: int, dimensions: int) -> int:
+    """How many splits to try after `tried`, which is 0 at first; 0 if no finer trees fit into `TREE_BYTES`."""
+    first = min(FIRST_SPLITS, max(splits_within(TREE_BYTES // 4, clusters, dimensions), 1))
+    splits = min(4 * tried or first, splits_within(TREE_BYTES, clusters, dimensions))
+    return splits if splits > tried else 0
+
+
 def _from_trees(
     cloud: Cloud, fits: Mapping[tuple, np.ndarray], splits: int, seed: int, tolerance: float
 ) -> dict[tuple, np.ndarray]:

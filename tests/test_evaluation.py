@@ -8,7 +8,7 @@ from pytest import approx
 
 from placewise.operators.clustering import separation, silhouette
 from placewise.operators.clustering.agreement import agreement
-from placewise.operators.clustering.balls import BallTrees, Branching
+from placewise.operators.clustering.balls import BallTrees, Branching, tree_bytes
 from placewise.operators.clustering.cloud import Cloud
 from placewise.operators.clustering.over_time import best_matching, transitions
 from placewise.operators.clustering.study import ClusterStudy, Method
@@ -89,6 +89,29 @@ def test_bounds_on_mean_silhouettes_are_narrow_and_hold_the_mean_over_all_pairs(
         assert low - 1e-9 <= exact <= high + 1e-9 and high - low <= 0.008
 
 
+def test_mean_silhouettes_over_twenty_features_are_proven_without_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(separation, "_in_tiles", lambda *_: pytest.fail("All pairs were compared."))
+    draw = np.random.default_rng(0)
+    raw = np.exp(draw.normal(size=(5_000, 4)) @ draw.normal(0, 0.3, (4, 20)) + draw.normal(0, 0.3, (5_000, 20)))
+    vectors = (raw - raw.mean(axis=0)) / raw.std(axis=0)
+    fits = {(0, 2): vectors[:2], (0, 6): vectors[:6]}
+
+    found = separation.silhouette_bounds(Cloud.of(points_of(spark, vectors), 20), fits)
+
+    labels = [brute_force.distances(vectors, centres).argmin(axis=1) for centres in fits.values()]
+    for (low, high), exact in zip(found.values(), brute_force.silhouettes_in_blocks(vectors, *labels)):
+        assert low - 1e-9 <= exact.mean() <= high + 1e-9 and high - low <= 0.02
+
+
+@pytest.mark.parametrize("dimensions", [1, 6, 9, 22, 60])
+def test_trees_are_refined_up_to_the_finest_that_fit_and_no_further(dimensions):
+    tried = [0]
+    while splits := separation._next_splits(tried[-1], 8, dimensions):
+        assert tried[-1] < splits and tree_bytes(8, splits, dimensions) <= separation.TREE_BYTES
+        tried.append(splits)
+    assert tree_bytes(8, tried[-1] + 1, dimensions) > separation.TREE_BYTES
+
+
 @pytest.mark.parametrize("shape", ["round", "lattice", "heavy tails", "one absurd value"])
 def test_every_ball_bounds_the_summed_distance_to_its_points(shape):
     for draw in map(np.random.default_rng, range(40)):
