@@ -6,8 +6,8 @@ every candidate pair lies in some circle.
 
 1. Documents with the very same shingles are set aside, but for one.
 2. Each circle is compared with its pivot. That joins up most of any large group at linear cost.
-3. In each circle, only pairs that are still in different components are compared. In a crowded one, counting each
-   document's own shingles first rules out most pairs.
+3. In each circle, only pairs that are still in different components are compared. In a crowded one, counting the
+   shingles that each document shares with other components first rules out most pairs.
 
 Comparisons run in tiles that are sized by their documents and by their bytes. A candidate pair first meets the
 sequential Bayesian test on its signatures, and a survivor is confirmed on its full shingle sets.
@@ -134,7 +134,8 @@ def _seats_across_components(members: DataFrame, candidates: DataFrame, minhash:
     split = _split_circles(members)
     if split.figures.crowded:
         in_split = lookup(members, split, ["pivot"])
-        aloof = _aloof(IdSet(in_split.where("is_crowded")).keep(candidates), minhash)
+        crowd = in_split.where("is_crowded").select("doc_id", "component").distinct()
+        aloof = _aloof(lookup(candidates, crowd, ["doc_id"]), minhash)
         marked = lookup(in_split, aloof, ["doc_id"], "left").withColumn("is_aloof", F.col("is_loner").isNotNull())
         members = checkpoint(marked.where("NOT is_crowded OR is_loner IS NOT TRUE").select(*members.columns))
         split = _split_circles(members)
@@ -164,26 +165,27 @@ def _split_circles(members: DataFrame) -> Measured:
 
 
 def _aloof(crowd: DataFrame, minhash: MinHash) -> DataFrame:
-    """The documents of `crowd` with so many shingles of their own that no two of them can be linked.
+    """The documents of `crowd` that share so little with other components that no two of them add a link.
 
     At similarity s, two linked sets share at least 2s / (1 + s) of the smaller one, which is then not among these.
-    One that shares less than s of itself `is_loner`: it is linked to none at all. A template or a much quoted passage
-    fills buckets with unlinked texts. This exact test settles them at linear cost, where comparing is quadratic.
+    One that shares less than s of itself `is_loner`: it is linked to none outside its `component`. A template or a much
+    quoted passage fills buckets with unlinked texts, each of which may have near copies. This exact test settles them
+    at linear cost, where comparing is quadratic.
     """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             sets = [minhash.shingles(text).view(np.int64) for text in utf8(batch["text"])]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(sets)})
-
-    sets = crowd.select("doc_id", "text").mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
-    uses = sets.withColumn("size", F.size("shingles")).select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    users = uses.groupBy("shingle").agg(
-        F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("users")
-    )
-    own = users.where("users = 1").groupBy("doc_id", "size").count()
-    aloof = own.where(f"{100 + minhash.percent} * (size - count) < {2 * minhash.percent}L * size")
-    return aloof.selectExpr("doc_id", f"100 * (size - count) < {minhash.percent}L * size AS is_loner")
+            yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
+
+    schema = "doc_id bigint, component bigint, shingles array<bigint>"
+    sets = checkpoint(crowd.select("doc_id", "component", "text").mapInArrow(shingle, schema))
+    uses = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    common = uses.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_common")).where("is_common")
+    marked = lookup(uses, common, ["shingle"], "left")
+    counts = marked.groupBy("doc_id").agg(F.count("*").alias("size"), F.count("is_common").alias("common"))
+    aloof = counts.where(f"{100 + minhash.percent} * common < {2 * minhash.percent} * size")
+    return aloof.selectExpr("doc_id", f"100 * common < {minhash.percent} * size AS is_loner")
 
 
 def _links(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from placewise.llm import near_dedup
 from placewise.llm.minhash import MinHash
 from placewise.llm.near_dedup import near_duplicates
+from placewise.plans.arrays import small_table
 from tests.llm.building import documents, prose, words
 
 
@@ -89,6 +90,32 @@ def test_unlinked_documents_of_one_template_meet_only_their_pivots(spark, monkey
     assert seats[0] < 5 * len(rows) and seats[1] == 0, seats
 
 
+def test_documents_of_one_template_that_each_have_a_near_copy_meet_only_their_pivots(spark, monkeypatch):
+    seats, links = [], near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda tiles, *rest: seats.append(tiles.count()) or links(tiles, *rest))
+    template = prose(250, -9_999)
+    rows = [(n, f"{template} {prose(55, n // 2)} {n}") for n in range(2_000)]
+
+    found = near_duplicates(documents(spark, rows)).select("doc_id", "component_id")
+
+    assert dict(found.collect()) == {n: n - n % 2 for n, _ in rows}
+    assert seats[0] < 6 * len(rows) and seats[1] == 0, seats
+
+
+def test_two_aloof_documents_of_different_components_are_never_linked(spark):
+    draw, template, minhash = random.Random(0), prose(250, -9_999), MinHash()
+    rows = [(n, n // 3, f"{template} {prose(draw.randint(20, 120), n // 3)}") for n in range(150)]
+    sets = {doc_id: set(minhash.shingles(text.encode()).tolist()) for doc_id, _, text in rows}
+    crowd = small_table(spark, rows, "doc_id bigint, component bigint, text string")
+
+    is_loner = dict(near_dedup._aloof(crowd, minhash).collect())
+
+    apart = [(a, b) for a, b in combinations(sets, 2) if a // 3 != b // 3]
+    links = [(a, b) for a, b in apart if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert links and set(is_loner.values()) == {True, False}
+    assert not any(is_loner.get(a) or is_loner.get(b) or {a, b} <= is_loner.keys() for a, b in links)
+
+
 def test_near_copies_of_a_long_document_are_spread_over_tiles_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "WEIGHT_BYTES", 100)
     sizes, links = [], near_dedup._links
