@@ -41,13 +41,7 @@ def fit_toxicity(
     Without toxic examples every text scores 0.
     """
     deobfuscator = Deobfuscator.fit(docs)
-    texts = identified_texts(docs)
-    labelled = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-    chosen = sample_per_class(labelled.join(texts, "doc_id", "left_semi"), "toxic", rows_per_class)
-    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(F.hash("doc_id"), "doc_id"))
-    sample = lookup(texts, chosen, ["doc_id"]).where(F.octet_length("text") <= chars_per_class)
-    sample = sample.distinct().withColumn("so_far", so_far).where(F.col("so_far") <= chars_per_class)
-
+    sample = _training_sample(identified_texts(docs), labels, rows_per_class, chars_per_class)
     restored = restore_texts(sample, deobfuscator).select("doc_id", "toxic", "class_rows", "restored")
     rows = sorted(restored.collect())
     toxic, clean = ([row.restored for row in rows if row.toxic == label] for label in (True, False))
@@ -90,6 +84,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
+def _training_sample(texts: DataFrame, labels: DataFrame, rows_per_class: int, chars_per_class: int) -> DataFrame:
+    """Whole `texts` with `toxic` and `class_rows`. They are admitted by their lengths, before any of them is moved."""
+    labelled = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
+    chosen = sample_per_class(labelled.join(texts, "doc_id", "left_semi"), "toxic", rows_per_class)
+    texts = texts.where(F.octet_length("text") <= chars_per_class)
+    lengths = lookup(texts, chosen, ["doc_id"]).withColumns({"chars": F.length("text"), "digest": F.xxhash64("text")})
+    so_far = F.sum("chars").over(Window.partitionBy("toxic").orderBy(F.hash("doc_id"), "doc_id"))
+    admitted = lengths.drop("text").distinct().withColumn("so_far", so_far).where(F.col("so_far") <= chars_per_class)
+    return lookup(texts, admitted.select(*chosen.columns).distinct(), ["doc_id"]).distinct()
+
+
 def _unlike_each_other(texts: list[str]) -> Iterator[str]:
     """The texts without near copies, whose every word would otherwise look like a cue."""
     minhash, seen = MinHash(bands=12, rows=4), set()

@@ -5,7 +5,7 @@ import pytest
 
 from placewise.llm.cues import CueClassifier
 from placewise.llm.deobfuscation import SYMBOLS, _readings
-from placewise.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from placewise.llm.toxicity import _training_sample, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.building import documents, keeps_clashing_columns, table
 
 # The texts of these tests, and their disguised insults, are made up.
@@ -125,3 +125,14 @@ def test_decoding_finds_the_cheapest_of_all_paths_through_the_lattice(model, wri
 def test_scoring_replaces_a_column_of_that_name_and_filtering_keeps_it(spark, model):
     docs = documents(spark, [(1, sentence(1))]).selectExpr("*", "'old' AS score")
     assert score_toxicity(docs, model).first().score < 0.5 and drop_toxic(docs, model).first().score == "old"
+
+
+def test_the_training_sample_holds_whole_texts_once_and_within_its_characters(spark):
+    rows = [*((n, f"{n:0100}") for n in range(80)), (80, "long " * 1_000)]
+    texts = documents(spark, rows * 2).select("doc_id", "text")
+    labels = table(spark, [(n, n % 2) for n, _ in rows], LABELS)
+
+    sample = _training_sample(texts, labels, rows_per_class=100, chars_per_class=1_050).collect()
+
+    assert sorted((row.toxic, row.class_rows) for row in sample) == [(False, 41)] * 10 + [(True, 40)] * 10
+    assert len({(row.doc_id, row.text) for row in sample} & set(rows)) == 20
