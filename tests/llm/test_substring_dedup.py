@@ -165,6 +165,12 @@ def test_a_shared_line_fetches_no_text_and_a_shared_passage_travels_in_bundles(s
     assert plan.toString().count("Exchange") == 1
 
 
+def test_the_sample_documents_keep_the_words_that_a_pass_over_all_windows_keeps(spark, sample_data):
+    rows = spark.read.parquet(f"{sample_data}/documents.parquet").selectExpr("doc_id", "coalesce(text, '')").collect()
+    cleaned = documents_without_repeats(spark, sample_data).collect()
+    assert {row.doc_id: " ".join((row.text or "").split()) for row in cleaned} == brute_force(rows)
+
+
 def test_passages_too_short_for_the_chunks_are_refused(spark):
     with pytest.raises(ValueError, match="sure to hold"):
         remove_repeated_passages(documents(spark, []), min_words=20)
