@@ -78,11 +78,14 @@ def test_of_many_separated_clusters_only_the_nearest_few_are_measured(spark, mon
 def test_bounds_on_mean_silhouettes_are_narrow_and_hold_the_mean_over_all_pairs(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(separation, name, value)
+    tiled, in_tiles = [], separation._in_tiles
+    monkeypatch.setattr(separation, "_in_tiles", lambda *fit: tiled.append(fit) or in_tiles(*fit))
     vectors = np.vstack([np.random.default_rng(0).lognormal(size=(1500, 4)), np.ones((500, 4)), np.full((1, 4), 90)])
     fits = {(0, "many"): vectors[[0, 1, 2, 3, 3, -1]], (0, "two"): vectors[:2], (0, "one"): vectors[[0, 0]]}
 
     found = separation.silhouette_bounds(Cloud.of(points_of(spark, vectors), 4), fits, tolerance=0.004)
 
+    assert bool(tiled) == ("TREE_BYTES" in limits)
     assert found.pop((0, "one")).tolist() == [-1, -1]
     for key, (low, high) in found.items():
         exact = brute_force.silhouettes(vectors, brute_force.distances(vectors, fits[key]).argmin(axis=1)).mean()
