@@ -126,6 +126,25 @@ class BallTrees:
         """The children of inner `nodes`."""
         return (self.branching.children[nodes, None] + [0, 1]).ravel()
 
+    def huddles(self, vectors: np.ndarray, weights: np.ndarray, share: float) -> tuple[np.ndarray, ...]:
+        """Sites gathered into balls so small that one member can stand for all: that member, their weight, the radius.
+
+        A ball lies in one cluster, and is no wider than `share` of its members' distance from the mean of any other.
+        """
+        roots = np.flatnonzero(self.sizes[: len(self.branching.centres)])
+        means = self.branching.pivots[roots] + self.moments[roots][:, self.places[0, 1 : vectors.shape[1] + 1]]
+        clusters = centre_distances(vectors, self.branching.centres).argmin(axis=0)
+        to_others = np.where(roots[:, None] == clusters, np.inf, centre_distances(vectors, means)).min(axis=0)
+        # Sides are rounded down to powers of two, so that neighbours agree on their grid.
+        _, levels = np.frexp(np.clip(share * np.sqrt(to_others / vectors.shape[1]), 1e-100, 1e100))
+        cells = np.vstack([np.floor(np.ldexp(vectors.T, 1 - levels)), levels, clusters])
+
+        order = np.lexsort(cells)
+        is_first = np.append(True, np.diff(cells[:, order]).any(axis=0))
+        firsts, ordered = np.flatnonzero(is_first), vectors[order]
+        offsets = np.linalg.norm(ordered - ordered[firsts][np.cumsum(is_first) - 1], axis=1)
+        return ordered[firsts], np.add.reduceat(weights[order], firsts), np.maximum.reduceat(offsets, firsts)
+
     def distance_sums(self, nodes: np.ndarray, probes: np.ndarray) -> np.ndarray:
         """For each node, lower bounds and then upper bounds on the summed distance of its points from each probe."""
         step = max(PRODUCTS_AT_ONCE // (len(probes) * len(self.places)), 1)

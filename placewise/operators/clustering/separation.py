@@ -5,6 +5,9 @@ silhouette, from both sides. Neighbouring points start at the roots together and
 bounds apart. If the bounds on the mean are too far apart even at the leaves, the trees are built again, four times as
 fine. How fine they must be depends on the shape of the data, not on the number of points.
 
+A step moves a mean distance by no more than its own length. So points that huddle together are scored through one of
+them, whose bounds are widened by the huddle's radius, and a crowd costs as much as a single point.
+
 The driver holds, and sends to tasks, at most `TREE_BYTES` of trees at a time, and the smaller sample that shaped them.
 A ball's moments grow with the fourth power of the number of features, so with many features the trees start coarser.
 A fit that the finest trees of that size leave open is scored exactly, in tiles. So is a cohort too small for trees to
@@ -30,6 +33,9 @@ FIRST_SPLITS = 192
 SAMPLE_PER_SPLIT = 32
 NEIGHBOURS_AT_ONCE = 512
 
+# A huddle's radius widens two mean distances both ways, so it takes up about four times this share of the allowed gap.
+HUDDLE_SHARE = 1 / 16
+
 
 def mean_silhouettes(
     cloud: Cloud, fits: Mapping[tuple, np.ndarray], seed: int = SEED, tolerance: float = TOLERANCE
@@ -124,20 +130,27 @@ def _per_node(rows: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[pa.Record
 
 def _bound_totals(trees: BallTrees, vectors: np.ndarray, weights: np.ndarray, gap: float) -> np.ndarray:
     """The sum of the lower bounds on the points' silhouettes, and of the upper."""
-    groups = trees.branching.neighbourhoods(vectors, NEIGHBOURS_AT_ONCE)
-    return sum(_bounds(trees, own, vectors[rows], weights[rows], gap) @ weights[rows] for own, rows in groups)
+    probes, weights, radii = trees.huddles(vectors, weights, HUDDLE_SHARE * gap)
+    return sum(
+        _bounds(trees, own, probes[rows], weights[rows], radii[rows], gap) @ weights[rows]
+        for own, rows in trees.branching.neighbourhoods(probes, NEIGHBOURS_AT_ONCE)
+    )
 
 
-def _bounds(trees: BallTrees, own: int, probes: np.ndarray, weights: np.ndarray, gap: float) -> np.ndarray:
-    """Lower and upper silhouettes of sites of cluster `own`, a mean `gap` apart if the trees are fine enough."""
+def _bounds(
+    trees: BallTrees, own: int, probes: np.ndarray, weights: np.ndarray, radii: np.ndarray, gap: float
+) -> np.ndarray:
+    """Lower and upper silhouettes of huddles of cluster `own`, a mean `gap` apart if the trees are fine enough."""
     nodes = occupied = np.flatnonzero(trees.sizes[: len(trees.branching.centres)])
     if len(occupied) < 2 or trees.sizes[own] < 2:
         return np.full((2, len(probes)), -1.0 if len(occupied) < 2 else 0.0)
     is_own, sums = occupied == own, trees.distance_sums(nodes, probes)
     others = trees.sizes[occupied] - is_own
+    widening = np.multiply.outer(trees.sizes[occupied] / others, [-radii, radii])
     while True:
         clusters = occupied.searchsorted(trees.branching.clusters[nodes])
         means = np.array([sums[clusters == cluster].sum(axis=0) / count for cluster, count in enumerate(others)])
+        means = np.maximum(means + widening, 0)
         a, b = means[is_own][0], means[~is_own].min(axis=0)
         bounds = _silhouettes(a[::-1], b)
         if (bounds[1] - bounds[0]) @ weights <= gap * weights.sum():

@@ -7,6 +7,8 @@ A point's mean distance to a cluster is at least its distance to the cluster's m
 mean squared distance, which the cluster's variance gives. So one comparison per cluster leaves a few *rivals*
 that can give b, and only their points and the own cluster's are measured. Those distances are never rows: the
 work is cut into tiles of bounded size, and a tile returns only a sum per point and cluster.
+
+Among many clusters, the ball around each is first put to the same test, and its points meet only the means that pass.
 The mean silhouettes that choose k need no such tiles; see `separation`.
 """
 
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from placewise.functions.vectors import point_identity, uniform_draw
+from placewise.functions.vectors import bounding_box, point_identity, squared_distance, uniform_draw
 from placewise.plans.arrays import squared_distances, to_matrix
 from placewise.plans.checkpoints import Measured, checkpoint, measure
 from placewise.plans.joins import lookup
@@ -31,9 +33,16 @@ PROBES_PER_CLUSTER = 8_000
 TILE_PROBES = 8_192
 TILE_SITES = 16_384
 TILE_SUMS = 1_000_000
+# Any pair of a probe and a centroid may be returned, so these tiles are squares of `TILE_SUMS` pairs.
+TILE_CENTROIDS = 1_000
 
 # Measuring so many pairs takes less time than the jobs that would find the rivals.
 UNPRUNED_PAIRS = 500_000_000
+# Comparing a probe with so many centroids takes less time than shuffling it to a shortlist of them.
+FEW_CLUSTERS = 500
+
+# The probes and the targets of one tile.
+Shape = tuple[int, int]
 
 _SUMS = "site bigint, cluster int, other int, total double, members double"
 _RIVALS = "site bigint, vector array<double>, cluster int, lot int, floor double, ceiling double"
@@ -119,43 +128,74 @@ def _distance_sums(sites: Measured, probes: DataFrame, expected_probes: int) ->
     probes = probes.select("site", "vector", "cluster")
     targets = sites.frame.select(*probes.columns, "weight")
     if expected_probes * sites.rows <= UNPRUNED_PAIRS:
-        return _each_with_all(probes, expected_probes, targets, sites.rows, sites.figures.clusters, _sum_tile, _SUMS)
+        shape = _tile_probes(min(sites.figures.clusters, TILE_SITES)), TILE_SITES
+        return _each_with_all(probes, expected_probes, targets, sites.rows, shape, _sum_tile, _SUMS)
 
     searches = checkpoint(_searches(sites, probes, expected_probes))
-    targets = targets.withColumn("lot", F.col("cluster"))
-    counts = [side.groupBy("lot").agg(F.count("*").alias(name)) for side, name in ((searches, "m"), (targets, "n"))]
-    grid = f"ceil(m / {TILE_PROBES}) AS rows", f"ceil(n / {TILE_SITES}) AS columns"
-    grids = measure(counts[0].join(counts[1], "lot").selectExpr("*", *grid), pairs=F.expr("sum(double(m) * n)"))
-    tasks = task_count(probes.sparkSession, grids.figures.pairs or 0, TILE_PROBES * TILE_SITES / 2)
-    searches, targets = (lookup(side, grids, ["lot"]).drop("m", "n") for side in (searches, targets))
-    return _in_tiles(searches, targets, tasks, _sum_tile, _SUMS)
+    return _lot_by_lot(searches, _in_own_lot(targets), (TILE_PROBES, TILE_SITES), _sum_tile, _SUMS)
 
 
 def _searches(sites: Measured, probes: DataFrame, expected_probes: int) -> DataFrame:
     """Each probe once for its own cluster and once for each rival, which `lot` names."""
-    dimensions, clusters = len(sites.frame.first().vector), sites.figures.clusters
+    dimensions = len(sites.frame.first().vector)
     means = ", ".join(f"sum(weight * vector[{axis}]) / sum(weight)" for axis in range(dimensions))
     squares = " + ".join(f"pow(vector[{axis}], 2)" for axis in range(dimensions))
     moments = F.expr(f"array({means}) AS vector"), F.expr(f"sum(weight * ({squares})) / sum(weight) AS mean_square")
-    centroids = sites.frame.groupBy("cluster").agg(F.min("site").alias("site"), *moments)
-    rivals = _each_with_all(probes, expected_probes, centroids, clusters, clusters, _find_rivals, _RIVALS)
-    if clusters > TILE_SITES:
-        rivals = rivals.withColumn("ceiling", F.min("ceiling").over(Window.partitionBy("site")))
-    return rivals.where("lot = cluster OR floor <= ceiling").drop("floor", "ceiling")
+    centroids = measure(sites.frame.groupBy("cluster").agg(F.min("site").alias("site"), *moments))
+    clusters, points = centroids.rows, probes.withColumn("radius", F.lit(0.0))
+    shape = _tile_probes(min(clusters, TILE_CENTROIDS)), TILE_CENTROIDS
+
+    def closest(rivals: DataFrame) -> DataFrame:
+        if clusters > TILE_CENTROIDS:
+            rivals = rivals.withColumn("ceiling", F.min("ceiling").over(Window.partitionBy("site")))
+        return rivals.where("lot = cluster OR floor <= ceiling").drop("floor", "ceiling")
+
+    if clusters <= FEW_CLUSTERS:
+        return closest(_each_with_all(points, expected_probes, centroids.frame, clusters, shape, _find_rivals, _RIVALS))
+    balls = _balls_around_clusters(probes, dimensions)
+    near = closest(_each_with_all(balls, clusters, centroids.frame, clusters, shape, _find_rivals, _RIVALS))
+    shortlists = checkpoint(lookup(near.selectExpr("cluster AS lot", "lot AS cluster"), centroids, ["cluster"]))
+    return closest(_lot_by_lot(_in_own_lot(points), shortlists, shape, _find_rivals, _RIVALS))
+
+
+def _balls_around_clusters(probes: DataFrame, dimensions: int) -> DataFrame:
+    """One probe for each cluster, whose `radius` takes in all the others."""
+    boxes = probes.groupBy("cluster").agg(F.min("site").alias("site"), *bounding_box("vector", dimensions))
+    middle = F.zip_with("low", "high", lambda low, high: (low + high) / 2)
+    radius = F.sqrt(squared_distance("low", "high", dimensions)) / 2
+    return boxes.select("site", middle.alias("vector"), "cluster", radius.alias("radius"))
+
+
+def _in_own_lot(sites: DataFrame) -> DataFrame:
+    return sites.withColumn("lot", F.col("cluster"))
+
+
+def _tile_probes(clusters: int) -> int:
+    """How many probes fit into a tile that may return a row for each of them and each of so many clusters."""
+    return min(TILE_PROBES, TILE_SUMS // max(clusters, 1))
 
 
 def _each_with_all(
-    probes: DataFrame, n_probes: int, targets: DataFrame, n_targets: int, clusters: int, compare: Callable, schema: str
+    probes: DataFrame, n_probes: int, targets: DataFrame, n_targets: int, shape: Shape, compare: Callable, schema: str
 ) -> DataFrame:
-    """`_in_tiles` with all rows in one lot, where `compare` returns at most a row per probe and cluster."""
-    spark, columns = probes.sparkSession, max(math.ceil(n_targets / TILE_SITES), 1)
-    probes_per_tile = min(TILE_PROBES, TILE_SUMS / max(min(clusters, TILE_SITES), 1))
-    rows = max(math.ceil(n_probes / probes_per_tile), math.ceil(cores(spark) / columns))
+    """`_in_tiles` with all rows in one lot."""
+    spark, columns = probes.sparkSession, max(math.ceil(n_targets / shape[1]), 1)
+    rows = max(math.ceil(n_probes / shape[0]), math.ceil(cores(spark) / columns))
     grid = {"lot": F.lit(0), "rows": F.lit(rows), "columns": F.lit(columns)}
     tasks = task_count(spark, 2 * rows * columns, 1)
     return _in_tiles(probes.withColumns(grid), targets.withColumns(grid), tasks, compare, schema)
 
 
+def _lot_by_lot(probes: DataFrame, targets: DataFrame, shape: Shape, compare: Callable, schema: str) -> DataFrame:
+    """`_in_tiles` with as many tiles for each `lot` as its own probes and targets fill."""
+    counts = [side.groupBy("lot").agg(F.count("*").alias(name)) for side, name in ((probes, "m"), (targets, "n"))]
+    grid = f"ceil(m / {shape[0]}) AS rows", f"ceil(n / {shape[1]}) AS columns"
+    grids = measure(counts[0].join(counts[1], "lot").selectExpr("*", *grid), pairs=F.expr("sum(double(m) * n)"))
+    tasks = task_count(probes.sparkSession, grids.figures.pairs or 0, TILE_PROBES * TILE_SITES / 2)
+    probes, targets = (lookup(side, grids, ["lot"]).drop("m", "n") for side in (probes, targets))
+    return _in_tiles(probes, targets, tasks, compare, schema)
+
+
 def _in_tiles(probes: DataFrame, targets: DataFrame, tasks: int, compare: Callable, schema: str) -> DataFrame:
     """Hash each lot's probes into its `rows` and its targets into its `columns`, and `compare` them in every tile."""
 
@@ -171,18 +211,21 @@ def _in_tiles(probes: DataFrame, targets: DataFrame, tasks: int, compare: Callab
 
 
 def _find_rivals(probes: pa.Table, centroids: pa.Table) -> pa.Table:
-    """Probes beside each cluster whose `floor` is not above the least `ceiling` of another; both are squares."""
+    """Probes beside each cluster whose `floor` is not above the least `ceiling` of another.
+
+    The two bound the mean distance to the cluster from anywhere within the probe's `radius`.
+    """
     if not probes.num_rows or not centroids.num_rows:
         return pa.table({})
     means, numbers = to_matrix(centroids["vector"]), centroids["cluster"].to_numpy()
     # The margins are wider than any rounding error, and can only add a rival.
     variances = centroids["mean_square"].to_numpy() * (1 + 1e-9) - np.square(means).sum(axis=1)
-    own, found = probes["cluster"].to_numpy(), []
-    for rows, floors in squared_distances(to_matrix(probes["vector"]), means):
-        is_own = own[rows, None] == numbers
-        ceilings = np.where(is_own, np.inf, floors + variances).min(axis=1) * (1 + 1e-6)
-        i, j = np.nonzero(is_own | (floors <= ceilings[:, None]))
-        found.append((rows.start + i, numbers[j], floors[i, j], ceilings[i]))
+    own, radii, found = probes["cluster"].to_numpy(), probes["radius"].to_numpy(), []
+    for rows, squares in squared_distances(to_matrix(probes["vector"]), means):
+        is_own, radius = own[rows, None] == numbers, radii[rows]
+        ceilings = (np.sqrt(np.where(is_own, np.inf, squares + variances).min(axis=1)) + radius) * (1 + 1e-6)
+        i, j = np.nonzero(is_own | (squares <= np.square(ceilings + radius)[:, None]))
+        found.append((rows.start + i, numbers[j], np.sqrt(squares[i, j]) - radius[i], ceilings[i]))
     taken, *figures = map(np.concatenate, zip(*found))
     kept = probes.select(["site", "vector", "cluster"]).take(taken)
     return pa.table([*kept.columns, *figures], [*kept.column_names, "lot", "floor", "ceiling"])

@@ -29,6 +29,7 @@ def test_silhouettes_use_unsquared_distances(spark):
 
 @pytest.mark.parametrize("unpruned_pairs, tile_sites", [(10**9, 40), (0, 4)])
 def test_many_small_tiles_equal_brute_force_with_copies_and_singletons(spark, monkeypatch, unpruned_pairs, tile_sites):
+    monkeypatch.setattr(silhouette, "TILE_CENTROIDS", tile_sites)
     monkeypatch.setattr(silhouette, "UNPRUNED_PAIRS", unpruned_pairs)
     monkeypatch.setattr(silhouette, "TILE_PROBES", 30)
     monkeypatch.setattr(silhouette, "TILE_SITES", tile_sites)
@@ -39,6 +40,23 @@ def test_many_small_tiles_equal_brute_force_with_copies_and_singletons(spark, mo
     assert column(profile, "silhouette") == approx(brute_force.silhouettes(vectors, labels), abs=1e-9)
 
 
+def test_shortlists_of_rivals_lose_none_among_tight_wide_nested_and_lone_clusters(spark, monkeypatch):
+    for name, value in {"UNPRUNED_PAIRS": 0, "FEW_CLUSTERS": 0, "TILE_PROBES": 100, "TILE_CENTROIDS": 50}.items():
+        monkeypatch.setattr(silhouette, name, value)
+    met, lot_by_lot = [], silhouette._lot_by_lot
+    monkeypatch.setattr(silhouette, "_lot_by_lot", lambda *own: met.append(own[1]) or lot_by_lot(*own))
+    draw = np.random.default_rng(0)
+    sizes, spreads = [400, 30, 1, 1, *[8] * 116], [25, 0, 0, 0, *draw.choice([1e-9, 0.3, 1.5], 116)]
+    centres, labels = draw.uniform(0, 100, (120, 2))[[0, 0, 2, 2, *range(4, 120)]], np.repeat(range(120), sizes)
+    vectors = centres[labels] + draw.normal(size=(len(labels), 2)) * np.array(spreads)[labels, None]
+    vectors[-1] = -500
+
+    profile = silhouette.silhouette_profile(points_of(spark, vectors, labels.tolist()))
+
+    assert column(profile, "silhouette") == approx(brute_force.silhouettes(vectors, labels), abs=1e-9)
+    assert len(met) == 2 and met[0].count() < 120**2 / 10
+
+
 def test_one_cluster_has_no_silhouette(spark):
     points = points_of(spark, [0, 1, 4], clusters=[2, 2, 2])
     assert silhouette.silhouette_profile(points).isEmpty()
@@ -134,6 +152,27 @@ def test_every_ball_bounds_the_summed_distance_to_its_points(shape):
         assert (bounds[:, 0] <= exact + rounding).all() and (exact <= bounds[:, 1] + rounding).all()
 
 
+@pytest.mark.parametrize("dimensions", [1, 2, 6])
+@pytest.mark.parametrize("huddle_share", [separation.HUDDLE_SHARE, 20], ids=["usual", "far too wide"])
+def test_huddles_are_few_and_their_bounds_hold_the_mean_over_all_pairs(monkeypatch, dimensions, huddle_share):
+    monkeypatch.setattr(separation, "HUDDLE_SHARE", huddle_share)
+    for draw in map(np.random.default_rng, range(5)):
+        spots = draw.normal(size=(12, dimensions))
+        spots[-1] = spots[:2].mean(axis=0)
+        crowds = spots.repeat(80, axis=0) + draw.normal(0, 1e-7, (960, dimensions))
+        vectors, centres = np.vstack([crowds, draw.normal(size=(240, dimensions))]), spots[: draw.integers(2, 5)]
+        weights, labels = np.ones(len(vectors)), brute_force.distances(vectors, centres).argmin(axis=1)
+        branching = Branching.over(vectors, weights, centres, 400)
+        trees = BallTrees.of(branching, *map(np.array, zip(*branching.measure(vectors, weights))))
+
+        _, sizes, _ = trees.huddles(vectors, weights, huddle_share * 0.016)
+        low, high = separation._bound_totals(trees, vectors, weights, gap=0.016) / len(vectors)
+
+        assert sizes.sum() == len(vectors) and len(sizes) < 280
+        assert low - 1e-9 <= brute_force.silhouettes(vectors, labels).mean() <= high + 1e-9
+        assert high - low <= 0.016 or huddle_share > 1
+
+
 def test_a_third_of_many_places_being_nearly_equal_biases_no_score(spark):
     draw = np.random.default_rng(0)
     crowd = 10 + draw.uniform(0, 1e-9, (10_000, 6))
