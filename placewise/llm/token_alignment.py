@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placewise.llm.corpus import text_batches, texts_of
 from placewise.llm.tokenizer_pairs import TokenizerPair
@@ -41,6 +42,58 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     return texts_of(docs).mapInArrow(align, ", ".join(["doc_id bigint", *(f"{name} array<int>" for name in names)]))
 
 
+def group_spans(aligned: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """A row for each group: `doc_id`, its number `group` from 0, `start`, `end`, `spelling`, `a_ids` and `b_ids`.
+
+    Offsets count the bytes of the space and the text. The spelling is binary, since both sides may cut one character
+    at the same byte. A row without tokens has no group, a repeated row repeats its groups, and no other column is read.
+    """
+    token_bytes, spellings = tokenizers.token_bytes, tokenizers.spellings[0]
+    schema = StructType.fromDDL(
+        "doc_id bigint, group bigint, start bigint, end bigint, spelling binary, a_ids array<int>, b_ids array<int>"
+    )
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [
+                pa.ListArray.from_arrays(bounds_of(batch[f"{side}_sizes"].flatten()), batch[f"{side}_ids"].flatten())
+                for side in "ab"
+            ]
+            (tokens, ends), cuts = _tokens_and_ends(ids[0], token_bytes[0]), _row_bounds(ids[0])
+            bounds, offsets = _row_bounds(batch["a_sizes"]), ends[cuts]
+            rows = owners(bounds)
+            firsts, spelled = bounds[rows], joined(spellings.take(tokens), cuts).cast(pa.binary())
+            places = np.arange(len(rows)) - firsts, offsets[:-1] - offsets[firsts], offsets[1:] - offsets[firsts]
+            yield pa.record_batch([batch["doc_id"].take(rows), *places, spelled, *ids], names=schema.names)
+
+    return aligned.select("doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(unfold, schema)
+
+
+def carried_over(values: Column, tokenizers: TokenizerPair, additive: bool = False) -> Column:
+    """For an aligned row with one of `values` for each token of A, a number for each token of B.
+
+    That is the mean over the token's bytes, which suits masks and weights. An `additive` value, such as a loss or a log
+    probability, is instead shared out among its bytes, so that every group keeps its total. A null or NaN makes the
+    tokens that it overlaps null. The whole result is null if `values` is, or has not as many entries as A has tokens.
+    """
+    token_bytes = tokenizers.token_bytes
+
+    @F.arrow_udf("array<double>")
+    def carry(a_ids: pa.Array, b_ids: pa.Array, of_a: pa.Array) -> pa.Array:
+        (_, a_ends), (_, b_ends) = map(_tokens_and_ends, (a_ids, b_ids), token_bytes)
+        link_ends = np.union1d(a_ends, b_ends)
+        in_a, in_b = (ends[1:].searchsorted(link_ends[1:]) for ends in (a_ends, b_ends))
+        per_byte = of_a.flatten().to_numpy(zero_copy_only=False) / (np.diff(a_ends) if additive else 1)
+        totals = np.bincount(in_b, per_byte[in_a] * np.diff(link_ends), len(b_ends) - 1)
+        of_b = pa.array(totals / (1 if additive else np.diff(b_ends)), from_pandas=True)
+        return pa.ListArray.from_arrays(_row_bounds(b_ids), of_b)
+
+    fits = F.array_size(values) == F.array_size("a_ids")
+    # Spark calls a Python function on all rows, also on those whose result a condition discards.
+    padded = F.when(fits, values.cast("array<double>")).otherwise(F.array_repeat(F.lit(0.0), F.array_size("a_ids")))
+    return F.when(fits, carry("a_ids", "b_ids", padded))
+
+
 def link_counts(aligned: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """Each `a_id` and `b_id` that are linked somewhere, in how many `documents`, and whether that `is_best` for `a_id`.
 

@@ -10,11 +10,21 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
+from pytest import approx
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from placewise.llm import queries, token_alignment, tokenizer_pairs
-from placewise.llm.token_alignment import align_tokens, groups_digest, link_counts, link_support, shared_cuts
+from placewise.llm.token_alignment import (
+    align_tokens,
+    carried_over,
+    group_spans,
+    groups_digest,
+    link_counts,
+    link_support,
+    shared_cuts,
+)
 from placewise.llm.tokenizer_pairs import TokenizerPair
 from placewise.llm.tokens import tokenizer_file
 from tests.comparing import rows_of
@@ -129,6 +139,40 @@ def test_support_from_another_corpus_replaces_its_own_columns_and_keeps_others(s
     assert rows_of(supported, "n_links", "n_best", "count_sum", "key", "row") == [(2, 1, 2, 7, 8)]
 
 
+def test_group_spans_cut_each_text_at_the_common_ends(spark, tokenizers, plain_tokens):
+    rows, expected = [*enumerate([*ODD_TEXTS, prose(300, 1)]), (9, ODD_TEXTS[9]), (None, "no id")], Counter()
+    for doc_id, text in rows:
+        sides = plain_tokens(text)
+        cuts = sorted({0} | set.intersection(*({end for *_, end in side} for side in sides)))
+        for group, (start, end) in enumerate(pairwise(cuts)):
+            ids = (tuple(token for token, at, _ in side if start <= at < end) for side in sides)
+            expected[doc_id, group, start, end, f" {text}".encode()[start:end], *ids] += 1
+
+    found = group_spans(align_tokens(documents(spark, rows).coalesce(2), tokenizers), tokenizers).collect()
+
+    assert Counter((*row[:4], bytes(row.spelling), tuple(row.a_ids), tuple(row.b_ids)) for row in found) == expected
+    assert group_spans(align_tokens(documents(spark, rows[:2]), tokenizers), tokenizers).isEmpty()
+
+
+def test_values_are_carried_over_as_if_byte_by_byte(spark, tokenizers, plain_tokens):
+    texts = [*ODD_TEXTS, prose(5_000, 1)]
+    aligned = align_tokens(documents(spark, enumerate(texts)).coalesce(2), tokenizers)
+    carried = (carried_over(F.col("a_ids"), tokenizers, additive) for additive in (False, True))
+    for doc_id, means, shares in aligned.select("doc_id", *carried).collect():
+        a, b = plain_tokens(texts[doc_id])
+        at_byte = np.array([(token, token / (end - start)) for token, start, end in a for _ in range(start, end)])
+        assert means == approx([at_byte[start:end, 0].mean() for _, start, end in b])
+        assert shares == approx([at_byte[start:end, 1].sum() for _, start, end in b])
+
+
+def test_a_missing_value_blanks_its_own_tokens_and_a_wrong_count_the_whole_row(spark, tokenizers):
+    # A has one token for each space and the two digits after it; B has three.
+    aligned = align_tokens(documents(spark, [(n, "12 12") for n in range(4)]).coalesce(1), tokenizers)
+    values = F.expr("array(array(NULL, 1D), array(1D), NULL, array(3D, double('nan')))[int(doc_id)]")
+    found = [carried for (carried,) in aligned.select(carried_over(values, tokenizers)).collect()]
+    assert found == [[None] * 3 + [1] * 3, None, None, [3] * 3 + [None] * 3]
+
+
 def test_tables_without_any_token(spark, tokenizers):
     assert summaries(documents(spark, []), tokenizers).isEmpty()
     assert rows_of(summaries(documents(spark, [(1, None)]), tokenizers)) == [(1, 0, 0, 0, 0, 0, 0, "")]
