@@ -4,7 +4,8 @@ Every feature has a weight and a short vector of factors, and two features inter
 The sum over all pairs needs no pair: for each factor it is half of the squared sum less the sum of the squares.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import combinations
 
 import numpy as np
 
@@ -83,6 +84,18 @@ class FactorizationMachine:
         """The probability of label 1 for each row."""
         return _logistic(self.margins(rows))
 
+    def margin_parts(self, rows: SparseRows, field_of: np.ndarray, fields: int) -> np.ndarray:
+        """Each row's log odds, less the bias, split by where they come from. `field_of` gives each feature's field.
+
+        There is a column for each field's weights and the pairs within it, and then one for each two fields' pairs.
+        """
+        alone, sums = [], []
+        for field in range(fields):
+            margins, _, own = self._forward(replace(rows, values=rows.values * (field_of[rows.features] == field)))
+            alone.append(margins - self.bias)
+            sums.append(own)
+        return np.column_stack([*alone, *((first * second).sum(axis=1) for first, second in combinations(sums, 2))])
+
     def gradient(self, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
         """The gradient of the summed loss: for each feature in `rows`, ascending, by its weight and by its factors."""
         margins, parts, sums = self._forward(rows)

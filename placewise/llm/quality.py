@@ -6,20 +6,24 @@ and a bad sign beside those of prose, and repeated words mean little in a long t
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from placewise.llm.corpus import text_batches, text_slices
 from placewise.llm.factorization import FactorizationMachine, SparseRows
-from placewise.llm.quality_features import describe, feature_count
+from placewise.llm.quality_features import FIELDS, describe, feature_count, feature_fields
 from placewise.llm.words import bounds_of
+from placewise.plans.arrays import small_table
 from placewise.plans.checkpoints import checkpoint, measure
 from placewise.plans.joins import lookup
 
+_MODEL = "bias double, weights array<double>, factors array<double>, metadata array<string>"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -28,6 +32,20 @@ class QualityModel:
     machine: FactorizationMachine
     metadata: tuple[str, ...] = ()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet folder, so that later batches can be held to the same standard."""
+        row = self.machine.bias, self.machine.weights, self.machine.factors.ravel(), self.metadata
+        small_table(spark, [row], _MODEL).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that `save` wrote. It gives the very same scores."""
+        bias, weights, factors, metadata = (column[0] for column in spark.read.parquet(path).toArrow().columns)
+        if len(weights) != feature_count(len(metadata)):
+            raise ValueError(f"The model at {path} was fitted to other features.")
+        factors = factors.values.to_numpy().reshape(len(weights), -1)
+        return cls(FactorizationMachine(bias.as_py(), weights.values.to_numpy(), factors), tuple(metadata.as_py()))
+
 
 def fit_quality(
     docs: DataFrame,
@@ -78,6 +96,27 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", score("text", _hashed(docs, model.metadata)))
 
 
+def explain_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Add `evidence` to every row: the parts that the log odds of its score add up from. Negative ones count against.
+
+    They are the `bias`, then `words`, `structure` and `metadata` each alone, and each two together, as in
+    `words_with_structure`. Averaged by source, they show why a filter drops it. Odd rows fare as in `score_quality`.
+    A column `evidence` is replaced, and all others stay.
+    """
+    shared, columns = docs.sparkSession.sparkContext.broadcast(model.machine), len(model.metadata)
+    names = ["bias", *FIELDS, *map("_with_".join, combinations(FIELDS, 2))]
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def explain(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+        machine, hashes = shared.value, metadata.flatten().to_numpy().reshape(len(texts), columns)
+        parts, field_of = np.full((len(names), len(texts)), machine.bias), feature_fields(columns)
+        for some in text_slices(texts):
+            parts[1:, some] = machine.margin_parts(describe(texts[some], hashes[some]), field_of, len(FIELDS)).T
+        return pa.StructArray.from_arrays(list(parts), names)
+
+    return docs.withColumn("evidence", explain("text", _hashed(docs, model.metadata)))
+
+
 def _hashed(docs: DataFrame, metadata: Sequence[str]) -> Column:
     """A hash for each metadata column: of a number's order of magnitude, and of any other value itself."""
     hashes = []

@@ -11,6 +11,7 @@ from placewise.llm.factorization import SparseRows
 from placewise.llm.hashing import mix
 from placewise.llm.words import Words, byte_class, count_pairs, flat_bytes
 
+FIELDS = ("words", "structure", "metadata")
 WORD_BUCKETS = 2**16
 METADATA_BUCKETS = 2**10
 # A statistic from 0 to 1 is shared between the two nearest of so many knots, so its effect need not be a line.
@@ -27,6 +28,11 @@ def feature_count(metadata_columns: int) -> int:
     return WORD_BUCKETS + STATISTICS * KNOTS + metadata_columns * METADATA_BUCKETS
 
 
+def feature_fields(metadata_columns: int) -> np.ndarray:
+    """For each feature, its place among the `FIELDS`."""
+    return np.repeat(range(len(FIELDS)), [WORD_BUCKETS, STATISTICS * KNOTS, metadata_columns * METADATA_BUCKETS])
+
+
 def describe(texts: pa.Array, metadata: np.ndarray) -> SparseRows:
     """The features of each whole text, and of its row of `metadata` hashes. A null text is the empty one.
 

@@ -6,7 +6,7 @@ import pytest
 from pytest import approx
 
 from placewise.llm.factorization import FactorizationMachine, SparseRows
-from placewise.llm.quality import fit_quality, score_quality
+from placewise.llm.quality import QualityModel, explain_quality, fit_quality, score_quality
 from placewise.llm.quality_features import KNOTS, describe, feature_count
 from tests.llm.building import documents, keeps_clashing_columns, prose, table
 
@@ -46,6 +46,17 @@ def test_the_sum_of_squares_equals_the_sum_over_all_pairs(random_case):
         assert margin == approx(machine.bias + sum(machine.weights[i] * x for i, x in entries) + pairs)
 
 
+def test_the_parts_of_a_margin_equal_the_sums_over_each_two_fields(random_case):
+    (machine, rows), field_of = random_case, np.arange(12) % 3
+    for parts, start, end in zip(machine.margin_parts(rows, field_of, 3), rows.bounds, rows.bounds[1:]):
+        entries, sums = list(zip(rows.features[start:end], rows.values[start:end])), np.zeros((3, 3))
+        for i, x in entries:
+            sums[field_of[i], field_of[i]] += machine.weights[i] * x
+        for (i, x), (j, y) in combinations(entries, 2):
+            sums[*sorted(field_of[[i, j]])] += machine.factors[i] @ machine.factors[j] * x * y
+        assert parts == approx([*sums.diagonal(), *sums[np.triu_indices(3, 1)]])
+
+
 def test_the_gradient_equals_finite_differences(random_case):
     (machine, rows), labels = random_case, np.array([1, 0, 1])
 
@@ -67,6 +78,28 @@ def test_an_interaction_of_metadata_and_structure_is_learned_that_no_sum_of_weig
     model = fit_quality(docs, table(spark, list(wanted.items())[:160], LABELS), metadata=["file.kind"])
     held_out = score_quality(docs, model).where("doc_id >= 160").collect()
     assert all((row.score > 0.5) == wanted[row.doc_id] for row in held_out)
+    for (evidence,) in explain_quality(docs.where("doc_id >= 160"), model).select("evidence").collect():
+        assert max(map(abs, evidence)) == abs(evidence.structure_with_metadata)
+
+
+def test_the_evidence_adds_up_to_the_score_of_odd_rows_too(spark, model):
+    texts = [None, "", good(500), good(500), junk(501), good(1, 200_000), "日本語"]
+    docs = documents(spark, [(None, text) for text in texts]).selectExpr("*", "'old' AS evidence").coalesce(1)
+    rows = explain_quality(score_quality(docs, model), model).collect()
+    assert keeps_clashing_columns(rows) and explain_quality(docs.limit(0), model).isEmpty()
+    assert [1 / (1 + np.exp(-sum(row.evidence))) for row in rows] == approx([row.score for row in rows])
+
+
+def test_a_saved_model_gives_the_same_scores_and_one_of_other_features_is_refused(spark, model, out):
+    docs = documents(spark, [(1, good(500)), (2, junk(501)), (3, None)])
+    model.save(spark, f"{out}/sound")
+    QualityModel(model.machine, ("source",)).save(spark, f"{out}/unsound")
+
+    loaded = QualityModel.load(spark, f"{out}/sound")
+
+    assert score_quality(docs, loaded).collect() == score_quality(docs, model).collect()
+    with pytest.raises(ValueError, match="other features"):
+        QualityModel.load(spark, f"{out}/unsound")
 
 
 def test_odd_rows_all_get_a_score_and_keep_their_columns(spark, model):
