@@ -1,6 +1,7 @@
 """Steps that the corpus operators share: reading ids and texts, sampling for a fit, batching texts."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,18 @@ def use_small_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, 4 * BATCH_BYTES)
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """`use_small_arrow_batches` for the jobs that run inside the block. Afterwards the session is as it was."""
+    was_unset = spark.conf.get(_ARROW_BATCH_BYTES, None) is None
+    use_small_arrow_batches(spark)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_ARROW_BATCH_BYTES)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """`doc_id` and `text` of every row, a null text as the empty one."""
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
