@@ -12,7 +12,7 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.llm.corpus import use_small_arrow_batches, whole_row
+from placewise.llm.corpus import small_arrow_batches, use_small_arrow_batches, whole_row
 from placewise.llm.exact_dedup import drop_exact_duplicates
 from placewise.llm.near_dedup import drop_near_duplicates
 from placewise.llm.packing import pack
@@ -93,6 +93,7 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
         attempts = (f"{out}/{name}" + f"-{number}" * (number > 1) for number in itertools.count(1))
         folder = next(path for path in attempts if not files.exists(path) or files.exists(f"{path}/_SUCCESS"))
         if not files.exists(folder):
-            stage(spark, docs, sf_dir).write.parquet(folder)
+            with small_arrow_batches(spark):
+                stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
