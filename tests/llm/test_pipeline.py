@@ -92,3 +92,19 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
     with pytest.raises(Exception, match="stopped at ab"):
         run_with("text || 'b'", stop)
     assert run_with(stop, "text || 'c'") == run_with(stop, stop) == [(1, "abc")]
+
+
+@pytest.mark.parametrize("own_size", [None, "1048576"])
+def test_a_run_leaves_the_batch_size_of_the_session_as_it_found_it(spark, sample_data, monkeypatch, own_size):
+    setting, session, seen = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), []
+    if own_size:
+        session.conf.set(setting, own_size)
+
+    def note_the_size(spark, docs, data_dir):
+        seen.append(spark.conf.get(setting))
+        return docs.select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", note_the_size)])
+    corpus_pipeline.run(session, sample_data)
+
+    assert seen == [own_size or "4194304"] and session.conf.get(setting, None) == own_size
