@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import combinations_with_replacement
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -58,6 +59,25 @@ def test_edges_equal_the_score_matrix_and_isolated_nodes_are_stored(spark, nodes
     assert load(spark, out, "graph_nodes").count() == len(HDI)
 
 
+@pytest.mark.parametrize("digits", [3, 12], ids=["rounded", "unrounded"])
+def test_a_dense_graph_is_stored_in_under_two_bits_an_edge(spark, out, digits):
+    values = np.random.default_rng(0).uniform(0.73, 0.78, 2_500).round(digits)
+    nodes = small_table(spark, zip(map(place_name, range(2_500)), values.tolist()), "location string, hdi double")
+    scores = np.triu(np.maximum(0, 5 - np.rint(np.abs(values[:, None] - values) * 100)), 1)
+
+    _, edges = store_graph(nodes, out)
+
+    by_weight = edges.where("src < dst").groupBy("weight").count()
+    assert rows_of(by_weight) == [(weight, (scores == weight).sum()) for weight in range(1, 6)]
+    stored_bytes = sum(file.stat().st_size for file in Path(out, "graph_edges").rglob("*.parquet"))
+    assert 0 < 8 * stored_bytes < 2 * np.count_nonzero(scores)
+
+
+def test_edges_are_listed_by_as_many_tasks_as_their_pairs_call_for(nodes, monkeypatch):
+    monkeypatch.setattr(band_join, "PAIRS_PER_TASK", 1_000)
+    assert graph.graph_edges(nodes).rdd.getNumPartitions() >= np.count_nonzero(SCORES) / 1_000
+
+
 def test_edges_come_from_an_equi_join(nodes):
     plan = plan_of(graph.graph_edges(nodes))
     assert "NestedLoop" not in plan and "Cartesian" not in plan
