@@ -86,6 +86,22 @@ def test_a_stored_cloud_uses_several_tasks_and_under_half_the_distances(spark):
     assert all(count < 20_000 * k / 2 for (_, k), count in counts.items())
 
 
+def test_a_pass_over_one_large_cohort_keeps_all_tasks_busy_and_prepares_no_other(spark, monkeypatch):
+    monkeypatch.setattr(cloud_module, "FEWEST_SITES_PER_TASK", 10)
+    monkeypatch.setattr(cloud_module, "task_count", lambda *_: 4)
+    cohorts = np.repeat(range(4), 200)
+    vectors = np.random.default_rng(0).uniform(size=(800, 2)) + cohorts[:, None]
+    cloud = Cloud.of(points_of(spark, vectors, cohorts.tolist()), 2, F.col("cluster"))
+
+    def prepare(own, weights):
+        if (own // 1 != 2).any():
+            raise ValueError("Another cohort was prepared.")
+        return lambda _: np.array([1, weights.sum()])
+
+    assert rows_of(cloud.sites.groupBy("cohort", F.spark_partition_id()).count(), "count") == [(50,)] * 16
+    assert cloud.total_prepared(prepare, {(2,): None})[2,].tolist() == [4, 200]
+
+
 def test_an_empty_cluster_moves_to_the_farthest_site_if_there_is_one():
     centres = np.array([[0.0], [0.0]])
     fit = Fit(centres, centres, np.array([3, 0]), 14.0)
