@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placewise.functions.parsing import parse_date
 from placewise.operators.bands import quantile_bands
 from placewise.operators.revisions import (
+    REPORT_KEY,
     accepted_revisions,
     apply_revisions,
     rejected_revisions,
@@ -14,7 +15,7 @@ from placewise.operators.revisions import (
 )
 from placewise.operators.series import on_dates
 from placewise.plans.checkpoints import checkpoint, measure
-from placewise.plans.joins import lookup
+from placewise.plans.joins import broadcast_groups, lookup
 from placewise.plans.parallel import run_together
 from placewise.sources.merges import append_new
 from placewise.sources.outputs import load, store
@@ -39,6 +40,9 @@ def merge_deliveries(deliveries: DataFrame, out: str) -> None:
 
     Only the months that are revised are read and rewritten. Readers see the table as it was until the
     merge is complete, and merging the same deliveries again leaves its rows unchanged.
+
+    Months are rewritten in groups whose revised keys can be broadcast, so the rows that stay are not shuffled,
+    unless a single month has more such keys than that.
     """
     spark = deliveries.sparkSession
 
@@ -50,9 +54,8 @@ def merge_deliveries(deliveries: DataFrame, out: str) -> None:
         revisions = checkpoint(accepted_revisions(type_panel(deliveries)))
         create_target(revisions.drop("revision_id", "received_at").limit(0), out)
         target = revised_panel(spark, out)
-        if months := target.partitions_of(revisions):
-            winners, untouched = winners_and_rest(target.read(months), revisions)
-            target.replace_partitions(target.gathered(winners).unionByName(untouched), months)
+        groups = broadcast_groups(target.partitions_of(revisions.select(*REPORT_KEY)))
+        target.replace_in_steps((_merged(target, months, revisions), months) for months in groups)
 
     run_together(spark, quarantine, merge)
 
@@ -73,5 +76,10 @@ def refresh_bands(panel: DataFrame, revisions: DataFrame, out: str) -> DataFrame
     return store(kept.unionByName(_bands(revised, refreshed=True)), out, "bands")
 
 
+def _merged(target: Table, months: list[str], revisions: DataFrame) -> DataFrame:
+    winners, untouched = winners_and_rest(target.read(months), target.within(revisions, months))
+    return target.gathered(winners).unionByName(untouched)
+
+
 def _bands(panel: DataFrame, refreshed: bool) -> DataFrame:
     return quantile_bands(panel).drop("measure_name").withColumn("refreshed", F.lit(refreshed))

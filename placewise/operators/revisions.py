@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewise.plans.checkpoints import measure
+from placewise.plans.checkpoints import checkpoint
 from placewise.plans.joins import lookup
 
 REPORT_KEY = ("iso_code", "date")
@@ -49,5 +49,7 @@ def winners_and_rest(current: DataFrame, revisions: DataFrame) -> tuple[DataFram
     is_revision = F.col("revision_id").isNotNull()
     incoming = accepted_revisions(revisions).withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
     rivals = current.where(is_revision).unionByName(incoming, allowMissingColumns=True)
-    winners = measure(newest_per_report(rivals.select(*current.columns)))
-    return winners.frame, lookup(current.where(~is_revision), winners, REPORT_KEY, "left_anti")
+    winners = checkpoint(newest_per_report(rivals.select(*current.columns)))
+    # Earlier revisions have displaced their originals already, so the keys of the new ones are all that is needed.
+    displaced = incoming.select(*REPORT_KEY).distinct()
+    return winners, lookup(current.where(~is_revision), displaced, REPORT_KEY, "left_anti")

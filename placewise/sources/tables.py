@@ -13,13 +13,14 @@ one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placewise.plans.checkpoints import total_bytes
 from placewise.sources.files import FileSystem
 
 
@@ -81,9 +82,13 @@ class Table:
         schema = StructType.fromJson(version.schema)
         return self.spark.read.schema(schema).parquet(*self._paths(version, partitions))
 
-    def partitions_of(self, frame: DataFrame) -> list[str]:
-        """Labels of the partitions that the rows of `frame` belong to."""
-        return [label for (label,) in frame.select(self._label).distinct().collect()]
+    def partitions_of(self, frame: DataFrame) -> dict[str, int]:
+        """Labels of the partitions that the rows of `frame` belong to, each with the bytes of those rows."""
+        return dict(frame.groupBy(self._label).agg(total_bytes(frame)).collect())
+
+    def within(self, frame: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """The rows of `frame` that belong to `partitions`."""
+        return frame.where(self._label.isin(list(partitions)))
 
     def gathered(self, frame: DataFrame) -> DataFrame:
         """`frame` shuffled so that each partition is written as few files, and a large one by many tasks."""
@@ -96,18 +101,22 @@ class Table:
 
     def replace_partitions(self, frame: DataFrame, partitions: Collection[str]) -> None:
         """Make `frame` the content of `partitions`. The files of all others stay as they are."""
-        current = self._version_to_extend(frame)
-        written = self._write(frame)
-        if strays := set(written) - set(partitions):
-            raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
-        kept = {label: group for label, group in current.folders.items() if label not in partitions}
-        self._commit(current, frame, kept | written)
-
-    def _version_to_extend(self, frame: DataFrame) -> Version:
-        current = self.version()
-        if current.number and StructType.fromJson(current.schema).simpleString() != frame.schema.simpleString():
-            raise ValueError(f"The new rows do not have the columns of the table at {self.path}")
-        return current
+        self.replace_in_steps([(frame, partitions)])
+
+    def replace_in_steps(self, steps: Iterable[tuple[DataFrame, Collection[str]]]) -> None:
+        """`replace_partitions` for one frame after another. Readers see none of them until all are written."""
+        current, frame = self.version(), None
+        folders, schema = current.folders, StructType.fromJson(current.schema) if current.number else None
+        for frame, partitions in steps:
+            schema = schema or frame.schema
+            if schema.simpleString() != frame.schema.simpleString():
+                raise ValueError(f"The new rows do not have the columns of the table at {self.path}")
+            written = self._write(frame)
+            if strays := set(written) - set(partitions):
+                raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
+            folders = {label: group for label, group in folders.items() if label not in partitions} | written
+        if frame is not None:
+            self._commit(current, frame, folders)
 
     def _paths(self, version: Version, partitions: Collection[str] | None = None) -> list[str]:
         labels = [label for label in version.folders if partitions is None or label in partitions]

@@ -2,6 +2,7 @@ import pytest
 
 from placewise.jobs import revisions
 from placewise.operators.revisions import unrevised
+from placewise.plans import joins
 from placewise.queries import loading
 from placewise.sources.outputs import load
 from placewise.sources.panel import type_panel
@@ -53,6 +54,21 @@ def test_a_stopped_merge_leaves_the_table_readable_and_other_months_are_never_re
     assert [folder.rpartition("=")[2] for folder in folders - set(target.folders())] == ["2021-03-01"]
 
 
+def test_revisions_too_large_to_broadcast_are_merged_at_once_without_shuffling_the_panel(spark, out, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(joins, "salted_join", lambda *_: pytest.fail("The panel was shuffled."))
+    revisions.create_target(panel_of(spark, PANEL), out)
+    target, late = revisions.revised_panel(spark, out), revision(7, "2021-06-03T10:00", "A", MAY, total_cases=50)
+    rows, seen, write = rows_of(target.read()), [], Table._write
+    monkeypatch.setattr(Table, "_write", lambda *step: seen.append(rows_of(target.read())) or write(*step))
+
+    revisions.merge_deliveries(table(spark, "panel_revisions", [*DELIVERIES, late]), out)
+
+    assert seen == [rows, rows] and target.version().number == 2
+    merged = [*(row for row in MERGED if row[0] != 5), (50, None, 7)]
+    assert rows_of(target.read(), "total_cases", "new_cases", "revision_id") == merged
+
+
 def test_a_refresh_recomputes_touched_dates_and_removes_emptied_ones(spark, out):
     panel = unrevised(panel_of(spark, PANEL))
     changes = type_panel(table(spark, "panel_revisions", [*DELIVERIES, revision(7, "2021-06-03T10:00", "A", APRIL)]))
