@@ -152,6 +152,44 @@ def test_every_ball_bounds_the_summed_distance_to_its_points(shape):
         assert (bounds[:, 0] <= exact + rounding).all() and (exact <= bounds[:, 1] + rounding).all()
 
 
+@pytest.mark.parametrize("shape", ["round", "lattice", "heavy tails", "tight crowds"])
+def test_balls_bound_the_summed_distances_from_many_probes_at_once(shape):
+    for draw in map(np.random.default_rng, range(20)):
+        noise = draw.normal(size=(400, draw.integers(1, 7)))
+        crowds = noise[:5].repeat(80, axis=0) + noise * np.logspace(-12, -1, 5).repeat(80)[:, None]
+        vectors = {"round": noise, "lattice": noise.round(), "heavy tails": noise**5}.get(shape, crowds)
+        weights = draw.choice([1.0, 1, 1, 2, 1_000], len(vectors))
+        branching = Branching.over(vectors[::2], weights[::2], vectors[:2], 100)
+        trees = BallTrees.of(branching, *map(np.array, zip(*branching.measure(vectors, weights))))
+        exact = np.zeros((len(trees.sizes), len(vectors)))
+        distances = brute_force.distances(vectors, vectors) * weights[:, None]
+        for rows, nodes in branching.descend(vectors):
+            np.add.at(exact, nodes, distances[rows])
+
+        bounds, _ = trees._sums_by_polynomials(np.arange(len(exact)), vectors)
+
+        rounding = 1e-9 * exact + 1e-4 * (trees.sizes * trees.radii)[:, None]
+        assert (bounds[:, 0] <= exact + rounding).all() and (exact <= bounds[:, 1] + rounding).all()
+
+
+def test_a_large_cohort_is_proven_with_few_balls_measured_point_by_point(monkeypatch):
+    draw, pairs, one_by_one = np.random.default_rng(0), [], BallTrees._squared_distances
+    vectors, weights = draw.lognormal(0, 0.5, (6_000, 4)), np.ones(6_000)
+    branching = Branching.over(vectors, weights, vectors[:3], 192)
+    trees = BallTrees.of(branching, *map(np.array, zip(*branching.measure(vectors, weights))))
+
+    def counted(self, nodes, probes):
+        pairs.append(len(nodes) * len(probes))
+        return one_by_one(self, nodes, probes)
+
+    monkeypatch.setattr(BallTrees, "_squared_distances", counted)
+    low, high = separation._bound_totals(trees, vectors, weights, gap=0.016) / len(vectors)
+
+    [exact] = brute_force.silhouettes_in_blocks(vectors, brute_force.distances(vectors, vectors[:3]).argmin(axis=1))
+    assert low - 1e-9 <= exact.mean() <= high + 1e-9 and high - low <= 0.016
+    assert sum(pairs) < 5 * len(vectors)
+
+
 @pytest.mark.parametrize("dimensions", [1, 2, 6])
 @pytest.mark.parametrize("huddle_share", [separation.HUDDLE_SHARE, 20], ids=["usual", "far too wide"])
 def test_huddles_are_few_and_their_bounds_hold_the_mean_over_all_pairs(monkeypatch, dimensions, huddle_share):
