@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from placewise.functions.vectors import bounding_box, constant, squared_distance, squared_distance_to_box
 from placewise.plans.checkpoints import measure
-from placewise.plans.joins import lookup
-from placewise.plans.parallel import cores
+from placewise.plans.joins import bounded, lookup
+from placewise.plans.parallel import task_count
 
 GRID_AXES = 6
 ZOOM = 4
 MAX_LEVELS = 8
 
+# A probe may meet thousands of boxes on one level, and a task sorts those of all its probes.
+PROBES_PER_TASK = 128
+
 
 def nearest_targets(probes: DataFrame, targets: DataFrame, dimensions: int, finest: float) -> DataFrame:
     """For each distinct `vector` of `probes`, the `name` of the closest target and the `distance` to it.
@@ -44,17 +47,28 @@ def nearest_targets(probes: DataFrame, targets: DataFrame, dimensions: int, fine
     )
     boxes = measure(boxes, top=F.collect_set(F.when(F.col("level") == levels - 1, F.col("cell"))))
 
-    vector, top_cells = F.col("vector"), constant(boxes.figures.top, "array<bigint>")
-    best_seen = F.min(squared_distance("vector", "witness", dimensions)).over(Window.partitionBy(vector))
+    # Probes go by number: Spark normalizes a key of doubles, and would shuffle again, into as few tasks as it likes.
+    numbered = measure(probes.select("vector", F.monotonically_increasing_id().alias("probe")))
+    tasks, probe = task_count(probes.sparkSession, numbered.rows, PROBES_PER_TASK), ["probe", "vector"]
+    to_box = squared_distance_to_box("vector", dimensions).alias("to_box")
+    to_witness = squared_distance("vector", "witness", dimensions).alias("to_witness")
+    top_cells = constant(boxes.figures.top, "array<bigint>")
     # Partitioned by probe from the start, the descent needs no shuffle while the boxes can be broadcast.
-    searches = probes.repartition(cores(probes.sparkSession), vector).select(vector, F.explode(top_cells).alias("cell"))
-    for _ in range(levels):
+    searches = numbered.frame.repartition(tasks, "probe").withColumn("cell", F.explode(top_cells))
+    for level in reversed(range(levels)):
         searches = (
             lookup(searches, boxes, ["cell"])
-            .withColumn("is_in_reach", squared_distance_to_box("vector", dimensions) <= best_seen)
-            .where("is_in_reach")
-            .select(vector, F.explode("children").alias("cell"))
+            .select(*probe, "cell", to_box, to_witness)
+            .repartition(tasks, "probe")
+            .withColumn("best_seen", F.min("to_witness").over(Window.partitionBy("probe")))
+            .where("to_box <= best_seen")
+            .select(*probe, "cell")
         )
-    candidates = lookup(stored.frame.withColumn("cell", cell("0")), searches, ["cell"])
+        if level:
+            searches = lookup(searches, boxes, ["cell"]).select(*probe, F.explode("children").alias("cell"))
     distance = F.sqrt(squared_distance("vector", "target", dimensions)).alias("distance")
-    return candidates.groupBy(vector).agg(F.min(F.struct(distance, "name")).alias("best")).select(vector, "best.*")
+    candidates = lookup(stored.frame.withColumn("cell", cell("0")), searches, ["cell"]).select(*probe, distance, "name")
+    # The least of numbers is found without a sort, so only the targets at that distance are sorted for their names.
+    least = bounded(candidates.groupBy("probe").agg(F.min("distance").alias("least")), numbered.rows)
+    closest = lookup(candidates, least, ["probe"]).where("distance = least")
+    return closest.groupBy("vector").agg(F.min("distance").alias("distance"), F.min("name").alias("name"))

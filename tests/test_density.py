@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placewise.operators import components
+from placewise.operators.clustering import nearest as nearest_module
 from placewise.operators.clustering import patches
 from placewise.operators.clustering.closest_pair import come_within
 from placewise.operators.clustering.density import fit_dbscan
@@ -144,3 +145,20 @@ def test_nearest_targets_equal_brute_force_at_any_distance(spark):
     nearest = nearest_targets(points_of(spark, probes), named, 3, finest=0.5)
     distances = brute_force.distances(probes, targets)
     assert_same_rows(nearest, zip(probes.tolist(), distances.min(axis=1), map(place_name, distances.argmin(axis=1))))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_the_search_for_nearest_targets_gives_each_task_few_probes(spark, monkeypatch, broadcast_bytes):
+    generator, looked_up = np.random.default_rng(2), []
+    targets, probes = generator.uniform(0, 6, (200, 2)), generator.normal(0, 8, (4_000, 2))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(nearest_module, "lookup", lambda *own: looked_up.append(own) or joins.lookup(*own))
+    named = points_of(spark, targets).withColumnRenamed("location", "name")
+
+    nearest = nearest_targets(points_of(spark, probes), named, 2, finest=0.5)
+
+    [searches] = [dimension for facts, dimension, _ in looked_up if "target" in facts.columns]
+    loads = searches.groupBy(F.spark_partition_id()).agg(F.count_distinct("vector")).collect()
+    assert sum(load for _, load in loads) == len(probes) and max(load for _, load in loads) < 256
+    distances = brute_force.distances(probes, targets)
+    assert_same_rows(nearest, zip(probes.tolist(), distances.min(axis=1), map(place_name, distances.argmin(axis=1))))
