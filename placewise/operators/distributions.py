@@ -5,6 +5,7 @@ Operators take a table of *views*, each naming a `measure_name`, a `date` and wh
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from placewise.columns import MEASURES, RATES
 from placewise.functions.rates import per_million, per_million_or_unit
-from placewise.operators.measures import drop_rollups, positive_series, split_series_name
+from placewise.operators.measures import drop_rollups, measure_of, positive_series, series_name, split_series_name
 from placewise.operators.quantiles import QUARTILES, Series, summarize
 from placewise.operators.series import on_dates
 from placewise.plans.checkpoints import Measured, checkpoint, measure
 from placewise.plans.joins import bounded, lookup
+from placewise.sources.panel import require_columns
 
 VIEW = ("measure_name", "date", "per_million")
 FIVE_DATE_KEY = ("measure_name", "anchor_date", "per_million", "offset_days", "date")
@@ -29,6 +31,14 @@ WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
 
 
+@dataclass(frozen=True)
+class ViewedSeries:
+    """The stored `series` that the distinct views in `wanted` name. Operators on those views can share it."""
+
+    series: Series
+    wanted: Measured
+
+
 def views_of(dates: DataFrame, measures: Sequence[str], scales: Sequence[bool] = (False, True)) -> DataFrame:
     """Repeat each row of `dates` for every measure and every value of `per_million`."""
     by_measure = dates.withColumn("measure_name", F.explode(F.lit(list(measures))))
@@ -51,14 +61,45 @@ def five_dates(anchors: DataFrame, week_step: Column | int = 1) -> DataFrame:
     )
 
 
+def viewed_series(
+    panel: DataFrame,
+    views: DataFrame,
+    measures: Sequence[str] = MEASURES,
+    *,
+    rollups: bool = True,
+    with_population: bool = False,
+) -> ViewedSeries:
+    """Store, from one scan, each measure's values on the dates on which a view names it."""
+    is_known = F.col("measure_name").isin(*measures) & F.col("per_million").isNotNull()
+    asked = F.collect_set(F.when(is_known, F.struct("measure_name", "per_million")))
+    wanted = measure(views.select(*VIEW).distinct(), asked=asked)
+    scaled_measures = sorted(wanted.figures.asked) or [(measures[0], False)]
+    named = list(dict.fromkeys(name for name, _ in scaled_measures))
+    require_columns(panel, named)
+    read = ["date", *named]
+    if "population" in panel.columns and (with_population or any(is_scaled for _, is_scaled in scaled_measures)):
+        read = list(dict.fromkeys([*read, "population"]))
+
+    # Matching on the date and the measure first means that no number is parsed that nobody asked for.
+    # The population scales other measures, so it is blanked only once it has become a series.
+    rows = on_dates(panel if rollups else drop_rollups(panel), wanted.frame).select(*read)
+    rows = _blank_unasked(rows, [name for name in named if name != "population"], wanted, F.col("measure_name"))
+    series = positive_series(checkpoint(rows), scaled_measures)
+    shared = [name for name in series.names if measure_of(name) == "population"]
+    values = _blank_unasked(series.frame, shared, wanted, series_name(F.col("measure_name"), F.col("per_million")))
+    return ViewedSeries(Series(values, series.names), wanted)
+
+
 def describe(
-    panel: DataFrame, views: DataFrame, measures: Sequence[str] = MEASURES, *, rollups: bool = True
+    panel: DataFrame | ViewedSeries, views: DataFrame, measures: Sequence[str] = MEASURES, *, rollups: bool = True
 ) -> DataFrame:
     """Add the `DESCRIPTION` of its positive values to each view. A view without any has `n` 0.
 
     `measures` are the columns that views may name. Only those that some view does name are read.
+    The `viewed_series` of the same views may stand in for the panel.
     """
-    series, wanted = _viewed_series(panel, views, measures, rollups)
+    viewed = panel if isinstance(panel, ViewedSeries) else viewed_series(panel, views, measures, rollups=rollups)
+    series, wanted = viewed.series, viewed.wanted
     statistics = split_series_name(summarize(series, ["date"], QUARTILES, abs_deviation=True))
     return look_up_descriptions(views, bounded(lookup(statistics, wanted, VIEW, "left_semi"), wanted.rows))
 
@@ -92,7 +133,8 @@ def box_plots(
     panel: DataFrame, views: DataFrame, measures: Sequence[str] = MEASURES, *, rollups: bool = True
 ) -> DataFrame:
     """For each view that has values: its box, its whiskers and the number of values beyond each."""
-    series, wanted = _viewed_series(panel, views, measures, rollups)
+    viewed = viewed_series(panel, views, measures, rollups=rollups)
+    series, wanted = viewed.series, viewed.wanted
     keys, max_groups = ["date", "series"], wanted.rows * len(series.names)
     boxes = summarize(series, ["date"], QUARTILES).select(*keys, "n", "mean", "std", *QUARTILES)
     below, above = beyond_fences()
@@ -158,36 +200,46 @@ def histograms(
 
 
 def bin_counts(
-    panel: DataFrame,
+    panel: DataFrame | ViewedSeries,
     views: DataFrame,
     measures: Sequence[str] = MEASURES,
     bins: int = BINS,
     unscaled: Sequence[str] = RATES,
 ) -> DataFrame:
-    """What `histograms` are drawn from: `date`, `measure_name`, its `low` and `high` value, a `bin` and its `n`."""
+    """What `histograms` are drawn from: `date`, `measure_name`, its `low` and `high` value, a `bin` and its `n`.
+
+    The `binnable_series` of the same views may stand in for the panel.
+    """
     if bins < 1:
         raise ValueError(f"A histogram needs at least one bin, not {bins}")
-    keys = ["date", "measure_name"]
+    viewed = panel if isinstance(panel, ViewedSeries) else binnable_series(panel, views, measures)
+    keys, names = ["date", "series"], viewed.series.names
+    scaled = {name: per_million_or_unit(F.col(name)) for name in names if measure_of(name) not in unscaled}
+    values = Series(viewed.series.frame.withColumns(scaled), names)
+    extremes = (F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in names)
+    ranges = Series(values.frame.groupBy("date").agg(*extremes), names).unpivot(["date"])
+    ranges = ranges.select(*keys, "value.*").dropna(subset="low")
     value, low, span = F.col("value"), F.col("low"), F.col("high") - F.col("low")
-    wanted = measure(views.select(*keys).distinct())
-    series = positive_series(on_dates(panel, wanted.frame), product(measures, [False]))
-    values = lookup(split_series_name(series.unpivot(["date", "population"])), wanted, keys, "left_semi")
-    scaled = F.when(F.col("measure_name").isin(list(unscaled)), value).otherwise(per_million_or_unit(value))
-    values = checkpoint(values.select(*keys, scaled.alias("value")))
-    ranges = values.groupBy(*keys).agg(F.min(value).alias("low"), F.max(value).alias("high"))
     bin_of_value = F.when(span == 0, 1).otherwise(F.least(F.floor(bins * (value - low) / span) + 1, F.lit(bins)))
-    binned = lookup(values, bounded(ranges, wanted.rows), keys).withColumn("bin", bin_of_value.cast("int"))
-    return binned.groupBy(*keys, "low", "high", "bin").agg(F.count("*").alias("n"))
-
-
-def _viewed_series(
-    panel: DataFrame, views: DataFrame, measures: Sequence[str], rollups: bool
-) -> tuple[Series, Measured]:
-    """The series that any view names, on the dates that any names, from one scan; and the distinct views."""
-    is_known = F.col("measure_name").isin(*measures) & F.col("per_million").isNotNull()
-    asked = F.collect_set(F.when(is_known, F.struct("measure_name", "per_million")))
-    wanted = measure(views.select(*VIEW).distinct(), asked=asked)
-    # Matching on the date first means that no number is parsed on a day that nobody asked for.
-    rows = on_dates(panel if rollups else drop_rollups(panel), wanted.frame)
-    series = positive_series(rows, sorted(wanted.figures.asked) or [(measures[0], False)])
-    return Series(checkpoint(series.frame.select("date", *series.names)), series.names), wanted
+    binned = lookup(values.unpivot(["date"]), bounded(ranges, viewed.wanted.rows), keys)
+    counts = binned.groupBy(*keys, "low", "high", bin_of_value.cast("int").alias("bin")).agg(F.count("*").alias("n"))
+    return split_series_name(counts).select("date", "measure_name", "low", "high", "bin", "n")
+
+
+def binnable_series(panel: DataFrame, views: DataFrame, measures: Sequence[str] = MEASURES) -> ViewedSeries:
+    """The `viewed_series` of raw values, roll-ups included, with the `population` that histograms scale them by."""
+    require_columns(panel, measures)
+    return viewed_series(panel, views.withColumn("per_million", F.lit(False)), measures, with_population=True)
+
+
+def _blank_unasked(rows: DataFrame, names: Sequence[str], wanted: Measured, asked_name: Column) -> DataFrame:
+    """`rows` with each column in `names` null on the dates on which it is the `asked_name` of no view."""
+    if not names:
+        return rows
+    flags = {name: f"_asked_{position}" for position, name in enumerate(names)}
+    is_asked = (F.bool_or(asked_name == name).alias(flag) for name, flag in flags.items())
+    # Spark looks a number up in a far smaller and quicker table than a date.
+    day = F.unix_date("date").alias("_day")
+    by_day = bounded(wanted.frame.groupBy(day).agg(*is_asked), wanted.rows, 24 + 8 * len(names))
+    blanked = {name: F.when(F.col(flag), F.col(name)) for name, flag in flags.items()}
+    return lookup(rows.select("*", day), by_day, ["_day"], "left").withColumns(blanked).select(*rows.columns)

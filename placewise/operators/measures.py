@@ -41,6 +41,11 @@ def series_name(measure: Column, is_per_million: Column) -> Column:
     return F.concat(measure, F.when(is_per_million, _SUFFIXES[True]).otherwise(_SUFFIXES[False]))
 
 
+def measure_of(series: str) -> str:
+    """The measure behind a series that `positive_series` has named."""
+    return series.partition(" ")[0]
+
+
 def split_series_name(frame: DataFrame) -> DataFrame:
     """Replace column `series` by the `measure_name` and `per_million` that it stands for."""
     name = F.col("series")

@@ -12,11 +12,12 @@ from placewise.operators.distributions import (
     DESCRIPTION,
     SUMMARY,
     bin_counts,
+    binnable_series,
     describe,
     five_dates,
     look_up_descriptions,
 )
-from placewise.operators.series import charted, on_dates
+from placewise.operators.series import charted
 from placewise.plans.checkpoints import Measured, checkpoint
 from placewise.plans.joins import lookup
 
@@ -79,7 +80,7 @@ def answer_histograms(panel: DataFrame, requests: DataFrame) -> DataFrame:
     The histogram is of the same rows per million: `lo`, `hi` and all the `bin_counts`, or none unless the status is ok.
     """
     views = checkpoint(_distribution_views(requests))
-    rows = checkpoint(on_dates(panel, views).select("date", "population", *MEASURES))
+    rows = binnable_series(panel, views)
     filled = F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("filled")
     histograms = bin_counts(rows, views).groupBy("date", "measure_name", "low", "high").agg(filled)
     counts = f"IF(filled IS NULL, array(), transform(sequence(1, {BINS}), bin -> coalesce(filled[bin], 0)))"
