@@ -4,6 +4,7 @@ Operators take a table of *views*, each naming a `measure_name`, a `date` and wh
 `per_million`. Any number of views share one scan of their dates, and equal views are computed once.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -15,6 +16,7 @@ from placewise.columns import MEASURES, RATES
 from placewise.functions.rates import per_million, per_million_or_unit
 from placewise.operators.measures import drop_rollups, measure_of, positive_series, series_name, split_series_name
 from placewise.operators.quantiles import QUARTILES, Series, summarize
+from placewise.operators.selection import fits_one_task
 from placewise.operators.series import on_dates
 from placewise.plans.checkpoints import Measured, checkpoint, measure
 from placewise.plans.joins import bounded, lookup
@@ -69,23 +71,23 @@ def viewed_series(
     rollups: bool = True,
     with_population: bool = False,
 ) -> ViewedSeries:
-    """Store, from one scan, each measure's values on the dates on which a view names it."""
+    """Store, from one scan, the series that views name. Each has values only on the dates of its own views."""
     is_known = F.col("measure_name").isin(*measures) & F.col("per_million").isNotNull()
     asked = F.collect_set(F.when(is_known, F.struct("measure_name", "per_million")))
     wanted = measure(views.select(*VIEW).distinct(), asked=asked)
     scaled_measures = sorted(wanted.figures.asked) or [(measures[0], False)]
-    named = list(dict.fromkeys(name for name, _ in scaled_measures))
-    require_columns(panel, named)
+    named = Counter(name for name, _ in scaled_measures)
+    require_columns(panel, list(named))
     read = ["date", *named]
     if "population" in panel.columns and (with_population or any(is_scaled for _, is_scaled in scaled_measures)):
         read = list(dict.fromkeys([*read, "population"]))
 
     # Matching on the date and the measure first means that no number is parsed that nobody asked for.
-    # The population scales other measures, so it is blanked only once it has become a series.
     rows = on_dates(panel if rollups else drop_rollups(panel), wanted.frame).select(*read)
     rows = _blank_unasked(rows, [name for name in named if name != "population"], wanted, F.col("measure_name"))
     series = positive_series(checkpoint(rows), scaled_measures)
-    shared = [name for name in series.names if measure_of(name) == "population"]
+    # A column that serves two series, as a measure on both scales or as the population, is blanked for each apart.
+    shared = [name for name in series.names if named[measure_of(name)] > 1 or measure_of(name) == "population"]
     values = _blank_unasked(series.frame, shared, wanted, series_name(F.col("measure_name"), F.col("per_million")))
     return ViewedSeries(Series(values, series.names), wanted)
 
@@ -99,9 +101,8 @@ def describe(
     The `viewed_series` of the same views may stand in for the panel.
     """
     viewed = panel if isinstance(panel, ViewedSeries) else viewed_series(panel, views, measures, rollups=rollups)
-    series, wanted = viewed.series, viewed.wanted
-    statistics = split_series_name(summarize(series, ["date"], QUARTILES, abs_deviation=True))
-    return look_up_descriptions(views, bounded(lookup(statistics, wanted, VIEW, "left_semi"), wanted.rows))
+    statistics = split_series_name(_summarize_dates(viewed.series, abs_deviation=True))
+    return look_up_descriptions(views, bounded(statistics, viewed.wanted.rows))
 
 
 def describe_every_date(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -136,7 +137,7 @@ def box_plots(
     viewed = viewed_series(panel, views, measures, rollups=rollups)
     series, wanted = viewed.series, viewed.wanted
     keys, max_groups = ["date", "series"], wanted.rows * len(series.names)
-    boxes = summarize(series, ["date"], QUARTILES).select(*keys, "n", "mean", "std", *QUARTILES)
+    boxes = _summarize_dates(series).select(*keys, "n", "mean", "std", *QUARTILES)
     below, above = beyond_fences()
     inside = F.when(~below & ~above, F.col("value"))
     whiskers = (
@@ -232,6 +233,26 @@ def binnable_series(panel: DataFrame, views: DataFrame, measures: Sequence[str]
     return viewed_series(panel, views.withColumn("per_million", F.lit(False)), measures, with_population=True)
 
 
+def _summarize_dates(series: Series, abs_deviation: bool = False) -> DataFrame:
+    """`summarize` stored series by date, with quartiles. Only dates too crowded to be sorted are sketched.
+
+    A sketch of a few thousand values is as large as they are, so counting rows first saves shuffling them twice.
+    """
+
+    def summary(rows: DataFrame, largest: int) -> DataFrame:
+        part = Series(rows, series.names)
+        return summarize(part, ["date"], QUARTILES, abs_deviation=abs_deviation, largest_group=largest)
+
+    size = F.col("count")
+    fits = fits_one_task(size)
+    dates = measure(series.frame.groupBy("date").count(), largest=F.max(size), sortable=F.max(F.when(fits, size)))
+    largest, sortable = dates.figures.largest or 0, dates.figures.sortable or 0
+    if sortable in (0, largest):
+        return summary(series.frame, largest)
+    ordinary, crowded = (on_dates(series.frame, dates.frame.where(kind)) for kind in (fits, ~fits))
+    return summary(ordinary, sortable).unionByName(summary(crowded, largest))
+
+
 def _blank_unasked(rows: DataFrame, names: Sequence[str], wanted: Measured, asked_name: Column) -> DataFrame:
     """`rows` with each column in `names` null on the dates on which it is the `asked_name` of no view."""
     if not names:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from placewise.operators import distributions, requests
+from placewise.operators import distributions, quantiles, requests, selection
 from placewise.plans.arrays import small_table
 from tests.building import day, panel_of, report, request, table
 from tests.comparing import assert_same_rows, rows_of
@@ -71,3 +71,40 @@ def test_population_still_scales_other_measures_where_no_view_names_it(spark):
     views = views_for(spark, ("population", FIRST, False), ("new_cases", SECOND, None))
     bins = distributions.bin_counts(panel_of(spark, ROWS), views, ["population", "new_cases"], bins=1)
     assert rows_of(bins) == [(day(FIRST), "population", 1e6, 1e6, 1, 1), (day(SECOND), "new_cases", 2, 3, 1, 2)]
+
+
+def test_each_scale_has_values_only_on_the_dates_of_its_own_views(spark):
+    views = views_for(spark, ("total_cases", FIRST, False), ("total_cases", SECOND, True))
+    series = distributions.viewed_series(panel_of(spark, ROWS), views).series
+    assert rows_of(series.unpivot(["date"])) == [
+        (day(FIRST), "total_cases absolute", 10),
+        (day(SECOND), "total_cases per million", pytest.approx(15)),
+        (day(SECOND), "total_cases per million", pytest.approx(20)),
+    ]
+
+
+@pytest.mark.parametrize("most_sorted, sketched_dates", [(100, []), (3, [SECOND]), (1, [FIRST, SECOND])])
+def test_box_requests_sketch_only_crowded_dates(spark, monkeypatch, most_sorted, sketched_dates):
+    sketched, checkpoint = [], quantiles.checkpoint
+    monkeypatch.setattr(selection, "MAX_SORTED_VALUES", most_sorted)
+    monkeypatch.setattr(quantiles, "checkpoint", lambda frame: sketched.append(checkpoint(frame)) or sketched[-1])
+    # Made-up faults: copied rows, no date, no place and no population.
+    odd = [*ROWS[:2], report("CCC", None, total_cases=7), report(None, SECOND, total_cases=50)]
+    asked = [
+        request(1, "box", measure_name="total_cases", anchor_date=day(FIRST)),
+        request(2, "box", measure_name="total_cases", anchor_date=day(SECOND), per_million=True, week_step=0),
+        request(3, "box", measure_name=None, anchor_date=day(FIRST)),
+    ]
+
+    answers = requests.answer_boxes(panel_of(spark, [*ROWS, *odd]), table(spark, "view_requests", asked * 2))
+
+    assert_same_rows(
+        answers.select("request_id", "slot", "n", "mean", "p25", "median", "mean_abs_dev"),
+        [
+            *((1, slot, 0, None, None, None, None) for slot in (-2, -1, 2)),
+            (1, 0, 2, 10, 10, 10, 0),
+            (1, 1, 4, 30, 20, 25, 10),
+            *((2, slot, 3, 55 / 3, 17.5, 20, 20 / 9) for slot in distributions.SLOTS),
+        ],
+    )
+    assert sorted({str(date) for frame in sketched for (date,) in rows_of(frame, "date")}) == sketched_dates
