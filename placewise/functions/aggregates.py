latest_snapshot: compute ordering keys inside the aggregate, where the JVM compiles them

Symptom: latest_snapshot took 1222 JVM, 0 Python and 98 GC seconds per input GB on a panel of 2 million rows.
Evidence: The scan stage took 82 of the JVM seconds. Parsing and all 26 ordering keys were generated as one method of 32,348 bytes, and the JVM only interprets methods beyond 8,000.
Fix: Each key is now an argument of its max_by or min_by instead of a column, so Spark generates a small method for each. Keys, ties and the plan's shuffles are unchanged.
Effect: at 1 GB of input CPU 1178 -> 553 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 95 -> 40 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5855 -> 2247 s, shuffle 1.29 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 4.11 GB, longest task 136 -> 57 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 1154 -> 612 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 90 -> 43 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -29,10 +29,14 @@ def fixed_width_order(name: str, order: str) -> Column:
     return F.expr(f"CAST({coarse} AS decimal(15)) * {10**17}BD + {digits}")
 
 
-def pick_by_key(extreme: str, name: str, key: str) -> Column:
-    """The value of column `name` on the row with the `min` or `max` of column `key`, a `fixed_width_order`."""
-    # The filter spares null cells the decimal arithmetic. It also keeps Spark from inlining the key many times over.
-    return F.expr(f"{extreme}_by(`{name}`, `{key}`) FILTER (WHERE `{key}` IS NOT NULL) AS `{name}`")
+def pick_by_key(extreme: str, name: str, key: Column) -> Column:
+    """The value of column `name` on the row with the `min` or `max` of `key`, a `fixed_width_order`.
+
+    Inside the aggregate, each key gets a generated method of its own. As columns, all keys would share one that is
+    too long for the JVM to compile.
+    """
+    pick = {"min": F.min_by, "max": F.max_by}[extreme]
+    return pick(F.col(f"`{name}`"), key).alias(name)
 
 
 def pair_count(x: Column, y: Column) -> Column:

@@ -72,8 +72,8 @@ def latest_values(panel: DataFrame, names: Sequence[str], **firsts: str) -> Data
     numbers = [name for name in names if kinds[name] == "double"]
     texts = [name for name in dict.fromkeys([*names, *["iso_code"] * len(firsts)]) if name not in (*numbers, "date")]
     located = panel.where(F.col("location").isNotNull()).withColumn("_day", day_order())
-    located = located.withColumns({f"_key_{name}": fixed_width_order(name, "_day") for name in numbers})
-    picks = [F.max("date").alias("date"), *(pick_by_key("max", name, f"_key_{name}") for name in numbers)]
+    picks = [F.max("date").alias("date")]
+    picks += [pick_by_key("max", name, fixed_width_order(name, "_day")) for name in numbers]
     if not texts:
         return located.groupBy("location").agg(*picks).select("location", *names)
 
@@ -82,9 +82,8 @@ def latest_values(panel: DataFrame, names: Sequence[str], **firsts: str) -> Data
     results = [last_known(name, day).alias(name) for name, day in days.items()]
     for alias, name in firsts.items():
         located = located.withColumn(alias, F.when(F.col("continent").isNotNull(), F.col(name)))
-        located = located.withColumn(f"_key_{alias}", fixed_width_order(alias, "_day"))
         day = F.min(F.when(F.col(alias).isNotNull(), F.col("_day"))).alias(f"_day_{alias}")
-        picks += [pick_by_key("min", alias, f"_key_{alias}"), day]
+        picks += [pick_by_key("min", alias, fixed_width_order(alias, "_day")), day]
         in_order = F.struct(F.isnull("iso_code"), "iso_code", f"_day_{alias}", alias)
         results.append(F.min(F.when(F.col(alias).isNotNull(), in_order))[alias].alias(alias))
     return located.groupBy("location", *texts).agg(*picks).groupBy("location").agg(*results)

@@ -1,4 +1,5 @@
 import math
+import re
 import sys
 
 import numpy as np
@@ -7,7 +8,8 @@ from placewise.columns import FEATURES
 from placewise.functions.aggregates import fixed_width_order
 from placewise.operators.catalogs import latest_values
 from placewise.plans.arrays import small_table
-from tests.building import panel_of, report
+from placewise.queries.statistics import latest_snapshot
+from tests.building import data_folder, day, panel_of, report
 from tests.comparing import plan_of, rows_of
 
 
@@ -34,3 +36,31 @@ def test_numbers_are_picked_without_sorting_the_panel(spark):
     assert "Sort" not in steps[steps.index("HashAggregate") :]
     assert rows_of(numbers, "gdp_per_capita") == [(math.nextafter(0.1, 1),)]
     assert rows_of(with_texts) == [("A", "B", math.nextafter(0.1, 1), 9)]
+
+
+def test_the_snapshot_generates_no_method_too_long_for_the_jvm_to_compile(spark, tmp_path, settings, capsys):
+    settings("spark.sql.adaptive.enabled", "false")
+
+    latest_snapshot(spark, data_folder(tmp_path, panel=[report("A", "2021-03-07")])).explain("codegen")
+
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert 0 < max(sizes) < 8000
+
+
+def test_the_snapshot_of_null_repeated_and_malformed_rows(spark, tmp_path):
+    # Made-up faults: copies, conflicts on one day, missing dates, codes and names, and a cell that is no number.
+    rows = [
+        report("A", "2021-03-07", total_cases=9, new_cases=-2, total_deaths=4),
+        report("A", "2021-03-14", total_cases=5, new_cases="many"),
+        report("A", "2021-03-14", total_cases=6),
+        report(None, None, location="A", total_deaths=0),
+        report("B", None),
+        report("C", "2021-03-21", location=None, total_cases=1),
+    ]
+
+    latest = latest_snapshot(spark, data_folder(tmp_path, panel=rows * 2))
+
+    assert rows_of(latest, "location", "iso_code", "date", "total_cases", "new_cases", "total_deaths") == [
+        ("A", "A", day("2021-03-14"), 6, -2, 0),
+        ("B", "B", None, None, None, None),
+    ]
